@@ -1,0 +1,27 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
+
+    There is no broadcast hint: Spark broadcasts the table while its size is under the threshold,
+    and beyond that splits hot partitions. But it splits only where both sides come straight from
+    a shuffle, and a table that was just grouped by the key does not. Restating the key as an
+    expression gives that side a shuffle of its own, and costs nothing under a broadcast.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+
+
+def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The rows of all the frames; a column that a frame lacks is null on its rows."""
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first
