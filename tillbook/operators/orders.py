@@ -103,7 +103,7 @@ def scan_order_pages(responses: DataFrame) -> DataFrame:
         "response_id",
         "request_day",
         page_flaw().alias("page_flaw"),
-        F.col("content.orders").alias("orders"),
+        F.when(page_flaw().isNull(), F.col("content.orders")).alias("orders"),
     )
     # An inner explode would add a filter below the projection, and so parse each body again.
     landed = landed.select("*", F.posexplode_outer("orders").alias("index", "raw")).drop("orders")

@@ -58,8 +58,8 @@ def shortages_as_of_day(sales: DataFrame, ledger: DataFrame) -> DataFrame:
     on_hand = balance(F.col("moved_in"), F.col("moved_out"))
     short = timeline.where(is_short(on_hand)).select(*sales.columns, on_hand.alias("on_hand"))
     today = stock_on_hand(ledger).select(*STOCK_KEY, F.col("on_hand").alias("today"))
-    judged = lookup(short, today, STOCK_KEY).withColumn("still_short", is_short(or_zero("today")))
-    return judged.drop("today")
+    still_short = is_short(or_zero("today")).alias("still_short")
+    return lookup(short, today, STOCK_KEY).select(*short.columns, still_short)
 
 
 def shortage_cover(

@@ -55,6 +55,12 @@ def overtime_pay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return payroll.run_overtime_pay(rows, masters, export_folder(spark)).summary
 
 
+def schedule_pay_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each working day that earns overtime or costs a deduction under the schedule-based rules."""
+    clean = attendance.clean_scheduled_attendance(*read_tables(spark, data_dir, *_TABLES))
+    return attendance.attendance_detail(attendance.daily_pay_by_schedule(clean))
+
+
 def schedule_pay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run and export pay under the earlier, schedule-based rules, and return the totals."""
     rows, masters = read_tables(spark, data_dir, *_TABLES)
