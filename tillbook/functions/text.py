@@ -11,6 +11,10 @@ WHITE_SPACE = (
     "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Regular expressions for one such character, and for one of any other kind.
+SPACE = r"\p{IsWhite_Space}"
+NOT_SPACE = r"\P{IsWhite_Space}"
+
 
 def trimmed(text: Column | str) -> Column:
     """The text without white space, tabs and no-break spaces included, at either end."""
@@ -22,24 +26,33 @@ def non_blank(text: Column | str) -> Column:
     return F.nullif(trimmed(text), F.lit(""))
 
 
+def has_text(text: Column) -> Column:
+    """Whether the text has more than white space. Far cheaper than trimming it to find out."""
+    return text.rlike(NOT_SPACE)
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with '' in place of null."""
     return F.coalesce(text, F.lit(""))
 
 
-def match_key(text: Column | str) -> Column:
+def match_key(column: str) -> Column:
     """The join key of a name or SKU.
 
     Like the accounting database it ignores case and trailing spaces, and nothing else. Empty
     text gives null, so that it matches nothing.
     """
-    return F.nullif(F.upper(F.rtrim(text)), F.lit(""))
+    return F.expr(f"nullif(upper(rtrim({column})), '')")
+
+
+def key_of(name: str) -> str:
+    """The ``match_key`` of a name from the settings."""
+    return name.rstrip(" ").upper()
 
 
-def matches_any(text: Column | str, names: Iterable[str]) -> Column:
+def matches_any(column: str, names: Iterable[str]) -> Column:
     """Whether the text has the same match key as one of ``names``. Never null."""
-    keys = [name.rstrip(" ").upper() for name in names]
-    return F.coalesce(match_key(text).isin(keys), F.lit(False))
+    return match_key(column).isin([key_of(name) for name in names]).eqNullSafe(True)
 
 
 def contains_term(text: Column | str, term: str) -> Column:

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import cast_if_shaped, non_blank, trimmed
+from tillbook.functions.text import SPACE
 
 ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 MINUTES_PER_DAY = 1440
@@ -14,29 +14,28 @@ MINUTES_PER_DAY = 1440
 LOCAL_DAY_NAMES = ("Senin", "Selasa", "Rabu", "Kamis", "Jumat", "Sabtu", "Minggu")
 ENGLISH_DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-_CLOCK_TIME = r"\A(?:[01]?[0-9]|2[0-3]):[0-5][0-9]\z"
+_CLOCK_TIME = "([01]?[0-9]|2[0-3]):([0-5][0-9])"
 
 # What the time clock exports for a punch that did not happen.
 _MISSING_PUNCH = "99:99"
 
 
-def cell_date(text: Column) -> Column:
-    """The real yyyy-MM-dd that trimmed text starts with, or null."""
-    return cast_if_shaped(F.substring(text, 1, 10), ISO_DATE, "date")
+def cell_date(text: Column | str) -> Column:
+    """The real yyyy-MM-dd that the text starts with after any white space, or null."""
+    return _captured(text, rf"\A{SPACE}*+({ISO_DATE})", 1).try_cast("date")
 
 
 def clock_minutes(text: Column | str) -> Column:
-    """Minutes after midnight of H:MM or HH:MM; null for anything else."""
-    clock = trimmed(text)
-    hours = F.substring_index(clock, ":", 1).try_cast("int")
-    minutes = F.substring(clock, -2, 2).try_cast("int")
-    return F.when(clock.rlike(_CLOCK_TIME), hours * 60 + minutes)
+    """Minutes after midnight of H:MM or HH:MM, with white space around allowed; else null."""
+    pattern = rf"\A{SPACE}*+{_CLOCK_TIME}{SPACE}*+\z"
+    hours, minutes = (_captured(text, pattern, group).cast("int") for group in (1, 2))
+    return hours * 60 + minutes
 
 
-def is_malformed_clock(text: Column | str) -> Column:
+def is_malformed_clock(text: Column) -> Column:
     """Whether the text is neither a clock time nor a way of saying that there is none."""
-    clock = non_blank(text)
-    return F.coalesce((clock != _MISSING_PUNCH) & ~clock.rlike(_CLOCK_TIME), F.lit(False))
+    sound = text.rlike(rf"\A{SPACE}*+(?:{_CLOCK_TIME}|{_MISSING_PUNCH})?{SPACE}*+\z")
+    return sound.eqNullSafe(False)
 
 
 def clock_text(minutes: Column) -> Column:
@@ -68,3 +67,7 @@ def within_days(day: Column, first_day: date | None, last_day: date | None) -> C
 def local_time(moment: datetime) -> Column:
     """A wall-clock literal that neither the machine's nor the session's zone can shift."""
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
+def _captured(text: Column | str, pattern: str, group: int) -> Column:
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)

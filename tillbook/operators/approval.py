@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import rounded, total
 from tillbook.operators.fifo import consume_layers
-from tillbook.operators.joins import lookup
+from tillbook.operators.frames import lookup
 from tillbook.operators.ordering import highest_id, number_rows
 from tillbook.operators.stock import STOCK_KEY
 from tillbook.sources.tables import conform

@@ -4,9 +4,9 @@ Times of day are whole minutes after midnight. Every rule is an expression on on
 is shuffled before the totals per employee.
 """
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
-from datetime import time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.config import EXEMPT_POSITIONS, PAY_POLICIES, SCHEDULE_EXEMPT_POSITIONS, PayPolicy
 from tillbook.functions.money import or_zero
 from tillbook.functions.rules import first_that_applies
-from tillbook.functions.text import non_blank, trimmed
+from tillbook.functions.text import has_text, trimmed
 from tillbook.functions.times import (
     LOCAL_DAY_NAMES,
     MINUTES_PER_DAY,
@@ -24,7 +24,7 @@ from tillbook.functions.times import (
     day_name,
     is_malformed_clock,
 )
-from tillbook.operators.joins import lookup
+from tillbook.operators.frames import lookup, with_parsed
 from tillbook.operators.masters import master_list
 
 # Overtime pays a base amount for staying on, and so much per whole half hour.
@@ -52,6 +52,10 @@ AMOUNTS = ("overtime", "meal", "deduction")
 _SATURDAY = 5
 _PUNCHES = {"in_minute": "check_in", "out_minute": "check_out"}
 _SCHEDULE = {"due_in": "schedule_in", "due_out": "schedule_out"}
+_TERMS_SCHEMA = """
+    start int, overtime_from int, meal_from int, meal_amount bigint, late_deductions array<bigint>,
+    weekend_flat_pay bigint, saturday_closing int, sunday_closing int, saturday_cap bigint
+"""
 
 
 def clean_attendance(
@@ -64,9 +68,8 @@ def clean_attendance(
 
     ``row_state`` is ``good``, ``bad_date`` or ``bad_punch``. A missing punch is good.
     """
-    terms = (F.when(F.col("policy") == name, _terms(policy)) for name, policy in policies.items())
     paying = organisation_policies(masters).where(F.col("policy").isin(*policies))
-    paying = paying.withColumn("terms", F.coalesce(*terms))
+    paying = paying.withColumn("terms", _terms_by_policy(policies)[F.col("policy")])
     return _parsed(rows, paying, exempt_positions, {"bad_punch": _PUNCHES})
 
 
@@ -207,31 +210,23 @@ def _parsed(
     """Parse the date and, for each state in ``clocks``, the times that can bring it about."""
     exempt = [position.strip().lower() for position in exempt_positions]
     is_exempt = F.lower(trimmed("job_position")).isin(exempt).eqNullSafe(True)
-    staff = rows.where(non_blank("full_name").isNotNull() & ~is_exempt)
-    work_date = cell_date(trimmed("work_date"))
-    faults = {"bad_date": work_date.isNull()}
-    minutes = {}
+    staff = rows.where(has_text(F.col("full_name")) & ~is_exempt)
+    parsed = {"work_date": cell_date("date_text")}
     for state, fields in clocks.items():
-        faults[state] = F.greatest(*map(is_malformed_clock, fields.values()))
-        minutes.update({name: clock_minutes(field) for name, field in fields.items()})
-    return lookup(staff, organisations, "organisation", "inner").withColumns(
-        {
-            "full_name": trimmed("full_name"),
-            "date_text": F.col("work_date"),
-            "work_date": work_date,
-            **minutes,
-            "row_state": first_that_applies(faults, GOOD),
-        }
+        parsed[state] = F.greatest(*(is_malformed_clock(F.col(field)) for field in fields.values()))
+        parsed.update({name: clock_minutes(field) for name, field in fields.items()})
+    listed = lookup(staff, organisations, "organisation", "inner")
+    faults = {"bad_date": F.isnull("work_date"), **{state: F.col(state) for state in clocks}}
+    return with_parsed(listed.withColumnRenamed("work_date", "date_text"), parsed).withColumns(
+        {"full_name": trimmed("full_name"), "row_state": first_that_applies(faults, GOOD)}
     )
 
 
-def _terms(policy: PayPolicy) -> Column:
-    def literal(value: object) -> Column:
-        if isinstance(value, time):
-            return F.lit(value.hour * 60 + value.minute)
-        return F.lit(list(value)) if isinstance(value, tuple) else F.lit(value).cast("int")
-
-    return F.struct(*(literal(value).alias(name) for name, value in asdict(policy).items()))
+def _terms_by_policy(policies: Mapping[str, PayPolicy]) -> Column:
+    """The policies as a constant map from name to terms, with times of day as minutes."""
+    terms = {name: asdict(policy) for name, policy in policies.items()}
+    text = json.dumps(terms, default=lambda moment: moment.hour * 60 + moment.minute)
+    return F.from_json(F.lit(text), f"map<string, struct<{_TERMS_SCHEMA}>>")
 
 
 def _with_amounts(rows: DataFrame, **amounts: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import TOTAL
 from tillbook.functions.rules import constants
 from tillbook.functions.text import matches_any
-from tillbook.operators.joins import lookup, stack
+from tillbook.operators.frames import lookup, stack
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import conform
 

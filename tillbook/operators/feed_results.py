@@ -7,7 +7,7 @@ from tillbook.functions.json_values import json_flag
 from tillbook.functions.money import or_zero
 from tillbook.functions.rules import first_that_applies
 from tillbook.functions.text import match_key, or_empty
-from tillbook.operators.joins import lookup
+from tillbook.operators.frames import lookup
 from tillbook.operators.masters import ids_by_sku
 from tillbook.sources.responses import HTTP_OK, parse_bodies
 

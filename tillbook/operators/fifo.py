@@ -24,8 +24,8 @@ from tillbook.functions.money import (
     total,
     whole_units,
 )
-from tillbook.operators.joins import lookup, stack
-from tillbook.operators.ordering import accumulate, has_hot_group
+from tillbook.operators.frames import lookup, stack
+from tillbook.operators.ordering import accumulate, by_group_size
 from tillbook.operators.stock import STOCK_KEY
 from tillbook.sources.schemas import ddl
 
@@ -45,19 +45,7 @@ def fifo_unit_cost(
     2.7. A row that the layers cannot cover gets ``fallback_cost`` for all of its quantity, and
     ``cost_is_fallback``. ``demand`` is read three times and should be cheap to read.
     """
-    split = has_hot_group(stack(layers.select(*STOCK_KEY), demand.select(*STOCK_KEY)), STOCK_KEY)
-    wanted = lookup(layers, demand.select(*STOCK_KEY).distinct(), STOCK_KEY, "left_semi")
-    units = whole_units(F.col("qty"))
-    covers = F.when(units >= 0, units + _LARGEST_FRACTION).otherwise(units)
-    reach = F.col("qty_through") - F.col("qty") + covers
-    placed = _first_layer_reaching(demand, F.col("qty"), _end_to_end(wanted, split), reach, split)
-
-    qty, layer = F.col("qty"), F.col("layer")
-    from_one_layer = (layer["qty_through"] == layer["qty"]) & (layer["qty"] >= qty)
-    cost = F.when(from_one_layer, layer["unit_cost"]).when(
-        qty > 0, rounded_ratio(_value_up_to(qty), qty, 6)
-    )
-    return _with_fallback(placed.select(*demand.columns, cost.alias("unit_cost")), fallback_cost)
+    return _with_fallback(by_group_size(_covering_cost, [demand, layers], STOCK_KEY), fallback_cost)
 
 
 def fifo_transfer_cost(
@@ -83,17 +71,7 @@ def fifo_depleting_cost(
     and the ``stock_used`` up to and including it.
     """
     usable = layers.where(F.col("qty") > 0)
-    split = has_hot_group(usable, STOCK_KEY)
-    drawn = _draw_stock(sales, usable)
-    used = F.col("stock_used")
-    placed = _first_layer_reaching(
-        drawn, used, _end_to_end(usable, split), F.col("qty_through"), split
-    ).withColumn("value_used", or_zero(_value_up_to(used)))
-    in_turn = Window.partitionBy(*STOCK_KEY).orderBy(*_SALES_ORDER)
-    value_taken = F.col("value_used") - or_zero(F.lag("value_used").over(in_turn))
-    cost = F.when(F.col("is_served"), rounded_ratio(value_taken, F.col("qty"), 6))
-    costed = placed.select(*sales.columns, "stock_left", "stock_used", cost.alias("unit_cost"))
-    return _with_fallback(costed, fallback_cost)
+    return _with_fallback(by_group_size(_drawn_cost, [sales, usable], STOCK_KEY), fallback_cost)
 
 
 def consume_layers(layers: DataFrame, usage: DataFrame) -> DataFrame:
@@ -101,8 +79,7 @@ def consume_layers(layers: DataFrame, usage: DataFrame) -> DataFrame:
 
     ``qty`` becomes what is left of a layer, and ``qty_taken`` is what went.
     """
-    usable = layers.where(F.col("qty") > 0)
-    laid_out = _end_to_end(usable, has_hot_group(usable, STOCK_KEY))
+    laid_out = by_group_size(_end_to_end, [layers.where(F.col("qty") > 0)], STOCK_KEY)
     beyond_use = F.greatest(F.col("qty_through") - or_zero("stock_used"), F.lit(0))
     left = F.least("qty", beyond_use).cast(MONEY)
     consumed = lookup(laid_out, usage.select(*STOCK_KEY, "stock_used"), STOCK_KEY)
@@ -110,6 +87,34 @@ def consume_layers(layers: DataFrame, usage: DataFrame) -> DataFrame:
     return consumed.select(*layers.columns, "qty_taken")
 
 
+def _covering_cost(demand: DataFrame, layers: DataFrame, split: bool) -> DataFrame:
+    qty, layer = F.col("qty"), F.col("layer")
+    largest = demand.groupBy(*STOCK_KEY).agg(F.max(qty).alias("largest_demand"))
+    laid_out = _end_to_end(lookup(layers, largest, STOCK_KEY, "inner"), split)
+    start = F.col("qty_through") - qty
+    # A layer that starts beyond every demand is never the first to cover one.
+    needed = laid_out.where((start == 0) | (start < F.col("largest_demand")))
+    units = whole_units(qty)
+    reach = start + F.when(units >= 0, units + _LARGEST_FRACTION).otherwise(units)
+    placed = _first_layer_reaching(demand, qty, needed, reach, split)
+
+    from_one_layer = (layer["qty_through"] == layer["qty"]) & (layer["qty"] >= qty)
+    average = rounded_ratio(_value_up_to(qty), qty, 6)
+    cost = F.when(from_one_layer, layer["unit_cost"]).when(qty > 0, average)
+    return placed.withColumn("unit_cost", cost).drop("layer")
+
+
+def _drawn_cost(sales: DataFrame, layers: DataFrame, split: bool) -> DataFrame:
+    used = F.col("stock_used")
+    drawn, laid_out = _draw_stock(sales, layers), _end_to_end(layers, split)
+    placed = _first_layer_reaching(drawn, used, laid_out, F.col("qty_through"), split)
+    valued = placed.withColumn("value_used", or_zero(_value_up_to(used)))
+    in_turn = Window.partitionBy(*STOCK_KEY).orderBy(*_SALES_ORDER)
+    value_taken = F.col("value_used") - or_zero(F.lag("value_used").over(in_turn))
+    cost = F.when(F.col("is_served"), rounded_ratio(value_taken, F.col("qty"), 6))
+    return valued.withColumn("unit_cost", cost).drop("layer", "value_used", "is_served")
+
+
 def _end_to_end(layers: DataFrame, split: bool) -> DataFrame:
     """Add the quantity and the value of each layer together with all older ones."""
     qty = or_zero("qty")

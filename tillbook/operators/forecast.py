@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
-from tillbook.operators.joins import lookup
+from tillbook.operators.frames import lookup
 from tillbook.operators.sales import enrich_sales_lines, is_paid, with_sales_keys
 from tillbook.sources.scratch import materialize
 

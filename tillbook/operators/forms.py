@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import HEAD_OFFICE_BRANCH_ID, PRODUCT_ADMINS
-from tillbook.functions.text import match_key, matches_any, non_blank, or_empty, trimmed
-from tillbook.operators.joins import lookup, stack
+from tillbook.functions.text import has_text, match_key, matches_any, non_blank, or_empty
+from tillbook.operators.frames import lookup, stack
 from tillbook.operators.masters import ids_by_sku, master_list
 
 ACCEPTED = "accepted"
@@ -59,7 +59,7 @@ def of_kind(sheets: DataFrame, layout: Layout) -> DataFrame:
 def is_line(*layouts: Layout) -> Column:
     """Whether a sheet row is a line of one of the layouts: below the header, and not blank."""
     first_rows = (F.when(F.col("kind") == one.kind, one.first_line_row) for one in layouts)
-    return (F.col("row_no") >= F.coalesce(*first_rows)) & (trimmed(F.concat_ws("", "cells")) != "")
+    return (F.col("row_no") >= F.coalesce(*first_rows)) & has_text(F.concat_ws("", "cells"))
 
 
 def cell(index: int) -> Column:
@@ -182,8 +182,6 @@ def header_rows(sheets: DataFrame, layout: Layout) -> DataFrame:
 
 
 def rejections(forms: DataFrame, suspects: Sequence[DataFrame]) -> DataFrame:
-    """The rejected files with the sheet rows behind their verdict, or a null row if none is."""
+    """A row without ``row_no`` per rejected file, and the ``suspects`` that are behind its verdict."""
     rejected = forms.where(F.col("verdict") != ACCEPTED).select("file_name", "verdict")
-    offending = lookup(stack(*suspects), rejected, rejected.columns, "left_semi")
-    explained = offending.select("file_name").distinct()
-    return stack(offending, rejected.join(explained, "file_name", "left_anti"))
+    return stack(rejected, lookup(stack(*suspects), rejected, rejected.columns, "left_semi"))

@@ -1,8 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Ways of joining, stacking and extending DataFrames that the operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,14 @@ def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     for other in others:
         first = first.unionByName(other, allowMissingColumns=True)
     return first
+
+
+def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for costly parsing that later filters depend on.
+
+    Spark moves a filter below a projection by pasting in the projection's expressions, once for
+    every mention. It cannot move one below a generator, so this parses each row exactly once.
+    """
+    parsed = F.struct(*(value.alias(name) for name, value in columns.items()))
+    generated = rows.withColumn("_parsed", F.explode(F.array(parsed))).drop(*columns)
+    return generated.select("*", "_parsed.*").drop("_parsed")

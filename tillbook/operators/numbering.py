@@ -1,14 +1,12 @@
 """Document numbers: a prefix, a period, and a counter that starts at 1 in each period."""
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
-from tillbook.operators.joins import lookup
-from tillbook.operators.ordering import number_within
+from tillbook.operators.frames import lookup, stack
 
 
 @dataclass(frozen=True)
@@ -27,15 +25,20 @@ class Series:
         """The full number. A counter that outgrows its width gets more digits."""
         return F.format_string(f"{self.prefix}%s%0{self.width}d", period, counter)
 
-    def parse(self, number: Column) -> Column:
-        """A struct of ``prefix``, ``period`` and ``counter``; null for any other text."""
-        n_prefix, n_period = len(self.prefix), len(self.period_format)
-        parts = F.struct(
-            F.lit(self.prefix).alias("prefix"),
-            number.substr(n_prefix + 1, n_period).alias("period"),
-            number.substr(n_prefix + n_period + 1, 12).try_cast("bigint").alias("counter"),
+    def counters(self, heads: DataFrame) -> DataFrame:
+        """The ``last_counter`` and ``n_documents`` of each ``period`` in the register.
+
+        A hand-edited number, such as one with a suffix, does not belong to the series.
+        """
+        period_at, digits = len(self.prefix) + 1, len(self.period_format)
+        number = F.col("trans_num")
+        shape = rf"\A{self.prefix}[0-9]{{{digits}}}[0-9]{{1,12}}\z"
+        counter = F.substring(number, period_at + digits, 12).try_cast("bigint")
+        return (
+            heads.where(number.startswith(self.prefix) & number.rlike(shape))
+            .groupBy(number.substr(period_at, digits).alias("period"))
+            .agg(F.count("*").alias("n_documents"), F.max(counter).alias("last_counter"))
         )
-        return F.when(number.rlike(rf"\A{self.prefix}[0-9]{{{n_period}}}[0-9]{{1,12}}\z"), parts)
 
 
 # The accounting system's series. An invoice takes the number of its goods delivery.
@@ -56,46 +59,24 @@ ALL_SERIES = (
 )
 
 
-def last_document_numbers(heads: DataFrame, series: Sequence[Series] = ALL_SERIES) -> DataFrame:
-    """Where each series stands in each period. Hand-edited numbers belong to no series."""
-    parsed = F.coalesce(*(one.parse(F.col("trans_num")) for one in series))
-    counters = (
-        heads.select(parsed.alias("number"))
-        .groupBy("number.prefix", "number.period")
-        .agg(F.count("*").alias("n_documents"), F.max("number.counter").alias("last_counter"))
-        .where(F.isnotnull("last_counter"))
-    )
-    next_numbers = (
-        F.when(F.col("prefix") == one.prefix, one.number("period", F.col("last_counter") + 1))
-        for one in series
+def last_document_numbers(heads: DataFrame) -> DataFrame:
+    """Where each series stands in each period, and its ``next_number``."""
+    per_series = (
+        series.counters(heads).select(
+            F.lit(series.prefix).alias("prefix"),
+            "*",
+            series.number("period", F.col("last_counter") + 1).alias("next_number"),
+        )
+        for series in ALL_SERIES
     )
-    return counters.withColumn("next_number", F.coalesce(*next_numbers))
+    return stack(*per_series)
 
 
-def continue_series(
+def next_document_numbers(
     documents: DataFrame, heads: DataFrame, series: Series, day: Column, turn: Column, name: str
 ) -> DataFrame:
-    """Add ``name``: the number that comes ``turn`` places after the period's last in ``heads``."""
-    counters = last_document_numbers(heads, [series]).select("period", "last_counter")
+    """Add ``name``: the number ``turn`` places after the last of the day's period in ``heads``."""
+    counters = series.counters(heads).drop("n_documents")
     placed = lookup(documents.withColumn("period", series.period(day)), counters, "period")
     number = series.number("period", or_zero("last_counter") + turn)
     return placed.withColumn(name, number).drop("period", "last_counter")
-
-
-def next_document_numbers(
-    documents: DataFrame,
-    heads: DataFrame,
-    numbers: Mapping[str, Series],
-    day: str,
-    order: Sequence[str],
-    split: bool | None = None,
-) -> DataFrame:
-    """Add a column for each of ``numbers``, handed out without gaps in the given total ``order``.
-
-    ``day`` is the column that decides the period; ``split`` is as in ``accumulate``.
-    """
-    for name, series in numbers.items():
-        in_periods = documents.withColumn("period", series.period(day))
-        ranked = number_within(in_periods, ["period"], order, name, split)
-        documents = continue_series(ranked, heads, series, F.col(day), F.col(name), name)
-    return documents

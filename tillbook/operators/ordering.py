@@ -1,11 +1,12 @@
 """Running totals and gapless numbers that never put a large group into one task."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import stack
+from tillbook.operators.frames import lookup, stack
 from tillbook.sources.scratch import materialize
 
 HOT_GROUP_SETTING = "spark.tillbook.hotGroupRows"
@@ -14,10 +15,25 @@ DEFAULT_HOT_GROUP_ROWS = 200_000
 Fold = Callable[[str], Column]
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group has more rows than one task should sort. Reads only the keys."""
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+def by_group_size(
+    compute: Callable[..., DataFrame], inputs: Sequence[DataFrame], keys: Sequence[str]
+) -> DataFrame:
+    """Run ``compute(*inputs, split=...)`` apart on the hot groups and on the others.
+
+    A group is hot if the inputs have more rows of it than one task should sort. Finding out reads
+    only the keys. Usually there is none, and ``compute`` runs once, without splitting.
+    """
+    limit = int(inputs[0].sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    sizes = stack(*(rows.select(*keys) for rows in inputs)).groupBy(*keys).count()
+    hot = sizes.where(F.col("count") > limit).drop("count")
+    if hot.isEmpty():
+        return compute(*inputs, split=False)
+    hot = materialize(hot)
+
+    def part(how: str) -> list[DataFrame]:
+        return [lookup(rows, hot, keys, how).select(*rows.columns) for rows in inputs]
+
+    return stack(compute(*part("left_anti"), split=False), compute(*part("left_semi"), split=True))
 
 
 def accumulate(
@@ -25,17 +41,16 @@ def accumulate(
     keys: Sequence[str],
     order: Sequence[Column | str],
     folds: Mapping[str, Fold],
-    split: bool | None = None,
+    split: bool,
 ) -> DataFrame:
     """Replace each column in ``folds`` by its running value within the group, this row included.
 
     A fold is an aggregate that can be applied to its own results: ``F.sum``, ``F.min``, ``F.max``.
-    Without a hot group this is a plain window. With one, the rows are cut into ranges of even
-    size, and each range starts from the total of the ranges before it. Pass ``split`` if
-    ``has_hot_group`` is known already, or is cheaper to ask of another frame.
+    Without ``split`` this is a plain window. With it the rows are cut into ranges of even size, and
+    each range starts from the total of the ranges before it. See ``by_group_size``.
     """
     windowed = _run_window(rows, keys, order, folds)
-    if not (has_hot_group(rows, keys) if split is None else split):
+    if not split:
         return windowed
 
     # Range bounds are sampled, so the cut is written down before two plans rely on it.
@@ -59,15 +74,10 @@ def accumulate(
     )
 
 
-def number_within(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    split: bool | None = None,
-) -> DataFrame:
-    """Add ``name``, which counts 1, 2, ... within each group."""
-    return accumulate(rows.withColumn(name, F.lit(1)), keys, order, {name: F.sum}, split)
+def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``, which counts 1, 2, ... within each group, however large."""
+    count = partial(accumulate, keys=keys, order=order, folds={name: F.sum})
+    return by_group_size(count, [rows.withColumn(name, F.lit(1))], keys)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

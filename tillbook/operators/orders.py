@@ -1,6 +1,7 @@
 """From landed order pages to staging lines."""
 
 from collections.abc import Iterable, Mapping
+from decimal import Decimal
 from functools import reduce
 from operator import or_
 
@@ -11,7 +12,7 @@ from tillbook.functions.json_values import json_amount, json_time
 from tillbook.functions.money import MONEY, PERCENT, TOTAL, or_zero, rounded_ratio
 from tillbook.functions.rules import first_that_applies
 from tillbook.functions.text import or_empty
-from tillbook.operators.joins import lookup, stack
+from tillbook.operators.frames import lookup, stack
 from tillbook.operators.sales import is_paid
 from tillbook.sources.responses import HTTP_OK, parse_bodies
 from tillbook.sources.tables import spread
@@ -77,14 +78,12 @@ def _text_fields(*groups: Iterable[str]) -> str:
     return ", ".join(f"{name} string" for group in groups for name in group)
 
 
-# Values are taken as text and typed one by one, which tells an absent value from a bad one.
-PAGE_SCHEMA = f"""
-    orders array<struct<
-        {_text_fields(ORDER_TEXTS, ORDER_TIMES, ORDER_AMOUNTS)},
-        transactions array<struct<gateway string, amount string>>,
-        order_details array<struct<{_text_fields(LINE_TEXTS, LINE_AMOUNTS)}>>
-    >>
-"""
+# The parts of an order's schema. Values are taken as text and typed one by one, which tells an
+# absent value from a bad one.
+_HEADER_SCHEMA = _text_fields(ORDER_TEXTS, ORDER_TIMES, ORDER_AMOUNTS)
+_PAYMENTS_SCHEMA = "transactions array<struct<gateway string, amount string>>"
+_LINES_SCHEMA = f"order_details array<struct<{_text_fields(LINE_TEXTS, LINE_AMOUNTS)}>>"
+_PRICES_SCHEMA = "order_details array<struct<base_price string>>"
 
 
 def order_pages(responses: DataFrame) -> DataFrame:
@@ -99,37 +98,17 @@ def scan_order_pages(responses: DataFrame) -> DataFrame:
     it cannot load, or null. A page without orders gives one row with a null ``order_no``, whose
     ``flaw`` is set if the page is unreadable; ``only_orders`` drops those rows.
     """
-    landed = parse_bodies(spread(order_pages(responses)), PAGE_SCHEMA).select(
-        "response_id",
-        "request_day",
-        page_flaw().alias("page_flaw"),
-        F.when(page_flaw().isNull(), F.col("content.orders")).alias("orders"),
-    )
-    # An inner explode would add a filter below the projection, and so parse each body again.
-    landed = landed.select("*", F.posexplode_outer("orders").alias("index", "raw")).drop("orders")
-    raw = F.col("raw")
-    typed = landed.select(
-        "*",
-        (F.col("index") + 1).alias("order_no"),
-        *(f"raw.{name}" for name in ORDER_TEXTS),
-        *(json_time(raw[name]).alias(name) for name in ORDER_TIMES),
-        *_typed_amounts(raw, ORDER_AMOUNTS, "header"),
-        F.transform(_or_no_elements(raw["order_details"]), _typed_line).alias("lines"),
-        _tender(raw["transactions"], "points").alias("points"),
-        _tender(raw["transactions"], "voucher").alias("vouchers"),
-    ).withColumns(
-        {
-            "n_lines": F.size("lines"),
-            "paid_lines": F.size(F.filter("lines.base_price", is_paid)),
-        }
-    )
-    flaw = F.when(F.isnull("order_no"), F.col("page_flaw")).otherwise(_order_flaw())
-    return (
-        typed.withColumn("flaw", flaw)
-        .withColumns(_staging_defaults())
-        .withColumn("flawed_order", F.when(_needs_attention(), F.to_json("raw")))
-        .drop("page_flaw", "index", "raw")
-    )
+    landed = _explode_orders(responses, _HEADER_SCHEMA, _PAYMENTS_SCHEMA, _LINES_SCHEMA)
+    lines = F.transform(_or_no_elements(F.col("raw.order_details")), _typed_line)
+    typed = landed.select("*", *_header_columns(), *_tender_columns(), lines.alias("lines"))
+    flaw = F.when(F.isnull("order_no"), F.col("flaw")).otherwise(_order_flaw())
+    return _finish(typed.withColumn("flaw", flaw))
+
+
+def scan_order_headers(responses: DataFrame) -> DataFrame:
+    """``scan_order_pages`` at half the cost: no lines or tenders, and flaws only of whole pages."""
+    landed = _explode_orders(responses, _HEADER_SCHEMA, _PRICES_SCHEMA)
+    return _finish(landed.select("*", *_header_columns()))
 
 
 def only_orders(landed: DataFrame) -> DataFrame:
@@ -137,17 +116,12 @@ def only_orders(landed: DataFrame) -> DataFrame:
     return landed.where(F.isnotnull("order_no"))
 
 
-def order_tenders(landed: DataFrame) -> DataFrame:
+def order_tenders(responses: DataFrame) -> DataFrame:
     """What each order paid by points and vouchers, and how much of it no paid line can carry."""
+    landed = _explode_orders(responses, "order_id string", _PAYMENTS_SCHEMA, _PRICES_SCHEMA)
+    tenders = only_orders(landed).select(*LANDING_KEY, "raw.order_id", *_tender_columns())
     lost = F.when(F.col("paid_lines") == 0, F.col("points") + F.col("vouchers"))
-    return only_orders(landed).select(
-        *LANDING_KEY,
-        "order_id",
-        "points",
-        "vouchers",
-        "paid_lines",
-        or_zero(lost).alias("lost_amount"),
-    )
+    return tenders.withColumn("lost_amount", or_zero(lost))
 
 
 def quarantine_orders(landed: DataFrame) -> DataFrame:
@@ -218,6 +192,49 @@ def page_flaw() -> Column:
     )
 
 
+def _explode_orders(responses: DataFrame, *order_schema: str) -> DataFrame:
+    """A row per order as ``raw``, of which only the given parts are decoded."""
+    schema = f"orders array<struct<{', '.join(order_schema)}>>"
+    pages = parse_bodies(spread(order_pages(responses)), schema).withColumn("flaw", page_flaw())
+    # An inner explode would add a filter below the projection, and so parse each body again.
+    elements = F.posexplode_outer(F.when(F.isnull("flaw"), F.col("content.orders")))
+    landed = pages.select("response_id", "request_day", "flaw", elements.alias("order_no", "raw"))
+    return landed.withColumn("order_no", F.col("order_no") + 1)
+
+
+def _header_columns() -> list[Column | str]:
+    raw = F.col("raw")
+    return [
+        *(f"raw.{name}" for name in ORDER_TEXTS),
+        *(json_time(raw[name]).alias(name) for name in ORDER_TIMES),
+        *_typed_amounts(raw, ORDER_AMOUNTS, "header"),
+        F.size(_or_no_elements(raw["order_details"])).alias("n_lines"),
+    ]
+
+
+def _tender_columns() -> list[Column]:
+    payments, prices = F.col("raw.transactions"), F.col("raw.order_details.base_price")
+    paid = F.filter(_or_no_elements(prices), lambda price: is_paid(json_amount(price, MONEY)))
+    return [
+        _tender(payments, "points").alias("points"),
+        _tender(payments, "voucher").alias("vouchers"),
+        F.size(paid).alias("paid_lines"),
+    ]
+
+
+def _finish(judged: DataFrame) -> DataFrame:
+    """Fill in the staging table's defaults, and keep the original only of an invalid order."""
+    optional_amounts = (_staging_name(name, "header") for name in OPTIONAL_AMOUNTS)
+    return judged.withColumns(
+        {
+            "customer_id": F.nullif("customer_id", F.lit("")),
+            **{name: or_empty(name) for name in CUSTOMER_TEXTS},
+            **{name: F.coalesce(name, F.lit(Decimal(0))) for name in optional_amounts},
+            "flawed_order": F.when(_needs_attention(), F.to_json("raw")),
+        }
+    ).drop("raw")
+
+
 def _order_flaw() -> Column:
     def lacks_amount(line: Column) -> Column:
         return _any(line[_staging_name(name, "detail")].isNull() for name in LINE_AMOUNTS)
@@ -241,15 +258,6 @@ def _needs_attention() -> Column:
     return ~F.col("flaw").isin(*_EXPECTED_FLAWS)
 
 
-def _staging_defaults() -> dict[str, Column]:
-    optional_amounts = (_staging_name(name, "header") for name in OPTIONAL_AMOUNTS)
-    return {
-        "customer_id": F.nullif("customer_id", F.lit("")),
-        **{name: or_empty(name) for name in CUSTOMER_TEXTS},
-        **{name: F.coalesce(name, F.expr("0BD")) for name in optional_amounts},
-    }
-
-
 def _staging_name(field: str, level: str) -> str:
     """Fields that both an order and its lines have get the suffix ``_header`` or ``_detail``."""
     return f"{field}_{level}" if field in ORDER_AMOUNTS and field in LINE_AMOUNTS else field

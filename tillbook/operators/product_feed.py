@@ -13,7 +13,7 @@ from tillbook.functions.rules import constants, first_that_applies
 from tillbook.functions.text import match_key, non_blank
 from tillbook.operators import forms
 from tillbook.operators.forms import POS_CREATE, Layout
-from tillbook.operators.joins import lookup, stack
+from tillbook.operators.frames import lookup, stack
 
 # The fixed fields of a record. Each shape has those of the shapes before it.
 SPARSE_FIELDS = {"continue_selling_when_sold_out": True, "is_active": True}
@@ -54,25 +54,22 @@ def feed_lines(sheets: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def faulty_lines(sheets: DataFrame, layout: Layout) -> DataFrame:
-    """The sheet rows that cannot be sent, with the reason as ``verdict``."""
-    faulty = feed_lines(sheets, layout).where(F.isnotnull("fault"))
+def faulty_lines(lines: DataFrame) -> DataFrame:
+    """The ``feed_lines`` that cannot be sent, with the reason as ``verdict``."""
+    faulty = lines.where(F.isnotnull("fault"))
     return faulty.select("file_name", F.col("fault").alias("verdict"), "row_no", "cells")
 
 
-def feed_verdicts(sheets: DataFrame, layout: Layout) -> DataFrame:
-    """Each file's ``verdict``: for creations its first faulty line's, and otherwise accepted."""
-    files = forms.of_kind(sheets, layout).select("file_name")
-    first_fault = F.coalesce(F.min_by("verdict", "row_no"), F.lit(forms.ACCEPTED))
-    judged = stack(files, _fatal_lines(sheets, layout)).groupBy("file_name")
-    return judged.agg(first_fault.alias("verdict"))
+def refused_files(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The files that send nothing: a faulty line stops all its creations, but no other update."""
+    fatal = faulty_lines(lines).where(F.lit(layout == POS_CREATE))
+    return fatal.groupBy("file_name").agg(F.min_by("verdict", "row_no").alias("verdict"))
 
 
-def sendable_lines(sheets: DataFrame, layout: Layout) -> DataFrame:
-    """The sound lines of the accepted files."""
-    refused = _fatal_lines(sheets, layout).select("file_name").distinct()
-    lines = lookup(feed_lines(sheets, layout), refused, "file_name", "left_anti")
-    return lines.where(F.isnull("fault")).drop("cells", "fault")
+def sendable_lines(lines: DataFrame, refused: DataFrame) -> DataFrame:
+    """The sound ``feed_lines`` of the files that are not ``refused``."""
+    sound = lines.where(F.isnull("fault")).drop("cells", "fault")
+    return lookup(sound, refused, "file_name", "left_anti")
 
 
 def sparse_record() -> Column:
@@ -150,11 +147,6 @@ def mirror_changes(judged: DataFrame, mirror: DataFrame) -> DataFrame:
     )
 
 
-def _fatal_lines(sheets: DataFrame, layout: Layout) -> DataFrame:
-    """A faulty line stops a whole file of creations, but no other update."""
-    return faulty_lines(sheets, layout).where(F.lit(layout == POS_CREATE))
-
-
 def _new_product_record(product_type: Column, price: Column, fixed: dict) -> Column:
     return json_record(
         "sku",

@@ -14,7 +14,7 @@ from tillbook.functions.times import local_time
 from tillbook.operators import forms
 from tillbook.operators.documents import STANDARD_UNIT_ID
 from tillbook.operators.forms import ACCEPTED, PRODUCT
-from tillbook.operators.joins import lookup
+from tillbook.operators.frames import lookup
 from tillbook.operators.masters import master_list
 from tillbook.operators.ordering import highest_id, number_rows
 from tillbook.sources.scratch import materialize

@@ -20,7 +20,7 @@ from tillbook.functions.times import (
 )
 from tillbook.operators import forms
 from tillbook.operators.forms import ACCEPTED, PROMOTION
-from tillbook.operators.joins import lookup
+from tillbook.operators.frames import lookup, with_parsed
 from tillbook.operators.sales import is_paid, with_sales_keys
 
 # All that a promotion record can hold.
@@ -51,22 +51,27 @@ def promo_schedule(sheets: DataFrame, run_date: date) -> DataFrame:
         comma_pieces("weekdays"), lambda word: F.try_element_at(english, F.upper(word))
     )
     spans = F.filter(comma_pieces("time_ranges"), lambda piece: F.size(F.split(piece, "-")) == 2)
-    campaigns = forms.form_headers(sheets, PROMOTION).select(
+    parsed = {
+        "start_date": cell_date(first_date),
+        "end_date": cell_date(F.coalesce(F.get(dates, 1), first_date)),
+        "weekdays": F.when(F.forall(weekdays, F.isnotnull), weekdays),
+    }
+    faults = {
+        "bad_date": F.isnull("start_date") | F.isnull("end_date"),
+        "bad_weekday": F.isnull("weekdays"),
+    }
+    return with_parsed(forms.form_headers(sheets, PROMOTION), parsed).select(
         "file_name",
         F.concat_ws(" ", or_empty("name"), or_empty("description")).alias("description"),
         "trigger_sku",
-        cell_date(first_date).alias("start_date"),
-        cell_date(F.coalesce(F.get(dates, 1), first_date)).alias("end_date"),
+        "start_date",
+        "end_date",
         comma_pieces("outlets").alias("outlets"),
-        F.when(F.forall(weekdays, F.isnotnull), weekdays).alias("weekdays"),
+        "weekdays",
         F.transform(spans, _time_range).alias("time_ranges"),
         F.lit(monthrange(run_date.year, run_date.month)[1] + 1 - run_date.day).alias("priority"),
+        first_that_applies(faults, ACCEPTED).alias("verdict"),
     )
-    faults = {
-        "bad_date": F.isnull("start_date") | F.isnull("end_date"),
-        "bad_weekday": F.isnull("weekdays"),
-    }
-    return campaigns.withColumn("verdict", first_that_applies(faults, ACCEPTED))
 
 
 def campaign_suspects(sheets: DataFrame) -> list[DataFrame]:
@@ -150,28 +155,7 @@ def promotion_sales(special_prices: DataFrame, order_lines: DataFrame) -> DataFr
     promoted = special_prices.withColumn("sku_key", match_key("item"))
     sold = with_sales_keys(order_lines.where(is_paid(F.col("base_price"))))
     days = _daily_takings(lookup(sold, promoted.select("sku_key").distinct(), "sku_key", "inner"))
-
-    # Open-ended campaigns are cut to the months in which there are sales at all.
-    span = sold.agg(F.array(F.min("sales_date"), F.max("sales_date"))).scalar()
-    first, last = F.greatest("start_date", span[0]), F.least("end_date", span[1])
-    months = F.sequence(F.lit(0), F.months_between(month_start(last), month_start(first)).cast("int"))
-    targets = (
-        promoted.where(span[0].isNotNull() & (first <= last))
-        .withColumns({"first_month": month_start(first), "months": months})
-        .withColumn("store_key", F.explode(F.array_distinct(F.transform("outlets", match_key))))
-        .withColumn("month_no", F.explode("months"))
-        .select(
-            "file_name",
-            "row_no",
-            "sku_key",
-            "store_key",
-            F.add_months("first_month", F.col("month_no")).alias("month"),
-            "start_date",
-            "end_date",
-            "weekdays",
-            F.transform("time_ranges", _minute_range).alias("hours"),
-        )
-    )
+    targets = _by_outlet_and_month(promoted, sold)
     in_dates = lookup(targets, days, ("sku_key", "store_key", "month"), "inner").where(
         F.col("sales_date").between(F.col("start_date"), F.col("end_date"))
     )
@@ -193,6 +177,27 @@ def _minute_range(time_range: Column) -> Column:
     return F.struct(*(clock_minutes(time_range[end]).alias(end) for end in ("start", "end")))
 
 
+def _by_outlet_and_month(promoted: DataFrame, sold: DataFrame) -> DataFrame:
+    """A row per promotion, outlet and month. An open-ended campaign ends where the sales do."""
+    span = sold.agg(F.array(F.min("sales_date"), F.max("sales_date"))).scalar()
+    first, last = F.greatest("start_date", span[0]), F.least("end_date", span[1])
+    n_further = F.months_between(month_start(last), month_start(first)).cast("int")
+    running = promoted.where(span[0].isNotNull() & (first <= last)).withColumns(
+        {
+            "first_month": month_start(first),
+            "month_nos": F.sequence(F.lit(0), n_further),
+            "hours": F.transform("time_ranges", _minute_range),
+            # Outlets are trimmed and not empty, so their upper case is their match key.
+            "store_keys": F.array_distinct(F.transform("outlets", lambda name: F.upper(name))),
+        }
+    )
+    return (
+        running.withColumn("month_no", F.explode("month_nos"))
+        .withColumn("month", F.add_months("first_month", F.col("month_no")))
+        .withColumn("store_key", F.explode("store_keys"))
+    )
+
+
 def _daily_takings(sold: DataFrame) -> DataFrame:
     """Per SKU, outlet and day: the takings ``all_day``, and ``by_minute`` for up to 1440 minutes."""
     key = ("sku_key", "store_key", "sales_date")

@@ -21,8 +21,9 @@ from tillbook.functions.times import cell_date, local_time, month_start
 from tillbook.operators import forms, numbering
 from tillbook.operators.documents import CLOSED, OPEN, STANDARD_PAYMENT_ID, STANDARD_UNIT_ID
 from tillbook.operators.forms import ACCEPTED, PURCHASE
-from tillbook.operators.joins import lookup, stack
+from tillbook.operators.frames import lookup, stack
 from tillbook.operators.masters import ids_by_name
+from tillbook.operators.ordering import number_within
 
 
 def purchase_headers(sheets: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def purchase_headers(sheets: DataFrame) -> DataFrame:
     return forms.form_headers(sheets, PURCHASE).select(
         "file_name",
         "submitter",
-        cell_date(F.col("date")).alias("po_date"),
+        cell_date("date").alias("po_date"),
         match_key("supplier").alias("supplier_key"),
         match_key("branch").alias("branch_key"),
         _vat_pct("vat").alias("vat_pct"),
@@ -40,23 +41,19 @@ def purchase_headers(sheets: DataFrame) -> DataFrame:
 
 def purchase_lines(sheets: DataFrame, products: DataFrame) -> DataFrame:
     """The lines with their ``product_id``, ``qty`` and ``price``, each null if it is unreadable."""
-    lines = forms.with_product_ids(forms.form_lines(sheets, PURCHASE), products)
+    lines = forms.with_product_ids(forms.form_lines(sheets, PURCHASE), products).drop("sku", "name")
     return lines.withColumns({name: cell_number(F.col(name)) for name in ("qty", "price")})
 
 
-def check_purchase_forms(sheets: DataFrame, products: DataFrame, masters: DataFrame) -> DataFrame:
+def check_purchase_forms(sheets: DataFrame, lines: DataFrame, masters: DataFrame) -> DataFrame:
     """One row per form with its ids, totals and ``verdict``. The sheet's own totals are ignored."""
-    sums = (
-        purchase_lines(sheets, products)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("n_lines"),
-            F.count("product_id").alias("n_known"),
-            F.count_distinct("product_id").alias("n_products"),
-            F.bool_or(_has_bad_number()).alias("has_bad_number"),
-            total("qty").alias("total_qty"),
-            F.try_sum(F.col("qty") * F.col("price")).alias("net"),
-        )
+    sums = lines.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        F.count("product_id").alias("n_known"),
+        F.count_distinct("product_id").alias("n_products"),
+        F.bool_or(_has_bad_number()).alias("has_bad_number"),
+        total("qty").alias("total_qty"),
+        F.try_sum(F.col("qty") * F.col("price")).alias("net"),
     )
     resolved = purchase_headers(sheets).join(sums, "file_name", "left")
     for kind in ("supplier", "branch"):
@@ -89,9 +86,8 @@ def check_purchase_forms(sheets: DataFrame, products: DataFrame, masters: DataFr
     )
 
 
-def purchase_suspects(sheets: DataFrame, products: DataFrame) -> list[DataFrame]:
+def purchase_suspects(sheets: DataFrame, lines: DataFrame) -> list[DataFrame]:
     """The sheet rows that would be behind each verdict; see ``forms.rejections``."""
-    lines = forms.mark_duplicates(purchase_lines(sheets, products), "product_id")
     field = F.col("field")
     line_faults = {
         "missing_sku": F.isnull("product_id"),
@@ -105,7 +101,7 @@ def purchase_suspects(sheets: DataFrame, products: DataFrame) -> list[DataFrame]
         "bad_date": field == "date",
     }
     return [
-        forms.suspect_rows(lines, line_faults),
+        forms.suspect_rows(forms.mark_duplicates(lines, "product_id"), line_faults),
         forms.suspect_rows(forms.header_rows(sheets, PURCHASE), header_faults),
     ]
 
@@ -140,10 +136,10 @@ def fx_rate_asof(headers: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
 def number_purchases(checked: DataFrame, heads: DataFrame) -> DataFrame:
     """The accepted forms with a ``trans_num`` in the month of their date, by file name."""
-    numbers = {"trans_num": numbering.PURCHASE_ORDERS}
-    return numbering.next_document_numbers(
-        forms.accepted(checked), heads, numbers, "po_date", ["file_name"]
-    )
+    series, day = numbering.PURCHASE_ORDERS, F.col("po_date")
+    in_months = forms.accepted(checked).withColumn("month", series.period(day))
+    ranked = number_within(in_months, ["month"], ["file_name"], "turn")
+    return numbering.next_document_numbers(ranked, heads, series, day, F.col("turn"), "trans_num")
 
 
 def purchase_order_heads(orders: DataFrame, fx_rates: DataFrame, run_time: datetime) -> DataFrame:

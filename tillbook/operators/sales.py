@@ -10,7 +10,7 @@ from tillbook.functions.money import exact_product, or_zero, rounded, rounded_ra
 from tillbook.functions.rules import first_that_applies
 from tillbook.functions.text import match_key, or_empty
 from tillbook.functions.times import month_start
-from tillbook.operators.joins import lookup
+from tillbook.operators.frames import lookup
 from tillbook.operators.masters import ids_by_sku
 from tillbook.operators.stores import ACCOUNT_IDS
 

@@ -5,12 +5,15 @@ row per store-day, and ``lines`` with a row per product sold. The four details o
 their ``detail_id``, each table having ids of its own.
 """
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.config import HOME_CURRENCY, NO_ID, PostingRules
 from tillbook.functions.money import PERCENT, or_zero
 from tillbook.functions.rules import constants
+from tillbook.functions.times import month_start
 from tillbook.operators import documents, numbering
 from tillbook.operators.documents import (
     APPROVED,
@@ -19,7 +22,7 @@ from tillbook.operators.documents import (
     STANDARD_UNIT_ID,
     Document,
 )
-from tillbook.operators.joins import lookup
+from tillbook.operators.frames import lookup
 from tillbook.operators.sales import STORE_DAY, net_amount
 
 # The ledger account of trade receivables, and the days of credit that a store gets.
@@ -33,17 +36,28 @@ CHAIN_NUMBERS = {
 }
 
 
+class Draft(NamedTuple):
+    """What the documents are made from: ``number_chains``, ``chain_lines`` and the rules."""
+
+    chains: DataFrame
+    lines: DataFrame
+    rules: PostingRules
+
+
 def number_chains(totals: DataFrame, stores: DataFrame, heads: DataFrame) -> DataFrame:
     """Give each store-day its three numbers, by date and then store name, after those in ``heads``.
 
-    A period has at most 31 rows per store, so there is no hot group to look for.
+    A period has at most 31 rows per store, so a plain window is safe here.
     """
     names = stores.select("branch_id", F.upper("branch_name").alias("store_name"))
-    named = lookup(totals, names, "branch_id")
-    order = ["sales_date", "store_name", "branch_id"]
-    return numbering.next_document_numbers(
-        named, heads, CHAIN_NUMBERS, "sales_date", order, split=False
-    ).drop("store_name")
+    chains, day = lookup(totals, names, "branch_id"), F.col("sales_date")
+    # Every period lies within a month, so one shuffle serves all three series.
+    chains = chains.withColumn("month", month_start(day)).repartition("month")
+    for name, series in CHAIN_NUMBERS.items():
+        in_period = Window.partitionBy("month", series.period(day)).orderBy(day, "store_name")
+        turn = F.row_number().over(in_period)
+        chains = numbering.next_document_numbers(chains, heads, series, day, turn, name)
+    return chains.drop("store_name", "month")
 
 
 def chain_lines(numbered_sales: DataFrame, chains: DataFrame) -> DataFrame:
@@ -62,8 +76,9 @@ def chain_lines(numbered_sales: DataFrame, chains: DataFrame) -> DataFrame:
     )
 
 
-def sales_orders(chains: DataFrame, lines: DataFrame, rules: PostingRules) -> Document:
+def sales_orders(draft: Draft) -> Document:
     """An order per store-day for what the tills charged, with details at net prices."""
+    chains, lines, rules = draft
     heads = chains.select(
         *_head_key("so_number"),
         "location_id",
@@ -92,8 +107,9 @@ def sales_orders(chains: DataFrame, lines: DataFrame, rules: PostingRules) -> Do
     return Document(heads, details)
 
 
-def delivery_orders(chains: DataFrame, lines: DataFrame, rules: PostingRules) -> Document:
+def delivery_orders(draft: Draft) -> Document:
     """The instruction to deliver each sales order, due the same day."""
+    chains, lines, rules = draft
     heads = chains.select(
         *_head_key("do_number"),
         F.col("so_number").alias("ref_num"),
@@ -114,8 +130,9 @@ def delivery_orders(chains: DataFrame, lines: DataFrame, rules: PostingRules) ->
     return Document(heads, details)
 
 
-def sales_goods_deliveries(chains: DataFrame, lines: DataFrame, rules: PostingRules) -> Document:
+def sales_goods_deliveries(draft: Draft) -> Document:
     """The goods leaving the store, at the ``unit_cost`` that the lines must carry."""
+    chains, lines, rules = draft
     heads = chains.select(
         *_head_key("invoice_number"),
         F.col("do_number").alias("ref_num"),
@@ -132,8 +149,9 @@ def sales_goods_deliveries(chains: DataFrame, lines: DataFrame, rules: PostingRu
     )
 
 
-def sales_invoices(chains: DataFrame, lines: DataFrame, rules: PostingRules) -> Document:
+def sales_invoices(draft: Draft) -> Document:
     """The bill for each goods delivery, with points and vouchers as an extra discount."""
+    chains, lines, rules = draft
     heads = chains.select(
         *_head_key("invoice_number"),
         F.col("sales_date").alias("due_date"),

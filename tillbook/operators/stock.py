@@ -1,14 +1,17 @@
 """Stock balances, shortages and valuation from the stock ledger."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import TOTAL, or_zero, rounded, total, whole_units
 from tillbook.functions.rules import first_that_applies
 from tillbook.functions.text import contains_term, held_id
-from tillbook.operators.joins import lookup, stack
+from tillbook.operators.frames import lookup, stack
 from tillbook.operators.masters import master_list, warehouses
-from tillbook.operators.ordering import accumulate, has_hot_group
+from tillbook.operators.ordering import accumulate, by_group_size
+from tillbook.sources.scratch import materialize
 
 STOCK_KEY = ("product_id", "location_id")
 
@@ -48,13 +51,13 @@ def shortages_as_of_day(sales: DataFrame, ledger: DataFrame) -> DataFrame:
     movements = ledger.groupBy(*STOCK_KEY, F.to_date("moved_at").alias("sales_date")).agg(
         F.sum("in_qty").alias("moved_in"), F.sum("out_qty").alias("moved_out")
     )
-    timeline = accumulate(
-        stack(sales, movements),
-        STOCK_KEY,
-        ["sales_date", F.asc_nulls_first("pos_product_id")],
-        {"moved_in": F.sum, "moved_out": F.sum},
-        split=has_hot_group(sales, STOCK_KEY),
+    sum_up = partial(
+        accumulate,
+        keys=STOCK_KEY,
+        order=["sales_date", F.asc_nulls_first("pos_product_id")],
+        folds={"moved_in": F.sum, "moved_out": F.sum},
     )
+    timeline = by_group_size(sum_up, [materialize(stack(sales, movements))], STOCK_KEY)
     on_hand = balance(F.col("moved_in"), F.col("moved_out"))
     short = timeline.where(is_short(on_hand)).select(*sales.columns, on_hand.alias("on_hand"))
     today = stock_on_hand(ledger).select(*STOCK_KEY, F.col("on_hand").alias("today"))

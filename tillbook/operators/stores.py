@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import Chain
-from tillbook.functions.text import contains_term, held_id, match_key, matches_any
-from tillbook.operators.joins import lookup, stack
+from tillbook.functions.text import contains_term, held_id, key_of, match_key, matches_any
+from tillbook.operators.frames import lookup, stack
 from tillbook.operators.masters import master_list
 
 # The code of the warehouse that a store sells from.
@@ -70,7 +70,7 @@ def override_store_ids(
     """
     replaced = ("branch_id", "location_id", "customer_id")
     host_keys = (
-        F.when(matches_any("branch_name", [guest]), match_key(F.lit(host)))
+        F.when(matches_any("branch_name", [guest]), key_of(host))
         for guest, host in overrides.items()
     )
     guests = stores.select(

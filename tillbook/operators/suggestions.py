@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.rules import first_that_applies
 from tillbook.functions.text import or_empty
-from tillbook.operators.joins import lookup, stack
+from tillbook.operators.frames import lookup, stack
 from tillbook.operators.masters import master_list
 
 # One labelled product in this many is held out, to measure the accuracy.
@@ -35,12 +35,12 @@ def suggest_groups(products: DataFrame, masters: DataFrame) -> DataFrame:
         },
         "train",
     )
-    words = lookup(products, groups, "group_id").select(
+    words = lookup(products.withColumn("words", _words()), groups, "group_id").select(
         "product_id",
         F.col("product_group_id").alias("group_id"),
         role.alias("data_role"),
-        F.size(_words()).alias("n_words"),
-        F.explode(F.array_append(_words(), _ANY_NAME)).alias("word"),
+        F.size("words").alias("n_words"),
+        F.explode(F.array_append("words", _ANY_NAME)).alias("word"),
     )
     model = _train(words.where(F.col("data_role") == "train"))
     product = ("product_id", "group_id", "data_role")

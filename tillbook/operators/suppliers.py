@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.rules import constants
 from tillbook.functions.times import local_time
 from tillbook.operators import forms
-from tillbook.operators.joins import lookup
+from tillbook.operators.frames import lookup
 from tillbook.operators.masters import ids_by_name
 from tillbook.operators.ordering import highest_id, number_rows
 from tillbook.sources.tables import conform

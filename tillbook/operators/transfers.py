@@ -14,9 +14,10 @@ from tillbook.operators import documents, forms, numbering
 from tillbook.operators.documents import APPROVED, CANCELLED, OPEN, TRANSFER_REQUEST, Document
 from tillbook.operators.fifo import fifo_transfer_cost
 from tillbook.operators.forms import ACCEPTED, TRANSFER
-from tillbook.operators.joins import lookup
+from tillbook.operators.frames import lookup
 from tillbook.operators.masters import master_list, warehouses
 from tillbook.operators.ordering import chunk_no, number_rows
+from tillbook.sources.scratch import materialize
 
 LINES_PER_TRANSFER = 300
 
@@ -30,7 +31,7 @@ ROUTE = (
 
 def transfer_lines(sheets: DataFrame, products: DataFrame) -> DataFrame:
     """The lines with their ``product_id`` and ``qty``, each null if it is unreadable."""
-    lines = forms.with_product_ids(forms.form_lines(sheets, TRANSFER), products)
+    lines = forms.with_product_ids(forms.form_lines(sheets, TRANSFER), products).drop("sku", "name")
     return lines.withColumn("qty", cell_number(F.col("qty")))
 
 
@@ -57,19 +58,15 @@ def resolve_transfer_route(headers: DataFrame, masters: DataFrame) -> DataFrame:
     )
 
 
-def check_transfer_forms(sheets: DataFrame, products: DataFrame, masters: DataFrame) -> DataFrame:
+def check_transfer_forms(sheets: DataFrame, lines: DataFrame, masters: DataFrame) -> DataFrame:
     """One row per form with its date, route and ``verdict``. SKUs may repeat in a transfer."""
-    line_checks = (
-        transfer_lines(sheets, products)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("n_lines"),
-            *(F.bool_or(fault).alias(verdict) for verdict, fault in _line_faults().items()),
-        )
+    line_checks = lines.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        *(F.bool_or(fault).alias(verdict) for verdict, fault in _line_faults().items()),
     )
     headers = forms.form_headers(sheets, TRANSFER).join(line_checks, "file_name", "left")
     routed = resolve_transfer_route(forms.with_permission(headers, TRANSFER, masters), masters)
-    doc_date = cell_date(F.col("date"))
+    doc_date = cell_date("date")
     verdict = first_that_applies(
         {
             "not_allowed": ~F.col("allowed"),
@@ -92,7 +89,7 @@ def check_transfer_forms(sheets: DataFrame, products: DataFrame, masters: DataFr
     )
 
 
-def transfer_suspects(sheets: DataFrame, products: DataFrame) -> list[DataFrame]:
+def transfer_suspects(sheets: DataFrame, lines: DataFrame) -> list[DataFrame]:
     """The sheet rows that would be behind each verdict; see ``forms.rejections``."""
     field = F.col("field")
     header_faults = {
@@ -102,7 +99,7 @@ def transfer_suspects(sheets: DataFrame, products: DataFrame) -> list[DataFrame]
         "bad_date": field == "date",
     }
     return [
-        forms.suspect_rows(transfer_lines(sheets, products), _line_faults()),
+        forms.suspect_rows(lines, _line_faults()),
         forms.suspect_rows(forms.header_rows(sheets, TRANSFER), header_faults),
     ]
 
@@ -132,7 +129,7 @@ def transfer_documents(
     parts = spans.join(files, "file_name").withColumn(
         "part_no", F.explode(F.sequence(F.lit(1), "n_parts"))
     )
-    parts = numbering.continue_series(
+    parts = numbering.next_document_numbers(
         number_rows(parts, ["file_name", "part_no"], "turn"),
         register,
         numbering.TRANSFERS,
@@ -177,7 +174,7 @@ def transfer_goods_deliveries(
     transfers: Document, layers: DataFrame, register: DataFrame, last_detail_id: Column
 ) -> Document:
     """A goods delivery per transfer, costed at its origin. Nothing is received yet."""
-    numbered = numbering.continue_series(
+    numbered = numbering.next_document_numbers(
         transfers.heads.withColumnRenamed("trans_num", "ref_num"),
         register,
         numbering.TRANSFER_DELIVERIES,
@@ -199,7 +196,7 @@ def transfer_goods_deliveries(
         "qty",
     )
     demand = lines.join(heads.select("ref_num", "trans_num", "location_id"), "ref_num")
-    costed = fifo_transfer_cost(demand, layers)
+    costed = fifo_transfer_cost(materialize(demand), layers)
     return Document(heads, documents.goods_delivery_details(costed, received_qty=F.lit(0)))
 
 

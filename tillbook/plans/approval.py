@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import approval, documents
-from tillbook.operators.joins import stack
+from tillbook.operators.frames import stack
 from tillbook.sources.books import Books, Receipt, Run
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import conform

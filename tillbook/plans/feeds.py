@@ -85,11 +85,10 @@ def _send_product_sheets(
 def _take_product_sheets(run: Run, sheets: DataFrame, layout: Layout) -> DataFrame:
     """Log the new files of the layout with their faulty lines, and return the lines to send."""
     intake = Intake(run, sheets, layout)
-    intake.record(
-        product_feed.feed_verdicts(intake.sheets, layout),
-        product_feed.faulty_lines(intake.sheets, layout),
-    )
-    return product_feed.sendable_lines(intake.sheets, layout)
+    lines = materialize(product_feed.feed_lines(intake.sheets, layout))
+    refused = product_feed.refused_files(lines, layout)
+    intake.record(intake.all_accepted(but=refused), product_feed.faulty_lines(lines))
+    return product_feed.sendable_lines(lines, refused)
 
 
 def _queue(run: Run, lines: DataFrame, record: Column, endpoint: Endpoint) -> None:

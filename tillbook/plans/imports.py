@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tillbook.config import PRODUCT_ADMINS
 from tillbook.operators import forms, products, purchases, suppliers, transfers
 from tillbook.operators.documents import Document
-from tillbook.operators.joins import stack
+from tillbook.operators.frames import stack
 from tillbook.operators.ordering import highest_id
 from tillbook.plans.feeds import send_imported_products
+from tillbook.plans.filing import add_documents, last_detail_id
 from tillbook.plans.intake import Intake
-from tillbook.plans.posting import add_documents, last_detail_id
 from tillbook.sources.books import Books, Receipt
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import conform
@@ -28,13 +28,14 @@ def import_purchases(sheets: DataFrame, books: Books, run_time: datetime) -> Rec
     """Turn purchase forms into numbered purchase orders with totals and exchange rates."""
     run = books.begin()
     intake = Intake(run, sheets, forms.PURCHASE)
-    sheets, master = intake.sheets, run.read("products")
-    checked = materialize(purchases.check_purchase_forms(sheets, master, run.read("master_records")))
-    intake.record(checked, forms.rejections(checked, purchases.purchase_suspects(sheets, master)))
+    sheets = intake.sheets
+    lines = materialize(purchases.purchase_lines(sheets, run.read("products")))
+    checked = materialize(purchases.check_purchase_forms(sheets, lines, run.read("master_records")))
+    intake.record(checked, forms.rejections(checked, purchases.purchase_suspects(sheets, lines)))
 
     orders = purchases.number_purchases(checked, run.read("document_heads"))
     heads = purchases.purchase_order_heads(orders, run.read("fx_rates"), run_time)
-    details = purchases.purchase_order_details(orders, purchases.purchase_lines(sheets, master))
+    details = purchases.purchase_order_details(orders, lines)
     add_documents(run, purchase_order=Document(heads, details))
     return run.publish()
 
@@ -45,12 +46,12 @@ def import_transfers(
     """Turn transfer forms into numbered transfers; with ``dispatch``, send the goods off too."""
     run = books.begin()
     intake = Intake(run, sheets, forms.TRANSFER)
-    sheets, master, register = intake.sheets, run.read("products"), run.read("document_heads")
-    checked = materialize(transfers.check_transfer_forms(sheets, master, run.read("master_records")))
-    intake.record(checked, forms.rejections(checked, transfers.transfer_suspects(sheets, master)))
+    sheets, register = intake.sheets, run.read("document_heads")
+    lines = materialize(transfers.transfer_lines(sheets, run.read("products")))
+    checked = materialize(transfers.check_transfer_forms(sheets, lines, run.read("master_records")))
+    intake.record(checked, forms.rejections(checked, transfers.transfer_suspects(sheets, lines)))
 
     last_line_id = highest_id(run.read("transfer_lines"), "line_id")
-    lines = transfers.transfer_lines(sheets, master)
     made = transfers.transfer_documents(checked, lines, register, last_line_id, run_time)
     heads = made.heads.withColumn("branch_id", F.col("origin_branch_id"))
     documents = {"transfer": Document(heads.drop("turn"), made.details.drop("turn"))}

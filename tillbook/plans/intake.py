@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import forms
 from tillbook.operators.forms import Layout
-from tillbook.operators.joins import stack
+from tillbook.operators.frames import stack
 from tillbook.sources import workbooks
 from tillbook.sources.books import Run
 from tillbook.sources.scratch import materialize
@@ -44,6 +44,7 @@ class Intake:
             columns = ("file_name", self._kind, "verdict", "row_no", "cells")
             self._run.append(REJECTIONS, refused.select(*columns))
 
-    def all_accepted(self) -> DataFrame:
-        """The verdicts for a kind of file that is never refused as a whole."""
-        return self.sheets.select("file_name", F.lit(forms.ACCEPTED).alias("verdict")).distinct()
+    def all_accepted(self, but: DataFrame | None = None) -> DataFrame:
+        """Verdicts that accept every file, ``but`` for those that have one already."""
+        files = self.sheets.select("file_name", F.lit(forms.ACCEPTED).alias("verdict")).distinct()
+        return files if but is None else stack(but, files.join(but, "file_name", "left_anti"))

@@ -1,14 +1,13 @@
 """Pay runs: the time clock's export becomes a daily detail and a summary per employee."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tillbook.config import EXEMPT_POSITIONS, PAY_POLICIES, SCHEDULE_EXEMPT_POSITIONS, PayPolicy
 from tillbook.operators import attendance
-from tillbook.session import side_by_side
+from tillbook.session import in_background
 from tillbook.sources.exports import export_report
 from tillbook.sources.scratch import materialize
 
@@ -47,15 +46,14 @@ def run_schedule_pay(
 
 
 def _export(clean: DataFrame, paid: DataFrame, per_employee: Sequence[str], folder: str) -> PayRun:
+    exports = {}
+
+    def export(name: str, rows: DataFrame, *sort_by: str) -> None:
+        exports[name] = in_background(rows.sparkSession, export_report, rows, folder, name, sort_by)
+
+    export("pay_quarantine", attendance.malformed_attendance(clean))
     detail = materialize(attendance.attendance_detail(paid))
+    export("pay_detail", detail, "employee_id", "work_date")
     summary = attendance.attendance_summary(detail, per_employee)
-    exports = {
-        "pay_detail": (detail, ["employee_id", "work_date"]),
-        "pay_summary": (summary, per_employee),
-        "pay_quarantine": (attendance.malformed_attendance(clean), []),
-    }
-    paths = side_by_side(
-        clean.sparkSession,
-        [partial(export_report, rows, folder, name, order) for name, (rows, order) in exports.items()],
-    )
-    return PayRun(detail, summary, dict(zip(exports, paths)))
+    export("pay_summary", summary, *per_employee)
+    return PayRun(detail, summary, {name: path.result() for name, path in exports.items()})

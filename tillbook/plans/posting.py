@@ -17,12 +17,12 @@ from tillbook.operators.documents import (
     OPEN,
     Document,
     advance_status,
-    register_entries,
 )
-from tillbook.operators.joins import stack
-from tillbook.operators.ordering import highest_id, number_rows
+from tillbook.operators.ordering import number_rows
 from tillbook.operators.sales import SALES_KEY, STORE_DAY
+from tillbook.operators.sales_documents import Draft
 from tillbook.operators.stores import store_accounts
+from tillbook.plans.filing import add_documents, last_detail_id
 from tillbook.plans.ingest import load_orders
 from tillbook.plans.staging import FLAGS, read_staging
 from tillbook.sources.books import Books, Receipt, Run
@@ -50,19 +50,9 @@ def post_sales(
     Documents, side tables and the flags of the posted lines are published together. So a run that
     stops half way uses up no number and flags no line, and a repeated run posts nothing.
     """
-    return prepare_posting(books, rules, first_day, last_day).publish()
-
-
-def prepare_posting(
-    books: Books,
-    rules: PostingRules = PostingRules(),
-    first_day: date | None = None,
-    last_day: date | None = None,
-) -> Run:
-    """The run of ``post_sales``, not yet written."""
     run = books.begin()
     post_lines(run, read_staging(run, first_day, last_day), rules)
-    return run
+    return run.publish()
 
 
 def close_day(
@@ -77,71 +67,53 @@ def close_day(
 
 
 def post_lines(run: Run, lines: DataFrame, rules: PostingRules) -> None:
-    """Add to a run everything that posting these staging lines comes to.
+    """Add to a run everything that posting these staging lines comes to."""
+    draft = place_orders(run, lines, rules)
+    if draft:
+        deliver_and_invoice(run, draft)
+
+
+def place_orders(run: Run, lines: DataFrame, rules: PostingRules) -> Draft | None:
+    """The first half of posting: side tables, flags, sales orders and delivery orders.
 
-    Sales beyond the stock are posted all the same, and logged in ``shortages``.
+    Sales beyond the stock are posted all the same, and logged in ``shortages``. Returns nothing if
+    there is nothing to post, except on the first run, which creates the tables either way.
     """
-    products = run.read("products")
-    stores = materialize(store_accounts(run.read("master_records"), rules.chain))
+    products, stores = run.read("products"), store_accounts(run.read("master_records"), rules.chain)
+    unmatched = sales.unmatched_lines(lines, stores, products)
+    run.append(UNMATCHED, run.unseen(unmatched, UNMATCHED, ["id"]))
     sold = materialize(sales.daily_sales(lines, stores, products))
-    costed = fifo.fifo_unit_cost(sold, run.read("cost_layers"), rules.fallback_cost)
-    chains, details = draft_chains(run, costed, stores, rules)
-
-    orders = sales_documents.sales_orders(chains, details, rules)
-    to_deliver = sales_documents.delivery_orders(chains, details, rules)
-    deliveries = sales_documents.sales_goods_deliveries(chains, details, rules)
-    add_documents(
-        run,
-        sales_order=orders,
-        delivery_order=Document(
-            advance_status(to_deliver.heads, APPROVED, DELIVERED), to_deliver.details
-        ),
-        goods_delivery=Document(
-            advance_status(deliveries.heads, APPROVED, CLOSED),
-            advance_status(deliveries.details, OPEN, CLOSED),
-        ),
-        invoice=sales_documents.sales_invoices(chains, details, rules),
-    )
-    shortages = stock.stock_shortages(details, stock.stock_on_hand(run.read("stock_ledger")))
-    run.append_all(
-        {
-            "customer_expenses": sales_documents.customer_expenses(chains, rules),
-            "document_links": sales_documents.document_links(chains),
-            SHORTAGES: shortages.select(*sold.columns, "on_hand", "so_number"),
-            UNMATCHED: run.unseen(sales.unmatched_lines(lines, stores, products), UNMATCHED, ["id"]),
-            FLAGS: staging.lines_to_flag(lines, chains, stores),
-        }
-    )
-
+    if run.has(FLAGS) and sold.isEmpty():
+        return None
+    run.append(FLAGS, staging.lines_to_flag(lines, sold.select(*STORE_DAY).distinct(), stores))
 
-def draft_chains(
-    run: Run, sold: DataFrame, stores: DataFrame, rules: PostingRules
-) -> tuple[DataFrame, DataFrame]:
-    """Number daily sales and their store-days: the two frames that all documents are made from."""
+    costed = fifo.fifo_unit_cost(sold, run.read("cost_layers"), rules.fallback_cost)
+    draft = draft_chains(run, costed, stores, rules)
+    short = stock.stock_shortages(draft.lines, stock.stock_on_hand(run.read("stock_ledger")))
+    run.append(SHORTAGES, short.select(*sold.columns, "on_hand", "so_number"))
+    to_deliver = sales_documents.delivery_orders(draft)
+    delivered = Document(advance_status(to_deliver.heads, APPROVED, DELIVERED), to_deliver.details)
+    add_documents(run, sales_order=sales_documents.sales_orders(draft), delivery_order=delivered)
+    run.append("customer_expenses", sales_documents.customer_expenses(draft.chains, rules))
+    return draft
+
+
+def deliver_and_invoice(run: Run, draft: Draft) -> None:
+    """The second half of posting: the goods deliveries, closed by their invoices, and the links."""
+    heads, details = sales_documents.sales_goods_deliveries(draft)
+    billed = Document(advance_status(heads, APPROVED, CLOSED), advance_status(details, OPEN, CLOSED))
+    add_documents(run, goods_delivery=billed, invoice=sales_documents.sales_invoices(draft))
+    run.append("document_links", sales_documents.document_links(draft.chains))
+
+
+def draft_chains(run: Run, sold: DataFrame, stores: DataFrame, rules: PostingRules) -> Draft:
+    """Give daily sales their detail ids, and their store-days their document numbers."""
     numbered = number_rows(sold, SALES_KEY, "detail_id")
     numbered = numbered.withColumn("detail_id", last_detail_id(run) + F.col("detail_id"))
     first_id = F.min("detail_id").alias("first_detail_id")
     totals = sales.store_day_totals(numbered, rules.vat_pct, first_id)
     chains = materialize(sales_documents.number_chains(totals, stores, run.read("document_heads")))
-    return chains, sales_documents.chain_lines(numbered, chains)
-
-
-def last_detail_id(run: Run):
-    """Every posted or dispatched line has a goods delivery detail, so those hold the last id."""
-    table = "goods_delivery_details"
-    return highest_id(run.read(table), "detail_id") if run.has(table) else F.lit(0)
-
-
-def add_documents(run: Run, **documents: Document) -> None:
-    """Add ``<kind>_heads`` and ``<kind>_details`` to a run, and enter the heads in the register.
-
-    An invoice is not entered, as it bears the number of its goods delivery.
-    """
-    for kind, document in documents.items():
-        run.append_all({f"{kind}_heads": document.heads, f"{kind}_details": document.details})
-    entries = [register_entries(doc.heads, kind) for kind, doc in documents.items() if kind != "invoice"]
-    if entries:
-        run.append("document_heads", stack(*entries))
+    return Draft(chains, sales_documents.chain_lines(numbered, chains), rules)
 
 
 def posting_summary(posted: Books | Receipt) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.times import within_days
 from tillbook.operators import staging
+from tillbook.session import in_background
 from tillbook.sources.books import Books, Run
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.scratch import materialize
@@ -38,7 +39,8 @@ def read_staging(
 
 def append_staging(run: Run, lines: DataFrame) -> None:
     """Add lines to the staging table, in a folder per order day for the nightly run to pick."""
-    run.append("order_lines", _by_day(conform(lines, "order_lines")), partition_by=[_DAY])
+    dated = conform(lines, "order_lines").withColumn(_DAY, F.to_date("order_date"))
+    run.append("order_lines", dated, partition_by=[_DAY])
 
 
 def remove_restaged_lines(lines: DataFrame, target: Tables) -> DataFrame:
@@ -48,12 +50,9 @@ def remove_restaged_lines(lines: DataFrame, target: Tables) -> DataFrame:
     """
     marked = staging.mark_restaged_lines(lines, materialize(staging.first_versions(lines)))
     kept = marked.where(~F.col("is_copy")).select(*SCHEMAS["order_lines"])
-    kept.write.parquet(f"{target.folder}/order_lines.parquet")
+    cleaning = in_background(target.spark, kept.write.parquet, target.path("order_lines"))
     removed = marked.where("is_copy").select(*SCHEMAS["order_lines"], "kept_id", "kept_posted")
-    side_table = f"{target.folder}/removed_order_lines.parquet"
+    side_table = target.path("removed_order_lines")
     removed.write.parquet(side_table)
+    cleaning.result()
     return target.spark.read.schema(removed.schema).parquet(side_table)
-
-
-def _by_day(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(_DAY, F.to_date("order_date"))

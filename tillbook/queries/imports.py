@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY
 from tillbook.operators import forms, products, purchases, transfers
-from tillbook.operators.joins import lookup
+from tillbook.operators.frames import lookup
 from tillbook.operators.transfers import ROUTE
 from tillbook.plans import imports
 from tillbook.plans.intake import IMPORT_LOG, UNREADABLE
@@ -104,8 +104,9 @@ def workbook_purchase_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_form_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transfer form's route as ids, and the verdict on the file."""
-    checked = transfers.check_transfer_forms(*read_tables(spark, data_dir, *_FORM_TABLES))
-    return checked.drop("submitter")
+    sheets, master, masters = read_tables(spark, data_dir, *_FORM_TABLES)
+    lines = transfers.transfer_lines(sheets, master)
+    return transfers.check_transfer_forms(sheets, lines, masters).drop("submitter")
 
 
 def transfer_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,4 +195,5 @@ def supplier_insert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return purchases.check_purchase_forms(*read_tables(spark, data_dir, *_FORM_TABLES))
+    sheets, master, masters = read_tables(spark, data_dir, *_FORM_TABLES)
+    return purchases.check_purchase_forms(sheets, purchases.purchase_lines(sheets, master), masters)

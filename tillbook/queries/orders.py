@@ -1,5 +1,7 @@
 """Queries on landed order pages and the staging table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,20 +30,20 @@ def order_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_amount",
         "n_lines",
     )
-    landed = _scan_and_quarantine(spark, data_dir, *columns)
+    landed = _scan_and_quarantine(spark, data_dir, orders.scan_order_headers, *columns)
     return orders.only_orders(landed).select(*LANDING_KEY, "request_day", "order_id", *columns)
 
 
 def order_intake_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every landed order, whether it would load, and why not. Invalid ones are quarantined."""
-    landed = _scan_and_quarantine(spark, data_dir)
+    landed = _scan_and_quarantine(spark, data_dir, orders.scan_order_pages)
     judged = orders.intake_outcomes(landed, Tables(spark, data_dir).read("order_lines"))
     return judged.select(*LANDING_KEY, "order_id", "outcome")
 
 
 def order_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each landed order paid by points and by voucher."""
-    return orders.order_tenders(orders.scan_order_pages(Tables(spark, data_dir).read("pos_responses")))
+    return orders.order_tenders(Tables(spark, data_dir).read("pos_responses"))
 
 
 def loaded_day_guard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +85,15 @@ def order_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a load while it stores its lines, then run it twice more.
+    """A recovery drill: stop a load with its lines written but not published, then run it twice.
 
     Returns the staging table's totals by order day, which must be those of one undisturbed load.
     """
     books = trial_books(spark, data_dir)
     responses = books.read("pos_responses")
-    ingest.prepare_load(responses, books).write("order_lines")
+    stopped = books.begin()
+    ingest.stage_orders(stopped, responses)
+    stopped.finish_writing()
     ingest.load_orders(responses, books)
     ingest.load_orders(responses, books)
     return (
@@ -128,9 +132,11 @@ def line_totals() -> list[Column]:
     ]
 
 
-def _scan_and_quarantine(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _scan_and_quarantine(
+    spark: SparkSession, data_dir: str, scan: Callable[[DataFrame], DataFrame], *columns: str
+) -> DataFrame:
     run = trial_books(spark, data_dir).begin()
-    landed = orders.scan_order_pages(run.read("pos_responses"))
+    landed = scan(run.read("pos_responses"))
     for_quarantine = (*LANDING_KEY, "request_day", "order_id", "flaw", "flawed_order")
     landed = materialize(landed.select(*for_quarantine, *columns))
     ingest.quarantine_flawed(run, landed)

@@ -10,9 +10,10 @@ from tillbook.functions.money import or_zero, rounded, total
 from tillbook.functions.rules import constants
 from tillbook.operators import documents, fifo, numbering, sales, sales_documents, staging
 from tillbook.operators.documents import Document
-from tillbook.operators.joins import lookup, stack
+from tillbook.operators.frames import lookup, stack
 from tillbook.operators.sales import STORE_DAY
 from tillbook.plans import approval, posting
+from tillbook.plans.filing import add_documents
 from tillbook.plans.staging import FLAGS, read_staging
 from tillbook.queries.trial import published, sales_inputs, trial_books
 from tillbook.sources.scratch import materialize
@@ -47,9 +48,9 @@ def sales_posting_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the published documents, which must be those of one undisturbed run.
     """
     books = trial_books(spark, data_dir)
-    posting.prepare_posting(books).write(
-        "sales_order_heads", "sales_order_details", "delivery_order_heads", "delivery_order_details"
-    )
+    stopped = books.begin()
+    posting.place_orders(stopped, read_staging(stopped), _RULES)
+    stopped.finish_writing()
     posting.post_sales(books)
     posting.post_sales(books)
 
@@ -249,7 +250,7 @@ def _write_documents(
     spark: SparkSession,
     data_dir: str,
     kind: str,
-    build: Callable[[DataFrame, DataFrame, PostingRules], Document],
+    build: Callable[[sales_documents.Draft], Document],
     with_costs: bool = False,
 ) -> Document:
     """Write one kind of document for all waiting sales, as it stands before the next is made."""
@@ -258,8 +259,7 @@ def _write_documents(
     sold = sales.daily_sales(lines, stores, products)
     if with_costs:
         sold = fifo.fifo_unit_cost(materialize(sold), run.read("cost_layers"))
-    chains, details = posting.draft_chains(run, sold, stores, _RULES)
-    posting.add_documents(run, **{kind: build(chains, details, _RULES)})
+    add_documents(run, **{kind: build(posting.draft_chains(run, sold, stores, _RULES))})
     written = run.publish()
     return Document(written.read(f"{kind}_heads"), written.read(f"{kind}_details"))
 

@@ -48,14 +48,13 @@ def shortage_transfer_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 def fifo_sales_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of each day's sales from the store's oldest layers, none of which is used up."""
     layers = Tables(spark, data_dir).read("cost_layers")
-    return fifo.fifo_unit_cost(_demand(spark, data_dir), layers).select(*_COSTED)
+    return fifo.fifo_unit_cost(materialize(_demand(spark, data_dir)), layers).select(*_COSTED)
 
 
 def fifo_depletion_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost a backlog in date order, using the layers up, and write those that remain."""
     layers = Tables(spark, data_dir).read("cost_layers")
-    demand = waiting_sales(spark, data_dir).select(*SALES_KEY, "location_id", "qty")
-    costed = materialize(fifo.fifo_depleting_cost(demand, layers))
+    costed = materialize(fifo.fifo_depleting_cost(materialize(_demand(spark, data_dir)), layers))
     usage = costed.groupBy(*STOCK_KEY).agg(F.max("stock_used").alias("stock_used"))
     published(fifo.consume_layers(layers, usage).where(F.col("qty") > 0), "remaining_layers")
     return costed.select(*_COSTED, "stock_left")
@@ -84,4 +83,4 @@ def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(waiting_sales(spark, data_dir).select(*SALES_KEY, "location_id", "qty"))
+    return waiting_sales(spark, data_dir).select(*SALES_KEY, "location_id", "qty")

@@ -1,14 +1,11 @@
-"""A Spark session with the settings that suit these jobs, and running actions on it at once."""
+"""A Spark session with the settings that suit these jobs, and actions in its background."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_CONCURRENT_ACTIONS = 8
-
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split the partition of a hot join key even where that costs a further shuffle.
@@ -19,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BACKGROUND = ThreadPoolExecutor(max_workers=8, thread_name_prefix="tillbook")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,13 +32,9 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
-    """Run independent Spark actions at the same time, and return their results in order.
+def in_background(spark: SparkSession, action: Callable, *arguments: object) -> Future:
+    """Start a Spark action in the caller's job group without waiting for it.
 
-    One action's last stage rarely fills a cluster. The actions stay in the caller's job group, and
-    a failure is raised only once all of them have ended.
+    One action rarely fills a cluster from start to end, so independent writes run side by side.
     """
-    in_this_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        started = [pool.submit(copy_context().run, in_this_job_group(action)) for action in actions]
-    return [action.result() for action in started]
+    return _BACKGROUND.submit(inheritable_thread_target(spark)(action), *arguments)

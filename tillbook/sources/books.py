@@ -7,15 +7,16 @@ runs that start from the same state only one can publish. Nothing is ever overwr
 
 import json
 from collections.abc import Mapping, Sequence
+from concurrent.futures import Future, wait
 from copy import deepcopy
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.session import side_by_side
+from tillbook.session import in_background
 from tillbook.sources.files import SharedPath
 from tillbook.sources.schemas import SCHEMAS, ddl
 from tillbook.sources.tables import TableSource
@@ -93,7 +94,10 @@ class Receipt:
 
 
 class Run:
-    """A fixed view of the books, and the changes to publish on top of it."""
+    """A fixed view of the books, and the changes to publish on top of it.
+
+    Rows are written in the background from the moment that they are added.
+    """
 
     def __init__(self, books: Books):
         self._books = books
@@ -106,7 +110,7 @@ class Run:
         )
         self._version = self._state["version"] + 1
         self._parts: list[_Part] = []
-        self._written: set[str] = set()
+        self._writes: list[Future] = []
 
     def has(self, table: str) -> bool:
         """Whether there was such a table when the run began."""
@@ -156,22 +160,18 @@ class Run:
         """Add a report on the run. The receipt always has it, but it is no reason to publish."""
         self._add(table, rows, is_note=True)
 
-    def write(self, *tables: str) -> None:
-        """Write the named tables, or all, side by side. Readers do not see them yet."""
-        due = [
-            part
-            for part in self._parts
-            if part.name not in self._written and (not tables or part.table in tables)
-        ]
-        side_by_side(self._books.spark, [partial(part.write, self._books) for part in due])
-        self._written.update(part.name for part in due)
+    def finish_writing(self) -> None:
+        """Wait for all writes, and raise if one has failed. Readers see nothing yet."""
+        wait(self._writes)
+        for write in self._writes:
+            write.result()
 
     def publish(self, batches: Mapping[str, int] | None = None) -> Receipt:
-        """Write what is unwritten and make all of it visible at once, unless all of it is empty.
+        """Make all that was added visible at once, unless all of it is empty.
 
         ``batches`` names the stream batches that the run covers; see ``last_batch``.
         """
-        self.write()
+        self.finish_writing()
         has_news = bool(batches) or any(self._is_news(part) for part in self._parts)
         if has_news:
             draft = self._manifests / f"{uuid4().hex}.draft"
@@ -181,8 +181,9 @@ class Run:
         return Receipt(has_news, self._books, tuple(self._parts))
 
     def _add(self, table: str, rows: DataFrame, **options) -> None:
-        name = f"{self._version:010d}-{uuid4().hex}"
-        self._parts.append(_Part(table, name, rows, **options))
+        part = _Part(table, f"{self._version:010d}-{uuid4().hex}", rows, **options)
+        self._parts.append(part)
+        self._writes.append(in_background(self._books.spark, part.write, self._books))
 
     def _has_opening(self, table: str) -> bool:
         return self._books.opening is not None and table in SCHEMAS

@@ -24,8 +24,11 @@ class Tables:
 
     def read(self, table: str) -> DataFrame:
         """The table under its declared schema, which spares the job that would infer one."""
-        reader = self.spark.read.schema(ddl(SCHEMAS[table]))
-        return reader.parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(ddl(SCHEMAS[table])).parquet(self.path(table))
+
+    def path(self, table: str) -> str:
+        """Where the table is stored."""
+        return f"{self.folder}/{table}.parquet"
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.config import Chain, PostingRules
 from tillbook.functions.money import total
 from tillbook.operators import orders, sales, staging
-from tillbook.operators.joins import stack
+from tillbook.operators.frames import stack
 from tillbook.operators.sales import SALES_KEY, SALES_SUMS
 from tillbook.operators.stores import store_accounts
 from tillbook.plans.ingest import stage_orders
@@ -24,7 +24,7 @@ DAILY_SALES = "daily_sales"
 LATE_LINES = "late_lines"
 
 # The staging columns that sales are computed from.
-_SALES_COLUMNS = (
+SALES_COLUMNS = (
     "id",
     "order_id",
     "order_date",
@@ -65,7 +65,7 @@ def stream_daily_sales(
         run.upsert(DAILY_SALES, sums.select(*SALES_KEY, *sales.rounded_amounts(), *unrounded), SALES_KEY)
         run.append(LATE_LINES, batch.where(is_late))
 
-    return publish_batches(lines.select(*_SALES_COLUMNS), books, "daily_sales", add_batch, every)
+    return publish_batches(lines.select(*SALES_COLUMNS), books, "daily_sales", add_batch, every)
 
 
 def stream_post_sales(
@@ -82,7 +82,7 @@ def stream_post_sales(
             batch = staging.mark_synced(batch, flags)
         post_lines(run, batch, rules)
 
-    return publish_batches(lines.select(*_SALES_COLUMNS), books, "posting", add_batch, every)
+    return publish_batches(lines.select(*SALES_COLUMNS), books, "posting", add_batch, every)
 
 
 def _span(batch: DataFrame, value: Column) -> tuple:
