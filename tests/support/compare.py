@@ -1,6 +1,8 @@
 """Results as plain values, and DuckDB over a folder of input tables."""
 
+import csv
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +18,15 @@ def values(rows: DataFrame, *columns: str) -> list:
     return found if len(rows.columns) > 1 else [row[0] for row in found]
 
 
+def read_export(path: str) -> list[dict[str, str]]:
+    """The rows of an exported report, in the order of its files, read without Spark."""
+    rows = []
+    for part in sorted(Path(path).rglob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as text:
+            rows += csv.DictReader(text)
+    return rows
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:

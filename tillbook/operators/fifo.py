@@ -74,6 +74,11 @@ def fifo_depleting_cost(
     return _with_fallback(by_group_size(_drawn_cost, [sales, usable], STOCK_KEY), fallback_cost)
 
 
+def stock_used(costed: DataFrame) -> DataFrame:
+    """How much of each product and warehouse the rows of ``fifo_depleting_cost`` used in all."""
+    return costed.groupBy(*STOCK_KEY).agg(F.max("stock_used").alias("stock_used"))
+
+
 def consume_layers(layers: DataFrame, usage: DataFrame) -> DataFrame:
     """The layers with stock, after the ``stock_used`` in ``usage`` is taken from the oldest.
 

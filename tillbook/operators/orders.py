@@ -159,26 +159,33 @@ def intake_outcomes(landed: DataFrame, staged: DataFrame) -> DataFrame:
     return judged.drop("first_place", "is_staged")
 
 
-def new_orders_only(landed: DataFrame, staged: DataFrame) -> DataFrame:
-    """The first valid version of each order that is not staged yet."""
-    return intake_outcomes(landed, staged).where(F.col("outcome") == "new")
+def new_order_lines(landed: DataFrame, staged: DataFrame) -> DataFrame:
+    """Which lines to load: the ``LANDING_KEY`` and ``line_no`` of each line of a ``new`` order."""
+    new = intake_outcomes(landed, staged).where(F.col("outcome") == "new")
+    return new.select(*LANDING_KEY, F.explode(F.sequence(F.lit(1), "n_lines")).alias("line_no"))
 
 
 def flatten_order_lines(orders: DataFrame) -> DataFrame:
-    """One row per order line, with the header repeated and ``line_no`` counting from 1.
-
-    Points and vouchers are split equally over the paid lines, whatever each is worth.
-    """
+    """One row per order line, with the header repeated and ``line_no`` counting from 1."""
     lines = orders.select("*", F.posexplode("lines").alias("index", "line"))
-    paid = is_paid(F.col("line.base_price"))
-    return lines.select(
+    flat = lines.select(
         "*",
         "line.*",
         (F.col("index") + 1).alias("line_no"),
         F.col("request_day").cast("timestamp_ntz").alias("created_at"),
-        or_zero(F.when(paid, _share("points"))).alias("amount_point"),
-        or_zero(F.when(paid, _share("vouchers"))).alias("amount_voucher"),
-    ).drop("lines", "index", "line")
+    )
+    return prorate_tenders(flat.drop("lines", "index", "line"))
+
+
+def prorate_tenders(lines: DataFrame) -> DataFrame:
+    """Split each order's points and vouchers equally over its paid lines, whatever each is worth."""
+    paid = is_paid(F.col("base_price"))
+    return lines.withColumns(
+        {
+            "amount_point": or_zero(F.when(paid, _share("points"))),
+            "amount_voucher": or_zero(F.when(paid, _share("vouchers"))),
+        }
+    )
 
 
 def page_flaw() -> Column:

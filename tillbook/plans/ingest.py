@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.operators import fetches, orders
 from tillbook.operators.ordering import highest_id, number_rows
 from tillbook.operators.orders import LANDING_KEY
-from tillbook.plans.staging import append_staging
+from tillbook.plans.staging import append_staging, staged_lines
 from tillbook.sources.books import Books, Receipt, Run
 from tillbook.sources.scratch import materialize
 
@@ -24,24 +24,33 @@ def load_orders(responses: DataFrame, books: Books, days: Sequence[date] | None
     Days that have staged orders already are reported in ``loaded_days`` but not refused: orders are
     told apart by their id, so a load can be repeated, or can complete a half-loaded day.
     """
+    run = books.begin()
+    first_day = last_day = None
     if days is not None:
         responses = responses.where(F.col("request_day").isin(list(days)))
-    run = books.begin()
-    run.note(LOADED_DAYS, fetches.guard_loaded_days(responses, run.read("order_lines")))
+        first_day, last_day = min(days, default=None), max(days, default=None)
+    staged = staged_lines(run, first_day, last_day)
+    run.note(LOADED_DAYS, fetches.guard_loaded_days(responses, staged))
     stage_orders(run, responses)
     return run.publish()
 
 
 def stage_orders(run: Run, responses: DataFrame) -> None:
-    """Add the new orders' lines to a run, with where each came from, and quarantine the bad."""
-    staged = run.read("order_lines")
+    """Add the new orders' lines to a run, with where each came from, and quarantine the bad.
+
+    Which orders load, and under which ids, is worked out on their keys alone. The wide rows are
+    touched only to be written.
+    """
+    staged = staged_lines(run)
     landed = materialize(orders.scan_order_pages(responses))
     quarantine_flawed(run, landed)
-    lines = orders.flatten_order_lines(orders.new_orders_only(landed, staged))
-    lines = number_rows(lines, [*LANDING_KEY, "line_no"], "id")
-    lines = lines.withColumn("id", highest_id(staged, "id") + F.col("id"))
-    append_staging(run, lines)
-    run.append(ORIGINS, lines.select("id", *LANDING_KEY, "line_no"))
+
+    origins = number_rows(orders.new_order_lines(landed, staged), [*LANDING_KEY, "line_no"], "id")
+    origins = origins.withColumn("id", highest_id(staged, "id") + F.col("id"))
+    run.append(ORIGINS, origins)
+    first_ids = origins.where(F.col("line_no") == 1).drop("line_no")
+    lines = orders.flatten_order_lines(landed.join(first_ids, list(LANDING_KEY)))
+    append_staging(run, lines.withColumn("id", F.col("id") + F.col("line_no") - 1))
 
 
 def quarantine_flawed(run: Run, landed: DataFrame) -> None:

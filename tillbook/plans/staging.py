@@ -26,17 +26,25 @@ def read_staging(
     books: Books | Run, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
     """The staged lines with their current ``is_sync``, of all order days or a range of them."""
-    lines = books.read("order_lines")
-    if _DAY in lines.columns:
-        lines = lines.where(F.isnull(_DAY) | within_days(F.col(_DAY), first_day, last_day))
-    lines = lines.where(within_days(F.col("order_date").cast("date"), first_day, last_day))
-    lines = lines.select(*SCHEMAS["order_lines"])
+    lines = staged_lines(books, first_day, last_day)
     if not books.has(FLAGS):
         return lines
     flags = books.read(FLAGS).where(within_days(F.col("sales_date"), first_day, last_day))
     return staging.mark_synced(lines, flags)
 
 
+def staged_lines(
+    books: Books | Run, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """The lines as they were loaded, for readers that do not care which have been posted since."""
+    lines = books.read("order_lines")
+    if _DAY in lines.columns:
+        # This prunes folders. Opening lines that are not stored by day have a null here.
+        lines = lines.where(F.isnull(_DAY) | within_days(F.col(_DAY), first_day, last_day))
+    lines = lines.where(within_days(F.col("order_date").cast("date"), first_day, last_day))
+    return lines.drop(_DAY)
+
+
 def append_staging(run: Run, lines: DataFrame) -> None:
     """Add lines to the staging table, in a folder per order day for the nightly run to pick."""
     dated = conform(lines, "order_lines").withColumn(_DAY, F.to_date("order_date"))

@@ -55,8 +55,8 @@ def fifo_depletion_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost a backlog in date order, using the layers up, and write those that remain."""
     layers = Tables(spark, data_dir).read("cost_layers")
     costed = materialize(fifo.fifo_depleting_cost(materialize(_demand(spark, data_dir)), layers))
-    usage = costed.groupBy(*STOCK_KEY).agg(F.max("stock_used").alias("stock_used"))
-    published(fifo.consume_layers(layers, usage).where(F.col("qty") > 0), "remaining_layers")
+    remaining = fifo.consume_layers(layers, fifo.stock_used(costed)).where(F.col("qty") > 0)
+    published(remaining, "remaining_layers")
     return costed.select(*_COSTED, "stock_left")
 
 

@@ -75,6 +75,17 @@ def unreadable_files(decoded: DataFrame) -> DataFrame:
     return broken.select("file_name", "kind", "submitted_by", F.col("problem").alias("reason"))
 
 
+def flat_table(decoded: DataFrame, table: str) -> DataFrame:
+    """Sheets with a row of titles and then the columns of an input table, such as attendance.
+
+    An unreadable file raises, since a table that silently lacks one cannot be trusted.
+    """
+    failure = F.raise_error(F.concat_ws(": ", "file_name", "problem"))
+    records = decoded.where(F.when(F.isnull("problem"), F.col("row_no") > 1).otherwise(failure))
+    columns = (F.get("cells", index).alias(name) for index, name in enumerate(SCHEMAS[table]))
+    return conform(records.select(*columns), table)
+
+
 def sheet_cells(sheets: DataFrame) -> DataFrame:
     """One row per cell that has a value."""
     cells = sheets.select("file_name", "row_no", F.posexplode("cells").alias("index", "cell_text"))

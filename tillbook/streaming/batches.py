@@ -5,10 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.sources.books import Books, Run
+from tillbook.sources.books import Books, ConcurrentRunError, Run
 from tillbook.sources.schemas import SCHEMAS, ddl
 from tillbook.sources.scratch import materialize, scratch_scope
 
+# How often a batch is worked out before giving up, if other jobs keep publishing ahead of it.
+_ATTEMPTS = 5
+
 
 def watch_table(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -34,15 +37,23 @@ def publish_batches(
     The query polls ``every`` interval, such as "1 minute", or else stops when it has caught up.
     """
 
+    def publish_once(rows: DataFrame, batch_id: int) -> None:
+        run = books.begin()
+        if batch_id > run.last_batch(name):
+            add_batch(run, rows)
+            run.publish({name: batch_id})
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(books.spark):
             # Even a replayed batch is computed, since stateful operators save their state on the
             # way. Read back on the caller's session, it is planned adaptively like any table.
             rows = materialize(batch, books.spark)
-            run = books.begin()
-            if batch_id > run.last_batch(name):
-                add_batch(run, rows)
-                run.publish({name: batch_id})
+            for attempt in range(1, _ATTEMPTS + 1):
+                try:
+                    return publish_once(rows, batch_id)
+                except ConcurrentRunError:
+                    if attempt == _ATTEMPTS:
+                        raise
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
