@@ -23,7 +23,8 @@ NUMBERS = ["1", "2", "0", "-3", "2.5", "0.3333335", "007", "12500"]
 ODD_NUMBERS = [None, "", "1e3", "1,5", ".5", "5.", "+1", "1234567890123", "٣", "\xa04\t", "1\n2"]
 CLOCKS = "0:00 01:00 8:30 08:45 08:46 09:01 9:31 10:00 11:59 12:00 15:00 18:29 18:30 20:00 21:00"
 ODD_CLOCKS = [None, "", "99:99", " 99:99", "24:00", "8:5", "08:30:00", "late", " 23:59\t"]
-ODD_JSON = [None, "", "n/a", "12", "1,5", " 1", True, [], {"a": 1}, 1e13, 999.995, 0.1234565]
+ODD_JSON = [None, "", "n/a", "12", "1,5", " 1", True, [], {"a": 1}]
+ODD_AMOUNTS = [*ODD_JSON, 1e13, 999.995, 0.1234565]
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
@@ -93,7 +94,8 @@ class _Maker(Random):
         return self.choice(odd if self.random() < odd_share else usual)
 
     def moment(self) -> str:
-        return f"{self.choice(DAYS)}T{self.choice(['00:00:00', '00:30:00', '10:59:59', '23:59:59'])}"
+        times = ["00:00:00", "00:30:00", "10:59:59", "23:59:59"]
+        return f"{self.choice(DAYS)}T{self.choice(times)}"
 
     def stock_key(self) -> tuple[int, int]:
         return 77468 + self.randrange(7), self.mostly([201, 301, 401], [11, 12, 13, 999, 5], 0.3)
@@ -139,7 +141,8 @@ class _Maker(Random):
         """The record, now and then with a key dropped or a value of the wrong kind."""
         if self.random() < share:
             key = self.choice(list(record))
-            record[key] = self.choice(ODD_JSON if key in ORDER_AMOUNTS | LINE_AMOUNTS else ODD_JSON[:9])
+            is_amount = key in ORDER_AMOUNTS | LINE_AMOUNTS
+            record[key] = self.choice(ODD_AMOUNTS if is_amount else ODD_JSON)
             if self.random() < 0.3:
                 del record[key]
         return record
@@ -160,7 +163,7 @@ class _Maker(Random):
         payments = [
             {
                 "gateway": self.choice(["points", "voucher", "Points", "cash", None]),
-                "amount": self.mostly([100, 0.5, "7", -1], ODD_JSON),
+                "amount": self.mostly([100, 0.5, "7", -1], ODD_AMOUNTS),
             }
             for _ in range(self.randrange(4))
         ]
@@ -291,14 +294,14 @@ class _Maker(Random):
         day = self.mostly([*DAYS, f"\t{DAYS[2]} 00:00:00"], ODD_DATES, 0.08)
         branches = [self.mostly(STORES, ODD_STORES, 0.1) for _ in range(3)]
         if kind == "purchase":
-            supplier = self.mostly(["ateliê trading", " 100% Cotton"], [None, "ATELIE TRADING"], 0.08)
+            supplier = self.mostly(["ateliê trading", " 100% Cotton"], [None, "ATELIE"], 0.08)
             vat = self.mostly(["11", None, "2.555555"], ODD_NUMBERS, 0.08)
             currency = self.choice(["idr", " usd", "USD", "EUR", "XXX", None])
             return [day, supplier, branches[0], vat, currency]
         if kind == "transfer":
             return [day, *branches[:2], *(self.mostly(["Shop"], ["back", None]) for _ in range(2))]
         if kind == "promotion":
-            hours = ["0:00-10:59", "00:30 - 00:30, 0:00-1:00,23:59-23:59", "x,1-2-3", "11:00-9:00,-"]
+            hours = ["0:00-10:59", "0:30 - 0:30, 0:00-1:00,23:59-23:59", "x,1-2-3", "11:00-9:00,-"]
             return [
                 self.choice(["Sale", None]),
                 self.choice(['two\n"lines"', " "]),
@@ -317,7 +320,8 @@ class _Maker(Random):
         name = self.mostly(["Bun", ' crème "x" '], [None, "\xa0"])
         numbers = [self.mostly(NUMBERS, ODD_NUMBERS, 0.06) for _ in range(2)]
         if kind == "supplier":
-            cells = [self.choice(["ateliê trading", "New Co", "new  co", "NEW CO\t", "é", None]), "x"]
+            names = ["ateliê trading", "New Co", "new  co", "NEW CO\t", "é", None]
+            cells = [self.choice(names), "x"]
         elif kind in ("purchase", "transfer", "promotion"):
             cells = [sku, name, *numbers]
         else:

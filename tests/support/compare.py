@@ -37,11 +37,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, and the same rows as often, in any order."""
     assert actual.column_names == expected.column_names
-    found, wanted = (
-        Counter(zip(*(column.to_pylist() for column in table.columns))) for table in (actual, expected)
-    )
+    found, wanted = _row_counts(actual), _row_counts(expected)
     surplus, missing = list(found - wanted), list(wanted - found)
     assert not surplus and not missing, (
         f"{len(surplus)} surplus rows such as {sorted(surplus, key=repr)[:2]}, "
         f"{len(missing)} missing rows such as {sorted(missing, key=repr)[:2]}"
     )
+
+
+def _row_counts(table: pa.Table) -> Counter:
+    return Counter(zip(*(column.to_pylist() for column in table.columns)))

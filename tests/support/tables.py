@@ -28,9 +28,8 @@ _ARROW_TYPES = {
 def arrow_table(columns: dict[str, str], rows: list) -> pa.Table:
     """Rows are dicts, or tuples in column order. Amounts, dates and times may be given as text."""
     rows = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows]
-    return pa.table(
-        {name: _arrow_column(kind, [row.get(name) for row in rows]) for name, kind in columns.items()}
-    )
+    cells = {name: [row.get(name) for row in rows] for name in columns}
+    return pa.table({name: _arrow_column(kind, cells[name]) for name, kind in columns.items()})
 
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:

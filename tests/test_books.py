@@ -73,6 +73,14 @@ def test_upserts_replace_opening_appended_and_earlier_rows(spark, make_books, mo
     assert values(books.opening.read("fx_rates"), "currency") == ["opening", "opening"]
 
 
+def test_compacting_merges_folders_and_keeps_the_rows(spark, outbox):
+    for start in range(3):
+        publish(outbox, "numbers", spark.range(start, 3))
+    outbox.compact("numbers")
+    assert len(outbox.read("numbers").inputFiles()) == 1
+    assert values(outbox.read("numbers")) == [0, 1, 1, 2, 2, 2]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (stored,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get(SHARED_FOLDER_SETTING) in stored

@@ -3,8 +3,6 @@
 from decimal import Decimal
 from math import isfinite
 
-from pyspark.sql import functions as F
-
 from tests.support.compare import read_export, run_sql, values
 from tests.support.tables import frame
 from tillbook import Chain, Tables
@@ -27,7 +25,8 @@ def test_distinct_counts_are_close(spark, sample_data, awkward_data):
         ) GROUP BY outlet, ROLLUP (month)
     """
     for folder in (str(sample_data / "sf0.1"), awkward_data):
-        exact = {(row["outlet"], row["period"]): row for row in run_sql(exact_counts, folder).to_pylist()}
+        counted = run_sql(exact_counts, folder).to_pylist()
+        exact = {(row["outlet"], row["period"]): row for row in counted}
         estimated = sales.approx_store_orders(spark, folder).collect()
         assert len(estimated) == len(exact)
         for row in estimated:
@@ -43,7 +42,8 @@ def test_quantiles_are_costs_near_the_right_rank(spark, sample_data, awkward_dat
         FROM stock_ledger WHERE in_qty > 0 AND unit_cost IS NOT NULL GROUP BY 1
     """
     for folder in (str(sample_data / "sf0.1"), awkward_data):
-        exact = {row["product_id"]: row["costs"] for row in run_sql(sorted_costs, folder).to_pylist()}
+        listed = run_sql(sorted_costs, folder).to_pylist()
+        exact = {row["product_id"]: row["costs"] for row in listed}
         estimated = stock.approx_cost_quantiles(spark, folder).collect()
         assert len(estimated) == len(exact)
         for row in estimated:
@@ -95,7 +95,7 @@ def test_suggestions_are_mostly_right_for_held_out_products(spark, sample_data,
 
 def test_suggestions_are_learned_from_training_names_alone(spark):
     def suggest(*named):
-        products = [{"product_id": n, "product_name": name, "group_id": group} for n, name, group in named]
+        products = [(n, None, name, None, group) for n, name, group in named]
         suggested = suggestions.suggest_groups(
             frame(spark, "products", products), frame(spark, "master_records", GROUPS)
         )

@@ -14,7 +14,8 @@ LINES = [[" a ", 'Tea "7"', "0"], ["b", None, "12,5"], ["c", " ", "2.50", None,
 
 
 def bodies(outbox):
-    return [json.loads(row[2]) for row in values(outbox.read(feeds.REQUESTS), "file_name", "batch_no", "body")]
+    queued = values(outbox.read(feeds.REQUESTS), "file_name", "batch_no", "body")
+    return [json.loads(body) for _, _, body in queued]
 
 
 def test_a_faulty_line_refuses_a_file_of_creations(spark, outbox):
@@ -32,7 +33,8 @@ def test_a_faulty_update_is_left_out_alone(spark, outbox):
     feeds.send_product_updates(sheets, outbox)
     assert not feeds.send_product_updates(sheets, outbox).published
     (body,) = values(outbox.read(feeds.REQUESTS), "body")
-    assert json.loads(body)["products"][1] == {"sku": "c", "product_type": "Shop", "price": 2.5, **ALWAYS}
+    _, patch = json.loads(body)["products"]
+    assert patch == {"sku": "c", "product_type": "Shop", "price": 2.5, **ALWAYS}
     assert '"price":2.5,' in body
     assert values(outbox.read(REJECTIONS), "verdict", "row_no") == [("bad_price", 3)]
 
@@ -50,7 +52,7 @@ def test_promotions_go_out_in_hundreds(spark, outbox):
     assert not feeds.send_promotions(sheets, outbox, date(2024, 2, 10), "X").published
 
     (buy_get,), first_hundred, (special_price,) = bodies(outbox)
-    common = {"condition": "product", "visibility": ["pos"], "priority": 20, "allow_multiply": "true"}
+    common = dict(condition="product", visibility=["pos"], priority=20, allow_multiply="true")
     assert buy_get == {
         **common,
         "promotion_title": "X-s",
@@ -84,18 +86,20 @@ def test_promotions_go_out_in_hundreds(spark, outbox):
         "start_date": "03/01/2024",
         "end_date": "03/09/2024",
     }
-    assert values(outbox.read(REJECTIONS), "verdict", "row_no") == [("bad_date", None), ("bad_date", 3)]
+    rejected = values(outbox.read(REJECTIONS), "verdict", "row_no")
+    assert rejected == [("bad_date", None), ("bad_date", 3)]
 
 
 @pytest.mark.parametrize("n_records", [1, 6, 7])
 def test_the_segments_of_a_long_body_join_into_one_request(spark, n_records):
-    rows = [("f", 10 * n, json.dumps({"n": n})) for n in range(1, n_records + 1)]
+    places = range(1, n_records + 1)
+    rows = [("f", 10 * n, json.dumps({"n": n})) for n in places]
     records = frame(spark, "file_name string, row_no int, record string", rows[::-1])
     packed = requests.pack_requests(records, requests.CREATE_PRODUCTS, segment_size=3)
     body = "".join(segment for _, segment in values(packed, "segment_no", "body"))
-    assert json.loads(body) == {"products": [{"n": n} for n in range(1, n_records + 1)]}
+    assert json.loads(body) == {"products": [{"n": n} for n in places]}
     unpacked = requests.unpack_requests(packed, requests.CREATE_PRODUCTS, "n int")
-    assert values(unpacked, "row_no", "item_no", "n") == [(10 * n, n, n) for n in range(1, n_records + 1)]
+    assert values(unpacked, "row_no", "item_no", "n") == [(10 * n, n, n) for n in places]
 
 
 def test_the_mirror_takes_each_file_once_and_carries_on(spark, make_books):

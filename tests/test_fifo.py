@@ -42,13 +42,14 @@ def random_stock(request, spark, set_conf):
         set_conf({HOT_GROUP_SETTING: "60"})
     random = Random(3)
     quantities = [Decimal(text) for text in "1 2 3 7 0 0.5 2.7 -1 -2.5 -0.3 15".split()]
+    costs = [None, 7, 50]
 
     def draw(count: int) -> list[tuple]:
         products = (0 if random.random() < 0.33 else random.randrange(1, 25) for _ in range(count))
         return sorted((f"2024-01-0{random.randint(1, 9)}", product) for product in products)
 
     layers = [
-        (layer_id, product, 1, day, random.choice(quantities + [None]), random.choice([None, 7, 50]))
+        (layer_id, product, 1, day, random.choice(quantities + [None]), random.choice(costs))
         for layer_id, (day, product) in enumerate(draw(150))
     ]
     sales = [

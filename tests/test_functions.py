@@ -21,8 +21,8 @@ def check(spark):
 
 
 def test_match_key_ignores_only_case_and_trailing_spaces(check):
-    expected = {"são ": "SÃO", " a": " A", "a\t": "A\t", "straße": "STRASSE", "  ": None, None: None}
-    check(text.match_key("text"), expected)
+    keys = {"são ": "SÃO", " a": " A", "a\t": "A\t", "straße": "STRASSE", "  ": None, None: None}
+    check(text.match_key("text"), keys)
 
 
 def test_trimming_and_the_blank_test_agree_on_every_character(spark):
@@ -45,7 +45,8 @@ def test_cell_number_takes_plain_decimals_only(check):
 
 def test_cell_date_needs_a_real_day(check):
     refused = ["2023-02-29", "2024-2-29", "0000-01-01", "2024", None]
-    check(times.cell_date("text"), {"\xa02024-02-29 x": date(2024, 2, 29), **dict.fromkeys(refused)})
+    taken = {"\xa02024-02-29 x": date(2024, 2, 29)}
+    check(times.cell_date("text"), {**taken, **dict.fromkeys(refused)})
 
 
 def test_clock_times_are_good_missing_or_malformed(check):

@@ -32,7 +32,8 @@ def transfer(file_name, lines, by="boss"):
 
 
 def offending_rows(books):
-    return values(books.read(REJECTIONS).where("row_no is not null"), "file_name", "verdict", "row_no")
+    rows = books.read(REJECTIONS).where("row_no is not null")
+    return values(rows, "file_name", "verdict", "row_no")
 
 
 def test_purchases_are_imported_whole_and_once(spark, make_books):
@@ -77,14 +78,16 @@ def test_transfers_are_cut_numbered_and_dispatched_together(spark, make_books):
     sheets = frame(spark, "sheet_rows", sheets + transfer("long", [["A", "", "2.5"]] * 601))
     imports.import_transfers(sheets, books, RUN_TIME, dispatch=True)
     sizes = books.read("transfer_details").groupBy("trans_num", "status").count()
-    assert values(sizes) == [(f"TRPT2403000000{n}", 1, size) for n, size in enumerate([1, 300, 300, 1], 1)]
+    expected = [(f"TRPT2403000000{n}", 1, size) for n, size in enumerate([1, 300, 300, 1], start=1)]
+    assert values(sizes) == expected
     assert values(books.read("transfer_lines"), "line_id") == list(range(1, 603))
     assert books.read("transfer_heads").where("status = 3 and due_date = doc_date").count() == 4
     heads = books.read("goods_delivery_heads")
     assert set(values(heads, "trans_type", "subject_id", "status")) == {("Transfer Request", -1, 3)}
     details = books.read("goods_delivery_details")
     assert values(details, "received_qty", "unit_cost", "status") == [(0, 70, 1)] * 601
-    assert values(reports.pending_transfer_lines(books, "TOKOVA"), "trans_num") == ["TRPT24030000001"]
+    pending = reports.pending_transfer_lines(books, "TOKOVA")
+    assert values(pending, "trans_num") == ["TRPT24030000001"]
 
     assert not imports.import_transfers(sheets, books, RUN_TIME, dispatch=True).published
 
@@ -111,7 +114,8 @@ def test_products_get_a_family_a_unit_and_one_request(spark, make_books, outbox)
     ]
     families = books.read("master_records").where("kind = 'product_family'")
     assert values(families, "record_id", "record_name") == [(304, "KITE"), (305, "KITE")]
-    assert values(books.read("product_units"), "barcode", "sell_price") == [("RW1-3-1", 0), ("RW1-4-1", 0)]
+    units = values(books.read("product_units"), "barcode", "sell_price")
+    assert units == [("RW1-3-1", 0), ("RW1-4-1", 0)]
 
     assert not imports.import_products(sheets, books, outbox, RUN_TIME).published
     (body,) = values(outbox.read(feeds.REQUESTS), "body")
@@ -130,7 +134,8 @@ def test_suppliers_are_added_unless_they_are_there(spark, make_books):
     sheets += sheet("2", forms.SUPPLIER.kind, [], [["alpha"]])
     again = imports.import_suppliers(frame(spark, "sheet_rows", sheets), books, RUN_TIME)
 
-    assert values(again.read(imports.SUPPLIER_REQUESTS), "supplier_id", "inserted") == [(305, False)]
+    requested = again.read(imports.SUPPLIER_REQUESTS)
+    assert values(requested, "supplier_id", "inserted") == [(305, False)]
     added = [(304, "supplier", "ZETA", None, None), (305, "supplier", "ALPHA", None, None)]
     assert values(books.read("master_records")) == before + added
     details = values(books.read("supplier_details"), "active", "tax_number", "phone", "created_by")

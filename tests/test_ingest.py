@@ -26,7 +26,8 @@ def test_tenders_are_split_equally_over_the_paid_lines(spark):
     ]
     pages = frame(spark, "pos_responses", [order_page(1, landed)])
     lines = orders.flatten_order_lines(orders.scan_order_pages(pages))
-    shares = [row[2:] for row in values(lines, "order_id", "line_no", "amount_point", "amount_voucher")]
+    in_order = values(lines, "order_id", "line_no", "amount_point", "amount_voucher")
+    shares = [row[2:] for row in in_order]
     third = Decimal("33.333333")
     assert shares == [(2000, 250), (2000, 250), (0, 0), *[(third, 0)] * 3, *[(0, 0)] * 3]
     assert values(orders.order_tenders(pages), "lost_amount") == [0, 0, 0, 700]
@@ -60,7 +61,8 @@ def test_a_load_stages_whole_new_orders_once(make_books):
     assert values(staged, "id", "order_id", "customer_last_name") == expected
     assert values(first.read(ingest.LOADED_DAYS)) == [(date(2024, 1, 5), 1, True)]
     quarantined = values(books.read(ingest.QUARANTINE), "response_id", "reason", "flawed_order")
-    assert [row[:2] for row in quarantined] == [(1, "bad_amount"), (4, "bad_json"), (5, "http_error")]
+    reasons = {response_id: reason for response_id, reason, _ in quarantined}
+    assert reasons == {1: "bad_amount", 4: "bad_json", 5: "http_error"} and len(quarantined) == 3
     assert json.loads(quarantined[0][2])["order_details"][1]["quantity"] == "n/a"
 
     assert not ingest.load_orders(books.read("pos_responses"), books).published
@@ -77,6 +79,7 @@ def test_a_folder_of_pages_loads_day_by_day(spark, make_books, tmp_path):
 
     ingest.load_orders(pages, books, [date(2024, 1, 6)])
     ingest.load_orders(pages, books)
+    books.compact("order_lines")
     assert values(read_staging(books), "id", "order_id") == [(1, "2024-01-06"), (2, "2024-01-05")]
     assert values(read_staging(books, first_day=date(2024, 1, 6)), "id") == [1]
 

@@ -33,7 +33,7 @@ def test_accumulate_equals_a_loop(spark, as_on_a_cluster, split):
 
 def test_a_hot_group_is_numbered_by_several_tasks(spark, as_on_a_cluster, set_conf):
     set_conf({ordering.HOT_GROUP_SETTING: "100", "spark.sql.shuffle.partitions": "16"})
-    rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 2000, -1).otherwise(F.col("id") % 50))
+    rows = spark.range(3000).withColumn("key", F.expr("if(id < 2000, -1, id % 50)"))
     numbered = ordering.number_within(rows, ["key"], ["id"], "place")
     found = numbered.withColumn("task", F.spark_partition_id()).collect()
     hot = [row for row in found if row.key == -1]

@@ -31,7 +31,8 @@ WORKED_CASES = [
 def day(organisation, work_date, check_in, check_out, **others) -> dict:
     """An attendance row of an employee who is made up for the tests."""
     punches = {"work_date": work_date, "check_in": check_in, "check_out": check_out}
-    return {"employee_id": "E1", "full_name": "Ana", "organisation": organisation, **punches, **others}
+    employee = {"employee_id": "E1", "full_name": "Ana", "organisation": organisation}
+    return {**employee, **punches, **others}
 
 
 def organisations(spark, *policies):
@@ -43,7 +44,8 @@ def organisations(spark, *policies):
 def test_worked_cases(spark):
     rows = [day(*case[:4], employee_id=f"{n:02d}") for n, case in enumerate(WORKED_CASES)]
     masters = organisations(spark, *PAY_POLICIES)
-    paid = attendance.daily_pay(attendance.clean_attendance(frame(spark, "attendance_rows", rows), masters))
+    clean = attendance.clean_attendance(frame(spark, "attendance_rows", rows), masters)
+    paid = attendance.daily_pay(clean)
     amounts = [row[1:] for row in values(paid, "employee_id", *attendance.AMOUNTS)]
     assert amounts == [case[4:] for case in WORKED_CASES]
 
@@ -70,10 +72,8 @@ def test_a_pay_run_takes_policies_and_exports_three_data_sets(spark, tmp_path):
 
 
 def test_the_earlier_rules_follow_the_schedule(spark, tmp_path):
-    rows = [
-        day("store", MONDAY, "13:01", "20:00", shift="Regular", schedule_in="12:00", schedule_out=end)
-        for end in ("18:00", "6 pm")
-    ]
+    worked = day("store", MONDAY, "13:01", "20:00", shift="Regular", schedule_in="12:00")
+    rows = [{**worked, "schedule_out": end} for end in ("18:00", "6 pm")]
     rows = frame(spark, "attendance_rows", rows)
     pay = payroll.run_schedule_pay(rows, organisations(spark, "store"), str(tmp_path))
     assert values(pay.summary) == [("E1", "Ana", 40000, 15000, 40000)]

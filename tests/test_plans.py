@@ -15,7 +15,8 @@ from tillbook.queries.index import QUERIES
 
 @pytest.fixture
 def plan(capsys, set_conf):
-    set_conf({"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "999"})
+    limits = ("spark.sql.maxMetadataStringLength", "spark.sql.debug.maxToStringFields")
+    set_conf(dict.fromkeys(limits, "9999"))
 
     def explain(rows) -> str:
         capsys.readouterr()
@@ -58,10 +59,9 @@ def test_daily_sales_reads_few_columns_and_sums_before_it_joins(spark, awkward_d
 
 def test_each_body_is_parsed_once(spark, awkward_data, plan):
     responses = spark.read.parquet(f"{awkward_data}/pos_responses.parquet")
-    scans = [orders.scan_order_pages(responses)] + [
-        QUERIES[name](spark, awkward_data)
-        for name in ("order_tenders", "page_fetch_audit", "product_feed_results", "promotion_feed_results")
-    ]
+    names = ("order_tenders", "page_fetch_audit", "product_feed_results", "promotion_feed_results")
+    scans = [QUERIES[name](spark, awkward_data) for name in names]
+    scans.append(orders.scan_order_pages(responses))
     assert [plan(scan).count("parseJson") for scan in scans] == [1] * len(scans)
 
 

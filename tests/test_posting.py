@@ -9,9 +9,12 @@ from tests.support.compare import values
 from tests.support.tables import frame, order_page, staged_line, store, write_tables
 from tillbook import Books, Chain, PostingRules, Tables
 from tillbook.operators import documents, stock
+from tillbook.operators.stores import ACCOUNT_IDS
 from tillbook.plans import approval, posting
 from tillbook.plans.staging import append_staging, read_staging
 
+REFUND = {"quantity": -1, "subtotal_detail": -111, "tax_amount": -11}
+
 # One store's day: two products, a gift, an unknown SKU, and too little of B in stock.
 SHOP = {
     "master_records": store(2, "TOKOVA NORTH") + store(3, "tokova east"),
@@ -22,7 +25,7 @@ SHOP = {
         staged_line(3, sku="B", subtotal_detail=5550, tax_amount=550, amount_point="500.25"),
         staged_line(4, sku="GIFT", base_price=1),
         staged_line(5, sku="GONE"),
-        staged_line(6, outlet_name="TOKOVA EAST", quantity=-1, subtotal_detail=-111, tax_amount=-11),
+        staged_line(6, outlet_name="TOKOVA EAST", **REFUND),
         staged_line(7, sku="GONE", order_date="2024-01-06T10:00"),
     ],
     "stock_ledger": [(1, 201, "2024-01-01", 10, 0, 100)],
@@ -67,7 +70,8 @@ def test_every_invoice_detail_leads_back_to_its_order_detail(posted):
         step = dict(values(posted.read(f"{kind}_details"), "detail_id", "ref_detail_id"))
         assert len(step) == 3
         traced = traced.replace(step, subset=["ref_detail_id"])
-    assert values(traced) == values(posted.read("sales_order_details"), "product_id", "qty", "detail_id")
+    ordered = posted.read("sales_order_details")
+    assert values(traced) == values(ordered, "product_id", "qty", "detail_id")
 
 
 def test_documents_end_in_their_final_state(posted):
@@ -86,7 +90,8 @@ def test_documents_end_in_their_final_state(posted):
 
 
 def test_side_tables_and_flags_cover_the_whole_store_day(posted):
-    assert values(posted.read("customer_expenses"), "trans_num", "customer_id") == [("TRSO2401050009", 202)]
+    expenses = posted.read("customer_expenses")
+    assert values(expenses, "trans_num", "customer_id") == [("TRSO2401050009", 202)]
     assert posted.read("document_links").count() == 4
     assert values(posted.read(posting.SHORTAGES), "product_id", "on_hand") == [(2, 0)]
     assert values(posted.read(posting.UNMATCHED), "id") == [5, 7]
@@ -119,11 +124,12 @@ def test_approval_and_a_late_line_carry_on_from_the_books(spark, make_books):
     append_staging(late, frame(spark, "order_lines", [staged_line(8)]))
     late.publish()
     further = posting.posting_summary(posting.post_sales(books))
-    assert values(further, "so_number", "grand_total", "cost_total") == [("TRSO2401050010", 111, 400)]
+    totals = values(further, "so_number", "grand_total", "cost_total")
+    assert totals == [("TRSO2401050010", 111, 400)]
     assert values(books.read("sales_order_details"), "detail_id") == [1, 2, 3, 4]
 
 
-def test_dates_chain_skip_list_and_vat_are_settings(make_books):
+def test_dates_chain_skip_list_hosts_and_vat_are_settings(make_books):
     sales = [("2024-01-04", "MART A"), ("2024-01-05", "MART A"), ("2024-01-05", "MART B")]
     books = make_books(
         master_records=store(2, "MART A") + store(3, "MART B"),
@@ -131,10 +137,14 @@ def test_dates_chain_skip_list_and_vat_are_settings(make_books):
         order_lines=[
             staged_line(n, order_date=day, outlet_name=name) for n, (day, name) in enumerate(sales)
         ],
+        cost_layers=[(1, 1, 301, "2024-01-01", 5, 60)],
     )
-    rules = PostingRules(Chain("mart", ("mart b",)), vat_pct=Decimal("12.5"))
+    rules = PostingRules(Chain("mart", ("mart b",), {"Mart A": "Mart B"}), Decimal("12.5"))
     written = posting.post_sales(books, rules, date(2024, 1, 5), date(2024, 1, 5))
-    assert values(written.read("invoice_heads"), "branch_id", "invoice_total") == [(2, Decimal("112.5"))]
+    totals = values(posting.posting_summary(written), "invoice_total", "cost_total")
+    assert totals == [(Decimal("112.5"), 60)]
+    accounts = values(written.read("sales_order_heads"), "branch_id", *ACCOUNT_IDS)
+    assert accounts == [(3, 301, 302, 203)]
     assert values(read_staging(books).where("is_sync"), "id") == [1]
 
 
@@ -162,7 +172,7 @@ def test_advancing_statuses_changes_nothing_else(make_books):
 
 def test_lineage_follows_a_long_chain_and_a_tail_into_a_circle(spark):
     refs = {f"c{n}": f"c{n - 1}" for n in range(1, 71)} | {"x": "y", "y": "z", "z": "y"}
-    heads = [{"trans_num": number, "doc_kind": "transfer", "ref_num": ref} for number, ref in refs.items()]
+    heads = [{"trans_num": number, "ref_num": ref} for number, ref in refs.items()]
     traced = documents.trace_lineage(frame(spark, "document_heads", heads))
     expected = [(f"c{n}", "c1", n - 1, "dangling") for n in range(1, 71)]
     expected += [(number, None, None, "cycle") for number in "xyz"]

@@ -30,7 +30,8 @@ def test_notes_survive_the_export_and_earlier_exports_stay(make_tables, tmp_path
         document_heads=[("T1", "transfer", "2024-01-05", 2, 2, None, None, 3)],
         transfer_lines=[(n, "T1", 1, 1, note) for n, note in enumerate(notes)],
     )
-    paths = {reports.report_pending_transfers(tables, "tokova", str(tmp_path)).path for _ in range(2)}
+    exports = [reports.report_pending_transfers(tables, "tokova", str(tmp_path)) for _ in range(2)]
+    paths = {export.path for export in exports}
     assert [[row["notes"] for row in read_export(path)] for path in paths] == [notes, notes]
 
 
@@ -63,5 +64,6 @@ def test_a_search_needs_a_known_mode_and_a_term(mode, term):
 
 def test_stores_with_several_accounts_are_reported(make_tables, tmp_path):
     masters = [*store(2, "TOKOVA NORTH"), *store(3, "TOKOVA EAST"), (900, "location", "", "001", 3)]
-    report = reports.report_store_accounts(make_tables(master_records=masters), Chain(), str(tmp_path))
-    assert [list(row.values()) for row in read_export(report.path)] == [["3", "TOKOVA EAST", "2", "1", "1"]]
+    tables = make_tables(master_records=masters)
+    (reported,) = read_export(reports.report_store_accounts(tables, Chain(), str(tmp_path)).path)
+    assert list(reported.values()) == ["3", "TOKOVA EAST", "2", "1", "1"]

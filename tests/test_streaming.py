@@ -1,6 +1,6 @@
+from datetime import datetime
 from decimal import Decimal
 from itertools import count
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -56,9 +56,9 @@ def feed(spark, tmp_path, crash_once):
 
 def test_each_order_is_staged_once_in_its_first_valid_version(make_books, feed):
     books = make_books(order_lines=[staged_line(1, order_id="old")])
-    first = [pos_order("a", total_amount=1), pos_order("b", total_amount=None)]
-    second = [pos_order(order_id, total_amount=2) for order_id in ("a", "b", "old")]
-    feed(sales.stream_ingest_orders, books, "pos_responses", [order_page(1, first)], [order_page(2, second)])
+    first = [order_page(1, [pos_order("a", total_amount=1), pos_order("b", total_amount=None)])]
+    second = [order_page(2, [pos_order(name, total_amount=2) for name in ("a", "b", "old")])]
+    feed(sales.stream_ingest_orders, books, "pos_responses", first, second)
     staged = values(read_staging(books), "id", "order_id", "total_amount")
     assert staged == [(1, "old", 0), (2, "a", 1), (3, "b", 2)]
     assert values(books.read(ingest.QUARANTINE), "order_id", "reason") == [("b", "bad_amount")]
@@ -82,7 +82,7 @@ def test_late_lines_make_a_further_chain_and_none_is_posted_twice(make_books, fe
     first, second = [staged_line(1)], [staged_line(1), staged_line(2, quantity=5)]
     feed(sales.stream_post_sales, books, "order_lines", first, second)
     chains = values(posting.posting_summary(books), "so_number", "invoice_number", "n_short")
-    assert chains == [("TRSO2401050001", "TR2024010000001", 1), ("TRSO2401050002", "TR2024010000002", 1)]
+    assert chains == [(f"TRSO240105000{n}", f"TR202401000000{n}", 1) for n in (1, 2)]
     assert values(books.read("invoice_details"), "detail_id", "qty") == [(1, 1), (2, 5)]
     assert values(books.read(FLAGS), "id") == [1, 2]
 
@@ -91,8 +91,8 @@ def test_balances_count_repeated_and_back_dated_movements(make_books, feed):
     books = make_books()
     first = [(1, 1, "2024-03-01", 5, None)] * 2 + [(2, 1, "2024-03-01", 1, 0)]
     feed(stock.stream_stock_balances, books, "stock_ledger", first, [(1, 1, "2020-01-01", None, 3)])
-    balances = books.read(stock.BALANCES).selectExpr("on_hand", "n_movements", "year(last_moved_at) y")
-    assert values(balances) == [(1, 1, 2024), (7, 3, 2024)]
+    balances = values(books.read(stock.BALANCES), "on_hand", "n_movements", "last_moved_at")
+    assert balances == [(1, 1, datetime(2024, 3, 1)), (7, 3, datetime(2024, 3, 1))]
 
 
 def test_the_inbox_takes_each_file_of_a_folder_once(spark, make_books, crash_once, tmp_path):
@@ -100,7 +100,8 @@ def test_the_inbox_takes_each_file_of_a_folder_once(spark, make_books, crash_onc
     ((name, _, _, content),) = as_workbooks(sheet("new.xlsx", "product", [], [["a"], ["Z"], ["A"]]))
 
     def start():
-        return inbox.stream_workbook_inbox(watch_workbook_files(spark, str(tmp_path), "product"), books)
+        files = watch_workbook_files(spark, str(tmp_path), "product")
+        return inbox.stream_workbook_inbox(files, books)
 
     (tmp_path / name).write_bytes(content)
     crash_once(start)
@@ -125,7 +126,8 @@ def test_a_batch_is_redone_if_another_job_publishes_first(spark, outbox, tmp_pat
             rival.publish()
         run.append("rates", batch)
 
-    landing = Path(tmp_path, "landing")
+    landing = tmp_path / "landing"
     write_table(landing / "1.parquet", "fx_rates", [(1, "USD")])
-    publish_batches(watch_table(spark, str(landing), "fx_rates"), outbox, "rates", add_batch).awaitTermination()
+    rates = watch_table(spark, str(landing), "fx_rates")
+    publish_batches(rates, outbox, "rates", add_batch).awaitTermination()
     assert (values(outbox.read("rates"), "rate_id"), values(outbox.read("other"))) == ([1], [0])

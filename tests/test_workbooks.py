@@ -38,8 +38,8 @@ STRINGS = "<si><t> padded </t></si><si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>x
     ],
 )
 def test_cell_text(attributes, content, text):
-    rows = first_sheet_rows(workbook(f'<row r="4"><c r="B4" {attributes}>{content}</c></row>', STRINGS))
-    assert rows == ({4: [None, text]} if text else {})
+    row = f'<row r="4"><c r="B4" {attributes}>{content}</c></row>'
+    assert first_sheet_rows(workbook(row, STRINGS)) == ({4: [None, text]} if text else {})
 
 
 def test_cells_without_addresses_follow_each_other():
@@ -60,7 +60,8 @@ def test_sheets_survive_the_trip_through_xlsx(spark, awkward_data):
             FROM sheet_rows
         ) WHERE cell_text <> ''
     """
-    assert_same_rows(imports.workbook_scan(spark, awkward_data).toArrow(), run_sql(cells, awkward_data))
+    decoded = imports.workbook_scan(spark, awkward_data)
+    assert_same_rows(decoded.toArrow(), run_sql(cells, awkward_data))
 
 
 def test_workbooks_import_like_the_same_sheets(spark, awkward_data):

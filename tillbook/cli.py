@@ -56,6 +56,7 @@ _OPTIONS = {
     "--db-table": dict(required=True, help="table or aliased subquery to read"),
     "--id-column": dict(required=True, help="whole-number column that identifies its rows"),
     "table": dict(choices=SCHEMAS, metavar="table", help="input table that it becomes"),
+    "names": dict(nargs="+", metavar="table", help="tables of the books"),
     "query": dict(choices=QUERIES, metavar="query", help="one of: %(choices)s"),
 }
 _RULES = ("--chain", "--skip", "--vat")
@@ -127,10 +128,11 @@ def _post_sales(call: Call) -> Receipt:
     return posting.post_sales(call.books(), call.rules(), call.args.first_day, call.args.last_day)
 
 
-@_command("--books", "--pages", "--days", *_RULES)
+@_command("--books", "--pages", "--days", "--first-day", *_RULES)
 def _close_day(call: Call) -> dict:
     """Load the orders, then post the sales."""
-    return posting.close_day(call.pages(), call.books(), call.rules(), call.args.days)._asdict()
+    days, post_from = call.args.days, call.args.first_day
+    return posting.close_day(call.pages(), call.books(), call.rules(), days, post_from)._asdict()
 
 
 @_command("--books")
@@ -148,8 +150,16 @@ def _advance_statuses(call: Call) -> Receipt:
 @_command("--with-books", "--to")
 def _clean_staging(call: Call) -> dict:
     """Write the staging table without the lines that were loaded twice."""
-    lines = staging.read_staging(call.books()) if call.args.books else call.tables.read("order_lines")
-    return {"removed": staging.remove_restaged_lines(lines, Tables(call.spark, call.args.to)).count()}
+    has_books = call.args.books is not None
+    lines = staging.read_staging(call.books()) if has_books else call.tables.read("order_lines")
+    removed = staging.remove_restaged_lines(lines, Tables(call.spark, call.args.to))
+    return {"removed": removed.count()}
+
+
+@_command("--books", "names")
+def _compact(call: Call) -> Receipt:
+    """Merge the folders that many small runs have appended to tables of the books."""
+    return call.books().compact(*call.args.names)
 
 
 @_command("--books", *_SHEETS, "--run-time")

@@ -1,7 +1,7 @@
 """Business settings. Jobs take them as arguments; the defaults are the chain's current ones."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import time
 from decimal import Decimal
 from types import MappingProxyType
@@ -21,17 +21,21 @@ PRODUCT_ADMINS = ("erpadmin", "supervisor")
 
 @dataclass(frozen=True)
 class Chain:
-    """The branches whose name carries ``name``, and those among them that are not posted."""
+    """The branches whose name carries ``name``, and those among them that are not posted.
+
+    ``booked_under`` maps a store to another one under whose accounts its sales are posted.
+    """
 
     name: str = "TOKOVA"
     skipped_stores: tuple[str, ...] = ("TOKOVA PILOT", "TOKOVA ANNEX")
+    booked_under: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class PostingRules:
     """How sales become accounting documents."""
 
-    chain: Chain = Chain()
+    chain: Chain = field(default_factory=Chain)
     vat_pct: Decimal = Decimal(11)
     fallback_cost: Decimal = FALLBACK_COST
     user: str = "pos-sync"

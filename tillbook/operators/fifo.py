@@ -95,7 +95,7 @@ def consume_layers(layers: DataFrame, usage: DataFrame) -> DataFrame:
 def _covering_cost(demand: DataFrame, layers: DataFrame, split: bool) -> DataFrame:
     qty, layer = F.col("qty"), F.col("layer")
     largest = demand.groupBy(*STOCK_KEY).agg(F.max(qty).alias("largest_demand"))
-    laid_out = _end_to_end(lookup(layers, largest, STOCK_KEY, "inner"), split)
+    laid_out = _end_to_end(layers.join(largest, list(STOCK_KEY)), split)
     start = F.col("qty_through") - qty
     # A layer that starts beyond every demand is never the first to cover one.
     needed = laid_out.where((start == 0) | (start < F.col("largest_demand")))

@@ -51,7 +51,8 @@ def forecast_last_week(demand: DataFrame) -> DataFrame:
         shares = (F.sum(f"sales_before_{week}").alias(f"{key}_sales_{week}") for week in _WEEKS)
         pairs = lookup(pairs, pairs.groupBy(key).agg(*shares), key)
     blend = _fit_blend(pairs, _weekly_rates(chain, _FITTING_WEEK))
-    forecast = sum(float(share) * rate for share, rate in zip(blend, _weekly_rates(chain, _TEST_WEEK)))
+    rates = _weekly_rates(chain, _TEST_WEEK)
+    forecast = sum(share * rate for share, rate in zip(blend.tolist(), rates))
     return pairs.select(
         "branch_id",
         "product_id",
@@ -102,7 +103,8 @@ def _weekly_rates(chain: Row, week: int) -> list[Column]:
         return [F.lit(0.0)] * len(_DEFAULT_BLEND)
     n_weeks = (1 - WEEKLY_DECAY ** (chain["age"] - week)) / (1 - WEEKLY_DECAY)
     weekly_qty_per_sale = all_qty / all_sales / n_weeks
-    expected_sales = F.col(f"branch_id_sales_{week}") * F.col(f"product_id_sales_{week}") / all_sales
+    store_share = F.col(f"branch_id_sales_{week}") / all_sales
+    expected_sales = store_share * F.col(f"product_id_sales_{week}")
     return [
         F.col(f"qty_before_{week}") / n_weeks,
         F.col(f"sales_before_{week}") * weekly_qty_per_sale,

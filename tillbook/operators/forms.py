@@ -31,7 +31,10 @@ class Layout:
 _PRODUCT_FIELDS = ("sku", "name", "price", "group", "pos_type")
 
 PURCHASE = Layout(
-    "purchase", 7, ("sku", "name", "qty", "price"), ("date", "supplier", "branch", "vat", "currency")
+    "purchase",
+    7,
+    ("sku", "name", "qty", "price"),
+    ("date", "supplier", "branch", "vat", "currency"),
 )
 TRANSFER = Layout(
     "transfer",
@@ -182,6 +185,6 @@ def header_rows(sheets: DataFrame, layout: Layout) -> DataFrame:
 
 
 def rejections(forms: DataFrame, suspects: Sequence[DataFrame]) -> DataFrame:
-    """A row without ``row_no`` per rejected file, and the ``suspects`` that are behind its verdict."""
+    """A row without ``row_no`` per rejected file, and the ``suspects`` behind its verdict."""
     rejected = forms.where(F.col("verdict") != ACCEPTED).select("file_name", "verdict")
     return stack(rejected, lookup(stack(*suspects), rejected, rejected.columns, "left_semi"))

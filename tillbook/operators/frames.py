@@ -12,12 +12,14 @@ def lookup(
     """Join ``rows``, whose keys may be hot, to a ``table`` with few rows per key.
 
     There is no broadcast hint: Spark broadcasts the table while its size is under the threshold,
-    and beyond that splits hot partitions. But it splits only where both sides come straight from
-    a shuffle, and a table that was just grouped by the key does not. Restating the key as an
-    expression gives that side a shuffle of its own, and costs nothing under a broadcast.
+    and beyond that splits hot partitions. But it will not split a join that shares its shuffle with
+    a grouping by the same key, before or after. Joining on an expression that merely equals the key
+    gives the join a shuffle of its own, and costs nothing under a broadcast.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    keys = {key: f"_{key}" for key in ([on] if isinstance(on, str) else on)}
+    equal = (f"greatest({own}, {own}) = greatest({other}, {other})" for own, other in keys.items())
+    joined = rows.join(table.withColumnsRenamed(keys), F.expr(" and ".join(equal)), how)
+    return joined.drop(*keys.values())
 
 
 def stack(first: DataFrame, *others: DataFrame) -> DataFrame:

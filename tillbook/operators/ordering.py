@@ -31,7 +31,7 @@ def by_group_size(
     hot = materialize(hot)
 
     def part(how: str) -> list[DataFrame]:
-        return [lookup(rows, hot, keys, how).select(*rows.columns) for rows in inputs]
+        return [lookup(rows, hot, keys, how) for rows in inputs]
 
     return stack(compute(*part("left_anti"), split=False), compute(*part("left_semi"), split=True))
 
@@ -74,7 +74,9 @@ def accumulate(
     )
 
 
-def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_within(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+) -> DataFrame:
     """Add ``name``, which counts 1, 2, ... within each group, however large."""
     count = partial(accumulate, keys=keys, order=order, folds={name: F.sum})
     return by_group_size(count, [rows.withColumn(name, F.lit(1))], keys)

@@ -178,7 +178,7 @@ def flatten_order_lines(orders: DataFrame) -> DataFrame:
 
 
 def prorate_tenders(lines: DataFrame) -> DataFrame:
-    """Split each order's points and vouchers equally over its paid lines, whatever each is worth."""
+    """Split each order's points and vouchers equally over its paid lines, cheap or dear."""
     paid = is_paid(F.col("base_price"))
     return lines.withColumns(
         {

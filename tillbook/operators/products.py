@@ -25,7 +25,7 @@ BARCODE_FORMAT = "RW1-%d-1"
 
 
 def normalize_product_rows(sheets: DataFrame, masters: DataFrame) -> DataFrame:
-    """The lines of product sheets in upper case, with their ``group_id`` and if they are ``usable``.
+    """The lines of product sheets in upper case, with a ``group_id`` and a ``usable`` flag.
 
     A blank price is 0, which ``has_price`` tells from a written 0; an unreadable one is null.
     """

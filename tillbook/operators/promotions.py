@@ -22,6 +22,7 @@ from tillbook.operators import forms
 from tillbook.operators.forms import ACCEPTED, PROMOTION
 from tillbook.operators.frames import lookup, with_parsed
 from tillbook.operators.sales import is_paid, with_sales_keys
+from tillbook.sources.scratch import materialize
 
 # All that a promotion record can hold.
 RECORD_SCHEMA = f"""
@@ -146,26 +147,36 @@ def promotion_record() -> Column:
     )
 
 
-def promotion_sales(special_prices: DataFrame, order_lines: DataFrame) -> DataFrame:
+def promotion_sales(
+    special_prices: DataFrame, campaigns: DataFrame, order_lines: DataFrame
+) -> DataFrame:
     """The lines, quantity and takings of each special price at its outlets, dates and hours.
 
     Sales are summed to one row per SKU, outlet and day, and the month is part of the join key. So
-    a promotion meets at most 31 rows per outlet and month, however much its product sells.
+    a campaign's SKU meets at most 31 rows per outlet and month, however much of it sells and
+    however often the sheet repeats it.
     """
-    promoted = special_prices.withColumn("sku_key", match_key("item"))
+    key = ("file_name", "sku_key")
+    promoted = special_prices.select("file_name", "row_no", match_key("item").alias("sku_key"))
+    promoted = materialize(promoted)
     sold = with_sales_keys(order_lines.where(is_paid(F.col("base_price"))))
     days = _daily_takings(lookup(sold, promoted.select("sku_key").distinct(), "sku_key", "inner"))
-    targets = _by_outlet_and_month(promoted, sold)
-    in_dates = lookup(targets, days, ("sku_key", "store_key", "month"), "inner").where(
-        F.col("sales_date").between(F.col("start_date"), F.col("end_date"))
+
+    offers = promoted.select(*key).distinct()
+    targets = (
+        lookup(offers, _scopes(campaigns, sold), "file_name", "inner")
+        .withColumn("month", F.explode("months"))
+        .withColumn("store_key", F.explode("store_keys"))
     )
     takings = (
-        in_dates.select("file_name", "row_no", F.inline(_takings_in_hours()))
-        .groupBy("file_name", "row_no")
+        lookup(targets, days, ("sku_key", "store_key", "month"), "inner")
+        .where(F.col("sales_date").between(F.col("start_date"), F.col("end_date")))
+        .select(*key, F.inline(_takings_in_hours()))
+        .groupBy(*key)
         .agg(*(F.sum(name).alias(name) for name in _SOLD))
     )
-    every = promoted.select("file_name", "row_no").join(takings, ["file_name", "row_no"], "left")
-    return every.withColumns({name: or_zero(name) for name in _SOLD})
+    sums = (or_zero(name).alias(name) for name in _SOLD)
+    return lookup(promoted, takings, key).select("file_name", "row_no", *sums)
 
 
 def _time_range(piece: Column) -> Column:
@@ -177,29 +188,28 @@ def _minute_range(time_range: Column) -> Column:
     return F.struct(*(clock_minutes(time_range[end]).alias(end) for end in ("start", "end")))
 
 
-def _by_outlet_and_month(promoted: DataFrame, sold: DataFrame) -> DataFrame:
-    """A row per promotion, outlet and month. An open-ended campaign ends where the sales do."""
+def _scopes(campaigns: DataFrame, sold: DataFrame) -> DataFrame:
+    """Add each campaign's ``months``, ``store_keys`` and ``hours``. It ends where the sales do."""
     span = sold.agg(F.array(F.min("sales_date"), F.max("sales_date"))).scalar()
-    first, last = F.greatest("start_date", span[0]), F.least("end_date", span[1])
-    n_further = F.months_between(month_start(last), month_start(first)).cast("int")
-    running = promoted.where(span[0].isNotNull() & (first <= last)).withColumns(
-        {
-            "first_month": month_start(first),
-            "month_nos": F.sequence(F.lit(0), n_further),
-            "hours": F.transform("time_ranges", _minute_range),
-            # Outlets are trimmed and not empty, so their upper case is their match key.
-            "store_keys": F.array_distinct(F.transform("outlets", lambda name: F.upper(name))),
-        }
-    )
-    return (
-        running.withColumn("month_no", F.explode("month_nos"))
-        .withColumn("month", F.add_months("first_month", F.col("month_no")))
-        .withColumn("store_key", F.explode("store_keys"))
+    first = month_start(F.greatest("start_date", span[0]))
+    last = month_start(F.least("end_date", span[1]))
+    month_nos = F.sequence(F.lit(0), F.months_between("last_month", "first_month").cast("int"))
+    running = (
+        forms.accepted(campaigns)
+        .withColumns({"first_month": first, "last_month": last})
+        .where(span[0].isNotNull() & (first <= last))
     )
+    scope = {
+        "months": F.transform(month_nos, lambda month_no: F.add_months("first_month", month_no)),
+        # Outlets are trimmed and not empty, so their upper case is their match key.
+        "store_keys": F.array_distinct(F.transform("outlets", lambda name: F.upper(name))),
+        "hours": F.transform("time_ranges", _minute_range),
+    }
+    return with_parsed(running, scope)
 
 
 def _daily_takings(sold: DataFrame) -> DataFrame:
-    """Per SKU, outlet and day: the takings ``all_day``, and ``by_minute`` for up to 1440 minutes."""
+    """Per SKU, outlet and day: the takings ``all_day``, and at most 1440 ``by_minute``."""
     key = ("sku_key", "store_key", "sales_date")
     minute = F.hour("order_date") * 60 + F.minute("order_date")
     by_minute = sold.groupBy(*key, minute.alias("minute")).agg(

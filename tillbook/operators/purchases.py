@@ -53,7 +53,7 @@ def check_purchase_forms(sheets: DataFrame, lines: DataFrame, masters: DataFrame
         F.count_distinct("product_id").alias("n_products"),
         F.bool_or(_has_bad_number()).alias("has_bad_number"),
         total("qty").alias("total_qty"),
-        F.try_sum(F.col("qty") * F.col("price")).alias("net"),
+        F.sum(F.col("qty") * F.col("price")).alias("net"),
     )
     resolved = purchase_headers(sheets).join(sums, "file_name", "left")
     for kind in ("supplier", "branch"):
@@ -186,6 +186,7 @@ def monthly_spend(orders: DataFrame) -> DataFrame:
         F.count_if(F.col("rate") == 0).alias("n_without_rate"),
         rounded(F.sum(exact_product(F.col("rate"), F.col("grand_total"))), 2).alias("spend_idr"),
     )
+    # A month has at most one row per supplier in the master.
     among_suppliers = Window.partitionBy("month_start").orderBy(F.desc("spend_idr"))
     return spend.withColumn("spend_rank", F.rank().over(among_suppliers))
 

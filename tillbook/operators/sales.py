@@ -26,6 +26,20 @@ SALES_SUMS = {
     "voucher_shares": "amount_voucher",
 }
 
+# The staging columns that sales are computed from.
+SALES_COLUMNS = (
+    "id",
+    "order_id",
+    "order_date",
+    "created_at",
+    "outlet_name",
+    "product_id",
+    "sku",
+    "base_price",
+    "is_sync",
+    *SALES_SUMS.values(),
+)
+
 
 def is_paid(base_price: Column) -> Column:
     """Whether a line is a sale. The tills price gifts and promotion triggers at 1 or less."""

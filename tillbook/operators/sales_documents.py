@@ -49,7 +49,7 @@ def number_chains(totals: DataFrame, stores: DataFrame, heads: DataFrame) -> Dat
 
     A period has at most 31 rows per store, so a plain window is safe here.
     """
-    names = stores.select("branch_id", F.upper("branch_name").alias("store_name"))
+    names = stores.selectExpr("branch_id", "booked_branch_id", "upper(branch_name) as store_name")
     chains, day = lookup(totals, names, "branch_id"), F.col("sales_date")
     # Every period lies within a month, so one shuffle serves all three series.
     chains = chains.withColumn("month", month_start(day)).repartition("month")
@@ -195,8 +195,9 @@ def document_links(chains: DataFrame) -> DataFrame:
     return chains.select(links.alias("link_type", "from_number", "to_number"), *STORE_DAY)
 
 
-def _head_key(number: str) -> list[Column | str]:
-    return [F.col(number).alias("trans_num"), F.col("sales_date").alias("doc_date"), "branch_id"]
+def _head_key(number: str) -> list[Column]:
+    sources = {"trans_num": number, "doc_date": "sales_date", "branch_id": "booked_branch_id"}
+    return [F.col(source).alias(name) for name, source in sources.items()]
 
 
 def _detail_key(number: str) -> list[Column | str]:

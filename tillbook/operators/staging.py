@@ -1,6 +1,6 @@
 """Care of the staging table: copies, headers that disagree, and the flags of posted lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import TOTAL
@@ -35,7 +35,7 @@ def first_versions(lines: DataFrame) -> DataFrame:
 def header_gaps(lines: DataFrame) -> DataFrame:
     """The loads of an order whose header's subtotal or tax is not the sum of its lines."""
 
-    def gap(header: str, detail: str):
+    def gap(header: str, detail: str) -> Column:
         return (F.min_by(header, "id") - F.sum(detail)).cast(TOTAL)
 
     loads = lines.groupBy("order_id", "created_at").agg(
@@ -47,6 +47,11 @@ def header_gaps(lines: DataFrame) -> DataFrame:
     return loads.where((F.col("subtotal_gap") != 0) | (F.col("tax_gap") != 0))
 
 
+def unflagged(lines: DataFrame) -> DataFrame:
+    """The lines that wait or are held."""
+    return lines.where(~F.col("is_sync").eqNullSafe(True))
+
+
 def lines_to_flag(lines: DataFrame, posted_days: DataFrame, stores: DataFrame) -> DataFrame:
     """The id and day of each unflagged line of the ``posted_days``, one row per store and day.
 
@@ -54,8 +59,8 @@ def lines_to_flag(lines: DataFrame, posted_days: DataFrame, stores: DataFrame) -
     that arrives after the run has read the table stays waiting.
     """
     closed = posted_days.join(stores, "branch_id").select("sales_date", "store_key")
-    unflagged = with_sales_keys(lines.where(~F.col("is_sync").eqNullSafe(True)))
-    return lookup(unflagged, closed, closed.columns, "left_semi").select("id", "sales_date")
+    keyed = with_sales_keys(unflagged(lines))
+    return lookup(keyed, closed, closed.columns, "left_semi").select("id", "sales_date")
 
 
 def mark_synced(lines: DataFrame, flags: DataFrame) -> DataFrame:

@@ -38,8 +38,7 @@ def is_short(on_hand: Column) -> Column:
 def stock_shortages(sales: DataFrame, balances: DataFrame) -> DataFrame:
     """The daily sales rows that exceed their ``on_hand`` in ``balances``, each judged alone."""
     stocked = lookup(sales, balances.select(*STOCK_KEY, "on_hand"), STOCK_KEY)
-    stocked = stocked.select(*sales.columns, or_zero("on_hand").alias("on_hand"))
-    return stocked.where(is_short(F.col("on_hand")))
+    return stocked.withColumn("on_hand", or_zero("on_hand")).where(is_short(F.col("on_hand")))
 
 
 def shortages_as_of_day(sales: DataFrame, ledger: DataFrame) -> DataFrame:

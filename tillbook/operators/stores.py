@@ -9,6 +9,7 @@ from tillbook.config import Chain
 from tillbook.functions.text import contains_term, held_id, key_of, match_key, matches_any
 from tillbook.operators.frames import lookup, stack
 from tillbook.operators.masters import master_list
+from tillbook.sources.scratch import materialize
 
 # The code of the warehouse that a store sells from.
 SALES_LOCATION_CODE = "001"
@@ -20,7 +21,8 @@ def store_accounts(masters: DataFrame, chain: Chain = Chain()) -> DataFrame:
     """One row per store with its sales location, billing customer and delivery address.
 
     A store's customer is the one whose website field holds the branch id. Where several records
-    qualify the lowest id wins, and the ``n_`` columns tell how many there were.
+    qualify the lowest id wins, and the ``n_`` columns tell how many there were. Documents name the
+    ``booked_branch_id``, which is the store's own unless it is booked under another.
 
     The lists are stacked and grouped rather than joined. That keeps Spark's size estimate as small
     as the master table, so that it knows from the start that it may broadcast the result.
@@ -49,9 +51,15 @@ def store_accounts(masters: DataFrame, chain: Chain = Chain()) -> DataFrame:
     )
     skipped = matches_any("branch_name", chain.skipped_stores)
     complete = F.isnotnull("location_id") & F.isnotnull("customer_location_id")
-    return stores.withColumns(
-        {"store_key": match_key("branch_name"), "skipped": skipped, "postable": complete & ~skipped}
+    stores = stores.withColumns(
+        {
+            "store_key": match_key("branch_name"),
+            "booked_branch_id": F.col("branch_id"),
+            "skipped": skipped,
+            "postable": complete & ~skipped,
+        }
     )
+    return override_store_ids(stores, chain.booked_under) if chain.booked_under else stores
 
 
 def ambiguous_accounts(stores: DataFrame) -> DataFrame:
@@ -60,29 +68,21 @@ def ambiguous_accounts(stores: DataFrame) -> DataFrame:
     return stores.where(F.greatest(*counts) > 1).select("branch_id", "branch_name", *counts)
 
 
-def override_store_ids(
-    sales: DataFrame, stores: DataFrame, overrides: Mapping[str, str]
-) -> DataFrame:
-    """Book the sales of each store named in ``overrides`` under the store that it maps to.
+def override_store_ids(stores: DataFrame, booked_under: Mapping[str, str]) -> DataFrame:
+    """Give each store in ``booked_under`` the branch, location and customer of its host.
 
-    The branch, location and customer are replaced where that store has them; the delivery address
-    never is. The store that sold stays in ``source_branch_id``.
+    It keeps its own where the host has none, and always keeps its delivery address.
     """
-    replaced = ("branch_id", "location_id", "customer_id")
+    replaced = ("booked_branch_id", "location_id", "customer_id")
     host_keys = (
-        F.when(matches_any("branch_name", [guest]), key_of(host))
-        for guest, host in overrides.items()
-    )
-    guests = stores.select(
-        F.col("branch_id").alias("source_branch_id"),
-        F.coalesce(*host_keys, F.lit(None)).alias("store_key"),
-    )
-    hosts = stores.select("store_key", F.struct(*replaced).alias("host"))
-    moves = guests.join(hosts, "store_key").drop("store_key")
-    moved = lookup(sales.withColumn("source_branch_id", F.col("branch_id")), moves, "source_branch_id")
-    return moved.withColumns({name: F.coalesce(f"host.{name}", name) for name in replaced}).drop(
-        "host"
+        F.when(F.col("store_key") == key_of(guest), key_of(host))
+        for guest, host in booked_under.items()
     )
+    hosts = stores.select(F.col("store_key").alias("host_key"), F.struct(*replaced).alias("host"))
+    hosted = lookup(stores.withColumn("host_key", F.coalesce(*host_keys)), hosts, "host_key")
+    ids = {name: F.coalesce(f"host.{name}", name) for name in replaced}
+    # Written down, because after a join Spark would no longer know how small this is.
+    return materialize(hosted.withColumns(ids).drop("host_key", "host"))
 
 
 def _customers(masters: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def advance_delivery_orders(books: Books) -> Receipt:
 def _approve_deliveries(run: Run, heads: DataFrame) -> None:
     layers = run.read("cost_layers")
     lines = materialize(approval.delivered_lines(heads, run.read("goods_delivery_details")))
-    changed = stack(approval.depleted_layers(lines, layers), approval.returned_layers(lines, layers))
     run.append(APPROVED_DELIVERIES, heads.select("trans_num", "trans_type", "doc_date"))
     run.append("stock_ledger", approval.ledger_movements(lines))
-    run.upsert("cost_layers", changed, ["layer_id"])
+    depleted = approval.depleted_layers(lines, layers)
+    returned = approval.returned_layers(lines, layers)
+    run.upsert("cost_layers", stack(depleted, returned), ["layer_id"])

@@ -47,7 +47,8 @@ def send_promotions(
     run = outbox.begin()
     intake = Intake(run, sheets, forms.PROMOTION)
     campaigns = materialize(promotions.promo_schedule(intake.sheets, run_date))
-    intake.record(campaigns, forms.rejections(campaigns, promotions.campaign_suspects(intake.sheets)))
+    suspects = promotions.campaign_suspects(intake.sheets)
+    intake.record(campaigns, forms.rejections(campaigns, suspects))
     promoted = promotions.promotions(intake.sheets, campaigns, run_date, title_prefix)
     _queue(run, promoted, promotions.promotion_record(), requests.CREATE_PROMOTIONS)
     return run.publish()

@@ -19,7 +19,7 @@ from tillbook.operators.documents import (
     advance_status,
 )
 from tillbook.operators.ordering import number_rows
-from tillbook.operators.sales import SALES_KEY, STORE_DAY
+from tillbook.operators.sales import SALES_COLUMNS, SALES_KEY, STORE_DAY
 from tillbook.operators.sales_documents import Draft
 from tillbook.operators.stores import store_accounts
 from tillbook.plans.filing import add_documents, last_detail_id
@@ -51,7 +51,9 @@ def post_sales(
     stops half way uses up no number and flags no line, and a repeated run posts nothing.
     """
     run = books.begin()
-    post_lines(run, read_staging(run, first_day, last_day), rules)
+    lines = staging.unflagged(read_staging(run, first_day, last_day)).select(*SALES_COLUMNS)
+    # Posting reads the lines three times. Sorting out those of earlier runs is worth doing once.
+    post_lines(run, materialize(lines) if run.has(FLAGS) else lines, rules)
     return run.publish()
 
 
@@ -60,10 +62,14 @@ def close_day(
     books: Books,
     rules: PostingRules = PostingRules(),
     days: Sequence[date] | None = None,
+    post_from: date | None = None,
 ) -> DailyClose:
-    """The nightly cycle: load the pages of ``days``, and if that works post all that waits."""
+    """The nightly cycle: load the pages of ``days``, and if that works post all that waits.
+
+    With ``post_from``, such as the start of the open accounting period, older days are not read.
+    """
     load = load_orders(responses, books, days)
-    return DailyClose(load, post_sales(books, rules))
+    return DailyClose(load, post_sales(books, rules, first_day=post_from))
 
 
 def post_lines(run: Run, lines: DataFrame, rules: PostingRules) -> None:
@@ -101,7 +107,9 @@ def place_orders(run: Run, lines: DataFrame, rules: PostingRules) -> Draft | Non
 def deliver_and_invoice(run: Run, draft: Draft) -> None:
     """The second half of posting: the goods deliveries, closed by their invoices, and the links."""
     heads, details = sales_documents.sales_goods_deliveries(draft)
-    billed = Document(advance_status(heads, APPROVED, CLOSED), advance_status(details, OPEN, CLOSED))
+    billed = Document(
+        advance_status(heads, APPROVED, CLOSED), advance_status(details, OPEN, CLOSED)
+    )
     add_documents(run, goods_delivery=billed, invoice=sales_documents.sales_invoices(draft))
     run.append("document_links", sales_documents.document_links(draft.chains))
 
@@ -138,8 +146,13 @@ def posting_summary(posted: Books | Receipt) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), rounded(F.sum(cost), 6).alias("cost_total"))
     )
     short = posted.read(SHORTAGES).groupBy("so_number").agg(F.count("*").alias("n_short"))
-    chains = orders.join(to_deliver, "so_number").join(short, "so_number", "left")
-    chains = chains.join(deliveries, "do_number").join(invoices, "trans_num").join(costs, "trans_num")
+    chains = (
+        orders.join(to_deliver, "so_number")
+        .join(short, "so_number", "left")
+        .join(deliveries, "do_number")
+        .join(invoices, "trans_num")
+        .join(costs, "trans_num")
+    )
     return chains.select(
         *STORE_DAY,
         "so_number",

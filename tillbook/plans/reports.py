@@ -25,7 +25,8 @@ def report_stock_valuation(source: TableSource, chain_name: str, folder: str) ->
     rows = stock.stock_valuation(
         *map(source.read, ("stock_ledger", "products", "master_records")), chain_name
     )
-    return _export(rows, folder, "stock_valuation", ["display_name", "branch_name", "location_name"])
+    order = ["display_name", "branch_name", "location_name"]
+    return _export(rows, folder, "stock_valuation", order)
 
 
 def report_pending_transfers(source: TableSource, chain_name: str, folder: str) -> Report:
@@ -40,7 +41,9 @@ def pending_transfer_lines(source: TableSource, chain_name: str) -> DataFrame:
     return transfers.pending_transfers(*map(source.read, tables), chain_name)
 
 
-def report_catalog(source: TableSource, folder: str, rules: CatalogRules = CatalogRules()) -> Report:
+def report_catalog(
+    source: TableSource, folder: str, rules: CatalogRules = CatalogRules()
+) -> Report:
     """Export the chain's active products, by name."""
     rows = catalog.product_catalog(source.read("products"), rules)
     return Report(rows, export_report(rows, folder, "catalog", ["product_name", "product_id"]))
@@ -53,7 +56,8 @@ def report_product_searches(
     rules: CatalogRules = CatalogRules(),
 ) -> Report:
     """Export what each search finds in the catalogue to a subfolder, by the searched field."""
-    rows = catalog.search_products(catalog.product_catalog(source.read("products"), rules), searches)
+    own_products = catalog.product_catalog(source.read("products"), rules)
+    rows = catalog.search_products(own_products, searches)
     order = ["found_in", "product_id"]
     return Report(rows, export_report(rows, folder, "product_search", order, ["search_no"]))
 
@@ -73,7 +77,7 @@ def report_store_accounts(source: TableSource, chain: Chain, folder: str) -> Rep
 
 
 def report_demand_forecast(source: TableSource, chain: Chain, folder: str) -> Report:
-    """Forecast the latest week from the earlier ones, and export how far off it and simple guesses are."""
+    """Forecast the latest week from earlier ones, and export its error beside simple guesses."""
     accounts = stores.store_accounts(source.read("master_records"), chain)
     demand = forecast.daily_demand(source.read("order_lines"), accounts, source.read("products"))
     rows = forecast.forecast_last_week(materialize(demand))

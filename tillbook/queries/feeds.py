@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tillbook.operators import feed_results, product_feed, products, promotions, requests
 from tillbook.operators.requests import Endpoint
 from tillbook.plans import feeds
-from tillbook.queries.trial import RUN_TIME, published, read_tables, trial_books, trial_outbox
+from tillbook.queries.trial import (
+    FORM_TABLES,
+    RUN_TIME,
+    published,
+    read_tables,
+    trial_books,
+    trial_outbox,
+)
 from tillbook.sources.books import Receipt
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
@@ -32,9 +39,10 @@ def product_update_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_create_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the standard and the full JSON record of each new product, and read their fields."""
-    sheets, master, masters = read_tables(spark, data_dir, "sheet_rows", "products", "master_records")
+    sheets, master, masters = read_tables(spark, data_dir, *FORM_TABLES)
     proposed = materialize(products.proposed_products(sheets, master, masters))
-    lines = products.lines_to_create(proposed, products.check_product_forms(sheets, proposed, masters))
+    checked = products.check_product_forms(sheets, proposed, masters)
+    lines = products.lines_to_create(proposed, checked)
     shapes = F.create_map(
         F.lit("standard"), product_feed.standard_record(), F.lit("full"), product_feed.full_record()
     )
@@ -117,8 +125,10 @@ def promotion_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """What sold under each special price, at its outlets, on its dates and in its hours."""
-    special_prices = materialize(promotions.promo_special_price(_promotions(spark, data_dir)))
-    return promotions.promotion_sales(special_prices, Tables(spark, data_dir).read("order_lines"))
+    sheets, lines = read_tables(spark, data_dir, "sheet_rows", "order_lines")
+    campaigns = promotions.promo_schedule(sheets, RUN_TIME.date())
+    special_prices = promotions.promo_special_price(_promotions(spark, data_dir))
+    return promotions.promotion_sales(special_prices, campaigns, lines)
 
 
 def product_feed_results(spark: SparkSession, data_dir: str) -> DataFrame:

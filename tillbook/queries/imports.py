@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY
 from tillbook.operators import forms, products, purchases, transfers
-from tillbook.operators.frames import lookup
 from tillbook.operators.transfers import ROUTE
 from tillbook.plans import imports
 from tillbook.plans.intake import IMPORT_LOG, UNREADABLE
-from tillbook.queries.trial import RUN_TIME, published, read_tables, trial_books, trial_outbox
+from tillbook.queries.trial import (
+    FORM_TABLES,
+    RUN_TIME,
+    published,
+    read_tables,
+    trial_books,
+    trial_outbox,
+)
 from tillbook.sources import workbooks
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
-_FORM_TABLES = ("sheet_rows", "products", "master_records")
-
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every workbook's first sheet. Unreadable files are listed apart."""
@@ -36,9 +40,8 @@ def import_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_form_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase form's header with ids for its names, and the verdict on the file."""
-    return _checked_purchases(spark, data_dir).select(
-        "file_name", "po_date", "supplier_id", "branch_id", "vat_pct", "currency", "n_lines", "verdict"
-    )
+    header = ("po_date", "supplier_id", "branch_id", "vat_pct", "currency")
+    return _checked_purchases(spark, data_dir).select("file_name", *header, "n_lines", "verdict")
 
 
 def purchase_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +54,8 @@ def purchase_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The details of the purchase orders that the accepted forms become."""
-    sheets, master, register = read_tables(spark, data_dir, "sheet_rows", "products", "document_heads")
+    tables = ("sheet_rows", "products", "document_heads")
+    sheets, master, register = read_tables(spark, data_dir, *tables)
     orders = purchases.number_purchases(materialize(_checked_purchases(spark, data_dir)), register)
     details = purchases.purchase_order_details(orders, purchases.purchase_lines(sheets, master))
     return details.withColumnRenamed("trans_num", "po_number").drop("unit_id", "discount")
@@ -104,7 +108,7 @@ def workbook_purchase_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_form_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transfer form's route as ids, and the verdict on the file."""
-    sheets, master, masters = read_tables(spark, data_dir, *_FORM_TABLES)
+    sheets, master, masters = read_tables(spark, data_dir, *FORM_TABLES)
     lines = transfers.transfer_lines(sheets, master)
     return transfers.check_transfer_forms(sheets, lines, masters).drop("submitter")
 
@@ -114,9 +118,9 @@ def transfer_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
     books = trial_books(spark, data_dir)
     written = imports.import_transfers(books.read("sheet_rows"), books, RUN_TIME)
     heads = written.read("transfer_heads").select("trans_num", "doc_date", *ROUTE)
-    return written.read("transfer_details").join(heads, "trans_num").select(
-        "file_name", "row_no", "trans_num", "line_id", "doc_date", *ROUTE, "product_id", "qty", "notes"
-    )
+    lines = written.read("transfer_details").join(heads, "trans_num")
+    place = ("file_name", "row_no", "trans_num", "line_id")
+    return lines.select(*place, "doc_date", *ROUTE, "product_id", "qty", "notes")
 
 
 def transfer_dispatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,15 +165,15 @@ def product_rows_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_form_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each new-product file."""
-    sheets, master, masters = read_tables(spark, data_dir, *_FORM_TABLES)
+    sheets, master, masters = read_tables(spark, data_dir, *FORM_TABLES)
     proposed = materialize(products.proposed_products(sheets, master, masters))
     return products.check_product_forms(sheets, proposed, masters).drop("submitter")
 
 
 def product_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import all new-product files, and return the products as written to the master."""
-    books = trial_books(spark, data_dir)
-    written = imports.import_products(books.read("sheet_rows"), books, trial_outbox(spark), RUN_TIME)
+    books, outbox = trial_books(spark, data_dir), trial_outbox(spark)
+    written = imports.import_products(books.read("sheet_rows"), books, outbox, RUN_TIME)
     sheet_rows = written.read("imported_products").select("product_id", "file_name", "row_no")
     master = written.read("products").join(written.read("product_units"), "product_id")
     return master.join(sheet_rows, "product_id").select(
@@ -195,5 +199,5 @@ def supplier_insert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    sheets, master, masters = read_tables(spark, data_dir, *_FORM_TABLES)
+    sheets, master, masters = read_tables(spark, data_dir, *FORM_TABLES)
     return purchases.check_purchase_forms(sheets, purchases.purchase_lines(sheets, master), masters)

@@ -83,22 +83,24 @@ def document_approval_posting(spark: SparkSession, data_dir: str) -> DataFrame:
     before = books.read("cost_layers").select("layer_id", F.col("qty").alias("old_qty"))
     approved = approval.approve_documents(books)
     net_out = F.col("out_qty") - F.col("in_qty")
-    moved = approved.read("stock_ledger").groupBy("location_id").agg(
+    movements = approved.read("stock_ledger").groupBy("location_id")
+    moved = movements.agg(
         F.count("*").alias("n_movements"),
         total("out_qty").alias("qty_out"),
         total("in_qty").alias("qty_returned"),
         rounded(F.sum(net_out * F.col("unit_cost")), 6).alias("cost_of_goods"),
     )
-    layers = approved.read("cost_layers").join(before, "layer_id", "left").groupBy("location_id").agg(
+    changed_layers = approved.read("cost_layers").join(before, "layer_id", "left")
+    layers = changed_layers.groupBy("location_id").agg(
         total(F.col("old_qty") - F.col("qty")).alias("layer_qty_used"),
         total(F.when(F.isnull("old_qty"), F.col("qty"))).alias("layer_qty_added"),
     )
-    owed = approved.read(approval.RECEIVABLES).groupBy("branch_id", "customer_id").agg(
-        F.count("*").alias("n_invoices"), F.sum("amount").alias("receivable")
-    )
+    debtors = approved.read(approval.RECEIVABLES).groupBy("branch_id", "customer_id")
+    owed = debtors.agg(F.count("*").alias("n_invoices"), F.sum("amount").alias("receivable"))
     _, stores, _ = sales_inputs(spark, data_dir)
     per_store = owed.join(stores.select("branch_id", "location_id"), "branch_id")
-    return per_store.join(moved, "location_id", "left").join(layers, "location_id", "left").select(
+    per_store = per_store.join(moved, "location_id", "left").join(layers, "location_id", "left")
+    return per_store.select(
         "branch_id",
         "location_id",
         *owed.columns[1:],

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.config import Chain
 from tillbook.operators import estimates, fifo, sales, stores
+from tillbook.operators.frames import lookup
 from tillbook.operators.sales import STORE_DAY
 from tillbook.operators.stores import ACCOUNT_IDS
 from tillbook.plans import reports
@@ -50,14 +51,21 @@ def store_override_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store-day's sales with the annex included, under the pilot store's accounts."""
     tables = ("order_lines", "products", "master_records")
     lines, products, masters = read_tables(spark, data_dir, *tables)
-    accounts = stores.store_accounts(masters, Chain(skipped_stores=(PILOT,)))
+    chain = Chain(skipped_stores=(PILOT,), booked_under={ANNEX: PILOT})
+    accounts = stores.store_accounts(masters, chain)
     days = (
         sales.daily_sales(lines, accounts, products)
         .groupBy(*STORE_DAY, *ACCOUNT_IDS)
         .agg(F.count("*").alias("n_lines"), *(F.sum(n).alias(n) for n in ("qty", "gross_total")))
     )
-    return stores.override_store_ids(days, accounts, {ANNEX: PILOT}).select(
-        "sales_date", "source_branch_id", "branch_id", *ACCOUNT_IDS, "n_lines", "qty", "gross_total"
+    return lookup(days, accounts.select("branch_id", "booked_branch_id"), "branch_id").select(
+        "sales_date",
+        F.col("branch_id").alias("source_branch_id"),
+        F.col("booked_branch_id").alias("branch_id"),
+        *ACCOUNT_IDS,
+        "n_lines",
+        "qty",
+        "gross_total",
     )
 
 
@@ -74,5 +82,6 @@ def approx_store_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest week's demand per store and product: as forecast from earlier weeks, and as sold."""
-    return reports.report_demand_forecast(Tables(spark, data_dir), Chain(), export_folder(spark)).rows
+    """The latest week's demand per store and product, as forecast and as sold."""
+    tables = Tables(spark, data_dir)
+    return reports.report_demand_forecast(tables, Chain(), export_folder(spark)).rows

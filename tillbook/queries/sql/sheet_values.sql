@@ -1,4 +1,4 @@
--- Each sheet row with its cells as trimmed texts, as numbers and as dates; null where they are none.
+-- Each sheet row with its cells as trimmed texts, numbers and dates; null where they are none.
 SELECT *,
     list_transform(cells, lambda c:
         nullif(regexp_replace(c, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'), '')) AS texts,

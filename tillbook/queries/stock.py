@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tillbook.config import Chain
 from tillbook.operators import estimates, fifo, stock
 from tillbook.operators.sales import SALES_KEY
-from tillbook.operators.stock import STOCK_KEY
 from tillbook.plans import reports
 from tillbook.plans.posting import SHORTAGES
 from tillbook.queries.trial import export_folder, published, read_tables, waiting_sales

@@ -12,6 +12,9 @@ from tillbook.sources.tables import Tables
 # Numbers, titles and priorities depend on when a job runs. Queries fix that, so that they repeat.
 RUN_TIME = datetime(2024, 3, 11)
 
+# What it takes to judge an import form.
+FORM_TABLES = ("sheet_rows", "products", "master_records")
+
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
     """The named input tables."""

@@ -49,6 +49,13 @@ class Books:
         """The table as it stands now."""
         return self.begin().read(table)
 
+    def compact(self, *tables: str) -> "Receipt":
+        """Rewrite what many small runs, as of a stream, appended to the tables as one run."""
+        run = self.begin()
+        for table in tables:
+            run.compact(table)
+        return run.publish()
+
 
 @dataclass(frozen=True)
 class _Part:
@@ -61,6 +68,7 @@ class _Part:
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     is_note: bool = False
+    supersedes_earlier: bool = False
 
     @property
     def schema(self) -> str:
@@ -123,8 +131,9 @@ class Run:
         if entry.get("appends"):
             pieces.append(self._stored(table, "appends").drop("run"))
         if entry.get("upserts"):
-            upserted = self._upserted(table)
-            pieces = [_without(piece, upserted, entry["key"]) for piece in pieces] + [upserted]
+            replaced = self._stored(table, "upserts")
+            pieces = [_without(piece, replaced, entry["key"]) for piece in pieces]
+            pieces.append(self._upserted(table))
         return _union(pieces, table)
 
     def unseen(self, rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
@@ -152,9 +161,19 @@ class Run:
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows that replace those with the same key, which is unique and never null."""
-        if self._is_due_for_folding(table):
+        folds = len(self._state["tables"].get(table, {}).get("upserts", ())) >= _FOLD_UPSERTS_AT
+        if folds:
             rows = rows.unionByName(_without(self._upserted(table), rows, key))
-        self._add(table, rows, key=key)
+        self._add(table, rows, key=key, supersedes_earlier=folds)
+
+    def compact(self, table: str) -> None:
+        """Add all rows appended so far again, in well-sized files, in place of their folders."""
+        entry = self._state["tables"][table]
+        if len(entry["appends"]) > 1:
+            rows = self._stored(table, "appends").drop("run")
+            layout = {"partition_by": entry["partition_by"], "file_format": entry["format"]}
+            rows = rows.hint("rebalance", *entry["partition_by"])
+            self._add(table, rows, supersedes_earlier=True, **layout)
 
     def note(self, table: str, rows: DataFrame) -> None:
         """Add a report on the run. The receipt always has it, but it is no reason to publish."""
@@ -188,9 +207,6 @@ class Run:
     def _has_opening(self, table: str) -> bool:
         return self._books.opening is not None and table in SCHEMAS
 
-    def _is_due_for_folding(self, table: str) -> bool:
-        return len(self._state["tables"].get(table, {}).get("upserts", ())) >= _FOLD_UPSERTS_AT
-
     def _is_news(self, part: _Part) -> bool:
         if not self.has(part.table):
             return True
@@ -205,19 +221,18 @@ class Run:
         versions = self._stored(table, "upserts")
         if len(entry["upserts"]) > 1:
             newest_first = Window.partitionBy(*entry["key"]).orderBy(F.desc("run"))
-            versions = versions.withColumn("run", F.row_number().over(newest_first)).where("run = 1")
-        return versions.drop("run")
+            ranked = versions.withColumn("_age", F.row_number().over(newest_first))
+            versions = ranked.where(F.col("_age") == 1)
+        return versions.drop("run", "_age")
 
     def _next_state(self, batches: Mapping[str, int]) -> dict:
         tables = deepcopy(self._state["tables"])
-        for part in self._parts:
+        for part in sorted(self._parts, key=lambda part: not part.supersedes_earlier):
             entry = tables.setdefault(part.table, {"appends": [], "upserts": []})
             entry.update(schema=part.schema, format=part.file_format)
-            if part.key:
-                earlier = [] if self._is_due_for_folding(part.table) else entry["upserts"]
-                entry.update(key=list(part.key), upserts=[*earlier, part.name])
-            else:
-                entry["appends"].append(part.name)
+            entry.update({"key": part.key} if part.key else {"partition_by": part.partition_by})
+            kind = "upserts" if part.key else "appends"
+            entry[kind] = [part.name] if part.supersedes_earlier else [*entry[kind], part.name]
         batches = {**self._state["batches"], **batches}
         return {"version": self._version, "tables": tables, "batches": batches}
 

@@ -16,7 +16,9 @@ INBOX_CHECKS = "inbox_checks"
 _CHECKED_LAYOUTS = (forms.PURCHASE, forms.TRANSFER, forms.PROMOTION, forms.PRODUCT)
 
 
-def stream_workbook_inbox(files: DataFrame, books: Books, every: str | None = None) -> StreamingQuery:
+def stream_workbook_inbox(
+    files: DataFrame, books: Books, every: str | None = None
+) -> StreamingQuery:
     """Add each arriving workbook to ``sheet_rows``, where the imports find it, and check its SKUs.
 
     A file that cannot be read is listed in ``unreadable_workbooks`` and stops nothing.

@@ -12,7 +12,7 @@ from tillbook.config import Chain, PostingRules
 from tillbook.functions.money import total
 from tillbook.operators import orders, sales, staging
 from tillbook.operators.frames import stack
-from tillbook.operators.sales import SALES_KEY, SALES_SUMS
+from tillbook.operators.sales import SALES_COLUMNS, SALES_KEY, SALES_SUMS
 from tillbook.operators.stores import store_accounts
 from tillbook.plans.ingest import stage_orders
 from tillbook.plans.posting import post_lines
@@ -23,20 +23,6 @@ from tillbook.streaming.batches import publish_batches
 DAILY_SALES = "daily_sales"
 LATE_LINES = "late_lines"
 
-# The staging columns that sales are computed from.
-SALES_COLUMNS = (
-    "id",
-    "order_id",
-    "order_date",
-    "created_at",
-    "outlet_name",
-    "product_id",
-    "sku",
-    "base_price",
-    "is_sync",
-    *SALES_SUMS.values(),
-)
-
 
 def stream_ingest_orders(
     responses: DataFrame, books: Books, every: str | None = None
@@ -56,14 +42,15 @@ def stream_daily_sales(
 
     def add_batch(run: Run, batch: DataFrame) -> None:
         is_late = F.to_date("created_at") > F.to_date("order_date")
-        stores = store_accounts(run.read("master_records"), chain)
-        sums = sales.daily_sums(batch.where(~is_late), stores, run.read("products"))
+        run.append(LATE_LINES, batch.where(is_late))
+        timely, stores = batch.where(~is_late), store_accounts(run.read("master_records"), chain)
+        sums = sales.daily_sums(timely, stores, run.read("products"))
         if run.has(DAILY_SALES):
-            days = _span(batch.where(~is_late), F.to_date("order_date"))
-            sums = _added_to_stored(sums, run.read(DAILY_SALES).where(F.col("sales_date").between(*days)))
+            is_touched = F.col("sales_date").between(*_span(timely, F.to_date("order_date")))
+            sums = _added_to_stored(sums, run.read(DAILY_SALES).where(is_touched))
         unrounded = (name for name in SALES_SUMS if name != "qty")
-        run.upsert(DAILY_SALES, sums.select(*SALES_KEY, *sales.rounded_amounts(), *unrounded), SALES_KEY)
-        run.append(LATE_LINES, batch.where(is_late))
+        changed = sums.select(*SALES_KEY, *sales.rounded_amounts(), *unrounded)
+        run.upsert(DAILY_SALES, changed, SALES_KEY)
 
     return publish_batches(lines.select(*SALES_COLUMNS), books, "daily_sales", add_batch, every)
 
