@@ -14,7 +14,7 @@ MINUTES_PER_DAY = 1440
 LOCAL_DAY_NAMES = ("Senin", "Selasa", "Rabu", "Kamis", "Jumat", "Sabtu", "Minggu")
 ENGLISH_DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-_CLOCK_TIME = "([01]?[0-9]|2[0-3]):([0-5][0-9])"
+_CLOCK_TIME = "(?:[01]?[0-9]|2[0-3]):[0-5][0-9]"
 
 # What the time clock exports for a punch that did not happen.
 _MISSING_PUNCH = "99:99"
@@ -22,13 +22,13 @@ _MISSING_PUNCH = "99:99"
 
 def cell_date(text: Column | str) -> Column:
     """The real yyyy-MM-dd that the text starts with after any white space, or null."""
-    return _captured(text, rf"\A{SPACE}*+({ISO_DATE})", 1).try_cast("date")
+    return _captured(text, rf"\A{SPACE}*+({ISO_DATE})").try_cast("date")
 
 
 def clock_minutes(text: Column | str) -> Column:
     """Minutes after midnight of H:MM or HH:MM, with white space around allowed; else null."""
-    pattern = rf"\A{SPACE}*+{_CLOCK_TIME}{SPACE}*+\z"
-    hours, minutes = (_captured(text, pattern, group).cast("int") for group in (1, 2))
+    clock = _captured(text, rf"\A{SPACE}*+({_CLOCK_TIME}){SPACE}*+\z")
+    hours, minutes = (F.substring_index(clock, ":", side).cast("int") for side in (1, -1))
     return hours * 60 + minutes
 
 
@@ -69,5 +69,5 @@ def local_time(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
-def _captured(text: Column | str, pattern: str, group: int) -> Column:
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+def _captured(text: Column | str, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))

@@ -24,7 +24,7 @@ from tillbook.functions.times import (
     day_name,
     is_malformed_clock,
 )
-from tillbook.operators.frames import lookup, with_parsed
+from tillbook.operators.frames import lookup, compute_once
 from tillbook.operators.masters import master_list
 
 # Overtime pays a base amount for staying on, and so much per whole half hour.
@@ -217,7 +217,7 @@ def _parsed(
         parsed.update({name: clock_minutes(field) for name, field in fields.items()})
     listed = lookup(staff, organisations, "organisation", "inner")
     faults = {"bad_date": F.isnull("work_date"), **{state: F.col(state) for state in clocks}}
-    return with_parsed(listed.withColumnRenamed("work_date", "date_text"), parsed).withColumns(
+    return compute_once(listed.withColumnRenamed("work_date", "date_text"), parsed).withColumns(
         {"full_name": trimmed("full_name"), "row_state": first_that_applies(faults, GOOD)}
     )
 
@@ -230,7 +230,7 @@ def _terms_by_policy(policies: Mapping[str, PayPolicy]) -> Column:
 
 
 def _with_amounts(rows: DataFrame, **amounts: Column) -> DataFrame:
-    return rows.withColumns({name: or_zero(due).cast("bigint") for name, due in amounts.items()})
+    return compute_once(rows, {name: or_zero(due).cast("bigint") for name, due in amounts.items()})
 
 
 def _half_hour_pay(start: Column, end: Column) -> Column:

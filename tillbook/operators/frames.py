@@ -29,12 +29,12 @@ def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
-def with_parsed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """``withColumns`` for costly parsing that later filters depend on.
+def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``withColumns`` for costly expressions that later filters depend on.
 
     Spark moves a filter below a projection by pasting in the projection's expressions, once for
-    every mention. It cannot move one below a generator, so this parses each row exactly once.
+    every mention. It cannot move one below a generator, so the columns are passed through one.
     """
-    parsed = F.struct(*(value.alias(name) for name, value in columns.items()))
-    generated = rows.withColumn("_parsed", F.explode(F.array(parsed))).drop(*columns)
-    return generated.select("*", "_parsed.*").drop("_parsed")
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    computed = rows.withColumn("_values", values).drop(*columns)
+    return computed.select("*", F.inline(F.array("_values"))).drop("_values")

@@ -20,7 +20,7 @@ from tillbook.functions.times import (
 )
 from tillbook.operators import forms
 from tillbook.operators.forms import ACCEPTED, PROMOTION
-from tillbook.operators.frames import lookup, with_parsed
+from tillbook.operators.frames import lookup, compute_once
 from tillbook.operators.sales import is_paid, with_sales_keys
 from tillbook.sources.scratch import materialize
 
@@ -61,7 +61,7 @@ def promo_schedule(sheets: DataFrame, run_date: date) -> DataFrame:
         "bad_date": F.isnull("start_date") | F.isnull("end_date"),
         "bad_weekday": F.isnull("weekdays"),
     }
-    return with_parsed(forms.form_headers(sheets, PROMOTION), parsed).select(
+    return compute_once(forms.form_headers(sheets, PROMOTION), parsed).select(
         "file_name",
         F.concat_ws(" ", or_empty("name"), or_empty("description")).alias("description"),
         "trigger_sku",
@@ -205,7 +205,7 @@ def _scopes(campaigns: DataFrame, sold: DataFrame) -> DataFrame:
         "store_keys": F.array_distinct(F.transform("outlets", lambda name: F.upper(name))),
         "hours": F.transform("time_ranges", _minute_range),
     }
-    return with_parsed(running, scope)
+    return compute_once(running, scope)
 
 
 def _daily_takings(sold: DataFrame) -> DataFrame:
