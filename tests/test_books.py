@@ -8,7 +8,7 @@ from tests.support.compare import values
 from tests.support.tables import frame
 from tillbook.sources import books as books_module
 from tillbook.sources.books import ConcurrentRunError
-from tillbook.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope
+from tillbook.sources.scratch import SHARED_FOLDER_SETTING, materialize
 
 
 def publish(books, table, rows, key=None):
@@ -86,13 +86,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get(SHARED_FOLDER_SETTING) in stored
 
 
-def test_a_scope_removes_only_what_was_made_inside_it(spark):
+def test_a_run_removes_only_the_scratch_files_made_inside_it(spark, outbox):
     def stored_file() -> Path:
         (stored,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
         return Path(stored.removeprefix("file://"))
 
     outside = stored_file()
-    with scratch_scope(spark):
+    with outbox.begin():
         inside = stored_file()
         assert inside.exists()
     assert outside.exists() and not inside.exists()

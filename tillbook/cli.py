@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.config import EXEMPT_POSITIONS, SCHEDULE_EXEMPT_POSITIONS, Chain, PostingRules
 from tillbook.operators.catalog import SEARCH_MODES, Search
 from tillbook.plans import approval, feeds, imports, ingest, payroll, posting, reports, staging
+from tillbook.plans.handover import hand_over
 from tillbook.queries.index import QUERIES
 from tillbook.session import build_session
 from tillbook.sources import workbooks
@@ -53,8 +54,10 @@ _OPTIONS = {
     "--landing": dict(required=True, help="folder in which the stream's files arrive"),
     "--every": dict(help="how often to look, such as '1 minute' (default: catch up and stop)"),
     "--connection": dict(required=True, type=Path, help="JSON file: 'url' and JDBC 'properties'"),
-    "--db-table": dict(required=True, help="table or aliased subquery to read"),
+    "--db-table": dict(required=True, help="table in the accounting database"),
     "--id-column": dict(required=True, help="whole-number column that identifies its rows"),
+    "--key": dict(required=True, nargs="+", help="columns that identify a row"),
+    "name": dict(metavar="table", help="table of the books"),
     "table": dict(choices=SCHEMAS, metavar="table", help="input table that it becomes"),
     "names": dict(nargs="+", metavar="table", help="tables of the books"),
     "query": dict(choices=QUERIES, metavar="query", help="one of: %(choices)s"),
@@ -99,6 +102,9 @@ class Call:
             return workbooks.read_workbook_files(self.spark, folder, kind, submitter)
         return self.source().read("sheet_rows")
 
+    def database(self) -> Database:
+        return Database(**json.loads(self.args.connection.read_text()))
+
     def arrivals(self, table: str) -> DataFrame:
         return watch_table(self.spark, self.args.landing, table)
 
@@ -263,11 +269,18 @@ def _pay(call: Call) -> dict:
 @_command("table", "--connection", "--db-table", "--id-column")
 def _extract(call: Call) -> dict:
     """Copy a table of the accounting database into the folder of input tables."""
-    args, database = call.args, Database(**json.loads(call.args.connection.read_text()))
-    copy = extract_table(database, args.db_table, call.tables, args.table, args.id_column)
+    args = call.args
+    copy = extract_table(call.database(), args.db_table, call.tables, args.table, args.id_column)
     return {args.table: copy.count()}
 
 
+@_command("name", "--books", "--key", "--connection", "--db-table")
+def _hand_over(call: Call) -> Receipt:
+    """Append the new rows of a table of the books to the accounting database."""
+    args = call.args
+    return hand_over(call.books(), args.name, args.key, call.database(), args.db_table)
+
+
 @_command("--books", "--landing", "--every")
 def _stream_orders(call: Call) -> None:
     """Stage orders as their pages arrive."""

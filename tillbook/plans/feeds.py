@@ -33,25 +33,25 @@ def send_product_updates(sheets: DataFrame, outbox: Books) -> Receipt:
 
 def send_imported_products(books: Books, outbox: Books) -> Receipt:
     """Queue a body of full records for each imported product file that has none yet."""
-    run = outbox.begin()
-    imported = books.read("imported_products")
-    unsent = run.unseen(imported, REQUESTS, ["file_name"])
-    _queue(run, unsent, product_feed.full_record(), requests.CREATE_PRODUCTS)
-    return run.publish()
+    with outbox.begin() as run:
+        imported = books.read("imported_products")
+        unsent = run.unseen(imported, REQUESTS, ["file_name"])
+        _queue(run, unsent, product_feed.full_record(), requests.CREATE_PRODUCTS)
+        return run.publish()
 
 
 def send_promotions(
     sheets: DataFrame, outbox: Books, run_date: date, title_prefix: str | None = None
 ) -> Receipt:
     """Queue the promotions of the accepted campaigns, at most a hundred to a body."""
-    run = outbox.begin()
-    intake = Intake(run, sheets, forms.PROMOTION)
-    campaigns = materialize(promotions.promo_schedule(intake.sheets, run_date))
-    suspects = promotions.campaign_suspects(intake.sheets)
-    intake.record(campaigns, forms.rejections(campaigns, suspects))
-    promoted = promotions.promotions(intake.sheets, campaigns, run_date, title_prefix)
-    _queue(run, promoted, promotions.promotion_record(), requests.CREATE_PROMOTIONS)
-    return run.publish()
+    with outbox.begin() as run:
+        intake = Intake(run, sheets, forms.PROMOTION)
+        campaigns = materialize(promotions.promo_schedule(intake.sheets, run_date))
+        suspects = promotions.campaign_suspects(intake.sheets)
+        intake.record(campaigns, forms.rejections(campaigns, suspects))
+        promoted = promotions.promotions(intake.sheets, campaigns, run_date, title_prefix)
+        _queue(run, promoted, promotions.promotion_record(), requests.CREATE_PROMOTIONS)
+        return run.publish()
 
 
 def mirror_catalog(sheets: DataFrame, books: Books) -> Receipt:
@@ -60,27 +60,28 @@ def mirror_catalog(sheets: DataFrame, books: Books) -> Receipt:
     The mirror starts from the product master. ``books`` must not be the outbox, whose log of the
     same files would hide them from the mirror.
     """
-    run = books.begin()
-    if run.has(MIRROR):
-        mirror = run.read(MIRROR)
-    else:
-        mirror = product_feed.mirror_of_master(run.read("products"))
-        run.append(MIRROR, mirror)
-    creations, updates = (
-        _take_product_sheets(run, sheets, layout) for layout in (POS_CREATE, POS_UPDATE)
-    )
-    judged = materialize(product_feed.judge_records(creations, updates, mirror))
-    run.upsert(MIRROR, product_feed.mirror_changes(judged, mirror), ["sku"])
-    run.append(IGNORED_RECORDS, judged.where(F.isnotnull("ignored")).drop("place"))
-    return run.publish()
+    with books.begin() as run:
+        if run.has(MIRROR):
+            mirror = run.read(MIRROR)
+        else:
+            mirror = product_feed.mirror_of_master(run.read("products"))
+            run.append(MIRROR, mirror)
+        creations, updates = (
+            _take_product_sheets(run, sheets, layout) for layout in (POS_CREATE, POS_UPDATE)
+        )
+        judged = materialize(product_feed.judge_records(creations, updates, mirror))
+        run.upsert(MIRROR, product_feed.mirror_changes(judged, mirror), ["sku"])
+        run.append(IGNORED_RECORDS, judged.where(F.isnotnull("ignored")).drop("place"))
+        return run.publish()
 
 
 def _send_product_sheets(
     sheets: DataFrame, outbox: Books, layout: Layout, endpoint: Endpoint
 ) -> Receipt:
-    run = outbox.begin()
-    _queue(run, _take_product_sheets(run, sheets, layout), product_feed.sparse_record(), endpoint)
-    return run.publish()
+    with outbox.begin() as run:
+        lines = _take_product_sheets(run, sheets, layout)
+        _queue(run, lines, product_feed.sparse_record(), endpoint)
+        return run.publish()
 
 
 def _take_product_sheets(run: Run, sheets: DataFrame, layout: Layout) -> DataFrame:

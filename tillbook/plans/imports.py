@@ -26,42 +26,45 @@ SUPPLIER_REQUESTS = "supplier_requests"
 
 def import_purchases(sheets: DataFrame, books: Books, run_time: datetime) -> Receipt:
     """Turn purchase forms into numbered purchase orders with totals and exchange rates."""
-    run = books.begin()
-    intake = Intake(run, sheets, forms.PURCHASE)
-    sheets = intake.sheets
-    lines = materialize(purchases.purchase_lines(sheets, run.read("products")))
-    checked = materialize(purchases.check_purchase_forms(sheets, lines, run.read("master_records")))
-    intake.record(checked, forms.rejections(checked, purchases.purchase_suspects(sheets, lines)))
+    with books.begin() as run:
+        intake = Intake(run, sheets, forms.PURCHASE)
+        sheets, masters = intake.sheets, run.read("master_records")
+        lines = materialize(purchases.purchase_lines(sheets, run.read("products")))
+        checked = materialize(purchases.check_purchase_forms(sheets, lines, masters))
+        suspects = purchases.purchase_suspects(sheets, lines)
+        intake.record(checked, forms.rejections(checked, suspects))
 
-    orders = purchases.number_purchases(checked, run.read("document_heads"))
-    heads = purchases.purchase_order_heads(orders, run.read("fx_rates"), run_time)
-    details = purchases.purchase_order_details(orders, lines)
-    add_documents(run, purchase_order=Document(heads, details))
-    return run.publish()
+        orders = purchases.number_purchases(checked, run.read("document_heads"))
+        heads = purchases.purchase_order_heads(orders, run.read("fx_rates"), run_time)
+        details = purchases.purchase_order_details(orders, lines)
+        add_documents(run, purchase_order=Document(heads, details))
+        return run.publish()
 
 
 def import_transfers(
     sheets: DataFrame, books: Books, run_time: datetime, dispatch: bool = False
 ) -> Receipt:
     """Turn transfer forms into numbered transfers; with ``dispatch``, send the goods off too."""
-    run = books.begin()
-    intake = Intake(run, sheets, forms.TRANSFER)
-    sheets, register = intake.sheets, run.read("document_heads")
-    lines = materialize(transfers.transfer_lines(sheets, run.read("products")))
-    checked = materialize(transfers.check_transfer_forms(sheets, lines, run.read("master_records")))
-    intake.record(checked, forms.rejections(checked, transfers.transfer_suspects(sheets, lines)))
-
-    last_line_id = highest_id(run.read("transfer_lines"), "line_id")
-    made = transfers.transfer_documents(checked, lines, register, last_line_id, run_time)
-    heads = made.heads.withColumn("branch_id", F.col("origin_branch_id"))
-    documents = {"transfer": Document(heads.drop("turn"), made.details.drop("turn"))}
-    if dispatch:
-        documents["goods_delivery"] = transfers.transfer_goods_deliveries(
-            made, run.read("cost_layers"), register, last_detail_id(run)
-        )
-    add_documents(run, **documents)
-    run.append("transfer_lines", conform(made.details, "transfer_lines"))
-    return run.publish()
+    with books.begin() as run:
+        intake = Intake(run, sheets, forms.TRANSFER)
+        sheets, masters = intake.sheets, run.read("master_records")
+        lines = materialize(transfers.transfer_lines(sheets, run.read("products")))
+        checked = materialize(transfers.check_transfer_forms(sheets, lines, masters))
+        suspects = transfers.transfer_suspects(sheets, lines)
+        intake.record(checked, forms.rejections(checked, suspects))
+
+        register = run.read("document_heads")
+        last_line_id = highest_id(run.read("transfer_lines"), "line_id")
+        made = transfers.transfer_documents(checked, lines, register, last_line_id, run_time)
+        heads = made.heads.withColumn("branch_id", F.col("origin_branch_id"))
+        documents = {"transfer": Document(heads.drop("turn"), made.details.drop("turn"))}
+        if dispatch:
+            documents["goods_delivery"] = transfers.transfer_goods_deliveries(
+                made, run.read("cost_layers"), register, last_detail_id(run)
+            )
+        add_documents(run, **documents)
+        run.append("transfer_lines", conform(made.details, "transfer_lines"))
+        return run.publish()
 
 
 def import_products(
@@ -76,27 +79,28 @@ def import_products(
     The requests are made from what the books have published. If the job stops between the two
     steps, the next run sends what is missing.
     """
-    run = books.begin()
-    intake = Intake(run, sheets, forms.PRODUCT)
-    master, masters = run.read("products"), run.read("master_records")
-    proposed = materialize(products.proposed_products(intake.sheets, master, masters))
-    checked = materialize(products.check_product_forms(intake.sheets, proposed, masters, admins))
-    rejected = forms.rejections(checked, products.product_suspects(proposed, checked))
-    intake.record(checked, stack(rejected, products.skipped_product_lines(proposed)))
-
-    created = products.new_products(products.lines_to_create(proposed, checked), master, masters)
-    run.append_all(products.product_master_rows(created, run_time))
-    receipt = run.publish()
+    with books.begin() as run:
+        intake = Intake(run, sheets, forms.PRODUCT)
+        sheets, existing, masters = intake.sheets, run.read("products"), run.read("master_records")
+        proposed = materialize(products.proposed_products(sheets, existing, masters))
+        checked = materialize(products.check_product_forms(sheets, proposed, masters, admins))
+        rejected = forms.rejections(checked, products.product_suspects(proposed, checked))
+        intake.record(checked, stack(rejected, products.skipped_product_lines(proposed)))
+
+        lines = products.lines_to_create(proposed, checked)
+        created = products.new_products(lines, existing, masters)
+        run.append_all(products.product_master_rows(created, run_time))
+        receipt = run.publish()
     send_imported_products(books, outbox)
     return receipt
 
 
 def import_suppliers(sheets: DataFrame, books: Books, run_time: datetime) -> Receipt:
     """Add the requested suppliers that the master lacks. ``supplier_requests`` has all the ids."""
-    run = books.begin()
-    intake = Intake(run, sheets, forms.SUPPLIER)
-    intake.record(intake.all_accepted())
-    requested = suppliers.requested_suppliers(intake.sheets, run.read("master_records"))
-    run.append_all(suppliers.supplier_master_rows(requested, intake.sheets, run_time))
-    run.note(SUPPLIER_REQUESTS, requested)
-    return run.publish()
+    with books.begin() as run:
+        intake = Intake(run, sheets, forms.SUPPLIER)
+        intake.record(intake.all_accepted())
+        requested = suppliers.requested_suppliers(intake.sheets, run.read("master_records"))
+        run.append_all(suppliers.supplier_master_rows(requested, intake.sheets, run_time))
+        run.note(SUPPLIER_REQUESTS, requested)
+        return run.publish()

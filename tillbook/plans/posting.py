@@ -50,11 +50,11 @@ def post_sales(
     Documents, side tables and the flags of the posted lines are published together. So a run that
     stops half way uses up no number and flags no line, and a repeated run posts nothing.
     """
-    run = books.begin()
-    lines = staging.unflagged(read_staging(run, first_day, last_day)).select(*SALES_COLUMNS)
-    # Posting reads the lines three times. Sorting out those of earlier runs is worth doing once.
-    post_lines(run, materialize(lines) if run.has(FLAGS) else lines, rules)
-    return run.publish()
+    with books.begin() as run:
+        lines = staging.unflagged(read_staging(run, first_day, last_day)).select(*SALES_COLUMNS)
+        # Posting reads the lines three times, so those of earlier runs are sorted out beforehand.
+        post_lines(run, materialize(lines) if run.has(FLAGS) else lines, rules)
+        return run.publish()
 
 
 def close_day(

@@ -8,6 +8,7 @@ runs that start from the same state only one can publish. Nothing is ever overwr
 import json
 from collections.abc import Mapping, Sequence
 from concurrent.futures import Future, wait
+from contextlib import ExitStack
 from copy import deepcopy
 from dataclasses import dataclass
 from functools import reduce
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tillbook.session import in_background
 from tillbook.sources.files import SharedPath
 from tillbook.sources.schemas import SCHEMAS, ddl
+from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.tables import TableSource
 
 # Upserts are merged on reading. This many are folded into one, which keeps reading cheap.
@@ -104,7 +106,8 @@ class Receipt:
 class Run:
     """A fixed view of the books, and the changes to publish on top of it.
 
-    Rows are written in the background from the moment that they are added.
+    Rows are written in the background from the moment that they are added. Used in a ``with``
+    block, a run leaves neither running writes nor scratch files behind, however it ends.
     """
 
     def __init__(self, books: Books):
@@ -119,6 +122,15 @@ class Run:
         self._version = self._state["version"] + 1
         self._parts: list[_Part] = []
         self._writes: list[Future] = []
+        self._cleanup = ExitStack()
+
+    def __enter__(self) -> "Run":
+        self._cleanup.enter_context(scratch_scope(self._books.spark))
+        self._cleanup.callback(wait, self._writes)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._cleanup.close()
 
     def has(self, table: str) -> bool:
         """Whether there was such a table when the run began."""

@@ -37,7 +37,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Drop what the block materializes when it ends, so that a stream does not fill the disk."""
+    """Drop what the block materializes when it ends, so that jobs do not fill the disk."""
     location = scratch_folder(spark, "scope")
     folder = SharedPath(spark, location).make_temporary_folder()
     token = _scoped_folder.set(location)

@@ -38,10 +38,10 @@ def publish_batches(
     """
 
     def publish_once(rows: DataFrame, batch_id: int) -> None:
-        run = books.begin()
-        if batch_id > run.last_batch(name):
-            add_batch(run, rows)
-            run.publish({name: batch_id})
+        with books.begin() as run:
+            if batch_id > run.last_batch(name):
+                add_batch(run, rows)
+                run.publish({name: batch_id})
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(books.spark):
