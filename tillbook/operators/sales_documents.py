@@ -22,8 +22,10 @@ from tillbook.operators.documents import (
     STANDARD_UNIT_ID,
     Document,
 )
+from tillbook.operators.fifo import fifo_unit_cost
 from tillbook.operators.frames import lookup
 from tillbook.operators.sales import STORE_DAY, net_amount
+from tillbook.operators.stock import STOCK_KEY
 
 # The ledger account of trade receivables, and the days of credit that a store gets.
 RECEIVABLES_ACCOUNT = "1103.100"
@@ -49,7 +51,9 @@ def number_chains(totals: DataFrame, stores: DataFrame, heads: DataFrame) -> Dat
 
     A period has at most 31 rows per store, so a plain window is safe here.
     """
-    names = stores.selectExpr("branch_id", "booked_branch_id", "upper(branch_name) as store_name")
+    names = stores.select(
+        "branch_id", "booked_branch_id", "store_key", F.upper("branch_name").alias("store_name")
+    )
     chains, day = lookup(totals, names, "branch_id"), F.col("sales_date")
     # Every period lies within a month, so one shuffle serves all three series.
     chains = chains.withColumn("month", month_start(day)).repartition("month")
@@ -130,8 +134,8 @@ def delivery_orders(draft: Draft) -> Document:
     return Document(heads, details)
 
 
-def sales_goods_deliveries(draft: Draft) -> Document:
-    """The goods leaving the store, at the ``unit_cost`` that the lines must carry."""
+def sales_goods_deliveries(draft: Draft, layers: DataFrame) -> Document:
+    """The goods leaving the store, costed first-in-first-out from the ``layers``."""
     chains, lines, rules = draft
     heads = chains.select(
         *_head_key("invoice_number"),
@@ -140,7 +144,8 @@ def sales_goods_deliveries(draft: Draft) -> Document:
         F.col("customer_id").alias("subject_id"),
         *_stamp(rules),
     )
-    details = lines.withColumns(
+    demand = lines.select("detail_id", "invoice_number", "line_no", *STOCK_KEY, "qty")
+    details = fifo_unit_cost(demand, layers, rules.fallback_cost).withColumns(
         {"trans_num": F.col("invoice_number"), "ref_detail_id": F.col("detail_id")}
     )
     return Document(

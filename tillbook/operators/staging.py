@@ -52,13 +52,13 @@ def unflagged(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("is_sync").eqNullSafe(True))
 
 
-def lines_to_flag(lines: DataFrame, posted_days: DataFrame, stores: DataFrame) -> DataFrame:
-    """The id and day of each unflagged line of the ``posted_days``, one row per store and day.
+def lines_to_flag(lines: DataFrame, posted_days: DataFrame) -> DataFrame:
+    """The id and day of each unflagged line of the ``posted_days``, named by date and store key.
 
     Gifts and unknown SKUs are flagged with the rest: the day is closed. Flags go by id, so a line
     that arrives after the run has read the table stays waiting.
     """
-    closed = posted_days.join(stores, "branch_id").select("sales_date", "store_key")
+    closed = posted_days.select("sales_date", "store_key")
     keyed = with_sales_keys(unflagged(lines))
     return lookup(keyed, closed, closed.columns, "left_semi").select("id", "sales_date")
 

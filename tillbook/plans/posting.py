@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 
 from tillbook.config import PostingRules
 from tillbook.functions.money import exact_product, or_zero, rounded
-from tillbook.operators import fifo, sales, sales_documents, staging, stock
-from tillbook.operators.documents import (
-    APPROVED,
-    CLOSED,
-    DELIVERED,
-    OPEN,
-    Document,
-    advance_status,
-)
+from tillbook.operators import sales, sales_documents, staging, stock
+from tillbook.operators.documents import APPROVED, CLOSED, DELIVERED, OPEN, Document, advance_status
 from tillbook.operators.ordering import number_rows
 from tillbook.operators.sales import SALES_COLUMNS, SALES_KEY, STORE_DAY
 from tillbook.operators.sales_documents import Draft
@@ -88,13 +81,12 @@ def place_orders(run: Run, lines: DataFrame, rules: PostingRules) -> Draft | Non
     products, stores = run.read("products"), store_accounts(run.read("master_records"), rules.chain)
     unmatched = sales.unmatched_lines(lines, stores, products)
     run.append(UNMATCHED, run.unseen(unmatched, UNMATCHED, ["id"]))
-    sold = materialize(sales.daily_sales(lines, stores, products))
+    sold = number_sales(run, sales.daily_sales(lines, stores, products))
     if run.has(FLAGS) and sold.isEmpty():
         return None
-    run.append(FLAGS, staging.lines_to_flag(lines, sold.select(*STORE_DAY).distinct(), stores))
 
-    costed = fifo.fifo_unit_cost(sold, run.read("cost_layers"), rules.fallback_cost)
-    draft = draft_chains(run, costed, stores, rules)
+    draft = draft_chains(run, sold, stores, rules)
+    run.append(FLAGS, staging.lines_to_flag(lines, draft.chains))
     short = stock.stock_shortages(draft.lines, stock.stock_on_hand(run.read("stock_ledger")))
     run.append(SHORTAGES, short.select(*sold.columns, "on_hand", "so_number"))
     to_deliver = sales_documents.delivery_orders(draft)
@@ -106,7 +98,7 @@ def place_orders(run: Run, lines: DataFrame, rules: PostingRules) -> Draft | Non
 
 def deliver_and_invoice(run: Run, draft: Draft) -> None:
     """The second half of posting: the goods deliveries, closed by their invoices, and the links."""
-    heads, details = sales_documents.sales_goods_deliveries(draft)
+    heads, details = sales_documents.sales_goods_deliveries(draft, run.read("cost_layers"))
     billed = Document(
         advance_status(heads, APPROVED, CLOSED), advance_status(details, OPEN, CLOSED)
     )
@@ -114,14 +106,18 @@ def deliver_and_invoice(run: Run, draft: Draft) -> None:
     run.append("document_links", sales_documents.document_links(draft.chains))
 
 
+def number_sales(run: Run, daily_sales: DataFrame) -> DataFrame:
+    """The daily sales, computed once, with the ``detail_id`` that each row's details will have."""
+    counted = number_rows(daily_sales, SALES_KEY, "detail_id")
+    return counted.withColumn("detail_id", last_detail_id(run) + F.col("detail_id"))
+
+
 def draft_chains(run: Run, sold: DataFrame, stores: DataFrame, rules: PostingRules) -> Draft:
-    """Give daily sales their detail ids, and their store-days their document numbers."""
-    numbered = number_rows(sold, SALES_KEY, "detail_id")
-    numbered = numbered.withColumn("detail_id", last_detail_id(run) + F.col("detail_id"))
+    """Total the store-days of ``number_sales``, and give them their document numbers."""
     first_id = F.min("detail_id").alias("first_detail_id")
-    totals = sales.store_day_totals(numbered, rules.vat_pct, first_id)
+    totals = sales.store_day_totals(sold, rules.vat_pct, first_id)
     chains = materialize(sales_documents.number_chains(totals, stores, run.read("document_heads")))
-    return Draft(chains, sales_documents.chain_lines(numbered, chains), rules)
+    return Draft(chains, sales_documents.chain_lines(sold, chains), rules)
 
 
 def posting_summary(posted: Books | Receipt) -> DataFrame:

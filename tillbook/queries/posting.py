@@ -1,6 +1,7 @@
 """Queries on sales posting and on accounting documents."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from tillbook.config import PostingRules
 from tillbook.functions.money import or_zero, rounded, total
 from tillbook.functions.rules import constants
-from tillbook.operators import documents, fifo, numbering, sales, sales_documents, staging
+from tillbook.operators import documents, numbering, sales, sales_documents, staging
 from tillbook.operators.documents import Document
 from tillbook.operators.frames import lookup, stack
 from tillbook.operators.sales import STORE_DAY
+from tillbook.operators.sales_documents import Draft
 from tillbook.plans import approval, posting
 from tillbook.plans.filing import add_documents
 from tillbook.plans.staging import FLAGS, read_staging
@@ -158,8 +160,9 @@ def delivery_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def goods_delivery_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the costed goods delivery of each delivery order; a row per detail."""
-    build = sales_documents.sales_goods_deliveries
-    deliveries = _write_documents(spark, data_dir, "goods_delivery", build, with_costs=True)
+    layers = Tables(spark, data_dir).read("cost_layers")
+    build = partial(sales_documents.sales_goods_deliveries, layers=layers)
+    deliveries = _write_documents(spark, data_dir, "goods_delivery", build)
     return _details_with_heads(deliveries).select(
         F.col("trans_num").alias("delivery_number"),
         "line_no",
@@ -216,7 +219,7 @@ def staging_sync_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, stores, products = sales_inputs(spark, data_dir)
     days = sales.daily_sums(lines, stores, products).select(*STORE_DAY).distinct()
     run = books.begin()
-    run.append(FLAGS, staging.lines_to_flag(lines, materialize(days), stores))
+    run.append(FLAGS, staging.lines_to_flag(lines, materialize(lookup(days, stores, "branch_id"))))
     changes = run.publish().read(FLAGS).select("id", F.lit(True).alias("changed"))
     flagged = read_staging(books).select("id", "is_sync").join(changes, "id", "left")
     return flagged.fillna({"changed": False})
@@ -249,18 +252,12 @@ def _numbered_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_documents(
-    spark: SparkSession,
-    data_dir: str,
-    kind: str,
-    build: Callable[[sales_documents.Draft], Document],
-    with_costs: bool = False,
+    spark: SparkSession, data_dir: str, kind: str, build: Callable[[Draft], Document]
 ) -> Document:
     """Write one kind of document for all waiting sales, as it stands before the next is made."""
     run = trial_books(spark, data_dir).begin()
     lines, stores, products = sales_inputs(spark, data_dir)
-    sold = sales.daily_sales(lines, stores, products)
-    if with_costs:
-        sold = fifo.fifo_unit_cost(materialize(sold), run.read("cost_layers"))
+    sold = posting.number_sales(run, sales.daily_sales(lines, stores, products))
     add_documents(run, **{kind: build(posting.draft_chains(run, sold, stores, _RULES))})
     written = run.publish()
     return Document(written.read(f"{kind}_heads"), written.read(f"{kind}_details"))

@@ -9,17 +9,31 @@ from tillbook.streaming.batches import publish_batches
 
 BALANCES = "stock_balances"
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def stream_stock_balances(
-    movements: DataFrame, books: Books, every: str | None = None
+    movements: DataFrame,
+    books: Books,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Upsert the balances that each batch changes into ``stock_balances``.
 
     The running sums are Spark's streaming state, a row per product and warehouse. They never
     expire, so a back-dated movement always counts. Use the RocksDB state store for a large range.
+
+    Every batch saves each of the ``state_partitions``, however few movements it has, so about one
+    per core is best. The first start fixes their number, by default to that of shuffle partitions.
     """
 
     def add_batch(run: Run, changed: DataFrame) -> None:
         run.upsert(BALANCES, changed, STOCK_KEY)
 
-    return publish_batches(stock_on_hand(movements), books, "stock_balances", add_batch, every)
+    settings = movements.sparkSession.conf
+    usual = settings.get(_PARTITIONS_SETTING)
+    settings.set(_PARTITIONS_SETTING, state_partitions or usual)
+    try:
+        return publish_batches(stock_on_hand(movements), books, BALANCES, add_batch, every)
+    finally:
+        settings.set(_PARTITIONS_SETTING, usual)
