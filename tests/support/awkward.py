@@ -16,6 +16,7 @@ ODD_STORES = [None, "", " TOKOVA NORTH", "tokova north  ", "TOKOVA SÃO", "TOKOV
 SKUS = ["A", "B", "kx-07", "007", "CRÈME", "2000000000017"]
 ODD_SKUS = [None, "", "  ", " A", "a ", "A\t", "7", "crème", "GONE"]
 DAYS = ["2023-12-31", "2024-01-01", "2024-02-29", "2024-03-09", "2024-03-10"]
+FAR_DAYS = ["0001-01-01", "1582-10-10", "2124-03-10", "2124-02-29", "9999-12-31"]
 ODD_DATES = [None, "", "2024-02-30", "2024-3-1", "0000-01-01", "01/03/2024", "2024-03-01x", "2024"]
 QUANTITIES = [1, 1, 2, 3, 7, -1, 0, "0.5", "2.7", "-0.4", "0.333333"]
 AMOUNTS = [0, 100, "0.005", "0.015", "1.005", "33.333333", "-20.5", "500.25", "98765432.123456"]
@@ -95,7 +96,7 @@ class _Maker(Random):
 
     def moment(self) -> str:
         times = ["00:00:00", "00:30:00", "10:59:59", "23:59:59"]
-        return f"{self.choice(DAYS)}T{self.choice(times)}"
+        return f"{self.mostly(DAYS, FAR_DAYS, 0.05)}T{self.choice(times)}"
 
     def stock_key(self) -> tuple[int, int]:
         return 77468 + self.randrange(7), self.mostly([201, 301, 401], [11, 12, 13, 999, 5], 0.3)

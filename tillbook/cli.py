@@ -34,6 +34,7 @@ _OPTIONS = {
     "--with-books": dict(dest="books", help="also read what jobs have published to these books"),
     "--outbox": dict(required=True, help="folder of the requests for the point-of-sale service"),
     "--to": dict(required=True, help="folder to write the result to"),
+    "--format": dict(default="csv", choices=("csv", "parquet", "json")),
     "--pages": dict(help="folder of order page files, instead of the pos_responses table"),
     "--days": dict(nargs="+", type=date.fromisoformat, help="request days to load (default: all)"),
     "--first-day": dict(type=date.fromisoformat, help="first sales day to post"),
@@ -317,11 +318,11 @@ def _stream_inbox(call: Call) -> None:
     stream_workbook_inbox(files, call.books(), args.every).awaitTermination()
 
 
-@_command("query", "--to")
+@_command("query", "--to", "--format")
 def _query(call: Call) -> str:
     """Export the result of a ready-made query."""
     rows = QUERIES[call.args.query](call.spark, call.args.tables)
-    return export_report(rows, call.args.to, call.args.query)
+    return export_report(rows, call.args.to, call.args.query, file_format=call.args.format)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -32,10 +32,14 @@ def product_results(responses: DataFrame) -> DataFrame:
     """
     answers = responses.where(F.col("endpoint").isin("create_products", "update_products"))
     content = F.when(F.col("http_status") == HTTP_OK, F.col("content"))
-    batch_failed = content.isNull() | content["error_message"].isNotNull()
+    refused = content.isNull() | content["error_message"].isNotNull()
     items = _items(
-        parse_bodies(answers, _PRODUCT_ANSWER), F.when(~batch_failed, content["products"])
+        parse_bodies(answers, _PRODUCT_ANSWER),
+        F.when(~refused, content["products"]),
+        batch_failed=refused,
+        batch_error=content["error_message"],
     )
+    batch_failed = F.col("batch_failed")
     outcome = first_that_applies(
         {"batch_failed": batch_failed, "failed": F.isnotnull("item.error_message")}, "succeeded"
     )
@@ -46,17 +50,23 @@ def product_results(responses: DataFrame) -> DataFrame:
         "item.sku",
         F.col("item.product_id").alias("pos_product_id"),
         outcome.alias("outcome"),
-        F.coalesce(content["error_message"], "item.error_message").alias("error_message"),
+        F.coalesce("batch_error", "item.error_message").alias("error_message"),
     )
 
 
 def promo_results(responses: DataFrame) -> DataFrame:
     """A row per answered promotion; an answer without any is item 0, with the batch's error."""
     answers = responses.where(F.col("endpoint") == "create_promotions")
-    items = _items(parse_bodies(answers, _PROMOTION_ANSWER), F.col("content.promotions"))
-    batch_error = F.col("content.error_message")
-    error = F.when(F.col("item_no") == 0, batch_error).otherwise(F.col("item.error_message"))
-    batch_ok = json_flag(F.col("content.status")) & (or_empty(batch_error) == "")
+    content = F.col("content")
+    batch_ok = json_flag(content["status"]) & (or_empty(content["error_message"]) == "")
+    items = _items(
+        parse_bodies(answers, _PROMOTION_ANSWER),
+        content["promotions"],
+        batch_ok=batch_ok.eqNullSafe(True),
+        batch_error=content["error_message"],
+    )
+    is_item = F.col("item_no") > 0
+    error = F.when(is_item, F.col("item.error_message")).otherwise(F.col("batch_error"))
     return items.select(
         "response_id",
         "item_no",
@@ -64,7 +74,7 @@ def promo_results(responses: DataFrame) -> DataFrame:
         "item.promotion_title",
         *(json_flag(F.col(f"item.{flag}")).alias(flag) for flag in ("is_active", "is_success")),
         error.alias("error_message"),
-        batch_ok.eqNullSafe(True).alias("batch_ok"),
+        "batch_ok",
     )
 
 
@@ -105,7 +115,11 @@ def retry_queue(results: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _items(parsed: DataFrame, array: Column) -> DataFrame:
-    """A row per element as ``item``, numbered from 1, or one row numbered 0 if there is none."""
-    items = parsed.select("*", F.posexplode_outer(array).alias("index", "item"))
+def _items(parsed: DataFrame, array: Column, **of_batch: Column) -> DataFrame:
+    """A row per element as ``item``, numbered from 1, or one row numbered 0 if there is none.
+
+    Of the answer as a whole, only the ``of_batch`` values go along with each element.
+    """
+    elements = F.posexplode_outer(array).alias("index", "item")
+    items = parsed.withColumns(of_batch).select("response_id", "endpoint", *of_batch, elements)
     return items.withColumn("item_no", or_zero(F.col("index") + 1))

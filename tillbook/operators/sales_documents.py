@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tillbook.config import HOME_CURRENCY, NO_ID, PostingRules
 from tillbook.functions.money import PERCENT, or_zero
 from tillbook.functions.rules import constants
-from tillbook.functions.times import month_start
 from tillbook.operators import documents, numbering
 from tillbook.operators.documents import (
     APPROVED,
@@ -55,8 +54,8 @@ def number_chains(totals: DataFrame, stores: DataFrame, heads: DataFrame) -> Dat
         "branch_id", "booked_branch_id", "store_key", F.upper("branch_name").alias("store_name")
     )
     chains, day = lookup(totals, names, "branch_id"), F.col("sales_date")
-    # Every period lies within a month, so one shuffle serves all three series.
-    chains = chains.withColumn("month", month_start(day)).repartition("month")
+    # The delivery orders' periods take in those of the other series, so one shuffle serves all.
+    chains = chains.withColumn("month", numbering.DELIVERY_ORDERS.period(day)).repartition("month")
     for name, series in CHAIN_NUMBERS.items():
         in_period = Window.partitionBy("month", series.period(day)).orderBy(day, "store_name")
         turn = F.row_number().over(in_period)
