@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 
 from tests.support.awkward import awkward_tables
+from tests.support.settings import CLUSTER_LIKE
 from tests.support.tables import write_tables
 from tillbook import Books, Tables, build_session
-from tillbook.operators.ordering import HOT_GROUP_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -73,12 +73,5 @@ def set_conf(spark):
 
 @pytest.fixture
 def as_on_a_cluster(set_conf):
-    """Take the paths that large data takes: no broadcasts, many partitions, every group hot."""
-    set_conf(
-        {
-            HOT_GROUP_SETTING: "1",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "5",
-        }
-    )
+    """Take the paths that large data takes, for one test."""
+    set_conf(CLUSTER_LIKE)

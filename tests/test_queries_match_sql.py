@@ -5,37 +5,66 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.settings import CLUSTER_LIKE
+from tests.support.tables import write_tables
 from tillbook.queries.index import QUERIES
 from tillbook.queries.sql import statement, statement_names
 
 STATED = [name for name in QUERIES if name in statement_names()]
 
+# The queries that hand out numbers or keep running totals, which depend most on partitioning.
+ORDERED = [
+    "daily_close_job",
+    "shortages_as_of_day",
+    "purchase_import_job",
+    "transfer_dispatch_job",
+    "product_import_job",
+    "promotion_feed_job",
+]
+
+CASES = [
+    *((name, "awkward") for name in STATED),
+    *((name, "sample") for name in STATED),
+    *((name, "empty") for name in ORDERED),
+    *((name, "spread out") for name in ORDERED),
+]
+
 
 @pytest.fixture(scope="module")
-def folders(awkward_data, sample_data):
-    return {"awkward": awkward_data, "sample": str(sample_data / "sf0.001")}
+def settings(spark, awkward_data, sample_data, tmp_path_factory):
+    """The session and the folder of tables for each kind of case."""
+    spread_out = spark.newSession()
+    for key, value in CLUSTER_LIKE.items():
+        spread_out.conf.set(key, value)
+    return {
+        "awkward": (spark, awkward_data),
+        "sample": (spark, str(sample_data / "sf0.001")),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), {})),
+        "spread out": (spread_out, awkward_data),
+    }
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The results for the selected tests. Small queries leave most cores idle, so they overlap."""
+def results(request, settings):
+    """The results of the selected cases. Small queries leave most cores idle, so they overlap."""
 
-    def run(name, data):
-        return QUERIES[name](spark, folders[data]).toArrow()
+    def run(name, setting):
+        return QUERIES[name](*settings[setting]).toArrow()
 
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["data"])
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["setting"])
         for item in request.session.items
         if item.originalname == "test_query_matches_its_statement"
     ]
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["awkward", "sample"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(results, folders, name, data):
-    expected = run_sql(statement(name), folders[data])
-    assert_same_rows(results[name, data].result(), expected)
-    assert expected.num_rows > 0 or data == "sample", "the awkward tables must exercise every query"
+@pytest.mark.parametrize(("name", "setting"), CASES)
+def test_query_matches_its_statement(results, settings, name, setting):
+    _, folder = settings[setting]
+    expected = run_sql(statement(name), folder)
+    assert_same_rows(results[name, setting].result(), expected)
+    if setting == "awkward":
+        assert expected.num_rows > 0, "the awkward tables must give every query something to return"

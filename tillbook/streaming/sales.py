@@ -60,7 +60,8 @@ def stream_post_sales(
 ) -> StreamingQuery:
     """Post lines as they are staged. Late lines of a store-day make a further document chain.
 
-    Lines that a nightly run on the same books has posted already are passed over.
+    Lines are known by their staging ``id``, so those that a nightly run on the same books has
+    posted already are passed over.
     """
 
     def add_batch(run: Run, batch: DataFrame) -> None:
