@@ -1,4 +1,4 @@
-"""Promotion campaigns: their forms, their records for the tills, and what sold under them."""
+"""Promotion campaigns: their forms, and their records for the tills."""
 
 from calendar import monthrange
 from datetime import date
@@ -7,22 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.json_values import json_number, json_record
-from tillbook.functions.money import MONEY, TOTAL, cell_number, or_zero
+from tillbook.functions.money import MONEY, cell_number
 from tillbook.functions.rules import constants, first_that_applies
-from tillbook.functions.text import comma_pieces, match_key, or_empty, trimmed
-from tillbook.functions.times import (
-    ENGLISH_DAY_NAMES,
-    LOCAL_DAY_NAMES,
-    cell_date,
-    clock_minutes,
-    day_name,
-    month_start,
-)
+from tillbook.functions.text import comma_pieces, or_empty, trimmed
+from tillbook.functions.times import ENGLISH_DAY_NAMES, LOCAL_DAY_NAMES, cell_date
 from tillbook.operators import forms
 from tillbook.operators.forms import ACCEPTED, PROMOTION
 from tillbook.operators.frames import lookup, compute_once
-from tillbook.operators.sales import is_paid, with_sales_keys
-from tillbook.sources.scratch import materialize
 
 # All that a promotion record can hold.
 RECORD_SCHEMA = f"""
@@ -35,8 +26,6 @@ RECORD_SCHEMA = f"""
     priority int, allow_multiply string
 """
 
-_SOLD = ("n_lines", "qty", "gross_total")
-
 
 def promo_schedule(sheets: DataFrame, run_date: date) -> DataFrame:
     """One campaign per promotion form, with its lists as arrays and a ``verdict``.
@@ -147,92 +136,6 @@ def promotion_record() -> Column:
     )
 
 
-def promotion_sales(
-    special_prices: DataFrame, campaigns: DataFrame, order_lines: DataFrame
-) -> DataFrame:
-    """The lines, quantity and takings of each special price at its outlets, dates and hours.
-
-    Sales are summed to one row per SKU, outlet and day, and the month is part of the join key. So
-    a campaign's SKU meets at most 31 rows per outlet and month, however much of it sells and
-    however often the sheet repeats it.
-    """
-    key = ("file_name", "sku_key")
-    promoted = special_prices.select("file_name", "row_no", match_key("item").alias("sku_key"))
-    promoted = materialize(promoted)
-    sold = with_sales_keys(order_lines.where(is_paid(F.col("base_price"))))
-    days = _daily_takings(lookup(sold, promoted.select("sku_key").distinct(), "sku_key", "inner"))
-
-    offers = promoted.select(*key).distinct()
-    targets = (
-        lookup(offers, _scopes(campaigns, sold), "file_name", "inner")
-        .withColumn("month", F.explode("months"))
-        .withColumn("store_key", F.explode("store_keys"))
-    )
-    takings = (
-        lookup(targets, days, ("sku_key", "store_key", "month"), "inner")
-        .where(F.col("sales_date").between(F.col("start_date"), F.col("end_date")))
-        .select(*key, F.inline(_takings_in_hours()))
-        .groupBy(*key)
-        .agg(*(F.sum(name).alias(name) for name in _SOLD))
-    )
-    sums = (or_zero(name).alias(name) for name in _SOLD)
-    return lookup(promoted, takings, key).select("file_name", "row_no", *sums)
-
-
 def _time_range(piece: Column) -> Column:
     start, end = (trimmed(F.substring_index(piece, "-", side)) for side in (1, -1))
     return F.struct(start.alias("start"), end.alias("end"))
-
-
-def _minute_range(time_range: Column) -> Column:
-    return F.struct(*(clock_minutes(time_range[end]).alias(end) for end in ("start", "end")))
-
-
-def _scopes(campaigns: DataFrame, sold: DataFrame) -> DataFrame:
-    """Add each campaign's ``months``, ``store_keys`` and ``hours``. It ends where the sales do."""
-    span = sold.agg(F.array(F.min("sales_date"), F.max("sales_date"))).scalar()
-    first = month_start(F.greatest("start_date", span[0]))
-    last = month_start(F.least("end_date", span[1]))
-    month_nos = F.sequence(F.lit(0), F.months_between("last_month", "first_month").cast("int"))
-    running = (
-        forms.accepted(campaigns)
-        .withColumns({"first_month": first, "last_month": last})
-        .where(span[0].isNotNull() & (first <= last))
-    )
-    scope = {
-        "months": F.transform(month_nos, lambda month_no: F.add_months("first_month", month_no)),
-        # Outlets are trimmed and not empty, so their upper case is their match key.
-        "store_keys": F.array_distinct(F.transform("outlets", lambda name: F.upper(name))),
-        "hours": F.transform("time_ranges", _minute_range),
-    }
-    return compute_once(running, scope)
-
-
-def _daily_takings(sold: DataFrame) -> DataFrame:
-    """Per SKU, outlet and day: the takings ``all_day``, and at most 1440 ``by_minute``."""
-    key = ("sku_key", "store_key", "sales_date")
-    minute = F.hour("order_date") * 60 + F.minute("order_date")
-    by_minute = sold.groupBy(*key, minute.alias("minute")).agg(
-        F.count("*").alias("n_lines"),
-        F.sum("quantity").cast(TOTAL).alias("qty"),
-        F.sum("subtotal_detail").cast(TOTAL).alias("gross_total"),
-    )
-    return by_minute.groupBy(*key).agg(
-        month_start("sales_date").alias("month"),
-        F.struct(*(F.sum(name).alias(name) for name in _SOLD)).alias("all_day"),
-        F.collect_list(F.struct("minute", F.struct(*_SOLD).alias("takings"))).alias("by_minute"),
-    )
-
-
-def _takings_in_hours() -> Column:
-    """The parts of a day's takings that fall under the campaign. Only flash sales have limits."""
-
-    def is_in_hours(sale: Column) -> Column:
-        return F.exists("hours", lambda hours: sale["minute"].between(hours["start"], hours["end"]))
-
-    is_on_day = (F.size("weekdays") == 0) | F.array_contains(
-        "weekdays", day_name("sales_date", ENGLISH_DAY_NAMES)
-    )
-    return F.when(F.size("hours") == 0, F.array("all_day")).when(
-        is_on_day, F.filter("by_minute", is_in_hours)["takings"]
-    )

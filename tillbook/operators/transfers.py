@@ -122,21 +122,7 @@ def transfer_documents(
     counted = number_rows(
         wanted.select("file_name", "row_no", "product_id", "qty"), ["file_name", "row_no"], "turn"
     )
-    spans = counted.groupBy("file_name").agg(
-        F.min("turn").alias("first_turn"),
-        chunk_no(F.count("*"), LINES_PER_TRANSFER).alias("n_parts"),
-    )
-    parts = spans.join(files, "file_name").withColumn(
-        "part_no", F.explode(F.sequence(F.lit(1), "n_parts"))
-    )
-    parts = numbering.next_document_numbers(
-        number_rows(parts, ["file_name", "part_no"], "turn"),
-        register,
-        numbering.TRANSFERS,
-        F.lit(run_time.date()),
-        F.col("turn"),
-        "trans_num",
-    )
+    parts = _numbered_parts(counted, files, register, run_time)
     heads = parts.select(
         "trans_num",
         "turn",
@@ -148,26 +134,7 @@ def transfer_documents(
         F.col("submitter").alias("created_by"),
         local_time(run_time).alias("created_at"),
     )
-
-    starts = parts.where(F.col("part_no") == 1).select("file_name", "first_turn")
-    lines_before = F.col("turn") - F.col("first_turn")
-    placed = lookup(counted, starts, "file_name").withColumn(
-        "part_no", chunk_no(lines_before + 1, LINES_PER_TRANSFER)
-    )
-    numbers = parts.select("file_name", "part_no", "trans_num", "submitter")
-    details = lookup(placed, numbers, ("file_name", "part_no")).select(
-        (last_line_id + F.col("turn")).alias("line_id"),
-        "trans_num",
-        (lines_before % LINES_PER_TRANSFER + 1).cast("int").alias("line_no"),
-        "turn",
-        "file_name",
-        "row_no",
-        "product_id",
-        "qty",
-        F.col("submitter").alias("notes"),
-        *constants(unit_id=documents.STANDARD_UNIT_ID, status=OPEN),
-    )
-    return Document(heads, details)
+    return Document(heads, _transfer_details(counted, parts, last_line_id))
 
 
 def transfer_goods_deliveries(
@@ -230,5 +197,42 @@ def pending_transfers(
     )
 
 
+def _numbered_parts(
+    counted: DataFrame, files: DataFrame, register: DataFrame, run_time: datetime
+) -> DataFrame:
+    """A row per transfer: its file's columns, its ``part_no`` in that file, and its number."""
+    spans = counted.groupBy("file_name").agg(
+        F.min("turn").alias("first_turn"),
+        chunk_no(F.count("*"), LINES_PER_TRANSFER).alias("n_parts"),
+    )
+    part_no = F.explode(F.sequence(F.lit(1), "n_parts"))
+    parts = spans.join(files, "file_name").withColumn("part_no", part_no)
+    in_order = number_rows(parts, ["file_name", "part_no"], "turn")
+    return numbering.next_document_numbers(
+        in_order, register, numbering.TRANSFERS, F.lit(run_time.date()), F.col("turn"), "trans_num"
+    )
+
+
+def _transfer_details(counted: DataFrame, parts: DataFrame, last_line_id: Column) -> DataFrame:
+    starts = parts.where(F.col("part_no") == 1).select("file_name", "first_turn")
+    lines_before = F.col("turn") - F.col("first_turn")
+    placed = lookup(counted, starts, "file_name").withColumn(
+        "part_no", chunk_no(lines_before + 1, LINES_PER_TRANSFER)
+    )
+    numbers = parts.select("file_name", "part_no", "trans_num", "submitter")
+    return lookup(placed, numbers, ("file_name", "part_no")).select(
+        (last_line_id + F.col("turn")).alias("line_id"),
+        "trans_num",
+        (lines_before % LINES_PER_TRANSFER + 1).cast("int").alias("line_no"),
+        "turn",
+        "file_name",
+        "row_no",
+        "product_id",
+        "qty",
+        F.col("submitter").alias("notes"),
+        *constants(unit_id=documents.STANDARD_UNIT_ID, status=OPEN),
+    )
+
+
 def _line_faults() -> dict[str, Column]:
     return {"missing_sku": F.isnull("product_id"), "bad_number": F.isnull("qty")}

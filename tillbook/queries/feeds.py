@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import feed_results, product_feed, products, promotions, requests
+from tillbook.operators.promotion_sales import sales_under_promotions
 from tillbook.operators.requests import Endpoint
 from tillbook.plans import feeds
 from tillbook.queries.trial import (
@@ -126,9 +127,10 @@ def promotion_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """What sold under each special price, at its outlets, on its dates and in its hours."""
     sheets, lines = read_tables(spark, data_dir, "sheet_rows", "order_lines")
-    campaigns = promotions.promo_schedule(sheets, RUN_TIME.date())
-    special_prices = promotions.promo_special_price(_promotions(spark, data_dir))
-    return promotions.promotion_sales(special_prices, campaigns, lines)
+    campaigns = materialize(promotions.promo_schedule(sheets, RUN_TIME.date()))
+    promoted = promotions.promotions(sheets, campaigns, RUN_TIME.date())
+    special_prices = promotions.promo_special_price(promoted).select(*_SHEET_ROW, "item")
+    return sales_under_promotions(materialize(special_prices), campaigns, lines)
 
 
 def product_feed_results(spark: SparkSession, data_dir: str) -> DataFrame:
