@@ -33,10 +33,14 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create the file, which must not exist yet, in UTF-8."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file, which must not exist yet."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
