@@ -96,3 +96,11 @@ def test_a_run_removes_only_the_scratch_files_made_inside_it(spark, outbox):
         inside = stored_file()
         assert inside.exists()
     assert outside.exists() and not inside.exists()
+
+
+def test_the_latest_run_and_its_counters_are_found_after_any_number_of_runs(outbox):
+    for number in range(1, 20):
+        run = outbox.begin()
+        assert (run.number, run.counter("ids", "numbers", "id")) == (number, 10 * (number - 1))
+        run.set_counter("ids", 10 * number)
+        run.publish({"stream": number})

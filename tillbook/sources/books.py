@@ -1,21 +1,24 @@
 """The target of the jobs: tables that a run extends all together or not at all.
 
-Each run writes plain Parquet into new folders, ``<table>/run=<id>``, and then renames a small
-manifest into place. Readers follow the latest manifest, so a stopped run is invisible, and of two
+Each run writes plain Parquet into new folders, ``<table>/run=<id>``, and then puts a small
+manifest in place. Readers follow the latest manifest, so a stopped run is invisible, and of two
 runs that start from the same state only one can publish. Nothing is ever overwritten.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from bisect import bisect
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import Future, wait
 from contextlib import ExitStack
 from copy import deepcopy
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.session import in_background
 from tillbook.sources.files import SharedPath
@@ -71,6 +74,7 @@ class _Part:
     file_format: str = "parquet"
     is_note: bool = False
     supersedes_earlier: bool = False
+    days: Sequence[str] | None = None
 
     @property
     def schema(self) -> str:
@@ -78,6 +82,9 @@ class _Part:
 
     def write(self, books: Books) -> None:
         writer = self.rows.write.format(self.file_format).partitionBy(*self.partition_by)
+        if self.file_format == "text":
+            # The lines of a folder are one document, whatever the session's limit on file sizes.
+            writer = writer.option("maxRecordsPerFile", 0)
         writer.save(f"{books.folder}/{self.table}/run={self.name}")
 
     def read(self, books: Books) -> DataFrame:
@@ -107,19 +114,18 @@ class Run:
     """A fixed view of the books, and the changes to publish on top of it.
 
     Rows are written in the background from the moment that they are added. Used in a ``with``
-    block, a run leaves neither running writes nor scratch files behind, however it ends.
+    block, a run leaves neither running writes nor scratch files behind, however it ends. Published
+    runs have consecutive values of ``number``, from 1.
     """
 
     def __init__(self, books: Books):
         self._books = books
         self._manifests = SharedPath(books.spark, f"{books.folder}/_published")
-        latest = (self._manifests / "*.json").last_match()
-        self._state = (
-            json.loads((self._manifests / latest).read_text())
-            if latest
-            else {"version": 0, "tables": {}, "batches": {}}
-        )
-        self._version = self._state["version"] + 1
+        latest = self._latest_number()
+        self._state = {"tables": {}, "batches": {}, "counters": {}}
+        if latest:
+            self._state.update(json.loads(self._manifest(latest).read_text()))
+        self.number = latest + 1
         self._parts: list[_Part] = []
         self._writes: list[Future] = []
         self._cleanup = ExitStack()
@@ -142,12 +148,33 @@ class Run:
         pieces = [self._books.opening.read(table)] if self._has_opening(table) else []
         if entry.get("appends"):
             pieces.append(self._stored(table, "appends").drop("run"))
+        if "days" in entry:
+            pieces.append(self.read_days(table, entry["days"]))
         if entry.get("upserts"):
             replaced = self._stored(table, "upserts")
             pieces = [_without(piece, replaced, entry["key"]) for piece in pieces]
             pieces.append(self._upserted(table))
         return _union(pieces, table)
 
+    def read_days(self, table: str, days: Iterable[date | str]) -> DataFrame:
+        """Some days of a table that is kept by ``replace_days``. No other folder is even listed."""
+        entry = self._state["tables"][table]
+        folders = [entry["days"][day] for day in map(str, days) if day in entry["days"]]
+        rows = _scan(self._books, table, entry["schema"], entry["format"], folders)
+        return rows.select(*StructType.fromDDL(entry["schema"]).names)
+
+    def counter(self, name: str, table: str, column: str) -> int:
+        """The last id handed out under ``name``. Until one is set, the highest in the table."""
+        counters = self._state["counters"]
+        if name not in counters:
+            highest = self.read(table).agg(F.max(column)).first()[0] if self.has(table) else None
+            counters[name] = highest or 0
+        return counters[name]
+
+    def set_counter(self, name: str, last_id: int) -> None:
+        """Note the last id that this run hands out, to be published with its tables."""
+        self._state["counters"][name] = last_id
+
     def unseen(self, rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not in the table yet."""
         return _without(rows, self.read(table), key) if self.has(table) else rows
@@ -178,6 +205,11 @@ class Run:
             rows = rows.unionByName(_without(self._upserted(table), rows, key))
         self._add(table, rows, key=key, supersedes_earlier=folds)
 
+    def replace_days(self, table: str, rows: DataFrame, column: str, days: Iterable[date]) -> None:
+        """Add rows in place of all those of ``days``, which are the values of their ``column``."""
+        rows = rows.hint("rebalance", column)
+        self._add(table, rows, partition_by=[column], days=list(map(str, days)))
+
     def compact(self, table: str) -> None:
         """Add all rows appended so far again, in well-sized files, in place of their folders."""
         entry = self._state["tables"][table]
@@ -187,9 +219,9 @@ class Run:
             rows = rows.hint("rebalance", *entry["partition_by"])
             self._add(table, rows, supersedes_earlier=True, **layout)
 
-    def note(self, table: str, rows: DataFrame) -> None:
+    def note(self, table: str, rows: DataFrame, replace: bool = False) -> None:
         """Add a report on the run. The receipt always has it, but it is no reason to publish."""
-        self._add(table, rows, is_note=True)
+        self._add(table, rows, is_note=True, supersedes_earlier=replace)
 
     def finish_writing(self) -> None:
         """Wait for all writes, and raise if one has failed. Readers see nothing yet."""
@@ -207,12 +239,23 @@ class Run:
         if has_news:
             draft = self._manifests / f"{uuid4().hex}.draft"
             draft.write_text(json.dumps(self._next_state(batches or {})))
-            if not draft.rename(self._manifests / f"{self._version:010d}.json"):
+            if not draft.claim(self._manifest(self.number)):
                 raise ConcurrentRunError(f"{self._books.folder} changed while this run was working")
         return Receipt(has_news, self._books, tuple(self._parts))
 
+    def _manifest(self, number: int) -> SharedPath:
+        return self._manifests / f"{number:010d}.json"
+
+    def _latest_number(self) -> int:
+        """Found by doubling and bisecting, so that the manifests are never listed."""
+        beyond = 1
+        while self._manifest(beyond).exists():
+            beyond *= 2
+        numbers = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect(numbers, False, key=lambda n: not self._manifest(n).exists())
+
     def _add(self, table: str, rows: DataFrame, **options) -> None:
-        part = _Part(table, f"{self._version:010d}-{uuid4().hex}", rows, **options)
+        part = _Part(table, f"{self.number:010d}-{uuid4().hex}", rows, **options)
         self._parts.append(part)
         self._writes.append(in_background(self._books.spark, part.write, self._books))
 
@@ -242,17 +285,25 @@ class Run:
         for part in sorted(self._parts, key=lambda part: not part.supersedes_earlier):
             entry = tables.setdefault(part.table, {"appends": [], "upserts": []})
             entry.update(schema=part.schema, format=part.file_format)
+            if part.days is not None:
+                folders = {day: f"{part.name}/{part.partition_by[0]}={day}" for day in part.days}
+                entry["days"] = entry.get("days", {}) | folders
+                continue
             entry.update({"key": part.key} if part.key else {"partition_by": part.partition_by})
             kind = "upserts" if part.key else "appends"
             entry[kind] = [part.name] if part.supersedes_earlier else [*entry[kind], part.name]
         batches = {**self._state["batches"], **batches}
-        return {"version": self._version, "tables": tables, "batches": batches}
+        return {"tables": tables, "batches": batches, "counters": self._state["counters"]}
 
 
 def _scan(books: Books, table: str, schema: str, file_format: str, parts: list[str]) -> DataFrame:
     root = f"{books.folder}/{table}"
     reader = books.spark.read.format(file_format).schema(f"{schema}, run string")
-    return reader.option("basePath", root).load([f"{root}/run={part}" for part in parts])
+    if not parts:
+        return reader.load([])
+    rows = reader.option("basePath", root).load([f"{root}/run={part}" for part in parts])
+    # Without files Spark takes partition columns for stored ones, of which text may have only one.
+    return rows.limit(0) if file_format == "text" and rows.select("run").isEmpty() else rows
 
 
 def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,6 +1,9 @@
 """Small files and folders on whatever file system the cluster uses."""
 
-from pyspark.sql import SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class SharedPath:
@@ -19,11 +22,6 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
-    def last_match(self) -> str | None:
-        """For a glob, the name of the match that sorts last."""
-        matches = self._files.globStatus(self._path)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def read_text(self) -> str:
         """The whole file."""
         stream = self._files.open(self._path)
@@ -48,6 +46,20 @@ class SharedPath:
         """Move to ``target`` unless that is taken, and tell whether it worked."""
         return not target.exists() and self._files.rename(self._path, target._path)
 
+    def claim(self, target: "SharedPath") -> bool:
+        """Give this file the name ``target``. Of several who try at once, only one is told yes.
+
+        A rename on a mounted disk would overwrite, so there the name is made as a hard link.
+        """
+        if self._files.getScheme() != "file":
+            return self.rename(target)
+        own, wanted = (self._files.makeQualified(p._path).toUri().getPath() for p in (self, target))
+        try:
+            os.link(own, wanted)
+        except FileExistsError:
+            return False
+        return True
+
     def make_temporary_folder(self) -> "TemporaryFolder":
         """Create a folder, which must not exist yet, that goes when the application ends."""
         if self.exists():
@@ -64,3 +76,25 @@ class TemporaryFolder(SharedPath):
         """Remove the folder now rather than when the application ends."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+
+def unescaped(uri: str) -> Column:
+    """A column of paths or file names as they were spelled before Spark made URIs of them."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``path`` of each file of no bytes, which Spark lists but never scans.
+
+    The listing that Spark made for the scan becomes a table without passing through Python.
+    """
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    java = spark._jvm
+    uris = spark._jsparkSession.createDataset(
+        java.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq(),
+        java.org.apache.spark.sql.Encoders.STRING(),
+    )
+    listed = DataFrame(uris.toDF(), spark).select(unescaped("value").alias("path"))
+    # The two spell a location without a host differently.
+    path = F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("path")
+    return listed.select(path).join(scan.select(path), "path", "left_anti")

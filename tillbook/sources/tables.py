@@ -1,5 +1,6 @@
 """The input tables, read from a folder of Parquet data sets."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -31,13 +32,13 @@ class Tables:
         return f"{self.folder}/{table}.parquet"
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """The rows with exactly the columns and types of an input table; absent ones are null."""
+def conform(rows: DataFrame, table: str, further: Mapping[str, str] | None = None) -> DataFrame:
+    """The rows with the columns of an input table and any ``further`` ones, null if absent."""
     present = set(rows.columns)
     return rows.selectExpr(
         *(
             f"cast({name if name in present else 'null'} as {data_type}) as {name}"
-            for name, data_type in SCHEMAS[table].items()
+            for name, data_type in {**SCHEMAS[table], **(further or {})}.items()
         )
     )
 
