@@ -1,14 +1,20 @@
 """The point-of-sale service's answers, as a landed table or as a folder of page files."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.sources.files import empty_files, unescaped
 from tillbook.sources.tables import conform
 
 HTTP_OK = 200
 
 _END_MARK = "tillbook: end of body"
 _PAGE_FILE = r"\A([0-9]+)(?:-([0-9]+)-([0-9]+))?\.json\z"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# The numbers that come out of a variant as they were written.
+_PLAIN_NUMBER = r"(?:0|-?[1-9]\d{0,17}+(?:\.\d{0,17}[1-9])?)[\s,}]"
 
 
 def parse_bodies(responses: DataFrame, schema: str) -> DataFrame:
@@ -20,7 +26,8 @@ def parse_bodies(responses: DataFrame, schema: str) -> DataFrame:
     """
     # As in other JSON readers the last of two equal keys wins, instead of spoiling the body.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    marked = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
+    body = _numbers_as_written(F.col("body"), re.findall(r"(\w+) string", schema))
+    marked = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
     is_whole = F.try_variant_get("marked", "$[1]", "string") == _END_MARK
     content = F.when(is_whole, F.try_variant_get("marked", "$[0]", f"struct<{schema}>"))
     return responses.withColumn("marked", marked).withColumn("content", content).drop("marked")
@@ -30,22 +37,42 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Order pages saved as files, with the columns of ``pos_responses``.
 
     The layout is ``request_day=<yyyy-MM-dd>/<response id>[-<fetch id>-<page no>].json``. Response
-    ids rise in order of arrival, which decides between two versions of an order.
+    ids rise in order of arrival, which decides between two versions of an order. A file of no bytes
+    has no body. One with another name gets a negative id, and a ``file_flaw`` that sets it aside.
     """
     reader = spark.read.schema("body string, request_day date").option("pathGlobFilter", "*.json")
-    name = F.col("_metadata.file_name")
+    scanned = reader.text(folder, wholetext=True).select(
+        "*",
+        unescaped("_metadata.file_name").alias("name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    )
+    day = F.regexp_extract("path", "/request_day=([^/]+)/", 1).try_cast("date")
+    empty = empty_files(spark, folder, "*.json").select(
+        F.substring_index("path", "/", -1).alias("name"), day.alias("request_day")
+    )
     response_id, fetch_id, page_no = (
-        F.regexp_extract(name, _PAGE_FILE, group).try_cast("bigint") for group in (1, 2, 3)
+        F.regexp_extract("name", _PAGE_FILE, group).try_cast("bigint") for group in (1, 2, 3)
     )
-    misnamed = F.raise_error(F.concat(F.lit("page file without a response id: "), name))
-    pages = reader.text(folder, wholetext=True).select(
-        F.coalesce(response_id, misnamed).alias("response_id"),
-        F.lit("orders").alias("endpoint"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        fetch_id.alias("fetch_id"),
-        "request_day",
-        page_no.alias("page_no"),
-        F.lit(HTTP_OK).alias("http_status"),
-        "body",
+    stand_in = F.xxhash64("request_day", "name").bitwiseOR(-(2**63))
+    pages = scanned.unionByName(empty, allowMissingColumns=True).withColumns(
+        {
+            "response_id": F.coalesce(response_id, stand_in),
+            "endpoint": F.lit("orders"),
+            "fetch_id": fetch_id,
+            "page_no": page_no,
+            "http_status": F.lit(HTTP_OK),
+            "file_flaw": F.when(response_id.isNull(), F.concat(F.lit("misnamed: "), "name")),
+        }
     )
-    return conform(pages, "pos_responses")
+    return conform(pages, "pos_responses", {"file_flaw": "string"})
+
+
+def _numbers_as_written(body: Column, text_keys: list[str]) -> Column:
+    """Put quotes around those numbers under the keys that parsing would rewrite, such as 1.50.
+
+    Inside a JSON string every quote is escaped, so a quoted word before a colon is always a key.
+    """
+    colon = r"\s*+:\s*+"
+    needs_quotes = rf'(?=\w++"{colon}(?!{_PLAIN_NUMBER})[-\d])'
+    keys = "|".join(dict.fromkeys(text_keys))
+    return F.regexp_replace(body, f'("{needs_quotes}(?:{keys})"{colon})({_NUMBER})', '$1"$2"')

@@ -1,8 +1,8 @@
 """XLSX import files, decoded on the executors into rows of text."""
 
 import sys
-from collections.abc import Iterator
-from urllib.parse import unquote
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.rules import constants
 from tillbook.sources import xlsx
+from tillbook.sources.files import SharedPath, empty_files
 from tillbook.sources.schemas import SCHEMAS, ddl
 from tillbook.sources.tables import conform, spread
 
@@ -19,7 +20,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_XLSX_FILES = {"pathGlobFilter": "*.[xX][lL][sS][xX]"}
+_XLSX_FILES = "*.[xX][lL][sS][xX]"
 _ROWS_PER_BATCH = 10_000
 
 _DECODED = pa.schema(
@@ -38,20 +39,36 @@ def read_workbook_files(
     spark: SparkSession, folder: str, kind: str, submitted_by: str | None = None
 ) -> DataFrame:
     """The XLSX files in a folder, with the columns of ``workbooks``."""
-    files = spark.read.format("binaryFile").options(**_XLSX_FILES).load(folder)
-    # Spark lists files of no bytes but does not scan them. They need a verdict like any other.
-    paths = pa.array([unquote(path) for path in files.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"path": paths})).withColumn("content", F.lit(b""))
-    scanned, blanks = (_as_workbooks(found, kind, submitted_by) for found in (files, listed))
-    return scanned.unionByName(blanks.join(scanned.select("file_name"), "file_name", "left_anti"))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", _XLSX_FILES).load(folder)
+    empty = empty_workbook_files(spark, folder, kind, submitted_by)
+    return _as_workbooks(files, kind, submitted_by).unionByName(empty)
+
+
+def read_workbook_folders(
+    spark: SparkSession, folder: str, kinds: Iterable[str], submitted_by: str | None = None
+) -> DataFrame:
+    """The XLSX files of several kinds, each of which may have a subfolder of its name."""
+    present = [kind for kind in kinds if (SharedPath(spark, folder) / kind).exists()]
+    if not present:
+        raise FileNotFoundError(f"{folder} has no subfolder that is named after a kind of form")
+    files = (read_workbook_files(spark, f"{folder}/{kind}", kind, submitted_by) for kind in present)
+    return reduce(DataFrame.unionByName, files)
+
+
+def empty_workbook_files(
+    spark: SparkSession, folder: str, kind: str, submitted_by: str | None = None
+) -> DataFrame:
+    """The XLSX files of no bytes, which no scan or stream returns but which need a verdict too."""
+    files = empty_files(spark, folder, _XLSX_FILES).withColumn("content", F.lit(b""))
+    return _as_workbooks(files, kind, submitted_by)
 
 
 def watch_workbook_files(
     spark: SparkSession, folder: str, kind: str, submitted_by: str | None = None
 ) -> DataFrame:
     """A stream of the XLSX files that are moved into a folder."""
-    reader = spark.readStream.format("binaryFile").schema(_FILES_SCHEMA).options(**_XLSX_FILES)
-    return _as_workbooks(reader.load(folder), kind, submitted_by)
+    reader = spark.readStream.format("binaryFile").schema(_FILES_SCHEMA)
+    return _as_workbooks(reader.load(folder, pathGlobFilter=_XLSX_FILES), kind, submitted_by)
 
 
 def scan_workbooks(workbooks: DataFrame) -> DataFrame:
