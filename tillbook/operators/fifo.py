@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from decimal import Decimal
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import FALLBACK_COST
@@ -28,6 +28,7 @@ from tillbook.operators.frames import lookup, stack
 from tillbook.operators.ordering import accumulate, by_group_size
 from tillbook.operators.stock import STOCK_KEY
 from tillbook.sources.schemas import ddl
+from tillbook.sources.scratch import materialize
 
 _OLDEST_FIRST = ("stock_date", "layer_id")
 _SALES_ORDER = ("sales_date", "pos_product_id")
@@ -95,7 +96,7 @@ def consume_layers(layers: DataFrame, usage: DataFrame) -> DataFrame:
 def _covering_cost(demand: DataFrame, layers: DataFrame, split: bool) -> DataFrame:
     qty, layer = F.col("qty"), F.col("layer")
     largest = demand.groupBy(*STOCK_KEY).agg(F.max(qty).alias("largest_demand"))
-    laid_out = _end_to_end(layers.join(largest, list(STOCK_KEY)), split)
+    laid_out = _end_to_end(lookup(layers, largest, STOCK_KEY, "inner"), split)
     start = F.col("qty_through") - qty
     # A layer that starts beyond every demand is never the first to cover one.
     needed = laid_out.where((start == 0) | (start < F.col("largest_demand")))
@@ -110,14 +111,15 @@ def _covering_cost(demand: DataFrame, layers: DataFrame, split: bool) -> DataFra
 
 
 def _drawn_cost(sales: DataFrame, layers: DataFrame, split: bool) -> DataFrame:
-    used = F.col("stock_used")
-    drawn, laid_out = _draw_stock(sales, layers), _end_to_end(layers, split)
-    placed = _first_layer_reaching(drawn, used, laid_out, F.col("qty_through"), split)
-    valued = placed.withColumn("value_used", or_zero(_value_up_to(used)))
-    in_turn = Window.partitionBy(*STOCK_KEY).orderBy(*_SALES_ORDER)
-    value_taken = F.col("value_used") - or_zero(F.lag("value_used").over(in_turn))
-    cost = F.when(F.col("is_served"), rounded_ratio(value_taken, F.col("qty"), 6))
-    return valued.withColumn("unit_cost", cost).drop("layer", "value_used", "is_served")
+    """A served sale is a stretch of the line of layers, and costs the value between its ends."""
+    valued, laid_out = _draw_stock(sales, layers, split), materialize(_end_to_end(layers, split))
+    taken = F.when(F.col("is_served"), F.col("qty"))
+    ends = {"before": F.col("stock_used") - or_zero(taken), "after": F.col("stock_used")}
+    for name, point in ends.items():
+        placed = _first_layer_reaching(valued, point, laid_out, F.col("qty_through"), split)
+        valued = placed.withColumn(name, or_zero(_value_up_to(point))).drop("layer")
+    cost = rounded_ratio(F.col("after") - F.col("before"), taken, 6)
+    return valued.withColumn("unit_cost", cost).drop(*ends, "is_served")
 
 
 def _end_to_end(layers: DataFrame, split: bool) -> DataFrame:
@@ -164,17 +166,32 @@ def _with_fallback(costed: DataFrame, fallback_cost: Decimal) -> DataFrame:
     )
 
 
-def _draw_stock(sales: DataFrame, layers: DataFrame) -> DataFrame:
+def _draw_stock(sales: DataFrame, layers: DataFrame, split: bool) -> DataFrame:
     """Add ``is_served``, ``stock_left`` and ``stock_used`` to each sale.
 
-    Whether a sale is served depends on which earlier ones were, and no window can express that.
-    So each task walks its sorted rows once, holding two numbers. Both sales and receipts are
-    summed by day beforehand: a product's walk grows with the calendar, not with its turnover.
+    Where stock never runs short every sale is served, and running sums tell the rest.
     """
     receipts = layers.groupBy(*STOCK_KEY, F.to_date("stock_date").alias("sales_date")).agg(
         total("qty").alias("received")
     )
-    timeline = stack(sales, receipts)
+    wanted = F.greatest("qty", F.lit(0))
+    steps = {"stock_left": or_zero("received") - wanted, "stock_used": wanted}
+    timeline = stack(sales, receipts).withColumns({"is_served": wanted > 0, **steps})
+    summed = accumulate(timeline, STOCK_KEY, _SALES_ORDER, dict.fromkeys(steps, F.sum), split)
+    summed = materialize(summed)
+    short = summed.where(F.col("stock_left") < 0).select(*STOCK_KEY).distinct()
+    ample = lookup(summed, short, STOCK_KEY, "left_anti")
+    walked = _walk_stock(lookup(summed, short, STOCK_KEY, "left_semi").drop("is_served", *steps))
+    return stack(ample, walked).where(F.isnull("received")).drop("received")
+
+
+def _walk_stock(timeline: DataFrame) -> DataFrame:
+    """``_draw_stock`` for stock that runs short.
+
+    Whether a sale is served then depends on which earlier ones were, and no window can express
+    that. So each task walks its sorted rows once, holding two numbers. Both sales and receipts are
+    summed by day beforehand: a product's walk grows with the calendar, not with its turnover.
+    """
     timeline = timeline.repartition(*STOCK_KEY).sortWithinPartitions(*STOCK_KEY, *_SALES_ORDER)
     inputs = (*STOCK_KEY, "received", "qty")
     outputs = {"is_served": "boolean", "stock_left": TOTAL, "stock_used": TOTAL}
@@ -198,5 +215,4 @@ def _draw_stock(sales: DataFrame, layers: DataFrame) -> DataFrame:
             if steps:
                 yield batch
 
-    walked = timeline.mapInArrow(walk, ddl({**dict(timeline.dtypes), **outputs}))
-    return walked.where(F.isnull("received")).drop("received")
+    return timeline.mapInArrow(walk, ddl({**dict(timeline.dtypes), **outputs}))
