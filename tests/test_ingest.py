@@ -1,6 +1,7 @@
 import json
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 from tests.support.compare import values
 from tests.support.tables import frame, order_detail, order_page, pos_order, staged_line
@@ -93,3 +94,54 @@ def test_cleaning_splits_the_staging_table_and_is_final(spark, tmp_path):
     assert values(cleaned.read("order_lines")) == values(lines.where("id != 2"))
     again = Tables(spark, str(tmp_path / "twice"))
     assert remove_restaged_lines(cleaned.read("order_lines"), again).isEmpty()
+
+
+def test_numbers_keep_the_characters_that_they_were_written_with(spark):
+    ids = ["1.50", "1.5", "1e3", "-0", "0.0000001", "1234567890" * 4, "12", '{"a":1}']
+    amount, tricky = "1.23456789012123456e11", 'say "order_id": 1.50'
+    listed = [f'{{"order_id": {one},"total_amount":{amount},"subtotal":"{amount}"}}' for one in ids]
+    listed.append(json.dumps({"order_id": tricky}))
+    pages = [order_page(1, [], body=f'{{"orders":[{",".join(listed)}]}}')]
+    pages.append(order_page(2, [], body='{"orders":[{"order_id":01.50}]}'))
+    landed = orders.only_orders(orders.scan_order_headers(frame(spark, "pos_responses", pages)))
+    assert values(landed, "order_id") == sorted([*ids, tricky])
+    exact = Decimal("123456789012.123456")
+    assert set(values(landed, "total_amount", "subtotal_header")) == {(exact, exact), (None, None)}
+
+
+def test_payments_matter_only_if_a_line_s_share_of_them_does_not_fit(spark):
+    paid = [{"gateway": "points", "amount": 600_000_000_000}] * 2 + [{"amount": "n/a"}]
+    landed = [pos_order(n, transactions=paid, order_details=[order_detail()] * n) for n in (1, 2)]
+    pages = frame(spark, "pos_responses", [order_page(1, landed)])
+    flaws = values(orders.scan_order_pages(pages), "order_id", "flaw")
+    assert flaws == [("1", "bad_amount"), ("2", None)]
+
+
+def test_empty_and_misnamed_page_files_are_quarantined(spark, make_books, tmp_path):
+    folder = tmp_path / "request_day=2024-01-05"
+    folder.mkdir()
+    (folder / "2.json").touch()
+    for name in ("1.json", "copy of 1.json"):
+        (folder / name).write_text(json.dumps({"orders": [pos_order(name)]}))
+    books, pages = make_books(), read_page_files(spark, str(tmp_path))
+    ingest.load_orders(pages, books, [date(2024, 1, 5)])
+    assert values(read_staging(books), "order_id") == ["1.json"]
+    reasons = values(books.read(ingest.QUARANTINE), "reason")
+    assert reasons == ["misnamed: copy of 1.json", "no_body"]
+    assert not ingest.load_orders(pages, books).published
+
+
+def test_a_later_batch_reads_no_staged_line_and_writes_one_file_a_day(spark, make_books):
+    def stage(*order_ids):
+        pages = [order_page(n, [pos_order(one)]) for n, one in enumerate(order_ids)]
+        with books.begin() as run:
+            ingest.stage_orders(run, frame(spark, "pos_responses", pages))
+            return run.publish().read("order_lines")
+
+    books = make_books(order_lines=[staged_line(40, order_id="old")])
+    stage("a")
+    for path in books.read("order_lines").inputFiles():
+        Path(path.removeprefix("file://")).write_text("spoilt on purpose, so that reading it fails")
+    added = stage("old", "a", *"bcdefgh")
+    assert values(added, "id", "order_id") == list(enumerate("bcdefgh", start=42))
+    assert len(added.inputFiles()) == 1

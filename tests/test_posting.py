@@ -1,17 +1,19 @@
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.compare import values
-from tests.support.tables import frame, order_page, staged_line, store, write_tables
+from tests.support.tables import frame, order_page, pos_order, staged_line, store, write_tables
 from tillbook import Books, Chain, PostingRules, Tables
 from tillbook.operators import documents, stock
 from tillbook.operators.stores import ACCOUNT_IDS
 from tillbook.plans import approval, posting
 from tillbook.plans.staging import append_staging, read_staging
+from tillbook.queries.posting import second_day_close
 
 REFUND = {"quantity": -1, "subtotal_detail": -111, "tax_amount": -11}
 
@@ -34,6 +36,12 @@ SHOP = {
 }
 
 
+def stage(books: Books, *lines: dict) -> None:
+    run = books.begin()
+    append_staging(run, frame(books.spark, "order_lines", list(lines)))
+    run.publish()
+
+
 @pytest.fixture(scope="module")
 def posted(spark, tmp_path_factory) -> Books:
     """Books in which a first posting of ``SHOP`` was stopped half way and a second one finished."""
@@ -107,7 +115,7 @@ def test_posting_again_posts_nothing(posted):
     assert not posting.post_sales(posted).published
 
 
-def test_approval_and_a_late_line_carry_on_from_the_books(spark, make_books):
+def test_approval_and_a_late_line_carry_on_from_the_books(make_books):
     books = make_books(**SHOP)
     posting.post_sales(books)
     approval.approve_documents(books)
@@ -120,9 +128,7 @@ def test_approval_and_a_late_line_carry_on_from_the_books(spark, make_books):
     assert owed == [(202, Decimal("36740.01")), (302, -111)]
     assert not approval.approve_documents(books).published
 
-    late = books.begin()
-    append_staging(late, frame(spark, "order_lines", [staged_line(8)]))
-    late.publish()
+    stage(books, staged_line(8))
     further = posting.posting_summary(posting.post_sales(books))
     totals = values(further, "so_number", "grand_total", "cost_total")
     assert totals == [("TRSO2401050010", 111, 400)]
@@ -177,3 +183,71 @@ def test_lineage_follows_a_long_chain_and_a_tail_into_a_circle(spark):
     expected = [(f"c{n}", "c1", n - 1, "dangling") for n in range(1, 71)]
     expected += [(number, None, None, "cycle") for number in "xyz"]
     assert values(traced, "trans_num", "root_num", "depth", "ending") == sorted(expected)
+
+
+def test_a_later_posting_reads_only_the_days_that_have_something_to_post(make_books):
+    def sale(line_id, day, outlet="TOKOVA NORTH"):
+        return staged_line(line_id, order_date=f"2024-01-0{day}", outlet_name=outlet)
+
+    def post(**settings):
+        written = posting.post_sales(books, **settings).read("sales_order_heads")
+        return [(day.day, branch_id) for day, branch_id in values(written, "doc_date", "branch_id")]
+
+    books = make_books(master_records=SHOP["master_records"], products=SHOP["products"])
+    without_east = PostingRules(Chain(skipped_stores=("TOKOVA EAST",)))
+    stage(books, sale(1, 1), sale(2, 2), sale(3, 3, "TOKOVA EAST"), sale(4, 4))
+    assert post(rules=without_east, last_day=date(2024, 1, 3)) == [(1, 2), (2, 2)]
+
+    spoilt = list(Path(books.folder).glob("*/*/*=2024-01-01/*.parquet"))
+    assert len(spoilt) == 2
+    for path in spoilt:
+        path.write_text("spoilt on purpose, so that reading it fails")
+    stage(books, sale(5, 2), sale(6, 5, "ELSEWHERE"))
+    assert post(rules=without_east) == [(2, 2), (4, 2)]
+    assert post() == [(3, 3)]
+    assert values(books.read("sales_order_details"), "qty") == [1] * 5
+    assert values(books.read(posting.UNMATCHED), "id") == [3, 6]
+
+
+def test_the_ledger_is_cut_to_what_was_sold_before_it_is_summed(spark):
+    ledger = frame(spark, "stock_ledger", [(1, 1), (1, 1), (1, 2), (2, 1)])
+    assert values(stock.movements_of(ledger, ledger.limit(1)), *stock.STOCK_KEY) == [(1, 1)] * 2
+
+
+def test_the_ledger_and_the_variance_add_up_to_what_leaves_the_layers(make_books):
+    days = ("2024-01-05", "2024-01-06")
+    books = make_books(
+        master_records=SHOP["master_records"],
+        products=SHOP["products"],
+        order_lines=[staged_line(n, order_date=day, quantity=2) for n, day in enumerate(days)],
+        cost_layers=[(1, 1, 201, "2024-01-01", 2, 100), (2, 1, 201, "2024-01-02", 2, 400)],
+    )
+    posting.post_sales(books)
+    approval.approve_documents(books)
+    assert values(books.read("stock_ledger"), "out_qty", "unit_cost") == [(2, 100)] * 2
+    assert values(books.read("cost_layers"), "qty") == [0, 0]
+    variances = books.read(approval.COST_VARIANCES)
+    assert values(variances, "booked_value", "variance", "layer_value") == [(400, 600, 1000)]
+
+
+def test_a_second_close_goes_on_from_what_the_first_and_its_approval_left(spark, make_tables):
+    def page(day, sold_on):
+        times = {"order_date": f"{sold_on}T09:00:00", "modified_at": f"{day}T09:00:00"}
+        return order_page(len(pages), [pos_order(len(pages), **times)], request_day=day)
+
+    pages, ninth, tenth = [], "2024-03-09", "2024-03-10"
+    for days in ((ninth, ninth), (ninth, ninth), (tenth, ninth), (tenth, tenth), (tenth, tenth)):
+        pages.append(page(*days))
+    tables = make_tables(
+        master_records=SHOP["master_records"],
+        products=SHOP["products"],
+        pos_responses=pages,
+        stock_ledger=[(1, 201, "2024-01-01", 3, 0, 100)],
+        cost_layers=[(1, 1, 201, "2024-01-01", 2, 100), (2, 1, 201, "2024-01-02", 1, 400)],
+    )
+    shown = ("close_no", "so_number", "do_number", "n_short", "cost_total", "n_new_lines")
+    assert values(second_day_close(spark, tables.folder), *shown, "n_fallback") == [
+        (1, "TRSO2403090001", "TRDO24030000001", 0, 200, 2, 0),
+        (2, "TRSO2403090002", "TRDO24030000002", 0, 400, 1, 0),
+        (2, "TRSO2403100001", "TRDO24030000003", 1, 2 * Decimal("999.12"), 2, 1),
+    ]

@@ -1,3 +1,4 @@
+import re
 from datetime import datetime
 from decimal import Decimal
 from itertools import count
@@ -7,12 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import values
 from tests.support.tables import order_page, pos_order, sheet, staged_line, store, write_table
-from tests.support.xlsx import as_workbooks
+from tests.support.xlsx import as_workbooks, workbook
 from tillbook.plans import ingest, posting
 from tillbook.plans.intake import UNREADABLE
 from tillbook.plans.staging import FLAGS, read_staging
 from tillbook.sources.books import Run
-from tillbook.sources.workbooks import watch_workbook_files
+from tillbook.sources.schemas import SCHEMAS
 from tillbook.streaming import inbox, sales, stock
 from tillbook.streaming.batches import publish_batches, watch_table
 
@@ -74,7 +75,12 @@ def test_a_day_is_rounded_once_and_late_lines_are_set_aside(make_books, feed):
     feed(sales.stream_daily_sales, books, "order_lines", first, second)
     days = values(books.read(sales.DAILY_SALES), "product_id", "qty", "gross_total")
     assert days == [(1, 2, Decimal("0.01")), (2, 1, 111)]
-    assert values(books.read(sales.LATE_LINES), "id") == [4]
+    late = books.read(sales.LATE_LINES)
+    assert values(late, "id") == [4] and late.columns == list(SCHEMAS["order_lines"])
+    # The day that the second batch has no sales for is still in the folder of the first.
+    stored = "".join(books.read(sales.DAILY_SALES).inputFiles())
+    runs = re.findall(r"run=0+(\d)-\w+/sales_date=(\d+)", stored)
+    assert sorted(runs) == [("1", "2030"), ("2", "2024")]
 
 
 def test_late_lines_make_a_further_chain_and_none_is_posted_twice(make_books, feed):
@@ -95,25 +101,29 @@ def test_balances_count_repeated_and_back_dated_movements(make_books, feed):
     assert balances == [(1, 1, datetime(2024, 3, 1)), (7, 3, datetime(2024, 3, 1))]
 
 
-def test_the_inbox_takes_each_file_of_a_folder_once(spark, make_books, crash_once, tmp_path):
+def test_the_inbox_takes_each_file_of_a_folder_once(make_books, crash_once, tmp_path):
     books = make_books(**MASTERS)
     ((name, _, _, content),) = as_workbooks(sheet("new.xlsx", "product", [], [["a"], ["Z"], ["A"]]))
 
     def start():
-        files = watch_workbook_files(spark, str(tmp_path), "product")
-        return inbox.stream_workbook_inbox(files, books)
+        return inbox.stream_workbook_folder(str(tmp_path), "product", None, books)
 
     (tmp_path / name).write_bytes(content)
     crash_once(start)
     # A deliberately cut-off file, made up for the test.
     (tmp_path / "cut.xlsx").write_bytes(content[:50])
+    (tmp_path / "blank.xlsx").write_bytes(workbook(""))
+    start().awaitTermination()
+    (tmp_path / "empty.xlsx").touch()
     start().awaitTermination()
     assert values(books.read(inbox.INBOX_CHECKS)) == [
+        ("blank.xlsx", "product", True, 0, 0),
         ("cut.xlsx", "product", False, 0, 0),
+        ("empty.xlsx", "product", False, 0, 0),
         ("new.xlsx", "product", True, 3, 2),
     ]
-    assert values(books.read("sheet_rows"), "row_no") == [1, 2, 3, 4]
-    assert values(books.read(UNREADABLE), "file_name") == ["cut.xlsx"]
+    assert values(books.read("sheet_rows"), "row_no") == [0, 1, 2, 3, 4]
+    assert values(books.read(UNREADABLE), "file_name") == ["cut.xlsx", "empty.xlsx"]
 
 
 def test_a_batch_is_redone_if_another_job_publishes_first(spark, outbox, tmp_path):

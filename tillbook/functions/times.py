@@ -1,5 +1,6 @@
 """Dates and clock times. Times are store-local and carry no zone."""
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -54,9 +55,14 @@ def month_start(moment: Column | str) -> Column:
     return F.trunc(F.to_date(moment), "month")
 
 
-def within_days(day: Column, first_day: date | None, last_day: date | None) -> Column:
-    """Whether the day lies in an inclusive range, either end of which may be open."""
+def within_days(
+    day: Column, first_day: date | None, last_day: date | None, days: Collection[date] | None = None
+) -> Column:
+    """Whether the day lies in an inclusive range, whose ends may be open, and in any ``days``."""
     inside = F.lit(True)
+    if days is not None:
+        # Parquet can skip by a range of times, but not by a set of their days.
+        inside = day.isin(list(days)) & day.between(min(days), max(days)) if days else F.lit(False)
     if first_day is not None:
         inside &= day >= first_day
     if last_day is not None:

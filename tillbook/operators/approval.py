@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import rounded, total
+from tillbook.functions.money import PRODUCT, exact_product, or_zero, rounded, total
 from tillbook.operators.fifo import consume_layers
-from tillbook.operators.frames import lookup
+from tillbook.operators.frames import lookup, stack
 from tillbook.operators.ordering import highest_id, number_rows
 from tillbook.operators.stock import STOCK_KEY
 from tillbook.sources.tables import conform
@@ -32,13 +32,34 @@ def ledger_movements(lines: DataFrame) -> DataFrame:
 
 
 def depleted_layers(lines: DataFrame, layers: DataFrame) -> DataFrame:
-    """The layers that the outgoing lines take from, oldest first, with what is left of each.
+    """The layers that the outgoing lines take from, oldest first, with ``qty`` left and taken.
 
     Layers stop at zero. Goods delivered beyond them show as a gap between ledger and layers.
     """
     outgoing = lines.where(F.col("qty") > 0)
     usage = outgoing.groupBy(*STOCK_KEY).agg(total("qty").alias("stock_used"))
-    return conform(consume_layers(layers, usage).where(F.col("qty_taken") > 0), "cost_layers")
+    return consume_layers(layers, usage).where(F.col("qty_taken") > 0)
+
+
+def cost_variances(lines: DataFrame, depleted: DataFrame) -> DataFrame:
+    """Per product and warehouse, by how much the value taken from layers exceeds that booked out.
+
+    A delivery is costed from the layers as they were when it was posted, or at the fallback cost,
+    and the ledger follows the document. The ``variance`` is what accounting must add to the cost of
+    goods for the ledger and the layers to lose the same value.
+    """
+
+    def values(rows: DataFrame, quantity: str, name: str, *kept: str) -> DataFrame:
+        value = exact_product(F.col(quantity), F.col("unit_cost"))
+        return rows.select(*STOCK_KEY, *kept, value.alias(name))
+
+    booked = values(lines.where(F.col("qty") > 0), "qty", "booked_value", "moved_at")
+    both = stack(booked, values(depleted, "qty_taken", "layer_value")).groupBy(*STOCK_KEY)
+    names = ("booked_value", "layer_value")
+    sums = (or_zero(F.sum(name)).cast(PRODUCT).alias(name) for name in names)
+    compared = both.agg(F.max("moved_at").alias("moved_at"), *sums)
+    variance = F.col("layer_value") - F.col("booked_value")
+    return compared.withColumn("variance", variance).where(variance != 0)
 
 
 def returned_layers(lines: DataFrame, layers: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
-from tillbook.operators.frames import lookup, stack
+from tillbook.operators.frames import lookup
 
 
 @dataclass(frozen=True)
@@ -25,20 +25,19 @@ class Series:
         """The full number. A counter that outgrows its width gets more digits."""
         return F.format_string(f"{self.prefix}%s%0{self.width}d", period, counter)
 
-    def counters(self, heads: DataFrame) -> DataFrame:
-        """The ``last_counter`` and ``n_documents`` of each ``period`` in the register.
+    def parse(self, number: Column) -> Column:
+        """The ``prefix``, ``period`` and ``counter`` of a number of this series, else null.
 
         A hand-edited number, such as one with a suffix, does not belong to the series.
         """
         period_at, digits = len(self.prefix) + 1, len(self.period_format)
-        number = F.col("trans_num")
         shape = rf"\A{self.prefix}[0-9]{{{digits}}}[0-9]{{1,12}}\z"
-        counter = F.substring(number, period_at + digits, 12).try_cast("bigint")
-        return (
-            heads.where(number.startswith(self.prefix) & number.rlike(shape))
-            .groupBy(number.substr(period_at, digits).alias("period"))
-            .agg(F.count("*").alias("n_documents"), F.max(counter).alias("last_counter"))
+        parts = F.struct(
+            F.lit(self.prefix).alias("prefix"),
+            number.substr(period_at, digits).alias("period"),
+            number.substr(period_at + digits, 12).try_cast("bigint").alias("counter"),
         )
+        return F.when(number.rlike(shape), parts)
 
 
 # The accounting system's series. An invoice takes the number of its goods delivery.
@@ -59,24 +58,36 @@ ALL_SERIES = (
 )
 
 
+def counters(heads: DataFrame, *series: Series) -> DataFrame:
+    """By ``prefix`` and ``period``, the register's ``n_documents`` and ``last_counter``."""
+    parts = F.coalesce(*(one.parse(F.col("trans_num")) for one in series))
+    numbers = heads.select(F.inline(F.array(parts))).where(F.isnotnull("prefix"))
+    return numbers.groupBy("prefix", "period").agg(
+        F.count("*").alias("n_documents"), F.max("counter").alias("last_counter")
+    )
+
+
 def last_document_numbers(heads: DataFrame) -> DataFrame:
     """Where each series stands in each period, and its ``next_number``."""
-    per_series = (
-        series.counters(heads).select(
-            F.lit(series.prefix).alias("prefix"),
-            "*",
-            series.number("period", F.col("last_counter") + 1).alias("next_number"),
-        )
+    following = (
+        F.when(F.col("prefix") == series.prefix, series.number("period", F.col("last_counter") + 1))
         for series in ALL_SERIES
     )
-    return stack(*per_series)
+    return counters(heads, *ALL_SERIES).withColumn("next_number", F.coalesce(*following))
 
 
 def next_document_numbers(
     documents: DataFrame, heads: DataFrame, series: Series, day: Column, turn: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the number ``turn`` places after the last of the day's period in ``heads``."""
-    counters = series.counters(heads).drop("n_documents")
-    placed = lookup(documents.withColumn("period", series.period(day)), counters, "period")
+    return continue_series(documents, counters(heads, series), series, day, turn, name)
+
+
+def continue_series(
+    documents: DataFrame, standing: DataFrame, series: Series, day: Column, turn: Column, name: str
+) -> DataFrame:
+    """``next_document_numbers`` from ``counters`` that have been read already."""
+    own = standing.where(F.col("prefix") == series.prefix).select("period", "last_counter")
+    placed = lookup(documents.withColumn("period", series.period(day)), own, "period")
     number = series.number("period", or_zero("last_counter") + turn)
     return placed.withColumn(name, number).drop("period", "last_counter")

@@ -102,6 +102,21 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return placed.withColumn(name, F.col(name) + shift).drop("_range")
 
 
+def running_total(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of a whole ``amount`` over all rows up to and including this one.
+
+    As in ``number_rows``, only the totals of the sorted partitions are collected.
+    """
+    placed = materialize(rows.orderBy(*order).withColumn("_range", F.spark_partition_id()))
+    totals = dict(placed.groupBy("_range").agg(F.sum(amount)).collect())
+    starts = [0]
+    for index in range(max(totals, default=0)):
+        starts.append(starts[-1] + totals.get(index, 0))
+    start = F.expr(f"array({', '.join(map(str, starts))})[_range]")
+    summed = _run_window(placed.withColumn(name, F.col(amount)), ["_range"], order, {name: F.sum})
+    return summed.withColumn(name, start + F.col(name)).drop("_range")
+
+
 def highest_id(table: DataFrame, id_column: str) -> Column:
     """The highest id in a table, 0 if it is empty: new ids count on from here."""
     return F.lit(table.agg(F.max(id_column)).first()[0] or 0).cast("bigint")

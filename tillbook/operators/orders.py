@@ -159,10 +159,10 @@ def intake_outcomes(landed: DataFrame, staged: DataFrame) -> DataFrame:
     return judged.drop("first_place", "is_staged")
 
 
-def new_order_lines(landed: DataFrame, staged: DataFrame) -> DataFrame:
-    """Which lines to load: the ``LANDING_KEY`` and ``line_no`` of each line of a ``new`` order."""
+def new_orders(landed: DataFrame, staged: DataFrame) -> DataFrame:
+    """Which orders to load, in few columns: their ``LANDING_KEY``, id, time, store and size."""
     new = intake_outcomes(landed, staged).where(F.col("outcome") == "new")
-    return new.select(*LANDING_KEY, F.explode(F.sequence(F.lit(1), "n_lines")).alias("line_no"))
+    return new.select(*LANDING_KEY, "order_id", "order_date", "outlet_name", "n_lines")
 
 
 def flatten_order_lines(orders: DataFrame) -> DataFrame:
@@ -202,7 +202,8 @@ def page_flaw() -> Column:
 def _explode_orders(responses: DataFrame, *order_schema: str) -> DataFrame:
     """A row per order as ``raw``, of which only the given parts are decoded."""
     schema = f"orders array<struct<{', '.join(order_schema)}>>"
-    pages = parse_bodies(spread(order_pages(responses)), schema).withColumn("flaw", page_flaw())
+    flaw = F.coalesce("file_flaw", page_flaw()) if "file_flaw" in responses.columns else page_flaw()
+    pages = parse_bodies(spread(order_pages(responses)), schema).withColumn("flaw", flaw)
     # An inner explode would add a filter below the projection, and so parse each body again.
     elements = F.posexplode_outer(F.when(F.isnull("flaw"), F.col("content.orders")))
     landed = pages.select("response_id", "request_day", "flaw", elements.alias("order_no", "raw"))

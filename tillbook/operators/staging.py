@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import TOTAL
+from tillbook.functions.text import match_key
 from tillbook.operators.frames import lookup
 from tillbook.operators.sales import with_sales_keys
 
@@ -52,6 +53,12 @@ def unflagged(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("is_sync").eqNullSafe(True))
 
 
+def store_days(lines: DataFrame, is_new: bool) -> DataFrame:
+    """The distinct ``sales_date`` and ``store_key`` of staging lines, with ``is_new`` as given."""
+    keys = F.to_date("order_date").alias("sales_date"), match_key("outlet_name").alias("store_key")
+    return lines.select(*keys).distinct().withColumn("is_new", F.lit(is_new))
+
+
 def lines_to_flag(lines: DataFrame, posted_days: DataFrame) -> DataFrame:
     """The id and day of each unflagged line of the ``posted_days``, named by date and store key.
 

@@ -2,12 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import TOTAL, or_zero, rounded, total, whole_units
 from tillbook.functions.rules import first_that_applies
 from tillbook.functions.text import contains_term, held_id
+from tillbook.functions.times import month_start
 from tillbook.operators.frames import lookup, stack
 from tillbook.operators.masters import master_list, warehouses
 from tillbook.operators.ordering import accumulate, by_group_size
@@ -15,6 +16,8 @@ from tillbook.sources.scratch import materialize
 
 STOCK_KEY = ("product_id", "location_id")
 
+_BROADCAST_SALES = 1_000_000
+
 
 def balance(moved_in: Column, moved_out: Column) -> Column:
     """Stock as the accounting system has it: 0 until both directions have a recorded quantity."""
@@ -30,6 +33,52 @@ def stock_on_hand(ledger: DataFrame) -> DataFrame:
     )
 
 
+def movements_of(ledger: DataFrame, sales: DataFrame) -> DataFrame:
+    """The ledger, cut down as it is scanned to the products and warehouses of a batch of sales.
+
+    A batch too large to broadcast concerns most of the ledger, which is then cheaper summed whole.
+    """
+    if sales.count() > _BROADCAST_SALES:
+        return ledger
+    return ledger.join(F.broadcast(sales.select(*STOCK_KEY)), list(STOCK_KEY), "left_semi")
+
+
+def monthly_stock(ledger: DataFrame) -> DataFrame:
+    """Each product and warehouse rolled forward from its first month through all later ones.
+
+    The months are those in which the ledger has any movement, so they are as few as the calendar's.
+    """
+    flows = {
+        f"{way}_{measure}": rounded(or_zero(F.sum(F.col(f"{way}_qty") * factor)), 6)
+        for measure, factor in (("qty", 1), ("value", F.col("unit_cost")))
+        for way in ("in", "out")
+    }
+    active = ledger.groupBy(*STOCK_KEY, month_start("moved_at").alias("month")).agg(
+        F.count("*").alias("n_movements"), *(flow.alias(name) for name, flow in flows.items())
+    )
+    active = materialize(active)
+    months = F.lit(active.agg(F.collect_set("month")).first()[0]).cast("array<date>")
+
+    in_turn = Window.partitionBy(*STOCK_KEY).orderBy("month")
+    closings = {
+        f"closing_{measure}": F.sum(F.col(f"in_{measure}") - F.col(f"out_{measure}")).over(in_turn)
+        for measure in ("qty", "value")
+    }
+    until = F.coalesce(F.date_sub(F.lead("month").over(in_turn), 1), F.array_max(months))
+    closed = active.withColumns({**closings, "until": until})
+    covered = F.filter(months, lambda month: month.between(F.col("month"), F.col("until")))
+    is_active = F.col("month_start") == F.col("month")
+    rolled = closed.withColumn("month_start", F.explode(covered)).withColumns(
+        {name: F.when(is_active, F.col(name)).otherwise(0) for name in ("n_movements", *flows)}
+    )
+
+    def roll(measure: str) -> list[Column]:
+        came, went, closing = (F.col(f"{part}_{measure}") for part in ("in", "out", "closing"))
+        return [(closing - came + went).alias(f"opening_{measure}"), came, went, closing]
+
+    return rolled.select(*STOCK_KEY, "month_start", "n_movements", *roll("qty"), *roll("value"))
+
+
 def is_short(on_hand: Column) -> Column:
     """Whether the stock fails to cover a row's ``qty``. Only whole units count."""
     return whole_units(on_hand) < whole_units(F.col("qty"))

@@ -10,6 +10,7 @@ from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import conform
 
 APPROVED_DELIVERIES = "approved_deliveries"
+COST_VARIANCES = "cost_variances"
 RECEIVABLES = "customer_receivables"
 
 
@@ -17,7 +18,8 @@ def approve_documents(books: Books) -> Receipt:
     """Approve the goods deliveries and invoices that the jobs have published, each once.
 
     Deliveries of sales and of transfers move stock in the ledger and use up cost layers, so the
-    next posting sees what is left. Invoices become receivables.
+    next posting sees what is left. Where the two lose different values, ``cost_variances`` has the
+    difference. Invoices become receivables.
     """
     with books.begin() as run:
         if run.has("goods_delivery_heads"):
@@ -43,6 +45,7 @@ def _approve_deliveries(run: Run, heads: DataFrame) -> None:
     lines = materialize(approval.delivered_lines(heads, run.read("goods_delivery_details")))
     run.append(APPROVED_DELIVERIES, heads.select("trans_num", "trans_type", "doc_date"))
     run.append("stock_ledger", approval.ledger_movements(lines))
-    depleted = approval.depleted_layers(lines, layers)
+    depleted = materialize(approval.depleted_layers(lines, layers))
+    run.append(COST_VARIANCES, approval.cost_variances(lines, depleted))
     returned = approval.returned_layers(lines, layers)
-    run.upsert("cost_layers", stack(depleted, returned), ["layer_id"])
+    run.upsert("cost_layers", stack(conform(depleted, "cost_layers"), returned), ["layer_id"])

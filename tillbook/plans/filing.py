@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.documents import Document, register_entries
 from tillbook.operators.frames import stack
-from tillbook.operators.ordering import highest_id
 from tillbook.sources.books import Run
 
 
@@ -23,7 +22,8 @@ def add_documents(run: Run, **documents: Document) -> None:
         run.append("document_heads", stack(*entries))
 
 
-def last_detail_id(run: Run) -> Column:
-    """Every posted or dispatched line has a goods delivery detail, so those hold the last id."""
-    table = "goods_delivery_details"
-    return highest_id(run.read(table), "detail_id") if run.has(table) else F.lit(0)
+def reserve_detail_ids(run: Run, count: int) -> Column:
+    """Take ``count`` ids for posted or dispatched lines, and return the last one before them."""
+    last_id = run.counter("detail_id", "goods_delivery_details", "detail_id")
+    run.set_counter("detail_id", last_id + count)
+    return F.lit(last_id).cast("bigint")

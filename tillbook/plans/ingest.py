@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import fetches, orders
-from tillbook.operators.ordering import highest_id, number_rows
+from tillbook.operators.ordering import running_total
 from tillbook.operators.orders import LANDING_KEY
-from tillbook.plans.staging import append_staging, staged_lines
+from tillbook.plans.staging import append_staging, last_line_id, staged_lines, staged_orders
 from tillbook.sources.books import Books, Receipt, Run
 from tillbook.sources.scratch import materialize
 
 QUARANTINE = "order_quarantine"
-ORIGINS = "order_line_origins"
 LOADED_DAYS = "loaded_days"
 
 
@@ -38,19 +37,17 @@ def load_orders(responses: DataFrame, books: Books, days: Sequence[date] | None
 def stage_orders(run: Run, responses: DataFrame) -> None:
     """Add the new orders' lines to a run, with where each came from, and quarantine the bad.
 
-    Which orders load, and under which ids, is worked out on their keys alone. The wide rows are
-    touched only to be written.
+    Which orders load, and under which ids, is worked out on a narrow row per order. The wide rows
+    are touched only to be written.
     """
-    staged = staged_lines(run)
     landed = materialize(orders.scan_order_pages(responses))
     quarantine_flawed(run, landed)
 
-    origins = number_rows(orders.new_order_lines(landed, staged), [*LANDING_KEY, "line_no"], "id")
-    origins = origins.withColumn("id", highest_id(staged, "id") + F.col("id"))
-    run.append(ORIGINS, origins)
-    first_ids = origins.where(F.col("line_no") == 1).drop("line_no")
-    lines = orders.flatten_order_lines(landed.join(first_ids, list(LANDING_KEY)))
-    append_staging(run, lines.withColumn("id", F.col("id") + F.col("line_no") - 1))
+    new = running_total(orders.new_orders(landed, staged_orders(run)), LANDING_KEY, "n_lines", "id")
+    new = new.withColumn("id", F.col("id") + last_line_id(run))
+    lines = orders.flatten_order_lines(landed.join(new.select(*LANDING_KEY, "id"), [*LANDING_KEY]))
+    line_id = F.col("id") - F.col("n_lines") + F.col("line_no")
+    append_staging(run, lines.withColumn("id", line_id), new)
 
 
 def quarantine_flawed(run: Run, landed: DataFrame) -> None:

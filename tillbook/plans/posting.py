@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from tillbook.config import PostingRules
 from tillbook.functions.money import exact_product, or_zero, rounded
+from tillbook.functions.times import within_days
 from tillbook.operators import sales, sales_documents, staging, stock
 from tillbook.operators.documents import APPROVED, CLOSED, DELIVERED, OPEN, Document, advance_status
+from tillbook.operators.frames import lookup
 from tillbook.operators.ordering import number_rows
 from tillbook.operators.sales import SALES_COLUMNS, SALES_KEY, STORE_DAY
 from tillbook.operators.sales_documents import Draft
 from tillbook.operators.stores import store_accounts
-from tillbook.plans.filing import add_documents, last_detail_id
+from tillbook.plans.filing import add_documents, reserve_detail_ids
 from tillbook.plans.ingest import load_orders
-from tillbook.plans.staging import FLAGS, read_staging
+from tillbook.plans.staging import FLAGS, WAITING_DAYS, append_flags, staged_lines, unflagged_lines
 from tillbook.sources.books import Books, Receipt, Run
 from tillbook.sources.scratch import materialize
 
@@ -42,11 +44,20 @@ def post_sales(
 
     Documents, side tables and the flags of the posted lines are published together. So a run that
     stops half way uses up no number and flags no line, and a repeated run posts nothing.
+
+    The first run reads the whole staging table. Later ones read only the days that have got new
+    lines, or on which a store that can be posted still has lines waiting.
     """
     with books.begin() as run:
-        lines = staging.unflagged(read_staging(run, first_day, last_day)).select(*SALES_COLUMNS)
-        # Posting reads the lines three times, so those of earlier runs are sorted out beforehand.
-        post_lines(run, materialize(lines) if run.has(FLAGS) else lines, rules)
+        days, not_read = _days_to_read(run, rules, first_day, last_day)
+        lines = unflagged_lines(run, first_day, last_day, days).select(*SALES_COLUMNS)
+        if run.has(FLAGS):
+            # Posting reads the lines several times, so earlier flags are applied beforehand.
+            lines = materialize(lines)
+        left = staging.store_days(sales.filter_waiting_lines(lines), is_new=False)
+        if draft := post_lines(run, lines, rules):
+            left = left.join(draft.chains, ["sales_date", "store_key"], "left_anti")
+        run.note(WAITING_DAYS, left.unionByName(not_read), replace=True)
         return run.publish()
 
 
@@ -56,20 +67,24 @@ def close_day(
     rules: PostingRules = PostingRules(),
     days: Sequence[date] | None = None,
     post_from: date | None = None,
+    last_day: date | None = None,
 ) -> DailyClose:
     """The nightly cycle: load the pages of ``days``, and if that works post all that waits.
 
-    With ``post_from``, such as the start of the open accounting period, older days are not read.
+    Sales before ``post_from``, such as the start of the open accounting period, stay waiting. Pages
+    and sales after ``last_day`` are left to a later close.
     """
+    responses = responses.where(within_days(F.col("request_day"), None, last_day))
     load = load_orders(responses, books, days)
-    return DailyClose(load, post_sales(books, rules, first_day=post_from))
+    return DailyClose(load, post_sales(books, rules, post_from, last_day))
 
 
-def post_lines(run: Run, lines: DataFrame, rules: PostingRules) -> None:
+def post_lines(run: Run, lines: DataFrame, rules: PostingRules) -> Draft | None:
     """Add to a run everything that posting these staging lines comes to."""
     draft = place_orders(run, lines, rules)
     if draft:
         deliver_and_invoice(run, draft)
+    return draft
 
 
 def place_orders(run: Run, lines: DataFrame, rules: PostingRules) -> Draft | None:
@@ -86,8 +101,9 @@ def place_orders(run: Run, lines: DataFrame, rules: PostingRules) -> Draft | Non
         return None
 
     draft = draft_chains(run, sold, stores, rules)
-    run.append(FLAGS, staging.lines_to_flag(lines, draft.chains))
-    short = stock.stock_shortages(draft.lines, stock.stock_on_hand(run.read("stock_ledger")))
+    append_flags(run, staging.lines_to_flag(lines, draft.chains))
+    balances = stock.stock_on_hand(stock.movements_of(run.read("stock_ledger"), sold))
+    short = stock.stock_shortages(draft.lines, balances)
     run.append(SHORTAGES, short.select(*sold.columns, "on_hand", "so_number"))
     to_deliver = sales_documents.delivery_orders(draft)
     delivered = Document(advance_status(to_deliver.heads, APPROVED, DELIVERED), to_deliver.details)
@@ -109,7 +125,8 @@ def deliver_and_invoice(run: Run, draft: Draft) -> None:
 def number_sales(run: Run, daily_sales: DataFrame) -> DataFrame:
     """The daily sales, computed once, with the ``detail_id`` that each row's details will have."""
     counted = number_rows(daily_sales, SALES_KEY, "detail_id")
-    return counted.withColumn("detail_id", last_detail_id(run) + F.col("detail_id"))
+    last_id = reserve_detail_ids(run, counted.count())
+    return counted.withColumn("detail_id", last_id + F.col("detail_id"))
 
 
 def draft_chains(run: Run, sold: DataFrame, stores: DataFrame, rules: PostingRules) -> Draft:
@@ -161,3 +178,18 @@ def posting_summary(posted: Books | Receipt) -> DataFrame:
         "invoice_total",
         "cost_total",
     )
+
+
+def _days_to_read(
+    run: Run, rules: PostingRules, first_day: date | None, last_day: date | None
+) -> tuple[list[date] | None, DataFrame]:
+    """The days of the range to read, or None for all, and the waiting store-days of other days."""
+    in_range = within_days(F.col("sales_date"), first_day, last_day)
+    if not run.has(WAITING_DAYS):
+        waiting = staging.store_days(sales.filter_waiting_lines(staged_lines(run)), is_new=True)
+        return None, waiting.where(~in_range)
+    waiting = run.read(WAITING_DAYS)
+    stores = store_accounts(run.read("master_records"), rules.chain).select("store_key", "postable")
+    due = lookup(waiting.where(in_range), stores, "store_key").where("is_new or postable")
+    days = due.agg(F.collect_set("sales_date")).first()[0]
+    return days, waiting.where(~F.col("sales_date").isin(days)).distinct()

@@ -1,9 +1,17 @@
-"""The working staging table: the opening lines, those loaded since, and the flags of posting.
+"""The working staging table: the opening lines, those loaded since, and what is known about them.
 
-Posting does not rewrite 43 columns to set one of them. It publishes the ids of the lines that it
-has dealt with, and ``read_staging`` applies those.
+Three narrow tables and a counter keep a night's work down to a night's data:
+
+- ``posted_lines`` holds the ids that posting has dealt with, so 43 columns are not rewritten to set
+  one. ``read_staging`` applies them.
+- ``staged_orders`` holds each order id once, for a load to tell which orders are new.
+- ``waiting_days`` holds the store-days that may have lines to post. ``is_new`` marks those that no
+  posting has looked at since they got lines.
+
+The first job that needs one of them builds it from the whole table, and loads keep it up.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,8 +26,13 @@ from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables, conform
 
 FLAGS = "posted_lines"
+STAGED_ORDERS = "staged_orders"
+WAITING_DAYS = "waiting_days"
 
 _DAY = "order_day"
+_LAST_ID = "order_line_id"
+# Where a loaded line came from. The stored table has these beside the declared columns.
+_ORIGIN = {"response_id": "bigint", "order_no": "int", "line_no": "int"}
 
 
 def read_staging(
@@ -34,21 +47,62 @@ def read_staging(
 
 
 def staged_lines(
-    books: Books | Run, first_day: date | None = None, last_day: date | None = None
+    books: Books | Run,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    days: Collection[date] | None = None,
 ) -> DataFrame:
-    """The lines as they were loaded, for readers that do not care which have been posted since."""
+    """The lines as they were loaded, of a range of order days or only some ``days`` in it."""
     lines = books.read("order_lines")
     if _DAY in lines.columns:
         # This prunes folders. Opening lines that are not stored by day have a null here.
-        lines = lines.where(F.isnull(_DAY) | within_days(F.col(_DAY), first_day, last_day))
-    lines = lines.where(within_days(F.col("order_date").cast("date"), first_day, last_day))
-    return lines.drop(_DAY)
+        lines = lines.where(F.isnull(_DAY) | within_days(F.col(_DAY), first_day, last_day, days))
+    lines = lines.where(within_days(F.col("order_date").cast("date"), first_day, last_day, days))
+    return lines.drop(_DAY, *_ORIGIN)
+
+
+def unflagged_lines(
+    run: Run, first_day: date | None, last_day: date | None, days: Collection[date] | None
+) -> DataFrame:
+    """The ``staged_lines`` that wait or are held."""
+    lines = staging.unflagged(staged_lines(run, first_day, last_day, days))
+    if not run.has(FLAGS):
+        return lines
+    flags = run.read(FLAGS).where(within_days(F.col("sales_date"), first_day, last_day, days))
+    return lines.join(flags, "id", "left_anti")
+
 
+def append_flags(run: Run, flags: DataFrame) -> None:
+    """Note lines, by ``id`` and ``sales_date``, as posted."""
+    run.append(FLAGS, flags.hint("rebalance", "sales_date"), partition_by=["sales_date"])
+
+
+def staged_orders(run: Run) -> DataFrame:
+    """The ``order_id`` of all that is staged."""
+    return run.read(STAGED_ORDERS if run.has(STAGED_ORDERS) else "order_lines").select("order_id")
+
+
+def last_line_id(run: Run) -> int:
+    """The highest id in the staging table, 0 if it is empty."""
+    return run.counter(_LAST_ID, "order_lines", "id")
+
+
+def append_staging(run: Run, lines: DataFrame, orders: DataFrame | None = None) -> None:
+    """Add lines to the staging table, in few files per order day.
+
+    Lines that are costly to compute should come with their ``orders``: the ``order_id``,
+    ``order_date``, ``outlet_name`` and highest line ``id`` of each.
+    """
+    dated = conform(lines, "order_lines", _ORIGIN).withColumn(_DAY, F.to_date("order_date"))
+    run.append("order_lines", dated.hint("rebalance", _DAY), partition_by=[_DAY])
 
-def append_staging(run: Run, lines: DataFrame) -> None:
-    """Add lines to the staging table, in a folder per order day for the nightly run to pick."""
-    dated = conform(lines, "order_lines").withColumn(_DAY, F.to_date("order_date"))
-    run.append("order_lines", dated, partition_by=[_DAY])
+    orders = lines if orders is None else orders
+    ids = orders.select("order_id")
+    ids = ids if run.has(STAGED_ORDERS) else ids.union(staged_orders(run))
+    run.append(STAGED_ORDERS, ids.distinct())
+    if run.has(WAITING_DAYS):
+        run.append(WAITING_DAYS, staging.store_days(orders, is_new=True))
+    run.set_counter(_LAST_ID, max(last_line_id(run), orders.agg(F.max("id")).first()[0] or 0))
 
 
 def remove_restaged_lines(lines: DataFrame, target: Tables) -> DataFrame:

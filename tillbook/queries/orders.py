@@ -60,8 +60,7 @@ def order_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed pages, and return the lines that the load stored."""
     books = trial_books(spark, data_dir)
     load = ingest.load_orders(books.read("pos_responses"), books)
-    stored = load.read("order_lines").join(load.read(ingest.ORIGINS), "id")
-    return stored.select(
+    return load.read("order_lines").select(
         "order_id",
         "line_no",
         "order_date",

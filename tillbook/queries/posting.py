@@ -1,13 +1,14 @@
 """Queries on sales posting and on accounting documents."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.config import PostingRules
-from tillbook.functions.money import or_zero, rounded, total
+from tillbook.functions.money import MONEY, or_zero, rounded, total
 from tillbook.functions.rules import constants
 from tillbook.operators import documents, numbering, sales, sales_documents, staging
 from tillbook.operators.documents import Document
@@ -16,12 +17,13 @@ from tillbook.operators.sales import STORE_DAY
 from tillbook.operators.sales_documents import Draft
 from tillbook.plans import approval, posting
 from tillbook.plans.filing import add_documents
-from tillbook.plans.staging import FLAGS, read_staging
+from tillbook.plans.staging import FLAGS, append_flags, read_staging
 from tillbook.queries.trial import published, sales_inputs, trial_books
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
 _RULES = PostingRules()
+_FIRST_NIGHT = date(2024, 3, 9)
 _CHAIN_KINDS = ("sales_order", "delivery_order", "goods_delivery", "invoice")
 
 
@@ -34,14 +36,28 @@ def daily_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all pages and post all sales; a row per chain, with how many of its lines are new."""
     books = trial_books(spark, data_dir)
     close = posting.close_day(books.read("pos_responses"), books)
-    _, stores, products = sales_inputs(spark, data_dir)
-    loaded = (
-        sales.daily_sums(close.load.read("order_lines"), stores, products)
-        .groupBy(*STORE_DAY)
-        .agg(F.sum("n_till_lines").alias("n_new_lines"))
-    )
-    summary = posting.posting_summary(close.posting).join(loaded, list(STORE_DAY), "left")
-    return summary.withColumn("n_new_lines", or_zero("n_new_lines"))
+    return _close_summary(spark, data_dir, close)
+
+
+def second_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close two nights with an approval between; a row per chain of either close.
+
+    The second close continues the numbers of the first, and costs from the layers that it left.
+    """
+    books = trial_books(spark, data_dir)
+    first = posting.close_day(books.read("pos_responses"), books, last_day=_FIRST_NIGHT)
+    approval.approve_documents(books)
+    second = posting.close_day(books.read("pos_responses"), books)
+
+    def chains(close_no: int, close: posting.DailyClose) -> DataFrame:
+        details = close.posting.read("goods_delivery_details")
+        fallbacks = details.groupBy(F.col("trans_num").alias("invoice_number"))
+        fallbacks = fallbacks.agg(F.count_if("cost_is_fallback").alias("n_fallback"))
+        summary = _close_summary(spark, data_dir, close)
+        counted = summary.join(fallbacks, "invoice_number")
+        return counted.select(F.lit(close_no).alias("close_no"), *summary.columns, "n_fallback")
+
+    return stack(chains(1, first), chains(2, second))
 
 
 def sales_posting_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +94,8 @@ def document_approval_posting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post all sales and approve their documents. Returns what that did, per store.
 
     The columns tell what left and re-entered the stock ledger, by how much the cost layers shrank,
-    and what the store's customer now owes.
+    and what the store's customer now owes. ``cost_of_goods`` and ``cost_variance`` add up to
+    ``layer_value_lost``, but for their rounding.
     """
     books = trial_books(spark, data_dir)
     posting.post_sales(books)
@@ -93,21 +110,23 @@ def document_approval_posting(spark: SparkSession, data_dir: str) -> DataFrame:
         rounded(F.sum(net_out * F.col("unit_cost")), 6).alias("cost_of_goods"),
     )
     changed_layers = approved.read("cost_layers").join(before, "layer_id", "left")
+    lost = or_zero("old_qty").cast(MONEY) - F.col("qty")
     layers = changed_layers.groupBy("location_id").agg(
         total(F.col("old_qty") - F.col("qty")).alias("layer_qty_used"),
         total(F.when(F.isnull("old_qty"), F.col("qty"))).alias("layer_qty_added"),
+        rounded(F.sum(lost * F.col("unit_cost")), 6).alias("layer_value_lost"),
     )
+    variances = approved.read(approval.COST_VARIANCES).groupBy("location_id")
+    variances = variances.agg(rounded(F.sum("variance"), 6).alias("cost_variance"))
     debtors = approved.read(approval.RECEIVABLES).groupBy("branch_id", "customer_id")
     owed = debtors.agg(F.count("*").alias("n_invoices"), F.sum("amount").alias("receivable"))
     _, stores, _ = sales_inputs(spark, data_dir)
     per_store = owed.join(stores.select("branch_id", "location_id"), "branch_id")
-    per_store = per_store.join(moved, "location_id", "left").join(layers, "location_id", "left")
-    return per_store.select(
-        "branch_id",
-        "location_id",
-        *owed.columns[1:],
-        *(or_zero(name).alias(name) for name in moved.columns[1:] + layers.columns[1:]),
-    )
+    figures = []
+    for sums in (moved, layers, variances):
+        per_store = per_store.join(sums, "location_id", "left")
+        figures += [or_zero(name).alias(name) for name in sums.columns[1:]]
+    return per_store.select("branch_id", "location_id", *owed.columns[1:], *figures)
 
 
 def last_document_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +238,7 @@ def staging_sync_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, stores, products = sales_inputs(spark, data_dir)
     days = sales.daily_sums(lines, stores, products).select(*STORE_DAY).distinct()
     run = books.begin()
-    run.append(FLAGS, staging.lines_to_flag(lines, materialize(lookup(days, stores, "branch_id"))))
+    append_flags(run, staging.lines_to_flag(lines, materialize(lookup(days, stores, "branch_id"))))
     changes = run.publish().read(FLAGS).select("id", F.lit(True).alias("changed"))
     flagged = read_staging(books).select("id", "is_sync").join(changes, "id", "left")
     return flagged.fillna({"changed": False})
@@ -244,6 +263,17 @@ def document_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.trace_lineage(Tables(spark, data_dir).read("document_heads"))
 
 
+def _close_summary(spark: SparkSession, data_dir: str, close: posting.DailyClose) -> DataFrame:
+    _, stores, products = sales_inputs(spark, data_dir)
+    loaded = (
+        sales.daily_sums(close.load.read("order_lines"), stores, products)
+        .groupBy(*STORE_DAY)
+        .agg(F.sum("n_till_lines").alias("n_new_lines"))
+    )
+    summary = posting.posting_summary(close.posting).join(loaded, list(STORE_DAY), "left")
+    return summary.withColumn("n_new_lines", or_zero("n_new_lines"))
+
+
 def _numbered_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, stores, products = sales_inputs(spark, data_dir)
     totals = sales.store_day_totals(sales.daily_sales(lines, stores, products))

@@ -1,13 +1,20 @@
 WITH products_sold AS (
     SELECT branch_id, product_id, count(*) FILTER (qty <> 0) AS n_movements,
         sum(greatest(qty, 0)) AS qty_out, sum(greatest(-qty, 0)) AS qty_returned,
-        sum(qty * unit_cost) AS cost
+        sum(qty * unit_cost) AS cost, sum(greatest(-qty, 0) * unit_cost) AS value_returned
     FROM {{fifo_sales_cost}}
     GROUP BY ALL
-), shelves AS (
-    SELECT product_id, location_id, sum(qty) AS qty_there
+), laid_out AS (
+    SELECT *, sum(qty) OVER (PARTITION BY product_id, location_id ORDER BY stock_date, layer_id)
+        - qty AS qty_before
     FROM cost_layers
     WHERE qty > 0
+), shelves AS (
+    SELECT product_id, location_id, sum(qty) AS qty_there,
+        sum(least(qty, greatest(qty_out - qty_before, 0)) * unit_cost) AS value_taken
+    FROM laid_out
+    JOIN {{store_accounts}} USING (location_id)
+    JOIN products_sold USING (branch_id, product_id)
     GROUP BY ALL
 ), debts AS (
     SELECT branch_id, count(*) AS n_invoices, sum(round(invoice_total, 2)) AS receivable
@@ -18,7 +25,9 @@ SELECT branch_id, location_id, customer_id, n_invoices, receivable,
     sum(n_movements)::BIGINT AS n_movements, sum(qty_out) AS qty_out,
     sum(qty_returned) AS qty_returned, round(sum(cost), 6) AS cost_of_goods,
     sum(least(qty_out, coalesce(qty_there, 0))) AS layer_qty_used,
-    sum(qty_returned) AS layer_qty_added
+    sum(qty_returned) AS layer_qty_added,
+    round(sum(coalesce(value_taken, 0) - value_returned), 6) AS layer_value_lost,
+    round(sum(coalesce(value_taken, 0) - value_returned - cost), 6) AS cost_variance
 FROM debts
 JOIN {{store_accounts}} USING (branch_id)
 JOIN products_sold USING (branch_id)

@@ -23,13 +23,19 @@ def stream_workbook_inbox(
 
     A file that cannot be read is listed in ``unreadable_workbooks`` and stops nothing.
     """
+    return publish_batches(files, books, "inbox", _take_files, every)
+
+
+def stream_workbook_folder(
+    folder: str, kind: str, submitted_by: str | None, books: Books, every: str | None = None
+) -> StreamingQuery:
+    """``stream_workbook_inbox`` on the XLSX files that are moved into a folder, empty ones too."""
 
     def add_batch(run: Run, batch: DataFrame) -> None:
-        decoded = materialize(workbooks.scan_workbooks(batch))
-        run.append("sheet_rows", workbooks.readable_sheets(decoded).where(F.col("row_no") > 0))
-        run.append(UNREADABLE, workbooks.unreadable_files(decoded))
-        run.append(INBOX_CHECKS, check_skus(decoded, run.read("products")))
+        empty = workbooks.empty_workbook_files(books.spark, folder, kind, submitted_by)
+        _take_files(run, batch.unionByName(run.unseen(empty, UNREADABLE, ["file_name", "kind"])))
 
+    files = workbooks.watch_workbook_files(books.spark, folder, kind, submitted_by)
     return publish_batches(files, books, "inbox", add_batch, every)
 
 
@@ -47,3 +53,14 @@ def check_skus(decoded: DataFrame, products: DataFrame) -> DataFrame:
             F.count("product_id").alias("n_known"),
         )
     )
+
+
+def _take_files(run: Run, files: DataFrame) -> None:
+    decoded = materialize(workbooks.scan_workbooks(files))
+    readable = workbooks.readable_sheets(decoded)
+    filled = readable.where(F.col("row_no") > 0)
+    # A workbook without cells keeps its row 0, so that an import can give it a verdict.
+    blank = readable.where(F.col("row_no") == 0).join(filled, ["file_name", "kind"], "left_anti")
+    run.append("sheet_rows", filled.unionByName(blank))
+    run.append(UNREADABLE, workbooks.unreadable_files(decoded))
+    run.append(INBOX_CHECKS, check_skus(decoded, run.read("products")))

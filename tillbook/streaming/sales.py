@@ -4,13 +4,13 @@ None of these streams has a watermark. Tills come back online days late and old
 again, and a sale may never be dropped for that. What they must remember is kept in the books.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.config import Chain, PostingRules
 from tillbook.functions.money import total
-from tillbook.operators import orders, sales, staging
+from tillbook.operators import orders, sales
 from tillbook.operators.frames import stack
 from tillbook.operators.sales import SALES_COLUMNS, SALES_KEY, SALES_SUMS
 from tillbook.operators.stores import store_accounts
@@ -18,6 +18,7 @@ from tillbook.plans.ingest import stage_orders
 from tillbook.plans.posting import post_lines
 from tillbook.plans.staging import FLAGS
 from tillbook.sources.books import Books, Run
+from tillbook.sources.scratch import materialize
 from tillbook.streaming.batches import publish_batches
 
 DAILY_SALES = "daily_sales"
@@ -37,22 +38,23 @@ def stream_daily_sales(
     """Keep ``daily_sales`` up to date; lines loaded after their order's day go to ``late_lines``.
 
     The table holds the unrounded sums beside the amounts, so a day is rounded once however many
-    batches it takes.
+    batches it takes. A batch reads and rewrites only the days that it has sales for.
     """
 
     def add_batch(run: Run, batch: DataFrame) -> None:
         is_late = F.to_date("created_at") > F.to_date("order_date")
         run.append(LATE_LINES, batch.where(is_late))
         timely, stores = batch.where(~is_late), store_accounts(run.read("master_records"), chain)
-        sums = sales.daily_sums(timely, stores, run.read("products"))
+        sums = materialize(sales.daily_sums(timely, stores, run.read("products")))
+        days = sums.agg(F.collect_set("sales_date")).first()[0]
         if run.has(DAILY_SALES):
-            is_touched = F.col("sales_date").between(*_span(timely, F.to_date("order_date")))
-            sums = _added_to_stored(sums, run.read(DAILY_SALES).where(is_touched))
+            both = stack(sums, run.read_days(DAILY_SALES, days)).groupBy(*SALES_KEY)
+            sums = both.agg(*(total(name).alias(name) for name in SALES_SUMS))
         unrounded = (name for name in SALES_SUMS if name != "qty")
-        changed = sums.select(*SALES_KEY, *sales.rounded_amounts(), *unrounded)
-        run.upsert(DAILY_SALES, changed, SALES_KEY)
+        rows = sums.select(*SALES_KEY, *sales.rounded_amounts(), *unrounded)
+        run.replace_days(DAILY_SALES, rows, "sales_date", days)
 
-    return publish_batches(lines.select(*SALES_COLUMNS), books, "daily_sales", add_batch, every)
+    return publish_batches(lines, books, "daily_sales", add_batch, every)
 
 
 def stream_post_sales(
@@ -66,19 +68,9 @@ def stream_post_sales(
 
     def add_batch(run: Run, batch: DataFrame) -> None:
         if run.has(FLAGS):
-            flags = run.read(FLAGS).where(F.col("id").between(*_span(batch, F.col("id"))))
-            batch = staging.mark_synced(batch, flags)
+            days = batch.agg(F.collect_set(F.to_date("order_date"))).first()[0]
+            flags = run.read(FLAGS).where(F.col("sales_date").isin(days))
+            batch = batch.join(flags, "id", "left_anti")
         post_lines(run, batch, rules)
 
     return publish_batches(lines.select(*SALES_COLUMNS), books, "posting", add_batch, every)
-
-
-def _span(batch: DataFrame, value: Column) -> tuple:
-    """The batch's lowest and highest value, with which a scan can skip most of the history."""
-    return tuple(batch.agg(F.min(value), F.max(value)).first())
-
-
-def _added_to_stored(sums: DataFrame, stored: DataFrame) -> DataFrame:
-    both = stack(sums.withColumn("is_new", F.lit(True)), stored).groupBy(*SALES_KEY)
-    added = both.agg(F.max("is_new").alias("is_new"), *(total(n).alias(n) for n in SALES_SUMS))
-    return added.where("is_new")
