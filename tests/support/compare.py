@@ -3,11 +3,14 @@
 import csv
 from collections import Counter
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillbook import Books
+from tillbook.plans import feeds
 from tillbook.sources.schemas import SCHEMAS
 
 
@@ -27,6 +30,12 @@ def read_export(path: str) -> list[dict[str, str]]:
     return rows
 
 
+def read_bodies(outbox: Books) -> list[str]:
+    """The request bodies, in the order of their names, read from disk without Spark."""
+    files = values(feeds.body_files(outbox), "request", "path")
+    return [Path(unquote(urlparse(path).path)).read_text(encoding="utf-8") for _, path in files]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:

@@ -1,9 +1,7 @@
 import json
 from datetime import date
 
-import pytest
-
-from tests.support.compare import values
+from tests.support.compare import read_bodies, values
 from tests.support.tables import frame, sheet
 from tillbook.operators import requests
 from tillbook.plans import feeds
@@ -14,8 +12,7 @@ LINES = [[" a ", 'Tea "7"', "0"], ["b", None, "12,5"], ["c", " ", "2.50", None,
 
 
 def bodies(outbox):
-    queued = values(outbox.read(feeds.REQUESTS), "file_name", "batch_no", "body")
-    return [json.loads(body) for _, _, body in queued]
+    return [json.loads(body) for body in read_bodies(outbox)]
 
 
 def test_a_faulty_line_refuses_a_file_of_creations(spark, outbox):
@@ -32,7 +29,7 @@ def test_a_faulty_update_is_left_out_alone(spark, outbox):
     sheets = frame(spark, "sheet_rows", sheet("mixed", "pos_update", [], LINES))
     feeds.send_product_updates(sheets, outbox)
     assert not feeds.send_product_updates(sheets, outbox).published
-    (body,) = values(outbox.read(feeds.REQUESTS), "body")
+    (body,) = read_bodies(outbox)
     _, patch = json.loads(body)["products"]
     assert patch == {"sku": "c", "product_type": "Shop", "price": 2.5, **ALWAYS}
     assert '"price":2.5,' in body
@@ -87,19 +84,21 @@ def test_promotions_go_out_in_hundreds(spark, outbox):
         "end_date": "03/09/2024",
     }
     rejected = values(outbox.read(REJECTIONS), "verdict", "row_no")
-    assert rejected == [("bad_date", None), ("bad_date", 3)]
-
-
-@pytest.mark.parametrize("n_records", [1, 6, 7])
-def test_the_segments_of_a_long_body_join_into_one_request(spark, n_records):
-    places = range(1, n_records + 1)
-    rows = [("f", 10 * n, json.dumps({"n": n})) for n in places]
-    records = frame(spark, "file_name string, row_no int, record string", rows[::-1])
-    packed = requests.pack_requests(records, requests.CREATE_PRODUCTS, segment_size=3)
-    body = "".join(segment for _, segment in values(packed, "segment_no", "body"))
-    assert json.loads(body) == {"products": [{"n": n} for n in places]}
-    unpacked = requests.unpack_requests(packed, requests.CREATE_PRODUCTS, "n int")
-    assert values(unpacked, "row_no", "item_no", "n") == [(10 * n, n, n) for n in places]
+    assert rejected == [("bad_date", 3)]
+
+
+def test_a_file_of_any_length_is_one_body_of_valid_json(spark, outbox, set_conf):
+    set_conf({"spark.sql.files.maxRecordsPerFile": "50000"})
+    sizes = [1, 10_001, 300_000]
+    sheets = frame(spark, "file_name string, size int", list(zip("abc", sizes))).selectExpr(
+        "*", "'pos_create' as kind", "explode(sequence(size + 1, 2)) as row_no"
+    )
+    sheets = sheets.selectExpr("*", "array(string(row_no - 1)) as cells").repartition(5)
+    feeds.send_product_creations(sheets, outbox)
+    sent = [[int(record["sku"]) for record in body["products"]] for body in bodies(outbox)]
+    assert sent == [list(range(1, size + 1)) for size in sizes]
+    records = feeds.queued_records(outbox, requests.CREATE_PRODUCTS, "sku string")
+    assert records.where("sku = item_no and row_no = item_no + 1").count() == sum(sizes)
 
 
 def test_the_mirror_takes_each_file_once_and_carries_on(spark, make_books):

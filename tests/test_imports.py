@@ -1,11 +1,13 @@
 import json
 from datetime import datetime
 
-from tests.support.compare import values
+from tests.support.compare import read_bodies, values
 from tests.support.tables import frame, sheet, store
+from tests.support.xlsx import as_workbooks, workbook
 from tillbook.operators import forms
 from tillbook.plans import feeds, imports, reports
 from tillbook.plans.intake import IMPORT_LOG, REJECTIONS
+from tillbook.queries import imports as queries
 
 RUN_TIME = datetime(2024, 3, 10, 0, 30)
 MASTERS = {
@@ -32,8 +34,7 @@ def transfer(file_name, lines, by="boss"):
 
 
 def offending_rows(books):
-    rows = books.read(REJECTIONS).where("row_no is not null")
-    return values(rows, "file_name", "verdict", "row_no")
+    return values(books.read(REJECTIONS), "file_name", "verdict", "row_no")
 
 
 def test_purchases_are_imported_whole_and_once(spark, make_books):
@@ -72,7 +73,7 @@ def test_transfers_are_cut_numbered_and_dispatched_together(spark, make_books):
     books = make_books(**MASTERS, cost_layers=[(1, 1, 201, "2024-01-01", 5, 70)])
     sheets = transfer("waits", [["B", "", "1"]]) + transfer("foreign", [["A", "", "1"]], by="clerk")
     imports.import_transfers(frame(spark, "sheet_rows", sheets), books, RUN_TIME)
-    assert offending_rows(books) == [("foreign", "not_allowed", 2)]
+    assert offending_rows(books) == [("foreign", "not_allowed", forms.WHOLE_FILE)]
     assert not books.has("goods_delivery_heads")
 
     sheets = frame(spark, "sheet_rows", sheets + transfer("long", [["A", "", "2.5"]] * 601))
@@ -118,7 +119,7 @@ def test_products_get_a_family_a_unit_and_one_request(spark, make_books, outbox)
     assert units == [("RW1-3-1", 0), ("RW1-4-1", 0)]
 
     assert not imports.import_products(sheets, books, outbox, RUN_TIME).published
-    (body,) = values(outbox.read(feeds.REQUESTS), "body")
+    (body,) = read_bodies(outbox)
     records = json.loads(body)["products"]
     assert [(record["sku"], record["price"], len(record)) for record in records] == [
         ("N1", 0, 13),
@@ -140,3 +141,106 @@ def test_suppliers_are_added_unless_they_are_there(spark, make_books):
     assert values(books.read("master_records")) == before + added
     details = values(books.read("supplier_details"), "active", "tax_number", "phone", "created_by")
     assert details == [(True, "111.111.111.1-111.111", "", "boss")] * 2
+
+
+def test_files_of_two_kinds_with_one_name_are_both_sent(spark, make_books, outbox):
+    def named_alike(kind):
+        return frame(spark, "sheet_rows", sheet("f", kind, [], [["N", "Kite", "5", "local"]]))
+
+    feeds.send_product_creations(named_alike("pos_create"), outbox)
+    imports.import_products(named_alike("product"), make_books(**MASTERS), outbox, RUN_TIME)
+    assert [len(json.loads(body)["products"][0]) for body in read_bodies(outbox)] == [5, 13]
+
+
+def test_amounts_too_large_to_total_stop_no_other_file(spark, make_books):
+    huge = "899999999999"
+    taxed = ["2024-01-09", "ACME", "TOKOVA NORTH", huge, "idr"]
+    sheets = [
+        *purchase("good", [["A", "", "2", "1000"]]),
+        *purchase("missing", [["GONE", "", huge, huge]] * 200),
+        *sheet("vast", "purchase", taxed, [["A", "", huge, huge], ["B", "", huge, f"-{huge}"]]),
+    ]
+    books = make_books(**MASTERS, sheet_rows=sheets, workbooks=as_workbooks(sheets))
+    imports.import_purchases(books.read("sheet_rows"), books, RUN_TIME)
+    verdicts = [("good", "accepted"), ("missing", "missing_sku"), ("vast", "too_large")]
+    assert values(books.read(IMPORT_LOG), "file_name", "verdict") == verdicts
+    assert values(books.read("purchase_order_heads"), "grand_total") == [2220]
+
+    tables = spark, books.opening.folder
+    assert values(queries.workbook_purchase_import(*tables), "file_name", "verdict") == verdicts
+    assert values(queries.purchase_order_lines(*tables), "line_total") == [2220]
+    assert values(queries.supplier_monthly_spend(*tables), "n_orders") == [1]
+
+
+def test_only_a_retry_judges_rejected_files_again(spark, make_books):
+    sheets = purchase("a", [["NEW", "", "1", "1"]]) + purchase("b", [["A", "", "1", "1"]])
+    books = make_books(**MASTERS, sheet_rows=sheets)
+
+    def run(retry=False):
+        return imports.import_purchases(books.read("sheet_rows"), books, RUN_TIME, retry=retry)
+
+    run()
+    repair = books.begin()
+    repair.append("products", frame(spark, "products", [(3, "NEW")]))
+    repair.publish()
+    assert [run().published, run(True).published, run(True).published] == [False, True, False]
+    heads = values(books.read("purchase_order_heads"), "trans_num", "file_name")
+    assert heads == [("TRPO24010000001", "b"), ("TRPO24010000002", "a")]
+    log = values(books.read(IMPORT_LOG), "file_name", "run_no", "verdict")
+    assert log == [("a", 1, "missing_sku"), ("a", 3, "accepted"), ("b", 1, "accepted")]
+
+
+def test_a_check_lists_just_the_rows_behind_each_verdict(spark, make_tables):
+    sound, misrouted = ["A", "", "1", "1"], ["2024-01-09", "TOKOVA NORTH", "MOON", "SHOP", "SHOP"]
+    sheets = [
+        *purchase("fine", [sound]),
+        *purchase("gaps", [[" x ", "", "1", "1"], ["A", "", "?"], [None, "nameless"]]),
+        *purchase("numbers", [sound, ["b", "", "1"]]),
+        *purchase("undated", [sound])[1:],
+        *sheet("route", "transfer", misrouted, [sound]),
+        *transfer("foreign", [sound], by="clerk"),
+        *sheet("tills", "pos_create", [], [["p", "", "?"], [None, "nameless"]]),
+        *sheet("twice", "product", [], [["n", "Kite"], ["N", "Kite"], ["n"]]),
+        *sheet("weekday", "promotion", ["", "", "2024-03-01", "", "", "someday"], []),
+    ]
+    # The second workbook is deliberately broken, made up for the test.
+    files = [("blank", "transfer", "boss", workbook("")), ("broken", "supplier", None, b"PK")]
+    folder = make_tables(**MASTERS, sheet_rows=sheets, workbooks=files).folder
+    found = values(queries.import_rejections(spark, folder))
+    assert [row[0] for row in found] == ["sheet_rows"] * 11 + ["workbooks"] * 3
+    assert [row[1:] for row in found] == [
+        ("foreign", "transfer", 0, "not_allowed", None),
+        ("gaps", "purchase", 7, "missing_sku", "X"),
+        ("gaps", "purchase", 9, "missing_sku", ""),
+        ("numbers", "purchase", 8, "bad_number", "B"),
+        ("route", "transfer", 3, "unknown_destination", None),
+        ("route", "transfer", 5, "unknown_destination", None),
+        ("tills", "pos_create", 3, "blank_sku", ""),
+        ("twice", "product", 2, "duplicate_sku", "N"),
+        ("twice", "product", 3, "duplicate_sku", "N"),
+        ("undated", "purchase", 1, "bad_date", None),
+        ("weekday", "promotion", 6, "bad_weekday", None),
+        ("blank", "transfer", 2, "unknown_source", None),
+        ("blank", "transfer", 4, "unknown_source", None),
+        ("broken", "supplier", 0, "unreadable", None),
+    ]
+
+
+def test_a_mixed_folder_imports_its_products_first(spark, make_tables):
+    sheets = [
+        *purchase("1", [["new", "", "2", "7"]]),
+        *transfer("2", [["NEW", "", "3"]]),
+        *sheet("3", "promotion", ["", "", "2024-03-01", "", "", "", ""], [["new", "", "4", "6"]]),
+        *sheet("4", "product", [], [["new", "Kite", "9", "local"]]),
+        *sheet("5", "promotion", ["", "", "2024-03-01"], []),
+    ]
+    files = [*as_workbooks(sheets), ("6", "product", "boss", b"")]
+    folder = make_tables(**MASTERS, workbooks=files).folder
+    assert values(queries.workbook_folder_import_job(spark, folder)) == [
+        ("1", 7, "purchase", "accepted", "TRPO24010000001", 3, 2, 7),
+        ("2", 7, "transfer", "accepted", "TRPT24030000001", 3, 3, None),
+        ("3", 9, "promotion", "accepted", "0311-new", None, 4, 6),
+        ("4", 2, "product", "accepted", "RW1-3-1", 3, None, 9),
+        ("5", 0, "promotion", "accepted", None, None, None, None),
+        ("6", 0, "product", "unreadable", None, None, None, None),
+    ]

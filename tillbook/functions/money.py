@@ -64,5 +64,5 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
 
 
 def plus_percent(amount: Column, percent: Column) -> Column:
-    """The amount raised by ``percent``, rounded once to six places."""
-    return rounded(amount * (percent * F.lit(Decimal("0.01")) + 1), 6)
+    """The amount raised by ``percent``, rounded once to six places; null if that is too large."""
+    return rounded(F.try_multiply(amount, percent * F.lit(Decimal("0.01")) + 1), 6)

@@ -17,6 +17,10 @@ from tillbook.operators.masters import ids_by_sku, master_list
 
 ACCEPTED = "accepted"
 
+# The row number that stands for a file as a whole, and the verdicts that no one row is behind.
+WHOLE_FILE = 0
+_WHOLE_FILE_VERDICTS = ("not_allowed", "no_lines")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -93,9 +97,9 @@ def with_product_ids(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(keyed, ids_by_sku(products), "sku_key").drop("sku_key")
 
 
-def mark_duplicates(lines: DataFrame, column: str) -> DataFrame:
-    """Add ``is_duplicate``: whether another line of the file has the same non-null ``column``."""
-    key = ("file_name", column)
+def mark_duplicates(lines: DataFrame, *columns: str) -> DataFrame:
+    """Add ``is_duplicate``: whether another line of the file has the same non-null ``columns``."""
+    key = ("file_name", *columns)
     repeated = lines.groupBy(*key).count().where(F.col("count") > 1)
     marked = lookup(lines, repeated, key)
     return marked.withColumn("is_duplicate", F.isnotnull("count")).drop("count")
@@ -115,7 +119,7 @@ def sku_findings(sheets: DataFrame, products: DataFrame) -> DataFrame:
         F.when((kind != TRANSFER.kind) & F.col("is_duplicate"), "duplicate"),
         F.when((kind == PRODUCT.kind) & is_known, "exists"),
     )
-    checked = with_product_ids(mark_duplicates(lines, "sku"), products)
+    checked = with_product_ids(mark_duplicates(lines, "kind", "sku"), products)
     return checked.select(
         "file_name",
         "row_no",
@@ -178,13 +182,27 @@ def suspect_rows(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
 
 
 def header_rows(sheets: DataFrame, layout: Layout) -> DataFrame:
-    """The sheet rows of the headers, each with the name of its ``field`` and its ``value``."""
-    rows = of_kind(sheets, layout).where(F.col("row_no").between(1, len(layout.header_fields)))
-    field = F.get(F.lit(list(layout.header_fields)), F.col("row_no") - 1)
-    return rows.withColumns({"field": field, "value": cell(1)})
+    """The sheet rows of the headers."""
+    return of_kind(sheets, layout).where(F.col("row_no").between(1, len(layout.header_fields)))
+
+
+def header_suspects(
+    sheets: DataFrame, files: DataFrame, layout: Layout, fields: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """For each file, the rows of the ``fields`` that its verdict is about, even absent ones."""
+    row_nos = (
+        F.when(F.col("verdict") == verdict, layout.header_fields.index(field) + 1)
+        for verdict in fields
+        for field in fields[verdict]
+    )
+    row_no = F.explode(F.array_compact(F.array(*row_nos))).alias("row_no")
+    cells = header_rows(sheets, layout).select("file_name", "row_no", "cells")
+    return files.select("file_name", "verdict", row_no).join(cells, ["file_name", "row_no"], "left")
 
 
-def rejections(forms: DataFrame, suspects: Sequence[DataFrame]) -> DataFrame:
-    """A row without ``row_no`` per rejected file, and the ``suspects`` behind its verdict."""
-    rejected = forms.where(F.col("verdict") != ACCEPTED).select("file_name", "verdict")
-    return stack(rejected, lookup(stack(*suspects), rejected, rejected.columns, "left_semi"))
+def rejections(files: DataFrame, suspects: Sequence[DataFrame]) -> DataFrame:
+    """The ``suspects`` behind each rejected file's verdict, or else its row ``WHOLE_FILE``."""
+    rejected = files.where(F.col("verdict") != ACCEPTED).select("file_name", "verdict")
+    whole = rejected.where(F.col("verdict").isin(*_WHOLE_FILE_VERDICTS))
+    rows = lookup(stack(*suspects), rejected, rejected.columns, "left_semi")
+    return stack(whole.withColumn("row_no", F.lit(WHOLE_FILE)), rows)

@@ -63,7 +63,8 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 def refused_files(lines: DataFrame, layout: Layout) -> DataFrame:
     """The files that send nothing: a faulty line stops all its creations, but no other update."""
     fatal = faulty_lines(lines).where(F.lit(layout == POS_CREATE))
-    return fatal.groupBy("file_name").agg(F.min_by("verdict", "row_no").alias("verdict"))
+    gravest = F.max_by("verdict", F.col("verdict") == "blank_sku")
+    return fatal.groupBy("file_name").agg(gravest.alias("verdict"))
 
 
 def sendable_lines(lines: DataFrame, refused: DataFrame) -> DataFrame:

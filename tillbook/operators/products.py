@@ -17,7 +17,6 @@ from tillbook.operators.forms import ACCEPTED, PRODUCT
 from tillbook.operators.frames import lookup
 from tillbook.operators.masters import master_list
 from tillbook.operators.ordering import highest_id, number_rows
-from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import conform
 
 # The barcode of a product's standard unit, from the product's id.
@@ -93,14 +92,12 @@ def check_product_forms(
         },
         ACCEPTED,
     )
-    judged_alone = materialize(
-        forms.with_permission(headers, PRODUCT, masters, admins).select(
-            "file_name",
-            "submitter",
-            or_zero("n_usable").alias("n_usable"),
-            or_zero("n_skipped").alias("n_skipped"),
-            verdict.alias("verdict"),
-        )
+    judged_alone = forms.with_permission(headers, PRODUCT, masters, admins).select(
+        "file_name",
+        "submitter",
+        or_zero("n_usable").alias("n_usable"),
+        or_zero("n_skipped").alias("n_skipped"),
+        verdict.alias("verdict"),
     )
     too_late = (
         _claims(proposed, forms.accepted(judged_alone))

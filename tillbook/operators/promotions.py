@@ -13,7 +13,7 @@ from tillbook.functions.text import comma_pieces, or_empty, trimmed
 from tillbook.functions.times import ENGLISH_DAY_NAMES, LOCAL_DAY_NAMES, cell_date
 from tillbook.operators import forms
 from tillbook.operators.forms import ACCEPTED, PROMOTION
-from tillbook.operators.frames import lookup, compute_once
+from tillbook.operators.frames import compute_once, lookup
 
 # All that a promotion record can hold.
 RECORD_SCHEMA = f"""
@@ -64,10 +64,10 @@ def promo_schedule(sheets: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def campaign_suspects(sheets: DataFrame) -> list[DataFrame]:
-    """The sheet rows that would be behind each verdict; see ``forms.rejections``."""
-    faults = {"bad_date": F.col("field") == "dates", "bad_weekday": F.col("field") == "weekdays"}
-    return [forms.suspect_rows(forms.header_rows(sheets, PROMOTION), faults)]
+def campaign_rejections(sheets: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The header row behind each rejected campaign's verdict."""
+    fields = {"bad_date": ["dates"], "bad_weekday": ["weekdays"]}
+    return forms.header_suspects(sheets, campaigns, PROMOTION, fields)
 
 
 def promotions(

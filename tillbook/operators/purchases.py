@@ -25,6 +25,11 @@ from tillbook.operators.frames import lookup, stack
 from tillbook.operators.masters import ids_by_name
 from tillbook.operators.ordering import number_within
 
+TOO_LARGE = "too_large"
+
+# The most that one order may come to in the home currency for its spend to be summed exactly.
+_LARGEST_SPEND = 9e24
+
 
 def purchase_headers(sheets: DataFrame) -> DataFrame:
     """The typed header of each purchase form. A blank VAT is 0, an unreadable one null."""
@@ -46,14 +51,19 @@ def purchase_lines(sheets: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def check_purchase_forms(sheets: DataFrame, lines: DataFrame, masters: DataFrame) -> DataFrame:
-    """One row per form with its ids, totals and ``verdict``. The sheet's own totals are ignored."""
+    """One row per form with its ids, totals and ``verdict``. The sheet's own totals are ignored.
+
+    No form can fail the job: ``grand_total`` is null if it or a line's total is too large to hold.
+    """
+    amount = F.col("qty") * F.col("price")
     sums = lines.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
         F.count("product_id").alias("n_known"),
         F.count_distinct("product_id").alias("n_products"),
         F.bool_or(_has_bad_number()).alias("has_bad_number"),
         total("qty").alias("total_qty"),
-        F.sum(F.col("qty") * F.col("price")).alias("net"),
+        F.try_sum(amount).alias("net"),
+        F.try_sum(F.abs(amount)).alias("volume"),
     )
     resolved = purchase_headers(sheets).join(sums, "file_name", "left")
     for kind in ("supplier", "branch"):
@@ -70,6 +80,8 @@ def check_purchase_forms(sheets: DataFrame, lines: DataFrame, masters: DataFrame
         },
         ACCEPTED,
     )
+    # The sum of the magnitudes bounds every line and partial sum, in whatever order they come.
+    fits = plus_percent(F.col("volume"), F.col("vat_pct")).isNotNull()
     return resolved.select(
         "file_name",
         "submitter",
@@ -81,28 +93,34 @@ def check_purchase_forms(sheets: DataFrame, lines: DataFrame, masters: DataFrame
         or_zero("n_lines").alias("n_lines"),
         "total_qty",
         rounded("net", 6).alias("net_total"),
-        plus_percent(F.col("net"), F.col("vat_pct")).alias("grand_total"),
+        F.when(fits, plus_percent(F.col("net"), F.col("vat_pct"))).alias("grand_total"),
         verdict.alias("verdict"),
     )
 
 
-def purchase_suspects(sheets: DataFrame, lines: DataFrame) -> list[DataFrame]:
+def refuse_oversized(checked: DataFrame) -> DataFrame:
+    """Give the verdict ``too_large`` to accepted forms whose totals no document can hold."""
+    oversized = (F.col("verdict") == ACCEPTED) & F.isnull("grand_total")
+    return checked.withColumn("verdict", F.when(oversized, TOO_LARGE).otherwise(F.col("verdict")))
+
+
+def purchase_suspects(sheets: DataFrame, checked: DataFrame, lines: DataFrame) -> list[DataFrame]:
     """The sheet rows that would be behind each verdict; see ``forms.rejections``."""
-    field = F.col("field")
     line_faults = {
         "missing_sku": F.isnull("product_id"),
         "duplicate_sku": F.col("is_duplicate"),
         "bad_number": _has_bad_number(),
     }
-    header_faults = {
-        "unknown_branch": field == "branch",
-        "unknown_supplier": field == "supplier",
-        "bad_number": (field == "vat") & _vat_pct("value").isNull(),
-        "bad_date": field == "date",
+    fields = {
+        "unknown_branch": ["branch"],
+        "unknown_supplier": ["supplier"],
+        "bad_number": ["vat"],
+        "bad_date": ["date"],
     }
+    faulty_headers = checked.where((F.col("verdict") != "bad_number") | F.isnull("vat_pct"))
     return [
         forms.suspect_rows(forms.mark_duplicates(lines, "product_id"), line_faults),
-        forms.suspect_rows(forms.header_rows(sheets, PURCHASE), header_faults),
+        forms.header_suspects(sheets, faulty_headers, PURCHASE, fields),
     ]
 
 
@@ -180,14 +198,20 @@ def purchase_order_details(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def monthly_spend(orders: DataFrame) -> DataFrame:
-    """What was ordered from each supplier each month in the home currency, and the rank of it."""
+    """What was ordered from each supplier each month in the home currency, and the rank of it.
+
+    A spend too large to hold is null, and ranks first.
+    """
+    rate, amount = F.col("rate"), F.col("grand_total")
+    fits = F.greatest(F.abs(rate), F.lit(1.0)) * F.abs(amount) < _LARGEST_SPEND
+    exact_spend = rounded(F.try_sum(F.when(fits, exact_product(rate, amount))), 2)
     spend = orders.groupBy("supplier_id", month_start("po_date").alias("month_start")).agg(
         F.count("*").alias("n_orders"),
-        F.count_if(F.col("rate") == 0).alias("n_without_rate"),
-        rounded(F.sum(exact_product(F.col("rate"), F.col("grand_total"))), 2).alias("spend_idr"),
+        F.count_if(rate == 0).alias("n_without_rate"),
+        F.when(F.bool_and(fits), exact_spend).alias("spend_idr"),
     )
     # A month has at most one row per supplier in the master.
-    among_suppliers = Window.partitionBy("month_start").orderBy(F.desc("spend_idr"))
+    among_suppliers = Window.partitionBy("month_start").orderBy(F.desc_nulls_first("spend_idr"))
     return spend.withColumn("spend_rank", F.rank().over(among_suppliers))
 
 

@@ -1,8 +1,7 @@
-"""Request bodies for the point-of-sale service, packed from JSON records and unpacked again.
+"""Request bodies for the point-of-sale service, as lines of text, and their records read back.
 
-A body is stored as one row. Only a body of more than ``RECORDS_PER_SEGMENT`` records takes several,
-so that no task has to hold it whole: the sender streams their ``body`` texts one after another, by
-``segment_no``, as a single request.
+A body is one JSON document whatever its size: a line that opens it, a line per record, and a line
+that closes it. The lines stream into the body's file, so that no cell ever holds all its records.
 """
 
 from dataclasses import dataclass
@@ -10,10 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.frames import lookup
 from tillbook.operators.ordering import chunk_no, number_within
 
-RECORDS_PER_SEGMENT = 10_000
+_LAST_PLACE = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -31,62 +29,54 @@ UPDATE_PRODUCTS = Endpoint("update_products", '{"products":[', "]}")
 CREATE_PROMOTIONS = Endpoint("create_promotions", "[", "]", batch_size=100)
 
 
-def pack_requests(
-    records: DataFrame, endpoint: Endpoint, segment_size: int = RECORDS_PER_SEGMENT
-) -> DataFrame:
-    """Pack each file's ``record`` texts, in ``row_no`` order, into bodies that no files share.
+def place_records(records: DataFrame, kind: str, endpoint: Endpoint) -> DataFrame:
+    """Give each file's ``record`` texts, in ``row_no`` order, a ``request`` and an ``item_no``.
 
-    ``row_nos`` lists the sheet row of each record, to trace the service's answers back.
+    Files never share a request. Its name, which is safe in a path, starts with the endpoint's.
     """
-    size = endpoint.batch_size or segment_size
-    in_order = F.sort_array(F.collect_list(F.struct("row_no", "record")))
-    chunks = (
-        number_within(records, ["file_name"], ["row_no"], "place")
-        .groupBy("file_name", chunk_no(F.col("place"), size).alias("chunk_no"))
-        .agg(in_order.alias("items"))
-    )
-    one = F.lit(1)
-    if endpoint.batch_size:
-        layout = {"batch_no": F.col("chunk_no"), "segment_no": one, "n_segments": one}
-    else:
-        sizes = records.groupBy("file_name").agg(chunk_no(F.count("*"), size).alias("n_segments"))
-        chunks = lookup(chunks, sizes, "file_name")
-        layout = {"batch_no": one, "segment_no": F.col("chunk_no")}
-    segment_no = F.col("segment_no")
-    body = F.concat(
-        F.when(segment_no == 1, endpoint.opening).otherwise(","),
-        F.concat_ws(",", "items.record"),
-        F.when(segment_no == F.col("n_segments"), endpoint.closing).otherwise(""),
-    )
-    return chunks.withColumns(layout).select(
+    place, size = F.col("place"), endpoint.batch_size
+    batch_no = chunk_no(place, size) if size else F.lit(1)
+    readable = F.substring(F.regexp_replace("file_name", "[^A-Za-z0-9.]+", "_"), 1, 60)
+    unique = F.substring(F.sha2("file_name", 256), 1, 24)
+    name = F.format_string(f"{endpoint.name}-{kind}-%s-%s-%06d", readable, unique, batch_no)
+    return number_within(records, ["file_name"], ["row_no"], "place").select(
         F.lit(endpoint.name).alias("endpoint"),
+        name.alias("request"),
+        ((place - 1) % size + 1 if size else place).cast("int").alias("item_no"),
+        F.lit(kind).alias("kind"),
         "file_name",
-        "batch_no",
-        "segment_no",
-        "n_segments",
-        ((segment_no - 1) * size + 1).alias("first_item_no"),
-        F.col("items.row_no").alias("row_nos"),
-        body.alias("body"),
+        "row_no",
+        batch_no.alias("batch_no"),
+        "record",
     )
 
 
-def unpack_requests(requests: DataFrame, endpoint: Endpoint, record_schema: str) -> DataFrame:
-    """The records as the service will see them: a row each, with ``item_no`` and ``n_keys``."""
-    segment_no, body = F.col("segment_no"), F.col("body")
-    n_before = F.when(segment_no == 1, len(endpoint.opening)).otherwise(1)
-    n_after = F.when(segment_no == F.col("n_segments"), len(endpoint.closing)).otherwise(0)
-    records = body.substr(n_before + 1, F.length(body) - n_before - n_after)
-    array = F.concat(F.lit("["), records, F.lit("]"))
-    items = F.arrays_zip(
-        F.col("row_nos").alias("row_no"),
-        F.from_json(array, f"array<struct<{record_schema}>>").alias("record"),
-        F.from_json(array, "array<map<string,string>>").alias("keys"),
+def body_lines(placed: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """The ``line`` texts of all bodies, those of each together in one partition and in order."""
+    item_no = F.col("item_no")
+    lines = F.stack(
+        F.lit(3),
+        *(F.lit(0), F.when(item_no == 1, endpoint.opening)),
+        *(item_no, F.concat(F.when(item_no == 1, " ").otherwise(","), "record")),
+        *(F.lit(_LAST_PLACE), F.when(item_no == 1, endpoint.closing)),
     )
-    return requests.select("*", F.posexplode(items).alias("index", "entry")).select(
-        "file_name",
-        "entry.row_no",
-        "batch_no",
-        (F.col("first_item_no") + F.col("index")).alias("item_no"),
-        "entry.record.*",
-        F.size("entry.keys").alias("n_keys"),
+    rows = placed.select("request", lines.alias("place", "line")).where(F.isnotnull("line"))
+    # Left to itself, Spark would write thousands of small bodies from a single task.
+    writers = placed.sparkSession.sparkContext.defaultParallelism
+    rows = rows.repartition(writers, "request")
+    return rows.sortWithinPartitions("request", "place").drop("place")
+
+
+def read_records(lines: DataFrame, items: DataFrame, record_schema: str) -> DataFrame:
+    """The records as they stand in stored bodies, with ``n_keys`` and the columns of ``items``."""
+    position = F.struct(F.input_file_block_start(), F.monotonically_increasing_id())
+    records = lines.select("request", "line", position.alias("position"))
+    records = records.where(F.col("line").rlike("^[ ,]"))
+    records = number_within(records, ["request"], ["position"], "item_no")
+    record = F.substr("line", F.lit(2))
+    parsed = items.join(records, ["request", "item_no"]).select(
+        *items.columns,
+        F.from_json(record, record_schema).alias("fields"),
+        F.size(F.json_object_keys(record)).alias("n_keys"),
     )
+    return parsed.select("*", "fields.*").drop("fields")

@@ -27,7 +27,7 @@ def requested_suppliers(sheets: DataFrame, masters: DataFrame) -> DataFrame:
         F.count("*").alias("n_requests"),
         F.min(F.struct("file_name", "row_no")).alias("first_request"),
     )
-    matched = lookup(requests, ids_by_name(masters, "supplier"), "supplier_key")
+    matched = requests.join(ids_by_name(masters, "supplier"), "supplier_key", "left")
     new_names_first = ["is_known", "first_request"]
     counted = number_rows(
         matched.withColumn("is_known", F.isnotnull("supplier_id")), new_names_first, "turn"

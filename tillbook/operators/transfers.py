@@ -17,7 +17,6 @@ from tillbook.operators.forms import ACCEPTED, TRANSFER
 from tillbook.operators.frames import lookup
 from tillbook.operators.masters import master_list, warehouses
 from tillbook.operators.ordering import chunk_no, number_rows
-from tillbook.sources.scratch import materialize
 
 LINES_PER_TRANSFER = 300
 
@@ -89,39 +88,42 @@ def check_transfer_forms(sheets: DataFrame, lines: DataFrame, masters: DataFrame
     )
 
 
-def transfer_suspects(sheets: DataFrame, lines: DataFrame) -> list[DataFrame]:
+def transfer_suspects(sheets: DataFrame, checked: DataFrame, lines: DataFrame) -> list[DataFrame]:
     """The sheet rows that would be behind each verdict; see ``forms.rejections``."""
-    field = F.col("field")
-    header_faults = {
-        "not_allowed": field == "origin_branch",
-        "unknown_source": field.startswith("origin"),
-        "unknown_destination": field.startswith("destination"),
-        "bad_date": field == "date",
+    fields = {
+        "unknown_source": ["origin_branch", "origin_warehouse"],
+        "unknown_destination": ["destination_branch", "destination_warehouse"],
+        "bad_date": ["date"],
     }
     return [
         forms.suspect_rows(lines, _line_faults()),
-        forms.suspect_rows(forms.header_rows(sheets, TRANSFER), header_faults),
+        forms.header_suspects(sheets, checked, TRANSFER, fields),
     ]
 
 
+def count_accepted_lines(checked: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of the accepted forms, with their origin as ``location_id`` and their ``turn``.
+
+    All lines are counted in one distributed sort. A line's place in its file is then its distance
+    from the file's first line, so not even the longest file is sorted by one task.
+    """
+    origins = forms.accepted(checked).selectExpr("file_name", "origin_location_id as location_id")
+    wanted = lookup(lines.drop("cells"), origins, "file_name", "inner")
+    return number_rows(wanted, ["file_name", "row_no"], "turn")
+
+
 def transfer_documents(
     checked: DataFrame,
-    lines: DataFrame,
+    counted: DataFrame,
     register: DataFrame,
     last_line_id: Column,
     run_time: datetime,
 ) -> Document:
     """Cut the accepted forms into transfers of ``LINES_PER_TRANSFER``, numbered in the run's month.
 
-    All lines are counted in one distributed sort. A line's place in its file is then its distance
-    from the file's first line, so not even the longest file is sorted by one task. Heads and
-    details keep their ``turn``, their place from 1 among those of this import.
+    Heads and details keep their ``turn``, their place from 1 among those of this import.
     """
     files = forms.accepted(checked).drop("n_lines", "verdict")
-    wanted = lookup(lines, files, "file_name", "left_semi")
-    counted = number_rows(
-        wanted.select("file_name", "row_no", "product_id", "qty"), ["file_name", "row_no"], "turn"
-    )
     parts = _numbered_parts(counted, files, register, run_time)
     heads = parts.select(
         "trans_num",
@@ -138,7 +140,11 @@ def transfer_documents(
 
 
 def transfer_goods_deliveries(
-    transfers: Document, layers: DataFrame, register: DataFrame, last_detail_id: Column
+    transfers: Document,
+    counted: DataFrame,
+    layers: DataFrame,
+    register: DataFrame,
+    last_detail_id: Column,
 ) -> Document:
     """A goods delivery per transfer, costed at its origin. Nothing is received yet."""
     numbered = numbering.next_document_numbers(
@@ -159,11 +165,10 @@ def transfer_goods_deliveries(
         F.col("trans_num").alias("ref_num"),
         F.col("line_id").alias("ref_detail_id"),
         "line_no",
-        "product_id",
-        "qty",
+        "turn",
     )
-    demand = lines.join(heads.select("ref_num", "trans_num", "location_id"), "ref_num")
-    costed = fifo_transfer_cost(materialize(demand), layers)
+    costs = fifo_transfer_cost(counted.select("turn", "product_id", "location_id", "qty"), layers)
+    costed = lines.join(heads.select("ref_num", "trans_num"), "ref_num").join(costs, "turn")
     return Document(heads, documents.goods_delivery_details(costed, received_qty=F.lit(0)))
 
 

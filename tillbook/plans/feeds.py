@@ -1,7 +1,8 @@
 """Requests for the point-of-sale service, left in an outbox for a sender to post.
 
-The outbox is a ``Books`` folder. Its ``requests`` table is JSON lines, a body to a line; see
-``operators.requests``. It logs the files it has taken up, so each body is there once.
+The outbox is a ``Books`` folder. Its ``requests`` table holds each body as one file of JSON, and
+``request_items`` tells which sheet row each record came from. The outbox logs the files that it has
+taken up, by name and kind, so each body is there once.
 """
 
 from datetime import date
@@ -9,14 +10,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators import forms, product_feed, promotions, requests
-from tillbook.operators.forms import POS_CREATE, POS_UPDATE, Layout
+from tillbook.operators import product_feed, promotions, requests
+from tillbook.operators.forms import POS_CREATE, POS_UPDATE, PRODUCT, PROMOTION, Layout
 from tillbook.operators.requests import Endpoint
 from tillbook.plans.intake import Intake
 from tillbook.sources.books import Books, Receipt, Run
 from tillbook.sources.scratch import materialize
+from tillbook.sources.tables import TableSource
 
 REQUESTS = "requests"
+REQUEST_ITEMS = "request_items"
 MIRROR = "pos_catalog"
 IGNORED_RECORDS = "pos_catalog_ignored"
 
@@ -34,26 +37,42 @@ def send_product_updates(sheets: DataFrame, outbox: Books) -> Receipt:
 def send_imported_products(books: Books, outbox: Books) -> Receipt:
     """Queue a body of full records for each imported product file that has none yet."""
     with outbox.begin() as run:
-        imported = books.read("imported_products")
-        unsent = run.unseen(imported, REQUESTS, ["file_name"])
-        _queue(run, unsent, product_feed.full_record(), requests.CREATE_PRODUCTS)
+        imported = books.read("imported_products").withColumn("kind", F.lit(PRODUCT.kind))
+        unsent = run.unseen(imported, REQUEST_ITEMS, ["file_name", "kind"])
+        _queue(run, unsent, PRODUCT, product_feed.full_record(), requests.CREATE_PRODUCTS)
         return run.publish()
 
 
 def send_promotions(
-    sheets: DataFrame, outbox: Books, run_date: date, title_prefix: str | None = None
+    sheets: DataFrame,
+    outbox: Books,
+    run_date: date,
+    title_prefix: str | None = None,
+    *,
+    retry: bool = False,
 ) -> Receipt:
     """Queue the promotions of the accepted campaigns, at most a hundred to a body."""
     with outbox.begin() as run:
-        intake = Intake(run, sheets, forms.PROMOTION)
+        intake = Intake(run, sheets, PROMOTION, retry)
         campaigns = materialize(promotions.promo_schedule(intake.sheets, run_date))
-        suspects = promotions.campaign_suspects(intake.sheets)
-        intake.record(campaigns, forms.rejections(campaigns, suspects))
+        intake.record(campaigns, promotions.campaign_rejections(intake.sheets, campaigns))
         promoted = promotions.promotions(intake.sheets, campaigns, run_date, title_prefix)
-        _queue(run, promoted, promotions.promotion_record(), requests.CREATE_PROMOTIONS)
+        _queue(run, promoted, PROMOTION, promotions.promotion_record(), requests.CREATE_PROMOTIONS)
         return run.publish()
 
 
+def body_files(outbox: TableSource) -> DataFrame:
+    """What a sender has to post: each ``request``, its ``endpoint``, and its body's ``path``."""
+    files = outbox.read(REQUESTS).select("request", F.input_file_name().alias("path")).distinct()
+    return files.withColumn("endpoint", F.substring_index("request", "-", 1))
+
+
+def queued_records(outbox: TableSource, endpoint: Endpoint, record_schema: str) -> DataFrame:
+    """The records for an endpoint as its stored bodies have them, each with its sheet row."""
+    lines = outbox.read(REQUESTS).where(F.col("request").startswith(f"{endpoint.name}-"))
+    return requests.read_records(lines, outbox.read(REQUEST_ITEMS), record_schema)
+
+
 def mirror_catalog(sheets: DataFrame, books: Books) -> Receipt:
     """Merge creation and update sheets, by file name, into the mirror of the tills' catalogue.
 
@@ -80,7 +99,7 @@ def _send_product_sheets(
 ) -> Receipt:
     with outbox.begin() as run:
         lines = _take_product_sheets(run, sheets, layout)
-        _queue(run, lines, product_feed.sparse_record(), endpoint)
+        _queue(run, lines, layout, product_feed.sparse_record(), endpoint)
         return run.publish()
 
 
@@ -93,6 +112,8 @@ def _take_product_sheets(run: Run, sheets: DataFrame, layout: Layout) -> DataFra
     return product_feed.sendable_lines(lines, refused)
 
 
-def _queue(run: Run, lines: DataFrame, record: Column, endpoint: Endpoint) -> None:
+def _queue(run: Run, lines: DataFrame, layout: Layout, record: Column, endpoint: Endpoint) -> None:
     records = lines.select("file_name", "row_no", record.alias("record"))
-    run.append(REQUESTS, requests.pack_requests(records, endpoint), file_format="json")
+    placed = requests.place_records(records, layout.kind, endpoint)
+    run.append(REQUEST_ITEMS, placed.drop("record"))
+    run.append(REQUESTS, requests.body_lines(placed, endpoint), ["request"], "text")

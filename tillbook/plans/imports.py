@@ -12,27 +12,28 @@ from pyspark.sql import functions as F
 from tillbook.config import PRODUCT_ADMINS
 from tillbook.operators import forms, products, purchases, suppliers, transfers
 from tillbook.operators.documents import Document
-from tillbook.operators.frames import stack
 from tillbook.operators.ordering import highest_id
-from tillbook.plans.feeds import send_imported_products
-from tillbook.plans.filing import add_documents, last_detail_id
+from tillbook.plans import checking
+from tillbook.plans.feeds import send_imported_products, send_promotions
+from tillbook.plans.filing import add_documents, reserve_detail_ids
 from tillbook.plans.intake import Intake
 from tillbook.sources.books import Books, Receipt
-from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import conform
 
+MIXED_KINDS = ("product", "purchase", "transfer", "promotion")
 SUPPLIER_REQUESTS = "supplier_requests"
 
 
-def import_purchases(sheets: DataFrame, books: Books, run_time: datetime) -> Receipt:
+def import_purchases(
+    sheets: DataFrame, books: Books, run_time: datetime, *, retry: bool = False
+) -> Receipt:
     """Turn purchase forms into numbered purchase orders with totals and exchange rates."""
     with books.begin() as run:
-        intake = Intake(run, sheets, forms.PURCHASE)
-        sheets, masters = intake.sheets, run.read("master_records")
-        lines = materialize(purchases.purchase_lines(sheets, run.read("products")))
-        checked = materialize(purchases.check_purchase_forms(sheets, lines, masters))
-        suspects = purchases.purchase_suspects(sheets, lines)
-        intake.record(checked, forms.rejections(checked, suspects))
+        intake = Intake(run, sheets, forms.PURCHASE, retry)
+        checked, lines, rejections = checking.judge_purchases(intake.sheets, run)
+        checked = purchases.refuse_oversized(checked)
+        oversized = checked.where(F.col("verdict") == purchases.TOO_LARGE)
+        intake.record(checked, rejections, oversized.withColumn("row_no", F.lit(forms.WHOLE_FILE)))
 
         orders = purchases.number_purchases(checked, run.read("document_heads"))
         heads = purchases.purchase_order_heads(orders, run.read("fx_rates"), run_time)
@@ -42,28 +43,32 @@ def import_purchases(sheets: DataFrame, books: Books, run_time: datetime) -> Rec
 
 
 def import_transfers(
-    sheets: DataFrame, books: Books, run_time: datetime, dispatch: bool = False
+    sheets: DataFrame,
+    books: Books,
+    run_time: datetime,
+    dispatch: bool = False,
+    *,
+    retry: bool = False,
 ) -> Receipt:
     """Turn transfer forms into numbered transfers; with ``dispatch``, send the goods off too."""
     with books.begin() as run:
-        intake = Intake(run, sheets, forms.TRANSFER)
-        sheets, masters = intake.sheets, run.read("master_records")
-        lines = materialize(transfers.transfer_lines(sheets, run.read("products")))
-        checked = materialize(transfers.check_transfer_forms(sheets, lines, masters))
-        suspects = transfers.transfer_suspects(sheets, lines)
-        intake.record(checked, forms.rejections(checked, suspects))
+        intake = Intake(run, sheets, forms.TRANSFER, retry)
+        checked, lines, rejections = checking.judge_transfers(intake.sheets, run)
+        intake.record(checked, rejections)
 
         register = run.read("document_heads")
+        counted = transfers.count_accepted_lines(checked, lines)
         last_line_id = highest_id(run.read("transfer_lines"), "line_id")
-        made = transfers.transfer_documents(checked, lines, register, last_line_id, run_time)
+        made = transfers.transfer_documents(checked, counted, register, last_line_id, run_time)
+        run.append("transfer_lines", conform(made.details, "transfer_lines"))
         heads = made.heads.withColumn("branch_id", F.col("origin_branch_id"))
         documents = {"transfer": Document(heads.drop("turn"), made.details.drop("turn"))}
         if dispatch:
+            last_detail_id = reserve_detail_ids(run, counted.count())
             documents["goods_delivery"] = transfers.transfer_goods_deliveries(
-                made, run.read("cost_layers"), register, last_detail_id(run)
+                made, counted, run.read("cost_layers"), register, last_detail_id
             )
         add_documents(run, **documents)
-        run.append("transfer_lines", conform(made.details, "transfer_lines"))
         return run.publish()
 
 
@@ -73,6 +78,8 @@ def import_products(
     outbox: Books,
     run_time: datetime,
     admins: Iterable[str] = PRODUCT_ADMINS,
+    *,
+    retry: bool = False,
 ) -> Receipt:
     """Add products to the master, each with a family and a barcode, and queue them for the tills.
 
@@ -80,21 +87,34 @@ def import_products(
     steps, the next run sends what is missing.
     """
     with books.begin() as run:
-        intake = Intake(run, sheets, forms.PRODUCT)
-        sheets, existing, masters = intake.sheets, run.read("products"), run.read("master_records")
-        proposed = materialize(products.proposed_products(sheets, existing, masters))
-        checked = materialize(products.check_product_forms(sheets, proposed, masters, admins))
-        rejected = forms.rejections(checked, products.product_suspects(proposed, checked))
-        intake.record(checked, stack(rejected, products.skipped_product_lines(proposed)))
+        intake = Intake(run, sheets, forms.PRODUCT, retry)
+        checked, proposed, rejections = checking.judge_products(intake.sheets, run, admins)
+        intake.record(checked, rejections, products.skipped_product_lines(proposed))
 
         lines = products.lines_to_create(proposed, checked)
-        created = products.new_products(lines, existing, masters)
+        created = products.new_products(lines, run.read("products"), run.read("master_records"))
         run.append_all(products.product_master_rows(created, run_time))
         receipt = run.publish()
     send_imported_products(books, outbox)
     return receipt
 
 
+def import_mixed(
+    sheets: DataFrame, books: Books, outbox: Books, run_time: datetime, *, retry: bool = False
+) -> dict[str, Receipt]:
+    """Import the files of all the ``MIXED_KINDS``, and return a receipt for each kind.
+
+    Products go first, so that the other files can use their SKUs. Each kind is published on its
+    own; if the job stops in between, the next run takes up the rest.
+    """
+    return {
+        "product": import_products(sheets, books, outbox, run_time, retry=retry),
+        "purchase": import_purchases(sheets, books, run_time, retry=retry),
+        "transfer": import_transfers(sheets, books, run_time, retry=retry),
+        "promotion": send_promotions(sheets, outbox, run_time.date(), retry=retry),
+    }
+
+
 def import_suppliers(sheets: DataFrame, books: Books, run_time: datetime) -> Receipt:
     """Add the requested suppliers that the master lacks. ``supplier_requests`` has all the ids."""
     with books.begin() as run:

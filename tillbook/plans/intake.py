@@ -1,8 +1,8 @@
 """What all spreadsheet jobs share: taking up each file once, and recording what became of it.
 
 The jobs take ``sheets``: rows with the columns of ``sheet_rows``, or XLSX files with those of
-``workbooks``. A file is judged once. A corrected one is handed in under a new name, which is the
-custom anyway, as names start with the day.
+``workbooks``. A file is known by its name and kind. It is judged once, unless a job is asked to
+``retry`` the rejected ones, as after their missing products were added.
 """
 
 from pyspark.sql import DataFrame
@@ -23,28 +23,39 @@ UNREADABLE = "unreadable_workbooks"
 class Intake:
     """The files of one kind that a run has to judge. ``sheets`` holds their rows."""
 
-    def __init__(self, run: Run, source: DataFrame, layout: Layout):
+    def __init__(self, run: Run, source: DataFrame, layout: Layout, retry: bool = False):
         self._run = run
-        self._kind = F.lit(layout.kind).alias("kind")
+        self._stamp = F.lit(layout.kind).alias("kind"), F.lit(run.number).alias("run_no")
         self._unreadable: list[DataFrame] = []
-        self.sheets = run.unseen(forms.of_kind(source, layout), IMPORT_LOG, ["file_name", "kind"])
+        self.sheets = forms.of_kind(source, layout)
+        if run.has(IMPORT_LOG):
+            settled = forms.accepted(run.read(IMPORT_LOG)) if retry else run.read(IMPORT_LOG)
+            self.sheets = self.sheets.join(settled, ["file_name", "kind"], "left_anti")
         if "file_bytes" in source.columns:
             decoded = materialize(workbooks.scan_workbooks(self.sheets))
             broken = workbooks.unreadable_files(decoded)
             run.append(UNREADABLE, broken)
-            self._unreadable = [broken.select("file_name", F.lit("unreadable").alias("verdict"))]
+            self._unreadable = [unreadable_verdicts(broken)]
             self.sheets = workbooks.readable_sheets(decoded)
 
-    def record(self, verdicts: DataFrame, rejections: DataFrame | None = None) -> None:
-        """Log each file's ``verdict``, and the sheet rows that were refused or caused a refusal."""
-        log = stack(verdicts, *self._unreadable).select("file_name", self._kind, "verdict")
-        self._run.append(IMPORT_LOG, log)
-        if rejections is not None:
-            refused = stack(rejections, *self._unreadable)
-            columns = ("file_name", self._kind, "verdict", "row_no", "cells")
-            self._run.append(REJECTIONS, refused.select(*columns))
+    def record(self, verdicts: DataFrame, *rejections: DataFrame) -> None:
+        """Log each file's ``verdict``, and the sheet rows that were refused or caused a refusal.
+
+        Both logs have a ``run_no``, the highest of which tells where a retried file stands.
+        """
+        columns = ("file_name", *self._stamp, "verdict")
+        self._run.append(IMPORT_LOG, stack(verdicts, *self._unreadable).select(*columns))
+        if rejections:
+            refused = stack(*rejections, *self._unreadable)
+            self._run.append(REJECTIONS, refused.select(*columns, "row_no", "cells"))
 
     def all_accepted(self, but: DataFrame | None = None) -> DataFrame:
         """Verdicts that accept every file, ``but`` for those that have one already."""
         files = self.sheets.select("file_name", F.lit(forms.ACCEPTED).alias("verdict")).distinct()
         return files if but is None else stack(but, files.join(but, "file_name", "left_anti"))
+
+
+def unreadable_verdicts(broken: DataFrame) -> DataFrame:
+    """The verdict on files that could not be decoded, which concerns each as a whole."""
+    verdict, row_no = F.lit("unreadable"), F.lit(forms.WHOLE_FILE)
+    return broken.select("file_name", "kind", verdict.alias("verdict"), row_no.alias("row_no"))

@@ -104,9 +104,7 @@ def promotion_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue all campaigns; a row per promotion, read back from the bodies."""
     sheets = Tables(spark, data_dir).read("sheet_rows")
     queued = feeds.send_promotions(sheets, trial_outbox(spark), RUN_TIME.date())
-    records = requests.unpack_requests(
-        queued.read(feeds.REQUESTS), requests.CREATE_PROMOTIONS, promotions.RECORD_SCHEMA
-    )
+    records = feeds.queued_records(queued, requests.CREATE_PROMOTIONS, promotions.RECORD_SCHEMA)
     return records.select(
         *_SHEET_ROW,
         "batch_no",
@@ -150,8 +148,7 @@ def feed_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sparse_records(queued: Receipt, endpoint: Endpoint) -> DataFrame:
-    bodies = queued.read(feeds.REQUESTS)
-    return requests.unpack_requests(bodies, endpoint, product_feed.RECORD_SCHEMA).select(
+    return feeds.queued_records(queued, endpoint, product_feed.RECORD_SCHEMA).select(
         *_SHEET_ROW, "item_no", *_PRODUCT_FIELDS, *product_feed.SPARSE_FIELDS, "n_keys"
     )
 

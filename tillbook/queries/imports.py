@@ -3,14 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import MONEY
-from tillbook.operators import forms, products, purchases, transfers
+from tillbook.functions.money import MONEY, or_zero
+from tillbook.operators import (
+    forms,
+    product_feed,
+    products,
+    promotions,
+    purchases,
+    requests,
+    transfers,
+)
+from tillbook.operators.frames import stack
 from tillbook.operators.transfers import ROUTE
-from tillbook.plans import imports
+from tillbook.plans import checking, feeds, imports
 from tillbook.plans.intake import IMPORT_LOG, UNREADABLE
 from tillbook.queries.trial import (
     FORM_TABLES,
     RUN_TIME,
+    export_folder,
     published,
     read_tables,
     trial_books,
@@ -33,6 +43,13 @@ def import_sku_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return forms.sku_findings(*read_tables(spark, data_dir, "sheet_rows", "products"))
 
 
+def import_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each file that an import would reject, with the sheet rows behind its verdict."""
+    tables = Tables(spark, data_dir)
+    sources = {name: tables.read(name) for name in ("sheet_rows", "workbooks")}
+    return checking.check_imports(sources, tables, export_folder(spark)).rows
+
+
 def import_permissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the submitter of each transfer or product file may import it."""
     return forms.import_permissions(*read_tables(spark, data_dir, "sheet_rows", "master_records"))
@@ -56,14 +73,14 @@ def purchase_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The details of the purchase orders that the accepted forms become."""
     tables = ("sheet_rows", "products", "document_heads")
     sheets, master, register = read_tables(spark, data_dir, *tables)
-    orders = purchases.number_purchases(materialize(_checked_purchases(spark, data_dir)), register)
+    orders = purchases.number_purchases(_accepted_purchases(spark, data_dir), register)
     details = purchases.purchase_order_details(orders, purchases.purchase_lines(sheets, master))
     return details.withColumnRenamed("trans_num", "po_number").drop("unit_id", "discount")
 
 
 def supplier_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted purchases per supplier and month, in the home currency."""
-    orders = materialize(forms.accepted(_checked_purchases(spark, data_dir)))
+    orders = _accepted_purchases(spark, data_dir)
     rates = Tables(spark, data_dir).read("fx_rates")
     return purchases.monthly_spend(purchases.fx_rate_asof(orders, rates))
 
@@ -198,6 +215,49 @@ def supplier_insert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.read(imports.SUPPLIER_REQUESTS).drop("file_name")
 
 
+def workbook_folder_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import XLSX files of all kinds; a row per line written, or row 0 for a file without any."""
+    books, outbox = trial_books(spark, data_dir), trial_outbox(spark)
+    written = imports.import_mixed(books.read("workbooks"), books, outbox, RUN_TIME)
+    sent = feeds.queued_records(outbox, requests.CREATE_PRODUCTS, product_feed.RECORD_SCHEMA)
+    created = books.read("imported_products").select("file_name", "row_no", "product_id")
+    created = created.join(books.read("product_units"), "product_id")
+    stored = {
+        "product": sent.drop("barcode").join(created, ["file_name", "row_no"]),
+        "purchase": books.read("purchase_order_details"),
+        "transfer": books.read("transfer_details"),
+        "promotion": feeds.queued_records(
+            outbox, requests.CREATE_PROMOTIONS, promotions.RECORD_SCHEMA
+        ),
+    }
+    shown = {
+        "product": ["barcode as record_ref", "product_id", "price"],
+        "purchase": ["trans_num as record_ref", "product_id", "qty", "price"],
+        "transfer": ["trans_num as record_ref", "product_id", "qty"],
+        "promotion": ["promotion_title as record_ref", "quantity as qty", "amount as price"],
+    }
+    lines = (
+        stored[kind].selectExpr("file_name", "row_no", f"'{kind}' as kind", *shown[kind])
+        for kind in written
+    )
+    files = stack(*(receipt.read(IMPORT_LOG) for receipt in written.values()))
+    return files.join(stack(*lines), ["file_name", "kind"], "left").select(
+        "file_name",
+        or_zero("row_no").alias("row_no"),
+        "kind",
+        "verdict",
+        "record_ref",
+        "product_id",
+        "qty",
+        "price",
+    )
+
+
+def _accepted_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    checked = materialize(_checked_purchases(spark, data_dir))
+    return forms.accepted(purchases.refuse_oversized(checked))
+
+
 def _checked_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets, master, masters = read_tables(spark, data_dir, *FORM_TABLES)
     return purchases.check_purchase_forms(sheets, purchases.purchase_lines(sheets, master), masters)
