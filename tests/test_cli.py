@@ -2,16 +2,21 @@ import json
 
 import pytest
 
-from tests.support.compare import read_export
+from tests.support.compare import read_export, values
 from tests.support.tables import order_page, pos_order, sheet, store
 from tests.support.xlsx import as_workbooks
-from tillbook import cli
+from tillbook import Books, cli
 
 
 @pytest.fixture
 def run(spark, make_tables, capsys):
     tables = make_tables(
-        master_records=[*store(2, "TOKOVA NORTH"), (9, "organisation", "HQ", "office")],
+        master_records=[
+            *store(2, "TOKOVA NORTH"),
+            *store(3, "TOKOVA EAST"),
+            (8, "user", "boss", None, 1),
+            (9, "organisation", "HQ", "office"),
+        ],
         products=[(1, "A")],
         pos_responses=[order_page(1, [pos_order("a")])],
     )
@@ -25,7 +30,7 @@ def run(spark, make_tables, capsys):
 
 def save_workbook(folder, lines):
     ((name, _, _, content),) = as_workbooks(sheet("form.xlsx", "any", [], lines))
-    folder.mkdir()
+    folder.mkdir(parents=True)
     (folder / name).write_bytes(content)
     return folder
 
@@ -57,3 +62,14 @@ def test_a_query_is_exported_by_name(run, tmp_path):
 def test_a_job_needs_its_target():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["post-sales", "--tables", "somewhere"])
+
+
+def test_a_store_can_be_booked_under_another(spark, run, tmp_path):
+    run("close-day", "--books", tmp_path, "--book-under", "TOKOVA NORTH", "TOKOVA EAST")
+    assert values(Books(spark, str(tmp_path)).read("invoice_heads"), "branch_id") == [3]
+
+
+def test_a_folder_is_checked_without_being_imported(run, tmp_path):
+    inbox = save_workbook(tmp_path / "inbox" / "product", [["a", "Known already"]]).parent
+    path = run("check-imports", "--inbox", inbox, "--submitter", "boss", "--to", tmp_path)
+    assert [(row["verdict"], row["sku"]) for row in read_export(path)] == [("existing_sku", "A")]

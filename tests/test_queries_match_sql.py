@@ -20,6 +20,8 @@ ORDERED = [
     "transfer_dispatch_job",
     "product_import_job",
     "promotion_feed_job",
+    "month_end_stock_report",
+    "products_bought_together",
 ]
 
 CASES = [

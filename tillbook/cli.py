@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.config import EXEMPT_POSITIONS, SCHEDULE_EXEMPT_POSITIONS, Chain, PostingRules
 from tillbook.operators.catalog import SEARCH_MODES, Search
 from tillbook.plans import approval, feeds, imports, ingest, payroll, posting, reports, staging
+from tillbook.plans.checking import check_imports
 from tillbook.plans.handover import hand_over
 from tillbook.queries.index import QUERIES
 from tillbook.session import build_session
@@ -24,7 +25,7 @@ from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables, TableSource
 from tillbook.streaming.batches import watch_table
-from tillbook.streaming.inbox import stream_workbook_inbox
+from tillbook.streaming.inbox import stream_workbook_folder
 from tillbook.streaming.sales import stream_daily_sales, stream_ingest_orders, stream_post_sales
 from tillbook.streaming.stock import stream_stock_balances
 
@@ -41,8 +42,16 @@ _OPTIONS = {
     "--last-day": dict(type=date.fromisoformat, help="last sales day to post"),
     "--chain": dict(default=Chain.name, help="name that the chain's branches carry"),
     "--skip": dict(nargs="*", default=Chain.skipped_stores, help="stores that are not posted"),
+    "--book-under": dict(
+        nargs=2,
+        action="append",
+        metavar=("STORE", "HOST"),
+        help="post a store's sales under another's accounts; may be repeated",
+    ),
     "--vat": dict(type=Decimal, default=PostingRules.vat_pct, help="VAT in percent"),
     "--xlsx": dict(help="folder of XLSX files, instead of the input table"),
+    "--inbox": dict(help="folder with a subfolder of XLSX files for each kind of form"),
+    "--retry": dict(action="store_true", help="also judge the rejected files again"),
     "--kind": dict(required=True, help="kind of form in the folder, such as purchase"),
     "--submitter": dict(help="login of whoever handed the XLSX files in"),
     "--run-time": dict(type=datetime.fromisoformat, help="store-local time (default: now)"),
@@ -63,7 +72,8 @@ _OPTIONS = {
     "names": dict(nargs="+", metavar="table", help="tables of the books"),
     "query": dict(choices=QUERIES, metavar="query", help="one of: %(choices)s"),
 }
-_RULES = ("--chain", "--skip", "--vat")
+_CHAIN = ("--chain", "--skip", "--book-under")
+_RULES = (*_CHAIN, "--vat")
 _SHEETS = ("--xlsx", "--submitter")
 
 
@@ -84,7 +94,7 @@ class Call:
         return Books(self.spark, self.args.outbox)
 
     def chain(self) -> Chain:
-        return Chain(self.args.chain, tuple(self.args.skip))
+        return Chain(self.args.chain, tuple(self.args.skip), dict(self.args.book_under or ()))
 
     def rules(self) -> PostingRules:
         return PostingRules(self.chain(), self.args.vat)
@@ -103,6 +113,12 @@ class Call:
             return workbooks.read_workbook_files(self.spark, folder, kind, submitter)
         return self.source().read("sheet_rows")
 
+    def inbox(self, kinds: Sequence[str], table: str) -> DataFrame:
+        if self.args.inbox:
+            folder, submitter = self.args.inbox, self.args.submitter
+            return workbooks.read_workbook_folders(self.spark, folder, kinds, submitter)
+        return self.source().read(table)
+
     def database(self) -> Database:
         return Database(**json.loads(self.args.connection.read_text()))
 
@@ -135,11 +151,11 @@ def _post_sales(call: Call) -> Receipt:
     return posting.post_sales(call.books(), call.rules(), call.args.first_day, call.args.last_day)
 
 
-@_command("--books", "--pages", "--days", "--first-day", *_RULES)
+@_command("--books", "--pages", "--days", "--first-day", "--last-day", *_RULES)
 def _close_day(call: Call) -> dict:
     """Load the orders, then post the sales."""
-    days, post_from = call.args.days, call.args.first_day
-    return posting.close_day(call.pages(), call.books(), call.rules(), days, post_from)._asdict()
+    limits = call.args.days, call.args.first_day, call.args.last_day
+    return posting.close_day(call.pages(), call.books(), call.rules(), *limits)._asdict()
 
 
 @_command("--books")
@@ -169,24 +185,40 @@ def _compact(call: Call) -> Receipt:
     return call.books().compact(*call.args.names)
 
 
-@_command("--books", *_SHEETS, "--run-time")
+@_command("--with-books", "--to", "--inbox", "--submitter")
+def _check_imports(call: Call) -> str:
+    """Export the files that an import would reject, and why, without importing anything."""
+    sheets = call.inbox((*imports.MIXED_KINDS, "pos_create"), "sheet_rows")
+    sources = {call.args.inbox or "sheet_rows": sheets}
+    return check_imports(sources, call.source(), call.args.to).path
+
+
+@_command("--books", *_SHEETS, "--run-time", "--retry")
 def _import_purchases(call: Call) -> Receipt:
     """Import purchase forms as purchase orders."""
-    return imports.import_purchases(call.sheets("purchase"), call.books(), call.run_time())
+    sheets = call.sheets("purchase")
+    return imports.import_purchases(sheets, call.books(), call.run_time(), retry=call.args.retry)
 
 
-@_command("--books", *_SHEETS, "--run-time", "--dispatch")
+@_command("--books", *_SHEETS, "--run-time", "--retry", "--dispatch")
 def _import_transfers(call: Call) -> Receipt:
     """Import transfer forms as transfers."""
-    sheets = call.sheets("transfer")
-    return imports.import_transfers(sheets, call.books(), call.run_time(), call.args.dispatch)
+    sheets, dispatch, retry = call.sheets("transfer"), call.args.dispatch, call.args.retry
+    return imports.import_transfers(sheets, call.books(), call.run_time(), dispatch, retry=retry)
 
 
-@_command("--books", "--outbox", *_SHEETS, "--run-time")
+@_command("--books", "--outbox", *_SHEETS, "--run-time", "--retry")
 def _import_products(call: Call) -> Receipt:
     """Add products to the master, and queue them for the tills."""
-    sheets = call.sheets("product")
-    return imports.import_products(sheets, call.books(), call.outbox(), call.run_time())
+    sheets, books, retry = call.sheets("product"), call.books(), call.args.retry
+    return imports.import_products(sheets, books, call.outbox(), call.run_time(), retry=retry)
+
+
+@_command("--books", "--outbox", "--inbox", "--submitter", "--run-time", "--retry")
+def _import_workbooks(call: Call) -> dict:
+    """Import products, purchases, transfers and promotions from XLSX files in one go."""
+    files, retry = call.inbox(imports.MIXED_KINDS, "workbooks"), call.args.retry
+    return imports.import_mixed(files, call.books(), call.outbox(), call.run_time(), retry=retry)
 
 
 @_command("--books", *_SHEETS, "--run-time")
@@ -226,6 +258,12 @@ def _report_stock(call: Call) -> str:
     return reports.report_stock_valuation(call.source(), call.args.chain, call.args.to).path
 
 
+@_command("--with-books", "--to")
+def _report_month_end(call: Call) -> str:
+    """Export stock rolled forward month by month."""
+    return reports.report_month_end_stock(call.source(), call.args.to).path
+
+
 @_command("--with-books", "--to", "--chain")
 def _report_transfers(call: Call) -> str:
     """Export the transfer lines that wait to be dispatched."""
@@ -289,7 +327,7 @@ def _stream_orders(call: Call) -> None:
     stream_ingest_orders(responses, call.books(), call.args.every).awaitTermination()
 
 
-@_command("--books", "--landing", "--every", "--chain", "--skip")
+@_command("--books", "--landing", "--every", *_CHAIN)
 def _stream_daily_sales(call: Call) -> None:
     """Keep each store's sales for the day up to date."""
     lines = call.arrivals("order_lines")
@@ -314,8 +352,8 @@ def _stream_stock(call: Call) -> None:
 def _stream_inbox(call: Call) -> None:
     """Decode XLSX files and check their SKUs as they arrive."""
     args = call.args
-    files = workbooks.watch_workbook_files(call.spark, args.landing, args.kind, args.submitter)
-    stream_workbook_inbox(files, call.books(), args.every).awaitTermination()
+    inbox = args.landing, args.kind, args.submitter
+    stream_workbook_folder(*inbox, call.books(), args.every).awaitTermination()
 
 
 @_command("query", "--to", "--format")

@@ -29,6 +29,12 @@ def report_stock_valuation(source: TableSource, chain_name: str, folder: str) ->
     return _export(rows, folder, "stock_valuation", order)
 
 
+def report_month_end_stock(source: TableSource, folder: str) -> Report:
+    """Export each month's opening balance, receipts, issues and closing balance."""
+    rows = stock.monthly_stock(source.read("stock_ledger"))
+    return _export(rows, folder, "month_end_stock", [*stock.STOCK_KEY, "month_start"])
+
+
 def report_pending_transfers(source: TableSource, chain_name: str, folder: str) -> Report:
     """Export the transfer lines that stores have yet to dispatch, by store and date."""
     rows = pending_transfer_lines(source, chain_name)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.config import Chain
-from tillbook.operators import estimates, fifo, sales, stores
+from tillbook.operators import baskets, estimates, fifo, sales, stores
 from tillbook.operators.frames import lookup
 from tillbook.operators.sales import STORE_DAY
 from tillbook.operators.stores import ACCOUNT_IDS
@@ -76,6 +76,12 @@ def store_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.gross_margin(costed, products)
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products most often bought with each product, with confidence and lift."""
+    items = baskets.basket_items(*read_tables(spark, data_dir, "order_lines", "products"))
+    return baskets.best_partners(items)
+
+
 def approx_store_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many orders and shoppers each outlet had, per month and in all."""
     return estimates.outlet_order_counts(Tables(spark, data_dir).read("order_lines"))

@@ -70,6 +70,11 @@ def stock_valuation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_stock_valuation(tables, Chain.name, export_folder(spark)).rows
 
 
+def month_end_stock_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export stock rolled forward month by month, in quantity and value."""
+    return reports.report_month_end_stock(Tables(spark, data_dir), export_folder(spark)).rows
+
+
 def pending_transfer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the transfer lines that stores have yet to dispatch."""
     tables = Tables(spark, data_dir)
