@@ -58,11 +58,12 @@ def set_sizes(texts: DataFrame, width: int) -> DataFrame:
     total = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(total / _TEXT_BYTES_PER_SHARD), cores)
-    lists = ", ".join(f"{name} array<bigint>" for name in "ids sizes claimed owners shared".split())
     claim = partial(_claim_tokens, width, shards)
-    claims = map_texts(texts, claim, f"shard bigint, {lists}", _TEXT_BYTES_AT_ONCE)
-    counts = map_groups(claims, ["shard"], _settle_claims, "id bigint, size bigint, private bigint")
-    return counts.groupBy("id").agg(F.sum("size").alias("size"), F.sum("private").alias("private"))
+    schema = _parcel_schema("ids", "sizes", "private", "claimed", "owners", "shared")
+    claims = map_texts(texts, claim, schema, _TEXT_BYTES_AT_ONCE)
+    settle = partial(_settle_claims, shards)
+    tallies = map_groups(claims, ["shard"], settle, _parcel_schema("ids", "sizes", "private"))
+    return map_groups(tallies, ["shard"], _add_tallies, "id bigint, size bigint, private bigint")
 
 
 def _describe(width: int, texts: pa.Array) -> Columns:
@@ -78,42 +79,50 @@ def _describe(width: int, texts: pa.Array) -> Columns:
 def _claim_tokens(width: int, shards: int, keys: pa.Array, texts: pa.Array) -> Columns:
     """Per shard: tokens that one text of the chunk has, with its id, and those that several have.
 
-    The sizes of the sets ride along, which spares another pass over the texts.
+    Each text's size and its number of such claims ride along, which spares another pass.
     """
     sets = shingle_sets(texts, width)
     ids, tokens = keys.to_numpy(), sets.flatten().to_numpy()
     even = tokens & 1 == 0
-    tokens, owner = tokens[even], ids[owners(sets)[even]]
+    tokens, owner = tokens[even], owners(sets)[even]
     alone, shared = _occurring_once(tokens)
-    tokens, owner = tokens[alone], owner[alone]
+    tallies = ids, sets.value_lengths().to_numpy(), np.bincount(owner[alone], minlength=len(ids))
+    return _parcels(shards, tallies, (tokens[alone], ids[owner[alone]]), (shared,))
 
-    addresses = [(keys >> 1) % shards for keys in (ids, tokens, shared)]
-    used = np.unique(np.concatenate(addresses))
 
-    def posted(address: np.ndarray, *loads: np.ndarray) -> list[pa.ListArray]:
-        order = np.argsort(address.astype(np.min_scalar_type(shards)), kind="stable")
-        offsets = np.append(np.searchsorted(address[order], used), len(order)).astype(np.int32)
-        return [pa.ListArray.from_arrays(offsets, load[order]) for load in loads]
+def _settle_claims(shards: int, shard: pa.Table) -> Columns:
+    """Pass the tallies on, and take from each text the claims that another chunk contests."""
+    ids, sizes, private, claimed, owner, shared = _unpacked(shard)
+    alone, _ = _occurring_once(np.concatenate([claimed, shared]))
+    losers, lost = np.unique(owner[~alone[: len(owner)]], return_counts=True)
+    tallies = np.append(ids, losers), np.pad(sizes, (0, len(losers))), np.append(private, -lost)
+    return _parcels(shards, tallies)
 
-    return (
-        used,
-        *posted(addresses[0], ids, sets.value_lengths().to_numpy()),
-        *posted(addresses[1], tokens, owner),
-        *posted(addresses[2], shared),
-    )
 
+def _add_tallies(shard: pa.Table) -> Columns:
+    ids, *counts = _unpacked(shard)
+    distinct, places = np.unique(ids, return_inverse=True)
+    return distinct, *(np.bincount(places, values).astype(np.int64) for values in counts)
 
-def _settle_claims(shard: pa.Table) -> Columns:
-    ids, sizes, claimed, owner, shared = (
-        column(shard, name).flatten().to_numpy() for name in shard.column_names[1:]
-    )
-    alone, _ = _occurring_once(np.concatenate([claimed, shared]))
-    holders, private = np.unique(owner[alone[: len(owner)]], return_counts=True)
-    return (
-        np.concatenate([ids, holders]),
-        np.pad(sizes, (0, len(holders))),
-        np.pad(private, (len(ids), 0)),
-    )
+
+def _parcel_schema(*loads: str) -> str:
+    return ", ".join(["shard bigint", *(f"{name} array<bigint>" for name in loads)])
+
+
+def _parcels(shards: int, *tables: tuple[np.ndarray, ...]) -> Columns:
+    """A row per shard, with its part of each table. A table is dealt by its first column."""
+    addresses = [mix(table[0].view(np.uint64)) % np.uint64(shards) for table in tables]
+    addresses = [address.astype(np.min_scalar_type(shards)) for address in addresses]
+    columns = [used := np.unique(np.concatenate(addresses))]
+    for address, table in zip(addresses, tables):
+        order = np.argsort(address, kind="stable")
+        offsets = np.append(np.searchsorted(address[order], used), len(order)).astype(np.int32)
+        columns += [pa.ListArray.from_arrays(offsets, values[order]) for values in table]
+    return columns
+
+
+def _unpacked(shard: pa.Table) -> list[np.ndarray]:
+    return [column(shard, name).flatten().to_numpy() for name in shard.column_names[1:]]
 
 
 def _occurring_once(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

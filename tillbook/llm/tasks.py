@@ -25,7 +25,6 @@ from tillbook.sources.scratch import scratch_folder
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 CHUNK_SIZE = 2 << 20
-_ROWS_PER_BATCH = 4096
 
 
 def chunks(values: pa.Array | pa.ChunkedArray, size: int = CHUNK_SIZE) -> Iterator[slice]:
@@ -83,20 +82,27 @@ def map_groups(
     The keys are whole numbers. Groups are cut from a sorted stream, since ``applyInArrow`` opens
     an Arrow stream for each, which costs more than the work on a small one.
     """
+
+    def each(table: pa.Table, groups: list[slice]) -> Iterator[Columns]:
+        return (compute(table[group]) for group in groups)
+
+    return map_small_groups(rows, keys, each, schema)
+
+
+def map_small_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table, list[slice]], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """``map_groups`` with many whole groups to a call: a table, and the rows of each in it."""
     fields = _prepare(rows, schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results, size = [], 0
-        for group in _sorted_groups(batches, keys):
-            result = compute(group)
-            if len(result[0]):
-                results.append(_as_batch(result, fields))
-                size += len(result[0])
-            if size >= _ROWS_PER_BATCH:
-                yield pa.concat_batches(results)
-                results, size = [], 0
-        if results:
-            yield pa.concat_batches(results)
+        for table, groups in _whole_groups(batches, keys):
+            results = [result for result in compute(table, groups) if len(result[0])]
+            if results:
+                yield _as_batch([_joined(parts) for parts in zip(*results)], fields)
 
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
@@ -127,20 +133,24 @@ def map_partitions(
     return rows.mapInArrow(lambda batches: iter([_as_batch(compute(batches), fields)]), schema)
 
 
-def _sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
-    pending, current = [], None
+def _whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.Table, list[slice]]]:
+    """The last group of a batch may go on in the next, so it is held back until that has come."""
+    held = []
     for batch in batches:
-        values = np.column_stack([batch[key].to_numpy() for key in keys])
-        changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
-        for start, stop in pairwise([0, *changes.tolist(), len(batch)]):
-            key = values[start].tolist()
-            if pending and key != current:
-                yield pa.Table.from_batches(pending)
-                pending = []
-            current = key
-            pending.append(batch.slice(start, stop - start))
-    if pending:
-        yield pa.Table.from_batches(pending)
+        table = pa.Table.from_batches([*held, batch])
+        values = np.column_stack([table[key].to_numpy() for key in keys])
+        starts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist()]
+        if len(starts) > 1:
+            yield table[: starts[-1]], [slice(*bounds) for bounds in pairwise(starts)]
+        held = table[starts[-1] :].to_batches()
+    if held:
+        yield pa.Table.from_batches(held), [slice(0, sum(map(len, held)))]
+
+
+def _joined(parts: Sequence[pa.Array] | Sequence[np.ndarray]) -> pa.Array | np.ndarray:
+    return pa.concat_arrays(parts) if isinstance(parts[0], pa.Array) else np.concatenate(parts)
 
 
 def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
