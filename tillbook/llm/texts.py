@@ -5,6 +5,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+_SHORT_STRING = 32
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def lower_case_words(texts: pa.Array) -> pa.ListArray:
     """Each text's words: what lies between ASCII white space, with A to Z in lower case."""
@@ -33,11 +37,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string; a repeated string is hashed once."""
-    coded = strings.dictionary_encode()
-    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[coded.indices.to_numpy()]
+    """A 64-bit hash of each string. Short ones, which are most, are mixed eight bytes at a time."""
+    data, offsets = text_bytes(strings)
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    windows = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+    def block(rows: np.ndarray | slice, skipped: int) -> np.ndarray:
+        return windows[starts[rows] + skipped] & _LOW_BYTES[np.minimum(lengths[rows] - skipped, 8)]
+
+    hashes = mix(lengths.astype(np.uint64) * _GOLDEN_RATIO ^ block(slice(None), 0))
+    for skipped in range(8, _SHORT_STRING, 8):
+        rows = np.flatnonzero(lengths > skipped)
+        hashes[rows] = mix(hashes[rows] ^ block(rows, skipped))
+    for row in np.flatnonzero(lengths > _SHORT_STRING):
+        hashes[row] = xxhash.xxh3_64_intdigest(data[offsets[row] : offsets[row + 1]])
+    return hashes
 
 
 def mix(values: np.ndarray) -> np.ndarray:
