@@ -1,12 +1,13 @@
 """DataFrame steps that the corpus operators share."""
 
 from collections.abc import Callable
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -17,13 +18,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     Nothing reads those files once the table exists, but Spark would keep them until its next
     garbage collection, so a job of many steps would need disk for all its shuffles at once.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame write its result down and drop its intermediate tables."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "result")
+        with scratch_scope(rows.sparkSession):
+            return _written(operator(rows, *arguments, **options), folder)
+
+    return run
 
 
 def named(name: str) -> Column:
@@ -86,3 +93,14 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 def dealt(parts: Column | int, *keys: Column | str) -> Column:
     """A number below ``parts`` that spreads distinct keys evenly, and is the same on a retry."""
     return F.pmod(F.xxhash64(*keys), F.lit(parts))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(folder)

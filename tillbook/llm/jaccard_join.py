@@ -1,15 +1,16 @@
 """An exact Jaccard self-join on word shingles, by a token-group matrix (Li, Yu and Koudas, 2021).
 
 1. Sets with too many private tokens to reach the threshold are set aside, and copies merged.
-2. The rest is partitioned into groups of similar documents, each of them connected by links.
+2. The rest is partitioned into groups of similar documents. A group has a *core* that is known to
+   be connected, and may have further members that merely come close to it.
 3. The matrix stores each group's union of tokens.
 4. Every document is a query. Its overlap with a group's union bounds that with each member.
 5. Only groups whose bound reaches the threshold are opened, and compared member by member.
 
-Since a group is connected, one link into it is enough. So thousands of near copies are one column
-of the matrix and are never paired with each other.
+So thousands of near copies are one column of the matrix, and are never paired with each other.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -17,19 +18,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.components import connected_components, to_component
-from tillbook.llm.frames import checkpointed, dealt, identified_texts, quotient
+from tillbook.llm.components import connected_components, merge_labels, to_component
+from tillbook.llm.frames import checkpointed, dealt, identified_texts, keeping_only_result, quotient
 from tillbook.llm.shingles import set_sizes, with_token_sets
 from tillbook.llm.tasks import Columns, column, map_groups
 from tillbook.llm.texts import owners
 from tillbook.operators.frames import lookup
 
-_SETS_PER_BLOCK = 512
+_SETS_PER_BLOCK = 256
 _TOKENS_AT_ONCE = 4096
 # A token in at most so many groups is cheap enough to look up just to tighten the bound.
 _CHEAP_SPREAD = 4
 
 
+@keeping_only_result
 def near_duplicate_groups(
     docs: DataFrame,
     min_percent: int = 80,
@@ -55,85 +57,120 @@ def near_duplicate_groups(
     texts = identified_texts(docs, id_column, text_column)
     sizes = checkpointed(set_sizes(texts, shingle_words))
     hopeful = sizes.where(f"size > 0 and 100 * (size - private) >= {min_percent} * size")
-    sets = checkpointed(with_token_sets(texts.join(hopeful.drop("private"), "id"), shingle_words))
-    open_groups = partial(_open_groups, sets, min_percent, block_tokens)
+    # Hashing the sizes lets the texts stream through the join without being sorted.
+    hopeful = texts.join(hopeful.hint("shuffle_hash"), "id")
+    sets = checkpointed(with_token_sets(hopeful, shingle_words))
+    open_groups = partial(_open_groups, sets, block_tokens)
 
-    distinct = sets.groupBy("digest", "size", "bands").agg(F.min("id").alias("id"))
-    distinct = checkpointed(distinct)
-    partition = connected_components(open_groups(*_likely_leaders(distinct)))
-    members = distinct.select("digest", "id", "size", F.col("id").alias("group"))
-    members = checkpointed(to_component(members, "group", partition))
-
-    requests = checkpointed(_qualifying_groups(sets, members, min_percent))
-    own_groups = members.select("id", F.col("group").alias("own_group"))
-    links = open_groups(requests, members).join(own_groups, "id").drop("id")
-    members = to_component(members.select("digest", "group"), "group", connected_components(links))
+    members = checkpointed(_partition(sets, min_percent, open_groups))
+    requests = _requests(members, _qualifying_groups(sets, members, min_percent))
+    links = open_groups(requests, members, partial(_link_cores, min_percent), "a bigint, b bigint")
+    members = to_component(members.select("digest", "core"), "core", connected_components(links))
 
     found = lookup(sets.select("id", "digest"), members, "digest")
     return sizes.join(found, "id", "left").select(
         F.col("id").alias(id_column),
         F.col("size").alias("n_shingles"),
-        F.coalesce("group", "id").alias("component_id"),
+        F.coalesce("core", "id").alias("component_id"),
     )
 
 
+def _needed_overlap(min_percent: int) -> Column:
+    """Between sets of sizes n <= m, a Jaccard similarity of t takes an overlap of 2tn / (1 + t)."""
+    return quotient(F.col("size") * 2 * min_percent + 99 + min_percent, 100 + min_percent)
+
+
+def _partition(sets: DataFrame, min_percent: int, open_groups: Callable) -> DataFrame:
+    """Each distinct set with its ``core`` and ``group``, and whether it ``is_query``.
+
+    Sets that link with a leader form its core. One that links with none, but would still search the
+    matrix, joins the group of a leader that it comes close to.
+    """
+    is_query = F.col("size") - F.max("private") >= _needed_overlap(min_percent)
+    distinct = sets.groupBy("digest", "size", "bands")
+    distinct = checkpointed(distinct.agg(F.min("id").alias("id"), is_query.alias("is_query")))
+    compare, schema = partial(_near_leader, min_percent), "id bigint, leader bigint, linked boolean"
+    near = checkpointed(open_groups(*_likely_leaders(distinct), compare, schema))
+    cores = connected_components(near.where("linked").drop("linked"))
+
+    ends = near.selectExpr("stack(2, id, leader, leader, null) as (id, host)", "linked")
+    hosts = ends.groupBy("id").agg(F.when(~F.bool_or("linked"), F.min("host")).alias("host"))
+    placed = distinct.join(hosts, "id", "left")
+    is_guest = F.col("is_query") & F.isnotnull("host")
+    placed = placed.withColumn("group", F.when(is_guest, F.col("host")).otherwise(F.col("id")))
+    core = F.when(is_guest, F.col("id")).otherwise(F.col("group"))
+    return to_component(placed, "group", cores).withColumn("core", core).drop("bands", "host")
+
+
 def _likely_leaders(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each set's requests to join the leaders of its bands, and the leaders as groups of one.
 
     A leader is drawn by hash, so a large family of near copies is led by one of its own.
     """
-    banded = distinct.select("id", "size", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(
-        F.min_by("id", F.xxhash64("id")).alias("group"), F.count("*").alias("sets")
-    )
-    led = lookup(banded, leaders.where("sets > 1"), "band", "inner")
-    led = checkpointed(led.select("id", "size", "group").distinct())
+    banded = distinct.select("id", "size", "is_query", F.explode("bands").alias("band"))
+    # Sets with few private tokens come first, as they lie nearer to the centre of their family.
+    lot = F.shiftrightunsigned(F.xxhash64("id"), 2) - F.col("is_query").cast("bigint") * 2**62
+    leader = F.min_by("id", lot).alias("group")
+    leaders = banded.groupBy("band").agg(leader, F.count("*").alias("sets")).where("sets > 1")
+    led = lookup(banded, leaders, "band", "inner")
+    led = checkpointed(led.select("id", "size", "group").distinct()).withColumn("core", F.col("id"))
     return led.where("id != group"), led.where("id = group")
 
 
 def _qualifying_groups(sets: DataFrame, members: DataFrame, min_percent: int) -> DataFrame:
-    """For each set, the other groups that may hold a partner at least as large as itself.
+    """Each ``group`` with every ``other`` that may hold a partner, no smaller, for a query of it.
 
     A cell of the matrix also knows the sizes of the members that have its token. A query looks up
     its rarest tokens and counts the others as hits, so a common passage is looked up only by
-    documents that consist of little else.
+    documents that consist of little else. The queries of a group look up each token together.
     """
-    entries = sets.select("id", "tokens").join(members, "id")
-    entries = entries.select("id", "size", "group", F.explode("tokens").alias("token"))
+    entries = sets.select("id", "tokens").join(members.hint("shuffle_hash"), "id")
+    entries = entries.select("id", "size", "group", "is_query", F.explode("tokens").alias("token"))
     matrix = entries.groupBy("token", F.col("group").alias("other"))
     matrix = checkpointed(matrix.agg(F.min("size").alias("least"), F.max("size").alias("most")))
     spreads = matrix.groupBy("token").agg(F.count("*").alias("spread")).where("spread > 1")
 
-    # Between sets of sizes n <= m, a Jaccard similarity of t takes an overlap of 2tn / (1 + t).
-    needed = quotient(F.col("size") * 2 * min_percent + 99 + min_percent, 100 + min_percent)
-    queries = lookup(entries, spreads, "token", "inner").groupBy("id", "size", "group")
-    queries = queries.agg(
+    queries = lookup(entries.where("is_query"), spreads, "token", "inner")
+    queries = queries.groupBy("id", "size", "group").agg(
         F.sort_array(F.collect_list(F.struct("spread", "token")))["token"].alias("shared"),
         F.count_if(F.col("spread") <= _CHEAP_SPREAD).alias("cheap"),
-    ).where(F.size("shared") >= needed)
-    looked_up = F.greatest(F.size("shared") - needed + 1, "cheap").cast("int")
-    probes = queries.select(
-        "id",
-        "size",
-        "group",
-        (F.size("shared") - looked_up).alias("assumed"),
-        F.explode(F.slice("shared", 1, looked_up)).alias("token"),
     )
-    fits = f"other != group and most >= size and {min_percent} * least <= 100 * size"
-    hits = probes.join(matrix, "token").where(fits).groupBy("id", "size", "assumed", "other")
-    qualifying = hits.count().where(F.col("count") + F.col("assumed") >= needed)
-    return qualifying.select("id", "size", F.col("other").alias("group"))
+    spare = F.size("shared") - _needed_overlap(min_percent)
+    looked_up = F.greatest(spare + 1, "cheap").cast("int")
+    probes = queries.where(spare >= 0).withColumn("required", looked_up - spare)
+    probes = probes.withColumn("token", F.explode(F.slice("shared", 1, looked_up)))
+    probes = probes.groupBy("group", "token").agg(
+        F.min("required").alias("required"), F.min("size").alias("low"), F.max("size").alias("high")
+    )
+
+    fits = f"other != group and most >= low and {min_percent} * least <= 100 * high"
+    hits = checkpointed(probes).join(matrix, "token").where(fits).groupBy("group", "other")
+    return hits.agg((F.count("*") >= F.min("required")).alias("enough")).where("enough")
+
+
+def _requests(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sets that open a ``group``: its guests, and all of a smaller group that it pairs with."""
+    counts = members.groupBy("group").count()
+    pairs = lookup(lookup(pairs, counts, "group"), counts.toDF("other", "other_count"), "other")
+    sides = F.struct("count", "group"), F.expr("struct(other_count as count, other as group)")
+    pairs = pairs.select(F.least(*sides)["group"], F.greatest(*sides)["group"]).distinct()
+    visitors = lookup(members, pairs.toDF("group", "visited"), "group", "inner")
+    visitors = visitors.withColumn("group", F.col("visited")).drop("visited")
+    return checkpointed(visitors.union(members.where("core != group")).drop("digest"))
 
 
 def _open_groups(
-    sets: DataFrame, min_percent: int, block_tokens: int, requests: DataFrame, members: DataFrame
+    sets: DataFrame,
+    block_tokens: int,
+    requests: DataFrame,
+    members: DataFrame,
+    compare: Callable[[pa.Table], Columns],
+    schema: str,
 ) -> DataFrame:
-    """The requests, as ``id`` and ``group``, whose set is linked with a member of the group.
-
-    A group's requests and members are each dealt into blocks, and a task takes one of either.
-    """
-    sides = requests.select("id", "size", "group", F.lit(True).alias("asks"))
-    sides = sides.union(members.select("id", "size", "group", F.lit(False)))
+    """Deal each group's requests and members into blocks, and ``compare`` one of either."""
+    columns = ("id", "size", "group", "core")
+    sides = requests.select(*columns, F.lit(True).alias("asks"))
+    sides = sides.union(members.select(*columns, F.lit(False)))
     asks, load = F.col("asks"), F.greatest("size", F.lit(block_tokens // _SETS_PER_BLOCK))
 
     def blocks(side: Column) -> Column:
@@ -147,22 +184,33 @@ def _open_groups(
     tiles = lookup(sides, opened.where("rows > 0"), "group", "inner")
     tiles = lookup(tiles, sets.select("id", "tokens"), "id", "inner")
     tiles = tiles.withColumn("row", block(asks, "rows")).withColumn("col", block(~asks, "columns"))
-    tiles = tiles.select("id", "asks", "tokens", "group", "row", "col")
-    compare = partial(_linked_requests, min_percent)
-    return map_groups(tiles, ["group", "row", "col"], compare, "id bigint, group bigint")
+    tiles = tiles.select("core", "asks", "tokens", "group", "row", "col")
+    return map_groups(tiles, ["group", "row", "col"], compare, schema)
 
 
-def _linked_requests(min_percent: int, tile: pa.Table) -> Columns:
-    asks, sets = tile["asks"].to_numpy(), column(tile, "tokens")
-    sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    overlaps = _overlaps(sets, asks)
-    unions = sizes[asks, None] + sizes[~asks] - overlaps
-    linked = np.flatnonzero(asks)[(100 * overlaps >= min_percent * unions).any(axis=1)]
-    return tile["id"].to_numpy()[linked], tile["group"].to_numpy()[linked]
+def _near_leader(min_percent: int, tile: pa.Table) -> Columns:
+    """The sets that come close to the tile's one leader, and whether they link with it."""
+    asks, cores = tile["asks"].to_numpy(), tile["core"].to_numpy()
+    overlaps, unions = (sizes.ravel() for sizes in _overlaps(column(tile, "tokens"), asks))
+    near = 100**2 * overlaps >= min_percent**2 * unions
+    linked = 100 * overlaps >= min_percent * unions
+    return cores[asks][near], cores[~asks].repeat(near.sum()), linked[near]
+
 
+def _link_cores(min_percent: int, tile: pa.Table) -> Columns:
+    """Just enough links to connect the cores whose sets are linked in the tile."""
+    asks = tile["asks"].to_numpy()
+    cores, core_of = np.unique(tile["core"].to_numpy(), return_inverse=True)
+    overlaps, unions = _overlaps(column(tile, "tokens"), asks)
+    rows, columns = np.nonzero(100 * overlaps >= min_percent * unions)
+    labels = np.arange(len(cores))
+    merge_labels(labels, core_of[asks][rows], core_of[~asks][columns])
+    linked = cores != cores[labels]
+    return cores[linked], cores[labels][linked]
 
-def _overlaps(sets: pa.ListArray, asks: np.ndarray) -> np.ndarray:
-    """The number of tokens that each asking set has in common with each of the others."""
+
+def _overlaps(sets: pa.ListArray, asks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of the intersection and the union of each asking set with each of the others."""
     coded, owner = sets.flatten().dictionary_encode(), owners(sets)
     tokens = coded.indices.to_numpy()
     present = np.zeros((2, len(coded.dictionary)), bool)
@@ -178,4 +226,5 @@ def _overlaps(sets: pa.ListArray, asks: np.ndarray) -> np.ndarray:
         has = np.zeros((len(sets), place[within].max() + 1), np.float32)
         has[owner[within], place[within]] = 1
         overlaps += (has[asks] @ has[~asks].T).astype(np.int64)
-    return overlaps
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    return overlaps, sizes[asks, None] + sizes[~asks] - overlaps
