@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Of each group of near duplicates, keep the document with the smallest id."""
     copy = unused_name()
     copies = near_duplicate_groups(docs).where("doc_id != component_id")
-    copies = checkpointed(copies.select(F.col("doc_id").alias(copy)))
+    copies = copies.select(F.col("doc_id").alias(copy)).hint("shuffle_hash")
     unique = one_row_per_id(docs, "doc_id", "text")
     return unique.join(copies, F.col("doc_id") == F.col(copy), "left_anti")
 
