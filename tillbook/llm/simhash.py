@@ -27,7 +27,8 @@ def fingerprint_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     positions = np.arange(len(owner)) - np.repeat(starts, np.diff(starts, append=len(owner)))
     digests = np.add.reduceat(mix(hashes[words] + positions.astype(np.uint64)), starts)
 
-    pairs = np.sort(owner.astype(np.int64) << 32 | words)
+    hashes, same = np.unique(hashes, return_inverse=True)
+    pairs = np.sort(owner.astype(np.int64) << 32 | same[words])
     pairs = pairs[run_starts(pairs)]
     fingerprints = _simhash(hashes[pairs & 0xFFFFFFFF], run_starts(pairs >> 32))
     return owner[starts], fingerprints, digests.view(np.int64)
@@ -55,28 +56,27 @@ def distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _normal_words(lines: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct normal words, and for each word of the lines its place there and its line."""
+    """The distinct words, normalised, and for each word of the lines its place there and line."""
     parts = pc.utf8_split_whitespace(lines)
     written = parts.flatten().dictionary_encode()
     lowered = pc.utf8_lower(pc.ascii_rtrim(written.dictionary, ".,"))
     marked = pc.invert(pc.utf8_is_alnum(lowered))
     stripped = pc.replace_substring_regex(lowered.filter(marked), r"[^\pL\pM\pN]+", "")
-    normal = pc.replace_with_mask(lowered, marked, stripped).dictionary_encode()
-    words = normal.indices.to_numpy()[written.indices.to_numpy()]
-    filled = (pc.binary_length(normal.dictionary).to_numpy() > 0)[words]
-    return normal.dictionary, words[filled], owners(parts)[filled]
+    normal, words = pc.replace_with_mask(lowered, marked, stripped), written.indices.to_numpy()
+    filled = (pc.binary_length(normal).to_numpy() > 0)[words]
+    return normal, words[filled], owners(parts)[filled]
 
 
 def _simhash(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For each run of word hashes, the bits on which the words' votes sum to more than zero."""
-    totals = np.zeros((len(starts), BITS), np.int32)
+    totals = np.zeros((len(starts), BITS // 2), np.int64)
     for begin in range(0, len(hashes), _WORDS_AT_ONCE):
         quarters = hashes[begin : begin + _WORDS_AT_ONCE].view(np.uint16)
-        votes = _votes().take(quarters, axis=0).reshape(-1, BITS)
+        votes = _votes().take(quarters, axis=0).reshape(-1, BITS // 2)
         first, last = np.searchsorted(starts, [begin + 1, begin + _WORDS_AT_ONCE])
         runs = slice(first - 1, last)
-        totals[runs] += np.add.reduceat(votes, (starts[runs] - begin).clip(0), dtype=np.int32)
-    return np.packbits(totals > 0, axis=1).view(np.int64).ravel()
+        totals[runs] += np.add.reduceat(votes, (starts[runs] - begin).clip(0))
+    return np.packbits(totals.view(np.int32) > 0, axis=1).view(np.int64).ravel()
 
 
 @cache
@@ -84,8 +84,10 @@ def _votes() -> np.ndarray:
     """For each quarter of a word's hash, its signed votes on a quarter of the bits.
 
     Their sizes have a heavy tail, so a few words decide each bit. Changing one word of twenty then
-    flips about half as many bits as it does when all votes are equal.
+    flips about half as many bits as it does when all votes are equal. Two votes share a number,
+    which halves the additions.
     """
     draws = mix(np.arange(1, (1 << 20) + 1, dtype=np.uint64)).view(np.int64)
     sizes = (1 << 26) // ((draws & 4095) + 1) ** 2
-    return np.where(draws < 0, -sizes, sizes).astype(np.int32).reshape(1 << 16, BITS // 4)
+    votes = np.where(draws < 0, -sizes, sizes).reshape(1 << 16, BITS // 4)
+    return (votes[:, 1::2] << 32) + votes[:, ::2]
