@@ -6,6 +6,7 @@ text, to be verified by edit distance. No step writes out pairs: each reports sp
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,13 +22,14 @@ from tillbook.llm.frames import (
     checkpointed,
     dealt,
     identified_texts,
+    keeping_only_result,
     let,
     named,
     one_row_per_id,
     unused_name,
     with_fields,
 )
-from tillbook.llm.tasks import Columns, map_groups, map_texts, map_values
+from tillbook.llm.tasks import Columns, map_small_groups, map_texts, map_values
 from tillbook.llm.texts import mix, owners
 from tillbook.operators.frames import lookup
 
@@ -35,6 +37,7 @@ _USUAL_BUCKET_SIZE = 512
 _ROWS_AT_ONCE = 128
 
 
+@keeping_only_result
 def duplicate_lines(
     docs: DataFrame,
     min_percent: int = 80,
@@ -93,7 +96,7 @@ def remove_duplicate_lines(
     texts = docs.select(named(id_column).alias("doc_id"), named(text_column).alias("text"))
     key, removed = unused_name(), unused_name()
     found = duplicate_lines(texts, min_percent, max_distance).groupBy(F.col("doc_id").alias(key))
-    found = checkpointed(found.agg(F.collect_list("line_no").alias(removed)))
+    found = found.agg(F.collect_list("line_no").alias(removed))
 
     def outcome(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
@@ -104,7 +107,8 @@ def remove_duplicate_lines(
             F.coalesce(F.array_size(removed), F.lit(0)).alias("n_removed"),
         )
 
-    joined = docs.join(found, named(id_column) == F.col(key), "left")
+    # Hashing the line numbers lets the texts stream through the join without being sorted.
+    joined = docs.join(found.hint("shuffle_hash"), named(id_column) == F.col(key), "left")
     return with_fields(joined, let(F.split(named(text_column), "\n"), outcome)).drop(key, removed)
 
 
@@ -133,25 +137,32 @@ def _close_forms(forms: DataFrame, max_distance: int, bucket_limit: int) -> Data
     tiles = entries.select(tile.alias("tile"), "id", "line_no", "fingerprint")
 
     schema = "cluster bigint, id bigint, line_no int, fingerprint bigint"
-    return map_groups(tiles, ["tile"], partial(_cluster_tile, max_distance), schema).distinct()
+    cluster = partial(_cluster_tiles, max_distance)
+    return map_small_groups(tiles, ["tile"], cluster, schema).distinct()
 
 
-def _cluster_tile(max_distance: int, tile: pa.Table) -> Columns:
-    fingerprints = tile["fingerprint"].to_numpy()
-    labels = np.arange(len(fingerprints))
-    for start in range(0, len(labels) - 1, _ROWS_AT_ONCE):
-        some = fingerprints[start : start + _ROWS_AT_ONCE, None]
-        close = np.flatnonzero(simhash.distances(some, fingerprints[start:]) <= max_distance)
-        if len(close) > len(some):
-            rows, columns = np.divmod(close, len(labels) - start)
-            merge_labels(labels, rows + start, columns + start)
+def _cluster_tiles(max_distance: int, forms: pa.Table, tiles: list[slice]) -> Iterator[Columns]:
+    fingerprints, labels = forms["fingerprint"].to_numpy(), np.arange(len(forms))
+    for tile in tiles:
+        labels[tile] = tile.start + _close_components(fingerprints[tile], max_distance)
 
     clustered = np.bincount(labels)[labels] > 1
-    ids, line_nos = (tile[name].to_numpy()[clustered] for name in ("id", "line_no"))
+    ids, line_nos = (forms[name].to_numpy()[clustered] for name in ("id", "line_no"))
     # A cluster is named after its members, so that one found in several buckets is verified once.
     names = np.zeros(len(labels), np.uint64)
     np.add.at(names, labels[clustered], mix(mix(ids.view(np.uint64)) + line_nos.astype(np.uint64)))
-    return names.view(np.int64)[labels[clustered]], ids, line_nos, fingerprints[clustered]
+    yield names.view(np.int64)[labels[clustered]], ids, line_nos, fingerprints[clustered]
+
+
+def _close_components(fingerprints: np.ndarray, max_distance: int) -> np.ndarray:
+    labels = np.arange(len(fingerprints))
+    for start in range(0, len(labels) - 1, _ROWS_AT_ONCE):
+        some = fingerprints[start : start + _ROWS_AT_ONCE, None]
+        close = simhash.distances(some, fingerprints[start:]) <= max_distance
+        if np.count_nonzero(close) > len(some):
+            rows, columns = np.divmod(np.flatnonzero(close), close.shape[1])
+            merge_labels(labels, rows + start, columns + start)
+    return labels
 
 
 def _verified_links(
@@ -162,12 +173,12 @@ def _verified_links(
     def with_text(lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]]))
 
-    found = texts.join(suspects.groupBy("id").agg(wanted), "id")
+    found = texts.join(suspects.groupBy("id").agg(wanted).hint("shuffle_hash"), "id")
     found = found.select("id", F.inline(let(F.split("text", "\n"), with_text)))
     found = map_values(found, F.col("line"), _normal_lines, "line string")
     schema = "id bigint, line_no int, to_id bigint, to_line_no int"
-    link = partial(_link_cluster, min_percent, max_distance)
-    return map_groups(found, ["cluster"], link, schema).selectExpr(
+    link = partial(_link_clusters, min_percent, max_distance)
+    return map_small_groups(found, ["cluster"], link, schema).selectExpr(
         "struct(id, line_no) as one", "struct(to_id as id, to_line_no as line_no) as other"
     )
 
@@ -176,22 +187,29 @@ def _normal_lines(lines: pa.Array) -> Columns:
     return [simhash.normal_forms(lines)]
 
 
-def _link_cluster(min_percent: int, max_distance: int, cluster: pa.Table) -> Columns:
+def _link_clusters(
+    min_percent: int, max_distance: int, forms: pa.Table, clusters: list[slice]
+) -> Iterator[Columns]:
     """Grow groups from their first lines. A line that has joined one is not verified again."""
-    ids, line_nos, fingerprints, lines = (
-        cluster[name].to_numpy() for name in ("id", "line_no", "fingerprint", "line")
-    )
-    roots, waiting = np.arange(len(ids)), np.lexsort((line_nos, ids))
-    while len(waiting) > 1:
-        root, waiting = waiting[0], waiting[1:]
-        frontier = [root]
-        while frontier and len(waiting):
-            reached = frontier.pop()
-            gaps = simhash.distances(fingerprints[waiting], fingerprints[reached])
-            for other in waiting[gaps <= max_distance].tolist():
-                if are_similar(lines[reached], lines[other], min_percent):
-                    roots[other] = root
-                    frontier.append(other)
-            waiting = waiting[roots[waiting] == waiting]
-    linked = roots != np.arange(len(ids))
-    return ids[linked], line_nos[linked], ids[roots[linked]], line_nos[roots[linked]]
+    ids, line_nos = forms["id"].to_numpy(), forms["line_no"].to_numpy()
+    fingerprints, lines = (forms[name].to_numpy().tolist() for name in ("fingerprint", "line"))
+    in_order = np.lexsort((line_nos, ids, forms["cluster"].to_numpy())).tolist()
+
+    def is_link(one: int, other: int) -> bool:
+        is_close = ((fingerprints[one] ^ fingerprints[other]) % 2**64).bit_count() <= max_distance
+        return is_close and are_similar(lines[one], lines[other], min_percent)
+
+    roots = {}
+    for cluster in clusters:
+        waiting = in_order[cluster]
+        while waiting:
+            root, *waiting = waiting
+            frontier = [root]
+            while frontier and waiting:
+                reached = frontier.pop()
+                joining = [other for other in waiting if is_link(reached, other)]
+                roots.update(dict.fromkeys(joining, root))
+                frontier += joining
+                waiting = [other for other in waiting if other not in roots]
+    linked, targets = list(roots), list(roots.values())
+    yield ids[linked], line_nos[linked], ids[targets], line_nos[targets]
