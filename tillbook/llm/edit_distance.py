@@ -1,15 +1,29 @@
 """Deciding whether two lines are within a few edits of each other."""
 
+from itertools import pairwise
+
 _LOOK_AHEAD = 4
 _SKIPS = sorted(((i, j) for i in range(_LOOK_AHEAD) for j in range(_LOOK_AHEAD) if i or j), key=sum)
+# The exact distance takes quadratic time, about a second at this length.
+_LONGEST_EXACT = 1 << 15
+_ANCHOR_LENGTH, _ANCHOR_STEP = 32, 1024
 
 
 def are_similar(first: str, second: str, min_percent: int) -> bool:
-    """Whether 1 - edit distance / greater length is at least ``min_percent`` per cent. Exact."""
+    """Whether 1 - edit distance / greater length is at least ``min_percent`` per cent.
+
+    A yes is always right. So is a no, unless the lines differ over more than 32,768 characters:
+    those are aligned piece by piece, which can cost a little more than the best alignment.
+    """
     allowed = max(len(first), len(second)) * (100 - min_percent) // 100
     if abs(len(first) - len(second)) > allowed:
         return False
-    return _aligned_cost(first, second) <= allowed or edit_distance(first, second) <= allowed
+    first, second = _differing_parts(first, second)
+    longer = max(len(first), len(second))
+    if longer <= allowed or _aligned_cost(first, second) <= allowed:
+        return True
+    distance = edit_distance if longer <= _LONGEST_EXACT else _anchored_cost
+    return distance(first, second) <= allowed
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -29,17 +43,29 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
+def _differing_parts(first: str, second: str) -> tuple[str, str]:
+    """The strings without their common start and end, which add nothing to the distance."""
+    for _ in ("start", "end"):
+        shorter = min(len(first), len(second))
+        left, right = (int.from_bytes(s[:shorter].encode("utf-32-be")) for s in (first, second))
+        common = (32 * shorter - (left ^ right).bit_length()) // 32
+        first, second = first[common:][::-1], second[common:][::-1]
+    return first, second
+
+
 def _aligned_cost(first: str, second: str) -> int:
     """An upper bound on the distance, in linear time, from pairing equal words greedily."""
     left, right = first.split(" "), second.split(" ")
     cost = at = to = 0
-    while at < len(left) and to < len(right):
+    left_end, right_end = len(left), len(right)
+    while at < left_end and to < right_end:
         i = j = 1
         if left[at] != right[to]:
-            ahead = (
-                (i, j) for i, j in _SKIPS if left[at + i : at + i + 2] == right[to + j : to + j + 2]
-            )
-            i, j = next(ahead, (1, 1))
+            for i, j in _SKIPS:
+                if left[at + i : at + i + 2] == right[to + j : to + j + 2]:
+                    break
+            else:
+                i = j = 1
             cost += max(_width(left[at : at + i]), _width(right[to : to + j]))
         at, to = at + i, to + j
     return cost + _width(left[at:]) + _width(right[to:])
@@ -47,3 +73,19 @@ def _aligned_cost(first: str, second: str) -> int:
 
 def _width(words: list[str]) -> int:
     return sum(map(len, words)) + len(words)
+
+
+def _anchored_cost(first: str, second: str) -> int:
+    """An upper bound: the exact distances between stretches that both strings have, summed."""
+    ends = [(0, 0)]
+    for mark in range(_ANCHOR_STEP, len(first) - _ANCHOR_LENGTH, _ANCHOR_STEP):
+        at, to = ends[-1]
+        anchor, limit = first[mark : mark + _ANCHOR_LENGTH], to + mark - at + _LONGEST_EXACT
+        if second.count(anchor, to, limit) == 1:
+            ends.append((mark, second.find(anchor, to)))
+    cost = 0
+    for (at, to), (end, stop) in pairwise([*ends, (len(first), len(second))]):
+        parts = _differing_parts(first[at:end], second[to:stop])
+        longer = max(map(len, parts))
+        cost += edit_distance(*parts) if longer <= _LONGEST_EXACT else longer
+    return cost
