@@ -32,6 +32,14 @@ def test_edit_similarity_is_exact(first, second, percent):
     assert are_similar(first, second, percent) == (100 * distance <= allowed)
 
 
+def test_very_long_lines_are_verified_in_reasonable_time():
+    draw = random.Random(19)
+    line = words(draw, 100_000)
+    moved = edited(draw, line[:5000] + words(draw, 300) + line[5000:-200], 500)
+    assert are_similar(" ".join(line), " ".join(moved), 95)
+    assert not are_similar(" ".join(line), " ".join(draw.sample(line, len(line))), 80)
+
+
 @pytest.mark.parametrize("key_bits", [0, 20, 27])
 def test_close_fingerprints_always_share_a_bucket(key_bits):
     draw, masks = random.Random(8), simhash.pigeonhole_masks(4, key_bits)
@@ -49,7 +57,7 @@ def test_most_lines_with_one_edit_keep_a_close_fingerprint():
     assert simhash.distances(prints[:499], prints[1:500]).min() > 12
 
 
-@pytest.mark.parametrize("bucket_limit", [7, 2048])
+@pytest.mark.parametrize("bucket_limit", [2, 7, 2048])
 def test_groups_equal_brute_force(spark, as_on_a_cluster, bucket_limit):
     draw = random.Random(10)
     lines = [words(draw, draw.randint(3, 40)) for _ in range(120)] + [words(draw, 30)]

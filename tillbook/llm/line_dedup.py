@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import simhash
-from tillbook.llm.components import connected_components, merge_labels
+from tillbook.llm.components import connected_components, merge_labels, to_component
 from tillbook.llm.edit_distance import are_similar
 from tillbook.llm.frames import (
     checkpointed,
@@ -34,6 +34,7 @@ from tillbook.llm.texts import mix, owners
 from tillbook.operators.frames import lookup
 
 _USUAL_BUCKET_SIZE = 512
+_FEW_SLICES = 16
 _ROWS_AT_ONCE = 128
 
 
@@ -54,7 +55,7 @@ def duplicate_lines(
     bits and their edit similarity is at least ``min_percent``; a group is what links connect.
     Returns the id, ``line_no`` from 0, and the ``kept_id`` and ``kept_line_no`` of the first.
 
-    A bucket of more than ``bucket_limit`` forms is compared slice against slice, so none is lost.
+    A crowded bucket is compared in slices of ``bucket_limit`` forms, which loses no link.
     Lines without a letter or digit are never duplicates, nor are lines of rows without an id. Of
     rows that share an id, the greatest text counts.
     """
@@ -65,15 +66,14 @@ def duplicate_lines(
     forms = lines.groupBy(form).agg(F.min(place).alias("node"), F.count("*").alias("copies"))
     forms = checkpointed(forms)
 
-    suspects = checkpointed(_close_forms(forms, max_distance, bucket_limit))
-    groups = connected_components(_verified_links(suspects, texts, min_percent, max_distance))
-    repeated = forms.join(groups, "node", "left").where("copies > 1 or component is not null")
-    repeated = repeated.select(*form, F.coalesce("component", "node").alias("kept"))
-    return lookup(lines, repeated, form, "inner").where(place != F.col("kept")).select(
-        F.col("id").alias(id_column),
-        "line_no",
-        F.col("kept.id").alias("kept_id"),
-        F.col("kept.line_no").alias("kept_line_no"),
+    groups = _similar_forms(forms, texts, min_percent, max_distance, bucket_limit)
+    repeated = forms.where("copies > 1").join(groups, "node", "left")
+    copies = lookup(lines, repeated, form, "inner").where(place != F.col("node"))
+    return groups.union(copies.select(place, F.coalesce("component", "node"))).select(
+        F.col("node.id").alias(id_column),
+        "node.line_no",
+        F.col("component.id").alias("kept_id"),
+        F.col("component.line_no").alias("kept_line_no"),
     )
 
 
@@ -119,23 +119,70 @@ def _fingerprint_documents(ids: pa.Array, texts: pa.Array) -> Columns:
     return ids.take(owner), places - lines.offsets.to_numpy()[owner], fingerprints, digests
 
 
-def _close_forms(forms: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:
-    """Clusters of bounded size, such that any two forms with close fingerprints share one."""
+def _similar_forms(
+    forms: DataFrame, texts: DataFrame, min_percent: int, max_distance: int, bucket_limit: int
+) -> DataFrame:
+    """The connected components of the forms.
+
+    The slices of a crowded bucket all meet each other while they are few. Where they are many, each
+    at first meets only itself and the first, which is enough to connect a family of near copies.
+    The forms outside the bucket's largest group then meet all, in a second pass over the texts.
+    """
+
+    def links(entries: DataFrame) -> DataFrame:
+        suspects = checkpointed(_close_forms(entries, max_distance))
+        return _verified_links(suspects, texts, min_percent, max_distance)
+
+    def slices(count: Column) -> Column:
+        return F.ceil(count / bucket_limit)
+
+    entries = _in_buckets(forms, max_distance)
+    crowded = entries.groupBy("bucket").agg(slices(F.count("*")).alias("slices"))
+    crowded = checkpointed(crowded.where("slices > 2"))
+    sliced = lookup(entries, crowded, "bucket").fillna({"slices": 1})
+    has_many = F.col("slices") > _FEW_SLICES
+    roaming = F.when(has_many, 1).otherwise(F.col("slices"))
+    own = dealt(F.col("slices"), "id", "line_no")
+    groups = connected_components(links(sliced.withColumns({"own": own, "roaming": roaming})))
+    if crowded.where(has_many).isEmpty():
+        return groups
+
+    again = lookup(entries, crowded.where(has_many), "bucket", "left_semi")
+    again = to_component(again.withColumn("group", F.struct("id", "line_no")), "group", groups)
+    again = checkpointed(again)
+    buckets = again.groupBy("bucket", "group").count().groupBy("bucket")
+    buckets = buckets.agg(
+        F.max(F.struct("count", "group"))["group"].alias("largest"),
+        slices(F.max("count")).alias("settled"),
+        slices(F.sum("count") - F.max("count")).alias("roaming"),
+    )
+    settled, roaming = F.col("settled"), F.col("roaming")
+    own = F.when(F.col("group") == F.col("largest"), roaming + dealt(settled, "id", "line_no"))
+    sliced = lookup(again, buckets.where(roaming > 0), "bucket", "inner").withColumns(
+        {"own": own.otherwise(dealt(roaming, "id", "line_no")), "slices": roaming + settled}
+    )
+    return connected_components(groups.union(links(sliced)))
+
+
+def _in_buckets(forms: DataFrame, max_distance: int) -> DataFrame:
+    """Each form once per pigeonhole table. The keys widen as the corpus grows."""
     key_bits = math.log2(forms.count() / _USUAL_BUCKET_SIZE + 1)
     keys = (
         F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask))
         for mask in simhash.pigeonhole_masks(max_distance, key_bits)
     )
-    entries = forms.select("node.*", "fingerprint", F.explode(F.array(*keys)).alias("bucket"))
+    return forms.select("node.*", "fingerprint", F.explode(F.array(*keys)).alias("bucket"))
 
-    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / bucket_limit).alias("slices"))
-    entries = lookup(entries, checkpointed(crowded.where("slices > 1")), "bucket")
-    slices = F.coalesce("slices", F.lit(1))
-    entries = entries.withColumn("own", dealt(slices, "id", "line_no"))
-    entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
-    tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    tiles = entries.select(tile.alias("tile"), "id", "line_no", "fingerprint")
 
+def _close_forms(entries: DataFrame, max_distance: int) -> DataFrame:
+    """Clusters of forms with close fingerprints, none larger than two slices.
+
+    An entry lies in its ``own`` slice. The first ``roaming`` of a bucket meet all its ``slices``.
+    """
+    partners = F.expr("sequence(0, if(own < roaming, slices, roaming) - 1)")
+    tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
+    tiles = entries.withColumn("other", F.explode(partners))
+    tiles = tiles.select(tile, "id", "line_no", "fingerprint")
     schema = "cluster bigint, id bigint, line_no int, fingerprint bigint"
     cluster = partial(_cluster_tiles, max_distance)
     return map_small_groups(tiles, ["tile"], cluster, schema).distinct()
