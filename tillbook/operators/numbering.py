@@ -80,14 +80,16 @@ def next_document_numbers(
     documents: DataFrame, heads: DataFrame, series: Series, day: Column, turn: Column, name: str
 ) -> DataFrame:
     """Add ``name``: the number ``turn`` places after the last of the day's period in ``heads``."""
-    return continue_series(documents, counters(heads, series), series, day, turn, name)
-
-
-def continue_series(
-    documents: DataFrame, standing: DataFrame, series: Series, day: Column, turn: Column, name: str
-) -> DataFrame:
-    """``next_document_numbers`` from ``counters`` that have been read already."""
-    own = standing.where(F.col("prefix") == series.prefix).select("period", "last_counter")
-    placed = lookup(documents.withColumn("period", series.period(day)), own, "period")
+    standing = counters(heads, series).select("period", "last_counter")
+    placed = lookup(documents.withColumn("period", series.period(day)), standing, "period")
     number = series.number("period", or_zero("last_counter") + turn)
     return placed.withColumn(name, number).drop("period", "last_counter")
+
+
+def counters_by_month(heads: DataFrame, *series: Series) -> DataFrame:
+    """Per ``month``, as yyMM, a map ``last_counters`` whose keys are a prefix and its period."""
+    skips = (F.when(F.col("prefix") == s.prefix, s.period_format.index("yyMM")) for s in series)
+    month = F.substr("period", F.coalesce(*skips) + 1, F.lit(4)).alias("month")
+    entries = F.collect_list(F.struct(F.concat("prefix", "period"), "last_counter"))
+    months = counters(heads, *series).groupBy(month)
+    return months.agg(F.map_from_entries(entries).alias("last_counters"))

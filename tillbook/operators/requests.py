@@ -6,7 +6,7 @@ that closes it. The lines stream into the body's file, so that no cell ever hold
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.ordering import chunk_no, number_within
@@ -72,7 +72,9 @@ def read_records(lines: DataFrame, items: DataFrame, record_schema: str) -> Data
     position = F.struct(F.input_file_block_start(), F.monotonically_increasing_id())
     records = lines.select("request", "line", position.alias("position"))
     records = records.where(F.col("line").rlike("^[ ,]"))
-    records = number_within(records, ["request"], ["position"], "item_no")
+    # A body is one file, so it is read back as it was written: streaming through one task.
+    in_file = Window.partitionBy("request").orderBy("position")
+    records = records.withColumn("item_no", F.row_number().over(in_file))
     record = F.substr("line", F.lit(2))
     parsed = items.join(records, ["request", "item_no"]).select(
         *items.columns,

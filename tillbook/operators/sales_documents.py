@@ -25,7 +25,6 @@ from tillbook.operators.fifo import fifo_unit_cost
 from tillbook.operators.frames import lookup
 from tillbook.operators.sales import STORE_DAY, net_amount
 from tillbook.operators.stock import STOCK_KEY
-from tillbook.sources.scratch import materialize
 
 # The ledger account of trade receivables, and the days of credit that a store gets.
 RECEIVABLES_ACCOUNT = "1103.100"
@@ -57,12 +56,14 @@ def number_chains(totals: DataFrame, stores: DataFrame, heads: DataFrame) -> Dat
     chains, day = lookup(totals, names, "branch_id"), F.col("sales_date")
     # The delivery orders' periods take in those of the other series, so one shuffle serves all.
     chains = chains.withColumn("month", numbering.DELIVERY_ORDERS.period(day)).repartition("month")
-    standing = materialize(numbering.counters(heads, *CHAIN_NUMBERS.values()))
+    standing = numbering.counters_by_month(heads, *CHAIN_NUMBERS.values())
+    chains = chains.join(standing, "month", "left")
     for name, series in CHAIN_NUMBERS.items():
-        in_period = Window.partitionBy("month", series.period(day)).orderBy(day, "store_name")
-        turn = F.row_number().over(in_period)
-        chains = numbering.continue_series(chains, standing, series, day, turn, name)
-    return chains.drop("store_name", "month")
+        period = series.period(day)
+        turn = F.row_number().over(Window.partitionBy("month", period).orderBy(day, "store_name"))
+        last = F.try_element_at("last_counters", F.concat(F.lit(series.prefix), period))
+        chains = chains.withColumn(name, series.number(period, or_zero(last) + turn))
+    return chains.drop("store_name", "month", "last_counters")
 
 
 def chain_lines(numbered_sales: DataFrame, chains: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def unflagged_lines(
 
 def append_flags(run: Run, flags: DataFrame) -> None:
     """Note lines, by ``id`` and ``sales_date``, as posted."""
-    run.append(FLAGS, flags.hint("rebalance", "sales_date"), partition_by=["sales_date"])
+    run.append(FLAGS, flags, partition_by=["sales_date"])
 
 
 def staged_orders(run: Run) -> DataFrame:

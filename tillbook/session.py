@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A posting run generates several hundred classes, and a stream repeats them every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Listing a few hundred day or request folders is quicker than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

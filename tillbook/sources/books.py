@@ -303,7 +303,7 @@ def _scan(books: Books, table: str, schema: str, file_format: str, parts: list[s
         return reader.load([])
     rows = reader.option("basePath", root).load([f"{root}/run={part}" for part in parts])
     # Without files Spark takes partition columns for stored ones, of which text may have only one.
-    return rows.limit(0) if file_format == "text" and rows.select("run").isEmpty() else rows
+    return rows.limit(0) if file_format == "text" and not len(rows._jdf.inputFiles()) else rows
 
 
 def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
