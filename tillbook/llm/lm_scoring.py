@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.context_tree import MAX_DEPTH, byte_grams, code_lengths
 from tillbook.llm.frames import checkpointed, dealt, identified_texts
-from tillbook.llm.tasks import Columns, chunks, column, map_cogroups, map_groups
+from tillbook.llm.tasks import Columns, chunks, column, in_turn, map_cogroups, map_groups
 from tillbook.llm.texts import hash_strings, lower_case_words, run_starts
 
 # Terms are numbers: byte grams are never negative, and hashed words always are.
@@ -57,10 +57,10 @@ def score_documents(
     texts = identified_texts(docs, id_column, text_column, learned)
     size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    texts = texts.withColumn("block", dealt(blocks, "id"))
+    texts = texts.withColumn("block", dealt(blocks, "id").cast("int"))
 
-    schema = "block bigint, term bigint, count bigint"
-    terms = checkpointed(map_groups(texts, ["block"], partial(_count_terms, depth), schema))
+    count, schema = partial(_count_terms, depth), "block int, term bigint, count bigint"
+    terms = checkpointed(map_groups(texts, ["block"], count, schema, blocks))
     counts = checkpointed(terms.groupBy("term").agg(F.sum("count").alias("count")))
     words, grams = counts.where("term < 0 and count > 0"), counts.where("term >= 0")
     tokens, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -68,8 +68,8 @@ def score_documents(
     bits = code_lengths(grams.withColumnRenamed("term", "gram"), depth)
     values = checkpointed(bits.toDF("term", "value").union(words))
     scores = map_cogroups(
-        texts.drop("training"),
-        terms.drop("count").join(values, "term"),
+        in_turn(texts.drop("training"), "block", blocks),
+        in_turn(terms.drop("count").join(values, "term"), "block", blocks),
         ["block"],
         partial(_score_block, depth, tokens + vocabulary + 1),
         "id bigint, n_bytes bigint, bits double, n_tokens bigint, n_known bigint, unigram double",

@@ -62,7 +62,8 @@ def set_sizes(texts: DataFrame, width: int) -> DataFrame:
     schema = _parcel_schema("ids", "sizes", "private", "claimed", "owners", "shared")
     claims = map_texts(texts, claim, schema, _TEXT_BYTES_AT_ONCE)
     settle = partial(_settle_claims, shards)
-    tallies = map_groups(claims, ["shard"], settle, _parcel_schema("ids", "sizes", "private"))
+    schema = _parcel_schema("ids", "sizes", "private")
+    tallies = map_groups(claims, ["shard"], settle, schema, shards)
     return map_groups(tallies, ["shard"], _add_tallies, "id bigint, size bigint, private bigint")
 
 
@@ -106,7 +107,7 @@ def _add_tallies(shard: pa.Table) -> Columns:
 
 
 def _parcel_schema(*loads: str) -> str:
-    return ", ".join(["shard bigint", *(f"{name} array<bigint>" for name in loads)])
+    return ", ".join(["shard int", *(f"{name} array<bigint>" for name in loads)])
 
 
 def _parcels(shards: int, *tables: tuple[np.ndarray, ...]) -> Columns:

@@ -75,18 +75,23 @@ def map_texts(
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], compute: Callable[[pa.Table], Columns], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.Table], Columns],
+    schema: str,
+    count: int | None = None,
 ) -> DataFrame:
     """Turn each group into any number of rows. The caller must bound the size of a group.
 
     The keys are whole numbers. Groups are cut from a sorted stream, since ``applyInArrow`` opens
-    an Arrow stream for each, which costs more than the work on a small one.
+    an Arrow stream for each, which costs more than the work on a small one. Groups that are
+    numbered from 0 to below ``count`` are dealt out ``in_turn``.
     """
 
     def each(table: pa.Table, groups: list[slice]) -> Iterator[Columns]:
         return (compute(table[group]) for group in groups)
 
-    return map_small_groups(rows, keys, each, schema)
+    return map_small_groups(rows, keys, each, schema, count)
 
 
 def map_small_groups(
@@ -94,6 +99,7 @@ def map_small_groups(
     keys: Sequence[str],
     compute: Callable[[pa.Table, list[slice]], Iterable[Columns]],
     schema: str,
+    count: int | None = None,
 ) -> DataFrame:
     """``map_groups`` with many whole groups to a call: a table, and the rows of each in it."""
     fields = _prepare(rows, schema)
@@ -104,7 +110,14 @@ def map_small_groups(
             if results:
                 yield _as_batch([_joined(parts) for parts in zip(*results)], fields)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    rows = in_turn(rows, *keys, count) if count else rows.repartition(*keys)
+    return rows.sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+
+def in_turn(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Partition by an ``int`` below ``count``. By hash, a few large groups spread unevenly."""
+    tasks = min(count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(tasks, F.col(key))
 
 
 def map_cogroups(
