@@ -26,6 +26,9 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 
 CHUNK_SIZE = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
 
 def chunks(values: pa.Array | pa.ChunkedArray, size: int = CHUNK_SIZE) -> Iterator[slice]:
     """Cut texts or lists into runs of about ``size`` bytes or elements. No value is split."""
@@ -171,7 +174,12 @@ def _as_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    _ship_package(rows.sparkSession)
+    spark = rows.sparkSession
+    _ship_package(spark)
+    # A batch is held several times over, outside the heap. Spark reads this limit only when a plan
+    # runs, so it cannot be set for one plan alone. It changes no result, and the caller's own wins.
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
