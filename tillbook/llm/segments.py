@@ -4,9 +4,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillbook.llm.tasks import chunks
-from tillbook.llm.texts import text_bytes
+from tillbook.llm.texts import hash_strings, text_bytes
 
 # Given the bytes before, at and after each position, tells where a segment may begin.
 CutRule = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -28,23 +29,46 @@ class SegmentEncoder:
         self._may_cut = may_cut
         self._known = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
+        # The hashes of the known segments in rising order, and the place of each segment.
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         segments, firsts = self._cut(texts)
-        skipped = len(self._known)
-        coded = pa.concat_arrays([self._known, segments]).dictionary_encode()
-        new = coded.dictionary[skipped:]
+        coded = segments.dictionary_encode()
+        places = self._look_up(coded.dictionary)
+        found = self._ids.take(places[coded.indices.to_numpy()])
+        self._forget_latest()
+        return pa.ListArray.from_arrays(found.offsets.take(firsts), found.values)
+
+    def _look_up(self, distinct: pa.Array) -> np.ndarray:
+        """Each segment's place among the known ones, after encoding those that are new."""
+        hashes, places = hash_strings(distinct), np.full(len(distinct), -1)
+        order = np.argsort(hashes)
+        if len(self._known):
+            places[order] = self._places[np.searchsorted(self._hashes[:-1], hashes[order])]
+            places[pc.not_equal(self._known.take(places), distinct).to_numpy(False)] = -1
+
+        unknown = order[places[order] < 0]
+        places[unknown] = len(self._known) + np.arange(len(unknown))
+        gaps = np.searchsorted(self._hashes, hashes[unknown])
+        self._hashes = np.insert(self._hashes, gaps, hashes[unknown])
+        self._places = np.insert(self._places, gaps, places[unknown])
+
+        new = distinct.take(unknown)
         encoded = (
             pa.array(self._encode(new[part].to_numpy(False).tolist()), self._ids.type)
             for part in chunks(new, _NEW_BYTES_AT_ONCE)
         )
-        ids = pa.concat_arrays([self._ids, *encoded])
-        found = ids.take(coded.indices[skipped:])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
+        self._known = pa.concat_arrays([self._known, new])
+        return places
 
-        kept = np.searchsorted(text_bytes(coded.dictionary)[1][1:], _REMEMBERED_BYTES)
-        self._known, self._ids = coded.dictionary[:kept], ids[:kept]
-        return pa.ListArray.from_arrays(found.offsets.take(firsts), found.values)
+    def _forget_latest(self) -> None:
+        count = np.searchsorted(text_bytes(self._known)[1][1:], _REMEMBERED_BYTES)
+        kept = self._places < count
+        self._known, self._ids = self._known[:count], self._ids[:count]
+        self._hashes, self._places = self._hashes[kept], self._places[kept]
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All segments in order, and the offsets among them at which texts begin and end."""
