@@ -1,13 +1,44 @@
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents
 from tests.support.compare import values
-from tillbook.llm.license_texts import FULL_TEXTS, NOTICES, wordings
-from tillbook.llm.licenses import read_licenses, scan_licenses
+from tillbook.llm.license_texts import FULL_TEXTS, LONG_LICENSE_DIGESTS, NOTICES, wordings
+from tillbook.llm.licenses import license_digests, read_licenses, scan_licenses
 
 MIT, BSD = FULL_TEXTS["MIT"][1], FULL_TEXTS["BSD-3-Clause"][1]
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# Where Debian keeps the published texts of the long licences, and its names for them.
+PUBLISHED = Path("/usr/share/common-licenses")
+PUBLISHED_FILES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic-1.0-Perl": "Artistic",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2",
+    "GFDL-1.3": "GFDL-1.3",
+    "GPL-1.0": "GPL-1",
+    "GPL-2.0": "GPL-2",
+    "GPL-3.0": "GPL-3",
+    "LGPL-2.0": "LGPL-2",
+    "LGPL-2.1": "LGPL-2.1",
+    "LGPL-3.0": "LGPL-3",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+needs_published_texts = pytest.mark.skipif(not PUBLISHED.is_dir(), reason=f"needs {PUBLISHED}")
+
+
+def published_texts() -> list[tuple[str, str]]:
+    """Each long licence, and again without the advice that follows its terms if it has any."""
+    found = []
+    for license_id, name in PUBLISHED_FILES.items():
+        terms, end, advice = (PUBLISHED / name).read_text().partition("END OF TERMS AND CONDITIONS")
+        found += [(license_id, text) for text in dict.fromkeys([terms + end + advice, terms + end])]
+    return found
+
 
 def scanned(spark, texts: list, known=None) -> list[tuple]:
     found = values(scan_licenses(documents(spark, texts), known), "doc_id", "license", "licenses")
@@ -19,6 +50,24 @@ def test_every_built_in_wording_is_recognised_as_its_own_licence(spark):
     assert [whole for whole, _ in scanned(spark, list(texts))] == list(names)
 
 
+@needs_published_texts
+def test_the_stored_digests_are_those_of_the_published_texts(spark):
+    texts = spark.createDataFrame(published_texts(), "license string, text string")
+    assert values(license_digests(texts)) == sorted(LONG_LICENSE_DIGESTS)
+
+
+@needs_published_texts
+def test_a_long_licence_is_recognised_when_filled_in_but_not_when_altered(spark):
+    apache, gpl = ((PUBLISHED / name).read_text() for name in ("Apache-2.0", "GPL-3"))
+    # The copyright holder and the alteration are made up for the test.
+    cases = {
+        apache.replace("[yyyy] [name of copyright owner]", "2021 Ada Example"): "Apache-2.0",
+        textwrap.indent(gpl.replace("https:", "http:").upper(), "// "): "GPL-3.0",
+        apache.replace("irrevocable", "revocable"): None,
+    }
+    assert [whole for whole, _ in scanned(spark, list(cases))] == list(cases.values())
+
+
 def test_form_does_not_count_but_wording_does(spark):
     # The copyright holders are made up for the test.
     cases = {

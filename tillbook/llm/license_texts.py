@@ -88,6 +88,30 @@ FULL_TEXTS = {
     "Zlib": ("zlib License", _ZLIB),
 }
 
+# The size and SHA-256 of each long licence's canonical form, as ``licenses.license_digests`` gives
+# them. A second entry is the licence without the advice that follows the end of its terms.
+LONG_LICENSE_DIGESTS = [
+    ("Apache-2.0", 9860, "e0929963cae25d28421ba695a02eb9efb3f3a9574c784d3cffd80f86b9f89247"),
+    ("Apache-2.0", 8844, "684a675767c339db44e69d3369a039b3f375c333c699da6457e6149857e6f325"),
+    ("Artistic-1.0-Perl", 5792, "849da581ebf5347dadefca7951fa708a621b14ce27f221c390c63a78433e4e9a"),
+    ("CC0-1.0", 6669, "a41a6fea9417fd9e5669df2712533c8c60a3adf3379354d30979e06f1949f5ed"),
+    ("GFDL-1.2", 19537, "450e2698788e3550bf5ab60a4f03c29aa9e03b79b536585688be1cdc0e2fbc68"),
+    ("GFDL-1.3", 21967, "a269956cc1194192b181852bba2d9cc08c2a3fbbb90c77ad9c0f52fb330536d7"),
+    ("GPL-1.0", 11724, "c306b3615801c36b1db5bea9ea7a151745b51407263b2ad066cec7e2dcf13f6b"),
+    ("GPL-1.0", 9376, "0460830f1601ab5f615dd93818221b48820590af661686bdf540c70fe3d696a4"),
+    ("GPL-2.0", 17072, "900758e41e829e2d70e5d6efd9883ea34bd2f990abef5f05b12ece4bafa17d2b"),
+    ("GPL-2.0", 14440, "80edaf5771a2ca5e7df6a5c023beb15391e60cf1bbae81a82600bb184fecef39"),
+    ("GPL-3.0", 33317, "a6e6cd65d190dd3fb92b98315828091e2b0ad073fa1f58c614861c97c06ebbeb"),
+    ("GPL-3.0", 30881, "1b9f529af0c06eef36491c720510f2d7cbe4758198649b712578b6f13c493ba4"),
+    ("LGPL-2.0", 24065, "85255a6108bbc020151243d532ece099b608d5c1f321a5e4ca9b87e97847af3b"),
+    ("LGPL-2.0", 22214, "b964e48e22cd7b0665cdb7e2bb9d7eef45ef22d40db01dafd133d64ae7227409"),
+    ("LGPL-2.1", 25146, "87f8ab6fd440c07fd588054519a92b3cb8606cb300a7fe462213417c5fe1b44c"),
+    ("LGPL-2.1", 23296, "228f69b824d2e627b3470677df6b29a757d8e25faedd638ee38b736258d6895e"),
+    ("LGPL-3.0", 7064, "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45"),
+    ("MPL-1.1", 22405, "c5e02b33dc7b2fee7a53d2b6e529621aadb490508834d343ba838500dbb80757"),
+    ("MPL-2.0", 14296, "9a6bf2ec3c551bb85253cf37e16e1874ac8f85ae61aae38f66cd6af01d7f29e0"),
+]
+
 # The notices by which long licences are applied, and the one that grants nothing.
 NOTICES = {
     "Apache-2.0": _APACHE_NOTICE,

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.frames import let, named, whole_text
-from tillbook.llm.license_texts import wordings
+from tillbook.llm.license_texts import LONG_LICENSE_DIGESTS, wordings
 from tillbook.operators.frames import lookup
 
 # Spellings that mean the same, and the one that stands for them.
@@ -57,6 +57,14 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(name.alias("license"), F.col("value").alias("text"))
 
 
+def license_digests(licenses: DataFrame) -> DataFrame:
+    """Each ``license`` with the ``size`` in bytes and the ``digest`` of its canonical text."""
+    forms = licenses.select("license", _unbroken(canonical_lines(whole_text("text"))).alias("form"))
+    return forms.where("form != ''").select(
+        "license", F.octet_length("form").alias("size"), F.sha2("form", 256).alias("digest")
+    )
+
+
 def scan_licenses(
     docs: DataFrame,
     known: DataFrame | None = None,
@@ -68,15 +76,14 @@ def scan_licenses(
 
     Returns the id, the SHA-256 ``digest`` of the canonical text, the ``license`` that the entire
     text is or else null, and the sorted ``licenses`` found at any of the three levels. Of licences
-    with one wording, the first by name counts. ``known`` defaults to ``builtin_licenses``.
+    with one wording, the first by name counts. ``known`` defaults to ``builtin_licenses`` and the
+    common long licences, of which only the digests are kept.
 
     A null text is an empty one, which matches nothing. Rows with the same id, null too, and the
     same digest give one row. Other columns are ignored, and an empty table gives an empty result.
     """
-    known = builtin_licenses(docs.sparkSession) if known is None else known
-    known = known.select("license", _unbroken(canonical_lines(whole_text("text"))).alias("form"))
-    known = known.where("form != ''").groupBy(F.sha2("form", 256).alias("key"))
-    known = known.agg(F.min("license").alias("found"), F.max(F.octet_length("form")).alias("size"))
+    known = _builtin_digests(docs.sparkSession) if known is None else license_digests(known)
+    known = known.groupBy(F.col("digest").alias("key"), "size").agg(F.min("license").alias("found"))
     count, sizes = known.agg(F.count("*"), F.collect_set("size")).first()
 
     def digests(lines: Column) -> Column:
@@ -108,6 +115,11 @@ def canonical_lines(text: Column) -> Column:
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
 
 
+def _builtin_digests(spark: SparkSession) -> DataFrame:
+    long = pa.table(list(zip(*LONG_LICENSE_DIGESTS)), names=["license", "size", "digest"])
+    return license_digests(builtin_licenses(spark)).unionByName(spark.createDataFrame(long))
+
+
 def _unbroken(lines: Column) -> Column:
     """Lines as one. A reservation of rights before other text belongs to the copyright line."""
     lines = F.regexp_replace(lines, r"\A\s*all rights reserved ?\n(?=\s*\S)", "")
