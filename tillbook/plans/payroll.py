@@ -28,7 +28,7 @@ def run_overtime_pay(
     exempt_positions: Iterable[str] = EXEMPT_POSITIONS,
 ) -> PayRun:
     """Work out and export pay by each organisation's policy. Malformed rows are set aside."""
-    clean = attendance.clean_attendance(rows, masters, policies, exempt_positions)
+    clean = materialize(attendance.clean_attendance(rows, masters, policies, exempt_positions))
     per_employee = ["employee_id", "full_name", "organisation"]
     return _export(clean, attendance.daily_pay(clean), per_employee, folder)
 
@@ -40,7 +40,7 @@ def run_schedule_pay(
     exempt_positions: Iterable[str] = SCHEDULE_EXEMPT_POSITIONS,
 ) -> PayRun:
     """Work out and export pay under the earlier rules, which follow each row's own schedule."""
-    clean = attendance.clean_scheduled_attendance(rows, masters, exempt_positions)
+    clean = materialize(attendance.clean_scheduled_attendance(rows, masters, exempt_positions))
     per_employee = ["employee_id", "full_name"]
     return _export(clean, attendance.daily_pay_by_schedule(clean), per_employee, folder)
 
@@ -52,7 +52,7 @@ def _export(clean: DataFrame, paid: DataFrame, per_employee: Sequence[str], fold
         exports[name] = in_background(rows.sparkSession, export_report, rows, folder, name, sort_by)
 
     export("pay_quarantine", attendance.malformed_attendance(clean))
-    detail = materialize(attendance.attendance_detail(paid))
+    detail = attendance.attendance_detail(paid)
     export("pay_detail", detail, "employee_id", "work_date")
     summary = attendance.attendance_summary(detail, per_employee)
     export("pay_summary", summary, *per_employee)
