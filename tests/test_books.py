@@ -81,6 +81,29 @@ def test_compacting_merges_folders_and_keeps_the_rows(spark, outbox):
     assert values(outbox.read("numbers")) == [0, 1, 1, 2, 2, 2]
 
 
+def test_compacting_recent_runs_stops_at_the_last_large_folder(spark, outbox, monkeypatch):
+    monkeypatch.setattr(books_module, "_LARGE_FOLDER_BYTES", 10_000)
+    for rows in (spark.range(1), spark.range(1, 9000)):
+        publish(outbox, "numbers", rows.coalesce(1))
+    history = set(outbox.read("numbers").inputFiles())
+    for number in (9000, 9001, 9002):
+        publish(outbox, "numbers", spark.range(number, number + 1, numPartitions=1))
+    assert outbox.compact_recent().published
+    files = set(outbox.read("numbers").inputFiles())
+    assert history < files and len(files - history) == 1
+    assert values(outbox.read("numbers")) == list(range(9003))
+    assert not outbox.compact_recent().published
+
+
+def test_compacting_leaves_documents_of_text_as_they_are(spark, outbox):
+    for name in ("a", "b"):
+        run = outbox.begin()
+        lines = spark.range(3, numPartitions=1).selectExpr("string(id) line", f"'{name}' request")
+        run.append("bodies", lines, ["request"], "text")
+        run.publish()
+    assert not outbox.compact("bodies").published
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (stored,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get(SHARED_FOLDER_SETTING) in stored

@@ -7,13 +7,14 @@ runs that start from the same state only one can publish. Nothing is ever overwr
 
 import json
 from bisect import bisect
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from concurrent.futures import Future, wait
 from contextlib import ExitStack
 from copy import deepcopy
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
+from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,6 +29,8 @@ from tillbook.sources.tables import TableSource
 
 # Upserts are merged on reading. This many are folded into one, which keeps reading cheap.
 _FOLD_UPSERTS_AT = 16
+# A run's folder of this size is worth a scan task of its own, and is merged only on request.
+_LARGE_FOLDER_BYTES = 128 << 20
 
 
 class ConcurrentRunError(RuntimeError):
@@ -61,6 +64,12 @@ class Books:
             run.compact(table)
         return run.publish()
 
+    def compact_recent(self) -> "Receipt":
+        """Merge the small folders that each table has got since its last large one."""
+        run = self.begin()
+        run.compact_recent()
+        return run.publish()
+
 
 @dataclass(frozen=True)
 class _Part:
@@ -73,7 +82,7 @@ class _Part:
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     is_note: bool = False
-    supersedes_earlier: bool = False
+    supersedes: Collection[str] = ()
     days: Sequence[str] | None = None
 
     @property
@@ -200,10 +209,11 @@ class Run:
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows that replace those with the same key, which is unique and never null."""
-        folds = len(self._state["tables"].get(table, {}).get("upserts", ())) >= _FOLD_UPSERTS_AT
-        if folds:
+        earlier = self._folders(table, "upserts")
+        folded = earlier if len(earlier) >= _FOLD_UPSERTS_AT else []
+        if folded:
             rows = rows.unionByName(_without(self._upserted(table), rows, key))
-        self._add(table, rows, key=key, supersedes_earlier=folds)
+        self._add(table, rows, key=key, supersedes=folded)
 
     def replace_days(self, table: str, rows: DataFrame, column: str, days: Iterable[date]) -> None:
         """Add rows in place of all those of ``days``, which are the values of their ``column``."""
@@ -212,16 +222,18 @@ class Run:
 
     def compact(self, table: str) -> None:
         """Add all rows appended so far again, in well-sized files, in place of their folders."""
-        entry = self._state["tables"][table]
-        if len(entry["appends"]) > 1:
-            rows = self._stored(table, "appends").drop("run")
-            layout = {"partition_by": entry["partition_by"], "file_format": entry["format"]}
-            rows = rows.hint("rebalance", *entry["partition_by"])
-            self._add(table, rows, supersedes_earlier=True, **layout)
+        self._merge(table, self._state["tables"][table]["appends"])
+
+    def compact_recent(self) -> None:
+        """``compact`` every table, but only back to its last large folder, which is not read."""
+        for table, entry in self._state["tables"].items():
+            small = takewhile(partial(self._is_small, table), reversed(entry["appends"]))
+            self._merge(table, list(small))
 
     def note(self, table: str, rows: DataFrame, replace: bool = False) -> None:
         """Add a report on the run. The receipt always has it, but it is no reason to publish."""
-        self._add(table, rows, is_note=True, supersedes_earlier=replace)
+        replaced = self._folders(table, "appends") if replace else []
+        self._add(table, rows, is_note=True, supersedes=replaced)
 
     def finish_writing(self) -> None:
         """Wait for all writes, and raise if one has failed. Readers see nothing yet."""
@@ -259,6 +271,22 @@ class Run:
         self._parts.append(part)
         self._writes.append(in_background(self._books.spark, part.write, self._books))
 
+    def _merge(self, table: str, folders: list[str]) -> None:
+        entry = self._state["tables"][table]
+        # A file of text is one document, whose lines a shuffle would part or reorder.
+        if len(folders) > 1 and entry["format"] != "text":
+            rows = _scan(self._books, table, entry["schema"], entry["format"], folders).drop("run")
+            layout = {"partition_by": entry["partition_by"], "file_format": entry["format"]}
+            rows = rows.hint("rebalance", *entry["partition_by"])
+            self._add(table, rows, supersedes=set(folders), **layout)
+
+    def _folders(self, table: str, kind: str) -> list[str]:
+        return self._state["tables"].get(table, {}).get(kind, [])
+
+    def _is_small(self, table: str, name: str) -> bool:
+        folder = SharedPath(self._books.spark, f"{self._books.folder}/{table}/run={name}")
+        return folder.size() < _LARGE_FOLDER_BYTES
+
     def _has_opening(self, table: str) -> bool:
         return self._books.opening is not None and table in SCHEMAS
 
@@ -282,7 +310,7 @@ class Run:
 
     def _next_state(self, batches: Mapping[str, int]) -> dict:
         tables = deepcopy(self._state["tables"])
-        for part in sorted(self._parts, key=lambda part: not part.supersedes_earlier):
+        for part in self._parts:
             entry = tables.setdefault(part.table, {"appends": [], "upserts": []})
             entry.update(schema=part.schema, format=part.file_format)
             if part.days is not None:
@@ -291,7 +319,8 @@ class Run:
                 continue
             entry.update({"key": part.key} if part.key else {"partition_by": part.partition_by})
             kind = "upserts" if part.key else "appends"
-            entry[kind] = [part.name] if part.supersedes_earlier else [*entry[kind], part.name]
+            kept = [name for name in entry[kind] if name not in part.supersedes]
+            entry[kind] = [*kept, part.name]
         batches = {**self._state["batches"], **batches}
         return {"tables": tables, "batches": batches, "counters": self._state["counters"]}
 

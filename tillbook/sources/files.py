@@ -22,6 +22,10 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The whole file."""
         stream = self._files.open(self._path)
