@@ -25,6 +25,23 @@ def test_links_equal_brute_force(spark, as_on_a_cluster, length, block_size, min
     assert values(embedding_near_duplicates(rows, min_cosine, block_size=block_size)) == expected
 
 
+def test_a_large_family_of_near_copies_is_counted_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_BLOCK_COMPONENTS", 8 * 700)
+    family = 1 + 0.01 * np.random.default_rng(1).normal(size=(2000, 8))
+    rows = embeddings(spark, [*family.tolist(), [-1.0] * 8], [0] * 2001)
+    expected = [(i, 1999, 0, i == 0) for i in range(2000)] + [(2000, 0, 2000, True)]
+    assert values(embedding_near_duplicates(rows)) == expected
+
+
+@pytest.mark.parametrize("precision", ["float", "double"])
+def test_cosines_are_in_double_precision_however_vectors_are_stored(spark, precision):
+    # The cosines of neighbours are 1 - 5e-9 and 1 - 2e-8, which are both 1 in single precision.
+    vectors = [(0, [1.0, 0.0]), (1, [1.0, 1e-4]), (2, [1.0, 3e-4])]
+    rows = spark.createDataFrame(vectors, f"vec_id bigint, embedding array<{precision}>")
+    found = embedding_near_duplicates(rows, 1 - 1e-8, label_column=None)
+    assert values(found, "vec_id", "n_links") == [(0, 1), (1, 1), (2, 0)]
+
+
 def test_distant_blocks_are_never_paired(spark):
     line = spark.range(200).selectExpr("0 space", "id block", "id rank", "array(id / 10) point")
     pairs = embedding_dedup._near_blocks(line, dimensions=1, epsilon=0.15)

@@ -25,6 +25,8 @@ from tillbook.operators.ordering import number_rows
 
 _FAN_OUT = 8
 _LEAF_SIZE = 256
+# Long vectors make shorter blocks, so that a task's memory does not depend on their length.
+_BLOCK_COMPONENTS = 1 << 21
 # Rounding in the projection must never make a linked pair look distant.
 _MARGIN = 1e-7
 
@@ -37,7 +39,7 @@ def embedding_near_duplicates(
     vector_column: str = "embedding",
     label_column: str | None = "label",
     grid_dimensions: int = 16,
-    block_size: int = 2048,
+    block_size: int = 16_384,
 ) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``min_cosine``. No link is missed.
 
@@ -93,12 +95,13 @@ def _grid_order_join(
         F.transform("point", lambda coordinate: F.floor(coordinate / epsilon)).alias("cell"),
     )
     ordered = number_rows(placed, ["space", "cell", "point"], "rank").drop("cell")
-    ordered = ordered.withColumn("block", quotient(F.col("rank") - 1, block_size))
+    per_block = F.least(F.lit(block_size), F.ceil(_BLOCK_COMPONENTS / F.col("space.length")))
+    ordered = ordered.withColumn("block", quotient(F.col("rank") - 1, per_block))
 
     pairs = _near_blocks(ordered, axes.shape[1], epsilon)
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    tiles = ordered.join(sides, ["space", "block"]).drop("space", "block", "left", "right")
-    link = partial(_link_blocks, min_cosine=min_cosine, epsilon=epsilon)
+    tiles = ordered.join(sides, ["space", "block"]).drop("space", "block", "left", "right", "point")
+    link = partial(_link_blocks, axes, min_cosine, epsilon)
     schema = "id bigint, links bigint, root bigint"
     return map_groups(tiles, ["left_start", "right_start"], link, schema)
 
@@ -130,11 +133,15 @@ def _moments(length: int, batches: Iterable[pa.RecordBatch]) -> Columns:
 def _project(axes: np.ndarray, vectors: pa.ListArray) -> Columns:
     points = np.zeros((len(vectors), axes.shape[1]))
     for rows, matrix in by_length(vectors):
-        shared = min(matrix.shape[1], len(axes))
-        points[rows] = directions_and_norms(matrix)[0][:, :shared] @ axes[:shared]
+        points[rows] = _on_axes(directions_and_norms(matrix)[0], axes)
     return [pa.FixedSizeListArray.from_arrays(points.ravel(), axes.shape[1])]
 
 
+def _on_axes(directions: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    shared = min(directions.shape[1], len(axes))
+    return directions[:, :shared] @ axes[:shared]
+
+
 def _near_blocks(ordered: DataFrame, dimensions: int, epsilon: float) -> DataFrame:
     """The pairs of blocks that may hold a link, found by descending a tree of intervals."""
 
@@ -172,22 +179,24 @@ def _near_blocks(ordered: DataFrame, dimensions: int, epsilon: float) -> DataFra
     return pairs.select("space", "left", "right", "left_start", "right_start")
 
 
-def _link_blocks(tile: pa.Table, min_cosine: float, epsilon: float) -> Columns:
+def _link_blocks(axes: np.ndarray, min_cosine: float, epsilon: float, tile: pa.Table) -> Columns:
+    """Links are counted without being listed. Only those that join two components are followed."""
     tile = tile.sort_by("rank")
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     directions, _ = directions_and_norms(as_matrix(column(tile, "vector")))
-    points = as_matrix(column(tile, "point"))
+    points = _on_axes(directions, axes)
     border = int(np.searchsorted(tile["rank"].to_numpy(), tile["right_start"][0].as_py()))
     first, second = slice(0, border or len(ids)), slice(border, len(ids))
 
     links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for left, right in _near_intervals(points, first, second, epsilon):
         linked = directions[left] @ directions[right].T >= min_cosine
-        rows, columns = np.nonzero(np.triu(linked, 1) if left == right else linked)
-        rows, columns = rows + left.start, columns + right.start
-        np.add.at(links, rows, copies[columns])
-        np.add.at(links, columns, copies[rows])
-        merge_labels(labels, rows, columns)
+        linked = np.triu(linked, 1) if left == right else linked
+        if linked.any():
+            links[left] += linked @ copies[right]
+            links[right] += copies[left] @ linked
+            rows, columns = np.nonzero(linked & (labels[left, None] != labels[right]))
+            merge_labels(labels, rows + left.start, columns + right.start)
     return ids[links > 0], links[links > 0], ids[labels[links > 0]]
 
 

@@ -11,11 +11,13 @@ from tillbook.llm.frames import named, one_row_per_id
 def identified_vectors(
     embeddings: DataFrame, id_column: str, vector_column: str, *more: Column
 ) -> DataFrame:
-    """The columns ``id``, each once and never null, ``vector`` in double precision and ``usable``.
+    """The columns ``id``, each once and never null, ``vector`` and ``usable``.
 
     A vector is not usable if it is null, empty or zero, or has a null or non-finite component.
+    Floats travel as they are, at half the size, until ``as_matrix`` widens them within a task.
     """
-    vector = named(vector_column).cast("array<double>")
+    ((_, stored),) = embeddings.select(named(vector_column)).dtypes
+    vector = named(vector_column).cast(stored if stored == "array<float>" else "array<double>")
     # Spark sorts NaN above infinity, so one comparison rules out both.
     peak = F.greatest(F.array_max(vector), -F.array_min(vector))
     usable = (peak > 0) & (peak < float("inf")) & ~F.exists(vector, F.isnull)
@@ -29,8 +31,8 @@ def identified_vectors(
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
-    """One or more vectors of one length as the rows of a matrix."""
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    """One or more vectors of one length as the rows of a matrix, in double precision."""
+    return vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
 
 
 def directions_and_norms(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
