@@ -14,7 +14,7 @@ from tillbook.plans.intake import UNREADABLE
 from tillbook.plans.staging import FLAGS, read_staging
 from tillbook.sources.books import Run
 from tillbook.sources.schemas import SCHEMAS
-from tillbook.streaming import inbox, sales, stock
+from tillbook.streaming import batches, inbox, sales, stock
 from tillbook.streaming.batches import publish_batches, watch_table
 
 MASTERS = {"master_records": store(2, "TOKOVA NORTH"), "products": [(1, "A"), (2, "B")]}
@@ -27,8 +27,8 @@ def crash_once(monkeypatch):
     def run(start) -> None:
         publish = Run.publish
 
-        def publish_and_die(self, batches):
-            publish(self, batches)
+        def publish_and_die(self, covered):
+            publish(self, covered)
             raise RuntimeError("power cut")
 
         with monkeypatch.context() as patch:
@@ -126,6 +126,19 @@ def test_the_inbox_takes_each_file_of_a_folder_once(make_books, crash_once, tmp_
     assert values(books.read(UNREADABLE), "file_name") == ["cut.xlsx", "empty.xlsx"]
 
 
+def test_a_stream_merges_its_small_folders_as_it_goes(spark, make_books, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "_COMPACT_EVERY", 2)
+    books = make_books()
+    for number, names in enumerate(("a", "b", "ac"), 1):
+        page = order_page(number, [pos_order(name) for name in names])
+        write_table(tmp_path / f"{number}.parquet", "pos_responses", [page])
+        pages = watch_table(spark, str(tmp_path), "pos_responses")
+        sales.stream_ingest_orders(pages, books).awaitTermination()
+    assert values(read_staging(books), "id", "order_id") == [(1, "a"), (2, "b"), (3, "c")]
+    stored = "".join(books.read("order_lines").inputFiles())
+    assert sorted(re.findall(r"run=0+(\d)-", stored)) == ["3", "4"]
+
+
 def test_a_batch_is_redone_if_another_job_publishes_first(spark, outbox, tmp_path):
     attempts = count()
 

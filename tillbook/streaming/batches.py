@@ -1,6 +1,7 @@
 """Reading a landing folder as a stream, and publishing each of its batches exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,8 @@ from tillbook.sources.scratch import materialize, scratch_scope
 
 # How often a batch is worked out before giving up, if other jobs keep publishing ahead of it.
 _ATTEMPTS = 5
+# Every batch adds a folder to each of its tables. After so many, the small ones are merged.
+_COMPACT_EVERY = 32
 
 
 def watch_table(
@@ -55,11 +58,18 @@ def publish_batches(
                     if attempt == _ATTEMPTS:
                         raise
 
+    def publish_and_compact(batch: DataFrame, batch_id: int) -> None:
+        publish(batch, batch_id)
+        if (batch_id + 1) % _COMPACT_EVERY == 0:
+            # If another job publishes first, the folders simply wait for the next turn.
+            with suppress(ConcurrentRunError):
+                books.compact_recent()
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{books.folder}/_progress/{name}")
         .trigger(**trigger)
-        .foreachBatch(publish)
+        .foreachBatch(publish_and_compact)
         .start()
     )
