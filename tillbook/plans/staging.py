@@ -73,8 +73,8 @@ def unflagged_lines(
 
 
 def append_flags(run: Run, flags: DataFrame) -> None:
-    """Note lines, by ``id`` and ``sales_date``, as posted."""
-    run.append(FLAGS, flags, partition_by=["sales_date"])
+    """Note lines, by ``id`` and ``sales_date``, as posted, in few files per day."""
+    run.append(FLAGS, flags.hint("rebalance", "sales_date"), partition_by=["sales_date"])
 
 
 def staged_orders(run: Run) -> DataFrame:

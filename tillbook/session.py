@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Listing a few hundred day or request folders is quicker than starting a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    # Beyond that, a task lists many of them.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
