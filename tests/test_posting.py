@@ -251,3 +251,12 @@ def test_a_second_close_goes_on_from_what_the_first_and_its_approval_left(spark,
         (2, "TRSO2403090002", "TRDO24030000002", 0, 400, 1, 0),
         (2, "TRSO2403100001", "TRDO24030000003", 1, 2 * Decimal("999.12"), 2, 1),
     ]
+
+
+def test_sales_of_a_till_with_a_wrong_clock_do_not_stop_later_postings(make_books):
+    books = make_books(**{**SHOP, "order_lines": [staged_line(1)]})
+    posting.post_sales(books)
+    days = [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
+    stage(books, *(staged_line(n, order_date=f"{day}T10:00") for n, day in enumerate(days, 2)))
+    assert values(posting.post_sales(books).read("sales_order_heads"), "doc_date") == days
+    assert not posting.post_sales(books).published

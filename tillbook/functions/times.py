@@ -59,17 +59,22 @@ def within_days(
     day: Column, first_day: date | None, last_day: date | None, days: Collection[date] | None = None
 ) -> Column:
     """Whether the day lies in an inclusive range, whose ends may be open, and in any ``days``."""
-    inside = F.lit(True)
-    if days is not None:
+    inside = F.lit(days is None)
+    if days:
         # Parquet can skip by a range of times, but not by a set of their days.
-        inside = day.isin(list(days)) & day.between(min(days), max(days)) if days else F.lit(False)
+        inside = day.isin(*map(calendar_day, days)) & within_days(day, min(days), max(days))
     if first_day is not None:
-        inside &= day >= first_day
+        inside &= day >= calendar_day(first_day)
     if last_day is not None:
-        inside &= day <= last_day
+        inside &= day <= calendar_day(last_day)
     return inside
 
 
+def calendar_day(day: date) -> Column:
+    """A date literal. ``lit`` refuses years before 1000, and shifts ten days of October 1582."""
+    return F.lit(str(day)).cast("date")
+
+
 def local_time(moment: datetime) -> Column:
     """A wall-clock literal that neither the machine's nor the session's zone can shift."""
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

@@ -57,7 +57,8 @@ def monthly_stock(ledger: DataFrame) -> DataFrame:
         F.count("*").alias("n_movements"), *(flow.alias(name) for name, flow in flows.items())
     )
     active = materialize(active)
-    months = F.lit(active.agg(F.collect_set("month")).first()[0]).cast("array<date>")
+    (listed_months,) = active.agg(F.collect_set(F.col("month").cast("string"))).first()
+    months = F.lit(listed_months).cast("array<date>")
 
     in_turn = Window.partitionBy(*STOCK_KEY).orderBy("month")
     closings = {

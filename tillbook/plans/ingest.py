@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.times import within_days
 from tillbook.operators import fetches, orders
 from tillbook.operators.ordering import running_total
 from tillbook.operators.orders import LANDING_KEY
@@ -26,7 +27,7 @@ def load_orders(responses: DataFrame, books: Books, days: Sequence[date] | None
     with books.begin() as run:
         first_day = last_day = None
         if days is not None:
-            responses = responses.where(F.col("request_day").isin(list(days)))
+            responses = responses.where(within_days(F.col("request_day"), None, None, days))
             first_day, last_day = min(days, default=None), max(days, default=None)
         staged = staged_lines(run, first_day, last_day)
         run.note(LOADED_DAYS, fetches.guard_loaded_days(responses, staged))

@@ -192,4 +192,4 @@ def _days_to_read(
     stores = store_accounts(run.read("master_records"), rules.chain).select("store_key", "postable")
     due = lookup(waiting.where(in_range), stores, "store_key").where("is_new or postable")
     days = due.agg(F.collect_set("sales_date")).first()[0]
-    return days, waiting.where(~F.col("sales_date").isin(days)).distinct()
+    return days, waiting.where(~within_days(F.col("sales_date"), None, None, days)).distinct()

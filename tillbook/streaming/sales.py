@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.config import Chain, PostingRules
 from tillbook.functions.money import total
+from tillbook.functions.times import within_days
 from tillbook.operators import orders, sales
 from tillbook.operators.frames import stack
 from tillbook.operators.sales import SALES_COLUMNS, SALES_KEY, SALES_SUMS
@@ -69,7 +70,7 @@ def stream_post_sales(
     def add_batch(run: Run, batch: DataFrame) -> None:
         if run.has(FLAGS):
             days = batch.agg(F.collect_set(F.to_date("order_date"))).first()[0]
-            flags = run.read(FLAGS).where(F.col("sales_date").isin(days))
+            flags = run.read(FLAGS).where(within_days(F.col("sales_date"), None, None, days))
             batch = batch.join(flags, "id", "left_anti")
         post_lines(run, batch, rules)
 
