@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, edited, smallest_reachable, words
 from tests.support.compare import values
-from tillbook.llm import simhash
+from tillbook.llm import line_dedup, line_sketches, simhash
 from tillbook.llm.edit_distance import are_similar, edit_distance
 from tillbook.llm.line_dedup import duplicate_lines, remove_duplicate_lines
 
@@ -67,12 +67,10 @@ def test_groups_equal_brute_force(spark, as_on_a_cluster, bucket_limit):
     lines += [draw.sample(line, len(line)) for line in lines[:20]]
     lines = [" ".join(line) for line in draw.sample(lines, len(lines))]
 
-    prints = simhash.fingerprint_lines(pa.array(lines))[1].view(np.uint64).tolist()
     links = [
         (a, b)
         for a, b in combinations(range(300), 2)
-        if (prints[a] ^ prints[b]).bit_count() <= 4
-        and 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+        if 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
     ]
     roots = enumerate(smallest_reachable(300, links))
     docs = documents(spark, ["\n".join(lines[at : at + 5]) for at in range(0, 300, 5)])
@@ -81,6 +79,30 @@ def test_groups_equal_brute_force(spark, as_on_a_cluster, bucket_limit):
     ]
 
 
+def test_similar_lines_are_found_however_far_apart_their_simhashes_are(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_ENTRIES_PER_PASS", 1500)
+    # Made-up lines, corrupted for the test: words replaced, or a letter added to every word.
+    draw = random.Random(12)
+    lines = [words(draw, count) for count in (6, 12, 24, 48, 96, 300) for _ in range(10)]
+    pairs = [(" ".join(line), " ".join(edited(draw, line, len(line) // 6))) for line in lines]
+    long_words = ["".join(words(draw, 3)) for _ in range(8)]
+    pairs += [(" ".join(long_words), " ".join(f"{word}s" for word in long_words))]
+    pairs += [("größe", "grüße"), ("all rights", "alt righks")]
+    pairs = [pair for pair in pairs if 5 * edit_distance(*pair) <= max(map(len, pair))]
+    assert len(pairs) > 55
+    docs = documents(spark, ["\n".join(pair) for pair in pairs])
+    assert values(duplicate_lines(docs)) == [(doc, 1, doc, 0) for doc in range(len(pairs))]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(*[st.text("aé", min_size=1, max_size=14)] * 2)
+def test_similar_short_lines_always_share_a_key(first, second):
+    longer = max(len(first), len(second))
+    percent = 100 * (longer - edit_distance(first, second)) // longer
+    one, other = (line_sketches.sketch_lines(pa.array([s]), percent)[2] for s in (first, second))
+    assert set(one[0].as_py()) & set(other[0].as_py())
+
+
 def test_the_first_occurrence_stays_as_written(spark):
     long = " ".join(words(random.Random(11), 20_000))
     texts = [

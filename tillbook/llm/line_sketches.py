@@ -1,0 +1,103 @@
+"""Bucket keys and wide fingerprints from the letters of lines, for those that differ in many words.
+
+Similar short lines always share a key: what is left of both once their edited letters are deleted.
+Longer lines share one by chance, through samples of their letter grams (Li et al., 2012).
+"""
+
+from collections.abc import Iterator
+from functools import cache
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tillbook.llm.texts import hash_strings, mix
+
+WORDS = 4
+# Of 256 bits, about 64 differ if half of two lines' grams are common to both, and 128 if none is.
+MAX_DISTANCE = 88
+
+_BITS = 64 * WORDS
+_KEYS, _SAMPLES_PER_KEY = 32, 3
+_LONGEST_SHORT = 14
+# From which length of line on grams have which size. Unrelated long lines share most short grams.
+_GRAM_SIZES = {0: 3, 40: 4, 128: 5, 512: 6, 1536: 8}
+_LINES_AT_ONCE = 512
+
+Sketches = tuple[np.ndarray, np.ndarray, pa.ListArray]
+
+
+def sketch_lines(forms: pa.Array, min_percent: int) -> Sketches:
+    """Places of lines, with a fingerprint of ``WORDS`` numbers and a list of keys for each.
+
+    Two lines meet under the gram size of the longer, so a line is sketched once for every size
+    that a line of at least ``min_percent`` similarity can have. Empty lines are left out.
+    """
+    none = np.empty(0, np.int64), np.empty((0, WORDS), np.int64), pa.array([], pa.list_(pa.int32()))
+    places, fingerprints, keys = zip(none, *_sketches(forms, min_percent))
+    return np.concatenate(places), np.concatenate(fingerprints), pa.concat_arrays(keys)
+
+
+def _sketches(forms: pa.Array, min_percent: int) -> Iterator[Sketches]:
+    lengths = pc.utf8_length(forms).to_numpy().astype(np.int64)
+    for places in _pieces((lengths > 0) & (lengths <= _LONGEST_SHORT)):
+        lines = forms.take(places).to_pylist()
+        rests = pa.array([_remainders(line, min_percent) for line in lines])
+        keys = pa.ListArray.from_arrays(rests.offsets, hash_strings(rests.values).astype(np.int32))
+        yield places, np.zeros((len(places), WORDS), np.int64), keys
+
+    for (start, size), stop in zip(_GRAM_SIZES.items(), [*list(_GRAM_SIZES)[1:], np.inf]):
+        reaches = 100 * lengths >= min_percent * max(start, _LONGEST_SHORT + 1)
+        for places in _pieces(reaches & (lengths > 0) & (lengths < stop)):
+            samples = _sampled_grams(forms.take(places).to_pylist(), lengths[places], size)
+            yield places, _fingerprints(samples), _keys(samples)
+
+
+def _pieces(chosen: np.ndarray) -> Iterator[np.ndarray]:
+    places = np.flatnonzero(chosen)
+    return (places[at : at + _LINES_AT_ONCE] for at in range(0, len(places), _LINES_AT_ONCE))
+
+
+def _remainders(line: str, min_percent: int) -> list[str]:
+    """Every choice of as many letters as a similar short line, no shorter, must have in common."""
+    sizes = {n - n * (100 - min_percent) // 100 for n in range(len(line), _LONGEST_SHORT + 1)}
+    return sorted({"".join(rest) for size in sizes for rest in combinations(line, size)})
+
+
+def _sampled_grams(lines: list[str], lengths: np.ndarray, size: int) -> np.ndarray:
+    """For each line and each of 256 marks on the circle of hashes, its next gram's hash."""
+    margin = "\0" * (size - 1)
+    letters = np.frombuffer(margin.join(["", *lines, "\0" * 16]).encode("utf-32-le"), "<u4")
+    starts = np.repeat(np.arange(len(lines)) * _BITS, lengths + len(margin))
+    windows = np.ndarray(len(starts), "<u8", (letters % 251).astype(np.uint8), strides=(1,))
+    hashes = mix(windows << np.uint64(64 - 8 * size)).astype(np.uint32)
+
+    nothing = np.iinfo(np.uint32).max
+    least = np.full((len(lines), _BITS), nothing, np.uint32)
+    np.minimum.at(least.ravel(), starts + hashes // (2**32 // _BITS), hashes)
+    following = np.minimum.accumulate(least[:, ::-1], axis=1)[:, ::-1]
+    return np.where(following == nothing, following[:, :1], following)
+
+
+def _fingerprints(samples: np.ndarray) -> np.ndarray:
+    """Each sample decides one bit, in a way of its own, since neighbours are often equal."""
+    factors = mix(np.arange(1, _BITS + 1, dtype=np.uint64)).astype(np.uint32) | 1
+    return np.packbits(samples * factors >= 2**31, axis=1).view(np.int64)
+
+
+def _keys(samples: np.ndarray) -> pa.ListArray:
+    keys = np.arange(_KEYS, dtype=np.uint64) << np.uint64(32)
+    for marks in _marks_of_keys():
+        keys = mix(keys + samples.take(marks, axis=1))
+    offsets = np.arange(len(samples) + 1, dtype=np.int32) * _KEYS
+    return pa.ListArray.from_arrays(offsets, keys.astype(np.int32).ravel())
+
+
+@cache
+def _marks_of_keys() -> np.ndarray:
+    """The samples of a key lie far apart on the circle, so that they are different grams."""
+    count = _SAMPLES_PER_KEY * _KEYS
+    even = np.arange(count) * _BITS // count
+    shifts = mix(np.arange(1, count + 1, dtype=np.uint64)) % np.uint64(_BITS // 6)
+    return (even + shifts.astype(np.int64)).reshape(_SAMPLES_PER_KEY, _KEYS) % _BITS
