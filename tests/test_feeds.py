@@ -1,9 +1,11 @@
 import json
+import re
 from datetime import date
 
 from tests.support.compare import read_bodies, values
 from tests.support.tables import frame, sheet
 from tillbook.operators import requests
+from tillbook.operators.ordering import HOT_GROUP_SETTING
 from tillbook.plans import feeds
 from tillbook.plans.intake import IMPORT_LOG, REJECTIONS
 
@@ -101,6 +103,18 @@ def test_a_file_of_any_length_is_one_body_of_valid_json(spark, outbox, set_conf)
     assert records.where("sku = item_no and row_no = item_no + 1").count() == sum(sizes)
 
 
+def test_a_long_body_is_numbered_in_ranges(spark, outbox, as_on_a_cluster, set_conf):
+    rows = sheet("long", "pos_create", [], [[str(n)] for n in range(1, 501)])
+    rows += sheet("short", "pos_create", [], [["1"], ["2"]])
+    feeds.send_product_creations(frame(spark, "sheet_rows", rows), outbox)
+    set_conf({HOT_GROUP_SETTING: "100", "spark.sql.files.maxPartitionBytes": "4096"})
+    records = feeds.queued_records(outbox, requests.CREATE_PRODUCTS, "sku string")
+    plan = records._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"windowspecdefinition\(request#\d+, _range#", plan)
+    places = [("long", n) for n in range(1, 501)] + [("short", 1), ("short", 2)]
+    assert values(records, "file_name", "item_no", "sku") == [(f, n, str(n)) for f, n in places]
+
+
 def test_the_mirror_takes_each_file_once_and_carries_on(spark, make_books):
     books = make_books(products=[(1, "a ", "Old")])
     rows = [

@@ -6,10 +6,11 @@ that closes it. The lines stream into the body's file, so that no cell ever hold
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.ordering import chunk_no, number_within
+from tillbook.sources.scratch import materialize
 
 _LAST_PLACE = 2**31 - 1
 
@@ -69,12 +70,12 @@ def body_lines(placed: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 def read_records(lines: DataFrame, items: DataFrame, record_schema: str) -> DataFrame:
     """The records as they stand in stored bodies, with ``n_keys`` and the columns of ``items``."""
-    position = F.struct(F.input_file_block_start(), F.monotonically_increasing_id())
+    block, place = F.input_file_block_start(), F.monotonically_increasing_id()
+    position = F.struct(block.alias("block"), place.alias("place"))
     records = lines.select("request", "line", position.alias("position"))
-    records = records.where(F.col("line").rlike("^[ ,]"))
-    # A body is one file, so it is read back as it was written: streaming through one task.
-    in_file = Window.partitionBy("request").orderBy("position")
-    records = records.withColumn("item_no", F.row_number().over(in_file))
+    # Positions depend on how a scan is split, so they are written down before plans rely on them.
+    records = materialize(records.where(F.col("line").rlike("^[ ,]")))
+    records = number_within(records, ["request"], ["position"], "item_no")
     record = F.substr("line", F.lit(2))
     parsed = items.join(records, ["request", "item_no"]).select(
         *items.columns,
