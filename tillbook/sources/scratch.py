@@ -23,6 +23,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{parent}/{label}-{uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder that outlives every scope, for what executors fetch."""
+    return f"{_application_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute the rows once and return them as a written table, on ``reader`` if given.
 
