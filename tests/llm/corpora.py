@@ -1,6 +1,7 @@
 """Small made-up corpora for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -59,3 +60,19 @@ def smallest_reachable(count: int, links) -> list[int]:
         for a, b in links:
             labels[a] = labels[b] = min(labels[a], labels[b])
     return labels
+
+
+def plain_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def plain_runs(sequence: list, min_words: int, min_repeats: int) -> list[tuple[int, int, int]]:
+    """Start, length and smallest period of all runs, by trying every period."""
+    numbers, periods = np.unique(np.array(sequence, object), return_inverse=True)[1], {}
+    for period in range(1, len(sequence) // min_repeats + 1):
+        agrees = np.concatenate([[False], numbers[period:] == numbers[:-period], [False]])
+        bounds = np.flatnonzero(np.diff(agrees)).reshape(-1, 2)
+        for start, stop in bounds[bounds[:, 1] - bounds[:, 0] >= period].tolist():
+            periods.setdefault((start, stop - start + period), period)
+    runs = [(*at, q) for at, q in periods.items() if at[1] >= max(min_words, min_repeats * q)]
+    return sorted(runs, key=lambda run: (run[0], run[2]))

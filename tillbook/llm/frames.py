@@ -48,6 +48,11 @@ def whole_text(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(named(name).cast("string"), F.lit("")))
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of a text, as ASCII white space parts them, joined by one space."""
+    return F.trim(F.regexp_replace(text, r"(?:[\x09-\x0D]| [\x09-\x0D ])[\x09-\x0D ]*+", " "))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once; Spark repeats it inside array functions."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.embedding_dedup import embedding_near_duplicates
+from tillbook.llm.frames import single_spaced, whole_text
 from tillbook.llm.jaccard_join import near_duplicate_groups
 from tillbook.llm.licenses import scan_licenses
 from tillbook.llm.line_dedup import remove_duplicate_lines
@@ -16,6 +17,7 @@ from tillbook.llm.packing import SequenceLimits, pack_pieces
 from tillbook.llm.pii import find_personal_data
 from tillbook.llm.pii_candidates import KINDS, RULE_KINDS
 from tillbook.llm.sentence_pieces import encode_pieces
+from tillbook.llm.substring_dedup import remove_repeated_spans
 from tillbook.llm.token_pieces import cut_into_pieces
 from tillbook.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tillbook.sources.tables import Tables, spread
@@ -111,6 +113,16 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "lossless", "ids")
 
 
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document keeps of its words, without the runs of 50 that an earlier one has."""
+    return remove_repeated_spans(_spread_documents(spark, data_dir), min_words=50).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(single_spaced(whole_text("text")), 256).alias("kept_sha256"),
+    )
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model of the labels that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out(4))

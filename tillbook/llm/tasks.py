@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.llm.frames import with_fields
 from tillbook.sources.files import SharedPath
-from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.scratch import lasting_path
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -46,18 +46,23 @@ def column(table: pa.Table, name: str) -> pa.Array:
 def map_values(
     rows: DataFrame,
     values: Column,
-    compute: Callable[[pa.Array], Columns],
+    compute: Callable[..., Columns],
     schema: str,
     chunk_size: int = CHUNK_SIZE,
+    beside: Sequence[Column] = (),
 ) -> DataFrame:
-    """Add the columns that ``compute`` derives from a column of texts or lists, row for row."""
+    """Add the columns that ``compute`` derives from a column of texts or lists, row for row.
+
+    It is also given the same rows of the columns ``beside``.
+    """
     fields = _prepare(rows, schema)
 
-    def run(batch: pa.Array) -> pa.Array:
-        parts = (_as_batch(compute(batch[part]), fields) for part in chunks(batch, chunk_size))
+    def run(*batch: pa.Array) -> pa.Array:
+        inputs = ([one[part] for one in batch] for part in chunks(batch[0], chunk_size))
+        parts = (_as_batch(compute(*arrays), fields) for arrays in inputs)
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    return with_fields(rows, F.arrow_udf(run, StructType.fromDDL(schema))(values))
+    return with_fields(rows, F.arrow_udf(run, StructType.fromDDL(schema))(values, *beside))
 
 
 def map_texts(
@@ -77,6 +82,18 @@ def map_texts(
     return texts.select("id", "text").mapInArrow(run, schema)
 
 
+def map_batches(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Turn each batch into any number of results, each of which leaves the task at once."""
+    fields = _prepare(rows, schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_as_batch(result, fields) for batch in batches for result in compute(batch))
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -193,6 +210,6 @@ def _ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    location = f"{scratch_folder(spark, 'code')}.zip"
+    location = f"{lasting_path(spark, 'code')}.zip"
     SharedPath(spark, location).write_bytes(content.getvalue())
     spark.sparkContext.addPyFile(location)
