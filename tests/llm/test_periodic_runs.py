@@ -39,7 +39,7 @@ def test_collapsing_equals_brute_force(spark, min_words, min_repeats):
     for doc_id, runs, text in values(found, "doc_id", "runs", "text"):
         own = plain_words(texts[doc_id])
         assert runs == plain_runs(own, min_words, min_repeats)
-        gone = {at for start, length, period in runs for at in range(start + period, start + length)}
+        gone = {start + at for start, length, period in runs for at in range(period, length)}
         assert plain_words(text) == [word for at, word in enumerate(own) if at not in gone]
 
 

@@ -51,7 +51,8 @@ def test_removal_equals_brute_force(spark, as_on_a_cluster, monkeypatch, size, b
 
     docs = documents(spark, texts, ids)
     found = values(remove_repeated_spans(docs, size, shard_words=32), "doc_id", "text")
-    assert {key: plain_words(text) for key, text in found} == kept_words(dict(zip(ids, texts)), size)
+    expected = kept_words(dict(zip(ids, texts)), size)
+    assert {key: plain_words(text) for key, text in found} == expected
 
 
 def test_a_span_names_its_source_and_repeats_within_a_text_stay(spark):

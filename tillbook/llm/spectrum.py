@@ -67,7 +67,8 @@ class _Spectrum:
                 vector /= np.linalg.norm(vector)
             image = self._matrix @ vector
             quotient = float(vector @ image)
-            is_certified = self._certifies(rank, quotient, np.linalg.norm(image - quotient * vector))
+            residual = np.linalg.norm(image - quotient * vector)
+            is_certified = self._certifies(rank, quotient, residual)
             # One step beyond the certificate takes the vector to full precision.
             if is_certified and was_certified:
                 return quotient, vector

@@ -57,7 +57,7 @@ def repeated_spans(
     text_column: str = "text",
     shard_words: int = 16_384,
 ) -> DataFrame:
-    """The stretches in which each window of ``min_words`` words is in the earlier ``source_id`` too.
+    """The stretches in which each window of ``min_words`` words is in an earlier ``source_id``.
 
     Returns the id, and the ``start`` and exclusive ``stop`` in words from 0. Stretches may overlap.
     Words lie between ASCII white space and compare exactly; earlier means a smaller id, so repeats

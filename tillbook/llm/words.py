@@ -72,7 +72,8 @@ class Words:
         owner = self.owner[starts]
         following = np.append(self._starts, len(self._data))[stops]
         kept = np.ones(len(self._data), bool)
-        for start, stop in zip(self._starts[starts], np.minimum(following, self._offsets[owner + 1])):
+        ends = np.minimum(following, self._offsets[owner + 1])
+        for start, stop in zip(self._starts[starts], ends):
             kept[start:stop] = False
         texts = [None] * len(self.counts)
         for text in np.unique(owner):
