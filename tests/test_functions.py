@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.compare import values
 from tests.support.tables import frame
 from tillbook.functions import json_values, money, text, times
 
@@ -86,3 +87,24 @@ def test_products_and_quotients_equal_arithmetic_without_limits(spark):
 def test_plus_percent_rounds_only_once(spark):
     rows = frame(spark, "net decimal(38,12), vat decimal(18,6)", [("0.000000450451", 11)])
     assert rows.select(money.plus_percent(rows.net, rows.vat)).first()[0] == Decimal("0.000001")
+
+
+def test_wide_amounts_keep_every_place_up_to_the_limit_of_the_result(spark):
+    draw = Random(4)
+
+    def number(digits: int, places: int) -> Decimal:
+        size = 10 ** draw.randint(0, digits)
+        return Decimal(f"{draw.randrange(1 - size, size)}e-{places}")
+
+    rows = [(n // 3, number(37, 12), number(18, 8)) for n in range(600)]
+    rows += [(200, "-0.0000005", 1), (201, "-1", 1), (201, "0.0000005", 1), (202, "0.0000005", 1)]
+    rows += [(203, "1e22", "9999999999.99999999"), (204, "1e23", "1e9")]
+    amounts = frame(spark, "sum int, amount decimal(37,12), factor decimal(19,8)", rows)
+    amounts = amounts.withColumn("amount", money.wide(F.col("amount")))
+    amounts = amounts.withColumn("amount", money.wide_product(F.col("amount"), F.col("factor"), 8))
+    sums = amounts.groupBy("sum").agg(money.wide_sum(F.col("amount")).alias("amount"))
+    with localcontext(prec=80, rounding=ROUND_HALF_UP):
+        exact = [sum(Decimal(a) * Decimal(f) for key, a, f in rows if key == n) for n in range(205)]
+        expected = [round(total, 6) if abs(total) < 10**32 else None for total in exact]
+    found = sums.withColumn("amount", money.wide_rounded(F.col("amount"), 6))
+    assert values(found) == list(enumerate(expected))

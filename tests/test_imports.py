@@ -172,6 +172,23 @@ def test_amounts_too_large_to_total_stop_no_other_file(spark, make_books):
     assert values(queries.supplier_monthly_spend(*tables), "n_orders") == [1]
 
 
+def test_a_form_is_imported_as_long_as_its_totals_fit(make_books):
+    price, count = 899999999999, 200
+    books = make_books(
+        master_records=MASTERS["master_records"],
+        products=[(n, f"S{n}") for n in range(count)],
+        fx_rates=[(1, "USD", "2024-01-01", 16000)],
+        sheet_rows=purchase("large", [[f"S{n}", "", str(price), str(price)] for n in range(count)]),
+    )
+    imports.import_purchases(books.read("sheet_rows"), books, RUN_TIME)
+    net = count * price**2
+    assert net > 10**26
+    totals = values(books.read("purchase_order_heads"), "net_total", "grand_total")
+    assert totals == [(net, net * 111 // 100)]
+    spend = queries.supplier_monthly_spend(books.spark, books.opening.folder)
+    assert values(spend, "spend_idr") == [net * 111 * 160]
+
+
 def test_only_a_retry_judges_rejected_files_again(spark, make_books):
     sheets = purchase("a", [["NEW", "", "1", "1"]]) + purchase("b", [["A", "", "1", "1"]])
     books = make_books(**MASTERS, sheet_rows=sheets)

@@ -5,6 +5,8 @@ rounded once, at the end, so these helpers keep every place until then.
 """
 
 from decimal import Decimal
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,6 +65,44 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
     return (quotient * shift).cast(f"decimal(38,{places})")
 
 
+def percent_factor(percent: Column) -> Column:
+    """The factor, of eight places, that raises an amount by ``percent``."""
+    return percent * F.lit(Decimal("0.01")) + 1
+
+
 def plus_percent(amount: Column, percent: Column) -> Column:
     """The amount raised by ``percent``, rounded once to six places; null if that is too large."""
-    return rounded(F.try_multiply(amount, percent * F.lit(Decimal("0.01")) + 1), 6)
+    return rounded(F.try_multiply(amount, percent_factor(percent)), 6)
+
+
+def wide(*terms: Column) -> Column:
+    """The exact sum of decimals as a ``whole`` of 38 digits and a ``part`` from 0 to below 1.
+
+    Such a wide amount keeps places that no single decimal of its size could.
+    """
+    part = reduce(add, (F.pmod(term, 1) for term in terms))
+    whole = reduce(F.try_add, map(F.floor, (*terms, part)))
+    return F.struct(whole.alias("whole"), F.pmod(part, 1).alias("part"))
+
+
+def wide_sum(amount: Column) -> Column:
+    """Aggregate: the sum of wide amounts, with null fields if it or any of them is too large."""
+    whole = F.when(F.bool_and(amount["whole"].isNotNull()), F.try_sum(amount["whole"]))
+    return wide(whole, F.sum(amount["part"]))
+
+
+def wide_product(amount: Column, factor: Column, places: int) -> Column:
+    """A wide amount of at most twelve places times a factor of so many places and 19 digits."""
+    shift, factor = F.lit(Decimal(10**places)), factor.cast(f"decimal(19,{places})")
+    low = F.pmod(amount["whole"], shift)
+    high = ((amount["whole"] - low) / shift).cast("decimal(38,0)")
+    large = F.try_multiply(high, (factor * shift).cast("decimal(19,0)"))
+    return wide(large, low * factor, amount["part"] * factor)
+
+
+def wide_rounded(amount: Column, places: int) -> Column:
+    """A wide amount ``rounded`` once; null if the result cannot hold it."""
+    whole, part = amount["whole"], amount["part"]
+    toward_zero = ((whole < 0) & (part > 0)).cast("decimal(1,0)")
+    units = (whole + toward_zero).try_cast(f"decimal({38 - places},0)")
+    return F.try_add(units, F.round(part - toward_zero, places)).cast(f"decimal(38,{places})")

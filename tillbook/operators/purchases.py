@@ -9,11 +9,14 @@ from tillbook.config import HOME_CURRENCY, NO_ID
 from tillbook.functions.money import (
     MONEY,
     cell_number,
-    exact_product,
     or_zero,
+    percent_factor,
     plus_percent,
-    rounded,
     total,
+    wide,
+    wide_product,
+    wide_rounded,
+    wide_sum,
 )
 from tillbook.functions.rules import constants, first_that_applies
 from tillbook.functions.text import match_key, or_empty
@@ -27,9 +30,6 @@ from tillbook.operators.ordering import number_within
 
 TOO_LARGE = "too_large"
 
-# The most that one order may come to in the home currency for its spend to be summed exactly.
-_LARGEST_SPEND = 9e24
-
 
 def purchase_headers(sheets: DataFrame) -> DataFrame:
     """The typed header of each purchase form. A blank VAT is 0, an unreadable one null."""
@@ -53,7 +53,7 @@ def purchase_lines(sheets: DataFrame, products: DataFrame) -> DataFrame:
 def check_purchase_forms(sheets: DataFrame, lines: DataFrame, masters: DataFrame) -> DataFrame:
     """One row per form with its ids, totals and ``verdict``. The sheet's own totals are ignored.
 
-    No form can fail the job: ``grand_total`` is null if it or a line's total is too large to hold.
+    No form can fail the job: ``grand_total`` is null if it or any other total is 1e32 or more.
     """
     amount = F.col("qty") * F.col("price")
     sums = lines.groupBy("file_name").agg(
@@ -62,8 +62,8 @@ def check_purchase_forms(sheets: DataFrame, lines: DataFrame, masters: DataFrame
         F.count_distinct("product_id").alias("n_products"),
         F.bool_or(_has_bad_number()).alias("has_bad_number"),
         total("qty").alias("total_qty"),
-        F.try_sum(amount).alias("net"),
-        F.try_sum(F.abs(amount)).alias("volume"),
+        wide(F.try_sum(F.floor(amount)), F.sum(F.pmod(amount, 1))).alias("net"),
+        F.max(F.abs(amount)).alias("largest_line"),
     )
     resolved = purchase_headers(sheets).join(sums, "file_name", "left")
     for kind in ("supplier", "branch"):
@@ -80,8 +80,14 @@ def check_purchase_forms(sheets: DataFrame, lines: DataFrame, masters: DataFrame
         },
         ACCEPTED,
     )
-    # The sum of the magnitudes bounds every line and partial sum, in whatever order they come.
-    fits = plus_percent(F.col("volume"), F.col("vat_pct")).isNotNull()
+    resolved = resolved.withColumns(
+        {
+            "net_total": wide_rounded(F.col("net"), 6),
+            "gross": wide_product(F.col("net"), percent_factor(F.col("vat_pct")), 8),
+        }
+    )
+    largest_total = plus_percent(F.col("largest_line"), F.col("vat_pct"))
+    fits = F.isnotnull("net_total") & largest_total.isNotNull()
     return resolved.select(
         "file_name",
         "submitter",
@@ -92,8 +98,8 @@ def check_purchase_forms(sheets: DataFrame, lines: DataFrame, masters: DataFrame
         "currency",
         or_zero("n_lines").alias("n_lines"),
         "total_qty",
-        rounded("net", 6).alias("net_total"),
-        F.when(fits, plus_percent(F.col("net"), F.col("vat_pct"))).alias("grand_total"),
+        "net_total",
+        F.when(fits, wide_rounded(F.col("gross"), 6)).alias("grand_total"),
         verdict.alias("verdict"),
     )
 
@@ -202,14 +208,14 @@ def monthly_spend(orders: DataFrame) -> DataFrame:
 
     A spend too large to hold is null, and ranks first.
     """
-    rate, amount = F.col("rate"), F.col("grand_total")
-    fits = F.greatest(F.abs(rate), F.lit(1.0)) * F.abs(amount) < _LARGEST_SPEND
-    exact_spend = rounded(F.try_sum(F.when(fits, exact_product(rate, amount))), 2)
-    spend = orders.groupBy("supplier_id", month_start("po_date").alias("month_start")).agg(
+    priced = orders.withColumn("spend_idr", wide(F.col("grand_total")))
+    priced = priced.withColumn("spend_idr", wide_product(F.col("spend_idr"), F.col("rate"), 6))
+    spend = priced.groupBy("supplier_id", month_start("po_date").alias("month_start")).agg(
         F.count("*").alias("n_orders"),
-        F.count_if(rate == 0).alias("n_without_rate"),
-        F.when(F.bool_and(fits), exact_spend).alias("spend_idr"),
+        F.count_if(F.col("rate") == 0).alias("n_without_rate"),
+        wide_sum(F.col("spend_idr")).alias("spend_idr"),
     )
+    spend = spend.withColumn("spend_idr", wide_rounded(F.col("spend_idr"), 2))
     # A month has at most one row per supplier in the master.
     among_suppliers = Window.partitionBy("month_start").orderBy(F.desc_nulls_first("spend_idr"))
     return spend.withColumn("spend_rank", F.rank().over(among_suppliers))
