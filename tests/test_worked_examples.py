@@ -1,8 +1,11 @@
 """Queries on a few made-up rows, against results that were worked out by hand."""
 
 import json
+import random
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import groupby, permutations
 
 import pytest
 
@@ -250,3 +253,16 @@ def test_bulk_orders_count_exactly_without_being_paired_up(spark):
     assert best == values(baskets.best_partners(items, count=2, bulk_size=99))
     of_twelve = [row[1:] for row in best if row[0] == 12]
     assert of_twelve == [(3, 1, 3, 5, 3, 0.6, 1.2), (6, 2, 2, 5, 2, 0.4, pytest.approx(1.2))]
+
+
+def test_overlapping_bulk_orders_match_a_plain_count(spark):
+    draw = random.Random(3)
+    orders = [draw.sample(range(40), size) for size in [25] * 6 + [3] * 30]
+    orders += [list(range(30, 70))] * 2
+    rows = [(str(number), product) for number, order in enumerate(orders) for product in order]
+    together = Counter(pair for order in orders for pair in permutations(order, 2))
+    ranked = sorted(together, key=lambda pair: (pair[0], -together[pair], pair[1]))
+    best = [pair for _, own in groupby(ranked, lambda pair: pair[0]) for pair in list(own)[:3]]
+    found = baskets.best_partners(frame(spark, "order_id string, product_id bigint", rows), 3, 4)
+    expected = sorted((*pair, together[pair]) for pair in best)
+    assert values(found, "product_id", "partner_id", "n_together") == expected

@@ -21,19 +21,18 @@ def basket_items(lines: DataFrame, products: DataFrame) -> DataFrame:
 def best_partners(items: DataFrame, count: int = 5, bulk_size: int = 200) -> DataFrame:
     """For each product, the ``count`` others that share the most baskets with it. Counts are exact.
 
-    Ties go to the lower id. The pairs of an ordinary basket are summed where they arise and never
-    stored. A bulk order, of more than ``bulk_size`` products, is not spelled out into its pairs.
+    Ties go to the lower id. The pairs of a basket are summed where they arise and never stored. In
+    bulk orders, of more than ``bulk_size`` products, classes of products are paired instead, in
+    tiles of that size.
     """
     items = materialize(items)
     sizes = materialize(items.groupBy("order_id").count())
     bulk_orders = sizes.where(F.col("count") > bulk_size)
     ordinary = lookup(items, bulk_orders, "order_id", "left_anti")
     bulk = lookup(items, bulk_orders, "order_id", "left_semi")
-    pairs = _with_bulk_orders(_count_pairs(ordinary), bulk, count)
+    pairs = _with_bulk_orders(_ordinary_pairs(ordinary), bulk, count, bulk_size)
 
-    best_first = Window.partitionBy("product_id").orderBy(F.desc("n_together"), "partner_id")
-    best = pairs.withColumn("partner_rank", F.row_number().over(best_first))
-    best = best.where(F.col("partner_rank") <= count)
+    best = _best(pairs, "product_id", count)
     totals = items.groupBy("product_id").count()
     best = best.join(totals.toDF("product_id", "n_product"), "product_id")
     best = lookup(best, totals.toDF("partner_id", "n_partner"), "partner_id")
@@ -50,33 +49,60 @@ def best_partners(items: DataFrame, count: int = 5, bulk_size: int = 200) -> Dat
     )
 
 
-def _count_pairs(items: DataFrame) -> DataFrame:
-    baskets = items.groupBy("order_id").agg(F.collect_list("product_id").alias("basket"))
+def _best(pairs: DataFrame, of: str, count: int) -> DataFrame:
+    """Spark applies such a limit before the shuffle too, so no group meets whole in one task."""
+    best_first = Window.partitionBy(of).orderBy(F.desc("n_together"), "partner_id")
+    ranked = pairs.withColumn("partner_rank", F.row_number().over(best_first))
+    return ranked.where(F.col("partner_rank") <= count)
+
+
+def _count_pairs(tiles: DataFrame, own: str, other: str) -> DataFrame:
     return (
-        baskets.withColumn("product_id", F.explode("basket"))
-        .select("product_id", F.explode("basket").alias("partner_id"))
-        .groupBy("product_id", "partner_id")
+        tiles.select(F.explode("rows").alias(own), "columns")
+        .select(own, F.explode("columns").alias(other))
+        .groupBy(own, other)
         .agg(F.count("*").alias("n_together"))
     )
 
 
-def _with_bulk_orders(pairs: DataFrame, bulk: DataFrame, count: int) -> DataFrame:
+def _ordinary_pairs(items: DataFrame) -> DataFrame:
+    baskets = items.groupBy("order_id").agg(F.collect_list("product_id").alias("rows"))
+    return _count_pairs(baskets.withColumn("columns", F.col("rows")), "product_id", "partner_id")
+
+
+def _class_pairs(members: DataFrame, tile_size: int) -> DataFrame:
+    """In how many orders each two classes meet. An order is cut into strips that meet as tiles."""
+    strips = members.groupBy("order_id").agg(F.ceil(F.count("*") / tile_size).alias("strips"))
+    strip = F.pmod(F.xxhash64("class"), F.col("strips")).alias("own")
+    cut = lookup(members, strips, "order_id").groupBy("order_id", "strips", strip)
+    other = F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias("other")
+    sides = cut.agg(F.collect_list("class").alias("rows")).select("order_id", "own", other, "rows")
+    turned = sides.toDF("order_id", "other", "own", "columns")
+    return _count_pairs(sides.join(turned, ["order_id", "own", "other"]), "class", "partner_class")
+
+
+def _with_bulk_orders(pairs: DataFrame, bulk: DataFrame, count: int, tile_size: int) -> DataFrame:
     """Add the bulk orders to the counts, and the few partners that only they can make the best.
 
-    Products that are in the same bulk orders gain the same from them. So of those that a product
-    has met nowhere else, only the lowest ids of each such class stand a chance.
+    Products that are in the same bulk orders, as a 128-bit digest tells, gain the same from them
+    and form a class. Ordinary baskets only add to a count. So a partner that a product has met in
+    none stands a chance only if the bulk orders alone make it one of the best.
     """
-    classes = bulk.groupBy("product_id").agg(F.sort_array(F.collect_list("order_id")).alias("bulk"))
-    classes = materialize(classes)
-    place = F.row_number().over(Window.partitionBy("bulk").orderBy("product_id"))
-    leaders = classes.withColumn("place", place).where(F.col("place") <= count + 1)
-    leaders = leaders.selectExpr("explode(bulk) as order_id", "product_id as partner_id")
-    further = bulk.join(leaders, "order_id").drop("order_id")
-
-    different = stack(pairs, further).where(F.col("product_id") != F.col("partner_id"))
-    pairs = different.groupBy("product_id", "partner_id").agg(F.sum("n_together").alias("ordinary"))
-    pairs = lookup(pairs, classes, "product_id")
-    pairs = lookup(pairs, classes.toDF("partner_id", "partner_bulk"), "partner_id")
-    shared = F.array_size(F.array_intersect("bulk", "partner_bulk"))
-    together = or_zero("ordinary") + or_zero(shared)
-    return pairs.select("product_id", "partner_id", together.alias("n_together"))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "order_id")).alias(half) for half in "ab")
+    classes = materialize(bulk.groupBy("product_id").agg(F.struct(*halves).alias("class")))
+    is_other = F.col("product_id") != F.col("partner_id")
+    if classes.isEmpty():
+        return pairs.where(is_other)
+    members = lookup(bulk, classes, "product_id").select("order_id", "class").distinct()
+    shared = materialize(_class_pairs(materialize(members), tile_size))
+
+    partners = classes.toDF("partner_id", "partner_class")
+    leaders = _best(partners.withColumn("n_together", F.lit(0)), "partner_class", count + 1)
+    offers = lookup(shared, leaders.select(partners.columns), "partner_class")
+    further = lookup(classes, _best(offers, "class", count + 1), "class")
+    pairs = stack(pairs, further.select("product_id", "partner_id")).where(is_other)
+    pairs = pairs.groupBy("product_id", "partner_id").agg(F.sum("n_together").alias("ordinary"))
+    pairs = lookup(lookup(pairs, classes, "product_id"), partners, "partner_id")
+    together = (or_zero("ordinary") + or_zero("n_together")).alias("n_together")
+    pairs = lookup(pairs, shared, ["class", "partner_class"])
+    return pairs.select("product_id", "partner_id", together)
