@@ -2,8 +2,7 @@
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 class SharedPath:
@@ -18,6 +17,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self._spark, f"{self._location}/{name}")
 
+    def uri(self) -> str:
+        """The location in full, with the cluster's default file system where it names none."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
@@ -26,6 +29,11 @@ class SharedPath:
         """The bytes of the file, or of all files under the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders directly inside this one."""
+        children = self._files.listStatus(self._path)
+        return sorted(child.getPath().getName() for child in children if child.isDirectory())
+
     def read_text(self) -> str:
         """The whole file."""
         stream = self._files.open(self._path)
@@ -80,25 +88,3 @@ class TemporaryFolder(SharedPath):
         """Remove the folder now rather than when the application ends."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
-
-
-def unescaped(uri: str) -> Column:
-    """A column of paths or file names as they were spelled before Spark made URIs of them."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
-def empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The ``path`` of each file of no bytes, which Spark lists but never scans.
-
-    The listing that Spark made for the scan becomes a table without passing through Python.
-    """
-    scan = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    java = spark._jvm
-    uris = spark._jsparkSession.createDataset(
-        java.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq(),
-        java.org.apache.spark.sql.Encoders.STRING(),
-    )
-    listed = DataFrame(uris.toDF(), spark).select(unescaped("value").alias("path"))
-    # The two spell a location without a host differently.
-    path = F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("path")
-    return listed.select(path).join(scan.select(path), "path", "left_anti")

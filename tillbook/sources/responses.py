@@ -1,11 +1,13 @@
 """The point-of-sale service's answers, as a landed table or as a folder of page files."""
 
 import re
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.sources.files import empty_files, unescaped
+from tillbook.sources.folders import read_files
 from tillbook.sources.tables import conform
 
 HTTP_OK = 200
@@ -33,28 +35,28 @@ def parse_bodies(responses: DataFrame, schema: str) -> DataFrame:
     return responses.withColumn("marked", marked).withColumn("content", content).drop("marked")
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Order pages saved as files, with the columns of ``pos_responses``.
+def read_page_files(
+    spark: SparkSession, folder: str, days: Collection[date] | None = None
+) -> DataFrame:
+    """Order pages saved as files, of all or some ``days``, with the columns of ``pos_responses``.
 
     The layout is ``request_day=<yyyy-MM-dd>/<response id>[-<fetch id>-<page no>].json``. Response
     ids rise in order of arrival, which decides between two versions of an order. A file of no bytes
     has no body. One with another name gets a negative id, and a ``file_flaw`` that sets it aside.
     """
-    reader = spark.read.schema("body string, request_day date").option("pathGlobFilter", "*.json")
-    scanned = reader.text(folder, wholetext=True).select(
-        "*",
-        unescaped("_metadata.file_name").alias("name"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-    )
-    day = F.regexp_extract("path", "/request_day=([^/]+)/", 1).try_cast("date")
-    empty = empty_files(spark, folder, "*.json").select(
-        F.substring_index("path", "/", -1).alias("name"), day.alias("request_day")
+    subfolders = [f"request_day={day}" for day in (["*"] if days is None else days)]
+    day = F.regexp_extract("path", r"/request_day=([^/]+)/[^/]+\z", 1)
+    files = read_files(spark, folder, "*.json", subfolders).select(
+        F.substring_index("path", "/", -1).alias("name"),
+        day.try_cast("date").alias("request_day"),
+        F.col("modified_at").alias("received_at"),
+        F.when(F.col("size") > 0, F.col("content").cast("string")).alias("body"),
     )
     response_id, fetch_id, page_no = (
         F.regexp_extract("name", _PAGE_FILE, group).try_cast("bigint") for group in (1, 2, 3)
     )
     stand_in = F.xxhash64("request_day", "name").bitwiseOR(-(2**63))
-    pages = scanned.unionByName(empty, allowMissingColumns=True).withColumns(
+    pages = files.withColumns(
         {
             "response_id": F.coalesce(response_id, stand_in),
             "endpoint": F.lit("orders"),

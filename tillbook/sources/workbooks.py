@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.rules import constants
 from tillbook.sources import xlsx
-from tillbook.sources.files import SharedPath, empty_files
+from tillbook.sources.files import SharedPath
+from tillbook.sources.folders import read_files
 from tillbook.sources.schemas import SCHEMAS, ddl
 from tillbook.sources.tables import conform, spread
 
@@ -39,9 +40,7 @@ def read_workbook_files(
     spark: SparkSession, folder: str, kind: str, submitted_by: str | None = None
 ) -> DataFrame:
     """The XLSX files in a folder, with the columns of ``workbooks``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", _XLSX_FILES).load(folder)
-    empty = empty_workbook_files(spark, folder, kind, submitted_by)
-    return _as_workbooks(files, kind, submitted_by).unionByName(empty)
+    return _as_workbooks(read_files(spark, folder, _XLSX_FILES), kind, submitted_by)
 
 
 def read_workbook_folders(
@@ -58,9 +57,9 @@ def read_workbook_folders(
 def empty_workbook_files(
     spark: SparkSession, folder: str, kind: str, submitted_by: str | None = None
 ) -> DataFrame:
-    """The XLSX files of no bytes, which no scan or stream returns but which need a verdict too."""
-    files = empty_files(spark, folder, _XLSX_FILES).withColumn("content", F.lit(b""))
-    return _as_workbooks(files, kind, submitted_by)
+    """The XLSX files of no bytes, which no stream returns but which need a verdict too."""
+    files = read_files(spark, folder, _XLSX_FILES).where(F.col("size") == 0)
+    return _as_workbooks(files.withColumn("content", F.lit(b"")), kind, submitted_by)
 
 
 def watch_workbook_files(
