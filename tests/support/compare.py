@@ -36,6 +36,23 @@ def read_bodies(outbox: Books) -> list[str]:
     return [Path(unquote(urlparse(path).path)).read_text(encoding="utf-8") for _, path in files]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the scans of a plan without shuffles take from their files."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    counts = (leaves.apply(n).metrics().apply("numOutputRows") for n in range(leaves.size()))
+    return sum(count.value() for count in counts)
+
+
+def spoil(folder: str, pattern: str) -> int:
+    """Overwrite the Parquet files that fit the pattern, to show that a job does not read them."""
+    paths = list(Path(folder).glob(f"{pattern}.parquet"))
+    assert paths, f"nothing to spoil under {pattern}"
+    for path in paths:
+        path.write_text("spoilt on purpose, so that reading it fails")
+    return len(paths)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:

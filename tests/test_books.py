@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -6,17 +7,17 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import values
 from tests.support.tables import frame
-from tillbook.sources import books as books_module
+from tillbook.plans import upkeep
+from tillbook.plans.ids import last_id, note_last_id
 from tillbook.sources.books import ConcurrentRunError
+from tillbook.sources.partitioned import PartitionedTable
+from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.scratch import SHARED_FOLDER_SETTING, materialize
 
 
-def publish(books, table, rows, key=None):
+def publish(books, table, rows):
     run = books.begin()
-    if key:
-        run.upsert(table, rows, key)
-    else:
-        run.append(table, rows)
+    run.append(table, rows)
     return run.publish()
 
 
@@ -61,38 +62,52 @@ def test_a_run_with_only_notes_publishes_nothing(spark, outbox):
     assert values(outbox.read("remarks")) == [0]
 
 
-def test_upserts_replace_opening_appended_and_earlier_rows(spark, make_books, monkeypatch):
-    monkeypatch.setattr(books_module, "_FOLD_UPSERTS_AT", 2)
+def test_a_rewrite_replaces_opening_appended_and_earlier_rows(spark, make_books):
+    rates = PartitionedTable("fx_rates", "_odd", lambda: F.col("rate_id") % 2)
     books = make_books(fx_rates=[(1, "opening"), (2, "opening")])
     publish(books, "fx_rates", frame(spark, "fx_rates", [(3, "appended")]))
     expected = {1: "opening", 2: "opening", 3: "appended"}
-    for change in ({1: "a", 4: "a"}, {3: "b", 4: "b"}, {1: "c"}, {4: "d"}):
-        publish(books, "fx_rates", frame(spark, "fx_rates", list(change.items())), ["rate_id"])
-        expected |= change
+
+    def upsert(changes, rows):
+        changed = frame(spark, "fx_rates", list(changes.items()))
+        return rows.join(changed, "rate_id", "left_anti").unionByName(changed)
+
+    for changes in ({1: "a", 4: "a"}, {3: "b", 4: "b"}, {1: "c"}, {4: "d"}):
+        run = books.begin()
+        rates.rewrite(run, {key % 2 for key in changes}, partial(upsert, changes))
+        rewritten = run.publish().read("fx_rates")
+        expected |= changes
         assert values(books.read("fx_rates"), "rate_id", "currency") == sorted(expected.items())
+    assert values(rewritten, "rate_id") == [2, 4] and rewritten.columns == list(SCHEMAS["fx_rates"])
     assert values(books.opening.read("fx_rates"), "currency") == ["opening", "opening"]
 
 
+def test_a_receipt_gives_no_rows_of_a_table_that_its_run_left_alone(spark, outbox):
+    publish(outbox, "numbers", spark.range(2))
+    untouched = publish(outbox, "other", spark.range(1)).read("numbers")
+    assert untouched.dtypes == [("id", "bigint")] and untouched.isEmpty()
+
+
 def test_compacting_merges_folders_and_keeps_the_rows(spark, outbox):
     for start in range(3):
         publish(outbox, "numbers", spark.range(start, 3))
-    outbox.compact("numbers")
+    upkeep.compact(outbox, "numbers")
     assert len(outbox.read("numbers").inputFiles()) == 1
     assert values(outbox.read("numbers")) == [0, 1, 1, 2, 2, 2]
 
 
 def test_compacting_recent_runs_stops_at_the_last_large_folder(spark, outbox, monkeypatch):
-    monkeypatch.setattr(books_module, "_LARGE_FOLDER_BYTES", 10_000)
+    monkeypatch.setattr(upkeep, "_LARGE_FOLDER_BYTES", 10_000)
     for rows in (spark.range(1), spark.range(1, 9000)):
         publish(outbox, "numbers", rows.coalesce(1))
     history = set(outbox.read("numbers").inputFiles())
     for number in (9000, 9001, 9002):
         publish(outbox, "numbers", spark.range(number, number + 1, numPartitions=1))
-    assert outbox.compact_recent().published
+    assert upkeep.compact_recent(outbox).published
     files = set(outbox.read("numbers").inputFiles())
     assert history < files and len(files - history) == 1
     assert values(outbox.read("numbers")) == list(range(9003))
-    assert not outbox.compact_recent().published
+    assert not upkeep.compact_recent(outbox).published
 
 
 def test_compacting_leaves_documents_of_text_as_they_are(spark, outbox):
@@ -101,7 +116,7 @@ def test_compacting_leaves_documents_of_text_as_they_are(spark, outbox):
         lines = spark.range(3, numPartitions=1).selectExpr("string(id) line", f"'{name}' request")
         run.append("bodies", lines, ["request"], "text")
         run.publish()
-    assert not outbox.compact("bodies").published
+    assert not upkeep.compact(outbox, "bodies").published
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -124,6 +139,6 @@ def test_a_run_removes_only_the_scratch_files_made_inside_it(spark, outbox):
 def test_the_latest_run_and_its_counters_are_found_after_any_number_of_runs(outbox):
     for number in range(1, 20):
         run = outbox.begin()
-        assert (run.number, run.counter("ids", "numbers", "id")) == (number, 10 * (number - 1))
-        run.set_counter("ids", 10 * number)
+        assert (run.number, last_id(run, "numbers", "id")) == (number, 10 * (number - 1))
+        note_last_id(run, "numbers", 10 * number)
         run.publish({"stream": number})

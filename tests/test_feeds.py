@@ -103,7 +103,21 @@ def test_a_file_of_any_length_is_one_body_of_valid_json(spark, outbox, set_conf)
     assert records.where("sku = item_no and row_no = item_no + 1").count() == sum(sizes)
 
 
-def test_a_long_body_is_numbered_in_ranges(spark, outbox, as_on_a_cluster, set_conf):
+def test_bodies_share_a_folder_and_each_file_is_that_of_its_request(spark, outbox):
+    for first in (0, 60):
+        names = [f"f{number:03d}" for number in range(first, first + 60)]
+        rows = [row for name in names for row in sheet(name, "pos_update", [], [[name], ["]}"]])]
+        queued = feeds.send_product_updates(frame(spark, "sheet_rows", rows), outbox)
+        paths = values(feeds.body_files(queued), "path")
+        assert len(set(paths)) == 60 and len({path.rpartition("/")[0] for path in paths}) == 1
+    sent = [[record["sku"] for record in body["products"]] for body in bodies(outbox)]
+    assert sent == [[f"f{number:03d}", "]}"] for number in range(120)]
+    records = feeds.queued_records(outbox, requests.UPDATE_PRODUCTS, "sku string")
+    assert records.where("sku = if(item_no = 1, file_name, ']}')").count() == 240
+
+
+def test_a_long_body_is_numbered_in_ranges(spark, outbox, as_on_a_cluster, set_conf, monkeypatch):
+    monkeypatch.setattr(requests, "_RECORDS_PER_LINE", 3)
     rows = sheet("long", "pos_create", [], [[str(n)] for n in range(1, 501)])
     rows += sheet("short", "pos_create", [], [["1"], ["2"]])
     feeds.send_product_creations(frame(spark, "sheet_rows", rows), outbox)

@@ -6,7 +6,7 @@ from pathlib import Path
 from tests.support.compare import values
 from tests.support.tables import frame, order_detail, order_page, pos_order, staged_line
 from tillbook.operators import orders
-from tillbook.plans import ingest
+from tillbook.plans import ingest, upkeep
 from tillbook.plans.staging import read_staging, remove_restaged_lines
 from tillbook.sources.responses import read_page_files
 from tillbook.sources.schemas import SCHEMAS
@@ -80,7 +80,7 @@ def test_a_folder_of_pages_loads_day_by_day(spark, make_books, tmp_path):
 
     ingest.load_orders(pages, books, [date(2024, 1, 6)])
     ingest.load_orders(pages, books)
-    books.compact("order_lines")
+    upkeep.compact(books, "order_lines")
     assert values(read_staging(books), "id", "order_id") == [(1, "2024-01-06"), (2, "2024-01-05")]
     assert values(read_staging(books, first_day=date(2024, 1, 6)), "id") == [1]
 

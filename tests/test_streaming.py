@@ -93,11 +93,13 @@ def test_late_lines_make_a_further_chain_and_none_is_posted_twice(make_books, fe
     assert values(books.read(FLAGS), "id") == [1, 2]
 
 
-def test_balances_count_repeated_and_back_dated_movements(make_books, feed):
+@pytest.mark.parametrize("fold_at", [1, 16])
+def test_balances_count_repeated_and_back_dated_movements(make_books, feed, monkeypatch, fold_at):
+    monkeypatch.setattr(stock, "_FOLD_AT", fold_at)
     books = make_books()
     first = [(1, 1, "2024-03-01", 5, None)] * 2 + [(2, 1, "2024-03-01", 1, 0)]
     feed(stock.stream_stock_balances, books, "stock_ledger", first, [(1, 1, "2020-01-01", None, 3)])
-    balances = values(books.read(stock.BALANCES), "on_hand", "n_movements", "last_moved_at")
+    balances = values(stock.current_balances(books), "on_hand", "n_movements", "last_moved_at")
     assert balances == [(1, 1, datetime(2024, 3, 1)), (7, 3, datetime(2024, 3, 1))]
 
 

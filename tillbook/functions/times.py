@@ -55,6 +55,12 @@ def month_start(moment: Column | str) -> Column:
     return F.trunc(F.to_date(moment), "month")
 
 
+def months_between(first_day: date, last_day: date) -> list[date]:
+    """The first day of each month that an inclusive range of days touches."""
+    first, last = (12 * day.year + day.month - 1 for day in (first_day, last_day))
+    return [date(month // 12, month % 12 + 1, 1) for month in range(first, last + 1)]
+
+
 def within_days(
     day: Column, first_day: date | None, last_day: date | None, days: Collection[date] | None = None
 ) -> Column:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import PRODUCT, exact_product, or_zero, rounded, total
-from tillbook.operators.fifo import consume_layers
+from tillbook.functions.money import PRODUCT, TOTAL, exact_product, or_zero, rounded, total
+from tillbook.operators.documents import TRANSFER_REQUEST
+from tillbook.operators.fifo import consume_layers, pieces_taken
 from tillbook.operators.frames import lookup, stack
 from tillbook.operators.ordering import highest_id, number_rows
 from tillbook.operators.stock import STOCK_KEY
@@ -12,13 +13,12 @@ from tillbook.sources.tables import conform
 
 
 def delivered_lines(heads: DataFrame, details: DataFrame) -> DataFrame:
-    """The details of the given goods deliveries that move stock, with their place and time."""
+    """The details of the given goods deliveries, with their place and time."""
     places = heads.select(
         "trans_num", "location_id", F.col("doc_date").cast("timestamp_ntz").alias("moved_at")
     )
-    moving = details.where(F.col("qty") != 0)
-    return lookup(moving, places, "trans_num", "inner").select(
-        "detail_id", "trans_num", *STOCK_KEY, "moved_at", "qty", "unit_cost"
+    return lookup(details, places, "trans_num", "inner").select(
+        "detail_id", "ref_detail_id", "trans_num", *STOCK_KEY, "moved_at", "qty", "unit_cost"
     )
 
 
@@ -73,6 +73,34 @@ def returned_layers(lines: DataFrame, layers: DataFrame) -> DataFrame:
     return conform(refunds.withColumns(returned), "cost_layers")
 
 
+def stock_in_transit(
+    lines: DataFrame, layers: DataFrame, heads: DataFrame, transfers: DataFrame
+) -> DataFrame:
+    """What each line of a transfer takes from each layer, and where it is bound for.
+
+    All the lines, those of sales too, take in the order of their ids. What the layers cannot cover
+    is a last piece at the line's own cost.
+    """
+    destinations = transfers.select(F.col("trans_num").alias("ref_num"), "destination_branch_id")
+    routes = heads.where(F.col("trans_type") == TRANSFER_REQUEST).join(destinations, "ref_num")
+    sent = lookup(lines, routes.select("trans_num", "destination_branch_id"), "trans_num", "inner")
+    sent = sent.drop("qty").withColumnRenamed("unit_cost", "booked_cost")
+    covered = F.isnotnull("layer_id")
+    cost = F.when(covered, or_zero("unit_cost")).otherwise(F.col("booked_cost"))
+    return lookup(pieces_taken(lines, layers, "detail_id"), sent, "detail_id", "inner").select(
+        F.col("ref_detail_id").alias("ref_line_id"),
+        "piece_no",
+        F.col("trans_num").alias("delivery_number"),
+        *STOCK_KEY,
+        "destination_branch_id",
+        "stock_date",
+        "qty",
+        cost.cast(TOTAL).alias("unit_cost"),
+        covered.alias("covered"),
+        "layer_id",
+    )
+
+
 def receivables(invoices: DataFrame) -> DataFrame:
     """What each invoice's customer owes, to the cent."""
     return invoices.select(

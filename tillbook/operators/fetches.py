@@ -1,30 +1,37 @@
 """Checks on the paging runs that bring orders in, made before a load."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.json_values import json_flag
 from tillbook.functions.money import or_zero
+from tillbook.functions.times import within_days
+from tillbook.operators.frames import stack
 from tillbook.operators.orders import order_pages, page_flaw
+from tillbook.sources.partitioned import distinct_values
 from tillbook.sources.responses import parse_bodies
 from tillbook.sources.tables import spread
 
 
-def guard_loaded_days(responses: DataFrame, staged: DataFrame) -> DataFrame:
-    """How many orders are staged already for each day that pages were requested for."""
-    days = order_pages(responses).select("request_day").dropna()
-    # A set of calendar days is small enough to filter the staging table as it is scanned.
-    requested = days.agg(F.collect_set("request_day")).scalar()
-    counts = (
-        staged.select(F.to_date("order_date").alias("request_day"), "order_id")
-        .where(F.array_contains(requested, F.col("request_day")))
+def requested_days(responses: DataFrame) -> list[date]:
+    """The days that pages of orders were requested for."""
+    return distinct_values(order_pages(responses), "request_day")
+
+
+def guard_loaded_days(days: Collection[date], staged: DataFrame) -> DataFrame:
+    """How many orders are staged already for each of the days, which the scan is narrowed to."""
+    day = F.col("order_date").cast("date")
+    orders = staged.where(within_days(day, None, None, days))
+    listed = F.explode(F.lit(list(map(str, days))).cast("array<date>")).alias("request_day")
+    requested = staged.sparkSession.range(1, numPartitions=1).select(listed)
+    return (
+        stack(orders.select(day.alias("request_day"), "order_id"), requested)
         .groupBy("request_day")
         .agg(F.count_distinct("order_id").alias("n_existing"))
-    )
-    return (
-        days.distinct()
-        .join(counts, "request_day", "left")
-        .withColumns({"n_existing": or_zero("n_existing"), "blocked": F.isnotnull("n_existing")})
+        .withColumn("blocked", F.col("n_existing") > 0)
     )
 
 

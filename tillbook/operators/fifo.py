@@ -8,6 +8,7 @@ layers and never with their product.
 
 from collections.abc import Iterator
 from decimal import Decimal
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,12 +21,13 @@ from tillbook.functions.money import (
     TOTAL,
     exact_product,
     or_zero,
+    rounded,
     rounded_ratio,
     total,
     whole_units,
 )
 from tillbook.operators.frames import lookup, stack
-from tillbook.operators.ordering import accumulate, by_group_size
+from tillbook.operators.ordering import accumulate, by_group_size, number_within
 from tillbook.operators.stock import STOCK_KEY
 from tillbook.sources.schemas import ddl
 from tillbook.sources.scratch import materialize
@@ -93,6 +95,66 @@ def consume_layers(layers: DataFrame, usage: DataFrame) -> DataFrame:
     return consumed.select(*layers.columns, "qty_taken")
 
 
+def layer_cards(layers: DataFrame) -> DataFrame:
+    """The layers, with nulls as 0, numbered from the oldest and with their running totals."""
+    qty, cost = or_zero("qty"), or_zero("unit_cost")
+    running = {"layer_no": F.lit(1), "running_qty": qty, "running_value": qty * cost}
+    sums = dict.fromkeys(running, F.sum)
+    sum_up = partial(accumulate, keys=STOCK_KEY, order=_OLDEST_FIRST, folds=sums)
+    return by_group_size(sum_up, [layers.withColumns(running)], STOCK_KEY).select(
+        *STOCK_KEY,
+        F.col("layer_no").cast("int"),
+        "layer_id",
+        "stock_date",
+        qty.alias("qty"),
+        cost.alias("unit_cost"),
+        F.col("running_qty").cast(TOTAL),
+        rounded("running_value", 6).alias("running_value"),
+    )
+
+
+def pieces_taken(demand: DataFrame, layers: DataFrame, turn: str) -> DataFrame:
+    """What each demand takes from each layer, when they are served by their unique ``turn``.
+
+    Returns the turn, a ``piece_no`` from 1, ``qty``, and the layer's ``layer_id``, ``stock_date``
+    and ``unit_cost``. What no layer covers is a last piece with nulls for these three. Only
+    positive demands and layers take part, and there are fewer pieces than both together.
+    """
+    demand = demand.where(F.col("qty") > 0).select(*STOCK_KEY, F.col(turn).alias("turn"), "qty")
+    wanted = demand.select(*STOCK_KEY).distinct()
+    layers = lookup(layers.where(F.col("qty") > 0), wanted, STOCK_KEY, "left_semi")
+    pieces = materialize(by_group_size(_overlaps, [demand, materialize(layers)], STOCK_KEY))
+    numbered = number_within(pieces, ["turn"], ["point"], "piece_no")
+    return numbered.select(
+        F.col("turn").alias(turn), F.col("piece_no").cast("int"), "qty", *_OLDEST_FIRST, "unit_cost"
+    )
+
+
+def _overlaps(demand: DataFrame, layers: DataFrame, split: bool) -> DataFrame:
+    """Demands are laid end to end like the layers. A piece ends wherever one of either does."""
+    wanted = demand.withColumn("qty_through", F.col("qty"))
+    wanted = accumulate(wanted, STOCK_KEY, ["turn"], {"qty_through": F.sum}, split)
+
+    def ends(rows: DataFrame, name: str, *kept: str) -> DataFrame:
+        point = F.col("qty_through").cast(TOTAL)
+        stretch = F.struct((point - F.col("qty")).alias("start"), *kept).alias(name)
+        return rows.select(*STOCK_KEY, point.alias("point"), F.lit(name).alias("end_of"), stretch)
+
+    merged = stack(
+        ends(wanted, "demand", "turn"),
+        ends(_end_to_end(layers, split), "layer", *_OLDEST_FIRST, "unit_cost"),
+    )
+    nearest = {"demand": F.min, "layer": F.min}
+    placed = accumulate(merged, STOCK_KEY, [F.desc("point"), "end_of"], nearest, split)
+    stocks = layers.groupBy(*STOCK_KEY).agg(total("qty").alias("stock"))
+    start = F.greatest("demand.start", F.coalesce("layer.start", "stock"))
+    pieces = lookup(placed.where(F.isnotnull("demand")), stocks, STOCK_KEY).select(
+        "demand.turn", "point", (F.col("point") - start).cast(MONEY).alias("qty"), "layer.*"
+    )
+    # Where a demand and a layer end together, the first of the two rows gives an empty piece.
+    return pieces.where(F.col("qty") > 0)
+
+
 def _covering_cost(demand: DataFrame, layers: DataFrame, split: bool) -> DataFrame:
     qty, layer = F.col("qty"), F.col("layer")
     largest = demand.groupBy(*STOCK_KEY).agg(F.max(qty).alias("largest_demand"))

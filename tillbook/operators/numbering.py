@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import or_zero
 from tillbook.operators.frames import lookup
 
+# The part that the periods of all series have in common.
+_MONTH = "yyMM"
+
 
 @dataclass(frozen=True)
 class Series:
@@ -88,8 +91,20 @@ def next_document_numbers(
 
 def counters_by_month(heads: DataFrame, *series: Series) -> DataFrame:
     """Per ``month``, as yyMM, a map ``last_counters`` whose keys are a prefix and its period."""
-    skips = (F.when(F.col("prefix") == s.prefix, s.period_format.index("yyMM")) for s in series)
-    month = F.substr("period", F.coalesce(*skips) + 1, F.lit(4)).alias("month")
+    skips = (F.when(F.col("prefix") == s.prefix, s.period_format.index(_MONTH)) for s in series)
+    month = F.substr("period", F.coalesce(*skips) + 1, F.lit(len(_MONTH))).alias("month")
     entries = F.collect_list(F.struct(F.concat("prefix", "period"), "last_counter"))
     months = counters(heads, *series).groupBy(month)
     return months.agg(F.map_from_entries(entries).alias("last_counters"))
+
+
+def month_of(day: Column | str) -> Column:
+    """A day's month as the periods of all series spell it."""
+    return F.date_format(day, _MONTH)
+
+
+def number_month() -> Column:
+    """The month that a ``trans_num`` spells, whatever its date; ``none`` if it is of no series."""
+    starts = "|".join(s.prefix + "[0-9]" * s.period_format.index(_MONTH) for s in ALL_SERIES)
+    month = F.regexp_extract("trans_num", rf"\A(?:{starts})([0-9]{{{len(_MONTH)}}})", 1)
+    return F.when(month != "", month).otherwise("none")

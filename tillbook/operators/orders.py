@@ -70,6 +70,8 @@ DEFAULT_TEXT_WIDTH = 100
 # Where an order stands among the landed pages.
 LANDING_KEY = ("response_id", "order_no")
 
+_OUTLINE = ("order_id", "order_date", "modified_at", "outlet_name", "n_lines")
+
 # Flaws that are a normal part of the feed, and need nobody's attention.
 _EXPECTED_FLAWS = ("outside_window", "no_lines")
 
@@ -159,10 +161,14 @@ def intake_outcomes(landed: DataFrame, staged: DataFrame) -> DataFrame:
     return judged.drop("first_place", "is_staged")
 
 
+def valid_versions(landed: DataFrame) -> DataFrame:
+    """The orders without a flaw, in few columns: ``LANDING_KEY``, id, times, store and size."""
+    return only_orders(landed).where(F.isnull("flaw")).select(*LANDING_KEY, *_OUTLINE)
+
+
 def new_orders(landed: DataFrame, staged: DataFrame) -> DataFrame:
-    """Which orders to load, in few columns: their ``LANDING_KEY``, id, time, store and size."""
-    new = intake_outcomes(landed, staged).where(F.col("outcome") == "new")
-    return new.select(*LANDING_KEY, "order_id", "order_date", "outlet_name", "n_lines")
+    """Which of the ``valid_versions`` to load."""
+    return valid_versions(intake_outcomes(landed, staged).where(F.col("outcome") == "new"))
 
 
 def flatten_order_lines(orders: DataFrame) -> DataFrame:

@@ -1,85 +1,142 @@
 """Request bodies for the point-of-sale service, as lines of text, and their records read back.
 
-A body is one JSON document whatever its size: a line that opens it, a line per record, and a line
-that closes it. The lines stream into the body's file, so that no cell ever holds all its records.
+A body is one JSON document whatever its size. It has a line for every thousand records, so that no
+cell ever holds a long one whole. Blank lines fill it up to a power of eight. Bodies of as many
+lines are written side by side into one folder, by a writer that starts a new file after just that
+many: each body gets a file of its own, without the cost of a folder of its own.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.frames import lookup, stack
 from tillbook.operators.ordering import chunk_no, number_within
 from tillbook.sources.scratch import materialize
 
-_LAST_PLACE = 2**31 - 1
+# A body's file among all of the outbox: the write, the task in it, and the task's file.
+FILE_KEY = ("folder", "writer", "file_no")
+
+_RECORDS_PER_LINE = 1000
+_BODY_PATH = r"/run=([^/]+)/part-(\d+)-[^/]+-c(\d+)\.txt\z"
 
 
 @dataclass(frozen=True)
 class Endpoint:
-    """What an endpoint wants around its records, and how many it takes in one body."""
+    """What an endpoint wants around its array of records, and how many it takes in one body."""
 
     name: str
-    opening: str
-    closing: str
-    batch_size: int | None = None
+    before: str = ""
+    after: str = ""
+    batch_size: int = 2**31 - 1
 
 
-CREATE_PRODUCTS = Endpoint("create_products", '{"products":[', "]}")
-UPDATE_PRODUCTS = Endpoint("update_products", '{"products":[', "]}")
-CREATE_PROMOTIONS = Endpoint("create_promotions", "[", "]", batch_size=100)
+CREATE_PRODUCTS = Endpoint("create_products", '{"products":', "}")
+UPDATE_PRODUCTS = Endpoint("update_products", '{"products":', "}")
+CREATE_PROMOTIONS = Endpoint("create_promotions", batch_size=100)
 
 
 def place_records(records: DataFrame, kind: str, endpoint: Endpoint) -> DataFrame:
-    """Give each file's ``record`` texts, in ``row_no`` order, a ``request`` and an ``item_no``.
-
-    Files never share a request. Its name, which is safe in a path, starts with the endpoint's.
-    """
+    """Give each file's ``record`` texts, in ``row_no`` order, a ``request`` and an ``item_no``."""
     place, size = F.col("place"), endpoint.batch_size
-    batch_no = chunk_no(place, size) if size else F.lit(1)
-    readable = F.substring(F.regexp_replace("file_name", "[^A-Za-z0-9.]+", "_"), 1, 60)
-    unique = F.substring(F.sha2("file_name", 256), 1, 24)
-    name = F.format_string(f"{endpoint.name}-{kind}-%s-%s-%06d", readable, unique, batch_no)
-    return number_within(records, ["file_name"], ["row_no"], "place").select(
-        F.lit(endpoint.name).alias("endpoint"),
-        name.alias("request"),
-        ((place - 1) % size + 1 if size else place).cast("int").alias("item_no"),
+    placed = number_within(records, ["file_name"], ["row_no"], "place")
+    return placed.withColumn("batch_no", chunk_no(place, size)).select(
+        *_request(kind, endpoint),
+        ((place - 1) % size + 1).cast("int").alias("item_no"),
         F.lit(kind).alias("kind"),
         "file_name",
         "row_no",
-        batch_no.alias("batch_no"),
+        "batch_no",
         "record",
     )
 
 
-def body_lines(placed: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """The ``line`` texts of all bodies, those of each together in one partition and in order."""
-    item_no = F.col("item_no")
-    lines = F.stack(
-        F.lit(3),
-        *(F.lit(0), F.when(item_no == 1, endpoint.opening)),
-        *(item_no, F.concat(F.when(item_no == 1, " ").otherwise(","), "record")),
-        *(F.lit(_LAST_PLACE), F.when(item_no == 1, endpoint.closing)),
+def outline_bodies(records: DataFrame, kind: str, endpoint: Endpoint, writers: int) -> DataFrame:
+    """Each ``request`` that the records make: ``n_records``, ``n_lines`` and its ``writer``."""
+    count, size = F.col("count"), endpoint.batch_size
+    batches = F.explode(F.sequence(F.lit(1), chunk_no(count, size)))
+    n_records = F.least(count - (F.col("batch_no") - 1) * size, F.lit(size))
+    last_line = chunk_no(n_records, _RECORDS_PER_LINE) - 1
+    octal_digits = F.when(last_line > 0, F.length(F.conv(last_line, 10, 8))).otherwise(0)
+    bodies = records.groupBy("file_name").count().withColumn("batch_no", batches)
+    bodies = bodies.select(
+        *_request(kind, endpoint),
+        n_records.alias("n_records"),
+        F.pow(8, octal_digits).cast("int").alias("n_lines"),
     )
-    rows = placed.select("request", lines.alias("place", "line")).where(F.isnotnull("line"))
-    # Left to itself, Spark would write thousands of small bodies from a single task.
-    writers = placed.sparkSession.sparkContext.defaultParallelism
-    rows = rows.repartition(writers, "request")
-    return rows.sortWithinPartitions("request", "place").drop("place")
-
-
-def read_records(lines: DataFrame, items: DataFrame, record_schema: str) -> DataFrame:
-    """The records as they stand in stored bodies, with ``n_keys`` and the columns of ``items``."""
-    block, place = F.input_file_block_start(), F.monotonically_increasing_id()
-    position = F.struct(block.alias("block"), place.alias("place"))
-    records = lines.select("request", "line", position.alias("position"))
-    # Positions depend on how a scan is split, so they are written down before plans rely on them.
-    records = materialize(records.where(F.col("line").rlike("^[ ,]")))
-    records = number_within(records, ["request"], ["position"], "item_no")
-    record = F.substr("line", F.lit(2))
-    parsed = items.join(records, ["request", "item_no"]).select(
-        *items.columns,
-        F.from_json(record, record_schema).alias("fields"),
-        F.size(F.json_object_keys(record)).alias("n_keys"),
+    return bodies.withColumn("writer", F.pmod(F.hash("request"), writers))
+
+
+def number_files(bodies: DataFrame) -> DataFrame:
+    """Add ``file_no``: how many files its writer makes before that of each body."""
+    in_turn = Window.partitionBy("n_lines", "writer").orderBy("request")
+    return bodies.withColumn("file_no", F.row_number().over(in_turn) - 1)
+
+
+def body_lines(placed: DataFrame, bodies: DataFrame, endpoint: Endpoint, writers: int) -> DataFrame:
+    """The ``line`` texts of some bodies, in order, in a partition for each writer."""
+    line_no, last = F.col("line_no"), chunk_no(F.col("n_records"), _RECORDS_PER_LINE)
+    items = lookup(placed.select("request", "item_no", "record"), bodies, "request", "inner")
+    items = items.withColumn("line_no", chunk_no(F.col("item_no"), _RECORDS_PER_LINE))
+    in_order = F.sort_array(F.collect_list(F.struct("item_no", "record")))["record"]
+    lines = items.groupBy(*bodies.columns, "line_no").agg(F.array_join(in_order, ",").alias("text"))
+    text = F.concat(
+        F.when(line_no == 1, f"{endpoint.before}[").otherwise(","),
+        "text",
+        F.when(line_no == last, f"]{endpoint.after}").otherwise(""),
     )
-    return parsed.select("*", "fields.*").drop("fields")
+    n_blanks = F.when(line_no == last, F.col("n_lines") - last).otherwise(0)
+    blanks = F.array_repeat(F.lit(""), n_blanks)
+    filled = F.posexplode(F.array_prepend(blanks, text)).alias("blank_no", "line")
+    dealt = lines.select("writer", "request", "line_no", filled)
+    dealt = dealt.repartitionById(writers, F.col("writer"))
+    return dealt.sortWithinPartitions("request", "line_no", "blank_no").select("line")
+
+
+def with_file_keys(lines: DataFrame) -> DataFrame:
+    """Add the ``path`` and the ``FILE_KEY`` of the file that each stored line is scanned from."""
+    folder, writer, file_no = (F.regexp_extract("path", _BODY_PATH, group) for group in (1, 2, 3))
+    key = dict(zip(FILE_KEY, (folder, writer.cast("int"), file_no.cast("int"))))
+    return lines.withColumn("path", F.input_file_name()).withColumns(key)
+
+
+def read_records(
+    lines: DataFrame, bodies: DataFrame, endpoint: Endpoint, record_schema: str
+) -> DataFrame:
+    """The ``request``, ``item_no``, ``n_keys`` and fields of the records in some stored bodies."""
+    position = F.struct(F.input_file_block_start(), F.monotonically_increasing_id())
+    lines = with_file_keys(lines).withColumn("position", position).where(F.col("line") != "")
+
+    def lines_of(chosen: DataFrame) -> DataFrame:
+        found = lookup(lines, chosen, FILE_KEY, "inner")
+        return found.select("request", "n_records", "position", "line")
+
+    numbered = lines_of(bodies.where("n_lines = 1")).withColumn("line_no", F.lit(1))
+    if not (long := bodies.where("n_lines > 1")).isEmpty():
+        # Positions depend on how a scan is split, so they are written down before plans rely on
+        # them. Only they are sorted; the text of a long body never meets in one task.
+        long = materialize(lines_of(long))
+        numbers = number_within(
+            long.select("request", "position"), ["request"], ["position"], "line_no"
+        )
+        numbered = stack(numbered, long.join(numbers, ["request", "position"]))
+
+    line = F.col("line")
+    is_last = F.col("line_no") == chunk_no(F.col("n_records"), _RECORDS_PER_LINE)
+    start = F.when(F.col("line_no") == 1, len(endpoint.before) + 1).otherwise(1)
+    end = F.length(line) - F.when(is_last, len(endpoint.after) + 1).otherwise(0)
+    array = F.concat(F.lit("["), line.substr(start + 1, end - start), F.lit("]"))
+    fields = F.from_json(array, f"array<struct<{record_schema}>>").alias("fields")
+    n_keys = F.transform(F.from_json(array, "array<map<string, string>>"), F.size).alias("n_keys")
+    records = numbered.select("request", "line_no", F.posexplode(F.arrays_zip(fields, n_keys)))
+    item_no = ((F.col("line_no") - 1) * _RECORDS_PER_LINE + F.col("pos") + 1).cast("int")
+    return records.select("request", item_no.alias("item_no"), "col.n_keys", "col.fields.*")
+
+
+def _request(kind: str, endpoint: Endpoint) -> list[Column]:
+    """The ``endpoint``, and a name for a file's ``batch_no``. Files never share a request."""
+    readable = F.substring(F.regexp_replace("file_name", "[^A-Za-z0-9.]+", "_"), 1, 60)
+    unique = F.substring(F.sha2("file_name", 256), 1, 24)
+    name = F.format_string(f"{endpoint.name}-{kind}-%s-%s-%06d", readable, unique, "batch_no")
+    return [F.lit(endpoint.name).alias("endpoint"), name.alias("request")]

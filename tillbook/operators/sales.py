@@ -109,19 +109,23 @@ def unmatched_lines(lines: DataFrame, stores: DataFrame, products: DataFrame) ->
     """The waiting lines that ``daily_sales`` leaves out, with the reason."""
     waiting = with_sales_keys(filter_waiting_lines(lines))
     with_store = lookup(waiting, stores.select("store_key", "skipped", "postable"), "store_key")
-    reason = first_that_applies(
+    reason = F.coalesce(store_fault(), F.when(F.isnull("product_id"), "unknown_sku"))
+    return (
+        lookup(with_store, ids_by_sku(products), "sku_key")
+        .select("id", "sales_date", "outlet_name", "sku", "subtotal_detail", reason.alias("reason"))
+        .where(F.isnotnull("reason"))
+    )
+
+
+def store_fault() -> Column:
+    """Why a row that was looked up among the stores cannot be posted, or null if it can."""
+    return first_that_applies(
         {
             "unknown_store": F.isnull("postable"),
             "skipped_store": F.col("skipped"),
             "incomplete_store": ~F.col("postable"),
-            "unknown_sku": F.isnull("product_id"),
         }
     )
-    return (
-        lookup(with_store, ids_by_sku(products), "sku_key")
-        .select("id", "sales_date", "outlet_name", "sku", "subtotal_detail", reason.alias("reason"))
-        .where(F.isnotnull("reason"))
-    )
 
 
 def net_amount() -> Column:

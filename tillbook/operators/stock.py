@@ -33,6 +33,29 @@ def stock_on_hand(ledger: DataFrame) -> DataFrame:
     )
 
 
+def movement_sums(movements: DataFrame) -> DataFrame:
+    """One row per product and warehouse that stands in for its movements in any balance.
+
+    A direction without a recorded quantity stays null, and such rows can be summed again.
+    """
+    sums = (F.sum(name).cast(TOTAL).alias(name) for name in ("in_qty", "out_qty"))
+    return movements.groupBy(*STOCK_KEY).agg(*sums, F.max("moved_at").alias("moved_at"))
+
+
+def balances_then_and_now(movements: DataFrame, asked: DataFrame) -> DataFrame:
+    """``opening_qty`` over the movements ``in_snapshot``, and ``on_hand`` over all of them.
+
+    The products and warehouses in ``asked`` get a row even without a movement.
+    """
+    directions = (F.col("in_qty"), F.col("out_qty"))
+    then = (F.sum(F.when(F.col("in_snapshot"), moved)) for moved in directions)
+    return (
+        stack(movements, asked.select(*STOCK_KEY))
+        .groupBy(*STOCK_KEY)
+        .agg(balance(*then).alias("opening_qty"), balance(*map(F.sum, directions)).alias("on_hand"))
+    )
+
+
 def movements_of(ledger: DataFrame, sales: DataFrame) -> DataFrame:
     """The ledger, cut down as it is scanned to the products and warehouses of a batch of sales.
 

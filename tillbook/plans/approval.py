@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators import approval, documents
+from tillbook.operators import approval, documents, numbering
+from tillbook.operators.documents import TRANSFER_REQUEST
 from tillbook.operators.frames import stack
+from tillbook.plans import stockroom
+from tillbook.plans.filing import REGISTER
 from tillbook.sources.books import Books, Receipt, Run
+from tillbook.sources.partitioned import distinct_values
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import conform
 
 APPROVED_DELIVERIES = "approved_deliveries"
 COST_VARIANCES = "cost_variances"
+IN_TRANSIT = "stock_in_transit"
 RECEIVABLES = "customer_receivables"
 
 
@@ -19,33 +24,53 @@ def approve_documents(books: Books) -> Receipt:
 
     Deliveries of sales and of transfers move stock in the ledger and use up cost layers, so the
     next posting sees what is left. Where the two lose different values, ``cost_variances`` has the
-    difference. Invoices become receivables.
+    difference. What transfers take is listed in ``stock_in_transit``. Invoices become receivables.
     """
     with books.begin() as run:
         if run.has("goods_delivery_heads"):
-            heads = run.unseen(run.read("goods_delivery_heads"), APPROVED_DELIVERIES, ["trans_num"])
-            _approve_deliveries(run, heads)
+            _approve_deliveries(run, run.read("goods_delivery_heads"))
         if run.has("invoice_heads"):
             invoices = run.unseen(run.read("invoice_heads"), RECEIVABLES, ["trans_num"])
             run.append(RECEIVABLES, approval.receivables(invoices))
         return run.publish()
 
 
+def approve_transfers(books: Books) -> Receipt:
+    """``approve_documents`` for dispatched transfers alone. Their destinations gain nothing yet."""
+    with books.begin() as run:
+        if run.has("goods_delivery_heads"):
+            heads = run.read("goods_delivery_heads")
+            _approve_deliveries(run, heads.where(F.col("trans_type") == TRANSFER_REQUEST))
+        return run.publish()
+
+
 def advance_delivery_orders(books: Books) -> Receipt:
     """Mark the register's delivery orders as delivered where their goods delivery exists."""
     with books.begin() as run:
-        orders = documents.mark_delivered(run.read("document_heads"))
+        orders = documents.mark_delivered(run.read(REGISTER.name))
         advanced = orders.where(F.col("status") != F.col("old_status"))
-        run.upsert("document_heads", conform(advanced, "document_heads"), ["trans_num"])
+        advanced = materialize(conform(advanced, REGISTER.name))
+
+        def with_advanced(heads: DataFrame) -> DataFrame:
+            return stack(heads.join(advanced, "trans_num", "left_anti"), advanced)
+
+        REGISTER.rewrite(run, distinct_values(advanced, numbering.number_month()), with_advanced)
         return run.publish()
 
 
 def _approve_deliveries(run: Run, heads: DataFrame) -> None:
-    layers = run.read("cost_layers")
+    """Goods that come back become layers first, so those that go out can be taken from them."""
+    heads = run.unseen(heads, APPROVED_DELIVERIES, ["trans_num"])
     lines = materialize(approval.delivered_lines(heads, run.read("goods_delivery_details")))
     run.append(APPROVED_DELIVERIES, heads.select("trans_num", "trans_type", "doc_date"))
-    run.append("stock_ledger", approval.ledger_movements(lines))
+    stockroom.append_movements(run, approval.ledger_movements(lines))
+
+    returned = approval.returned_layers(lines, run.read("cost_layers"))
+    layers = stack(stockroom.layers_for(run, lines), returned)
     depleted = materialize(approval.depleted_layers(lines, layers))
     run.append(COST_VARIANCES, approval.cost_variances(lines, depleted))
-    returned = approval.returned_layers(lines, layers)
-    run.upsert("cost_layers", stack(conform(depleted, "cost_layers"), returned), ["layer_id"])
+    untouched = returned.join(depleted, "layer_id", "left_anti")
+    stockroom.replace_layers(run, stack(conform(depleted, "cost_layers"), untouched))
+    if run.has("transfer_heads"):
+        transfers = run.read("transfer_heads")
+        run.append(IN_TRANSIT, approval.stock_in_transit(lines, layers, heads, transfers))

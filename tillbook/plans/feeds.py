@@ -1,8 +1,8 @@
 """Requests for the point-of-sale service, left in an outbox for a sender to post.
 
-The outbox is a ``Books`` folder. Its ``requests`` table holds each body as one file of JSON, and
-``request_items`` tells which sheet row each record came from. The outbox logs the files that it has
-taken up, by name and kind, so each body is there once.
+The outbox is a ``Books`` folder. ``request_bodies`` holds each body as one file of JSON,
+``requests`` lists them, and ``request_items`` tells which sheet row each record came from. The
+outbox logs the files that it has taken up, by name and kind, so each body is there once.
 """
 
 from datetime import date
@@ -14,11 +14,14 @@ from tillbook.operators import product_feed, promotions, requests
 from tillbook.operators.forms import POS_CREATE, POS_UPDATE, PRODUCT, PROMOTION, Layout
 from tillbook.operators.requests import Endpoint
 from tillbook.plans.intake import Intake
+from tillbook.session import in_background
 from tillbook.sources.books import Books, Receipt, Run
+from tillbook.sources.partitioned import distinct_values
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import TableSource
 
 REQUESTS = "requests"
+REQUEST_BODIES = "request_bodies"
 REQUEST_ITEMS = "request_items"
 MIRROR = "pos_catalog"
 IGNORED_RECORDS = "pos_catalog_ignored"
@@ -63,14 +66,16 @@ def send_promotions(
 
 def body_files(outbox: TableSource) -> DataFrame:
     """What a sender has to post: each ``request``, its ``endpoint``, and its body's ``path``."""
-    files = outbox.read(REQUESTS).select("request", F.input_file_name().alias("path")).distinct()
-    return files.withColumn("endpoint", F.substring_index("request", "-", 1))
+    files = requests.with_file_keys(outbox.read(REQUEST_BODIES)).drop("line").distinct()
+    listed = outbox.read(REQUESTS).join(files, list(requests.FILE_KEY))
+    return listed.select("request", "path", "endpoint", "n_records")
 
 
 def queued_records(outbox: TableSource, endpoint: Endpoint, record_schema: str) -> DataFrame:
     """The records for an endpoint as its stored bodies have them, each with its sheet row."""
-    lines = outbox.read(REQUESTS).where(F.col("request").startswith(f"{endpoint.name}-"))
-    return requests.read_records(lines, outbox.read(REQUEST_ITEMS), record_schema)
+    bodies = outbox.read(REQUESTS).where(F.col("endpoint") == endpoint.name)
+    records = requests.read_records(outbox.read(REQUEST_BODIES), bodies, endpoint, record_schema)
+    return outbox.read(REQUEST_ITEMS).join(records, ["request", "item_no"])
 
 
 def mirror_catalog(sheets: DataFrame, books: Books) -> Receipt:
@@ -80,16 +85,17 @@ def mirror_catalog(sheets: DataFrame, books: Books) -> Receipt:
     same files would hide them from the mirror.
     """
     with books.begin() as run:
-        if run.has(MIRROR):
-            mirror = run.read(MIRROR)
-        else:
-            mirror = product_feed.mirror_of_master(run.read("products"))
-            run.append(MIRROR, mirror)
+        is_first = not run.has(MIRROR)
+        of_master = product_feed.mirror_of_master(run.read("products"))
+        mirror = of_master if is_first else run.read(MIRROR)
         creations, updates = (
             _take_product_sheets(run, sheets, layout) for layout in (POS_CREATE, POS_UPDATE)
         )
         judged = materialize(product_feed.judge_records(creations, updates, mirror))
-        run.upsert(MIRROR, product_feed.mirror_changes(judged, mirror), ["sku"])
+        if is_first or not judged.isEmpty():
+            changed = product_feed.mirror_changes(judged, mirror)
+            merged = mirror.join(changed, "sku", "left_anti").unionByName(changed)
+            run.append(MIRROR, merged, replacing=run.folders(MIRROR))
         run.append(IGNORED_RECORDS, judged.where(F.isnotnull("ignored")).drop("place"))
         return run.publish()
 
@@ -113,7 +119,19 @@ def _take_product_sheets(run: Run, sheets: DataFrame, layout: Layout) -> DataFra
 
 
 def _queue(run: Run, lines: DataFrame, layout: Layout, record: Column, endpoint: Endpoint) -> None:
-    records = lines.select("file_name", "row_no", record.alias("record"))
+    records = materialize(lines.select("file_name", "row_no", record.alias("record")))
+    # Left to itself, Spark would write thousands of small bodies from a single task.
+    writers = run.spark.sparkContext.defaultParallelism
+    bodies = requests.outline_bodies(records, layout.kind, endpoint, writers)
+    lengths = in_background(run.spark, distinct_values, bodies, "n_lines")
     placed = requests.place_records(records, layout.kind, endpoint)
+
+    folders = []
+    for n_lines in lengths.result() or [1]:
+        is_so_long = F.col("n_lines") == n_lines
+        text = requests.body_lines(placed, bodies.where(is_so_long), endpoint, writers)
+        rolling = {"maxRecordsPerFile": n_lines, "compression": "none"}
+        folder = run.append(REQUEST_BODIES, text, file_format="text", options=rolling)
+        folders.append(F.when(is_so_long, folder))
+    run.append(REQUESTS, requests.number_files(bodies).withColumn("folder", F.coalesce(*folders)))
     run.append(REQUEST_ITEMS, placed.drop("record"))
-    run.append(REQUESTS, requests.body_lines(placed, endpoint), ["request"], "text")

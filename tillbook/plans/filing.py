@@ -1,11 +1,20 @@
-"""How new documents enter the books, whichever job makes them."""
+"""How new documents enter the books, whichever job makes them.
 
-from pyspark.sql import Column
+The register of all documents has a folder for each month that numbers are handed out in. A job
+that continues a series reads the months of its own documents, and no other.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators import numbering
 from tillbook.operators.documents import Document, register_entries
 from tillbook.operators.frames import stack
+from tillbook.plans.ids import last_id, note_last_id
 from tillbook.sources.books import Run
+from tillbook.sources.partitioned import PartitionedTable
+
+REGISTER = PartitionedTable("document_heads", "_month", numbering.number_month)
 
 
 def add_documents(run: Run, **documents: Document) -> None:
@@ -19,11 +28,16 @@ def add_documents(run: Run, **documents: Document) -> None:
         if kind != "invoice":
             entries.append(register_entries(heads, kind))
     if entries:
-        run.append("document_heads", stack(*entries))
+        REGISTER.append(run, stack(*entries))
+
+
+def register_for(run: Run, documents: DataFrame, day: Column | str) -> DataFrame:
+    """Enough of the register to number documents in the periods of their ``day``."""
+    return REGISTER.read_for(run, documents, numbering.month_of(day))
 
 
 def reserve_detail_ids(run: Run, count: int) -> Column:
     """Take ``count`` ids for posted or dispatched lines, and return the last one before them."""
-    last_id = run.counter("detail_id", "goods_delivery_details", "detail_id")
-    run.set_counter("detail_id", last_id + count)
-    return F.lit(last_id).cast("bigint")
+    before = last_id(run, "goods_delivery_details", "detail_id")
+    note_last_id(run, "goods_delivery_details", before + count)
+    return F.lit(before).cast("bigint")

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from tillbook.sources.books import Books, Receipt
+from tillbook.sources.books import OPENING, Books, Receipt
 from tillbook.sources.database import Database, append_to_database
+from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.scratch import materialize
 
 
@@ -16,9 +17,14 @@ def hand_over(
     handover that stops in between is repeated in full, so the database should enforce the ``key``.
     """
     log = f"handed_over_{table}"
-    # The opening rows came from the database, so they are left out.
-    with Books(books.spark, books.folder).begin() as run:
-        new_rows = materialize(run.unseen(run.read(table), log, key))
+    with books.begin() as run:
+        # The opening rows came from the database, so they are left out, also once laid out anew.
+        folders = run.folders(table)
+        added = run.read(table, [name for name in folders if name != OPENING])
+        if books.opening and table in SCHEMAS and OPENING not in folders:
+            opening = books.opening.read(table)
+            added = added.join(opening, list(key), "left_anti").select(added.columns)
+        new_rows = materialize(run.unseen(added, log, key))
         append_to_database(new_rows, database, db_table)
         run.append(log, new_rows.select(*key))
         return run.publish()

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import PRODUCT_ADMINS
+from tillbook.functions.times import local_time
 from tillbook.operators import forms, products, purchases, suppliers, transfers
 from tillbook.operators.documents import Document
 from tillbook.operators.ordering import highest_id
-from tillbook.plans import checking
+from tillbook.plans import checking, stockroom
+from tillbook.plans.approval import approve_transfers
 from tillbook.plans.feeds import send_imported_products, send_promotions
-from tillbook.plans.filing import add_documents, reserve_detail_ids
+from tillbook.plans.filing import add_documents, register_for, reserve_detail_ids
 from tillbook.plans.intake import Intake
 from tillbook.sources.books import Books, Receipt
 from tillbook.sources.tables import conform
@@ -35,7 +37,7 @@ def import_purchases(
         oversized = checked.where(F.col("verdict") == purchases.TOO_LARGE)
         intake.record(checked, rejections, oversized.withColumn("row_no", F.lit(forms.WHOLE_FILE)))
 
-        orders = purchases.number_purchases(checked, run.read("document_heads"))
+        orders = purchases.number_purchases(checked, register_for(run, checked, "po_date"))
         heads = purchases.purchase_order_heads(orders, run.read("fx_rates"), run_time)
         details = purchases.purchase_order_details(orders, lines)
         add_documents(run, purchase_order=Document(heads, details))
@@ -48,28 +50,36 @@ def import_transfers(
     run_time: datetime,
     dispatch: bool = False,
     *,
+    approve: bool = False,
     retry: bool = False,
 ) -> Receipt:
-    """Turn transfer forms into numbered transfers; with ``dispatch``, send the goods off too."""
+    """Turn transfer forms into numbered transfers; with ``dispatch``, send the goods off too.
+
+    ``approve`` dispatches them and then takes the goods out of stock, in a run of its own. If the
+    job stops between the two, the next run approves what is open.
+    """
     with books.begin() as run:
         intake = Intake(run, sheets, forms.TRANSFER, retry)
         checked, lines, rejections = checking.judge_transfers(intake.sheets, run)
         intake.record(checked, rejections)
 
-        register = run.read("document_heads")
+        register = register_for(run, checked, local_time(run_time).cast("date"))
         counted = transfers.count_accepted_lines(checked, lines)
         last_line_id = highest_id(run.read("transfer_lines"), "line_id")
         made = transfers.transfer_documents(checked, counted, register, last_line_id, run_time)
         run.append("transfer_lines", conform(made.details, "transfer_lines"))
         heads = made.heads.withColumn("branch_id", F.col("origin_branch_id"))
         documents = {"transfer": Document(heads.drop("turn"), made.details.drop("turn"))}
-        if dispatch:
+        if dispatch or approve:
             last_detail_id = reserve_detail_ids(run, counted.count())
             documents["goods_delivery"] = transfers.transfer_goods_deliveries(
-                made, counted, run.read("cost_layers"), register, last_detail_id
+                made, counted, stockroom.layers_for(run, counted), register, last_detail_id
             )
         add_documents(run, **documents)
-        return run.publish()
+        receipt = run.publish()
+    if approve:
+        approve_transfers(books)
+    return receipt
 
 
 def import_products(

@@ -10,7 +10,8 @@ from tillbook.functions.times import within_days
 from tillbook.operators import fetches, orders
 from tillbook.operators.ordering import running_total
 from tillbook.operators.orders import LANDING_KEY
-from tillbook.plans.staging import append_staging, last_line_id, staged_lines, staged_orders
+from tillbook.plans import order_index
+from tillbook.plans.staging import append_lines, last_line_id, staged_lines
 from tillbook.sources.books import Books, Receipt, Run
 from tillbook.sources.scratch import materialize
 
@@ -25,16 +26,19 @@ def load_orders(responses: DataFrame, books: Books, days: Sequence[date] | None
     told apart by their id, so a load can be repeated, or can complete a half-loaded day.
     """
     with books.begin() as run:
-        first_day = last_day = None
-        if days is not None:
-            responses = responses.where(within_days(F.col("request_day"), None, None, days))
-            first_day, last_day = min(days, default=None), max(days, default=None)
-        staged = staged_lines(run, first_day, last_day)
-        run.note(LOADED_DAYS, fetches.guard_loaded_days(responses, staged))
+        responses = of_days(responses, days)
+        requested = fetches.requested_days(responses)
+        staged = staged_lines(run, days=requested)
+        run.note(LOADED_DAYS, fetches.guard_loaded_days(requested, staged))
         stage_orders(run, responses)
         return run.publish()
 
 
+def of_days(responses: DataFrame, days: Sequence[date] | None) -> DataFrame:
+    """The responses to the requests for some days, or all of them."""
+    return responses.where(within_days(F.col("request_day"), None, None, days))
+
+
 def stage_orders(run: Run, responses: DataFrame) -> None:
     """Add the new orders' lines to a run, with where each came from, and quarantine the bad.
 
@@ -43,14 +47,28 @@ def stage_orders(run: Run, responses: DataFrame) -> None:
     """
     landed = materialize(orders.scan_order_pages(responses))
     quarantine_flawed(run, landed)
+    staged = order_index.entries_for(run, orders.valid_versions(landed))
+    order_index.add_entries(run, *stage_versions(run, landed, orders.new_orders(landed, staged)))
+
 
-    new = running_total(orders.new_orders(landed, staged_orders(run)), LANDING_KEY, "n_lines", "id")
-    new = new.withColumn("id", F.col("id") + last_line_id(run))
-    lines = orders.flatten_order_lines(landed.join(new.select(*LANDING_KEY, "id"), [*LANDING_KEY]))
-    line_id = F.col("id") - F.col("n_lines") + F.col("line_no")
-    append_staging(run, lines.withColumn("id", line_id), new)
+def stage_versions(run: Run, landed: DataFrame, versions: DataFrame) -> tuple[DataFrame, int]:
+    """Add the lines of some landed orders under new ids. Returns these orders and their number."""
+    before = last_line_id(run)
+    versions = running_total(versions, LANDING_KEY, "n_lines", "lines_through")
+    count, n_lines = versions.agg(F.count("*"), F.zeroifnull(F.sum("n_lines"))).first()
+    chosen = landed.join(versions.select(*LANDING_KEY, "lines_through"), list(LANDING_KEY))
+    line_id = F.col("lines_through") - F.col("n_lines") + F.col("line_no") + before
+    lines = orders.flatten_order_lines(chosen).withColumn("id", line_id)
+    append_lines(run, lines, versions, before + n_lines)
+    return versions, count
 
 
 def quarantine_flawed(run: Run, landed: DataFrame) -> None:
     """Add the invalid orders and unreadable pages to a run, unless an earlier run had them."""
-    run.append(QUARANTINE, run.unseen(orders.quarantine_orders(landed), QUARANTINE, LANDING_KEY))
+    flawed = orders.quarantine_orders(landed)
+    if run.has(QUARANTINE):
+        # Ids rise as responses arrive, so Parquet skips what was quarantined before these.
+        first, last = flawed.agg(F.min("response_id"), F.max("response_id")).first()
+        known = run.read(QUARANTINE).where(F.col("response_id").between(first, last))
+        flawed = flawed.join(known, list(LANDING_KEY), "left_anti")
+    run.append(QUARANTINE, flawed)

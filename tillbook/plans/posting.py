@@ -17,10 +17,18 @@ from tillbook.operators.ordering import number_rows
 from tillbook.operators.sales import SALES_COLUMNS, SALES_KEY, STORE_DAY
 from tillbook.operators.sales_documents import Draft
 from tillbook.operators.stores import store_accounts
-from tillbook.plans.filing import add_documents, reserve_detail_ids
+from tillbook.plans import stockroom
+from tillbook.plans.filing import add_documents, register_for, reserve_detail_ids
 from tillbook.plans.ingest import load_orders
-from tillbook.plans.staging import FLAGS, WAITING_DAYS, append_flags, staged_lines, unflagged_lines
+from tillbook.plans.staging import (
+    FLAGS,
+    WAITING_DAYS,
+    all_waiting_days,
+    append_flags,
+    unflagged_lines,
+)
 from tillbook.sources.books import Books, Receipt, Run
+from tillbook.sources.partitioned import distinct_values
 from tillbook.sources.scratch import materialize
 
 SHORTAGES = "shortages"
@@ -94,10 +102,9 @@ def place_orders(run: Run, lines: DataFrame, rules: PostingRules) -> Draft | Non
     there is nothing to post, except on the first run, which creates the tables either way.
     """
     products, stores = run.read("products"), store_accounts(run.read("master_records"), rules.chain)
-    unmatched = sales.unmatched_lines(lines, stores, products)
-    run.append(UNMATCHED, run.unseen(unmatched, UNMATCHED, ["id"]))
+    _log_unmatched(run, sales.unmatched_lines(lines, stores, products), lines)
     sold = number_sales(run, sales.daily_sales(lines, stores, products))
-    if run.has(FLAGS) and sold.isEmpty():
+    if run.has(SHORTAGES) and sold.isEmpty():
         return None
 
     draft = draft_chains(run, sold, stores, rules)
@@ -106,7 +113,7 @@ def place_orders(run: Run, lines: DataFrame, rules: PostingRules) -> Draft | Non
     delivered = Document(advance_status(to_deliver.heads, APPROVED, DELIVERED), to_deliver.details)
     add_documents(run, sales_order=sales_documents.sales_orders(draft), delivery_order=delivered)
     run.append("customer_expenses", sales_documents.customer_expenses(draft.chains, rules))
-    balances = stock.stock_on_hand(stock.movements_of(run.read("stock_ledger"), sold))
+    balances = stock.stock_on_hand(stockroom.movements_for(run, sold))
     short = stock.stock_shortages(draft.lines, balances)
     run.append(SHORTAGES, short.select(*sold.columns, "on_hand", "so_number"))
     return draft
@@ -114,7 +121,8 @@ def place_orders(run: Run, lines: DataFrame, rules: PostingRules) -> Draft | Non
 
 def deliver_and_invoice(run: Run, draft: Draft) -> None:
     """The second half of posting: the goods deliveries, closed by their invoices, and the links."""
-    heads, details = sales_documents.sales_goods_deliveries(draft, run.read("cost_layers"))
+    layers = stockroom.layers_for(run, draft.chains)
+    heads, details = sales_documents.sales_goods_deliveries(draft, layers)
     billed = Document(
         advance_status(heads, APPROVED, CLOSED), advance_status(details, OPEN, CLOSED)
     )
@@ -133,7 +141,8 @@ def draft_chains(run: Run, sold: DataFrame, stores: DataFrame, rules: PostingRul
     """Total the store-days of ``number_sales``, and give them their document numbers."""
     first_id = F.min("detail_id").alias("first_detail_id")
     totals = sales.store_day_totals(sold, rules.vat_pct, first_id)
-    chains = materialize(sales_documents.number_chains(totals, stores, run.read("document_heads")))
+    register = register_for(run, sold, "sales_date")
+    chains = materialize(sales_documents.number_chains(totals, stores, register))
     return Draft(chains, sales_documents.chain_lines(sold, chains), rules)
 
 
@@ -180,16 +189,24 @@ def posting_summary(posted: Books | Receipt) -> DataFrame:
     )
 
 
+def _log_unmatched(run: Run, unmatched: DataFrame, lines: DataFrame) -> None:
+    """Log each line once. Ids rise as lines are staged, so Parquet skips the log of older ones."""
+    if run.has(UNMATCHED):
+        first, last = lines.agg(F.min("id"), F.max("id")).first()
+        logged = run.read(UNMATCHED).where(F.col("id").between(first, last))
+        unmatched = unmatched.join(logged, "id", "left_anti")
+    run.append(UNMATCHED, unmatched)
+
+
 def _days_to_read(
     run: Run, rules: PostingRules, first_day: date | None, last_day: date | None
 ) -> tuple[list[date] | None, DataFrame]:
     """The days of the range to read, or None for all, and the waiting store-days of other days."""
     in_range = within_days(F.col("sales_date"), first_day, last_day)
     if not run.has(WAITING_DAYS):
-        waiting = staging.store_days(sales.filter_waiting_lines(staged_lines(run)), is_new=True)
-        return None, waiting.where(~in_range)
+        return None, all_waiting_days(run).where(~in_range)
     waiting = run.read(WAITING_DAYS)
     stores = store_accounts(run.read("master_records"), rules.chain).select("store_key", "postable")
     due = lookup(waiting.where(in_range), stores, "store_key").where("is_new or postable")
-    days = due.agg(F.collect_set("sales_date")).first()[0]
+    days = distinct_values(due, "sales_date")
     return days, waiting.where(~within_days(F.col("sales_date"), None, None, days)).distinct()

@@ -26,19 +26,19 @@ def report_stock_valuation(source: TableSource, chain_name: str, folder: str) ->
         *map(source.read, ("stock_ledger", "products", "master_records")), chain_name
     )
     order = ["display_name", "branch_name", "location_name"]
-    return _export(rows, folder, "stock_valuation", order)
+    return export_sorted(rows, folder, "stock_valuation", order)
 
 
 def report_month_end_stock(source: TableSource, folder: str) -> Report:
     """Export each month's opening balance, receipts, issues and closing balance."""
     rows = stock.monthly_stock(source.read("stock_ledger"))
-    return _export(rows, folder, "month_end_stock", [*stock.STOCK_KEY, "month_start"])
+    return export_sorted(rows, folder, "month_end_stock", [*stock.STOCK_KEY, "month_start"])
 
 
 def report_pending_transfers(source: TableSource, chain_name: str, folder: str) -> Report:
     """Export the transfer lines that stores have yet to dispatch, by store and date."""
     rows = pending_transfer_lines(source, chain_name)
-    return _export(rows, folder, "pending_transfers", ["origin_name", "doc_date", "line_id"])
+    return export_sorted(rows, folder, "pending_transfers", ["origin_name", "doc_date", "line_id"])
 
 
 def pending_transfer_lines(source: TableSource, chain_name: str) -> DataFrame:
@@ -98,7 +98,7 @@ def report_group_suggestions(source: TableSource, folder: str) -> Report:
     return Report(rows, export_report(accuracy, folder, "suggestion_accuracy"))
 
 
-def _export(rows: DataFrame, folder: str, name: str, sort_by: Sequence[str]) -> Report:
+def export_sorted(rows: DataFrame, folder: str, name: str, sort_by: Sequence[str]) -> Report:
     """A distributed sort reads its input twice, so costly rows are computed once beforehand."""
     rows = materialize(rows)
     return Report(rows, export_report(rows, folder, name, sort_by))

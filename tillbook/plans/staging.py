@@ -1,10 +1,10 @@
 """The working staging table: the opening lines, those loaded since, and what is known about them.
 
-Three narrow tables and a counter keep a night's work down to a night's data:
+Lines are stored by order day. Narrow tables keep a night's work down to a night's data:
 
 - ``posted_lines`` holds the ids that posting has dealt with, so 43 columns are not rewritten to set
   one. ``read_staging`` applies them.
-- ``staged_orders`` holds each order id once, for a load to tell which orders are new.
+- ``staged_orders`` tells a load which orders are new; see ``order_index``.
 - ``waiting_days`` holds the store-days that may have lines to post. ``is_new`` marks those that no
   posting has looked at since they got lines.
 
@@ -13,47 +13,54 @@ The first job that needs one of them builds it from the whole table, and loads k
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import within_days
-from tillbook.operators import staging
+from tillbook.operators import sales, staging
+from tillbook.plans import order_index
+from tillbook.plans.ids import last_id, note_last_id
 from tillbook.session import in_background
 from tillbook.sources.books import Books, Run
+from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables, conform
 
 FLAGS = "posted_lines"
-STAGED_ORDERS = "staged_orders"
 WAITING_DAYS = "waiting_days"
 
 _DAY = "order_day"
-_LAST_ID = "order_line_id"
+STAGING = PartitionedTable("order_lines", _DAY, partial(F.to_date, "order_date"))
+_FLAGS = PartitionedTable(FLAGS, "sales_date")
 # Where a loaded line came from. The stored table has these beside the declared columns.
 _ORIGIN = {"response_id": "bigint", "order_no": "int", "line_no": "int"}
 
 
 def read_staging(
-    books: Books | Run, first_day: date | None = None, last_day: date | None = None
+    books: Books | Run,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    days: Collection[date] | None = None,
 ) -> DataFrame:
-    """The staged lines with their current ``is_sync``, of all order days or a range of them."""
-    lines = staged_lines(books, first_day, last_day)
-    if not books.has(FLAGS):
+    """The ``staged_lines`` with their current ``is_sync``."""
+    run = books.begin() if isinstance(books, Books) else books
+    lines = staged_lines(run, first_day, last_day, days)
+    if not run.has(FLAGS):
         return lines
-    flags = books.read(FLAGS).where(within_days(F.col("sales_date"), first_day, last_day))
-    return staging.mark_synced(lines, flags)
+    return staging.mark_synced(lines, posted_lines(run, first_day, last_day, days))
 
 
 def staged_lines(
-    books: Books | Run,
+    run: Run,
     first_day: date | None = None,
     last_day: date | None = None,
     days: Collection[date] | None = None,
 ) -> DataFrame:
     """The lines as they were loaded, of a range of order days or only some ``days`` in it."""
-    lines = books.read("order_lines")
+    lines = STAGING.read(run, days)
     if _DAY in lines.columns:
         # This prunes folders. Opening lines that are not stored by day have a null here.
         lines = lines.where(F.isnull(_DAY) | within_days(F.col(_DAY), first_day, last_day, days))
@@ -61,48 +68,65 @@ def staged_lines(
     return lines.drop(_DAY, *_ORIGIN)
 
 
+def posted_lines(
+    run: Run,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    days: Collection[date] | None = None,
+) -> DataFrame:
+    """The ``id`` of the ``staged_lines`` that a posting has flagged."""
+    flags = _FLAGS.read(run, days)
+    return flags.where(within_days(F.col("sales_date"), first_day, last_day, days)).select("id")
+
+
 def unflagged_lines(
-    run: Run, first_day: date | None, last_day: date | None, days: Collection[date] | None
+    run: Run,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    days: Collection[date] | None = None,
 ) -> DataFrame:
     """The ``staged_lines`` that wait or are held."""
     lines = staging.unflagged(staged_lines(run, first_day, last_day, days))
     if not run.has(FLAGS):
         return lines
-    flags = run.read(FLAGS).where(within_days(F.col("sales_date"), first_day, last_day, days))
-    return lines.join(flags, "id", "left_anti")
+    return lines.join(posted_lines(run, first_day, last_day, days), "id", "left_anti")
+
+
+def all_waiting_days(run: Run) -> DataFrame:
+    """The rows of ``waiting_days`` as the whole staging table gives them."""
+    return staging.store_days(sales.filter_waiting_lines(staged_lines(run)), is_new=True)
 
 
 def append_flags(run: Run, flags: DataFrame) -> None:
-    """Note lines, by ``id`` and ``sales_date``, as posted, in few files per day."""
-    run.append(FLAGS, flags.hint("rebalance", "sales_date"), partition_by=["sales_date"])
+    """Note lines, by ``id`` and ``sales_date``, as posted."""
+    _FLAGS.append(run, flags)
 
 
-def staged_orders(run: Run) -> DataFrame:
-    """The ``order_id`` of all that is staged."""
-    return run.read(STAGED_ORDERS if run.has(STAGED_ORDERS) else "order_lines").select("order_id")
+def append_staging(run: Run, lines: DataFrame) -> None:
+    """Add lines that have ids of their own to the staging table, and enter their orders."""
+    count, highest = lines.agg(F.count("*"), F.max("id")).first()
+    append_lines(run, lines, lines, max(last_line_id(run), highest or 0))
+    order_index.add_entries(run, lines, count)
 
 
-def last_line_id(run: Run) -> int:
-    """The highest id in the staging table, 0 if it is empty."""
-    return run.counter(_LAST_ID, "order_lines", "id")
+def append_lines(run: Run, lines: DataFrame, orders: DataFrame, highest_id: int) -> None:
+    """Add the lines of ``orders``, of which only ``order_date`` and ``outlet_name`` are read."""
+    STAGING.append(run, conform(lines, "order_lines", _ORIGIN))
+    if run.has(WAITING_DAYS):
+        run.append(WAITING_DAYS, staging.store_days(orders, is_new=True))
+    note_last_id(run, STAGING.name, highest_id)
 
 
-def append_staging(run: Run, lines: DataFrame, orders: DataFrame | None = None) -> None:
-    """Add lines to the staging table, in few files per order day.
+def last_line_id(run: Run) -> int:
+    """The highest id that the staging table has ever had, 0 if none."""
+    return last_id(run, STAGING.name, "id")
 
-    Lines that are costly to compute should come with their ``orders``: the ``order_id``,
-    ``order_date``, ``outlet_name`` and highest line ``id`` of each.
-    """
-    dated = conform(lines, "order_lines", _ORIGIN).withColumn(_DAY, F.to_date("order_date"))
-    run.append("order_lines", dated.hint("rebalance", _DAY), partition_by=[_DAY])
 
-    orders = lines if orders is None else orders
-    ids = orders.select("order_id")
-    ids = ids if run.has(STAGED_ORDERS) else ids.union(staged_orders(run))
-    run.append(STAGED_ORDERS, ids.distinct())
-    if run.has(WAITING_DAYS):
-        run.append(WAITING_DAYS, staging.store_days(orders, is_new=True))
-    run.set_counter(_LAST_ID, max(last_line_id(run), orders.agg(F.max("id")).first()[0] or 0))
+def lay_out_staging(run: Run) -> None:
+    """Store the opening lines by day, and list the days that wait, unless that has been done."""
+    STAGING.lay_out(run)
+    if not run.has(WAITING_DAYS):
+        run.append(WAITING_DAYS, all_waiting_days(run))
 
 
 def remove_restaged_lines(lines: DataFrame, target: Tables) -> DataFrame:

@@ -12,7 +12,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A posting run generates several hundred classes, and a stream repeats them every batch.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Listing a few hundred day or request folders is quicker than starting a task for each.
+    # Listing a few hundred day or warehouse folders is quicker than starting a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # Beyond that, a task lists many of them.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",

@@ -1,25 +1,21 @@
-"""The target of the jobs: tables that a run extends all together or not at all.
+"""The target of the jobs: tables that a run changes all together or not at all.
 
-Each run writes plain Parquet into new folders, ``<table>/run=<id>``, and then puts a small
-manifest in place. Readers follow the latest manifest, so a stopped run is invisible, and of two
-runs that start from the same state only one can publish. Nothing is ever overwritten.
+Each run writes plain files into new folders, ``<table>/run=<id>``, and then puts a small manifest
+in place, which names the live folders of each table and the last batch of each stream. Readers
+follow the latest manifest, so a stopped run is invisible, and of two runs that start from the same
+state only one can publish. Nothing is ever overwritten.
 """
 
 import json
 from bisect import bisect
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import Future, wait
 from contextlib import ExitStack
-from copy import deepcopy
 from dataclasses import dataclass
-from datetime import date
-from functools import partial, reduce
-from itertools import takewhile
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.session import in_background
 from tillbook.sources.files import SharedPath
@@ -27,10 +23,8 @@ from tillbook.sources.schemas import SCHEMAS, ddl
 from tillbook.sources.scratch import scratch_scope
 from tillbook.sources.tables import TableSource
 
-# Upserts are merged on reading. This many are folded into one, which keeps reading cheap.
-_FOLD_UPSERTS_AT = 16
-# A run's folder of this size is worth a scan task of its own, and is merged only on request.
-_LARGE_FOLDER_BYTES = 128 << 20
+# Among the folders of an input table, this stands for its rows from before the books were opened.
+OPENING = "opening"
 
 
 class ConcurrentRunError(RuntimeError):
@@ -57,47 +51,20 @@ class Books:
         """The table as it stands now."""
         return self.begin().read(table)
 
-    def compact(self, *tables: str) -> "Receipt":
-        """Rewrite what many small runs, as of a stream, appended to the tables as one run."""
-        run = self.begin()
-        for table in tables:
-            run.compact(table)
-        return run.publish()
-
-    def compact_recent(self) -> "Receipt":
-        """Merge the small folders that each table has got since its last large one."""
-        run = self.begin()
-        run.compact_recent()
-        return run.publish()
+    def path(self, table: str, folder: str) -> str:
+        """Where a folder of a table is stored."""
+        return f"{self.folder}/{table}/run={folder}"
 
 
 @dataclass(frozen=True)
 class _Part:
-    """The rows that one run adds to one table."""
+    """What one write adds to one table. ``written`` gives its folders when it is done."""
 
     table: str
-    name: str
-    rows: DataFrame
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    file_format: str = "parquet"
-    is_note: bool = False
-    supersedes: Collection[str] = ()
-    days: Sequence[str] | None = None
-
-    @property
-    def schema(self) -> str:
-        return ddl(dict(self.rows.dtypes))
-
-    def write(self, books: Books) -> None:
-        writer = self.rows.write.format(self.file_format).partitionBy(*self.partition_by)
-        if self.file_format == "text":
-            # The lines of a folder are one document, whatever the session's limit on file sizes.
-            writer = writer.option("maxRecordsPerFile", 0)
-        writer.save(f"{books.folder}/{self.table}/run={self.name}")
-
-    def read(self, books: Books) -> DataFrame:
-        return _scan(books, self.table, self.schema, self.file_format, [self.name]).drop("run")
+    columns: Mapping[str, str]
+    file_format: str
+    written: Future[list[str]]
+    replacing: Collection[str]
 
 
 @dataclass(frozen=True)
@@ -114,9 +81,13 @@ class Receipt:
         return list(dict.fromkeys(part.table for part in self._parts))
 
     def read(self, table: str) -> DataFrame:
-        """Only this run's rows of the table, from storage."""
-        parts = [part.read(self._books) for part in self._parts if part.table == table]
-        return _union(parts, table)
+        """Only this run's rows of the table, from storage; none if it left the table alone."""
+        pieces = [
+            _scan(self._books, table, part.columns, part.file_format, part.written.result())
+            for part in self._parts
+            if part.table == table
+        ]
+        return _union(pieces) if pieces else self._books.begin().read(table, [])
 
 
 class Run:
@@ -128,69 +99,66 @@ class Run:
     """
 
     def __init__(self, books: Books):
-        self._books = books
+        self.spark, self._books = books.spark, books
         self._manifests = SharedPath(books.spark, f"{books.folder}/_published")
         latest = self._latest_number()
-        self._state = {"tables": {}, "batches": {}, "counters": {}}
-        if latest:
-            self._state.update(json.loads(self._manifest(latest).read_text()))
+        state = json.loads(self._manifest(latest).read_text()) if latest else {}
+        self._tables, self._batches = state.get("tables", {}), state.get("batches", {})
         self.number = latest + 1
         self._parts: list[_Part] = []
-        self._writes: list[Future] = []
+        self._notes: set[str] = set()
         self._cleanup = ExitStack()
 
     def __enter__(self) -> "Run":
-        self._cleanup.enter_context(scratch_scope(self._books.spark))
-        self._cleanup.callback(wait, self._writes)
+        self._cleanup.enter_context(scratch_scope(self.spark))
         return self
 
     def __exit__(self, *failure: object) -> None:
+        wait(part.written for part in self._parts)
         self._cleanup.close()
 
     def has(self, table: str) -> bool:
         """Whether there was such a table when the run began."""
-        return table in self._state["tables"] or self._has_opening(table)
+        return table in self._tables or self._has_opening(table)
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it stood when the run began."""
-        entry = self._state["tables"].get(table, {})
-        pieces = [self._books.opening.read(table)] if self._has_opening(table) else []
-        if entry.get("appends"):
-            pieces.append(self._stored(table, "appends").drop("run"))
-        if "days" in entry:
-            pieces.append(self.read_days(table, entry["days"]))
-        if entry.get("upserts"):
-            replaced = self._stored(table, "upserts")
-            pieces = [_without(piece, replaced, entry["key"]) for piece in pieces]
-            pieces.append(self._upserted(table))
-        return _union(pieces, table)
-
-    def read_days(self, table: str, days: Iterable[date | str]) -> DataFrame:
-        """Some days of a table that is kept by ``replace_days``. No other folder is even listed."""
-        entry = self._state["tables"][table]
-        folders = [entry["days"][day] for day in map(str, days) if day in entry["days"]]
-        rows = _scan(self._books, table, entry["schema"], entry["format"], folders)
-        return rows.select(*StructType.fromDDL(entry["schema"]).names)
-
-    def counter(self, name: str, table: str, column: str) -> int:
-        """The last id handed out under ``name``. Until one is set, the highest in the table."""
-        counters = self._state["counters"]
-        if name not in counters:
-            highest = self.read(table).agg(F.max(column)).first()[0] if self.has(table) else None
-            counters[name] = highest or 0
-        return counters[name]
-
-    def set_counter(self, name: str, last_id: int) -> None:
-        """Note the last id that this run hands out, to be published with its tables."""
-        self._state["counters"][name] = last_id
+    def folders(self, table: str) -> list[str]:
+        """The table's live folders, oldest first: ``<id>``, or ``<id>/<column>=<value>``."""
+        if table in self._tables:
+            return self._tables[table]["folders"]
+        return [OPENING] if table in SCHEMAS else []
+
+    def formats(self) -> dict[str, str]:
+        """The file format of each published table."""
+        return {table: entry["format"] for table, entry in self._tables.items()}
+
+    def read(self, table: str, folders: Collection[str] | None = None) -> DataFrame:
+        """The table as it stood when the run began, or only some of its ``folders``.
+
+        Columns whose names start with an underscore only serve to name folders, and are left out.
+        """
+        if not self.has(table):
+            raise KeyError(f"no table {table!r} has been written")
+        folders, pieces = self.folders(table) if folders is None else folders, []
+        if self._has_opening(table):
+            opening = self._books.opening.read(table)
+            pieces.append(opening if OPENING in folders else opening.limit(0))
+        if entry := self._tables.get(table):
+            # Spark cannot scan folders with and without partitions in one go.
+            whole = [name for name in folders if "/" not in name and name != OPENING]
+            partitions = [name for name in folders if "/" in name]
+            for alike in [names for names in (whole, partitions) if names] or [[]]:
+                pieces.append(_scan(self._books, table, entry["columns"], entry["format"], alike))
+        return _union(pieces)
 
     def unseen(self, rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not in the table yet."""
-        return _without(rows, self.read(table), key) if self.has(table) else rows
+        if not self.has(table):
+            return rows
+        return rows.join(self.read(table).select(*key), list(key), "left_anti").select(rows.columns)
 
     def last_batch(self, stream: str) -> int:
         """The id of the last batch that the stream published, -1 before the first."""
-        return self._state["batches"].get(stream, -1)
+        return self._batches.get(stream, -1)
 
     def append(
         self,
@@ -198,59 +166,51 @@ class Run:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
-    ) -> None:
-        """Add rows to a table."""
-        self._add(table, rows, partition_by=partition_by, file_format=file_format)
+        *,
+        options: Mapping[str, object] | None = None,
+        replacing: Collection[str] = (),
+    ) -> str:
+        """Add rows to a table, ``replacing`` any of its folders, and return the new folder's id."""
+        name = f"{self.number:010d}-{uuid4().hex}"
+
+        def write(path: str) -> list[str]:
+            writer = rows.write.format(file_format).options(**(options or {}))
+            writer.partitionBy(*partition_by).save(path)
+            if not partition_by:
+                return [name]
+            return [f"{name}/{child}" for child in SharedPath(self.spark, path).subfolders()]
+
+        written = in_background(self.spark, write, self._books.path(table, name))
+        self._parts.append(_Part(table, dict(rows.dtypes), file_format, written, set(replacing)))
+        return name
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to several tables."""
         for table, rows in tables.items():
             self.append(table, rows)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add rows that replace those with the same key, which is unique and never null."""
-        earlier = self._folders(table, "upserts")
-        folded = earlier if len(earlier) >= _FOLD_UPSERTS_AT else []
-        if folded:
-            rows = rows.unionByName(_without(self._upserted(table), rows, key))
-        self._add(table, rows, key=key, supersedes=folded)
-
-    def replace_days(self, table: str, rows: DataFrame, column: str, days: Iterable[date]) -> None:
-        """Add rows in place of all those of ``days``, which are the values of their ``column``."""
-        rows = rows.hint("rebalance", column)
-        self._add(table, rows, partition_by=[column], days=list(map(str, days)))
-
-    def compact(self, table: str) -> None:
-        """Add all rows appended so far again, in well-sized files, in place of their folders."""
-        self._merge(table, self._state["tables"][table]["appends"])
-
-    def compact_recent(self) -> None:
-        """``compact`` every table, but only back to its last large folder, which is not read."""
-        for table, entry in self._state["tables"].items():
-            small = takewhile(partial(self._is_small, table), reversed(entry["appends"]))
-            self._merge(table, list(small))
-
     def note(self, table: str, rows: DataFrame, replace: bool = False) -> None:
         """Add a report on the run. The receipt always has it, but it is no reason to publish."""
-        replaced = self._folders(table, "appends") if replace else []
-        self._add(table, rows, is_note=True, supersedes=replaced)
+        self._notes.add(table)
+        self.append(table, rows, replacing=self.folders(table) if replace else ())
 
     def finish_writing(self) -> None:
         """Wait for all writes, and raise if one has failed. Readers see nothing yet."""
-        wait(self._writes)
-        for write in self._writes:
-            write.result()
+        wait(part.written for part in self._parts)
+        for part in self._parts:
+            part.written.result()
 
     def publish(self, batches: Mapping[str, int] | None = None) -> Receipt:
-        """Make all that was added visible at once, unless all of it is empty.
+        """Make all that was added visible at once, unless it changes nothing.
 
         ``batches`` names the stream batches that the run covers; see ``last_batch``.
         """
         self.finish_writing()
         has_news = bool(batches) or any(self._is_news(part) for part in self._parts)
         if has_news:
+            state = {"tables": self._next_tables(), "batches": {**self._batches, **(batches or {})}}
             draft = self._manifests / f"{uuid4().hex}.draft"
-            draft.write_text(json.dumps(self._next_state(batches or {})))
+            draft.write_text(json.dumps(state))
             if not draft.claim(self._manifest(self.number)):
                 raise ConcurrentRunError(f"{self._books.folder} changed while this run was working")
         return Receipt(has_news, self._books, tuple(self._parts))
@@ -259,87 +219,46 @@ class Run:
         return self._manifests / f"{number:010d}.json"
 
     def _latest_number(self) -> int:
-        """Found by doubling and bisecting, so that the manifests are never listed."""
+        """Found by doubling and bisecting, as a stream leaves too many manifests to list."""
         beyond = 1
         while self._manifest(beyond).exists():
             beyond *= 2
         numbers = range(beyond // 2 + 1, beyond)
         return beyond // 2 + bisect(numbers, False, key=lambda n: not self._manifest(n).exists())
 
-    def _add(self, table: str, rows: DataFrame, **options) -> None:
-        part = _Part(table, f"{self.number:010d}-{uuid4().hex}", rows, **options)
-        self._parts.append(part)
-        self._writes.append(in_background(self._books.spark, part.write, self._books))
-
-    def _merge(self, table: str, folders: list[str]) -> None:
-        entry = self._state["tables"][table]
-        # A file of text is one document, whose lines a shuffle would part or reorder.
-        if len(folders) > 1 and entry["format"] != "text":
-            rows = _scan(self._books, table, entry["schema"], entry["format"], folders).drop("run")
-            layout = {"partition_by": entry["partition_by"], "file_format": entry["format"]}
-            rows = rows.hint("rebalance", *entry["partition_by"])
-            self._add(table, rows, supersedes=set(folders), **layout)
-
-    def _folders(self, table: str, kind: str) -> list[str]:
-        return self._state["tables"].get(table, {}).get(kind, [])
-
-    def _is_small(self, table: str, name: str) -> bool:
-        folder = SharedPath(self._books.spark, f"{self._books.folder}/{table}/run={name}")
-        return folder.size() < _LARGE_FOLDER_BYTES
-
     def _has_opening(self, table: str) -> bool:
         return self._books.opening is not None and table in SCHEMAS
 
     def _is_news(self, part: _Part) -> bool:
         if not self.has(part.table):
             return True
-        return not part.is_note and not part.read(self._books).isEmpty()
-
-    def _stored(self, table: str, kind: str) -> DataFrame:
-        entry = self._state["tables"][table]
-        return _scan(self._books, table, entry["schema"], entry["format"], entry[kind])
-
-    def _upserted(self, table: str) -> DataFrame:
-        entry = self._state["tables"][table]
-        versions = self._stored(table, "upserts")
-        if len(entry["upserts"]) > 1:
-            newest_first = Window.partitionBy(*entry["key"]).orderBy(F.desc("run"))
-            ranked = versions.withColumn("_age", F.row_number().over(newest_first))
-            versions = ranked.where(F.col("_age") == 1)
-        return versions.drop("run", "_age")
-
-    def _next_state(self, batches: Mapping[str, int]) -> dict:
-        tables = deepcopy(self._state["tables"])
+        if part.table in self._notes:
+            return False
+        rows = _scan(self._books, part.table, part.columns, part.file_format, part.written.result())
+        return bool(part.replacing) or not rows.isEmpty()
+
+    def _next_tables(self) -> dict:
+        tables = dict(self._tables)
         for part in self._parts:
-            entry = tables.setdefault(part.table, {"appends": [], "upserts": []})
-            entry.update(schema=part.schema, format=part.file_format)
-            if part.days is not None:
-                folders = {day: f"{part.name}/{part.partition_by[0]}={day}" for day in part.days}
-                entry["days"] = entry.get("days", {}) | folders
-                continue
-            entry.update({"key": part.key} if part.key else {"partition_by": part.partition_by})
-            kind = "upserts" if part.key else "appends"
-            kept = [name for name in entry[kind] if name not in part.supersedes]
-            entry[kind] = [*kept, part.name]
-        batches = {**self._state["batches"], **batches}
-        return {"tables": tables, "batches": batches, "counters": self._state["counters"]}
-
-
-def _scan(books: Books, table: str, schema: str, file_format: str, parts: list[str]) -> DataFrame:
-    root = f"{books.folder}/{table}"
-    reader = books.spark.read.format(file_format).schema(f"{schema}, run string")
-    if not parts:
-        return reader.load([])
-    rows = reader.option("basePath", root).load([f"{root}/run={part}" for part in parts])
-    # Without files Spark takes partition columns for stored ones, of which text may have only one.
-    return rows.limit(0) if file_format == "text" and not len(rows._jdf.inputFiles()) else rows
-
-
-def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.join(others.select(*key), list(key), "left_anti").select(*rows.columns)
-
-
-def _union(pieces: list[DataFrame], table: str) -> DataFrame:
-    if not pieces:
-        raise KeyError(f"no table {table!r} has been written")
+            before = tables.get(part.table, {}).get("folders", self.folders(part.table))
+            kept = [folder for folder in before if folder not in part.replacing]
+            tables[part.table] = {
+                "columns": part.columns,
+                "format": part.file_format,
+                "folders": kept + part.written.result(),
+            }
+        return tables
+
+
+def _scan(
+    books: Books, table: str, columns: Mapping[str, str], file_format: str, folders: Sequence[str]
+) -> DataFrame:
+    reader = books.spark.read.format(file_format).schema(ddl(columns))
+    if folders:
+        reader = reader.option("basePath", f"{books.folder}/{table}")
+    rows = reader.load([books.path(table, folder) for folder in folders])
+    return rows.selectExpr(*(name for name in columns if not name.startswith("_")))
+
+
+def _union(pieces: list[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), pieces)

@@ -34,11 +34,16 @@ class Tables:
 
 def conform(rows: DataFrame, table: str, further: Mapping[str, str] | None = None) -> DataFrame:
     """The rows with the columns of an input table and any ``further`` ones, null if absent."""
+    return with_columns(rows, {**SCHEMAS[table], **(further or {})})
+
+
+def with_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The rows with just these columns and types, null if absent."""
     present = set(rows.columns)
     return rows.selectExpr(
         *(
             f"cast({name if name in present else 'null'} as {data_type}) as {name}"
-            for name, data_type in {**SCHEMAS[table], **(further or {})}.items()
+            for name, data_type in columns.items()
         )
     )
 

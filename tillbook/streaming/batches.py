@@ -6,6 +6,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.plans.upkeep import compact_recent
 from tillbook.sources.books import Books, ConcurrentRunError, Run
 from tillbook.sources.schemas import SCHEMAS, ddl
 from tillbook.sources.scratch import materialize, scratch_scope
@@ -63,7 +64,7 @@ def publish_batches(
         if (batch_id + 1) % _COMPACT_EVERY == 0:
             # If another job publishes first, the folders simply wait for the next turn.
             with suppress(ConcurrentRunError):
-                books.compact_recent()
+                compact_recent(books)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -10,26 +10,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.config import Chain, PostingRules
 from tillbook.functions.money import total
-from tillbook.functions.times import within_days
 from tillbook.operators import orders, sales
 from tillbook.operators.frames import stack
 from tillbook.operators.sales import SALES_COLUMNS, SALES_KEY, SALES_SUMS
 from tillbook.operators.stores import store_accounts
 from tillbook.plans.ingest import stage_orders
 from tillbook.plans.posting import post_lines
-from tillbook.plans.staging import FLAGS
+from tillbook.plans.staging import FLAGS, posted_lines
+from tillbook.plans.upkeep import prepare_lookups
 from tillbook.sources.books import Books, Run
+from tillbook.sources.partitioned import PartitionedTable, distinct_values
 from tillbook.sources.scratch import materialize
 from tillbook.streaming.batches import publish_batches
 
 DAILY_SALES = "daily_sales"
 LATE_LINES = "late_lines"
 
+_DAILY_SALES = PartitionedTable(DAILY_SALES, "sales_date")
+
 
 def stream_ingest_orders(
     responses: DataFrame, books: Books, every: str | None = None
 ) -> StreamingQuery:
-    """Stage each order once as its pages arrive. The first valid version wins, as in a load."""
+    """Stage each order once as its pages arrive. The first valid version wins, as in a load.
+
+    A batch probes the index of staged orders for its own ids, and reads no other history.
+    """
     return publish_batches(orders.order_pages(responses), books, "orders", stage_orders, every)
 
 
@@ -47,13 +53,13 @@ def stream_daily_sales(
         run.append(LATE_LINES, batch.where(is_late))
         timely, stores = batch.where(~is_late), store_accounts(run.read("master_records"), chain)
         sums = materialize(sales.daily_sums(timely, stores, run.read("products")))
-        days = sums.agg(F.collect_set("sales_date")).first()[0]
+        days = distinct_values(sums, "sales_date")
         if run.has(DAILY_SALES):
-            both = stack(sums, run.read_days(DAILY_SALES, days)).groupBy(*SALES_KEY)
+            both = stack(sums, _DAILY_SALES.read(run, days)).groupBy(*SALES_KEY)
             sums = both.agg(*(total(name).alias(name) for name in SALES_SUMS))
         unrounded = (name for name in SALES_SUMS if name != "qty")
         rows = sums.select(*SALES_KEY, *sales.rounded_amounts(), *unrounded)
-        run.replace_days(DAILY_SALES, rows, "sales_date", days)
+        _DAILY_SALES.append(run, rows, replacing=_DAILY_SALES.folders(run, days))
 
     return publish_batches(lines, books, "daily_sales", add_batch, every)
 
@@ -64,14 +70,17 @@ def stream_post_sales(
     """Post lines as they are staged. Late lines of a store-day make a further document chain.
 
     Lines are known by their staging ``id``, so those that a nightly run on the same books has
-    posted already are passed over.
+    posted already are passed over. The books are first laid out for lookups, so that a batch reads
+    the balances and layers of its own stores and the numbers of its own months, and no ledger row.
     """
 
     def add_batch(run: Run, batch: DataFrame) -> None:
         if run.has(FLAGS):
-            days = batch.agg(F.collect_set(F.to_date("order_date"))).first()[0]
-            flags = run.read(FLAGS).where(within_days(F.col("sales_date"), None, None, days))
+            extent = F.collect_set(F.to_date("order_date")), F.min("id"), F.max("id")
+            days, first, last = batch.agg(*extent).first()
+            flags = posted_lines(run, days=days).where(F.col("id").between(first, last))
             batch = batch.join(flags, "id", "left_anti")
         post_lines(run, batch, rules)
 
+    prepare_lookups(books, staging=False)
     return publish_batches(lines.select(*SALES_COLUMNS), books, "posting", add_batch, every)

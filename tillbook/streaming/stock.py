@@ -1,8 +1,10 @@
 """Stock balances, kept current as ledger movements arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.operators.frames import stack
 from tillbook.operators.stock import STOCK_KEY, stock_on_hand
 from tillbook.sources.books import Books, Run
 from tillbook.streaming.batches import publish_batches
@@ -10,6 +12,8 @@ from tillbook.streaming.batches import publish_batches
 BALANCES = "stock_balances"
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# After so many batches the outdated rows are dropped, which keeps reading cheap.
+_FOLD_AT = 16
 
 
 def stream_stock_balances(
@@ -18,7 +22,7 @@ def stream_stock_balances(
     every: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Upsert the balances that each batch changes into ``stock_balances``.
+    """Store the balances that each batch changes, for ``current_balances`` to read.
 
     The running sums are Spark's streaming state, a row per product and warehouse. They never
     expire, so a back-dated movement always counts. Use the RocksDB state store for a large range.
@@ -28,7 +32,10 @@ def stream_stock_balances(
     """
 
     def add_batch(run: Run, changed: DataFrame) -> None:
-        run.upsert(BALANCES, changed, STOCK_KEY)
+        if len(folders := run.folders(BALANCES)) < _FOLD_AT:
+            run.append(BALANCES, changed)
+        else:
+            run.append(BALANCES, _latest(stack(run.read(BALANCES), changed)), replacing=folders)
 
     settings = movements.sparkSession.conf
     usual = settings.get(_PARTITIONS_SETTING)
@@ -37,3 +44,14 @@ def stream_stock_balances(
         return publish_batches(stock_on_hand(movements), books, BALANCES, add_batch, every)
     finally:
         settings.set(_PARTITIONS_SETTING, usual)
+
+
+def current_balances(books: Books) -> DataFrame:
+    """The balance of each product and warehouse as the stream has last stored it."""
+    return _latest(books.read(BALANCES))
+
+
+def _latest(balances: DataFrame) -> DataFrame:
+    figures = F.struct(*balances.drop(*STOCK_KEY).columns)
+    latest = balances.groupBy(*STOCK_KEY).agg(F.max_by(figures, "n_movements").alias("latest"))
+    return latest.select(*STOCK_KEY, "latest.*")
