@@ -3,7 +3,7 @@ import json
 import pytest
 
 from tests.support.compare import read_export, values
-from tests.support.tables import order_page, pos_order, sheet, store
+from tests.support.tables import order_page, pos_order, sheet, store, write_table
 from tests.support.xlsx import as_workbooks
 from tillbook import Books, cli
 
@@ -73,3 +73,13 @@ def test_a_folder_is_checked_without_being_imported(run, tmp_path):
     inbox = save_workbook(tmp_path / "inbox" / "product", [["a", "Known already"]]).parent
     path = run("check-imports", "--inbox", inbox, "--submitter", "boss", "--to", tmp_path)
     assert [(row["verdict"], row["sku"]) for row in read_export(path)] == [("existing_sku", "A")]
+
+
+def test_stock_is_prepared_updated_and_asked_about(run, tmp_path):
+    books, receipts = ("--books", tmp_path / "books"), tmp_path / "receipts.parquet"
+    write_table(receipts, "stock_ledger", [(1, 201, "2024-01-01", 5, 0)])
+    assert run("prepare-lookups", *books)["published"]
+    assert run("update-ledger", *books, "--movements", receipts)["rows"]["later_movements"] == 1
+    path = run("enquire-stock", *books, "--to", tmp_path, "--products", "1")
+    (row,) = read_export(path)
+    assert (row["location_id"], row["on_hand"]) == ("201", "5.000000")

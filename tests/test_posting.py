@@ -1,18 +1,19 @@
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support.compare import values
+from tests.support.compare import read_export, spoil, values
 from tests.support.tables import frame, order_page, pos_order, staged_line, store, write_tables
 from tillbook import Books, Chain, PostingRules, Tables
 from tillbook.operators import documents, stock
 from tillbook.operators.stores import ACCOUNT_IDS
 from tillbook.plans import approval, posting
+from tillbook.plans.audit import post_and_audit
 from tillbook.plans.staging import append_staging, read_staging
+from tillbook.plans.upkeep import prepare_lookups
 from tillbook.queries.posting import second_day_close
 
 REFUND = {"quantity": -1, "subtotal_detail": -111, "tax_amount": -11}
@@ -198,10 +199,7 @@ def test_a_later_posting_reads_only_the_days_that_have_something_to_post(make_bo
     stage(books, sale(1, 1), sale(2, 2), sale(3, 3, "TOKOVA EAST"), sale(4, 4))
     assert post(rules=without_east, last_day=date(2024, 1, 3)) == [(1, 2), (2, 2)]
 
-    spoilt = list(Path(books.folder).glob("*/*/*=2024-01-01/*.parquet"))
-    assert len(spoilt) == 2
-    for path in spoilt:
-        path.write_text("spoilt on purpose, so that reading it fails")
+    assert spoil(books.folder, "*/*/*=2024-01-01/*") == 2
     stage(books, sale(5, 2), sale(6, 5, "ELSEWHERE"))
     assert post(rules=without_east) == [(2, 2), (4, 2)]
     assert post() == [(3, 3)]
@@ -260,3 +258,35 @@ def test_sales_of_a_till_with_a_wrong_clock_do_not_stop_later_postings(make_book
     stage(books, *(staged_line(n, order_date=f"{day}T10:00") for n, day in enumerate(days, 2)))
     assert values(posting.post_sales(books).read("sales_order_heads"), "doc_date") == days
     assert not posting.post_sales(books).published
+
+
+@pytest.mark.parametrize(("tables", "chains"), [(SHOP, [(1, 2), (1, 3)]), ({}, [])])
+def test_a_quiet_second_night_closes(spark, make_tables, tables, chains):
+    closed = second_day_close(spark, make_tables(**tables).folder)
+    assert values(closed, "close_no", "branch_id") == chains
+
+
+def test_the_audit_explains_every_line_and_lists_quiet_days(make_books, tmp_path):
+    def audit(first_day, last_day):
+        days = date(2024, 1, first_day), date(2024, 1, last_day)
+        report = post_and_audit(books, str(tmp_path), hosted, *days)
+        titles = list(map(list, read_export(report.path)))
+        assert titles == [report.rows.columns] * report.rows.count()
+        return [(day.day, *rest) for day, *rest in values(report.rows.drop("invoice_total"))]
+
+    further = [staged_line(8, is_sync=True), staged_line(9, is_sync=False)]
+    further.append(staged_line(10, outlet_name=None))
+    books = make_books(**{**SHOP, "order_lines": SHOP["order_lines"] + further})
+    hosted = PostingRules(Chain(booked_under={"TOKOVA EAST": "TOKOVA NORTH"}))
+    prepare_lookups(books)
+    spoil(books.opening.folder, "order_lines")
+    assert audit(5, 6) == [
+        (5, None, "unknown_store", 1, 0, 0, 0, 111, 0, None, 0, 1),
+        (5, 2, "posted", 7, 111, 111, 111, 111, 37740, "TR2024010000002", 3, 0),
+        (5, 3, "posted", 1, 0, 0, 0, 0, -111, "TR2024010000001", 0, 0),
+        (6, 2, "no_sales", 1, 0, 0, 0, 111, 0, None, 0, 1),
+        (6, 3, "no_sales", 0, 0, 0, 0, 0, 0, None, 0, 0),
+    ]
+    spoil(books.folder, "order_lines/*/*/*")
+    assert audit(7, 7) == [(7, branch, "no_sales", *[0] * 6, None, 0, 0) for branch in (2, 3)]
+    assert books.read("invoice_heads").count() == 2

@@ -18,6 +18,9 @@ ORDERED = [
     "shortages_as_of_day",
     "purchase_import_job",
     "transfer_dispatch_job",
+    "transfer_approval_job",
+    "order_edit_merge_job",
+    "till_to_books_audit",
     "product_import_job",
     "promotion_feed_job",
     "month_end_stock_report",

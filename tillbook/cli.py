@@ -11,9 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.config import EXEMPT_POSITIONS, SCHEDULE_EXEMPT_POSITIONS, Chain, PostingRules
 from tillbook.operators.catalog import SEARCH_MODES, Search
+from tillbook.operators.stock import STOCK_KEY
 from tillbook.plans import approval, feeds, imports, ingest, payroll, posting, reports, staging
+from tillbook.plans.audit import post_and_audit
 from tillbook.plans.checking import check_imports
+from tillbook.plans.edits import merge_edits
 from tillbook.plans.handover import hand_over
+from tillbook.plans.stockroom import enquire, update_ledger
+from tillbook.plans.upkeep import compact, prepare_lookups
 from tillbook.queries.index import QUERIES
 from tillbook.session import build_session
 from tillbook.sources import workbooks
@@ -37,7 +42,7 @@ _OPTIONS = {
     "--to": dict(required=True, help="folder to write the result to"),
     "--format": dict(default="csv", choices=("csv", "parquet", "json")),
     "--pages": dict(help="folder of order page files, instead of the pos_responses table"),
-    "--days": dict(nargs="+", type=date.fromisoformat, help="request days to load (default: all)"),
+    "--days": dict(nargs="+", type=date.fromisoformat, help="the days to take (default: all)"),
     "--first-day": dict(type=date.fromisoformat, help="first sales day to post"),
     "--last-day": dict(type=date.fromisoformat, help="last sales day to post"),
     "--chain": dict(default=Chain.name, help="name that the chain's branches carry"),
@@ -56,6 +61,10 @@ _OPTIONS = {
     "--submitter": dict(help="login of whoever handed the XLSX files in"),
     "--run-time": dict(type=datetime.fromisoformat, help="store-local time (default: now)"),
     "--dispatch": dict(action="store_true", help="also make the goods deliveries"),
+    "--approve": dict(action="store_true", help="dispatch, and take the goods out of stock"),
+    "--products": dict(nargs="+", type=int, help="ids of the products to ask about"),
+    "--warehouses": dict(nargs="+", type=int, help="ids of the locations to ask about"),
+    "--movements": dict(required=True, help="Parquet data of ledger rows; a path is taken once"),
     "--title-prefix": dict(help="start of the promotions' titles (default: the run's MMdd)"),
     "--by-schedule": dict(action="store_true", help="use the earlier, schedule-based rules"),
     "--exempt": dict(nargs="*", help="job titles that earn no overtime"),
@@ -104,7 +113,7 @@ class Call:
 
     def pages(self) -> DataFrame:
         if self.args.pages:
-            return read_page_files(self.spark, self.args.pages)
+            return read_page_files(self.spark, self.args.pages, self.args.days)
         return self.tables.read("pos_responses")
 
     def sheets(self, kind: str) -> DataFrame:
@@ -145,6 +154,19 @@ def _load_orders(call: Call) -> Receipt:
     return ingest.load_orders(call.pages(), call.books(), call.args.days)
 
 
+@_command("--books", "--pages", "--days")
+def _merge_edits(call: Call) -> Receipt:
+    """Replace waiting orders by their latest version, and list the edits of posted ones."""
+    return merge_edits(call.pages(), call.books(), call.args.days)
+
+
+@_command("--books", "--to", "--first-day", "--last-day", *_RULES)
+def _post_and_audit(call: Call) -> str:
+    """Post the waiting sales, and export what became of each store's lines day by day."""
+    days = call.args.first_day, call.args.last_day
+    return post_and_audit(call.books(), call.args.to, call.rules(), *days).path
+
+
 @_command("--books", "--first-day", "--last-day", *_RULES)
 def _post_sales(call: Call) -> Receipt:
     """Post the waiting sales as document chains."""
@@ -182,7 +204,28 @@ def _clean_staging(call: Call) -> dict:
 @_command("--books", "names")
 def _compact(call: Call) -> Receipt:
     """Merge the folders that many small runs have appended to tables of the books."""
-    return call.books().compact(*call.args.names)
+    return compact(call.books(), *call.args.names)
+
+
+@_command("--books")
+def _prepare_lookups(call: Call) -> Receipt:
+    """Lay stock, numbers and staging out so that small jobs and enquiries read little."""
+    return prepare_lookups(call.books())
+
+
+@_command("--books", "--movements")
+def _update_ledger(call: Call) -> Receipt:
+    """Add stock movements to the ledger and to the stored balances."""
+    path = call.args.movements
+    return update_ledger(call.books(), call.spark.read.parquet(path), path)
+
+
+@_command("--books", "--to", "--days", "--products", "--warehouses", *_CHAIN)
+def _enquire_stock(call: Call) -> str:
+    """Export the balances and cost layers of products, of warehouses, or of some days' sales."""
+    args = call.args
+    rows = enquire(call.books(), args.days, args.products, args.warehouses, call.chain())
+    return reports.export_sorted(rows, args.to, "stock_enquiry", [*STOCK_KEY, "layer_no"]).path
 
 
 @_command("--with-books", "--to", "--inbox", "--submitter")
@@ -200,11 +243,12 @@ def _import_purchases(call: Call) -> Receipt:
     return imports.import_purchases(sheets, call.books(), call.run_time(), retry=call.args.retry)
 
 
-@_command("--books", *_SHEETS, "--run-time", "--retry", "--dispatch")
+@_command("--books", *_SHEETS, "--run-time", "--retry", "--dispatch", "--approve")
 def _import_transfers(call: Call) -> Receipt:
     """Import transfer forms as transfers."""
-    sheets, dispatch, retry = call.sheets("transfer"), call.args.dispatch, call.args.retry
-    return imports.import_transfers(sheets, call.books(), call.run_time(), dispatch, retry=retry)
+    options = {name: getattr(call.args, name) for name in ("dispatch", "approve", "retry")}
+    sheets = call.sheets("transfer")
+    return imports.import_transfers(sheets, call.books(), call.run_time(), **options)
 
 
 @_command("--books", "--outbox", *_SHEETS, "--run-time", "--retry")

@@ -16,6 +16,7 @@ from tillbook.operators import (
 from tillbook.operators.frames import stack
 from tillbook.operators.transfers import ROUTE
 from tillbook.plans import checking, feeds, imports
+from tillbook.plans.approval import IN_TRANSIT
 from tillbook.plans.intake import IMPORT_LOG, UNREADABLE
 from tillbook.queries.trial import (
     FORM_TABLES,
@@ -164,6 +165,13 @@ def transfer_dispatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def transfer_approval_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import, dispatch and approve all transfers; a row per piece in transit, by its receipt."""
+    books = trial_books(spark, data_dir)
+    imports.import_transfers(books.read("sheet_rows"), books, RUN_TIME, approve=True)
+    return books.read(IN_TRANSIT).drop("layer_id")
+
+
 def product_rows_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised lines of the new-product files, with their groups."""
     sheets, masters = read_tables(spark, data_dir, "sheet_rows", "master_records")

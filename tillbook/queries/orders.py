@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
 from tillbook.operators import fetches, orders, staging
+from tillbook.operators.edits import CHANGES
 from tillbook.operators.orders import LANDING_KEY
-from tillbook.plans import ingest
+from tillbook.plans import edits, ingest
 from tillbook.plans.staging import read_staging, remove_restaged_lines
 from tillbook.queries.trial import read_tables, trial_books
 from tillbook.sources.scratch import materialize, scratch_folder
@@ -48,7 +49,8 @@ def order_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loaded_day_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which requested days have staged orders already."""
-    return fetches.guard_loaded_days(*read_tables(spark, data_dir, "pos_responses", "order_lines"))
+    responses, lines = read_tables(spark, data_dir, "pos_responses", "order_lines")
+    return fetches.guard_loaded_days(fetches.requested_days(responses), lines)
 
 
 def page_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +110,16 @@ def order_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_edit_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all pages and merge their edits; a row per edited order, with what the edit changes."""
+    books = trial_books(spark, data_dir)
+    ingest.load_orders(books.read("pos_responses"), books)
+    merged = edits.merge_edits(books.read("pos_responses"), books).read(edits.ORDER_EDITS)
+    stored = read_staging(books).groupBy("order_id").agg(F.count("*").alias("n_after"))
+    shown = ("order_id", "response_id", "modified_at", "action", "n_before", "n_after", *CHANGES)
+    return merged.join(stored, "order_id").select(*shown)
+
+
 def restaged_order_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staging table without the lines that were loaded again, and return those."""
     lines = Tables(spark, data_dir).read("order_lines")

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.config import PostingRules
-from tillbook.functions.money import MONEY, or_zero, rounded, total
+from tillbook.functions.money import or_zero, rounded, total
 from tillbook.functions.rules import constants
 from tillbook.operators import documents, numbering, sales, sales_documents, staging
 from tillbook.operators.documents import Document
 from tillbook.operators.frames import lookup, stack
 from tillbook.operators.sales import STORE_DAY
 from tillbook.operators.sales_documents import Draft
-from tillbook.plans import approval, posting
+from tillbook.plans import approval, audit, posting
 from tillbook.plans.filing import add_documents
 from tillbook.plans.staging import FLAGS, append_flags, read_staging
-from tillbook.queries.trial import published, sales_inputs, trial_books
+from tillbook.queries.trial import export_folder, published, sales_inputs, trial_books
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables
 
@@ -60,6 +60,11 @@ def second_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(chains(1, first), chains(2, second))
 
 
+def till_to_books_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post all sales, and export for each store and calendar day what became of its lines."""
+    return audit.post_and_audit(trial_books(spark, data_dir), export_folder(spark)).rows
+
+
 def sales_posting_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop posting after its delivery orders, then run it twice more.
 
@@ -99,7 +104,7 @@ def document_approval_posting(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     books = trial_books(spark, data_dir)
     posting.post_sales(books)
-    before = books.read("cost_layers").select("layer_id", F.col("qty").alias("old_qty"))
+    before = books.read("cost_layers")
     approved = approval.approve_documents(books)
     net_out = F.col("out_qty") - F.col("in_qty")
     movements = approved.read("stock_ledger").groupBy("location_id")
@@ -109,12 +114,12 @@ def document_approval_posting(spark: SparkSession, data_dir: str) -> DataFrame:
         total("in_qty").alias("qty_returned"),
         rounded(F.sum(net_out * F.col("unit_cost")), 6).alias("cost_of_goods"),
     )
-    changed_layers = approved.read("cost_layers").join(before, "layer_id", "left")
-    lost = or_zero("old_qty").cast(MONEY) - F.col("qty")
-    layers = changed_layers.groupBy("location_id").agg(
-        total(F.col("old_qty") - F.col("qty")).alias("layer_qty_used"),
-        total(F.when(F.isnull("old_qty"), F.col("qty"))).alias("layer_qty_added"),
-        rounded(F.sum(lost * F.col("unit_cost")), 6).alias("layer_value_lost"),
+    lost = stack(before, books.read("cost_layers").withColumn("qty", -F.col("qty")))
+    layers = stack(lost, approved.read("stock_ledger")).groupBy("location_id")
+    layers = layers.agg(
+        (total("qty") + total("in_qty")).alias("layer_qty_used"),
+        total("in_qty").alias("layer_qty_added"),
+        rounded(F.sum(F.col("qty") * F.col("unit_cost")), 6).alias("layer_value_lost"),
     )
     variances = approved.read(approval.COST_VARIANCES).groupBy("location_id")
     variances = variances.agg(rounded(F.sum("variance"), 6).alias("cost_variance"))

@@ -1,14 +1,21 @@
 WITH products_sold AS (
-    SELECT branch_id, product_id, count(*) FILTER (qty <> 0) AS n_movements,
+    SELECT branch_id, product_id, count(*) AS n_movements,
         sum(greatest(qty, 0)) AS qty_out, sum(greatest(-qty, 0)) AS qty_returned,
         sum(qty * unit_cost) AS cost, sum(greatest(-qty, 0) * unit_cost) AS value_returned
     FROM {{fifo_sales_cost}}
     GROUP BY ALL
+), layers AS (
+    SELECT * FROM cost_layers WHERE qty > 0
+    UNION ALL BY NAME
+    SELECT product_id, location_id, sales_date::TIMESTAMP AS stock_date, pos_product_id,
+        (-qty)::DECIMAL(18, 6) AS qty, unit_cost::DECIMAL(18, 6) AS unit_cost
+    FROM {{fifo_sales_cost}} JOIN {{store_accounts}} USING (branch_id)
+    WHERE qty < 0
 ), laid_out AS (
-    SELECT *, sum(qty) OVER (PARTITION BY product_id, location_id ORDER BY stock_date, layer_id)
-        - qty AS qty_before
-    FROM cost_layers
-    WHERE qty > 0
+    SELECT *, sum(qty) OVER (
+        PARTITION BY product_id, location_id ORDER BY stock_date, layer_id NULLS LAST, pos_product_id
+    ) - qty AS qty_before
+    FROM layers
 ), shelves AS (
     SELECT product_id, location_id, sum(qty) AS qty_there,
         sum(least(qty, greatest(qty_out - qty_before, 0)) * unit_cost) AS value_taken

@@ -1,9 +1,3 @@
-WITH shares AS (
-    SELECT response_id, order_no, list_transform([points, vouchers], lambda amount:
-        (sign(amount) * ((2 * (abs(amount) * 1000000)::HUGEINT + paid_lines)
-            // nullif(2 * paid_lines, 0)))::DECIMAL(30, 0) * 0.000001) AS share
-    FROM {{order_tenders}}
-)
 SELECT h.order_id, line_no, order_date, outlet_name, customer_id, customer_email, total_amount,
     r ->> 'order_detail_id' AS order_detail_id, r ->> 'product_id' AS product_id,
     r ->> 'sku' AS sku, amounts['quantity'] AS quantity, amounts['base_price'] AS base_price,
@@ -16,5 +10,5 @@ SELECT h.order_id, line_no, order_date, outlet_name, customer_id, customer_email
 FROM {{order_page_scan}} h
 JOIN {{order_intake_status}} USING (response_id, order_no)
 JOIN {{landed_records}} USING (response_id, order_no)
-JOIN shares USING (response_id, order_no)
+JOIN {{tender_shares}} USING (response_id, order_no)
 WHERE outcome = 'new' AND line_no > 0
