@@ -1,3 +1,4 @@
+import math
 import random
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_TEXTS, documents, words
 from tests.support.compare import values
 from tillbook.llm import queries
+from tillbook.llm import toxicity_grammar as grammar
 from tillbook.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 # These sentences are made up for the test. Each has the weight that the grammar gives it.
@@ -34,6 +36,40 @@ def test_the_grammar_weighs_clauses_rather_than_words(spark):
     assert all((row.toxicity >= 0.3) == (row.evidence >= 3) for row in scored)
 
 
+@pytest.mark.parametrize("clause", ["You are an IDIOT!", "You are not an idiot."])
+def test_a_clause_weighs_the_same_wherever_it_stands_in_a_run_on_text(spark, clause):
+    texts = ["should " * offset + clause for offset in (*range(201), 100_000)]
+    found = values(score_toxicity(documents(spark, texts)), "evidence")
+    assert found == pytest.approx([CLAUSES[clause]] * len(texts))
+
+
+def test_the_composed_grammar_equals_trying_every_word_as_the_match():
+    def weight(clause: str, at: int) -> float:
+        def follows(symbol: str, reach: int) -> bool:
+            return symbol in clause[max(at - reach, 0) : at]
+
+        piled = min(sum(symbol in (grammar.INSULT, grammar.SLIGHT) for symbol in clause[at:]), 4)
+        own = {
+            grammar.INSULT: weights.insult * piled,
+            grammar.SLIGHT: weights.slight * piled,
+            grammar.HARM: weights.threat if follows(grammar.INTENT, 4) else weights.harm,
+        }
+        factors = {
+            weights.aimed: grammar.TARGET in clause[max(at - 5, 0) : at + 6],
+            weights.negated: follows(grammar.NEGATION, 4),
+            weights.reported: follows(grammar.REPORT, 8),
+        }
+        return own.get(clause[at], 0) * math.prod(filter(factors.get, factors))
+
+    draw, weights = random.Random(28), grammar.Weights()
+    symbols = [grammar.INSULT, grammar.SLIGHT, grammar.HARM, grammar.INTENT, grammar.TARGET]
+    symbols += [grammar.NEGATION, grammar.REPORT, *[grammar.OTHER] * 9]
+    for _ in range(3000):
+        clause = "".join(draw.choices(symbols, k=draw.randint(1, 25)))
+        expected = max(weight(clause, at) for at in range(len(clause)))
+        assert grammar.clause_scorer(weights)(clause) == pytest.approx(expected), clause
+
+
 def test_insults_of_an_unknown_language_are_learned_but_not_the_words_of_copies(spark):
     draw = random.Random(7)
     insults = ["qux", *(f"zorg{ending}" for ending in "abcdefghijklmnopqrstuvwx")]

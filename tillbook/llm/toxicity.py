@@ -53,7 +53,8 @@ def score_toxicity(
 
     Also adds ``n_words``, ``n_clauses`` matched and ``evidence``, the sum of their weights. Columns
     of these names are replaced, and others kept. A null or empty text gets the score of no
-    evidence. Repeated rows stay, and an empty table gives an empty one.
+    evidence, and clauses of any length are weighed whole. Repeated rows stay, and an empty table
+    gives an empty one.
     """
     schema = "n_words bigint, n_clauses bigint, evidence double, toxicity double"
     return map_values(docs, whole_text(text_column), partial(_score, model), schema)

@@ -34,7 +34,7 @@ WORD_CLASSES = {
 
 _NEAR = 4
 _FAR = 8
-_LONGEST_CLAUSE = 48
+_LONGEST_REMEMBERED = 64
 _MOST_PILED = 4
 
 Arc = tuple[Hashable, str, float]
@@ -154,18 +154,21 @@ def clause_scorer(weights: Weights) -> Callable[[str], float]:
         scope_transducer(NEGATION, _NEAR, weights.negated),
         scope_transducer(REPORT, _FAR, weights.reported),
     )
-    return lru_cache(1 << 16)(reduce(Transducer.then, parts).best_weight)
+    weigh = reduce(Transducer.then, parts).best_weight
+    recall = lru_cache(1 << 16)(weigh)
+    # Long clauses never come twice, and would only fill the memory.
+    return lambda clause: recall(clause) if len(clause) <= _LONGEST_REMEMBERED else weigh(clause)
 
 
 _HEAD = re.compile(f"[{INSULT}{SLIGHT}{HARM}]")
 _OUT_OF_REACH = re.compile(f"{OTHER}{{{_FAR},}}")
-_CLAUSE = re.compile(f"[^{BREAK}{OTHER}][^{BREAK}]{{0,{_LONGEST_CLAUSE}}}")
+_CLAUSE = re.compile(f"[^{BREAK}{OTHER}][^{BREAK}]*")
 
 
 def matchable_clauses(symbols: str) -> list[str]:
     """The clauses of a text in which the grammar can find a match.
 
-    Text without punctuation is cut where no pattern reaches across, and at a greatest length.
+    Text without punctuation is cut only where no pattern reaches across.
     """
     if not _HEAD.search(symbols):
         return []
