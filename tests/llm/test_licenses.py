@@ -1,3 +1,5 @@
+import random
+import re
 import textwrap
 from pathlib import Path
 
@@ -6,7 +8,12 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, documents
 from tests.support.compare import values
 from tillbook.llm.license_texts import FULL_TEXTS, LONG_LICENSE_DIGESTS, NOTICES, wordings
-from tillbook.llm.licenses import license_digests, read_licenses, scan_licenses
+from tillbook.llm.licenses import (
+    EQUIVALENT_SPELLINGS,
+    license_digests,
+    read_licenses,
+    scan_licenses,
+)
 
 MIT, BSD = FULL_TEXTS["MIT"][1], FULL_TEXTS["BSD-3-Clause"][1]
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -100,6 +107,51 @@ def test_entire_lines_and_paragraphs_are_found_anywhere(spark):
     ]
 
 
+def test_a_licence_may_share_its_line_with_the_copyright(spark):
+    # The copyright holders are made up for the test.
+    cases = {
+        f"Copyright (c) 2019 Ada. {' '.join(MIT.split())}": "MIT",
+        "Copyright 2020 Bo. All rights reserved.": RESERVED,
+        "Copyright 2020 Bo. Released under the MIT License.": "MIT",
+        f"© Ada B. Example, Inc. and others. All rights reserved. {BSD}": "BSD-3-Clause",
+        f"MIT License\n\nCopyright 2020 Bo Ltd. Some Town\n\n{MIT}": "MIT",
+        "Copyright 2020 Bo. Never released under the MIT License.": None,
+    }
+    assert [whole for whole, _ in scanned(spark, list(cases))] == list(cases.values())
+
+
+def test_the_lookup_equals_comparing_every_part_with_every_wording(spark):
+    def canonical(text: str) -> list[str]:
+        text = re.sub(r"(?m)^\W*(copyright \d{4}.*|\d\. )", "", text.lower())
+        for variant, standard in EQUIVALENT_SPELLINGS.items():
+            text = text.replace(variant, standard)
+        return re.findall(r"[^\W_]+", text)
+
+    def varied(text: str) -> str:
+        changes = [
+            str.upper,
+            lambda same: same,
+            lambda text: text.replace(" ", " ,  "),
+            lambda text: textwrap.indent(text, "# "),
+            lambda text: f"Copyright 1999 Bo\n{text}",
+            lambda text: text.replace("the", "this", 1),
+        ]
+        return draw.choice(changes)(text)
+
+    draw, known = random.Random(27), [(name, canonical(text)) for name, text in wordings()]
+    sources = [text for _, text in wordings()] + ["Just a story.", "And\nmore of it."]
+    texts = ["\n\n".join(map(varied, draw.sample(sources, draw.randint(1, 3)))) for _ in range(150)]
+
+    def named_in(*parts: str) -> list[str]:
+        forms = list(map(canonical, parts))
+        return sorted({name for name, wording in known if wording in forms})
+
+    assert scanned(spark, texts) == [
+        (min(named_in(text), default=None), named_in(text, *text.split("\n"), *text.split("\n\n")))
+        for text in texts
+    ]
+
+
 def test_licences_from_a_folder_and_ties(spark, tmp_path):
     for name, text in {"B-1.0": "Share & enjoy.", "A-1.0": "share and\nenjoy", "C": "-"}.items():
         (tmp_path / f"{name}.txt").write_text(text)

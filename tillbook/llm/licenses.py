@@ -39,7 +39,12 @@ EQUIVALENT_SPELLINGS = {
 }
 
 _LINE_START = r"\n[^\p{L}\p{N}\n©]*+"
-_COPYRIGHT_LINE = r"(?:copyright:? *+(?:\(c\)|©|\d{4}|[<\[{]y)|c\) *+\d{4}|©)[^\n]*+"
+_COPYRIGHT = r"(?i:copyright:? *+(?:\(c\)|©|\d{4}|[<\[{]y)|c\) *+\d{4}|©)"
+_COPYRIGHT_LINE = _COPYRIGHT + r"[^\n]*+"
+# Up to a capital after a full stop that is not an initial's, and any reservation of rights there.
+_COPYRIGHT_SENTENCE = (
+    _COPYRIGHT + r"[^\n]*?(?<![ .]\p{L})[.;] ++(?=\p{Lu})(?i:all rights reserved[.;] ++(?=\p{L}))?"
+)
 _LIST_NUMBER = r"(?:\d\d?|[a-h]|i{1,3}|iv)[.)][ \t]"
 _BROADCAST_WORDINGS = 100_000
 
@@ -79,6 +84,7 @@ def scan_licenses(
     with one wording, the first by name counts. ``known`` defaults to ``builtin_licenses`` and the
     common long licences, of which only the digests are kept.
 
+    Texts of any length are read whole, also what follows a copyright sentence on its line.
     A null text is an empty one, which matches nothing. Rows with the same id, null too, and the
     same digest give one row. Other columns are ignored, and an empty table gives an empty result.
     """
@@ -93,15 +99,18 @@ def scan_licenses(
         parts = F.filter(parts, lambda part: F.octet_length(part).isin(sizes))
         return F.transform(F.array_prepend(parts, _unbroken(lines)), lambda part: F.sha2(part, 256))
 
-    keys = F.array(let(canonical_lines(whole_text(text_column)), digests))
+    readings = _readings(whole_text(text_column))
+    keys = F.array(F.transform(readings, lambda text: let(canonical_lines(text), digests)))
     hashed = docs.select(named(id_column).alias("id"), F.explode(keys).alias("keys"))
     hashed = hashed.select(
-        "id", F.col("keys")[0].alias("digest"), F.explode(F.array_distinct("keys")).alias("key")
+        "id",
+        F.transform("keys", lambda own: own[0]).alias("entire"),
+        F.explode(F.array_distinct(F.flatten("keys"))).alias("key"),
     )
     known = F.broadcast(known) if count <= _BROADCAST_WORDINGS else known
     matched = lookup(hashed, known, "key")
-    return matched.groupBy(F.col("id").alias(id_column), "digest").agg(
-        F.min(F.when(F.col("key") == F.col("digest"), F.col("found"))).alias("license"),
+    return matched.groupBy(F.col("id").alias(id_column), F.col("entire")[0].alias("digest")).agg(
+        F.min(F.when(F.array_contains("entire", F.col("key")), F.col("found"))).alias("license"),
         F.sort_array(F.collect_set("found")).alias("licenses"),
     )
 
@@ -115,6 +124,16 @@ def canonical_lines(text: Column) -> Column:
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
 
 
+def _readings(text: Column) -> Column:
+    """The text with a line feed after each copyright sentence, and as it is if that differs.
+
+    What follows such a sentence on its line may be more of the notice, or the licence itself.
+    """
+    text = F.concat(F.lit("\n"), text)
+    parted = F.regexp_replace(text, f"({_LINE_START}{_COPYRIGHT_SENTENCE})", "$1\n")
+    return F.array_distinct(F.array(parted, text))
+
+
 def _builtin_digests(spark: SparkSession) -> DataFrame:
     long = pa.table(list(zip(*LONG_LICENSE_DIGESTS)), names=["license", "size", "digest"])
     return license_digests(builtin_licenses(spark)).unionByName(spark.createDataFrame(long))
