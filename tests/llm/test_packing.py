@@ -57,6 +57,25 @@ def test_the_weights_decide_between_sequences_with_room():
     assert (last_goes_to(1, 0, 0), last_goes_to(0, 1, 0), last_goes_to(0, 0, 1)) == (1, 1, 0)
 
 
+@pytest.mark.parametrize("weights", [(1, 0, 0), (0, 1, 0), (1, 0.5, 2)])
+def test_placement_equals_trying_every_sequence_and_ties_go_to_the_earliest(weights):
+    limits, sequences, expected = SequenceLimits(64, 4, 2048, weights), [], []
+
+    def residual_norm(pieces: list[int]) -> float:
+        loads = sum(pieces), len(pieces), sum(length**2 for length in pieces)
+        left = 1 - loads / limits.capacities()
+        return math.inf if left.min() < 0 else sum((weights * left) ** 2)
+
+    lengths = np.random.default_rng(29).choice([5, 10, 20, 25, 40], 300)
+    for length in lengths.tolist():
+        norms = [residual_norm([*pieces, length]) for pieces in sequences] + [1e9]
+        chosen = norms.index(min(norms))
+        sequences += [[]] * (chosen == len(sequences))
+        expected.append((chosen, sum(sequences[chosen])))
+        sequences[chosen].append(length)
+    assert list(zip(*best_fit(lengths, limits))) == expected
+
+
 def test_the_sample_corpus_is_packed_tightly(spark, sample_data):
     rows = queries.packed_sequences(spark, str(sample_data / "sf0.01")).collect()
     totals = [sum(piece.length for piece in one) for one in sequences_of(rows)]

@@ -49,7 +49,7 @@ def score_documents(
 
     A null text is an empty one, which still has its end. With no training data all bytes cost 8
     bits. Rows without an id are left out; of rows that share one, the greatest text counts. Other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, and an empty table gives an empty result. Long texts are scored whole.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be between 0 and {MAX_DEPTH}")

@@ -24,7 +24,8 @@ def find_personal_data(
     are all reported, even if they overlap; any other is left out if one before it covers it.
 
     A null or empty text has no spans. Every row is judged alone, so repeated rows stay and an empty
-    table gives an empty one. A column named ``spans`` is replaced, and others are kept.
+    table gives an empty one. A column named ``spans`` is replaced, and others are kept. A text of
+    any length is searched whole.
     """
     model = model or default_span_model(docs.sparkSession)
     proposed = unused_name()

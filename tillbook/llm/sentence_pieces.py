@@ -41,7 +41,8 @@ def encode_pieces(
     SentencePiece reads as a space. The model file, unigram or BPE, is sent to the executors.
 
     A null text is an empty one and has no ids. Every row gives a row, also a repeated one or one
-    without an id. Other columns are ignored, and an empty table gives an empty result.
+    without an id. Other columns are ignored, and an empty table gives an empty result. Long texts
+    are encoded whole. Of equally likely cuts, the one with the longer last piece is taken.
     """
     texts = docs.select(
         named(id_column).cast("bigint").alias("id"), whole_text(text_column).alias("text")

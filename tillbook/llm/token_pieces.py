@@ -39,6 +39,7 @@ def cut_into_pieces(
 
     A null or empty text is one piece that holds the end id. Every row counts, also a repeated one
     or one without an id. Other columns are ignored, and an empty table gives an empty result.
+    A text of any length is encoded whole, before it is cut.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     texts = docs.select(
