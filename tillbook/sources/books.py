@@ -139,7 +139,7 @@ class Run:
         if not self.has(table):
             raise KeyError(f"no table {table!r} has been written")
         folders, pieces = self.folders(table) if folders is None else folders, []
-        if self._has_opening(table):
+        if self._has_opening(table) and (OPENING in folders or table not in self._tables):
             opening = self._books.opening.read(table)
             pieces.append(opening if OPENING in folders else opening.limit(0))
         if entry := self._tables.get(table):
