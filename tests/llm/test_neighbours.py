@@ -8,12 +8,13 @@ from tests.support.compare import values
 from tillbook.llm.neighbours import Quantizer, build_index, nearest_neighbours
 
 
-def test_recall_and_exact_scores_over_many_shards(spark, as_on_a_cluster):
+@pytest.mark.parametrize("shard_bits", [100_000, 4000])
+def test_recall_and_exact_scores_over_many_shards(spark, as_on_a_cluster, shard_bits):
     draw = np.random.default_rng(3)
     matrix = (draw.normal(0.3, 1, (1500, 40)) * draw.uniform(0.5, 2, (1500, 1))).astype(np.float32)
     rows = embeddings(spark, matrix.tolist(), [0] * len(matrix))
     index, queries = build_index(rows), rows.where("vec_id % 20 = 0")
-    found = values(nearest_neighbours(index, queries, shard_bits=100_000, batch_size=30))
+    found = values(nearest_neighbours(index, queries, shard_bits=shard_bits, batch_size=30))
 
     scores = matrix.astype(float) @ matrix.T
     np.fill_diagonal(scores, -np.inf)

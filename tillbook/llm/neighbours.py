@@ -6,22 +6,23 @@ Only vectors whose bound reaches the scores already found are scored exactly.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.frames import checkpointed, dealt
-from tillbook.llm.tasks import Columns, column, map_cogroups, map_values
+from tillbook.llm.tasks import Columns, column, map_values, stream_past
 from tillbook.llm.texts import mix
 from tillbook.llm.vectors import as_matrix, by_length, directions_and_norms, identified_vectors
 
 _ROTATION_ROUNDS = 3
-_QUERIES_AT_ONCE = 128
+_WAVE_GROWTH = 8
+_QUERIES_AT_ONCE = 48
 _COMPONENTS_AT_ONCE = 1 << 17
 # Relative room for rounding, so that a vector that ties with the last one found is still scored.
 _ROUNDING = 1e-9
@@ -121,28 +122,42 @@ def nearest_neighbours(
     ``confidence`` standard errors. Queries are read as in ``build_index``, and meet only vectors
     of their own length. An empty index or query table gives an empty result.
 
-    A task searches about ``shard_bits`` of codes for about ``batch_size`` queries.
+    The index is cut into shards of about ``shard_bits`` of codes. Each is shuffled once, and the
+    queries stream past it; only cores that would be idle get a copy, for ``batch_size`` queries or
+    more. Shards are searched in growing waves, and a query takes the score to beat into the next.
     """
     queries = _usable(queries, id_column, vector_column)
     total_bits = index.rows.agg(F.sum(F.bit_length("code"))).first()[0] or 1
-    shards, batches = math.ceil(total_bits / shard_bits), queries.count() // batch_size + 1
-
-    def tiled(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(copies - 1)))
-        return rows.withColumn(own, dealt(parts, "id")).withColumn(other, every)
-
-    found = map_cogroups(
-        tiled(queries, "batch", batches, "shard", shards),
-        tiled(index.rows, "shard", shards, "batch", batches),
-        ["length", "batch", "shard"],
-        partial(_search_shard, index.quantizer, count, confidence, skip_own_id),
-        "query_id bigint, id bigint, score double",
-    )
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-    return ranked.where(F.col("rank") <= count).select(
-        "query_id", "rank", F.col("id").alias(id_column), "score"
-    )
+    shards = math.ceil(total_bits / shard_bits)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    lanes = min(math.ceil(cores / shards), queries.count() // batch_size + 1)
+    search = partial(_shard_search, index.quantizer, count, confidence, skip_own_id)
+
+    def wave(asking: DataFrame, first: int, stop: int) -> DataFrame:
+        def task(rows: DataFrame, own: str, value: Column, other: str, copies: int) -> DataFrame:
+            every = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+            placed = rows.withColumn(own, value).withColumn(other, every)
+            placed = placed.where(F.col("shard").between(0, stop - first - 1))
+            return placed.withColumn("task", (F.col("shard") * lanes + F.col("lane")).cast("int"))
+
+        held = task(index.rows, "shard", dealt(shards, "id") - first, "lane", lanes)
+        passing = task(asking, "lane", dealt(lanes, "id"), "shard", stop - first)
+        schema = "query_id bigint, id bigint, score double"
+        return stream_past(held, passing, "task", (stop - first) * lanes, search, schema)
+
+    def best_of(found: DataFrame) -> DataFrame:
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+        ranked = found.withColumn("rank", F.row_number().over(nearest_first))
+        return ranked.where(F.col("rank") <= count)
+
+    done = min(shards, cores)
+    best = best_of(wave(queries.withColumn("to_beat", F.lit(-math.inf)), 0, done))
+    while done < shards:
+        best, first, done = checkpointed(best), done, min(_WAVE_GROWTH * done, shards)
+        last = best.where(F.col("rank") == count).selectExpr("query_id as id", "score as to_beat")
+        asking = queries.join(last, "id", "left").fillna({"to_beat": -math.inf})
+        best = best_of(best.drop("rank").union(wave(asking, first, done)))
+    return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
 def _usable(embeddings: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -150,33 +165,43 @@ def _usable(embeddings: DataFrame, id_column: str, vector_column: str) -> DataFr
     return vectors.select("id", "vector", F.size("vector").alias("length"))
 
 
-def _search_shard(
-    quantizer: Quantizer,
-    count: int,
-    confidence: float,
-    skip_own_id: bool,
-    queries: pa.Table,
-    shard: pa.Table,
-) -> Columns:
-    ids, vectors = shard["id"].to_numpy(), as_matrix(column(shard, "vector"))
-    codes = np.frombuffer(b"".join(shard["code"].to_numpy()), np.uint8).reshape(len(ids), -1)
-    signs = np.where(np.unpackbits(codes, axis=1), np.float32(1), np.float32(-1))
-    scales, margins = shard["scale"].to_numpy(), confidence * shard["error"].to_numpy()
-    centre = quantizer.centres[vectors.shape[1]]
-    margins = margins + _ROUNDING * np.abs(centre).sum()
-
-    found = []
-    for batch in queries.to_batches(_QUERIES_AT_ONCE):
-        query_ids, matrix = batch["id"].tolist(), as_matrix(batch["vector"])
+def _shard_search(
+    quantizer: Quantizer, count: int, confidence: float, skip_own_id: bool, shard: pa.Table
+) -> Callable[[pa.RecordBatch], Iterator[Columns]]:
+    """The search of one shard, for any batch of queries."""
+
+    @cache
+    def unpacked(length: int) -> tuple[np.ndarray, ...]:
+        rows = shard.filter(shard["length"].to_numpy() == length)
+        codes = np.frombuffer(b"".join(rows["code"].to_numpy()), np.uint8).reshape(len(rows), -1)
+        signs = np.where(np.unpackbits(codes, axis=1), np.float32(1), np.float32(-1))
+        ids, scales, errors = (rows[name].to_numpy() for name in ("id", "scale", "error"))
+        margins = confidence * errors + _ROUNDING * np.abs(quantizer.centres[length]).sum()
+        return ids, as_matrix(column(rows, "vector")), signs, scales, margins
+
+    def nearest(queries: pa.RecordBatch, length: int) -> Iterator[Columns]:
+        ids, vectors, signs, scales, margins = unpacked(length)
+        matrix = as_matrix(queries["vector"])
         directions, norms = directions_and_norms(matrix)
         agreements = quantizer.rotate(directions).astype(np.float32) @ signs.T
-        for query_id, query, norm, agreement in zip(query_ids, matrix, norms, agreements):
-            ceilings = query @ centre + norm * (agreement * scales + margins)
-            eligible = np.flatnonzero(ids != query_id) if skip_own_id else np.arange(len(ids))
-            places, scores = _rerank(query, vectors, eligible, ceilings[eligible], count)
+        asking = zip(queries["id"].tolist(), queries["to_beat"].tolist(), matrix, norms, agreements)
+        for query_id, to_beat, query, norm, agreement in asking:
+            ceilings = query @ quantizer.centres[length] + norm * (agreement * scales + margins)
+            eligible = (ids != query_id) | (not skip_own_id)
+            hopeful = np.flatnonzero(eligible & ~(ceilings < to_beat))
+            places, scores = _rerank(query, vectors, hopeful, ceilings[hopeful], count)
             best = np.lexsort((ids[places], -scores))[:count]
-            found.append((np.full(len(best), query_id), ids[places[best]], scores[best]))
-    return [np.concatenate(parts) for parts in zip(*found)]
+            best = best[~(scores[best] < to_beat)]
+            yield np.full(len(best), query_id), ids[places[best]], scores[best]
+
+    def search(queries: pa.RecordBatch) -> Iterator[Columns]:
+        for length in np.intersect1d(queries["length"], shard["length"]).tolist():
+            alike = queries.filter(queries["length"].to_numpy() == length)
+            for start in range(0, len(alike), _QUERIES_AT_ONCE):
+                found = nearest(alike[start : start + _QUERIES_AT_ONCE], length)
+                yield [np.concatenate(parts) for parts in zip(*found)]
+
+    return search
 
 
 def _rerank(

@@ -19,6 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.llm.frames import with_fields
+from tillbook.llm.texts import run_starts
+from tillbook.operators.frames import stack
 from tillbook.sources.files import SharedPath
 from tillbook.sources.scratch import lasting_path
 
@@ -158,6 +160,38 @@ def map_cogroups(
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
 
 
+def stream_past(
+    held: DataFrame,
+    passing: DataFrame,
+    key: str,
+    count: int,
+    prepare: Callable[[pa.Table], Callable[[pa.RecordBatch], Iterable[Columns]]],
+    schema: str,
+) -> DataFrame:
+    """Let any number of rows pass, a batch at a time, by the ``held`` rows of their key.
+
+    Keys are ``int`` values below ``count``. The caller must bound only the held rows of a key.
+    """
+    fields = _prepare(held, schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = kept = compute = None
+        for batch in batches:
+            sides = 2 * batch[key].to_numpy().astype(np.int64) + batch["_passes"].to_numpy()
+            for start, stop in pairwise([*run_starts(sides), len(batch)]):
+                group, passes = divmod(sides[start], 2)
+                if group != current:
+                    current, kept, compute = group, [], None
+                if not passes:
+                    kept.append(batch[start:stop])
+                elif kept:
+                    compute = compute or prepare(pa.Table.from_batches(kept))
+                    yield from (_as_batch(result, fields) for result in compute(batch[start:stop]))
+
+    rows = stack(held.withColumn("_passes", F.lit(0)), passing.withColumn("_passes", F.lit(1)))
+    return in_turn(rows, key, count).sortWithinPartitions(key, "_passes").mapInArrow(run, schema)
+
+
 def map_partitions(
     rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], Columns], schema: str
 ) -> DataFrame:
