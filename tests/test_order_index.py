@@ -66,7 +66,8 @@ def test_rows_read_stay_level_over_twenty_batches_and_a_restart(spark, books, pr
             write_table(tmp_path / f"{n}.parquet", "pos_responses", [page])
         pages = watch_table(spark, str(tmp_path), "pos_responses", files_per_batch=1)
         stream_ingest_orders(pages, books).awaitTermination()
-    assert len(probed) == 20 and max(probed) <= HISTORY / 50
+    # Each of a batch's three ids costs at most a page of 500 rows, however many came before.
+    assert len(probed) == 20 and max(probed) <= 3 * 500
     staged = values(read_staging(books, date(2024, 1, 1)), "order_id")
     assert staged == sorted(["again", *(f"new-{n}" for n in range(20))])
 

@@ -27,9 +27,11 @@ def crash_once(monkeypatch):
     def run(start) -> None:
         publish = Run.publish
 
-        def publish_and_die(self, covered):
-            publish(self, covered)
-            raise RuntimeError("power cut")
+        def publish_and_die(self, covered=None):
+            receipt = publish(self, covered)
+            if covered:
+                raise RuntimeError("power cut")
+            return receipt
 
         with monkeypatch.context() as patch:
             patch.setattr(Run, "publish", publish_and_die)
