@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents
@@ -9,6 +11,7 @@ from tests.support.compare import values
 from tillbook.llm import queries
 from tillbook.llm.pii import find_personal_data, redact_personal_data
 from tillbook.llm.pii_examples import made_up_examples
+from tillbook.llm.pii_model import margin_sql
 
 # All addresses, numbers and credentials in this file are made up for the test.
 REDACTIONS = {
@@ -97,3 +100,13 @@ def test_rows_are_judged_alone_and_without_python_or_a_shuffle(spark):
     assert values(redact_personal_data(docs.limit(0))) == []
     plan = redacted._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Exchange", plan)
+
+
+def test_the_margin_in_sql_is_that_of_the_model_itself(spark):
+    rows = spark.range(400, numPartitions=1).selectExpr(
+        "array(sin(id) / 1e5, -id % 7, id * 1e9) as features", "double(hash(id) > 0) as label"
+    )
+    rows = rows.withColumn("vector", array_to_vector("features"))
+    boosted = GBTClassifier(featuresCol="vector", maxIter=3, maxDepth=4).fit(rows)
+    gap = vector_to_array("rawPrediction")[1] - F.expr(margin_sql(boosted))
+    assert boosted.transform(rows).agg(F.max(F.abs(gap))).first()[0] < 1e-12

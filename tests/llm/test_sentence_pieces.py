@@ -1,14 +1,16 @@
 import random
 import struct
 from itertools import product
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import ODD_TEXTS, documents
 from tests.support.compare import values
 from tillbook.llm import queries
-from tillbook.llm.sentence_pieces import decode_pieces, encode_pieces
+from tillbook.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
 
 
 @pytest.fixture
@@ -16,24 +18,26 @@ def bpe_model() -> str:
     return queries.tokenizer_file(queries.PIECE_MODEL)
 
 
-@pytest.fixture
-def unigram_model(tmp_path) -> str:
-    """A model file with made-up scores for all short strings of a, b and c."""
-
+def write_unigram_model(path: Path, scores: dict[str, float]) -> str:
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
     def entry(piece: str, score: float, kind: int) -> bytes:
         return field(1, field(1, piece.encode()) + b"\x15" + struct.pack("<fBB", score, 0x18, kind))
 
+    entries = [entry("<unk>", 0, 2), *(entry(piece, score, 1) for piece, score in scores.items())]
+    path.write_bytes(b"".join(entries) + field(2, b"\x18\x01") + field(3, field(1, b"identity")))
+    return str(path)
+
+
+@pytest.fixture
+def unigram_model(tmp_path) -> str:
+    """A model file with made-up scores for all short strings of a, b and c."""
     draw = random.Random(14)
     stems = ["".join(letters) for size in range(4) for letters in product("abc", repeat=size)]
     pieces = stems[1:] + ["▁" + stem for stem in stems]
-    entries = [entry("<unk>", 0, 2)]
-    entries += [entry(piece, -draw.randint(64, 640) / 64, 1) for piece in pieces]
-    path = tmp_path / "unigram.model"
-    path.write_bytes(b"".join(entries) + field(2, b"\x18\x01") + field(3, field(1, b"identity")))
-    return str(path)
+    scores = {piece: -draw.randint(64, 640) / 64 for piece in pieces}
+    return write_unigram_model(tmp_path / "unigram.model", scores)
 
 
 def test_bpe_ids_are_those_of_sentencepiece_and_decode_exactly(spark, sample_data, bpe_model):
@@ -72,3 +76,10 @@ def test_odd_ids_decode(spark, bpe_model):
     rows = spark.createDataFrame(rows, "i int, ids array<long>, text int")
     found = [text for _, text in values(decode_pieces(rows, bpe_model), "i", "text")]
     assert found == ["", "", "a", "⁇ ", "⁇ ", "⁇ ", "�"]
+
+
+def test_of_equally_likely_cuts_the_one_with_the_longer_last_piece_wins(tmp_path):
+    scores = {"▁": -1, "a": -2, "b": -9, "c": -2, "ab": -3, "bc": -3}
+    model = write_unigram_model(tmp_path / "tied.model", scores)
+    (ids,) = PieceCodec(Path(model).read_bytes()).encode(pa.array(["abc"])).to_pylist()
+    assert [list(scores)[number - 1] for number in ids] == ["▁", "a", "bc"]

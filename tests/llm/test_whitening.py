@@ -14,7 +14,7 @@ EIGENVALUES = st.sampled_from([0, 1e-6, 1, 1 + 1e-15, 1 + 1e-13, 1 + 1e-9, 2, 50
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(EIGENVALUES, max_size=14), st.integers(0, 20), st.sampled_from([1e-100, 1.0, 1e100]))
+@given(st.lists(EIGENVALUES, max_size=14), st.integers(0, 20), st.sampled_from([1e-100, 1, 1e100]))
 def test_slicing_finds_the_leading_eigenpairs_in_order(spectrum, seed, scale):
     size = len(spectrum)
     turn = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size))).Q

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,11 +57,7 @@ def fit_span_model(
 
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, maxBins=64, seed=1)
     training = spans.where("not held_out").withColumn("features", array_to_vector("features"))
-    boosted = booster.setCheckpointInterval(-1).fit(training)
-    margin = " + ".join(
-        f"{weight}d * {_as_sql(_TREE_LINE.finditer(tree.toDebugString))}"
-        for tree, weight in zip(boosted.trees, boosted.treeWeights)
-    )
+    margin = margin_sql(booster.setCheckpointInterval(-1).fit(training))
 
     judged = spans.where("held_out").selectExpr(
         "kind", "label", f"transform(array(features), features -> {margin}) as margin"
@@ -83,6 +79,14 @@ def default_span_model(spark: SparkSession) -> SpanModel:
     return fit_span_model(made_up_examples(spark))
 
 
+def margin_sql(boosted: GBTClassificationModel) -> str:
+    """The weighted sum of the trees, as SQL over an array ``features``."""
+    return " + ".join(
+        f"{weight}d * {_as_sql(_TREE_LINE.finditer(tree.toDebugString))}"
+        for tree, weight in zip(boosted.trees, boosted.treeWeights)
+    )
+
+
 def _as_sql(lines: Iterator[re.Match]) -> str:
     """One tree, from Spark's listing of its nodes in pre-order."""
     feature, threshold, prediction = next(lines).groups()
