@@ -1,16 +1,19 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, edited, smallest_reachable, words
 from tests.support.compare import values
-from tillbook.llm import line_dedup, line_sketches, simhash
-from tillbook.llm.edit_distance import are_similar, edit_distance
+from tillbook.llm import simhash, similar_lines
+from tillbook.llm.edit_distance import are_similar, within_distance
 from tillbook.llm.line_dedup import duplicate_lines, remove_duplicate_lines
 
 
@@ -27,7 +30,8 @@ def plain_distance(first: str, second: str) -> int:
 @given(st.text("ab é", max_size=30), st.text("ab é", max_size=30), st.integers(0, 100))
 def test_edit_similarity_is_exact(first, second, percent):
     distance = plain_distance(first, second)
-    assert edit_distance(first, second) == distance
+    assert within_distance(first, second, distance)
+    assert not within_distance(first, second, distance - 1)
     allowed = (100 - percent) * max(len(first), len(second))
     assert are_similar(first, second, percent) == (100 * distance <= allowed)
 
@@ -40,21 +44,52 @@ def test_very_long_lines_are_verified_in_reasonable_time():
     assert not are_similar(" ".join(line), " ".join(draw.sample(line, len(line))), 80)
 
 
-@pytest.mark.parametrize("key_bits", [0, 20, 27])
-def test_close_fingerprints_always_share_a_bucket(key_bits):
-    draw, masks = random.Random(8), simhash.pigeonhole_masks(4, key_bits)
-    for _ in range(2000):
-        flipped = sum(1 << bit for bit in draw.sample(range(64), 4))
-        assert any(flipped & mask == 0 for mask in masks)
+def test_the_band_loses_no_alignment():
+    draw = random.Random(20)
+    for _ in range(40):
+        line = words(draw, draw.randint(10, 50))
+        other = edited(draw, line[draw.randint(0, 9) :] + words(draw, draw.randint(0, 9)), 3)
+        pair = " ".join(line), " ".join(other)
+        distance = plain_distance(*pair)
+        assert within_distance(*pair, distance) and not within_distance(*pair, distance - 1)
 
 
-def test_most_lines_with_one_edit_keep_a_close_fingerprint():
+def test_long_lines_with_edits_all_over_are_linked(spark):
+    line = " ".join(words(random.Random(26), 6000))[:36_000].strip()
+    # Every twentieth letter is changed, for the test.
+    changed = "".join("x" if at % 20 == 7 else letter for at, letter in enumerate(line))
+    assert are_similar(line, changed, 94) and not are_similar(line, changed, 96)
+    assert values(duplicate_lines(documents(spark, [line, changed]))) == [(1, 0, 0, 0)]
+
+
+def test_lines_with_one_edit_keep_whole_blocks_and_unrelated_ones_are_far_apart():
     draw = random.Random(9)
     lines = [words(draw, 40) for _ in range(500)]
     lines += [edited(draw, line, 1) for line in lines]
-    _, prints, _ = simhash.fingerprint_lines(pa.array(map(" ".join, lines)))
-    assert np.mean(simhash.distances(prints[:500], prints[500:]) <= 4) > 0.9
-    assert simhash.distances(prints[:499], prints[1:500]).min() > 12
+    prints = simhash.fingerprints(pa.array(map(" ".join, lines)), 24)
+    assert (prints[:500] == prints[500:]).any(axis=1).all()
+    assert simhash.distances(prints[:499], prints[1:500]).min() > 0.4 * 24 * simhash.BLOCK_BITS
+    alone = simhash.fingerprints(pa.array([" ".join(lines[777])]), 24)
+    assert (alone == prints[777]).all()
+
+
+def test_recall_on_the_lines_of_the_sample(spark, sample_data):
+    """The truth is every similar pair of lines with a third of their letters in common words."""
+    table = pq.read_table(sample_data / "sf0.01" / "documents.parquet")
+    forms = simhash.normal_forms(pc.split_pattern(table["text"].combine_chunks(), "\n").flatten())
+    forms = sorted(set(forms.to_pylist()) - {""}, key=lambda form: (len(form), form))
+    holders, links = {}, []
+    for line, form in enumerate(forms):
+        shared = np.zeros(line)
+        for word, count in Counter(form.split()).items():
+            shared[holders.setdefault(word, [])] += count * len(word)
+            holders[word].append(line)
+        near = np.flatnonzero(3 * shared >= len(form.replace(" ", "")))
+        links += [(line, other) for other in near if are_similar(form, forms[other], 80)]
+
+    kept = dict(values(duplicate_lines(documents(spark, forms)), "doc_id", "kept_id"))
+    found = [kept.get(one, one) == kept.get(other, other) for one, other in links]
+    assert len(found) > 200 and np.mean(found) >= 0.98
 
 
 @pytest.mark.parametrize("bucket_limit", [2, 7, 2048])
@@ -67,11 +102,7 @@ def test_groups_equal_brute_force(spark, as_on_a_cluster, bucket_limit):
     lines += [draw.sample(line, len(line)) for line in lines[:20]]
     lines = [" ".join(line) for line in draw.sample(lines, len(lines))]
 
-    links = [
-        (a, b)
-        for a, b in combinations(range(300), 2)
-        if 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
-    ]
+    links = [(a, b) for a, b in combinations(range(300), 2) if are_similar(lines[a], lines[b], 80)]
     roots = enumerate(smallest_reachable(300, links))
     docs = documents(spark, ["\n".join(lines[at : at + 5]) for at in range(0, 300, 5)])
     assert values(duplicate_lines(docs, bucket_limit=bucket_limit)) == [
@@ -79,8 +110,8 @@ def test_groups_equal_brute_force(spark, as_on_a_cluster, bucket_limit):
     ]
 
 
-def test_similar_lines_are_found_however_far_apart_their_simhashes_are(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_ENTRIES_PER_PASS", 1500)
+def test_similar_lines_of_any_length_are_found_even_if_many_words_differ(spark, monkeypatch):
+    monkeypatch.setattr(similar_lines, "_ENTRIES_PER_TABLE", 20)
     # Made-up lines, corrupted for the test: words replaced, or a letter added to every word.
     draw = random.Random(12)
     lines = [words(draw, count) for count in (6, 12, 24, 48, 96, 300) for _ in range(10)]
@@ -88,19 +119,23 @@ def test_similar_lines_are_found_however_far_apart_their_simhashes_are(spark, mo
     long_words = ["".join(words(draw, 3)) for _ in range(8)]
     pairs += [(" ".join(long_words), " ".join(f"{word}s" for word in long_words))]
     pairs += [("größe", "grüße"), ("all rights", "alt righks")]
-    pairs = [pair for pair in pairs if 5 * edit_distance(*pair) <= max(map(len, pair))]
+    pairs = [pair for pair in pairs if are_similar(*pair, 80)]
     assert len(pairs) > 55
     docs = documents(spark, ["\n".join(pair) for pair in pairs])
     assert values(duplicate_lines(docs)) == [(doc, 1, doc, 0) for doc in range(len(pairs))]
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(*[st.text("aé", min_size=1, max_size=14)] * 2)
-def test_similar_short_lines_always_share_a_key(first, second):
-    longer = max(len(first), len(second))
-    percent = 100 * (longer - edit_distance(first, second)) // longer
-    one, other = (line_sketches.sketch_lines(pa.array([s]), percent)[2] for s in (first, second))
-    assert set(one[0].as_py()) & set(other[0].as_py())
+@pytest.mark.parametrize("length", [5, 9, 14, 15, 30, 100, 1000])
+def test_mistyped_lines_share_a_block_at_every_length(length):
+    draw = random.Random(length)
+    lines = ["".join(draw.choices("abcdefghijklmnop", k=length)) for _ in range(300)]
+    # One letter in twenty, and at least one, is changed for the test.
+    typos = [set(draw.sample(range(length), max(length // 20, 1))) for _ in lines]
+    for line, own in zip(lines, typos):
+        lines.append("".join("é" if at in own else letter for at, letter in enumerate(line)))
+    for blocks, recall in ((similar_lines.DEFAULT_BLOCKS, 0.95), (128, 1)):
+        prints = simhash.fingerprints(pa.array(lines), blocks)
+        assert (prints[:300] == prints[300:]).any(axis=1).mean() >= recall
 
 
 def test_the_first_occurrence_stays_as_written(spark):

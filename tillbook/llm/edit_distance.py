@@ -1,46 +1,64 @@
-"""Deciding whether two lines are within a few edits of each other."""
-
-from itertools import pairwise
+"""Deciding whether two lines are within a few edits of each other, exactly at any length."""
 
 _LOOK_AHEAD = 4
 _SKIPS = sorted(((i, j) for i in range(_LOOK_AHEAD) for j in range(_LOOK_AHEAD) if i or j), key=sum)
-# The exact distance takes quadratic time, about a second at this length.
-_LONGEST_EXACT = 1 << 15
-_ANCHOR_LENGTH, _ANCHOR_STEP = 32, 1024
+# A narrower band than this costs no less, as the steps then take longer than their arithmetic.
+_NARROWEST_BAND = 1024
 
 
 def are_similar(first: str, second: str, min_percent: int) -> bool:
-    """Whether 1 - edit distance / greater length is at least ``min_percent`` per cent.
-
-    A yes is always right. So is a no, unless the lines differ over more than 32,768 characters:
-    those are aligned piece by piece, which can cost a little more than the best alignment.
-    """
+    """Whether 1 - edit distance / greater length is at least ``min_percent`` per cent."""
     allowed = max(len(first), len(second)) * (100 - min_percent) // 100
     if abs(len(first) - len(second)) > allowed:
         return False
     first, second = _differing_parts(first, second)
-    longer = max(len(first), len(second))
-    if longer <= allowed or _aligned_cost(first, second) <= allowed:
+    if max(len(first), len(second)) <= allowed or _aligned_cost(first, second) <= allowed:
         return True
-    distance = edit_distance if longer <= _LONGEST_EXACT else _anchored_cost
-    return distance(first, second) <= allowed
+    limit = _NARROWEST_BAND
+    while limit < allowed:
+        if within_distance(first, second, limit):
+            return True
+        limit *= 8
+    return within_distance(first, second, allowed)
+
+
+def within_distance(first: str, second: str, limit: int) -> bool:
+    """Whether the Levenshtein distance is at most ``limit``, by Myers' bit vectors (1999).
 
+    A step computes a column of the table, but only the rows that so few edits can reach. Values
+    never fall along the diagonal on which the table ends, so the first too high there settles it.
+    """
+    columns, rows = sorted((first, second), key=len)
+    surplus = len(rows) - len(columns)
+    if surplus > limit:
+        return False
+    slack, stride = (limit - surplus) // 2, max(limit // 2, 64)
+    # ``corner`` is the value above row ``top``; the bits tell how it changes from there down.
+    top = bottom = corner = rises = falls = 0
+
+    def value(row: int) -> int:
+        above = (1 << row - top) - 1
+        return corner + (rises & above).bit_count() - (falls & above).bit_count()
 
-def edit_distance(first: str, second: str) -> int:
-    """The Levenshtein distance by Myers' bit vectors (1999): a column of the table per step."""
-    places: dict[str, int] = {}
-    for place, letter in enumerate(first):
-        places[letter] = places.get(letter, 0) | 1 << place
-    everywhere = (1 << len(first)) - 1
-    rises, falls = everywhere, 0
-    for letter in second:
-        equal = places.get(letter, 0)
-        unchanged = (((equal & rises) + rises) ^ rises) | equal | falls
-        grows = (falls | ~(unchanged | rises)) << 1 | 1
-        shrinks = (rises & unchanged) << 1
-        rises = (shrinks | ~(unchanged | grows)) & everywhere
-        falls = grows & unchanged & everywhere
-    return len(second) + rises.bit_count() - falls.bit_count()
+    for start in range(0, len(columns), stride):
+        stop = min(start + stride, len(columns))
+        passed = max(start - slack, 0) - top
+        corner, top = value(top + passed) + stop - start, top + passed
+        known, bottom = (1 << bottom - top) - 1, min(stop + surplus + slack, len(rows))
+        band = (1 << bottom - top) - 1
+        rises, falls = rises >> passed | band ^ known, falls >> passed
+        places: dict[str, int] = {}
+        for place, letter in enumerate(rows[top:bottom]):
+            places[letter] = places.get(letter, 0) | 1 << place
+        for letter in columns[start:stop]:
+            equal = places.get(letter, 0)
+            unchanged = (((equal & rises) + rises) ^ rises) | equal | falls
+            grows = (falls | band ^ (unchanged | rises)) << 1 | 1
+            rises = ((rises & unchanged) << 1 | band ^ (unchanged | grows)) & band
+            falls = grows & unchanged & band
+        if value(stop + surplus) > limit:
+            return False
+    return True
 
 
 def _differing_parts(first: str, second: str) -> tuple[str, str]:
@@ -73,19 +91,3 @@ def _aligned_cost(first: str, second: str) -> int:
 
 def _width(words: list[str]) -> int:
     return sum(map(len, words)) + len(words)
-
-
-def _anchored_cost(first: str, second: str) -> int:
-    """An upper bound: the exact distances between stretches that both strings have, summed."""
-    ends = [(0, 0)]
-    for mark in range(_ANCHOR_STEP, len(first) - _ANCHOR_LENGTH, _ANCHOR_STEP):
-        at, to = ends[-1]
-        anchor, limit = first[mark : mark + _ANCHOR_LENGTH], to + mark - at + _LONGEST_EXACT
-        if second.count(anchor, to, limit) == 1:
-            ends.append((mark, second.find(anchor, to)))
-    cost = 0
-    for (at, to), (end, stop) in pairwise([*ends, (len(first), len(second))]):
-        parts = _differing_parts(first[at:end], second[to:stop])
-        longer = max(map(len, parts))
-        cost += edit_distance(*parts) if longer <= _LONGEST_EXACT else longer
-    return cost

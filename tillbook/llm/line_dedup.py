@@ -1,27 +1,19 @@
 """Removing lines that occur elsewhere in the corpus, exactly or with small changes.
 
-Lines of equal normal form are merged first. The distinct forms meet in buckets, without their text:
-the pigeonhole buckets of their SimHash, and those of their ``line_sketches``, which reach lines
-that differ in many words. Only forms that have a close fingerprint there fetch their text, to be
-verified by edit distance. No step writes out pairs: each reports spanning links.
+Lines are known by a 64-bit digest of their normal form, so copies are one node from the start.
+``similar_lines`` connects the nodes, and the first line of each connected group stays.
 """
 
-import math
-from collections.abc import Callable, Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm import line_sketches, simhash
-from tillbook.llm.components import connected_components, merge_labels, to_component
-from tillbook.llm.edit_distance import are_similar
+from tillbook.llm import simhash
+from tillbook.llm.components import to_component
 from tillbook.llm.frames import (
     checkpointed,
-    dealt,
     identified_texts,
     keeping_only_result,
     let,
@@ -30,31 +22,21 @@ from tillbook.llm.frames import (
     unused_name,
     with_fields,
 )
-from tillbook.llm.tasks import Columns, map_small_groups, map_texts, map_values
-from tillbook.llm.texts import mix, owners, run_starts
-from tillbook.operators.frames import lookup, stack
-
-_USUAL_BUCKET_SIZE = 512
-_FEW_SLICES = 16
-_ROWS_AT_ONCE = 128
-_SMALL_TILE = 48
-_COUNTED_PER_SLICE = 64
-_ENTRIES_PER_PASS, _MOST_PASSES = 3_000_000, 8
-_BITS = [f"bits_{word}" for word in range(line_sketches.WORDS)]
-# Two entries are close if their lengths fit and their bits differ in at most ``radius`` places.
-_TRAITS = ["length", "radius", *_BITS]
-_BITS_SCHEMA = ", ".join(f"{name} bigint" for name in _BITS)
+from tillbook.llm.similar_lines import DEFAULT_BLOCKS, similar_forms
+from tillbook.llm.tasks import Columns, map_texts
+from tillbook.llm.texts import owners
+from tillbook.operators.frames import lookup
 
 
 @keeping_only_result
 def duplicate_lines(
     docs: DataFrame,
     min_percent: int = 80,
-    max_distance: int = 4,
+    blocks: int = DEFAULT_BLOCKS,
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    bucket_limit: int = 2048,
+    bucket_limit: int = 256,
 ) -> DataFrame:
     """Every occurrence of a line but the first of its group, by id and then position.
 
@@ -63,37 +45,31 @@ def duplicate_lines(
     group is what links connect.
     Returns the id, ``line_no`` from 0, and the ``kept_id`` and ``kept_line_no`` of the first.
 
-    Similar lines are sure to be compared if both have at most 14 characters, or if their SimHashes
-    differ in at most ``max_distance`` bits. Others are found by hashing, which is made for 80 per
-    cent and can miss a pair, above all one near that limit whose edits are spread over all words.
+    Lines of any length are compared if their SimHashes are close and agree on one of ``blocks``
+    blocks. That can miss a pair, above all one near the limit whose edits are spread over all its
+    words; twice the blocks square the chance of no equal one. No link is ever false.
 
     A crowded bucket is compared in slices of ``bucket_limit`` forms, which loses no link.
     Lines without a letter or digit are never duplicates, nor are lines of rows without an id. Of
     rows that share an id, the greatest text counts.
     """
     texts = identified_texts(docs, id_column, text_column)
-    schema = "id bigint, line_no int, fingerprint bigint, digest bigint"
-    lines = checkpointed(map_texts(texts, _fingerprint_documents, schema))
-    form, place = ["fingerprint", "digest"], F.struct("id", "line_no")
-    forms = lines.groupBy(form).agg(F.min(place).alias("node"), F.count("*").alias("copies"))
-    forms = checkpointed(forms)
+    lines = map_texts(texts, _normal_lines, "id bigint, line_no int, form string")
+    lines = checkpointed(lines.withColumn("node", F.xxhash64("form")))
+    groups = similar_forms(lines, min_percent, blocks, bucket_limit)
 
-    entries = stack(_in_buckets(forms, max_distance), _in_sketch_buckets(forms, texts, min_percent))
-    groups = _similar_forms(entries, texts, min_percent, bucket_limit)
-    repeated = forms.where("copies > 1").join(groups, "node", "left")
-    copies = lookup(lines, repeated, form, "inner").where(place != F.col("node"))
-    return groups.union(copies.select(place, F.coalesce("component", "node"))).select(
-        F.col("node.id").alias(id_column),
-        "node.line_no",
-        F.col("component.id").alias("kept_id"),
-        F.col("component.line_no").alias("kept_line_no"),
-    )
+    placed = checkpointed(to_component(lines.drop("form"), "node", groups))
+    firsts = placed.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    firsts = placed.join(firsts.where("copies > 1"), ["node", "id"]).groupBy("node", "id")
+    firsts = firsts.min("line_no").toDF("node", "kept_id", "kept_line_no")
+    copies = lookup(placed, firsts, "node", "inner").where("id > kept_id or line_no > kept_line_no")
+    return copies.select(F.col("id").alias(id_column), "line_no", "kept_id", "kept_line_no")
 
 
 def remove_duplicate_lines(
     docs: DataFrame,
     min_percent: int = 80,
-    max_distance: int = 4,
+    blocks: int = DEFAULT_BLOCKS,
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -102,13 +78,13 @@ def remove_duplicate_lines(
 
     The lines that stay are unchanged. A text that loses all of them becomes empty, and a null text
     stays null and has no line. Rows that share an id become one, that of the greatest text; rows
-    without an id pass unchanged. Columns with the added names are replaced, and others kept. An
-    empty table gives an empty one.
+    without an id pass unchanged. Texts and lines of any length are treated whole. Columns with the
+    added names are replaced, and others kept. An empty table gives an empty one.
     """
     docs = one_row_per_id(docs, id_column, text_column)
     texts = docs.select(named(id_column).alias("doc_id"), named(text_column).alias("text"))
     key, removed = unused_name(), unused_name()
-    found = duplicate_lines(texts, min_percent, max_distance).groupBy(F.col("doc_id").alias(key))
+    found = duplicate_lines(texts, min_percent, blocks).groupBy(F.col("doc_id").alias(key))
     found = found.agg(F.collect_list("line_no").alias(removed))
 
     def outcome(lines: Column) -> Column:
@@ -120,209 +96,13 @@ def remove_duplicate_lines(
             F.coalesce(F.array_size(removed), F.lit(0)).alias("n_removed"),
         )
 
-    # Hashing the line numbers lets the texts stream through the join without being sorted.
-    joined = docs.join(found.hint("shuffle_hash"), named(id_column) == F.col(key), "left")
+    joined = docs.join(found, named(id_column) == F.col(key), "left")
     return with_fields(joined, let(F.split(named(text_column), "\n"), outcome)).drop(key, removed)
 
 
-def _fingerprint_documents(ids: pa.Array, texts: pa.Array) -> Columns:
-    lines = pc.split_pattern(texts, "\n")
-    places, fingerprints, digests = simhash.fingerprint_lines(lines.flatten())
-    owner = owners(lines)[places]
-    return ids.take(owner), places - lines.offsets.to_numpy()[owner], fingerprints, digests
-
-
-def _sketch_documents(min_percent: int, ids: pa.Array, texts: pa.Array) -> Columns:
+def _normal_lines(ids: pa.Array, texts: pa.Array) -> Columns:
     lines = pc.split_pattern(texts, "\n")
     forms = simhash.normal_forms(lines.flatten())
-    places, bits, keys = line_sketches.sketch_lines(forms, min_percent)
-    owner, lengths = owners(lines)[places], pc.utf8_length(forms).take(places)
-    return ids.take(owner), places - lines.offsets.to_numpy()[owner], lengths, *bits.T, keys
-
-
-def _similar_forms(
-    entries: DataFrame, texts: DataFrame, min_percent: int, bucket_limit: int
-) -> DataFrame:
-    """The connected components of the forms.
-
-    The slices of a crowded bucket all meet each other while they are few. Where they are many, each
-    at first meets only itself and the first, which is enough to connect a family of near copies.
-    The forms outside the bucket's largest group then meet all, in a second pass over the texts.
-    """
-
-    def links(sliced: DataFrame, count: int) -> DataFrame:
-        passes = min(count // _ENTRIES_PER_PASS + 1, _MOST_PASSES)
-        suspects = _in_passes(partial(_close_forms, min_percent), [sliced], "bucket", passes)
-        suspects = _in_passes(_with_lines, [suspects, texts], "id", math.ceil(passes / 3))
-        verify = partial(_verified_links, min_percent)
-        return _in_passes(verify, [suspects], "cluster", math.ceil(passes / 3))
-
-    def slices(count: Column) -> Column:
-        return F.ceil(count / bucket_limit)
-
-    # Sizes only decide into how many slices a bucket is cut, so an estimate will do.
-    step = max(bucket_limit // _COUNTED_PER_SLICE, 1)
-    counted = entries.where(dealt(step, "line_no", "id") == 0)
-    crowded = counted.groupBy("bucket").agg(slices(F.count("*") * step).alias("slices"))
-    crowded = checkpointed(crowded.where("slices > 2"))
-    sliced = lookup(entries, crowded, "bucket").fillna({"slices": 1})
-    has_many = F.col("slices") > _FEW_SLICES
-    roaming = F.when(has_many, 1).otherwise(F.col("slices"))
-    own = dealt(F.col("slices"), "id", "line_no")
-    sliced = sliced.withColumns({"own": own, "roaming": roaming})
-    groups = connected_components(links(sliced, entries.count()))
-    if crowded.where(has_many).isEmpty():
-        return groups
-
-    again = lookup(entries, crowded.where(has_many), "bucket", "left_semi")
-    again = to_component(again.withColumn("group", F.struct("id", "line_no")), "group", groups)
-    again = checkpointed(again)
-    buckets = again.groupBy("bucket", "group").count().groupBy("bucket")
-    buckets = buckets.agg(
-        F.max(F.struct("count", "group"))["group"].alias("largest"),
-        slices(F.max("count")).alias("settled"),
-        slices(F.sum("count") - F.max("count")).alias("roaming"),
-    )
-    settled, roaming = F.col("settled"), F.col("roaming")
-    own = F.when(F.col("group") == F.col("largest"), roaming + dealt(settled, "id", "line_no"))
-    sliced = lookup(again, buckets.where(roaming > 0), "bucket", "inner").withColumns(
-        {"own": own.otherwise(dealt(roaming, "id", "line_no")), "slices": roaming + settled}
-    )
-    return connected_components(groups.union(links(sliced, again.count())))
-
-
-def _in_passes(
-    compute: Callable[..., DataFrame], inputs: list[DataFrame], key: str, passes: int
-) -> DataFrame:
-    """``compute(*inputs)`` for a share of the keys at a time, to keep its shuffle files small."""
-    share = dealt(passes, key)
-    parts = ([rows.where(share == turn) for rows in inputs] for turn in range(passes))
-    return stack(*(checkpointed(compute(*part)) for part in parts))
-
-
-def _in_buckets(forms: DataFrame, max_distance: int) -> DataFrame:
-    """Each form once per pigeonhole table. The keys widen as the corpus grows."""
-    key_bits = math.log2(forms.count() / _USUAL_BUCKET_SIZE + 1)
-    keys = (
-        F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask))
-        for mask in simhash.pigeonhole_masks(max_distance, key_bits)
-    )
-    traits = {"length": F.lit(0), "radius": F.lit(max_distance)}
-    traits |= dict.fromkeys(_BITS, F.lit(0).cast("bigint")) | {_BITS[0]: F.col("fingerprint")}
-    bucket = F.explode(F.array(*keys)).alias("bucket")
-    return forms.withColumns(traits).select("node.*", *_TRAITS, bucket)
-
-
-def _in_sketch_buckets(forms: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
-    """Each form once per key of its sketches."""
-    schema = f"id bigint, line_no int, length int, {_BITS_SCHEMA}, keys array<int>"
-    sketches = map_texts(texts, partial(_sketch_documents, min_percent), schema)
-    firsts = forms.select("node.*").hint("shuffle_hash")
-    sketches = checkpointed(sketches.join(firsts, ["id", "line_no"], "left_semi"))
-    sketches = sketches.withColumn("radius", F.lit(line_sketches.MAX_DISTANCE))
-    return sketches.select("id", "line_no", *_TRAITS, F.explode("keys").alias("bucket"))
-
-
-def _close_forms(min_percent: int, entries: DataFrame) -> DataFrame:
-    """Clusters of forms with close fingerprints, none larger than two slices.
-
-    An entry lies in its ``own`` slice. The first ``roaming`` of a bucket meet all its ``slices``.
-    """
-    partners = F.expr("sequence(0, if(own < roaming, slices, roaming) - 1)")
-    tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
-    tiles = entries.withColumn("other", F.explode(partners))
-    tiles = tiles.select(tile, "id", "line_no", *_TRAITS)
-    schema = f"cluster bigint, id bigint, line_no int, length int, radius int, {_BITS_SCHEMA}"
-    return map_small_groups(tiles, ["tile"], partial(_cluster_tiles, min_percent), schema)
-
-
-def _cluster_tiles(min_percent: int, forms: pa.Table, tiles: list[slice]) -> Iterator[Columns]:
-    traits, labels = [forms[name].to_numpy() for name in _TRAITS], np.arange(len(forms))
-    for left, right in _pairs_in_tiles(forms["tile"].to_numpy()):
-        close = _are_close(traits, left, right, min_percent)
-        merge_labels(labels, *(side[close] for side in np.broadcast_arrays(left, right)))
-
-    clustered = np.bincount(labels)[labels] > 1
-    ids, line_nos = (forms[name].to_numpy()[clustered] for name in ("id", "line_no"))
-    # A cluster is named after its members, so that one found in several buckets is verified once.
-    names = np.zeros(len(labels), np.uint64)
-    traits = [values[clustered] for values in traits]
-    members = mix(ids.view(np.uint64)) + line_nos.astype(np.uint64)
-    np.add.at(names, labels[clustered], mix(members + sum(traits).view(np.uint64)))
-    yield names.view(np.int64)[labels[clustered]], ids, line_nos, *traits
-
-
-def _pairs_in_tiles(tiles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows that broadcast to all pairs of each tile. Small tiles, which are most, go together."""
-    starts = run_starts(tiles)
-    sizes = np.diff(starts, append=len(tiles))
-    large = sizes > _SMALL_TILE
-    rows, stops = np.arange(len(tiles)), np.repeat(np.where(large, 0, starts + sizes), sizes)
-    for gap in range(1, sizes[~large].max(initial=0)):
-        rows = rows[rows + gap < stops[rows]]
-        yield rows, rows + gap
-    for start, stop in zip(starts[large], (starts + sizes)[large]):
-        for first in range(start, stop - 1, _ROWS_AT_ONCE):
-            rows = np.arange(first, stop)
-            yield rows[:_ROWS_AT_ONCE, None], rows
-
-
-def _are_close(
-    traits: list[np.ndarray], left: np.ndarray, right: np.ndarray, min_percent: int
-) -> np.ndarray:
-    lengths, radii, *bits = traits
-    distances = sum(simhash.distances(word[left], word[right]).astype(np.int16) for word in bits)
-    one, other = lengths[left].astype(np.int64), lengths[right].astype(np.int64)
-    fit = (100 * one >= min_percent * other) & (100 * other >= min_percent * one)
-    return fit & (distances <= radii[left])
-
-
-def _with_lines(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = F.collect_list(F.struct("cluster", "line_no", "radius", *_BITS)).alias("wanted")
-
-    def with_text(lines: Column) -> Column:
-        return F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]]))
-
-    found = texts.join(suspects.distinct().groupBy("id").agg(wanted).hint("shuffle_hash"), "id")
-    found = found.select("id", F.inline(let(F.split("text", "\n"), with_text)))
-    return map_values(found, F.col("line"), _normal_lines, "line string")
-
-
-def _verified_links(min_percent: int, suspects: DataFrame) -> DataFrame:
-    schema = "id bigint, line_no int, to_id bigint, to_line_no int"
-    link = partial(_link_clusters, min_percent)
-    return map_small_groups(suspects, ["cluster"], link, schema).selectExpr(
-        "struct(id, line_no) as one", "struct(to_id as id, to_line_no as line_no) as other"
-    )
-
-
-def _normal_lines(lines: pa.Array) -> Columns:
-    return [simhash.normal_forms(lines)]
-
-
-def _link_clusters(min_percent: int, forms: pa.Table, clusters: list[slice]) -> Iterator[Columns]:
-    """Grow groups from their first lines. A line that has joined one is not verified again."""
-    ids, line_nos = forms["id"].to_numpy(), forms["line_no"].to_numpy()
-    radii, lines = (forms[name].to_numpy().tolist() for name in ("radius", "line"))
-    bits = np.column_stack([forms[name].to_numpy() for name in _BITS])
-    fingerprints = [int.from_bytes(row.tobytes()) for row in bits]
-    in_order = np.lexsort((line_nos, ids, forms["cluster"].to_numpy())).tolist()
-
-    def is_link(one: int, other: int) -> bool:
-        is_close = (fingerprints[one] ^ fingerprints[other]).bit_count() <= radii[one]
-        return is_close and are_similar(lines[one], lines[other], min_percent)
-
-    roots = {}
-    for cluster in clusters:
-        waiting = in_order[cluster]
-        while waiting:
-            root, *waiting = waiting
-            frontier = [root]
-            while frontier and waiting:
-                reached = frontier.pop()
-                joining = [other for other in waiting if is_link(reached, other)]
-                roots.update(dict.fromkeys(joining, root))
-                frontier += joining
-                waiting = [other for other in waiting if other not in roots]
-    linked, targets = list(roots), list(roots.values())
-    yield ids[linked], line_nos[linked], ids[targets], line_nos[targets]
+    places = np.flatnonzero(pc.binary_length(forms).to_numpy())
+    owner = owners(lines)[places]
+    return ids.take(owner), places - lines.offsets.to_numpy()[owner], forms.take(places)

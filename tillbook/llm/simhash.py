@@ -1,62 +1,32 @@
-"""Normal forms and 64-bit SimHash fingerprints of lines (Charikar, 2002)."""
+"""Normal forms of lines, and their SimHash fingerprints in blocks (Charikar, 2002).
 
-from functools import cache
-from itertools import combinations, pairwise
+Each bit is the majority of the votes that letter grams cast by their hashes. If all grams voted on
+all bits, a few edits would flip a few bits in every block, and no block of a useful width would
+survive. So each block has seats for only three grams, filled by lot, and equal grams draw equal
+lots in every line. Edits then spoil some blocks and leave the others whole.
+"""
+
+import math
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillbook.llm.texts import as_lists, hash_strings, mix, owners, run_starts
+from tillbook.llm.tasks import chunks
+from tillbook.llm.texts import as_bytes, as_lists, mix, owners, text_bytes
+
+BLOCK_BITS = 32
 
-BITS = 64
-_WORDS_AT_ONCE = 2048
+_SEATS_PER_BLOCK = 3
+# Sizes of grams, and of how many one stands for a given seat. Longer grams are seated first, so
+# they decide the bits of long lines, which share most short grams whatever they say.
+_ONE_IN = {8: 96, 5: 96, 3: 48, 2: 16, 1: 3}
+_MARGIN = bytes(max(_ONE_IN) - 1)
+_LETTERS_AT_ONCE = 1 << 16
 
 
 def normal_forms(lines: pa.Array) -> pa.Array:
     """The lines in lower case, with only letters, marks and digits, and one space between words."""
-    vocabulary, words, owner = _normal_words(lines)
-    return pc.binary_join(as_lists(vocabulary.take(words), owner, len(lines)), " ")
-
-
-def fingerprint_lines(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The places of the lines that have a word, their fingerprints, and digests of their forms."""
-    vocabulary, words, owner = _normal_words(lines)
-    hashes = hash_strings(vocabulary)
-    starts = run_starts(owner)
-    positions = np.arange(len(owner)) - np.repeat(starts, np.diff(starts, append=len(owner)))
-    digests = np.add.reduceat(mix(hashes[words] + positions.astype(np.uint64)), starts)
-
-    hashes, same = np.unique(hashes, return_inverse=True)
-    pairs = np.sort(owner.astype(np.int64) << 32 | same[words])
-    pairs = pairs[run_starts(pairs)]
-    fingerprints = _simhash(hashes[pairs & 0xFFFFFFFF], run_starts(pairs >> 32))
-    return owner[starts], fingerprints, digests.view(np.int64)
-
-
-def pigeonhole_masks(max_distance: int, key_bits: float) -> list[int]:
-    """Masks such that fingerprints within ``max_distance`` bits agree under at least one.
-
-    Cut into ``max_distance + m`` blocks, two such fingerprints have ``m`` whole blocks in common.
-    The least ``m`` is taken whose masks keep about ``key_bits`` bits (Manku et al., 2007).
-    """
-    agreeing = 1
-    while BITS * agreeing / (max_distance + agreeing) < min(key_bits, BITS / 2):
-        agreeing += 1
-    count = max_distance + agreeing
-    edges = (BITS * block // count for block in range(count + 1))
-    blocks = [(1 << stop) - (1 << start) for start, stop in pairwise(edges)]
-    masks = np.array([sum(chosen) for chosen in combinations(blocks, agreeing)], np.uint64)
-    return masks.view(np.int64).tolist()
-
-
-def distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The number of bits in which fingerprints differ."""
-    return np.bitwise_count((first ^ second).view(np.uint64))
-
-
-def _normal_words(lines: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words, normalised, and for each word of the lines its place there and line."""
     parts = pc.utf8_split_whitespace(lines)
     written = parts.flatten().dictionary_encode()
     lowered = pc.utf8_lower(pc.ascii_rtrim(written.dictionary, ".,"))
@@ -64,30 +34,49 @@ def _normal_words(lines: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     stripped = pc.replace_substring_regex(lowered.filter(marked), r"[^\pL\pM\pN]+", "")
     normal, words = pc.replace_with_mask(lowered, marked, stripped), written.indices.to_numpy()
     filled = (pc.binary_length(normal).to_numpy() > 0)[words]
-    return normal, words[filled], owners(parts)[filled]
-
-
-def _simhash(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each run of word hashes, the bits on which the words' votes sum to more than zero."""
-    totals = np.zeros((len(starts), BITS // 2), np.int64)
-    for begin in range(0, len(hashes), _WORDS_AT_ONCE):
-        quarters = hashes[begin : begin + _WORDS_AT_ONCE].view(np.uint16)
-        votes = _votes().take(quarters, axis=0).reshape(-1, BITS // 2)
-        first, last = np.searchsorted(starts, [begin + 1, begin + _WORDS_AT_ONCE])
-        runs = slice(first - 1, last)
-        totals[runs] += np.add.reduceat(votes, (starts[runs] - begin).clip(0))
-    return np.packbits(totals.view(np.int32) > 0, axis=1).view(np.int64).ravel()
-
-
-@cache
-def _votes() -> np.ndarray:
-    """For each quarter of a word's hash, its signed votes on a quarter of the bits.
-
-    Their sizes have a heavy tail, so a few words decide each bit. Changing one word of twenty then
-    flips about half as many bits as it does when all votes are equal. Two votes share a number,
-    which halves the additions.
-    """
-    draws = mix(np.arange(1, (1 << 20) + 1, dtype=np.uint64)).view(np.int64)
-    sizes = (1 << 26) // ((draws & 4095) + 1) ** 2
-    votes = np.where(draws < 0, -sizes, sizes).reshape(1 << 16, BITS // 4)
-    return (votes[:, 1::2] << 32) + votes[:, ::2]
+    kept = as_lists(normal.take(words[filled]), owners(parts)[filled], len(lines))
+    return pc.binary_join(kept, " ")
+
+
+def fingerprints(forms: pa.Array, blocks: int) -> np.ndarray:
+    """A row of ``blocks`` numbers for each normal form."""
+    prints = np.empty((len(forms), blocks), np.uint32)
+    seats = np.arange(_SEATS_PER_BLOCK * blocks, dtype=np.uint64)
+    for part in chunks(forms, _LETTERS_AT_ONCE):
+        votes = mix(_seated_grams(forms[part], len(seats)) | seats << 32).astype(np.uint32)
+        one, two, three = np.split(votes, _SEATS_PER_BLOCK, axis=1)
+        prints[part] = one & two | one & three | two & three
+    return prints
+
+
+def distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The number of bits in which fingerprints differ."""
+    return np.bitwise_count(first ^ second).sum(axis=-1, dtype=np.int32)
+
+
+def _seated_grams(forms: pa.Array, seats: int) -> np.ndarray:
+    """For each line and seat, the highest lot among the longest grams that stand for it."""
+    seated, padded = np.zeros((len(forms), seats), np.uint32), _padded(forms)
+    for size, one_in in _ONE_IN.items():
+        lines = np.flatnonzero(~seated.all(axis=1))
+        if not len(lines):
+            break
+        data, offsets = text_bytes(padded.take(lines))
+        windows = np.ndarray(len(data), "<u8", data.tobytes() + _MARGIN, strides=(1,))
+        # The leading bits of a lot name its seat. A gram that is all margin draws 0, which is none.
+        draws = math.ceil(seats / one_in)
+        factors = mix(np.arange(1, draws + 1, dtype=np.uint64)) | 1
+        lots = ((windows & 256**size - 1) * factors[:, None] >> 32).astype(np.uint32)
+        highest = np.zeros((len(lines), draws * one_in), np.uint32)
+        rows = np.repeat(np.arange(0, highest.size, highest.shape[1]), np.diff(offsets))
+        places = rows + lots // math.ceil(2**32 / highest.shape[1])
+        np.maximum.at(highest.ravel(), places.ravel(), lots.ravel())
+        seated[lines] = np.where(seated[lines], seated[lines], highest[:, :seats])
+    return seated
+
+
+def _padded(forms: pa.Array) -> pa.Array:
+    """Each form's bytes after a margin. The first of a letter of several tells little, and goes."""
+    data, offsets = text_bytes(pc.binary_join_element_wise(_MARGIN.decode(), forms, ""))
+    leading = np.flatnonzero(data >= 0xC0)
+    return as_bytes(np.delete(data, leading), (offsets - np.searchsorted(leading, offsets))[:-1])

@@ -36,6 +36,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_bytes(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The runs of numbers that begin at ``starts``, each as one binary value."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string. Short ones, which are most, are mixed eight bytes at a time."""
     data, offsets = text_bytes(strings)
