@@ -66,10 +66,10 @@ def test_lines_with_one_edit_keep_whole_blocks_and_unrelated_ones_are_far_apart(
     draw = random.Random(9)
     lines = [words(draw, 40) for _ in range(500)]
     lines += [edited(draw, line, 1) for line in lines]
-    prints = simhash.fingerprints(pa.array(map(" ".join, lines)), 24)
+    prints = simhash.fingerprints(pa.array(map(" ".join, lines)), 32)
     assert (prints[:500] == prints[500:]).any(axis=1).all()
-    assert simhash.distances(prints[:499], prints[1:500]).min() > 0.4 * 24 * simhash.BLOCK_BITS
-    alone = simhash.fingerprints(pa.array([" ".join(lines[777])]), 24)
+    assert simhash.distances(prints[:499], prints[1:500]).min() > 0.4 * 32 * simhash.BLOCK_BITS
+    alone = simhash.fingerprints(pa.array([" ".join(lines[777])]), 32)
     assert (alone == prints[777]).all()
 
 

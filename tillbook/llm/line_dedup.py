@@ -22,7 +22,7 @@ from tillbook.llm.frames import (
     unused_name,
     with_fields,
 )
-from tillbook.llm.similar_lines import DEFAULT_BLOCKS, similar_forms
+from tillbook.llm.similar_lines import DEFAULT_BLOCKS, form_node, similar_forms
 from tillbook.llm.tasks import Columns, map_texts
 from tillbook.llm.texts import owners
 from tillbook.operators.frames import lookup
@@ -55,7 +55,7 @@ def duplicate_lines(
     """
     texts = identified_texts(docs, id_column, text_column)
     lines = map_texts(texts, _normal_lines, "id bigint, line_no int, form string")
-    lines = checkpointed(lines.withColumn("node", F.xxhash64("form")))
+    lines = checkpointed(lines.withColumn("node", form_node(F.col("form"))))
     groups = similar_forms(lines, min_percent, blocks, bucket_limit)
 
     placed = checkpointed(to_component(lines.drop("form"), "node", groups))

@@ -20,8 +20,7 @@ BLOCK_BITS = 32
 _SEATS_PER_BLOCK = 3
 # Sizes of grams, and of how many one stands for a given seat. Longer grams are seated first, so
 # they decide the bits of long lines, which share most short grams whatever they say.
-_ONE_IN = {8: 96, 5: 96, 3: 48, 2: 16, 1: 3}
-_MARGIN = bytes(max(_ONE_IN) - 1)
+_ONE_IN = {8: 96, 6: 96, 4: 48, 2: 16, 1: 3}
 _LETTERS_AT_ONCE = 1 << 16
 
 
@@ -62,11 +61,13 @@ def _seated_grams(forms: pa.Array, seats: int) -> np.ndarray:
         if not len(lines):
             break
         data, offsets = text_bytes(padded.take(lines))
-        windows = np.ndarray(len(data), "<u8", data.tobytes() + _MARGIN, strides=(1,))
-        # The leading bits of a lot name its seat. A gram that is all margin draws 0, which is none.
+        windows = np.ndarray(len(data), "<u8", data.tobytes() + bytes(7), strides=(1,))
+        grams = windows & 256**size - 1
+        grams[(offsets[1:, None] - np.arange(1, size)).clip(0)] = 0
+        # The leading bits of a lot name its seat. What runs over a line's end draws 0: no seat.
         draws = math.ceil(seats / one_in)
         factors = mix(np.arange(1, draws + 1, dtype=np.uint64)) | 1
-        lots = ((windows & 256**size - 1) * factors[:, None] >> 32).astype(np.uint32)
+        lots = (grams * factors[:, None] >> 32).astype(np.uint32)
         highest = np.zeros((len(lines), draws * one_in), np.uint32)
         rows = np.repeat(np.arange(0, highest.size, highest.shape[1]), np.diff(offsets))
         places = rows + lots // math.ceil(2**32 / highest.shape[1])
@@ -76,7 +77,7 @@ def _seated_grams(forms: pa.Array, seats: int) -> np.ndarray:
 
 
 def _padded(forms: pa.Array) -> pa.Array:
-    """Each form's bytes after a margin. The first of a letter of several tells little, and goes."""
-    data, offsets = text_bytes(pc.binary_join_element_wise(_MARGIN.decode(), forms, ""))
+    """Each form's bytes between spaces. The first of a letter of several tells little, and goes."""
+    data, offsets = text_bytes(pc.binary_join_element_wise("", forms, "", " "))
     leading = np.flatnonzero(data >= 0xC0)
     return as_bytes(np.delete(data, leading), (offsets - np.searchsorted(leading, offsets))[:-1])

@@ -7,6 +7,7 @@ leader, which connects a family of any size in linear time. Only forms that are
 are compared with the rest of their buckets. Each pair is verified once, wherever it has met.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -30,13 +31,20 @@ DEFAULT_BLOCKS = 32
 # in common. Lines with fewer seldom have an equal block.
 _MAX_DIFFERING = 0.41
 _ENTRIES_PER_TABLE = 1 << 17
+# The last byte of a node is the logarithm of its form's length, times this.
+_LENGTH_STEPS = 11
 _PAIR = "node bigint, other bigint"
 
 
+def form_node(form: Column) -> Column:
+    """The number that stands for a form that is not empty: a digest, and roughly its length."""
+    return F.xxhash64(form).bitwiseAND(-256) + F.floor(_LENGTH_STEPS * F.log(F.length(form)))
+
+
 def similar_forms(lines: DataFrame, min_percent: int, blocks: int, bucket_limit: int) -> DataFrame:
-    """The ``connected_components`` of the ``node`` numbers that stand for each line's ``form``."""
+    """The ``connected_components`` of the lines, which have a ``form`` and its ``node``."""
     lines = lines.select("node", "form")
-    entries = checkpointed(_shared_blocks(lines, blocks))
+    entries = checkpointed(_shared_blocks(lines, min_percent, blocks))
     suspects = lookup(lines, entries.select("node").distinct(), "node", "left_semi").distinct()
     schema = "node bigint, form string, length int, fingerprint binary"
     suspects = checkpointed(map_batches(suspects, partial(_described, blocks), schema))
@@ -46,13 +54,13 @@ def similar_forms(lines: DataFrame, min_percent: int, blocks: int, bucket_limit:
     led = _with_both(led.distinct(), suspects, "fingerprint")
     led = checkpointed(map_batches(led, _close_ends, _PAIR))
     groups = connected_components(_verified(led, suspects, min_percent))
-    rest = _pairs_across(groups, entries, suspects, min_percent, bucket_limit)
-    further = checkpointed(_verified(rest.subtract(led), suspects, min_percent))
+    rest = _pairs_across(groups, entries, suspects, min_percent, bucket_limit).subtract(led)
+    further = checkpointed(_verified(checkpointed(rest), suspects, min_percent))
     return groups if further.isEmpty() else _merged(groups, further)
 
 
-def _shared_blocks(lines: DataFrame, blocks: int) -> DataFrame:
-    """Each ``node`` with each ``bucket`` in which it is not alone.
+def _shared_blocks(lines: DataFrame, min_percent: int, blocks: int) -> DataFrame:
+    """Each ``node`` with each ``bucket`` in which there is another of a fitting length.
 
     Nearly all entries are alone, so they travel packed, at twelve bytes each, to tables of a
     bounded size, and only the others become rows.
@@ -60,17 +68,19 @@ def _shared_blocks(lines: DataFrame, blocks: int) -> DataFrame:
     tables = lines.count() // _ENTRIES_PER_TABLE + 1
     schema = "block int, table int, is_shared boolean, keys binary, nodes binary"
     packed = map_batches(lines, partial(_packed_entries, blocks, tables), schema)
-    return map_groups(packed, ["block", "table"], _in_company, "bucket bigint, node bigint")
+    reach = math.ceil(_LENGTH_STEPS * math.log(100 / min_percent)) if min_percent else 255
+    in_company = partial(_in_company, reach)
+    return map_groups(packed, ["block", "table"], in_company, "bucket bigint, node bigint")
 
 
 def _packed_entries(blocks: int, tables: int, lines: pa.RecordBatch) -> Iterator[Columns]:
     """Of a key that is shared within the batch, one entry tells its table, and the rest go to any.
 
-    So a table gets a key once per batch, however large the family that has it.
+    So a table gets a key once per batch and length, however large the family that has it.
     """
     nodes, firsts = np.unique(lines["node"].to_numpy(), return_index=True)
     for block, keys in enumerate(simhash.fingerprints(lines["form"].take(firsts), blocks).T):
-        _, envoys, same, counts = np.unique_all(keys)
+        _, envoys, same, counts = np.unique_all(_with_lengths(keys, nodes))
         table = nodes % tables
         table[envoys] = keys[envoys] % tables
         parcel = 2 * table + (counts[same] > 1)
@@ -81,12 +91,17 @@ def _packed_entries(blocks: int, tables: int, lines: pa.RecordBatch) -> Iterator
         yield np.full(len(starts), block), table, is_shared.astype(bool), *packed
 
 
-def _in_company(table: pa.Table) -> Columns:
+def _with_lengths(keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    return keys.astype(np.int64) << 16 | nodes & 255
+
+
+def _in_company(reach: int, table: pa.Table) -> Columns:
     keys, bounds = text_bytes(column(table, "keys"))
     keys, nodes = keys.view(np.uint32), text_bytes(column(table, "nodes"))[0].view(np.int64)
     is_shared = np.repeat(table["is_shared"].to_numpy(), np.diff(bounds) // keys.itemsize)
-    order = np.argsort(keys)
-    keys, nodes, starts = keys[order], nodes[order], run_starts(keys[order])
+    order = np.argsort(_with_lengths(keys, nodes))
+    keys, nodes = keys[order], nodes[order]
+    starts = np.flatnonzero(np.diff(_with_lengths(keys, nodes), prepend=-256) > reach)
     has_several = np.minimum.reduceat(nodes, starts) < np.maximum.reduceat(nodes, starts)
     has_several |= np.logical_or.reduceat(is_shared[order], starts)
     chosen = np.repeat(has_several, np.diff(starts, append=len(keys)))
@@ -173,7 +188,8 @@ def _verified(pairs: DataFrame, suspects: DataFrame, min_percent: int) -> DataFr
 def _with_both(pairs: DataFrame, suspects: DataFrame, name: str) -> DataFrame:
     """Add a column of both ends. The leader's comes first, so a family ends up in many tasks."""
     for end in ("other", "node"):
-        pairs = lookup(pairs, suspects.select("node", name).toDF(end, f"{end}_{name}"), end)
+        values = suspects.select("node", name).toDF(end, f"{end}_{name}")
+        pairs = lookup(pairs, values, end, "inner")
     return pairs
 
 
