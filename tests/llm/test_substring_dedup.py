@@ -81,8 +81,9 @@ def test_texts_of_some_megabytes_are_treated_whole(spark):
     assert values(shortened, "doc_id", "n_removed") == [(0, 0), (1, 299_999), (2, 0), (3, 50)]
 
 
-def test_an_empty_table(spark):
-    assert remove_repeated_spans(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("texts", [[], [None, "", " "]])
+def test_a_corpus_without_words(spark, texts):
+    assert values(remove_repeated_spans(documents(spark, texts)), "text") == texts
 
 
 def test_the_query_equals_brute_force_on_the_sample(spark, sample_data):

@@ -102,7 +102,8 @@ def remove_repeated_spans(
     found = repeated_spans(texts, min_words, shard_words=shard_words)
     found = found.groupBy(F.col("doc_id").alias(key))
     found = found.agg(F.collect_list(F.struct("start", "stop")).alias(cuts))
-    joined = docs.join(found, named(id_column) == F.col(key), "left")
+    # The spans grow with the corpus, so they are merged with it at every size and never broadcast.
+    joined = docs.join(found.hint("merge"), named(id_column) == F.col(key), "left")
     schema = (
         f"{shortened} string, n_words bigint, n_removed bigint, "
         "spans array<struct<start bigint, stop bigint>>"
