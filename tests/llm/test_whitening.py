@@ -40,6 +40,7 @@ def test_whitening_equals_a_dense_eigendecomposition_far_from_the_origin(spark):
     np.testing.assert_allclose(whitening.explained, variances[:-13:-1] / variances.sum())
     assert identity_error(whitened, whitening) < 1e-12
     assert identity_error(whitened.where("whitened[0] > 0"), whitening) > 0.5
+    assert identity_error(whiten(rows.limit(0), whitening), whitening) == 0
 
 
 def test_odd_rows_tied_variances_and_clashing_columns(spark):

@@ -4,6 +4,7 @@ The cluster sums the vectors and then their centred products, a partition at a t
 covariance, whose size is set by the dimension alone, comes to the driver to be sliced.
 """
 
+import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -77,11 +78,12 @@ def whiten(
 def identity_error(whitened: DataFrame, whitening: Whitening) -> float:
     """The most by which the covariance of ``whitened`` differs from the identity in any entry.
 
-    On the fitted rows it tests the fit; on later ones it tells how far they have drifted.
+    On the fitted rows it tests the fit; on later ones it tells how far they have drifted. It is 0
+    without rows or components.
     """
     size = len(whitening.variances)
-    _, _, covariance = _moments(whitened, F.col("whitened"), size)
-    return float(np.abs(covariance - np.eye(size)).max(initial=0))
+    count, _, covariance = _moments(whitened, F.col("whitened"), size)
+    return float(np.abs(covariance - np.eye(size)).max()) if count else 0.0
 
 
 def _is_finite(vector: Column) -> Column:
@@ -125,4 +127,4 @@ def _summed(
 
     parts = map_partitions(vectors, fold, "entry int, value double")
     entries, values = parts.groupBy("entry").sum("value").toArrow().columns
-    return values.to_numpy()[np.argsort(entries.to_numpy())].reshape(shape)
+    return np.bincount(entries.to_numpy(), values.to_numpy(), math.prod(shape)).reshape(shape)
