@@ -46,16 +46,19 @@ def load(books, *order_ids):
     return values(ingest.load_orders(pages, books).read("order_lines"), "order_id")
 
 
-def test_a_small_load_reads_a_small_share_and_still_refuses_an_old_order(books, probed, set_conf):
+def test_a_small_load_reads_a_small_share_and_still_refuses_an_old_order(books, probed):
     new = [f"new-{n:03d}" for n in range(200)]
     assert load(books, *new) == new
     upkeep.compact(books, order_index.STAGED_ORDERS.name)
     assert load(books, "old-123", "newer") == ["newer"]
     assert probed[0] == 0 and 0 < probed[1] <= HISTORY / 50
 
+
+@pytest.mark.parametrize("broadcast_hashes", [0, 10])
+def test_a_load_too_large_to_probe_refuses_the_same(books, set_conf, monkeypatch, broadcast_hashes):
     set_conf({order_index.PROBE_SETTING: "2"})
-    assert load(books, "old-7", "new-001", "newest") == ["newest"]
-    assert probed[2] == HISTORY + 201
+    monkeypatch.setattr(order_index, "_BROADCAST_HASHES", broadcast_hashes)
+    assert load(books, "old-7", "new", "old-49999") == ["new"]
 
 
 def test_rows_read_stay_level_over_twenty_batches_and_a_restart(spark, books, probed, tmp_path):

@@ -35,6 +35,7 @@ _ENTRY = {
 }
 _ID_HASH, _HASH_BITS = "shiftrightunsigned(xxhash64(order_id), 1)", 63
 _MOST_BUCKET_BITS = 12
+_BROADCAST_HASHES = 2_000_000
 # A filter is asked about all the ids of a load, and should seldom be wrong about any of them.
 _FALSE_POSITIVES = 1e-7
 
@@ -42,14 +43,19 @@ _FALSE_POSITIVES = 1e-7
 def entries_for(run: Run, orders: DataFrame) -> DataFrame:
     """Entries among which are all those of the ``order_id`` of any of the orders.
 
-    A load of more than ``spark.tillbook.probedOrders`` would pass most filters, and gets them all.
+    A load of more than ``spark.tillbook.probedOrders`` would pass most filters. It scans the
+    index, which is cut down on the way if the load's hashes are few enough to be broadcast.
     """
     if not run.has(STAGED_ORDERS.name):
         return _as_entries(run.read("order_lines"))
     limit = int(run.spark.conf.get(PROBE_SETTING, str(DEFAULT_PROBED_ORDERS)))
-    hashes = [row[0] for row in orders.selectExpr(_ID_HASH).take(limit + 1)]
+    wanted = orders.selectExpr(f"{_ID_HASH} as id_hash")
+    hashes = [row.id_hash for row in wanted.take(limit + 1)]
     if len(hashes) > limit:
-        return run.read(STAGED_ORDERS.name).select(*_ENTRY)
+        entries = run.read(STAGED_ORDERS.name)
+        if wanted.count() <= _BROADCAST_HASHES:
+            entries = entries.join(F.broadcast(wanted), "id_hash", "left_semi")
+        return entries.select(*_ENTRY)
     depths = range(_MOST_BUCKET_BITS + 1)
     buckets = {(1 << bits) + (value >> _HASH_BITS - bits) for value in hashes for bits in depths}
     return STAGED_ORDERS.read(run, buckets).where(one_of("id_hash", set(hashes))).select(*_ENTRY)
