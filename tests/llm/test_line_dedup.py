@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, compress
 
 import numpy as np
 import pyarrow as pa
@@ -26,39 +26,43 @@ def plain_distance(first: str, second: str) -> int:
     return row[-1]
 
 
+def similar_pairs(lines: list[str], pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    return list(compress(pairs, are_similar([(lines[a], lines[b]) for a, b in pairs], 80)))
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.text("ab é", max_size=30), st.text("ab é", max_size=30), st.integers(0, 100))
 def test_edit_similarity_is_exact(first, second, percent):
     distance = plain_distance(first, second)
-    assert within_distance(first, second, distance)
-    assert not within_distance(first, second, distance - 1)
+    assert list(within_distance([(first, second)] * 2, [distance, distance - 1])) == [True, False]
     allowed = (100 - percent) * max(len(first), len(second))
-    assert are_similar(first, second, percent) == (100 * distance <= allowed)
+    assert are_similar([(first, second)], percent)[0] == (100 * distance <= allowed)
 
 
 def test_very_long_lines_are_verified_in_reasonable_time():
     draw = random.Random(19)
     line = words(draw, 100_000)
     moved = edited(draw, line[:5000] + words(draw, 300) + line[5000:-200], 500)
-    assert are_similar(" ".join(line), " ".join(moved), 95)
-    assert not are_similar(" ".join(line), " ".join(draw.sample(line, len(line))), 80)
+    assert are_similar([(" ".join(line), " ".join(moved))], 95)
+    assert not are_similar([(" ".join(line), " ".join(draw.sample(line, len(line))))], 80)
 
 
-def test_the_band_loses_no_alignment():
-    draw = random.Random(20)
-    for _ in range(40):
+def test_pairs_that_are_verified_together_lose_no_alignment():
+    draw, pairs = random.Random(20), []
+    for _ in range(60):
         line = words(draw, draw.randint(10, 50))
         other = edited(draw, line[draw.randint(0, 9) :] + words(draw, draw.randint(0, 9)), 3)
-        pair = " ".join(line), " ".join(other)
-        distance = plain_distance(*pair)
-        assert within_distance(*pair, distance) and not within_distance(*pair, distance - 1)
+        pairs.append((" ".join(line), " ".join(other)))
+    distances = [plain_distance(*pair) for pair in pairs]
+    limits = distances + [distance - 1 for distance in distances]
+    assert list(within_distance(pairs * 2, limits)) == [True] * 60 + [False] * 60
 
 
 def test_long_lines_with_edits_all_over_are_linked(spark):
     line = " ".join(words(random.Random(26), 6000))[:36_000].strip()
     # Every twentieth letter is changed, for the test.
     changed = "".join("x" if at % 20 == 7 else letter for at, letter in enumerate(line))
-    assert are_similar(line, changed, 94) and not are_similar(line, changed, 96)
+    assert are_similar([(line, changed)], 94) and not are_similar([(line, changed)], 96)
     assert values(duplicate_lines(documents(spark, [line, changed]))) == [(1, 0, 0, 0)]
 
 
@@ -78,14 +82,15 @@ def test_recall_on_the_lines_of_the_sample(spark, sample_data):
     table = pq.read_table(sample_data / "sf0.01" / "documents.parquet")
     forms = simhash.normal_forms(pc.split_pattern(table["text"].combine_chunks(), "\n").flatten())
     forms = sorted(set(forms.to_pylist()) - {""}, key=lambda form: (len(form), form))
-    holders, links = {}, []
+    holders, pairs = {}, []
     for line, form in enumerate(forms):
         shared = np.zeros(line)
         for word, count in Counter(form.split()).items():
             shared[holders.setdefault(word, [])] += count * len(word)
             holders[word].append(line)
         near = np.flatnonzero(3 * shared >= len(form.replace(" ", "")))
-        links += [(line, other) for other in near if are_similar(form, forms[other], 80)]
+        pairs += [(line, other) for other in near]
+    links = similar_pairs(forms, pairs)
 
     kept = dict(values(duplicate_lines(documents(spark, forms)), "doc_id", "kept_id"))
     found = [kept.get(one, one) == kept.get(other, other) for one, other in links]
@@ -102,7 +107,7 @@ def test_groups_equal_brute_force(spark, as_on_a_cluster, bucket_limit):
     lines += [draw.sample(line, len(line)) for line in lines[:20]]
     lines = [" ".join(line) for line in draw.sample(lines, len(lines))]
 
-    links = [(a, b) for a, b in combinations(range(300), 2) if are_similar(lines[a], lines[b], 80)]
+    links = similar_pairs(lines, list(combinations(range(300), 2)))
     roots = enumerate(smallest_reachable(300, links))
     docs = documents(spark, ["\n".join(lines[at : at + 5]) for at in range(0, 300, 5)])
     assert values(duplicate_lines(docs, bucket_limit=bucket_limit)) == [
@@ -119,7 +124,7 @@ def test_similar_lines_of_any_length_are_found_even_if_many_words_differ(spark,
     long_words = ["".join(words(draw, 3)) for _ in range(8)]
     pairs += [(" ".join(long_words), " ".join(f"{word}s" for word in long_words))]
     pairs += [("größe", "grüße"), ("all rights", "alt righks")]
-    pairs = [pair for pair in pairs if are_similar(*pair, 80)]
+    pairs = list(compress(pairs, are_similar(pairs, 80)))
     assert len(pairs) > 55
     docs = documents(spark, ["\n".join(pair) for pair in pairs])
     assert values(duplicate_lines(docs)) == [(doc, 1, doc, 0) for doc in range(len(pairs))]
@@ -138,6 +143,16 @@ def test_mistyped_lines_share_a_block_at_every_length(length):
         assert (prints[:300] == prints[300:]).any(axis=1).mean() >= recall
 
 
+@pytest.mark.parametrize("bucket_limit", [3, 512])
+def test_similar_lines_link_among_many_that_only_share_their_template(spark, bucket_limit):
+    draw = random.Random(33)
+    # The repeated letter adds hardly a gram, so all lines share nearly all blocks.
+    template, fillings = " ".join(words(draw, 60)), "cdfghjqwxyz"
+    lines = [f"{template} {letter * size}" for letter in fillings for size in (200, 201)]
+    found = duplicate_lines(documents(spark, lines), bucket_limit=bucket_limit)
+    assert values(found, "doc_id", "kept_id") == [(n + 1, n) for n in range(0, len(lines), 2)]
+
+
 def test_the_first_occurrence_stays_as_written(spark):
     long = " ".join(words(random.Random(11), 20_000))
     texts = [

@@ -1,67 +1,106 @@
-"""Deciding whether two lines are within a few edits of each other, exactly at any length."""
-
-_LOOK_AHEAD = 4
-_SKIPS = sorted(((i, j) for i in range(_LOOK_AHEAD) for j in range(_LOOK_AHEAD) if i or j), key=sum)
-# A narrower band than this costs no less, as the steps then take longer than their arithmetic.
-_NARROWEST_BAND = 1024
-
-
-def are_similar(first: str, second: str, min_percent: int) -> bool:
-    """Whether 1 - edit distance / greater length is at least ``min_percent`` per cent."""
-    allowed = max(len(first), len(second)) * (100 - min_percent) // 100
-    if abs(len(first) - len(second)) > allowed:
-        return False
-    first, second = _differing_parts(first, second)
-    if max(len(first), len(second)) <= allowed or _aligned_cost(first, second) <= allowed:
-        return True
-    limit = _NARROWEST_BAND
-    while limit < allowed:
-        if within_distance(first, second, limit):
-            return True
-        limit *= 8
-    return within_distance(first, second, allowed)
-
-
-def within_distance(first: str, second: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``, by Myers' bit vectors (1999).
-
-    A step computes a column of the table, but only the rows that so few edits can reach. Values
-    never fall along the diagonal on which the table ends, so the first too high there settles it.
+"""Deciding whether pairs of lines are within a few edits of each other, exactly at any length.
+
+This is Myers' bit-vector algorithm (1999) on the diagonal band that so few edits can reach (Hyyrö,
+2003). The bands of many pairs lie side by side in one long integer, so a step advances them all.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
+
+import numpy as np
+
+Pair = tuple[str, str]
+
+# Very long lines are tried in narrow bands first, which costs little if they are in fact close.
+_NARROWEST_BAND, _BAND_GROWTH = 1024, 16
+_BITS_AT_ONCE = 1 << 16
+_STRIDE = 31
+
+
+def are_similar(pairs: Sequence[Pair], min_percent: int) -> np.ndarray:
+    """For each pair, whether 1 - edit distance / greater length is ``min_percent`` or more."""
+    lengths = np.array([max(map(len, pair)) for pair in pairs], np.int64)
+    allowed = lengths * (100 - min_percent) // 100
+    similar, undecided, band = np.zeros(len(pairs), bool), np.arange(len(pairs)), _NARROWEST_BAND
+    while len(undecided):
+        limits = np.minimum(allowed[undecided], band).tolist()
+        similar[undecided] = within_distance([pairs[place] for place in undecided], limits)
+        undecided, band = np.flatnonzero(~similar & (allowed > band)), band * _BAND_GROWTH
+    return similar
+
+
+def within_distance(pairs: Sequence[Pair], limits: Sequence[int]) -> np.ndarray:
+    """For each pair, whether its Levenshtein distance is at most its limit."""
+    within, alike = np.zeros(len(pairs), bool), defaultdict(list)
+    for place, (pair, limit) in enumerate(zip(pairs, limits)):
+        shorter, longer = sorted(_differing_parts(*pair), key=len)
+        if len(longer) <= limit:
+            within[place] = True
+        elif len(longer) - len(shorter) <= limit:
+            size = limit.bit_length(), len(longer).bit_length()
+            alike[size].append((place, shorter, longer, limit))
+    for (bits, _), cases in alike.items():
+        count = max(_BITS_AT_ONCE >> bits, 1)
+        for start in range(0, len(cases), count):
+            places, *columns = zip(*cases[start : start + count])
+            within[list(places)] = _in_band(*columns)
+    return within
+
+
+def _in_band(shorter: Sequence[str], longer: Sequence[str], limits: Sequence[int]) -> np.ndarray:
+    """Follow the diagonal on which each table ends. Its values never fall: one too high is final.
+
+    Both lines of a pair are filled up with the same letters, which changes no distance.
     """
-    columns, rows = sorted((first, second), key=len)
-    surplus = len(rows) - len(columns)
-    if surplus > limit:
-        return False
-    slack, stride = (limit - surplus) // 2, max(limit // 2, 64)
-    # ``corner`` is the value above row ``top``; the bits tell how it changes from there down.
-    top = bottom = corner = rises = falls = 0
-
-    def value(row: int) -> int:
-        above = (1 << row - top) - 1
-        return corner + (rises & above).bit_count() - (falls & above).bit_count()
-
-    for start in range(0, len(columns), stride):
-        stop = min(start + stride, len(columns))
-        passed = max(start - slack, 0) - top
-        corner, top = value(top + passed) + stop - start, top + passed
-        known, bottom = (1 << bottom - top) - 1, min(stop + surplus + slack, len(rows))
-        band = (1 << bottom - top) - 1
-        rises, falls = rises >> passed | band ^ known, falls >> passed
-        places: dict[str, int] = {}
-        for place, letter in enumerate(rows[top:bottom]):
-            places[letter] = places.get(letter, 0) | 1 << place
-        for letter in columns[start:stop]:
-            equal = places.get(letter, 0)
-            unchanged = (((equal & rises) + rises) ^ rises) | equal | falls
-            grows = (falls | band ^ (unchanged | rises)) << 1 | 1
-            rises = ((rises & unchanged) << 1 | band ^ (unchanged | grows)) & band
-            falls = grows & unchanged & band
-        if value(stop + surplus) > limit:
-            return False
-    return True
-
-
-def _differing_parts(first: str, second: str) -> tuple[str, str]:
+    lengths, limits = np.array(list(map(len, longer))), np.array(limits)
+    costs = lengths - list(map(len, shorter))
+    # A band reaches ``slack`` beyond that diagonal and the main one. Its last bit stops carries.
+    slack = (limits - costs) // 2
+    width = limits.max() // 8 * 8 + 16
+    columns = _letters(longer, lengths.max() + _STRIDE)
+    shifted = ["\0" * above + line for above, line in zip((slack + costs).tolist(), shorter)]
+    rows = _letters(shifted, columns.shape[1] + width)
+    bits = np.arange(width)
+    falling = bits < (slack + costs)[:, None]
+    rising, live, done = ~falling & (bits < width - 1), np.arange(len(lengths)), 0
+
+    while len(live):
+        band = _packed(np.tile(bits < width - 1, (len(live), 1)))
+        diagonal = _packed(bits == slack[live, None])
+        rises, falls, free_steps = _packed(rising), _packed(falling), 0
+        own, other = rows[live, done : done + _STRIDE + width], columns[live, done : done + _STRIDE]
+        for step in range(_STRIDE):
+            equal = _packed(own[:, step : step + width] == other[:, step, None])
+            unchanged = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+            grows, below = falls | band ^ (unchanged | rises), unchanged >> 1 & band
+            rises, falls = rises & unchanged | band ^ (below | grows), below & grows
+            free_steps += unchanged & diagonal
+
+        # Each band has counted its free steps in binary, upward from the bit of its diagonal.
+        digits, counters = np.arange(_STRIDE.bit_length()), _unpacked(free_steps, rising.shape)
+        counts = np.take_along_axis(counters, slack[live, None] + digits, axis=1) @ (1 << digits)
+        costs[live] += _STRIDE - counts
+        done += _STRIDE
+        goes_on = (costs[live] <= limits[live]) & (lengths[live] > done)
+        rising, falling = (_unpacked(number, rising.shape)[goes_on] for number in (rises, falls))
+        live = live[goes_on]
+    return costs <= limits
+
+
+def _letters(lines: Sequence[str], length: int) -> np.ndarray:
+    return np.array(lines, f"U{length}").view(np.uint32).reshape(len(lines), length)
+
+
+def _packed(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little"), "little")
+
+
+def _unpacked(number: int, shape: tuple[int, int]) -> np.ndarray:
+    packed = np.frombuffer(number.to_bytes(shape[0] * shape[1] // 8, "little"), np.uint8)
+    return np.unpackbits(packed, bitorder="little").reshape(shape)
+
+
+def _differing_parts(first: str, second: str) -> Pair:
     """The strings without their common start and end, which add nothing to the distance."""
     for _ in ("start", "end"):
         shorter = min(len(first), len(second))
@@ -69,25 +108,3 @@ def _differing_parts(first: str, second: str) -> tuple[str, str]:
         common = (32 * shorter - (left ^ right).bit_length()) // 32
         first, second = first[common:][::-1], second[common:][::-1]
     return first, second
-
-
-def _aligned_cost(first: str, second: str) -> int:
-    """An upper bound on the distance, in linear time, from pairing equal words greedily."""
-    left, right = first.split(" "), second.split(" ")
-    cost = at = to = 0
-    left_end, right_end = len(left), len(right)
-    while at < left_end and to < right_end:
-        i = j = 1
-        if left[at] != right[to]:
-            for i, j in _SKIPS:
-                if left[at + i : at + i + 2] == right[to + j : to + j + 2]:
-                    break
-            else:
-                i = j = 1
-            cost += max(_width(left[at : at + i]), _width(right[to : to + j]))
-        at, to = at + i, to + j
-    return cost + _width(left[at:]) + _width(right[to:])
-
-
-def _width(words: list[str]) -> int:
-    return sum(map(len, words)) + len(words)

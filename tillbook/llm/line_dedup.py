@@ -36,7 +36,7 @@ def duplicate_lines(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    bucket_limit: int = 256,
+    bucket_limit: int = 512,
 ) -> DataFrame:
     """Every occurrence of a line but the first of its group, by id and then position.
 

@@ -4,7 +4,7 @@ Fingerprints that differ in fewer bits than they have blocks must agree on a who
 pigeonhole principle (Manku et al., 2007); as edits keep to some blocks, so do most that differ in
 far more. Forms with an equal block share a bucket. Each is first verified against its bucket's
 leader, which connects a family of any size in linear time. Only forms that are then still apart
-are compared with the rest of their buckets. Each pair is verified once, wherever it has met.
+are compared with the rest of their buckets, in tiles, and each pair only in its first bucket.
 """
 
 import math
@@ -31,6 +31,7 @@ DEFAULT_BLOCKS = 32
 # in common. Lines with fewer seldom have an equal block.
 _MAX_DIFFERING = 0.41
 _ENTRIES_PER_TABLE = 1 << 17
+_PAIRS_AT_ONCE = 1 << 16
 # The last byte of a node is the logarithm of its form's length, times this.
 _LENGTH_STEPS = 11
 _PAIR = "node bigint, other bigint"
@@ -50,12 +51,13 @@ def similar_forms(lines: DataFrame, min_percent: int, blocks: int, bucket_limit:
     suspects = checkpointed(map_batches(suspects, partial(_described, blocks), schema))
 
     leaders = entries.groupBy("bucket").agg(F.min("node").alias("other"))
-    led = lookup(entries, leaders, "bucket").where("other < node").select("node", "other")
-    led = _with_both(led.distinct(), suspects, "fingerprint")
-    led = checkpointed(map_batches(led, _close_ends, _PAIR))
-    groups = connected_components(_verified(led, suspects, min_percent))
-    rest = _pairs_across(groups, entries, suspects, min_percent, bucket_limit).subtract(led)
-    further = checkpointed(_verified(checkpointed(rest), suspects, min_percent))
+    followers = checkpointed(lookup(entries, leaders, "bucket").where("other < node"))
+    led = _with_both(followers.drop("bucket").distinct(), suspects, "fingerprint")
+    led = _with_both(checkpointed(map_batches(led, _close_ends, _PAIR)), suspects, "form")
+    groups = connected_components(map_batches(led, partial(_similar_ends, min_percent), _PAIR))
+    tiles = _open_tiles(groups, followers.drop("other"), suspects, bucket_limit)
+    link = partial(_links_in_tiles, min_percent)
+    further = checkpointed(map_small_groups(tiles, ["tile"], link, _PAIR))
     return groups if further.isEmpty() else _merged(groups, further)
 
 
@@ -117,10 +119,10 @@ def _described(blocks: int, forms: pa.RecordBatch) -> Iterator[Columns]:
     yield forms["node"], forms["form"], pc.utf8_length(forms["form"]), packed
 
 
-def _pairs_across(
-    groups: DataFrame, entries: DataFrame, suspects: DataFrame, min_percent: int, bucket_limit: int
+def _open_tiles(
+    groups: DataFrame, entries: DataFrame, suspects: DataFrame, bucket_limit: int
 ) -> DataFrame:
-    """The forms with close fingerprints that share a bucket but not yet a group.
+    """The forms of the buckets that still hold several groups, once for each ``tile``.
 
     A bucket is cut into slices, which meet as tiles. Those of its largest group need not meet.
     """
@@ -140,7 +142,7 @@ def _pairs_across(
     is_settled = F.col("group") == F.col("largest")
     own = F.when(is_settled, roaming + dealt(settled, "node"))
     members = lookup(grouped, checkpointed(buckets.where(roaming > 0)), "bucket", "inner")
-    sliced = lookup(members, suspects.drop("form"), "node").withColumns(
+    sliced = lookup(members, suspects, "node").withColumns(
         {
             "own": own.otherwise(dealt(roaming, "node")),
             "partners": F.when(is_settled, roaming).otherwise(roaming + settled),
@@ -148,41 +150,40 @@ def _pairs_across(
     )
     tiles = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
-    tiles = tiles.select(tile, "own", "other", "node", "group", "length", "fingerprint")
-    close = partial(_close_pairs, min_percent)
-    return map_small_groups(tiles, ["tile"], close, _PAIR)
+    block = F.shiftright("bucket", simhash.BLOCK_BITS).alias("block")
+    return tiles.select(tile, block, "own", "other", "group", *suspects.columns)
 
 
-def _close_pairs(min_percent: int, forms: pa.Table, _: list[slice]) -> Iterator[Columns]:
-    own, other, nodes, groups, lengths = (
+def _links_in_tiles(min_percent: int, forms: pa.Table, _: list[slice]) -> Iterator[Columns]:
+    block, own, other, nodes, groups, lengths = (
         forms[name].to_numpy().astype(np.int64)
-        for name in ("own", "other", "node", "group", "length")
+        for name in ("block", "own", "other", "node", "group", "length")
     )
-    prints = _fingerprint_rows(column(forms, "fingerprint"))
+    prints, texts = _fingerprint_rows(column(forms, "fingerprint")), forms["form"].to_numpy()
     for left, right in _pairs_in_tiles(forms["tile"].to_numpy()):
         one, two = lengths[left], lengths[right]
         is_open = (own[left] == other[right]) & (groups[left] != groups[right])
         is_open &= 100 * np.minimum(one, two) >= min_percent * np.maximum(one, two)
         left, right = left[is_open], right[is_open]
-        close = _are_close(prints[left], prints[right])
-        ends = nodes[left[close]], nodes[right[close]]
-        yield np.maximum(*ends), np.minimum(*ends)
+        one, two = prints[left], prints[right]
+        is_due = ((one == two).argmax(axis=1) == block[left]) & _are_close(one, two)
+        left, right = left[is_due], right[is_due]
+        similar = are_similar(list(zip(texts[left], texts[right])), min_percent)
+        yield nodes[left[similar]], nodes[right[similar]]
 
 
-def _pairs_in_tiles(tiles: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows that lie in one tile: neighbours first, then those two apart, and so on."""
+def _pairs_in_tiles(tiles: np.ndarray) -> Iterator[np.ndarray]:
+    """The pairs of rows of one tile, in batches: neighbours, then those two apart, and so on."""
     starts = run_starts(tiles)
     sizes = np.diff(starts, append=len(tiles))
-    rows, stops = np.arange(len(tiles)), np.repeat(starts + sizes, sizes)
-    for gap in range(1, sizes.max()):
+    rows, stops, batch, count = np.arange(len(tiles)), np.repeat(starts + sizes, sizes), [], 0
+    for gap in range(1, sizes.max() + 1):
         rows = rows[rows + gap < stops[rows]]
-        yield rows, rows + gap
-
-
-def _verified(pairs: DataFrame, suspects: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs whose forms are similar."""
-    verify = partial(_similar_ends, min_percent)
-    return map_batches(_with_both(pairs, suspects, "form"), verify, _PAIR)
+        batch.append([rows, rows + gap])
+        count += len(rows)
+        if count >= _PAIRS_AT_ONCE or not len(rows):
+            yield np.concatenate(batch, axis=1)
+            batch, count = [], 0
 
 
 def _with_both(pairs: DataFrame, suspects: DataFrame, name: str) -> DataFrame:
@@ -201,7 +202,7 @@ def _close_ends(pairs: pa.RecordBatch) -> Iterator[Columns]:
 
 def _similar_ends(min_percent: int, pairs: pa.RecordBatch) -> Iterator[Columns]:
     forms = zip(pairs["node_form"].to_pylist(), pairs["other_form"].to_pylist())
-    similar = [are_similar(*both, min_percent) for both in forms]
+    similar = are_similar(list(forms), min_percent)
     yield pairs["node"].filter(similar), pairs["other"].filter(similar)
 
 
