@@ -48,3 +48,14 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
 def test_a_corpus_without_text(spark, tmp_path, texts):
     folder = write_corpus(spark, tmp_path, texts, list(range(len(texts))))
     assert values(corpus_pipeline.run(spark, folder), "length") == [1] * len(texts)
+
+
+def test_a_text_of_some_megabytes_passes_every_stage_whole(spark, tmp_path):
+    draw = random.Random(30)
+    lines = [" ".join(words(draw, 200)) for _ in range(1500)]
+    # The address is made up for the test.
+    folder = write_corpus(spark, tmp_path, ["\n".join([*lines, lines[0], "Ask a@b.org"])], [1])
+    pieces = values(corpus_pipeline.run(spark, folder), "piece", "ids")
+    ids = np.frombuffer(b"".join(ids for _, ids in pieces), "<u4")[:-1].tolist()
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file(queries.BYTE_TOKENIZER))
+    assert tokenizer.decode(ids).split("\n") == [*lines, "Ask [EMAIL]"]

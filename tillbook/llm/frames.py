@@ -18,7 +18,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     Nothing reads those files once the table exists, but Spark would keep them until its next
     garbage collection, so a job of many steps would need disk for all its shuffles at once.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+    return written(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -28,7 +28,7 @@ def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., Dat
     def run(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
         folder = scratch_folder(rows.sparkSession, "result")
         with scratch_scope(rows.sparkSession):
-            return _written(operator(rows, *arguments, **options), folder)
+            return written(operator(rows, *arguments, **options), folder)
 
     return run
 
@@ -100,7 +100,8 @@ def dealt(parts: Column | int, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(parts))
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def written(rows: DataFrame, folder: str) -> DataFrame:
+    """``checkpointed``, in a new folder of the caller's choice."""
     spark = rows.sparkSession
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")

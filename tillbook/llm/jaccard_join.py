@@ -50,15 +50,15 @@ def near_duplicate_groups(
 
     A null or blank text has no shingle and links with nothing. Rows without an id are left out; of
     rows that share one, the greatest text counts. Other columns are ignored, and an empty table
-    gives an empty result.
+    gives an empty result. Texts of any length are compared whole.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be above 0 and at most 100")
     texts = identified_texts(docs, id_column, text_column)
     sizes = checkpointed(set_sizes(texts, shingle_words))
     hopeful = sizes.where(f"size > 0 and 100 * (size - private) >= {min_percent} * size")
-    # Hashing the sizes lets the texts stream through the join without being sorted.
-    hopeful = texts.join(hopeful.hint("shuffle_hash"), "id")
+    # Both sides grow with the corpus, so they are merged, which can spill.
+    hopeful = texts.join(hopeful.hint("merge"), "id")
     sets = checkpointed(with_token_sets(hopeful, shingle_words))
     open_groups = partial(_open_groups, sets, block_tokens)
 
@@ -124,7 +124,7 @@ def _qualifying_groups(sets: DataFrame, members: DataFrame, min_percent: int) ->
     its rarest tokens and counts the others as hits, so a common passage is looked up only by
     documents that consist of little else. The queries of a group look up each token together.
     """
-    entries = sets.select("id", "tokens").join(members.hint("shuffle_hash"), "id")
+    entries = sets.select("id", "tokens").join(members.hint("merge"), "id")
     entries = entries.select("id", "size", "group", "is_query", F.explode("tokens").alias("token"))
     matrix = entries.groupBy("token", F.col("group").alias("other"))
     matrix = checkpointed(matrix.agg(F.min("size").alias("least"), F.max("size").alias("most")))
