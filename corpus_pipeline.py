@@ -4,19 +4,22 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 works on all that the stage before it kept. All but the last return the columns that they were
 given, with ``n_chars`` following the text. Null and empty texts pass through and are packed as a
 lone end token. Rows that share an id become one at the first deduplication; rows without an id are
-never taken for duplicates. An empty table gives an empty result.
+never taken for duplicates. Texts of any length are treated whole, and further columns pass through
+whatever their names. An empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import queries
-from tillbook.llm.frames import checkpointed, named, one_row_per_id, unused_name
+from tillbook.llm.frames import named, one_row_per_id, unused_name, written
 from tillbook.llm.jaccard_join import near_duplicate_groups
 from tillbook.llm.line_dedup import remove_duplicate_lines
 from tillbook.llm.packing import pack_pieces
 from tillbook.llm.pii import redact_personal_data
 from tillbook.llm.toxicity import score_toxicity
+from tillbook.sources.files import SharedPath
+from tillbook.sources.scratch import scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Of each group of near duplicates, keep the document with the smallest id."""
     copy = unused_name()
     copies = near_duplicate_groups(docs).where("doc_id != component_id")
-    copies = copies.select(F.col("doc_id").alias(copy)).hint("shuffle_hash")
+    copies = copies.select(F.col("doc_id").alias(copy))
     unique = one_row_per_id(docs, "doc_id", "text")
     return unique.join(copies, F.col("doc_id") == F.col(copy), "left_anti")
 
@@ -62,10 +65,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each hands over through Parquet in the shared folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``. Each hands over through Parquet in the shared folder.
+
+    What a stage wrote is dropped as soon as the next has finished.
+    """
+    docs, previous = queries.read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        location = scratch_folder(spark, name)
+        folder = SharedPath(spark, location).make_temporary_folder()
+        with scratch_scope(spark):
+            docs = written(stage(spark, docs, sf_dir), f"{location}/documents")
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
 
 
