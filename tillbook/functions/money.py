@@ -4,6 +4,7 @@ Spark silently cuts a product or quotient of wide decimals down to six places. A
 rounded once, at the end, so these helpers keep every place until then.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
 from functools import reduce
 from operator import add
@@ -80,9 +81,14 @@ def wide(*terms: Column) -> Column:
 
     Such a wide amount keeps places that no single decimal of its size could.
     """
-    part = reduce(add, (F.pmod(term, 1) for term in terms))
-    whole = reduce(F.try_add, map(F.floor, (*terms, part)))
-    return F.struct(whole.alias("whole"), F.pmod(part, 1).alias("part"))
+    names = [f"term_{place}" for place in range(len(terms))]
+
+    def summed(bound: Column) -> Column:
+        part = reduce(add, (F.pmod(bound[name], 1) for name in names))
+        whole = reduce(F.try_add, (F.floor(bound[name]) for name in names), F.floor(part))
+        return F.struct(whole.alias("whole"), F.pmod(part, 1).alias("part"))
+
+    return _once(F.struct(*(term.alias(name) for term, name in zip(terms, names))), summed)
 
 
 def wide_sum(amount: Column) -> Column:
@@ -94,15 +100,28 @@ def wide_sum(amount: Column) -> Column:
 def wide_product(amount: Column, factor: Column, places: int) -> Column:
     """A wide amount of at most twelve places times a factor of so many places and 19 digits."""
     shift, factor = F.lit(Decimal(10**places)), factor.cast(f"decimal(19,{places})")
-    low = F.pmod(amount["whole"], shift)
-    high = ((amount["whole"] - low) / shift).cast("decimal(38,0)")
-    large = F.try_multiply(high, (factor * shift).cast("decimal(19,0)"))
-    return wide(large, low * factor, amount["part"] * factor)
+
+    def product(bound: Column) -> Column:
+        low = F.pmod(bound["whole"], shift)
+        high = ((bound["whole"] - low) / shift).cast("decimal(38,0)")
+        large = F.try_multiply(high, (factor * shift).cast("decimal(19,0)"))
+        return wide(large, low * factor, bound["part"] * factor)
+
+    return _once(amount, product)
 
 
 def wide_rounded(amount: Column, places: int) -> Column:
     """A wide amount ``rounded`` once; null if the result cannot hold it."""
-    whole, part = amount["whole"], amount["part"]
-    toward_zero = ((whole < 0) & (part > 0)).cast("decimal(1,0)")
-    units = (whole + toward_zero).try_cast(f"decimal({38 - places},0)")
-    return F.try_add(units, F.round(part - toward_zero, places)).cast(f"decimal(38,{places})")
+
+    def narrowed(bound: Column) -> Column:
+        whole, part = bound["whole"], bound["part"]
+        toward_zero = ((whole < 0) & (part > 0)).cast("decimal(1,0)")
+        units = (whole + toward_zero).try_cast(f"decimal({38 - places},0)")
+        return F.try_add(units, F.round(part - toward_zero, places)).cast(f"decimal(38,{places})")
+
+    return _once(amount, narrowed)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Pasted in at every mention, chained values would grow exponentially."""
+    return F.transform(F.array(value), use)[0]
