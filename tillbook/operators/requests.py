@@ -1,6 +1,6 @@
 """Request bodies for the point-of-sale service, as lines of text, and their records read back.
 
-A body is one JSON document whatever its size. It has a line for every thousand records, so that no
+A body is one JSON document whatever its size. It has a line for every 10,000 records, so that no
 cell ever holds a long one whole. Blank lines fill it up to a power of eight. Bodies of as many
 lines are written side by side into one folder, by a writer that starts a new file after just that
 many: each body gets a file of its own, without the cost of a folder of its own.
@@ -18,7 +18,7 @@ from tillbook.sources.scratch import materialize
 # A body's file among all of the outbox: the write, the task in it, and the task's file.
 FILE_KEY = ("folder", "writer", "file_no")
 
-_RECORDS_PER_LINE = 1000
+_RECORDS_PER_LINE = 10_000
 _BODY_PATH = r"/run=([^/]+)/part-(\d+)-[^/]+-c(\d+)\.txt\z"
 
 

@@ -26,6 +26,13 @@ REQUEST_ITEMS = "request_items"
 MIRROR = "pos_catalog"
 IGNORED_RECORDS = "pos_catalog_ignored"
 
+# On a mounted disk Hadoop would make a checksum file beside each body, which no sender reads.
+_PLAIN_FILES = {
+    "compression": "none",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 def send_product_creations(sheets: DataFrame, outbox: Books) -> Receipt:
     """Queue a body per sheet of products for the tills only. A faulty line refuses its file."""
@@ -130,7 +137,7 @@ def _queue(run: Run, lines: DataFrame, layout: Layout, record: Column, endpoint:
     for n_lines in lengths.result() or [1]:
         is_so_long = F.col("n_lines") == n_lines
         text = requests.body_lines(placed, bodies.where(is_so_long), endpoint, writers)
-        rolling = {"maxRecordsPerFile": n_lines, "compression": "none"}
+        rolling = {"maxRecordsPerFile": n_lines, **_PLAIN_FILES}
         folder = run.append(REQUEST_BODIES, text, file_format="text", options=rolling)
         folders.append(F.when(is_so_long, folder))
     run.append(REQUESTS, requests.number_files(bodies).withColumn("folder", F.coalesce(*folders)))
