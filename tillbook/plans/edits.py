@@ -37,6 +37,7 @@ def merge_edits(responses: DataFrame, books: Books, days: Sequence[date] | None
     written again.
     """
     with books.begin() as run:
+        order_index.ensure_index(run)
         landed = materialize(orders.scan_order_pages(of_days(responses, days)))
         versions = orders.valid_versions(landed)
         known = order_index.entries_for(run, versions)

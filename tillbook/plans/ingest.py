@@ -45,6 +45,7 @@ def stage_orders(run: Run, responses: DataFrame) -> None:
     Which orders load, and under which ids, is worked out on a narrow row per order. The wide rows
     are touched only to be written.
     """
+    order_index.ensure_index(run)
     landed = materialize(orders.scan_order_pages(responses))
     quarantine_flawed(run, landed)
     staged = order_index.entries_for(run, orders.valid_versions(landed))

@@ -61,13 +61,16 @@ def entries_for(run: Run, orders: DataFrame) -> DataFrame:
     return STAGED_ORDERS.read(run, buckets).where(one_of("id_hash", set(hashes))).select(*_ENTRY)
 
 
-def add_entries(run: Run, orders: DataFrame, count: int) -> None:
-    """Enter about ``count`` orders, or their lines. The first call enters the opening ones too."""
-    entries = _as_entries(orders)
+def ensure_index(run: Run) -> None:
+    """Enter the opening orders if there is no index yet, as a run must before it adds any."""
     if not run.has(STAGED_ORDERS.name):
         opening = run.read("order_lines")
-        entries, count = entries.union(_as_entries(opening)), count + opening.count()
-    _write(run, entries.distinct(), count)
+        add_entries(run, opening, opening.count())
+
+
+def add_entries(run: Run, orders: DataFrame, count: int) -> None:
+    """Enter about ``count`` orders, or their lines."""
+    _write(run, _as_entries(orders).distinct(), count)
 
 
 def merge_entries(run: Run, entries: DataFrame, replacing: Collection[str]) -> None:

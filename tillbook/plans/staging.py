@@ -106,6 +106,7 @@ def append_staging(run: Run, lines: DataFrame) -> None:
     """Add lines that have ids of their own to the staging table, and enter their orders."""
     count, highest = lines.agg(F.count("*"), F.max("id")).first()
     append_lines(run, lines, lines, max(last_line_id(run), highest or 0))
+    order_index.ensure_index(run)
     order_index.add_entries(run, lines, count)
 
 
