@@ -67,11 +67,13 @@ def _seated_grams(forms: pa.Array, seats: int) -> np.ndarray:
         # The leading bits of a lot name its seat. What runs over a line's end draws 0: no seat.
         draws = math.ceil(seats / one_in)
         factors = mix(np.arange(1, draws + 1, dtype=np.uint64)) | 1
-        lots = (grams * factors[:, None] >> 32).astype(np.uint32)
         highest = np.zeros((len(lines), draws * one_in), np.uint32)
         rows = np.repeat(np.arange(0, highest.size, highest.shape[1]), np.diff(offsets))
-        places = rows + lots // math.ceil(2**32 / highest.shape[1])
-        np.maximum.at(highest.ravel(), places.ravel(), lots.ravel())
+        for start in range(0, len(grams), 2 * _LETTERS_AT_ONCE):
+            part = slice(start, start + 2 * _LETTERS_AT_ONCE)
+            lots = (grams[part] * factors[:, None] >> 32).astype(np.uint32)
+            places = rows[part] + lots // math.ceil(2**32 / highest.shape[1])
+            np.maximum.at(highest.ravel(), places.ravel(), lots.ravel())
         seated[lines] = np.where(seated[lines], seated[lines], highest[:, :seats])
     return seated
 
