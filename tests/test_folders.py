@@ -36,6 +36,8 @@ def test_any_file_system_gives_the_same_files_and_the_empty_ones_too(spark, fold
     assert any(path.endswith(".json") for path in files.inputFiles()) != by_executors
     plan = files._jdf.queryExecution().optimizedPlan().toString()
     assert ("LocalRelation" in plan) != by_executors
+    rest = read_files(spark, location, "*.json", ["day=*"], but=files.where("size > 0"))
+    assert values(rest, "entry") == ["day=1/empty +.json"]
 
 
 def test_a_file_is_opened_only_if_its_content_is_needed(spark, folder):

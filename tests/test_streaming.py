@@ -130,6 +130,68 @@ def test_the_inbox_takes_each_file_of_a_folder_once(make_books, crash_once, tmp_
     assert values(books.read(UNREADABLE), "file_name") == ["cut.xlsx", "empty.xlsx"]
 
 
+@pytest.mark.parametrize("by_executors", [True, False])
+def test_each_kind_of_form_has_an_inbox_of_its_own(spark, make_books, tmp_path, by_executors):
+    books, folder = make_books(**MASTERS), str(tmp_path)
+    if not by_executors:
+        settings = spark._jsc.hadoopConfiguration()
+        settings.set("fs.viewfs.mounttable.inboxes.link./in", tmp_path.as_uri())
+        folder = "viewfs://inboxes/in"
+    for kind in ("product", "purchase"):
+        (tmp_path / kind).mkdir()
+        (tmp_path / kind / "empty.xlsx").touch()
+        inbox.stream_workbook_folder(f"{folder}/{kind}", kind, None, books).awaitTermination()
+    assert values(books.read(UNREADABLE), "kind") == ["product", "purchase"]
+
+
+def test_page_files_are_taken_once_and_a_quiet_tick_is_no_run(make_books, crash_once, tmp_path):
+    books, day = make_books(), tmp_path / "request_day=2024-01-05"
+    day.mkdir()
+
+    def land(number, names):
+        page = order_page(number, [pos_order(name) for name in names])
+        (day / f"{number}.json").write_text(page["body"])
+
+    def start():
+        return sales.stream_page_folder(str(tmp_path), books)
+
+    land(2, "ab")
+    crash_once(start)
+    land(2, "x")
+    land(1, "bc")
+    (day / "3.json").touch()
+    start().awaitTermination()
+    start().awaitTermination()
+    assert books.begin().number == 3
+    assert values(read_staging(books), "id", "order_id") == [(1, "a"), (2, "b"), (3, "c")]
+    assert values(books.read(ingest.QUARANTINE), "response_id") == [3]
+
+
+def test_files_of_a_failed_run_are_taken_again_and_their_log_is_merged(
+    outbox, tmp_path_factory, monkeypatch
+):
+    monkeypatch.setattr(batches, "_COMPACT_EVERY", 2)
+    folder, calls = tmp_path_factory.mktemp("landing"), count()
+
+    def add_files(run, files):
+        run.append("contents", files.select("content"))
+        if next(calls) == 0:
+            raise OSError("stopped before publishing")
+
+    def catch_up():
+        batches.publish_files(str(folder), "*", outbox, "notes", add_files).awaitTermination()
+
+    (folder / "one").write_text("1")
+    with pytest.raises(StreamingQueryException, match="stopped before publishing"):
+        catch_up()
+    catch_up()
+    (folder / "two").write_text("2")
+    catch_up()
+    assert values(outbox.read("contents")) == [b"1", b"2"]
+    assert values(outbox.read("files_of_notes"), "entry") == ["one", "two"]
+    assert len(outbox.begin().folders("files_of_notes")) == 1
+
+
 def test_a_stream_merges_its_small_folders_as_it_goes(spark, make_books, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "_COMPACT_EVERY", 2)
     books = make_books()

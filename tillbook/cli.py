@@ -31,7 +31,12 @@ from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Tables, TableSource
 from tillbook.streaming.batches import watch_table
 from tillbook.streaming.inbox import stream_workbook_folder
-from tillbook.streaming.sales import stream_daily_sales, stream_ingest_orders, stream_post_sales
+from tillbook.streaming.sales import (
+    stream_daily_sales,
+    stream_ingest_orders,
+    stream_page_folder,
+    stream_post_sales,
+)
 from tillbook.streaming.stock import stream_stock_balances
 
 _OPTIONS = {
@@ -371,6 +376,13 @@ def _stream_orders(call: Call) -> None:
     stream_ingest_orders(responses, call.books(), call.args.every).awaitTermination()
 
 
+@_command("--books", "--landing", "--every", "--days")
+def _stream_pages(call: Call) -> None:
+    """Stage orders as their pages arrive as JSON files."""
+    args = call.args
+    stream_page_folder(args.landing, call.books(), args.days, args.every).awaitTermination()
+
+
 @_command("--books", "--landing", "--every", *_CHAIN)
 def _stream_daily_sales(call: Call) -> None:
     """Keep each store's sales for the day up to date."""

@@ -24,27 +24,34 @@ _TASK_BYTES, _OPENING_BYTES = 128 << 20, 128 << 10
 
 
 def read_files(
-    spark: SparkSession, folder: str, pattern: str, subfolders: Collection[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    subfolders: Collection[str] | None = None,
+    but: DataFrame | None = None,
 ) -> DataFrame:
     """The ``path``, ``size``, ``modified_at`` and ``content`` of the files that fit a pattern.
 
     They lie in the folder itself, or in those that fit any of the patterns in ``subfolders``. Names
-    that start with a dot or an underscore are hidden. Files that come later are not seen.
+    that start with a dot or an underscore are hidden. Files that come later are not seen. Each has
+    its path within the folder as ``entry``; those with an ``entry`` of ``but`` are left out.
     """
-    try:
-        files, root = fs.FileSystem.from_uri(SharedPath(spark, folder).uri().replace("s3a:", "s3:"))
-        is_reachable = files.get_file_info(root).type == fs.FileType.Directory
-    except (OSError, pa.ArrowException):
-        is_reachable = False
-    if not is_reachable:
-        return _read_by_spark(spark, folder, pattern, subfolders)
 
+    def wanted(found: DataFrame) -> DataFrame:
+        entry = F.substring_index("path", "/", -1 if subfolders is None else -2)
+        found = found.withColumn("entry", entry)
+        return found if but is None else found.join(but.select("entry"), "entry", "left_anti")
+
+    if not (opened := _opened(spark, folder)):
+        return wanted(_read_by_spark(spark, folder, pattern, subfolders))
+
+    files, root = opened
     parents = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"))
     cores = spark.sparkContext.defaultParallelism
     if subfolders is not None:
         parents = _children(parents, files, fs.FileType.Directory, subfolders)
         parents = parents.repartition(cores, "path")
-    listing = materialize(_children(parents, files, fs.FileType.File, [pattern]))
+    listing = materialize(wanted(_children(parents, files, fs.FileType.File, [pattern])))
     work = listing.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
 
     @F.udf("binary", useArrow=False)
@@ -56,6 +63,19 @@ def read_files(
     return dealt.withColumn("content", content("path"))
 
 
+def executors_can_list(spark: SparkSession, folder: str) -> bool:
+    """Whether ``read_files`` lists this folder on the executors, and opens only what is needed."""
+    return _opened(spark, folder) is not None
+
+
+def _opened(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str] | None:
+    try:
+        files, root = fs.FileSystem.from_uri(SharedPath(spark, folder).uri().replace("s3a:", "s3:"))
+        return (files, root) if files.get_file_info(root).type == fs.FileType.Directory else None
+    except (OSError, pa.ArrowException):
+        return None
+
+
 def _children(
     parents: DataFrame, files: fs.FileSystem, kind: fs.FileType, patterns: Collection[str]
 ) -> DataFrame:

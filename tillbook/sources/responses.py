@@ -11,6 +11,7 @@ from tillbook.sources.folders import read_files
 from tillbook.sources.tables import conform
 
 HTTP_OK = 200
+PAGE_FILES = "*.json"
 
 _END_MARK = "tillbook: end of body"
 _PAGE_FILE = r"\A([0-9]+)(?:-([0-9]+)-([0-9]+))?\.json\z"
@@ -44,9 +45,18 @@ def read_page_files(
     ids rise in order of arrival, which decides between two versions of an order. A file of no bytes
     has no body. One with another name gets a negative id, and a ``file_flaw`` that sets it aside.
     """
-    subfolders = [f"request_day={day}" for day in (["*"] if days is None else days)]
+    return as_pages(read_files(spark, folder, PAGE_FILES, day_folders(days)))
+
+
+def day_folders(days: Collection[date] | None) -> list[str]:
+    """Patterns for the subfolders that hold the pages of some days, or of all."""
+    return [f"request_day={day}" for day in (["*"] if days is None else days)]
+
+
+def as_pages(files: DataFrame) -> DataFrame:
+    """What ``read_files`` gives for a folder of pages, with the columns of ``pos_responses``."""
     day = F.regexp_extract("path", r"/request_day=([^/]+)/[^/]+\z", 1)
-    files = read_files(spark, folder, "*.json", subfolders).select(
+    files = files.select(
         F.substring_index("path", "/", -1).alias("name"),
         day.try_cast("date").alias("request_day"),
         F.col("modified_at").alias("received_at"),

@@ -20,8 +20,9 @@ from tillbook.sources.tables import conform, spread
 cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+XLSX_FILES = "*.[xX][lL][sS][xX]"
+
 _FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_XLSX_FILES = "*.[xX][lL][sS][xX]"
 _ROWS_PER_BATCH = 10_000
 
 _DECODED = pa.schema(
@@ -40,7 +41,7 @@ def read_workbook_files(
     spark: SparkSession, folder: str, kind: str, submitted_by: str | None = None
 ) -> DataFrame:
     """The XLSX files in a folder, with the columns of ``workbooks``."""
-    return _as_workbooks(read_files(spark, folder, _XLSX_FILES), kind, submitted_by)
+    return as_workbooks(read_files(spark, folder, XLSX_FILES), kind, submitted_by)
 
 
 def read_workbook_folders(
@@ -58,8 +59,8 @@ def empty_workbook_files(
     spark: SparkSession, folder: str, kind: str, submitted_by: str | None = None
 ) -> DataFrame:
     """The XLSX files of no bytes, which no stream returns but which need a verdict too."""
-    files = read_files(spark, folder, _XLSX_FILES).where(F.col("size") == 0)
-    return _as_workbooks(files.withColumn("content", F.lit(b"")), kind, submitted_by)
+    files = read_files(spark, folder, XLSX_FILES).where(F.col("size") == 0)
+    return as_workbooks(files.withColumn("content", F.lit(b"")), kind, submitted_by)
 
 
 def watch_workbook_files(
@@ -67,7 +68,7 @@ def watch_workbook_files(
 ) -> DataFrame:
     """A stream of the XLSX files that are moved into a folder."""
     reader = spark.readStream.format("binaryFile").schema(_FILES_SCHEMA)
-    return _as_workbooks(reader.load(folder, pathGlobFilter=_XLSX_FILES), kind, submitted_by)
+    return as_workbooks(reader.load(folder, pathGlobFilter=XLSX_FILES), kind, submitted_by)
 
 
 def scan_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -110,7 +111,8 @@ def sheet_cells(sheets: DataFrame) -> DataFrame:
     )
 
 
-def _as_workbooks(files: DataFrame, kind: str, submitted_by: str | None) -> DataFrame:
+def as_workbooks(files: DataFrame, kind: str, submitted_by: str | None) -> DataFrame:
+    """The ``path`` and ``content`` of files as the columns of ``workbooks``."""
     workbooks = files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         *constants(kind=kind, submitted_by=submitted_by),

@@ -1,6 +1,6 @@
 """Reading a landing folder as a stream, and publishing each of its batches exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.plans.upkeep import compact_recent
 from tillbook.sources.books import Books, ConcurrentRunError, Run
+from tillbook.sources.folders import read_files
 from tillbook.sources.schemas import SCHEMAS, ddl
 from tillbook.sources.scratch import materialize, scratch_scope
 
@@ -41,36 +42,86 @@ def publish_batches(
     The query polls ``every`` interval, such as "1 minute", or else stops when it has caught up.
     """
 
-    def publish_once(rows: DataFrame, batch_id: int) -> None:
-        with books.begin() as run:
-            if batch_id > run.last_batch(name):
-                add_batch(run, rows)
-                run.publish({name: batch_id})
+    def publish_once(run: Run, rows: DataFrame, batch_id: int) -> None:
+        if batch_id > run.last_batch(name):
+            add_batch(run, rows)
+            run.publish({name: batch_id})
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(books.spark):
             # Even a replayed batch is computed, since stateful operators save their state on the
             # way. Read back on the caller's session, it is planned adaptively like any table.
             rows = materialize(batch, books.spark)
-            for attempt in range(1, _ATTEMPTS + 1):
-                try:
-                    return publish_once(rows, batch_id)
-                except ConcurrentRunError:
-                    if attempt == _ATTEMPTS:
-                        raise
-
-    def publish_and_compact(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, batch_id)
-        if (batch_id + 1) % _COMPACT_EVERY == 0:
-            # If another job publishes first, the folders simply wait for the next turn.
-            with suppress(ConcurrentRunError):
-                compact_recent(books)
+            _until_unrivalled(books, lambda run: publish_once(run, rows, batch_id))
+        _compact_if_due(books, batch_id + 1)
 
+    return _start(stream, books, name, publish, every)
+
+
+def publish_files(
+    folder: str,
+    pattern: str,
+    books: Books,
+    name: str,
+    add_files: Callable[[Run, DataFrame], None],
+    every: str | None = None,
+    subfolders: Collection[str] | None = None,
+) -> StreamingQuery:
+    """``publish_batches`` for the files that are moved into a folder, as ``read_files`` gives them.
+
+    Spark's file stream lists on the driver, keeps every path there, and never returns an empty
+    file. Here the stream is only a clock. At each tick the executors list the folder, and a join
+    with the table ``files_of_<name>`` leaves the new files. They enter that table in the run that
+    takes them, so each name is taken once, whatever crashes. A tick without any publishes nothing.
+    """
+    log = f"files_of_{name}"
+
+    def publish_new(run: Run, batch_id: int) -> int:
+        taken = run.read(log) if run.has(log) else None
+        files = materialize(read_files(books.spark, folder, pattern, subfolders, but=taken))
+        if files.select("entry").isEmpty():
+            return 0
+        run.append(log, files.select("entry", "size", "modified_at").hint("rebalance"))
+        add_files(run, files)
+        run.publish({log: batch_id})
+        return len(run.folders(log)) + 1
+
+    def tick(_: DataFrame, batch_id: int) -> None:
+        if n_writes := _until_unrivalled(books, lambda run: publish_new(run, batch_id)):
+            _compact_if_due(books, n_writes)
+
+    clock = books.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return _start(clock, books, log, tick, every)
+
+
+def _until_unrivalled(books: Books, work: Callable[[Run], int | None]) -> int | None:
+    """Do the work in a run, and again in a new one if another job publishes first."""
+    for _ in range(_ATTEMPTS - 1):
+        with suppress(ConcurrentRunError), books.begin() as run:
+            return work(run)
+    with books.begin() as run:
+        return work(run)
+
+
+def _compact_if_due(books: Books, n_batches: int) -> None:
+    if n_batches % _COMPACT_EVERY == 0:
+        # If another job publishes first, the folders simply wait for the next turn.
+        with suppress(ConcurrentRunError):
+            compact_recent(books)
+
+
+def _start(
+    stream: DataFrame,
+    books: Books,
+    name: str,
+    handle: Callable[[DataFrame, int], None],
+    every: str | None,
+) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{books.folder}/_progress/{name}")
         .trigger(**trigger)
-        .foreachBatch(publish_and_compact)
+        .foreachBatch(handle)
         .start()
     )

@@ -8,8 +8,9 @@ from tillbook.operators import forms
 from tillbook.plans.intake import UNREADABLE
 from tillbook.sources import workbooks
 from tillbook.sources.books import Books, Run
+from tillbook.sources.folders import executors_can_list
 from tillbook.sources.scratch import materialize
-from tillbook.streaming.batches import publish_batches
+from tillbook.streaming.batches import publish_batches, publish_files
 
 INBOX_CHECKS = "inbox_checks"
 
@@ -29,14 +30,25 @@ def stream_workbook_inbox(
 def stream_workbook_folder(
     folder: str, kind: str, submitted_by: str | None, books: Books, every: str | None = None
 ) -> StreamingQuery:
-    """``stream_workbook_inbox`` on the XLSX files that are moved into a folder, empty ones too."""
+    """``stream_workbook_inbox`` on the XLSX files that are moved into a folder, empty ones too.
+
+    The executors list the folder and open only the new files, so each kind of form can have a
+    folder of any size. A file system that they cannot list is left to Spark's file stream.
+    """
+
+    def add_files(run: Run, files: DataFrame) -> None:
+        _take_files(run, workbooks.as_workbooks(files, kind, submitted_by))
+
+    name = f"inbox_{kind}"
+    if executors_can_list(books.spark, folder):
+        return publish_files(folder, workbooks.XLSX_FILES, books, name, add_files, every)
 
     def add_batch(run: Run, batch: DataFrame) -> None:
         empty = workbooks.empty_workbook_files(books.spark, folder, kind, submitted_by)
         _take_files(run, batch.unionByName(run.unseen(empty, UNREADABLE, ["file_name", "kind"])))
 
     files = workbooks.watch_workbook_files(books.spark, folder, kind, submitted_by)
-    return publish_batches(files, books, "inbox", add_batch, every)
+    return publish_batches(files, books, name, add_batch, every)
 
 
 def check_skus(decoded: DataFrame, products: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ None of these streams has a watermark. Tills come back online days late and old
 again, and a sale may never be dropped for that. What they must remember is kept in the books.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,8 +23,9 @@ from tillbook.plans.staging import FLAGS, posted_lines
 from tillbook.plans.upkeep import prepare_lookups
 from tillbook.sources.books import Books, Run
 from tillbook.sources.partitioned import PartitionedTable, distinct_values
+from tillbook.sources.responses import PAGE_FILES, as_pages, day_folders
 from tillbook.sources.scratch import materialize
-from tillbook.streaming.batches import publish_batches
+from tillbook.streaming.batches import publish_batches, publish_files
 
 DAILY_SALES = "daily_sales"
 LATE_LINES = "late_lines"
@@ -39,6 +43,20 @@ def stream_ingest_orders(
     return publish_batches(orders.order_pages(responses), books, "orders", stage_orders, every)
 
 
+def stream_page_folder(
+    folder: str, books: Books, days: Collection[date] | None = None, every: str | None = None
+) -> StreamingQuery:
+    """``stream_ingest_orders`` on page files as they are moved into the folders of their days.
+
+    See ``read_page_files`` for the layout. Empty and misnamed files are quarantined, once each.
+    """
+
+    def add_files(run: Run, files: DataFrame) -> None:
+        stage_orders(run, as_pages(files))
+
+    return publish_files(folder, PAGE_FILES, books, "orders", add_files, every, day_folders(days))
+
+
 def stream_daily_sales(
     lines: DataFrame, books: Books, chain: Chain = Chain(), every: str | None = None
 ) -> StreamingQuery:
