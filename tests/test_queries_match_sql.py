@@ -19,6 +19,7 @@ ORDERED = [
     "purchase_import_job",
     "transfer_dispatch_job",
     "transfer_approval_job",
+    "transfer_receipt_job",
     "order_edit_merge_job",
     "till_to_books_audit",
     "product_import_job",

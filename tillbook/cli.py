@@ -17,6 +17,7 @@ from tillbook.plans.audit import post_and_audit
 from tillbook.plans.checking import check_imports
 from tillbook.plans.edits import merge_edits
 from tillbook.plans.handover import hand_over
+from tillbook.plans.receiving import receive_transfers
 from tillbook.plans.stockroom import enquire, update_ledger
 from tillbook.plans.upkeep import compact, prepare_lookups
 from tillbook.queries.index import QUERIES
@@ -70,6 +71,7 @@ _OPTIONS = {
     "--products": dict(nargs="+", type=int, help="ids of the products to ask about"),
     "--warehouses": dict(nargs="+", type=int, help="ids of the locations to ask about"),
     "--movements": dict(required=True, help="Parquet data of ledger rows; a path is taken once"),
+    "--counts": dict(help="Parquet data of ref_line_id and counted_qty (default: all arrived)"),
     "--title-prefix": dict(help="start of the promotions' titles (default: the run's MMdd)"),
     "--by-schedule": dict(action="store_true", help="use the earlier, schedule-based rules"),
     "--exempt": dict(nargs="*", help="job titles that earn no overtime"),
@@ -191,6 +193,13 @@ def _approve(call: Call) -> Receipt:
     return approval.approve_documents(call.books())
 
 
+@_command("--books", "--run-time", "--counts")
+def _receive_transfers(call: Call) -> Receipt:
+    """Book goods in transit into the stock of their destinations."""
+    counts = call.spark.read.parquet(call.args.counts) if call.args.counts else None
+    return receive_transfers(call.books(), call.run_time(), counts)
+
+
 @_command("--books")
 def _advance_statuses(call: Call) -> Receipt:
     """Mark delivery orders as delivered where their goods have gone."""

@@ -1,13 +1,13 @@
 """What approving goods deliveries and invoices does to stock and receivables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import PRODUCT, TOTAL, exact_product, or_zero, rounded, total
 from tillbook.operators.documents import TRANSFER_REQUEST
 from tillbook.operators.fifo import consume_layers, pieces_taken
 from tillbook.operators.frames import lookup, stack
-from tillbook.operators.ordering import highest_id, number_rows
+from tillbook.operators.ordering import number_rows
 from tillbook.operators.stock import STOCK_KEY
 from tillbook.sources.tables import conform
 
@@ -62,11 +62,11 @@ def cost_variances(lines: DataFrame, depleted: DataFrame) -> DataFrame:
     return compared.withColumn("variance", variance).where(variance != 0)
 
 
-def returned_layers(lines: DataFrame, layers: DataFrame) -> DataFrame:
+def returned_layers(lines: DataFrame, last_layer_id: Column) -> DataFrame:
     """A new layer for each refunded line, at the cost that the line was booked at."""
     refunds = number_rows(lines.where(F.col("qty") < 0), ["detail_id"], "turn")
     returned = {
-        "layer_id": highest_id(layers, "layer_id") + F.col("turn"),
+        "layer_id": last_layer_id + F.col("turn"),
         "stock_date": F.col("moved_at"),
         "qty": -F.col("qty"),
     }
@@ -81,9 +81,10 @@ def stock_in_transit(
     All the lines, those of sales too, take in the order of their ids. What the layers cannot cover
     is a last piece at the line's own cost.
     """
-    destinations = transfers.select(F.col("trans_num").alias("ref_num"), "destination_branch_id")
+    destination = ("destination_branch_id", "destination_location_id")
+    destinations = transfers.select(F.col("trans_num").alias("ref_num"), *destination)
     routes = heads.where(F.col("trans_type") == TRANSFER_REQUEST).join(destinations, "ref_num")
-    sent = lookup(lines, routes.select("trans_num", "destination_branch_id"), "trans_num", "inner")
+    sent = lookup(lines, routes.select("trans_num", *destination), "trans_num", "inner")
     sent = sent.drop("qty").withColumnRenamed("unit_cost", "booked_cost")
     covered = F.isnotnull("layer_id")
     cost = F.when(covered, or_zero("unit_cost")).otherwise(F.col("booked_cost"))
@@ -92,7 +93,7 @@ def stock_in_transit(
         "piece_no",
         F.col("trans_num").alias("delivery_number"),
         *STOCK_KEY,
-        "destination_branch_id",
+        *destination,
         "stock_date",
         "qty",
         cost.cast(TOTAL).alias("unit_cost"),

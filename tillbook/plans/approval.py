@@ -65,7 +65,8 @@ def _approve_deliveries(run: Run, heads: DataFrame) -> None:
     run.append(APPROVED_DELIVERIES, heads.select("trans_num", "trans_type", "doc_date"))
     stockroom.append_movements(run, approval.ledger_movements(lines))
 
-    returned = approval.returned_layers(lines, run.read("cost_layers"))
+    n_refunds = lines.where(F.col("qty") < 0).count()
+    returned = approval.returned_layers(lines, stockroom.reserve_layer_ids(run, n_refunds))
     layers = stack(stockroom.layers_for(run, lines), returned)
     depleted = materialize(approval.depleted_layers(lines, layers))
     run.append(COST_VARIANCES, approval.cost_variances(lines, depleted))

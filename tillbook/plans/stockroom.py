@@ -11,7 +11,7 @@ functions read the whole ledger and the opening layers, with the same results.
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.config import Chain
@@ -19,6 +19,7 @@ from tillbook.operators import fifo, sales, stock
 from tillbook.operators.frames import lookup, stack
 from tillbook.operators.stock import STOCK_KEY
 from tillbook.operators.stores import store_accounts
+from tillbook.plans.ids import last_id, note_last_id
 from tillbook.plans.staging import unflagged_lines
 from tillbook.sources.books import Books, Receipt, Run
 from tillbook.sources.partitioned import PartitionedTable, distinct_values, one_of
@@ -108,6 +109,15 @@ def layers_for(run: Run, demand: DataFrame) -> DataFrame:
     return LAYERS.read_for(run, demand, "location_id")
 
 
+def reserve_layer_ids(run: Run, count: int) -> Column:
+    """Take ids for ``count`` new layers, once in a run, and return the last one before them."""
+    before = 0
+    if count:
+        before = last_id(run, LAYERS.name, "layer_id")
+        note_last_id(run, LAYERS.name, before + count)
+    return F.lit(before).cast("bigint")
+
+
 def replace_layers(run: Run, changed: DataFrame) -> None:
     """Store layers in place of any with their ids. Only their warehouses are written again."""
 

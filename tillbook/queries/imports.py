@@ -13,11 +13,14 @@ from tillbook.operators import (
     requests,
     transfers,
 )
-from tillbook.operators.frames import stack
+from tillbook.operators.frames import lookup, stack
+from tillbook.operators.receipts import PIECE_KEY
+from tillbook.operators.stock import STOCK_KEY, stock_on_hand
 from tillbook.operators.transfers import ROUTE
 from tillbook.plans import checking, feeds, imports
 from tillbook.plans.approval import IN_TRANSIT
 from tillbook.plans.intake import IMPORT_LOG, UNREADABLE
+from tillbook.plans.receiving import RECEIPTS, receive_transfers
 from tillbook.queries.trial import (
     FORM_TABLES,
     RUN_TIME,
@@ -169,7 +172,18 @@ def transfer_approval_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import, dispatch and approve all transfers; a row per piece in transit, by its receipt."""
     books = trial_books(spark, data_dir)
     imports.import_transfers(books.read("sheet_rows"), books, RUN_TIME, approve=True)
-    return books.read(IN_TRANSIT).drop("layer_id")
+    return books.read(IN_TRANSIT).drop("layer_id", "destination_location_id")
+
+
+def transfer_receipt_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send and receive all transfers; a row per new cost layer, with its product's balance."""
+    books = trial_books(spark, data_dir)
+    imports.import_transfers(books.read("sheet_rows"), books, RUN_TIME, approve=True)
+    received = receive_transfers(books, RUN_TIME).read(RECEIPTS).select(*PIECE_KEY, "layer_id")
+    layers = received.join(books.read("cost_layers"), "layer_id")
+    return lookup(layers, stock_on_hand(books.read("stock_ledger")), STOCK_KEY).select(
+        *PIECE_KEY, "layer_id", *STOCK_KEY, "stock_date", "qty", "unit_cost", "on_hand"
+    )
 
 
 def product_rows_clean(spark: SparkSession, data_dir: str) -> DataFrame:
