@@ -39,6 +39,19 @@ def test_edit_similarity_is_exact(first, second, percent):
     assert are_similar([(first, second)], percent)[0] == (100 * distance <= allowed)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text(st.sampled_from(" \t\n\0.İß\u00a0") | st.characters(codec="utf-8"))))
+def test_normal_forms_equal_cleaning_word_by_word(lines):
+    letters = pc.utf8_lower(pa.array(list("".join(lines)), pa.string()))
+    in_class = pc.match_substring_regex(letters, r"[\pL\pM\pN]")
+    kept = set(letters.filter(pc.or_(pc.utf8_is_alnum(letters), in_class)).to_pylist())
+    lines = pa.array(lines, pa.string())
+    lowered = pc.utf8_split_whitespace(pc.utf8_lower(lines)).to_pylist()
+    cleaned = (["".join(c for c in word if c in kept) for word in line] for line in lowered)
+    expected = [" ".join(filter(None, line)) for line in cleaned]
+    assert simhash.normal_forms(lines).to_pylist() == expected
+
+
 def test_very_long_lines_are_verified_in_reasonable_time():
     draw = random.Random(19)
     line = words(draw, 100_000)

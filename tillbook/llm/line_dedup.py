@@ -27,6 +27,9 @@ from tillbook.llm.tasks import Columns, map_texts
 from tillbook.llm.texts import owners
 from tillbook.operators.frames import lookup
 
+# Normalising takes some twenty bytes a letter, which should stay in the processor's cache.
+_BYTES_AT_ONCE = 1 << 19
+
 
 @keeping_only_result
 def duplicate_lines(
@@ -54,7 +57,7 @@ def duplicate_lines(
     rows that share an id, the greatest text counts.
     """
     texts = identified_texts(docs, id_column, text_column)
-    lines = map_texts(texts, _normal_lines, "id bigint, line_no int, form string")
+    lines = map_texts(texts, _normal_lines, "id bigint, line_no int, form string", _BYTES_AT_ONCE)
     lines = checkpointed(lines.withColumn("node", form_node(F.col("form"))))
     groups = similar_forms(lines, min_percent, blocks, bucket_limit)
 

@@ -7,13 +7,15 @@ lots in every line. Edits then spoil some blocks and leave the others whole.
 """
 
 import math
+import sys
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillbook.llm.tasks import chunks
-from tillbook.llm.texts import as_bytes, as_lists, mix, owners, text_bytes
+from tillbook.llm.texts import as_bytes, mix, text_bytes
 
 BLOCK_BITS = 32
 
@@ -26,15 +28,14 @@ _LETTERS_AT_ONCE = 1 << 16
 
 def normal_forms(lines: pa.Array) -> pa.Array:
     """The lines in lower case, with only letters, marks and digits, and one space between words."""
-    parts = pc.utf8_split_whitespace(lines)
-    written = parts.flatten().dictionary_encode()
-    lowered = pc.utf8_lower(pc.ascii_rtrim(written.dictionary, ".,"))
-    marked = pc.invert(pc.utf8_is_alnum(lowered))
-    stripped = pc.replace_substring_regex(lowered.filter(marked), r"[^\pL\pM\pN]+", "")
-    normal, words = pc.replace_with_mask(lowered, marked, stripped), written.indices.to_numpy()
-    filled = (pc.binary_length(normal).to_numpy() > 0)[words]
-    kept = as_lists(normal.take(words[filled]), owners(parts)[filled], len(lines))
-    return pc.binary_join(kept, " ")
+    ended = pc.binary_join_element_wise(lines, "", "\n")
+    written = np.frombuffer(str(text_bytes(ended)[0], "utf-8").encode("utf-32-le"), "<u4")
+    letters = _normal_letters(int(written.max(initial=0)).bit_length()).take(written)
+    letters[np.cumsum(pc.utf8_length(ended).to_numpy()) - 1] = ord("\n")
+    letters = letters[letters > 0]
+    letters = letters[(letters != ord(" ")) | np.roll(letters > ord(" "), 1)]
+    forms = pc.split_pattern(pa.array([str(letters, "utf-32-le")]), "\n").flatten()
+    return pc.ascii_rtrim(forms[:-1], " ")
 
 
 def fingerprints(forms: pa.Array, blocks: int) -> np.ndarray:
@@ -53,6 +54,16 @@ def distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.bitwise_count(first ^ second).sum(axis=-1, dtype=np.int32)
 
 
+@cache
+def _normal_letters(bits: int) -> np.ndarray:
+    """What each code point of so many bits becomes: its lower case, a space, or 0 if it goes."""
+    points = np.arange(min(1 << bits, sys.maxunicode + 1), dtype="<u4")
+    lowered = pc.utf8_lower(pa.array(list(str(points, "utf-32-le", "replace"))))
+    stays = pc.or_(pc.utf8_is_alnum(lowered), pc.match_substring_regex(lowered, r"[\pL\pM\pN]"))
+    normal = pc.if_else(stays, lowered, pc.if_else(pc.utf8_is_space(lowered), " ", "\0"))
+    return np.frombuffer(str(text_bytes(normal)[0], "utf-8").encode("utf-32-le"), "<u4")
+
+
 def _seated_grams(forms: pa.Array, seats: int) -> np.ndarray:
     """For each line and seat, the highest lot among the longest grams that stand for it."""
     seated, padded = np.zeros((len(forms), seats), np.uint32), _padded(forms)
@@ -71,10 +82,11 @@ def _seated_grams(forms: pa.Array, seats: int) -> np.ndarray:
         rows = np.repeat(np.arange(0, highest.size, highest.shape[1]), np.diff(offsets))
         for start in range(0, len(grams), 2 * _LETTERS_AT_ONCE):
             part = slice(start, start + 2 * _LETTERS_AT_ONCE)
-            lots = (grams[part] * factors[:, None] >> 32).astype(np.uint32)
+            lots = (grams[part] * factors[:, None]).view("<u4")[:, 1::2].copy()
             places = rows[part] + lots // math.ceil(2**32 / highest.shape[1])
             np.maximum.at(highest.ravel(), places.ravel(), lots.ravel())
-        seated[lines] = np.where(seated[lines], seated[lines], highest[:, :seats])
+        taken = seated[lines]
+        seated[lines] = taken | highest[:, :seats] * (taken == 0)
     return seated
 
 
