@@ -81,14 +81,17 @@ def _packed_entries(blocks: int, tables: int, lines: pa.RecordBatch) -> Iterator
     So a table gets a key once per batch and length, however large the family that has it.
     """
     nodes, firsts = np.unique(lines["node"].to_numpy(), return_index=True)
+    # A parcel is a table and whether the key is shared. Narrow numbers sort in linear time.
+    anywhere = (2 * (nodes % tables) + 1).astype(np.min_scalar_type(2 * tables))
     for block, keys in enumerate(simhash.fingerprints(lines["form"].take(firsts), blocks).T):
-        _, envoys, same, counts = np.unique_all(_with_lengths(keys, nodes))
-        table = nodes % tables
-        table[envoys] = keys[envoys] % tables
-        parcel = 2 * table + (counts[same] > 1)
-        order = np.argsort(parcel)
+        sized = _with_lengths(keys, nodes)
+        by_key = np.argsort(sized)
+        runs = run_starts(sized[by_key])
+        envoys, parcel = by_key[runs], anywhere.copy()
+        parcel[envoys] = 2 * (keys[envoys] % tables) + (np.diff(runs, append=len(keys)) > 1)
+        order = np.argsort(parcel, kind="stable")
         starts = run_starts(parcel[order])
-        table, is_shared = np.divmod(parcel[order][starts], 2)
+        table, is_shared = np.divmod(parcel[order[starts]], 2)
         packed = (as_bytes(values[order], starts) for values in (keys, nodes))
         yield np.full(len(starts), block), table, is_shared.astype(bool), *packed
 
