@@ -6,6 +6,7 @@ This is Myers' bit-vector algorithm (1999) on the diagonal band that so few edit
 
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 
@@ -15,6 +16,9 @@ Pair = tuple[str, str]
 _NARROWEST_BAND, _BAND_GROWTH = 1024, 16
 _BITS_AT_ONCE = 1 << 16
 _STRIDE = 31
+# How many words of either line may be passed over to get back in step, the fewest first.
+_REACH = 3
+_SKIPS = sorted(product(range(_REACH), repeat=2), key=max)[1:]
 
 
 def are_similar(pairs: Sequence[Pair], min_percent: int) -> np.ndarray:
@@ -33,6 +37,9 @@ def within_distance(pairs: Sequence[Pair], limits: Sequence[int]) -> np.ndarray:
     """For each pair, whether its Levenshtein distance is at most its limit."""
     within, alike = np.zeros(len(pairs), bool), defaultdict(list)
     for place, (pair, limit) in enumerate(zip(pairs, limits)):
+        if _few_words_differ(*pair, limit):
+            within[place] = True
+            continue
         shorter, longer = sorted(_differing_parts(*pair), key=len)
         if len(longer) <= limit:
             within[place] = True
@@ -47,6 +54,26 @@ def within_distance(pairs: Sequence[Pair], limits: Sequence[int]) -> np.ndarray:
     return within
 
 
+def _few_words_differ(first: str, second: str, limit: int) -> bool:
+    """Whether retyping whole words is enough. That settles most near copies in linear time."""
+    # Each line ends in marks that equal nothing in the other, so no comparison runs past its end.
+    left, right = first.split(" ") + [0] * _REACH, second.split(" ") + [1] * _REACH
+    i, j, n_left, n_right = 0, 0, len(left) - _REACH, len(right) - _REACH
+    while limit >= 0:
+        while left[i] == right[j]:
+            i, j = i + 1, j + 1
+        if i == n_left or j == n_right:
+            return limit >= _typed(left[i:n_left] + right[j:n_right])
+        a, b = next(((a, b) for a, b in _SKIPS if left[i + a] == right[j + b]), (1, 1))
+        limit -= max(_typed(left[i : i + a]), _typed(right[j : j + b]))
+        i, j = i + a, j + b
+    return False
+
+
+def _typed(words: list[str]) -> int:
+    return len("".join(words)) + len(words)
+
+
 def _in_band(shorter: Sequence[str], longer: Sequence[str], limits: Sequence[int]) -> np.ndarray:
     """Follow the diagonal on which each table ends. Its values never fall: one too high is final.
 
@@ -60,7 +87,8 @@ def _in_band(shorter: Sequence[str], longer: Sequence[str], limits: Sequence[int
     columns = _letters(longer, lengths.max() + _STRIDE)
     shifted = ["\0" * above + line for above, line in zip((slack + costs).tolist(), shorter)]
     rows = _letters(shifted, columns.shape[1] + width)
-    bits = np.arange(width)
+    narrow = np.min_scalar_type(max(rows.max(), columns.max()))
+    rows, columns, bits = rows.astype(narrow), columns.astype(narrow), np.arange(width)
     falling = bits < (slack + costs)[:, None]
     rising, live, done = ~falling & (bits < width - 1), np.arange(len(lengths)), 0
 
