@@ -11,6 +11,7 @@ STOCKED = {
     "master_records": [
         *store(2, "TOKOVA NORTH"),
         *store(3, "TOKOVA EAST"),
+        (8, "location", "BACK ROOM", "002", 3),
         (9, "user", "boss", None, 1),
     ],
     "products": [(1, "A")],

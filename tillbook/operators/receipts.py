@@ -11,10 +11,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.config import NO_ID
 from tillbook.functions.money import MONEY, or_zero, total
 from tillbook.functions.times import local_time
 from tillbook.operators.frames import lookup
 from tillbook.operators.ordering import accumulate, by_group_size, number_rows
+from tillbook.operators.stores import SALES_LOCATION_CODE
 from tillbook.sources.tables import conform
 
 LINE = "ref_line_id"
@@ -30,6 +32,21 @@ def with_received(sent: DataFrame, receipts: DataFrame | None) -> DataFrame:
     return pieces.withColumn("received_qty", or_zero("received_qty").cast(MONEY))
 
 
+def with_shelves(pieces: DataFrame, masters: DataFrame) -> DataFrame:
+    """Fill in the ``destination_location_id`` that a transfer between branches leaves open.
+
+    The receiver takes goods into the warehouse that it sells from, or else its first. Goods for a
+    branch that has none any more get a null, and stay in transit.
+    """
+    is_other = ~F.col("record_code").eqNullSafe(SALES_LOCATION_CODE)
+    locations = masters.where(F.col("kind") == "location")
+    shelves = locations.groupBy(F.col("parent_id").alias("destination_branch_id"))
+    shelves = shelves.agg(F.min_by("record_id", F.struct(is_other, "record_id")).alias("shelf"))
+    place = F.coalesce(F.nullif("destination_location_id", F.lit(NO_ID)), "shelf")
+    shelved = lookup(pieces, shelves, "destination_branch_id")
+    return shelved.withColumn("destination_location_id", place).drop("shelf")
+
+
 def highest_counts(counts: DataFrame) -> DataFrame:
     """One ``counted_qty`` per line. Counts run on, so the highest is the latest; nulls are none."""
     typed = counts.select(F.col(LINE).cast("bigint"), F.col("counted_qty").cast(MONEY)).dropna()
@@ -42,7 +59,7 @@ def arrivals(pieces: DataFrame, counted: DataFrame | None, received_at: datetime
     A line's count fills its pieces in their order, the oldest goods first. A piece that no layer
     covered has no date to keep, and is dated by its arrival.
     """
-    arrived = F.col("qty")
+    pieces, arrived = pieces.where(F.isnotnull("destination_location_id")), F.col("qty")
     if counted is not None:
         pieces = lookup(pieces, counted, LINE, "inner").withColumn("through", F.col("qty"))
         in_order = partial(accumulate, keys=[LINE], order=["piece_no"], folds={"through": F.sum})

@@ -33,7 +33,8 @@ def receive_transfers(
         if counts is not None:
             counts = materialize(receipts.highest_counts(counts))
             run.note(COUNT_FINDINGS, receipts.count_findings(pieces, counts))
-        arrived = materialize(receipts.arrivals(pieces, counts, received_at))
+        shelved = receipts.with_shelves(pieces, run.read("master_records"))
+        arrived = materialize(receipts.arrivals(shelved, counts, received_at))
         count = arrived.count()
         arrived = receipts.with_layer_ids(arrived, stockroom.reserve_layer_ids(run, count))
         run.append(RECEIPTS, arrived)

@@ -1,5 +1,10 @@
 WITH sent AS {{transfer_dispatch_job}}, received AS (
-    SELECT ref_line_id, piece_no, p.product_id, destination_location_id AS location_id,
+    SELECT ref_line_id, piece_no, p.product_id,
+        coalesce(nullif(destination_location_id, -1), (
+            SELECT coalesce(min(record_id) FILTER (record_code = '001'), min(record_id))
+            FROM master_records
+            WHERE kind = 'location' AND parent_id = p.destination_branch_id
+        )) AS location_id,
         coalesce(stock_date, TIMESTAMP '2024-03-11') AS stock_date, p.qty, p.unit_cost
     FROM {{transfer_approval_job}} p JOIN {{transfer_import_job}} ON line_id = ref_line_id
 ), balances AS (
