@@ -53,6 +53,12 @@ def edited(draw: random.Random, original: list[str], edits: int) -> list[str]:
     return copy
 
 
+def look_alikes(draw: random.Random, families: int) -> list[str]:
+    """Made-up lines in fours, which share nearly all their grams but are not similar."""
+    templates = [" ".join(words(draw, 300)) for _ in range(families)]
+    return [f"{template} {letter * 700}" for letter in "cdfg" for template in templates]
+
+
 def smallest_reachable(count: int, links) -> list[int]:
     """Connected components by repeated relaxation."""
     labels, links = list(range(count)), list(links)

@@ -10,8 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import documents, edited, smallest_reachable, words
+from tests.llm.corpora import documents, edited, look_alikes, smallest_reachable, words
 from tests.support.compare import values
+from tests.support.disk import with_peak_disk
 from tillbook.llm import simhash, similar_lines
 from tillbook.llm.edit_distance import are_similar, within_distance
 from tillbook.llm.line_dedup import duplicate_lines, remove_duplicate_lines
@@ -166,6 +167,26 @@ def test_similar_lines_link_among_many_that_only_share_their_template(spark, buc
     assert values(found, "doc_id", "kept_id") == [(n + 1, n) for n in range(0, len(lines), 2)]
 
 
+def test_disk_follows_the_text_however_many_buckets_lines_share(spark, monkeypatch):
+    monkeypatch.setattr(similar_lines, "_LEAST_ROOM", 1)
+    lines = look_alikes(random.Random(34), 150)
+    docs = documents(spark, [*lines, f"{lines[7]} more"])
+    found, peak = with_peak_disk(spark, lambda: values(duplicate_lines(docs)))
+    assert found == [(600, 0, 7, 0)]
+    assert 0 < peak < 2 * sum(map(len, lines))
+
+
+def test_passes_and_slices_lose_no_link_with_an_odd_number_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar_lines, "_LEAST_ROOM", 1 << 19)
+    draw = random.Random(35)
+    lines = [words(draw, 30) for _ in range(10)]
+    lines = [" ".join(edited(draw, line, draw.randint(0, 5))) for line in lines * 8]
+    roots = smallest_reachable(80, similar_pairs(lines, list(combinations(range(80), 2))))
+    found = duplicate_lines(documents(spark, lines), blocks=67, bucket_limit=4)
+    expected = [(line, root) for line, root in enumerate(roots) if line != root]
+    assert values(found, "doc_id", "kept_id") == expected
+
+
 def test_the_first_occurrence_stays_as_written(spark):
     long = " ".join(words(random.Random(11), 20_000))
     texts = [

@@ -1,9 +1,13 @@
 """Removing lines that occur elsewhere in the corpus, exactly or with small changes.
 
 Lines are known by a 64-bit digest of their normal form, so copies are one node from the start.
-``similar_lines`` connects the nodes, and the first line of each connected group stays.
+``line_buckets`` finds the nodes that may be similar, and only their forms are ever written down.
+``similar_lines`` connects them, and the first line of each connected group stays.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,11 +25,14 @@ from tillbook.llm.frames import (
     one_row_per_id,
     unused_name,
     with_fields,
+    written,
 )
-from tillbook.llm.similar_lines import DEFAULT_BLOCKS, form_node, similar_forms
-from tillbook.llm.tasks import Columns, map_texts
+from tillbook.llm.line_buckets import DESCRIPTION, candidates, described
+from tillbook.llm.similar_lines import DEFAULT_BLOCKS, plan_search, similar_forms
+from tillbook.llm.tasks import Columns, chunks, map_batches, map_texts
 from tillbook.llm.texts import owners
 from tillbook.operators.frames import lookup
+from tillbook.sources.scratch import scratch_folder, scratch_scope
 
 # Normalising takes some twenty bytes a letter, which should stay in the processor's cache.
 _BYTES_AT_ONCE = 1 << 19
@@ -56,12 +63,17 @@ def duplicate_lines(
     Lines without a letter or digit are never duplicates, nor are lines of rows without an id. Of
     rows that share an id, the greatest text counts.
     """
-    texts = identified_texts(docs, id_column, text_column)
-    lines = map_texts(texts, _normal_lines, "id bigint, line_no int, form string", _BYTES_AT_ONCE)
-    lines = checkpointed(lines.withColumn("node", form_node(F.col("form"))))
-    groups = similar_forms(lines, min_percent, blocks, bucket_limit)
-
-    placed = checkpointed(to_component(lines.drop("form"), "node", groups))
+    spark, texts = docs.sparkSession, identified_texts(docs, id_column, text_column)
+    lines_folder, leads_folder = scratch_folder(spark, "lines"), scratch_folder(spark, "leads")
+    with scratch_scope(spark):
+        schema = f"id bigint, line_no int, {DESCRIPTION}"
+        lines = checkpointed(map_texts(texts, partial(_lines, blocks), schema, _BYTES_AT_ONCE))
+        search = plan_search(lines, min_percent, blocks, bucket_limit)
+        leads = written(candidates(lines, search), leads_folder)
+        lines = written(lines.select("id", "line_no", "node"), lines_folder)
+    groups = similar_forms(leads, checkpointed(_forms(leads, lines, texts, blocks)), search)
+
+    placed = checkpointed(to_component(lines, "node", groups))
     firsts = placed.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     firsts = placed.join(firsts.where("copies > 1"), ["node", "id"]).groupBy("node", "id")
     firsts = firsts.min("line_no").toDF("node", "kept_id", "kept_line_no")
@@ -103,9 +115,27 @@ def remove_duplicate_lines(
     return with_fields(joined, let(F.split(named(text_column), "\n"), outcome)).drop(key, removed)
 
 
-def _normal_lines(ids: pa.Array, texts: pa.Array) -> Columns:
+def _lines(blocks: int, ids: pa.Array, texts: pa.Array) -> Columns:
     lines = pc.split_pattern(texts, "\n")
     forms = simhash.normal_forms(lines.flatten())
     places = np.flatnonzero(pc.binary_length(forms).to_numpy())
     owner = owners(lines)[places]
-    return ids.take(owner), places - lines.offsets.to_numpy()[owner], forms.take(places)
+    line_nos = places - lines.offsets.to_numpy()[owner]
+    return ids.take(owner), line_nos, *described(forms.take(places), blocks)
+
+
+def _forms(leads: DataFrame, lines: DataFrame, texts: DataFrame, blocks: int) -> DataFrame:
+    """The ``described`` form of each node that the leads name, read from its first line."""
+    nodes = leads.select(F.explode(F.array("node", "other")).alias("node")).dropna().distinct()
+    firsts = lookup(lines, nodes, "node", "left_semi").groupBy("node")
+    firsts = firsts.agg(F.min(F.struct("id", "line_no")).alias("first")).select("first.*")
+    wanted = texts.join(firsts.groupBy("id").agg(F.collect_list("line_no").alias("line_nos")), "id")
+    chosen = let(F.split("text", "\n"), lambda own: F.transform("line_nos", lambda at: own[at]))
+    wanted = wanted.select(F.explode(chosen).alias("line"))
+    return map_batches(wanted, partial(_described_forms, blocks), f"form string, {DESCRIPTION}")
+
+
+def _described_forms(blocks: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+    for part in chunks(batch["line"], _BYTES_AT_ONCE):
+        forms = simhash.normal_forms(batch["line"][part])
+        yield forms, *described(forms, blocks)

@@ -1,151 +1,96 @@
-"""Connecting normal forms of lines that are a few edits apart, by a join on SimHash blocks.
+"""Connecting normal forms of lines that are a few edits apart, among those that share a bucket.
 
-Fingerprints that differ in fewer bits than they have blocks must agree on a whole block, by the
-pigeonhole principle (Manku et al., 2007); as edits keep to some blocks, so do most that differ in
-far more. Forms with an equal block share a bucket. Each is first verified against its bucket's
-leader, which connects a family of any size in linear time. Only forms that are then still apart
-are compared with the rest of their buckets, in tiles, and each pair only in its first bucket.
+Each form is first verified against its leaders, which connects a family of any size in linear time.
+Only forms that are then still apart are compared with the rest of their buckets, in tiles, and each
+pair only in its first bucket. A form goes to a tile only if its fingerprint is close to one there.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm import simhash
-from tillbook.llm.components import connected_components, to_component
+from tillbook.llm.components import connected_components, merge_labels, to_component
 from tillbook.llm.edit_distance import are_similar
-from tillbook.llm.frames import checkpointed, dealt
-from tillbook.llm.tasks import Columns, column, map_batches, map_groups, map_small_groups
-from tillbook.llm.texts import as_bytes, run_starts, text_bytes
+from tillbook.llm.frames import checkpointed, dealt, in_passes
+from tillbook.llm.line_buckets import Search, close_pairs
+from tillbook.llm.tasks import Columns, map_batches, map_small_groups
 from tillbook.operators.frames import lookup
 
 DEFAULT_BLOCKS = 32
 
-# Unrelated fingerprints differ in half their bits, and in this share with a quarter of their grams
-# in common. Lines with fewer seldom have an equal block.
-_MAX_DIFFERING = 0.41
 _ENTRIES_PER_TABLE = 1 << 17
 _PAIRS_AT_ONCE = 1 << 16
-# The last byte of a node is the logarithm of its form's length, times this.
-_LENGTH_STEPS = 11
+# A pass may shuffle so many bytes a letter, about what the compressed corpus takes. For a corpus
+# that is small or has very short lines it may take more, so that the passes stay few.
+_ROOM_PER_LETTER, _ROOM_PER_BLOCK, _LEAST_ROOM = 0.65, 3, 32 << 20
 _PAIR = "node bigint, other bigint"
+_SEAT = (
+    "tile bigint, bucket bigint, own bigint, other bigint, group bigint, node bigint, length int"
+)
 
 
-def form_node(form: Column) -> Column:
-    """The number that stands for a form that is not empty: a digest, and roughly its length."""
-    return F.xxhash64(form).bitwiseAND(-256) + F.floor(_LENGTH_STEPS * F.log(F.length(form)))
+def plan_search(lines: DataFrame, min_percent: int, blocks: int, bucket_limit: int) -> Search:
+    """Fit the tables and passes of a search to the lines. Their sizes change no result."""
+    count, letters = lines.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    room = max(int(_ROOM_PER_LETTER * letters), _ROOM_PER_BLOCK * blocks * count, _LEAST_ROOM)
+    return Search(min_percent, blocks, bucket_limit, count // _ENTRIES_PER_TABLE + 1, room)
 
 
-def similar_forms(lines: DataFrame, min_percent: int, blocks: int, bucket_limit: int) -> DataFrame:
-    """The ``connected_components`` of the lines, which have a ``form`` and its ``node``."""
-    lines = lines.select("node", "form")
-    entries = checkpointed(_shared_blocks(lines, min_percent, blocks))
-    suspects = lookup(lines, entries.select("node").distinct(), "node", "left_semi").distinct()
-    schema = "node bigint, form string, length int, fingerprint binary"
-    suspects = checkpointed(map_batches(suspects, partial(_described, blocks), schema))
-
-    leaders = entries.groupBy("bucket").agg(F.min("node").alias("other"))
-    followers = checkpointed(lookup(entries, leaders, "bucket").where("other < node"))
-    led = _with_both(followers.drop("bucket").distinct(), suspects, "fingerprint")
-    led = _with_both(checkpointed(map_batches(led, _close_ends, _PAIR)), suspects, "form")
-    groups = connected_components(map_batches(led, partial(_similar_ends, min_percent), _PAIR))
-    tiles = _open_tiles(groups, followers.drop("other"), suspects, bucket_limit)
-    link = partial(_links_in_tiles, min_percent)
-    further = checkpointed(map_small_groups(tiles, ["tile"], link, _PAIR))
-    return groups if further.isEmpty() else _merged(groups, further)
+def similar_forms(leads: DataFrame, forms: DataFrame, search: Search) -> DataFrame:
+    """The ``connected_components`` among ``candidates``, given the ``form`` of each of them."""
 
+    def verified(pairs: DataFrame) -> DataFrame:
+        return map_batches(_with_both(pairs, forms), partial(_similar_ends, percent), _PAIR)
 
-def _shared_blocks(lines: DataFrame, min_percent: int, blocks: int) -> DataFrame:
-    """Each ``node`` with each ``bucket`` in which there is another of a fitting length.
+    def compared(seats: DataFrame) -> DataFrame:
+        tiles = lookup(seats, forms.drop("length"), "node", "inner")
+        return map_small_groups(tiles, ["tile"], partial(_links_in_tiles, percent), _PAIR)
 
-    Nearly all entries are alone, so they travel packed, at twelve bytes each, to tables of a
-    bounded size, and only the others become rows.
-    """
-    tables = lines.count() // _ENTRIES_PER_TABLE + 1
-    schema = "block int, table int, is_shared boolean, keys binary, nodes binary"
-    packed = map_batches(lines, partial(_packed_entries, blocks, tables), schema)
-    reach = math.ceil(_LENGTH_STEPS * math.log(100 / min_percent)) if min_percent else 255
-    in_company = partial(_in_company, reach)
-    return map_groups(packed, ["block", "table"], in_company, "bucket bigint, node bigint")
+    def passes(rows: DataFrame) -> int:
+        count, letters = rows.agg(F.count("*"), F.sum("length")).first()
+        return search.passes(count, letters or 0)
 
+    percent, led = search.min_percent, leads.where("other is not null")
+    links = in_passes(led.select("node", "other"), "node", passes(led), verified)
+    groups = connected_components(links)
+    entries = leads.where("bucket is not null").select("bucket", "node")
+    seats = _open_seats(groups, entries, forms.drop("form"), search)
+    further = in_passes(seats, "tile", passes(seats), compared)
+    return groups if further.isEmpty() else _merged(groups, further)
 
-def _packed_entries(blocks: int, tables: int, lines: pa.RecordBatch) -> Iterator[Columns]:
-    """Of a key that is shared within the batch, one entry tells its table, and the rest go to any.
 
-    So a table gets a key once per batch and length, however large the family that has it.
-    """
-    nodes, firsts = np.unique(lines["node"].to_numpy(), return_index=True)
-    # A parcel is a table and whether the key is shared. Narrow numbers sort in linear time.
-    anywhere = (2 * (nodes % tables) + 1).astype(np.min_scalar_type(2 * tables))
-    for block, keys in enumerate(simhash.fingerprints(lines["form"].take(firsts), blocks).T):
-        sized = _with_lengths(keys, nodes)
-        by_key = np.argsort(sized)
-        runs = run_starts(sized[by_key])
-        envoys, parcel = by_key[runs], anywhere.copy()
-        parcel[envoys] = 2 * (keys[envoys] % tables) + (np.diff(runs, append=len(keys)) > 1)
-        order = np.argsort(parcel, kind="stable")
-        starts = run_starts(parcel[order])
-        table, is_shared = np.divmod(parcel[order[starts]], 2)
-        packed = (as_bytes(values[order], starts) for values in (keys, nodes))
-        yield np.full(len(starts), block), table, is_shared.astype(bool), *packed
-
-
-def _with_lengths(keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    return keys.astype(np.int64) << 16 | nodes & 255
-
-
-def _in_company(reach: int, table: pa.Table) -> Columns:
-    keys, bounds = text_bytes(column(table, "keys"))
-    keys, nodes = keys.view(np.uint32), text_bytes(column(table, "nodes"))[0].view(np.int64)
-    is_shared = np.repeat(table["is_shared"].to_numpy(), np.diff(bounds) // keys.itemsize)
-    order = np.argsort(_with_lengths(keys, nodes))
-    keys, nodes = keys[order], nodes[order]
-    starts = np.flatnonzero(np.diff(_with_lengths(keys, nodes), prepend=-256) > reach)
-    has_several = np.minimum.reduceat(nodes, starts) < np.maximum.reduceat(nodes, starts)
-    has_several |= np.logical_or.reduceat(is_shared[order], starts)
-    chosen = np.repeat(has_several, np.diff(starts, append=len(keys)))
-    buckets = keys[chosen].astype(np.int64) + (table["block"][0].as_py() << simhash.BLOCK_BITS)
-    entries = pa.table({"bucket": buckets, "node": nodes[chosen]})
-    distinct = entries.group_by(entries.column_names, use_threads=False).aggregate([])
-    return [values.to_numpy() for values in distinct.columns]
-
-
-def _described(blocks: int, forms: pa.RecordBatch) -> Iterator[Columns]:
-    prints = simhash.fingerprints(forms["form"], blocks)
-    packed = as_bytes(prints.ravel(), np.arange(len(forms)) * blocks)
-    yield forms["node"], forms["form"], pc.utf8_length(forms["form"]), packed
-
-
-def _open_tiles(
-    groups: DataFrame, entries: DataFrame, suspects: DataFrame, bucket_limit: int
+def _open_seats(
+    groups: DataFrame, entries: DataFrame, prints: DataFrame, search: Search
 ) -> DataFrame:
-    """The forms of the buckets that still hold several groups, once for each ``tile``.
+    """Each ``node`` with each ``tile`` in which it is due to meet a form of another group.
 
     A bucket is cut into slices, which meet as tiles. Those of its largest group need not meet.
     """
 
     def slices(count: Column) -> Column:
-        return F.ceil(count / bucket_limit)
+        return F.ceil(count / search.bucket_limit)
+
+    def screened(tiles: DataFrame) -> DataFrame:
+        return map_small_groups(tiles, ["tile"], partial(_due_rows, search.min_percent), _SEAT)
 
     grouped = to_component(entries.withColumn("group", F.col("node")), "group", groups)
     grouped = checkpointed(grouped)
     buckets = grouped.groupBy("bucket", "group").count().groupBy("bucket")
     buckets = buckets.agg(
         F.max_by("group", "count").alias("largest"),
-        slices(F.max("count")).alias("settled"),
-        slices(F.sum("count") - F.max("count")).alias("roaming"),
+        F.max("count").alias("n_settled"),
+        (F.sum("count") - F.max("count")).alias("n_roaming"),
     )
-    settled, roaming = F.col("settled"), F.col("roaming")
+    buckets = checkpointed(buckets.where("n_roaming > 0"))
+    settled, roaming = slices(F.col("n_settled")), slices(F.col("n_roaming"))
+    count = F.sum(F.col("n_settled") * roaming + F.col("n_roaming") * (roaming + settled))
     is_settled = F.col("group") == F.col("largest")
     own = F.when(is_settled, roaming + dealt(settled, "node"))
-    members = lookup(grouped, checkpointed(buckets.where(roaming > 0)), "bucket", "inner")
-    sliced = lookup(members, suspects, "node").withColumns(
+    sliced = lookup(lookup(grouped, buckets, "bucket", "inner"), prints, "node").withColumns(
         {
             "own": own.otherwise(dealt(roaming, "node")),
             "partners": F.when(is_settled, roaming).otherwise(roaming + settled),
@@ -153,56 +98,53 @@ def _open_tiles(
     )
     tiles = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile")
-    block = F.shiftright("bucket", simhash.BLOCK_BITS).alias("block")
-    return tiles.select(tile, block, "own", "other", "group", *suspects.columns)
+    tiles = tiles.select(tile, "bucket", "own", "other", "group", *prints.columns)
+    return in_passes(tiles, "tile", search.passes(buckets.agg(count).first()[0] or 0), screened)
+
+
+def _due_rows(min_percent: int, prints: pa.Table, _: list[slice]) -> Iterator[Columns]:
+    has_partner = np.zeros(len(prints), bool)
+    for left, right, is_due in close_pairs(prints, min_percent, prints["group"].to_numpy()):
+        has_partner[left[is_due]] = has_partner[right[is_due]] = True
+    yield [values.to_numpy()[has_partner] for values in prints.drop_columns("fingerprint").columns]
 
 
 def _links_in_tiles(min_percent: int, forms: pa.Table, _: list[slice]) -> Iterator[Columns]:
-    block, own, other, nodes, groups, lengths = (
-        forms[name].to_numpy().astype(np.int64)
-        for name in ("block", "own", "other", "node", "group", "length")
-    )
-    prints, texts = _fingerprint_rows(column(forms, "fingerprint")), forms["form"].to_numpy()
-    for left, right in _pairs_in_tiles(forms["tile"].to_numpy()):
-        one, two = lengths[left], lengths[right]
-        is_open = (own[left] == other[right]) & (groups[left] != groups[right])
-        is_open &= 100 * np.minimum(one, two) >= min_percent * np.maximum(one, two)
-        left, right = left[is_open], right[is_open]
-        one, two = prints[left], prints[right]
-        is_due = ((one == two).argmax(axis=1) == block[left]) & _are_close(one, two)
-        left, right = left[is_due], right[is_due]
-        similar = are_similar(list(zip(texts[left], texts[right])), min_percent)
-        yield nodes[left[similar]], nodes[right[similar]]
-
-
-def _pairs_in_tiles(tiles: np.ndarray) -> Iterator[np.ndarray]:
-    """The pairs of rows of one tile, in batches: neighbours, then those two apart, and so on."""
-    starts = run_starts(tiles)
-    sizes = np.diff(starts, append=len(tiles))
-    rows, stops, batch, count = np.arange(len(tiles)), np.repeat(starts + sizes, sizes), [], 0
-    for gap in range(1, sizes.max() + 1):
-        rows = rows[rows + gap < stops[rows]]
-        batch.append([rows, rows + gap])
-        count += len(rows)
-        if count >= _PAIRS_AT_ONCE or not len(rows):
+    """Two groups are first tried on one pair, a few times. Once linked, they need no more."""
+    nodes, texts = forms["node"].to_numpy(), forms["form"].to_numpy()
+    _, firsts, groups = np.unique(forms["group"].to_numpy(), return_index=True, return_inverse=True)
+    labels = firsts[groups]
+    for pairs in _due_pairs(forms, min_percent, labels):
+        for is_last in (False, False, True):
+            ends = np.sort(labels[pairs], axis=0)
+            tried = np.flatnonzero(ends[0] != ends[1])
+            if not is_last:
+                tried = tried[np.unique((ends[0] << 32 | ends[1])[tried], return_index=True)[1]]
+            (left, right), pairs = pairs[:, tried], np.delete(pairs, tried, axis=1)
+            similar = are_similar(list(zip(texts[left], texts[right])), min_percent)
+            merge_labels(labels, left[similar], right[similar])
+            yield nodes[left[similar]], nodes[right[similar]]
+
+
+def _due_pairs(forms: pa.Table, min_percent: int, groups: np.ndarray) -> Iterator[np.ndarray]:
+    batch, count = [], 0
+    for left, right, is_due in close_pairs(forms, min_percent, groups):
+        batch.append([left[is_due], right[is_due]])
+        count += is_due.sum()
+        if count >= _PAIRS_AT_ONCE:
             yield np.concatenate(batch, axis=1)
             batch, count = [], 0
+    if count:
+        yield np.concatenate(batch, axis=1)
 
 
-def _with_both(pairs: DataFrame, suspects: DataFrame, name: str) -> DataFrame:
-    """Add a column of both ends. The leader's comes first, so a family ends up in many tasks."""
+def _with_both(pairs: DataFrame, forms: DataFrame) -> DataFrame:
+    """Add the forms of both ends. The leader's comes first, so a family ends up in many tasks."""
     for end in ("other", "node"):
-        values = suspects.select("node", name).toDF(end, f"{end}_{name}")
-        pairs = lookup(pairs, values, end, "inner")
+        pairs = lookup(pairs, forms.select("node", "form").toDF(end, f"{end}_form"), end, "inner")
     return pairs
 
 
-def _close_ends(pairs: pa.RecordBatch) -> Iterator[Columns]:
-    ends = pairs["node_fingerprint"], pairs["other_fingerprint"]
-    close = _are_close(*map(_fingerprint_rows, ends))
-    yield pairs["node"].filter(close), pairs["other"].filter(close)
-
-
 def _similar_ends(min_percent: int, pairs: pa.RecordBatch) -> Iterator[Columns]:
     forms = zip(pairs["node_form"].to_pylist(), pairs["other_form"].to_pylist())
     similar = are_similar(list(forms), min_percent)
@@ -215,11 +157,3 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
         links = to_component(links, end, groups)
     joined = connected_components(links)
     return checkpointed(to_component(groups, "component", joined).union(joined))
-
-
-def _are_close(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return simhash.distances(first, second) <= _MAX_DIFFERING * simhash.BLOCK_BITS * first.shape[1]
-
-
-def _fingerprint_rows(packed: pa.Array) -> np.ndarray:
-    return text_bytes(packed)[0].view(np.uint32).reshape(len(packed), -1)
