@@ -5,9 +5,10 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import documents, words
+from tests.llm.corpora import documents, look_alikes, words
 from tests.support.compare import values
-from tillbook.llm import queries
+from tests.support.disk import with_peak_disk
+from tillbook.llm import queries, similar_lines
 
 
 def write_corpus(spark, folder, texts: list, ids: list) -> str:
@@ -44,6 +45,17 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert set(values(docs, "sequence_id")) == {0}
 
 
+def test_removing_lines_takes_disk_in_proportion_to_the_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(similar_lines, "_LEAST_ROOM", 1)
+    lines = look_alikes(random.Random(36), 150)
+    texts = [f"Menu\n{line}" for line in lines]
+    folder = write_corpus(spark, tmp_path, [*texts, texts[3]], list(range(601)))
+    docs, stage = queries.read_table(spark, folder, "documents"), corpus_pipeline.STAGES[1][1]
+    kept, peak = with_peak_disk(spark, lambda: values(stage(spark, docs, folder), "doc_id", "text"))
+    assert kept == list(enumerate([texts[0], *lines[1:]]))
+    assert 0 < peak < 2 * sum(map(len, texts))
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_a_corpus_without_text(spark, tmp_path, texts):
     folder = write_corpus(spark, tmp_path, texts, list(range(len(texts))))
