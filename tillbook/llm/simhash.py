@@ -51,7 +51,7 @@ def fingerprints(forms: pa.Array, blocks: int) -> np.ndarray:
 
 def distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The number of bits in which fingerprints differ."""
-    return np.bitwise_count(first ^ second).sum(axis=-1, dtype=np.int32)
+    return np.einsum("...i->...", np.bitwise_count(first ^ second), dtype=np.int32)
 
 
 @cache
@@ -71,15 +71,12 @@ def _seated_grams(forms: pa.Array, seats: int) -> np.ndarray:
         lines = np.flatnonzero(~seated.all(axis=1))
         if not len(lines):
             break
-        data, offsets = text_bytes(padded.take(lines))
-        windows = np.ndarray(len(data), "<u8", data.tobytes() + bytes(7), strides=(1,))
-        grams = windows & 256**size - 1
-        grams[(offsets[1:, None] - np.arange(1, size)).clip(0)] = 0
         # The leading bits of a lot name its seat. What runs over a line's end draws 0: no seat.
         draws = math.ceil(seats / one_in)
-        factors = mix(np.arange(1, draws + 1, dtype=np.uint64)) | 1
-        highest = np.zeros((len(lines), draws * one_in), np.uint32)
-        rows = np.repeat(np.arange(0, highest.size, highest.shape[1]), np.diff(offsets))
+        factors, highest = _factors(draws), np.zeros((len(lines), draws * one_in), np.uint32)
+        open_forms = padded if len(lines) == len(forms) else padded.take(lines)
+        grams, counts = _grams(open_forms, size)
+        rows = np.repeat(np.arange(0, highest.size, highest.shape[1]), counts)
         for start in range(0, len(grams), 2 * _LETTERS_AT_ONCE):
             part = slice(start, start + 2 * _LETTERS_AT_ONCE)
             lots = (grams[part] * factors[:, None]).view("<u4")[:, 1::2].copy()
@@ -90,6 +87,25 @@ def _seated_grams(forms: pa.Array, seats: int) -> np.ndarray:
     return seated
 
 
+@cache
+def _factors(draws: int) -> np.ndarray:
+    return mix(np.arange(1, draws + 1, dtype=np.uint64)) | 1
+
+
+def _grams(padded: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """All grams, and how many each line has. Single letters draw most lots, so come only once."""
+    data, offsets = text_bytes(padded)
+    if size == 1:
+        present = np.zeros((len(padded), 256), bool)
+        present[np.repeat(np.arange(len(padded)), np.diff(offsets)), data] = True
+        lines, letters = np.divmod(np.flatnonzero(present), 256)
+        return letters.astype(np.uint64), np.bincount(lines, minlength=len(padded))
+    grams = np.ndarray(len(data), "<u8", data.tobytes() + bytes(7), strides=(1,)).copy()
+    grams &= 256**size - 1
+    grams[(offsets[1:, None] - np.arange(1, size)).clip(0)] = 0
+    return grams, np.diff(offsets)
+
+
 def _padded(forms: pa.Array) -> pa.Array:
     """Each form's bytes between spaces. The first of a letter of several tells little, and goes."""
     data, offsets = text_bytes(pc.binary_join_element_wise("", forms, "", " "))
