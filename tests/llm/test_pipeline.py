@@ -8,7 +8,7 @@ import corpus_pipeline
 from tests.llm.corpora import documents, look_alikes, words
 from tests.support.compare import values
 from tests.support.disk import with_peak_disk
-from tillbook.llm import queries, similar_lines
+from tillbook.llm import line_buckets, queries, similar_lines
 
 
 def write_corpus(spark, folder, texts: list, ids: list) -> str:
@@ -56,6 +56,22 @@ def test_removing_lines_takes_disk_in_proportion_to_the_text(spark, tmp_path, mo
     assert 0 < peak < 2 * sum(map(len, texts))
 
 
+def test_removing_lines_takes_less_disk_than_the_text_without_broadcasts(
+    spark, tmp_path, monkeypatch, set_conf
+):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"})
+    monkeypatch.setattr(similar_lines, "_LEAST_ROOM", 1)
+    monkeypatch.setattr(line_buckets, "_BROADCAST_BUCKETS", -1)
+    draw = random.Random(37)
+    lines = [" ".join(words(draw, 50)) for _ in range(20_000)]
+    texts = [*lines, *(f"{line} more" for line in lines[:850])]
+    folder = write_corpus(spark, tmp_path, texts, list(range(len(texts))))
+    docs, stage = queries.read_table(spark, folder, "documents"), corpus_pipeline.STAGES[1][1]
+    kept, peak = with_peak_disk(spark, lambda: values(stage(spark, docs, folder), "doc_id", "text"))
+    assert kept == list(enumerate(lines))
+    assert 0 < peak < 0.9 * sum(map(len, texts))
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_a_corpus_without_text(spark, tmp_path, texts):
     folder = write_corpus(spark, tmp_path, texts, list(range(len(texts))))

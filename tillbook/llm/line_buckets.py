@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import simhash
-from tillbook.llm.frames import checkpointed, dealt, in_passes, keeping_only_result
+from tillbook.llm.frames import checkpointed, dealt, in_passes
 from tillbook.llm.tasks import Columns, column, map_batches, map_groups, map_small_groups
 from tillbook.llm.texts import as_bytes, run_starts, text_bytes
 from tillbook.operators.frames import lookup, stack
@@ -31,6 +31,8 @@ DESCRIPTION = "node bigint, length int, fingerprint binary"
 _MAX_DIFFERING = 0.41
 _PAIRS_AT_ONCE = 1 << 12
 _COUNTED_PER_SLICE = 32
+# The sizes of so many crowded buckets are a broadcast of a few megabytes.
+_BROADCAST_BUCKETS = 1 << 16
 # The last byte of a node is the logarithm of its form's length, times this.
 _LENGTH_STEPS = 11
 _BLOCK_BYTES = simhash.BLOCK_BITS // 8
@@ -51,7 +53,12 @@ class Search:
 
     def passes(self, rows: int, letters: int = 0) -> int:
         """How many passes it takes to shuffle so many fingerprints and letters."""
-        return (rows * (self.blocks * _BLOCK_BYTES + _ROW_BYTES) + letters) // self.room + 1
+        return (described_bytes(rows, self.blocks) + letters) // self.room + 1
+
+
+def described_bytes(rows: int, blocks: int) -> int:
+    """The disk that so many rows with a fingerprint take, in a table or a shuffle."""
+    return rows * (blocks * _BLOCK_BYTES + _ROW_BYTES)
 
 
 def described(forms: pa.Array, blocks: int) -> Columns:
@@ -65,13 +72,22 @@ def described(forms: pa.Array, blocks: int) -> Columns:
     return nodes, lengths, as_bytes(prints.ravel(), np.arange(len(forms)) * blocks)
 
 
-def candidates(lines: DataFrame, search: Search) -> DataFrame:
-    """What is worth verifying among ``described`` lines, in two rows at most per form and bucket.
+def sharing_buckets(lines: DataFrame, search: Search) -> DataFrame:
+    """The forms that share buckets, with a ``mask`` of those blocks among 64 from the ``first``."""
+    count = lines.count()
+    passes = math.ceil(count * search.blocks * _ENTRY_BYTES / search.room) or 1
+    parts = np.array_split(np.arange(search.blocks), min(passes, search.blocks))
+    masks = [checkpointed(_shared_blocks(lines, search, part.tolist())) for part in parts]
+    both = stack(lines.select("node", "length", "fingerprint"), *masks)
+    return in_passes(both, "node", search.passes(count), _forms_with_masks)
+
+
+def candidates(suspects: DataFrame, search: Search) -> DataFrame:
+    """What to verify among forms ``sharing_buckets``, in two rows at most per form and bucket.
 
     A ``node`` with an ``other`` is close to that leader, the smallest such form of a bucket. A
     ``node`` with a ``bucket`` may be close to further ones that are listed with that bucket.
     """
-    suspects = _suspects(lines, search)
     place = F.explode(F.lit(list(range(min(search.blocks, 64))))).alias("place")
     entries = suspects.select("*", place).where(F.getbit("mask", "place") == 1)
     block = F.col("first").cast("bigint") + F.col("place")
@@ -80,7 +96,13 @@ def candidates(lines: DataFrame, search: Search) -> DataFrame:
     bucket = (F.shiftleft(block, simhash.BLOCK_BITS) + key).alias("bucket")
     entries = entries.select(bucket, "node", "length", "fingerprint")
     count = suspects.agg(F.sum(F.bit_count("mask"))).first()[0] or 0
-    return in_passes(entries, "bucket", search.passes(count), partial(_screened, search))
+    crowded = checkpointed(_crowded_buckets(entries, search.bucket_limit))
+    if crowded.count() <= _BROADCAST_BUCKETS:
+        crowded, passes = F.broadcast(crowded), search.passes(count)
+    else:
+        # An entry is then shuffled twice: to learn the size of its bucket, and to its tile.
+        passes = search.passes(2 * count)
+    return in_passes(entries, "bucket", passes, partial(_screened, search.min_percent, crowded))
 
 
 def close_pairs(
@@ -107,14 +129,10 @@ def close_pairs(
         yield left, right, first == block[left]
 
 
-@keeping_only_result
-def _suspects(lines: DataFrame, search: Search) -> DataFrame:
-    """The forms that share buckets, with a ``mask`` of those blocks among 64 from the ``first``."""
-    passes = min(lines.count() * search.blocks * _ENTRY_BYTES // search.room + 1, search.blocks)
-    parts = np.array_split(np.arange(search.blocks), passes)
-    masks = stack(*(checkpointed(_shared_blocks(lines, search, part.tolist())) for part in parts))
-    masks = masks.repartition("node").groupBy("node", "first").agg(F.bit_or("mask").alias("mask"))
-    forms = lines.select("node", "length", "fingerprint").dropDuplicates(["node"])
+def _forms_with_masks(both: DataFrame) -> DataFrame:
+    masks = both.where("mask is not null").repartition("node")
+    masks = masks.groupBy("node", "first").agg(F.bit_or("mask").alias("mask"))
+    forms = both.where("fingerprint is not null").drop("first", "mask").dropDuplicates(["node"])
     return forms.join(masks, "node")
 
 
@@ -174,23 +192,28 @@ def _in_company(reach: int, table: pa.Table) -> Columns:
     return np.full(len(chosen), table["block"][0].as_py(), np.int32), chosen
 
 
-def _screened(search: Search, entries: DataFrame) -> DataFrame:
-    """A crowded bucket is cut into slices, which all get its smallest form to connect them.
+def _crowded_buckets(entries: DataFrame, bucket_limit: int) -> DataFrame:
+    """The buckets that take several ``slices``, each with its ``smallest`` form.
 
     Any number of slices gives the same groups, so it is enough to count the lowest digests.
     """
-    one_in = search.bucket_limit // _COUNTED_PER_SLICE or 1
+    one_in = bucket_limit // _COUNTED_PER_SLICE or 1
     counted = entries.where(F.col("node") <= 2**64 // one_in - 2**63 - 1)
-    slices = F.ceil(one_in * F.count("*") / search.bucket_limit).alias("slices")
+    slices = F.ceil(one_in * F.count("*") / bucket_limit).alias("slices")
     buckets = counted.groupBy("bucket").agg(slices, F.min("node").alias("smallest"))
-    entries = lookup(entries, checkpointed(buckets.where("slices > 1")), "bucket")
+    return buckets.where("slices > 1")
+
+
+def _screened(min_percent: int, crowded: DataFrame, entries: DataFrame) -> DataFrame:
+    """A crowded bucket is cut into slices, which all get its smallest form to connect them."""
+    entries = lookup(entries, crowded, "bucket")
     every = F.sequence(F.lit(0), F.col("slices") - 1)
     own = F.array(dealt(F.coalesce("slices", F.lit(1)), "node"))
     part = F.explode(F.when(F.col("node") == F.col("smallest"), every).otherwise(own))
     tiles = entries.withColumn("slice", part).withColumns(
         {"tile": F.xxhash64("bucket", "slice"), "is_crowded": F.isnotnull("slices")}
     )
-    tiles, screen = tiles.drop("slice", "slices", "smallest"), partial(_leads, search.min_percent)
+    tiles, screen = tiles.drop("slice", "slices", "smallest"), partial(_leads, min_percent)
     return map_small_groups(tiles, ["tile"], screen, _LEAD)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillbook.llm import simhash
 from tillbook.llm.components import to_component
 from tillbook.llm.frames import (
+    briefly_checkpointed,
     checkpointed,
     identified_texts,
     keeping_only_result,
@@ -27,7 +28,7 @@ from tillbook.llm.frames import (
     with_fields,
     written,
 )
-from tillbook.llm.line_buckets import DESCRIPTION, candidates, described
+from tillbook.llm.line_buckets import DESCRIPTION, candidates, described, sharing_buckets
 from tillbook.llm.similar_lines import DEFAULT_BLOCKS, plan_search, similar_forms
 from tillbook.llm.tasks import Columns, chunks, map_batches, map_texts
 from tillbook.llm.texts import owners
@@ -67,10 +68,12 @@ def duplicate_lines(
     lines_folder, leads_folder = scratch_folder(spark, "lines"), scratch_folder(spark, "leads")
     with scratch_scope(spark):
         schema = f"id bigint, line_no int, {DESCRIPTION}"
-        lines = checkpointed(map_texts(texts, partial(_lines, blocks), schema, _BYTES_AT_ONCE))
-        search = plan_search(lines, min_percent, blocks, bucket_limit)
-        leads = written(candidates(lines, search), leads_folder)
-        lines = written(lines.select("id", "line_no", "node"), lines_folder)
+        lines = map_texts(texts, partial(_lines, blocks), schema, _BYTES_AT_ONCE)
+        with briefly_checkpointed(lines) as prints:
+            search = plan_search(prints, min_percent, blocks, bucket_limit)
+            suspects = sharing_buckets(prints, search)
+            lines = written(prints.select("id", "line_no", "node"), lines_folder)
+        leads = written(candidates(suspects, search), leads_folder)
     groups = similar_forms(leads, checkpointed(_forms(leads, lines, texts, blocks)), search)
 
     placed = checkpointed(to_component(lines, "node", groups))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.components import connected_components, merge_labels, to_component
 from tillbook.llm.edit_distance import are_similar
 from tillbook.llm.frames import checkpointed, dealt, in_passes
-from tillbook.llm.line_buckets import Search, close_pairs
+from tillbook.llm.line_buckets import Search, close_pairs, described_bytes
 from tillbook.llm.tasks import Columns, map_batches, map_small_groups
 from tillbook.operators.frames import lookup
 
@@ -24,8 +24,8 @@ DEFAULT_BLOCKS = 32
 
 _ENTRIES_PER_TABLE = 1 << 17
 _PAIRS_AT_ONCE = 1 << 16
-# A pass may shuffle so many bytes a letter, about what the compressed corpus takes. For a corpus
-# that is small or has very short lines it may take more, so that the passes stay few.
+# A pass and the stored fingerprints share so many bytes a letter, about what the compressed corpus
+# takes. For a corpus that is small or has short lines a pass may take more, so that they stay few.
 _ROOM_PER_LETTER, _ROOM_PER_BLOCK, _LEAST_ROOM = 0.65, 3, 32 << 20
 _PAIR = "node bigint, other bigint"
 _SEAT = (
@@ -36,7 +36,8 @@ _SEAT = (
 def plan_search(lines: DataFrame, min_percent: int, blocks: int, bucket_limit: int) -> Search:
     """Fit the tables and passes of a search to the lines. Their sizes change no result."""
     count, letters = lines.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
-    room = max(int(_ROOM_PER_LETTER * letters), _ROOM_PER_BLOCK * blocks * count, _LEAST_ROOM)
+    spare = int(_ROOM_PER_LETTER * letters) - described_bytes(count, blocks)
+    room = max(spare, _ROOM_PER_BLOCK * blocks * count, _LEAST_ROOM)
     return Search(min_percent, blocks, bucket_limit, count // _ENTRIES_PER_TABLE + 1, room)
 
 
