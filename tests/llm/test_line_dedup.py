@@ -1,3 +1,4 @@
+import cProfile
 import random
 from collections import Counter
 from itertools import combinations, compress
@@ -72,6 +73,33 @@ def test_pairs_that_are_verified_together_lose_no_alignment():
     assert list(within_distance(pairs * 2, limits)) == [True] * 60 + [False] * 60
 
 
+@pytest.mark.parametrize("alphabet", ["ab", "abc é\0", "aš\u6161\u6100 ", "a\U00010061😀"])
+def test_a_crowd_of_pairs_is_verified_exactly(alphabet):
+    draw, pairs = random.Random(38), []
+    for length in (1, 5, 30, 63, 64, 65, 127, 128, 129, 200, 400, 700):
+        for edits in (0, 1, length // 6, length):
+            other = draw.choices(alphabet, k=length)
+            line = "".join(other)
+            for at in draw.choices(range(length + 1), k=edits):
+                other[at : at + draw.randint(0, 2)] = draw.choices(alphabet, k=draw.randint(0, 2))
+            pairs.append((line, "".join(other)))
+        pairs += [(line, line[length // 4 :] + line[: length // 5]), (line[length // 3 :], line)]
+    distances = np.array([plain_distance(*pair) for pair in pairs])
+    margins = np.repeat([0, -1, 9, -9] * 60, len(pairs))
+    within = within_distance(pairs * 240, (np.tile(distances, 240) + margins).tolist())
+    assert (within == (margins >= 0)).all()
+
+
+def test_a_crowd_of_pairs_takes_few_python_calls_each():
+    draw = random.Random(39)
+    lines = [words(draw, 50) for _ in range(2000)]
+    pairs = [(" ".join(line), " ".join(edited(draw, line, 13))) for line in lines]
+    with cProfile.Profile() as profile:
+        similar = are_similar(pairs, 80)
+    assert 0 < similar.sum() < len(pairs)
+    assert sum(entry.callcount for entry in profile.getstats()) < 10 * len(pairs)
+
+
 def test_long_lines_with_edits_all_over_are_linked(spark):
     line = " ".join(words(random.Random(26), 6000))[:36_000].strip()
     # Every twentieth letter is changed, for the test.

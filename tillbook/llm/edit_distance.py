@@ -1,12 +1,13 @@
 """Deciding whether pairs of lines are within a few edits of each other, exactly at any length.
 
 This is Myers' bit-vector algorithm (1999) on the diagonal band that so few edits can reach (Hyyrö,
-2003). The bands of many pairs lie side by side in one long integer, so a step advances them all.
+2003). A step advances many pairs at once. Lines of an ordinary length come in crowds, and take a
+machine word each, 64 rows at a time. The bands of the others lie side by side in one long integer.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 
@@ -16,6 +17,9 @@ Pair = tuple[str, str]
 _NARROWEST_BAND, _BAND_GROWTH = 1024, 16
 _BITS_AT_ONCE = 1 << 16
 _STRIDE = 31
+# A step on arrays pays only with enough pairs of about one length. Both ways give the same answers.
+_SMALLEST_CROWD, _LARGEST_CROWD, _CROWD_LENGTH_BITS = 200, 4096, 10
+_WORD = 64
 # How many words of either line may be passed over to get back in step, the fewest first.
 _REACH = 3
 _SKIPS = sorted(product(range(_REACH), repeat=2), key=max)[1:]
@@ -23,8 +27,7 @@ _SKIPS = sorted(product(range(_REACH), repeat=2), key=max)[1:]
 
 def are_similar(pairs: Sequence[Pair], min_percent: int) -> np.ndarray:
     """For each pair, whether 1 - edit distance / greater length is ``min_percent`` or more."""
-    lengths = np.array([max(map(len, pair)) for pair in pairs], np.int64)
-    allowed = lengths * (100 - min_percent) // 100
+    allowed = _lengths(pairs).max(axis=1) * (100 - min_percent) // 100
     similar, undecided, band = np.zeros(len(pairs), bool), np.arange(len(pairs)), _NARROWEST_BAND
     while len(undecided):
         limits = np.minimum(allowed[undecided], band).tolist()
@@ -35,6 +38,80 @@ def are_similar(pairs: Sequence[Pair], min_percent: int) -> np.ndarray:
 
 def within_distance(pairs: Sequence[Pair], limits: Sequence[int]) -> np.ndarray:
     """For each pair, whether its Levenshtein distance is at most its limit."""
+    lengths, limits = _lengths(pairs), np.array(limits, np.int64)
+    shorter, longer = lengths.min(axis=1), lengths.max(axis=1)
+    within = longer <= limits
+    undecided, length_bits = ~within & (longer - shorter <= limits), np.frexp(longer)[1]
+    lines = np.take_along_axis(np.array(pairs, object).reshape(-1, 2), lengths.argsort(), axis=1)
+    for bits in range(1, _CROWD_LENGTH_BITS + 1):
+        places = np.flatnonzero(undecided & (length_bits == bits))
+        if len(places) >= _SMALLEST_CROWD:
+            places = places[np.argsort(limits[places])]
+            for crowd in np.array_split(places, len(places) // _LARGEST_CROWD + 1):
+                within[crowd] = _in_words(*lines[crowd].T, limits[crowd])
+            undecided[places] = False
+    within[undecided] = _sparse_within(lines[undecided].tolist(), limits[undecided].tolist())
+    return within
+
+
+def _lengths(pairs: Sequence[Pair]) -> np.ndarray:
+    return np.fromiter(map(len, chain.from_iterable(pairs)), np.int64).reshape(-1, 2)
+
+
+def _in_words(shorter: np.ndarray, longer: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """``_in_band`` for a crowd. Each strip of rows crosses just the columns that its band meets."""
+    heights = np.array(list(map(len, shorter)))
+    surplus = np.array(list(map(len, longer))) - heights
+    slack, span = (limits - surplus) // 2, _WORD + limits.max()
+    rows = _letters(shorter, heights.max() + _WORD)
+    shifted = ["\0" * before + line for before, line in zip(slack.tolist(), longer)]
+    columns = _letters(shifted, heights.max() + span)
+    narrow = np.min_scalar_type(max(rows.max(), columns.max()))
+    rows, columns = rows.astype(narrow), columns.astype(narrow)
+    # The value above a strip's first column, and where the values to its right grow and shrink.
+    corner, steps = slack, np.arange(span)[:, None]
+    grows, shrinks = steps >= slack, steps < slack
+    within, live, done = np.zeros(len(limits), bool), np.arange(len(limits)), 0
+
+    while len(live):
+        _cross(rows[live, done : done + _WORD], columns[live, done : done + span], grows, shrinks)
+        changes = grows.view(np.int8) - shrinks.view(np.int8)
+        corner, done = corner + _WORD + changes[:_WORD].sum(axis=0), done + _WORD
+        to_diagonal = changes[_WORD:] * (steps[:-_WORD] < (slack + surplus)[live])
+        within[live] = corner + to_diagonal.sum(axis=0) <= limits[live]
+        goes_on = np.flatnonzero(within[live] & (heights[live] > done))
+        grows[:_WORD], shrinks[:_WORD] = True, False
+        grows, shrinks = (np.roll(side, -_WORD, 0).take(goes_on, 1) for side in (grows, shrinks))
+        corner, live = corner[goes_on], live[goes_on]
+    return within
+
+
+def _cross(rows: np.ndarray, columns: np.ndarray, grows: np.ndarray, shrinks: np.ndarray) -> None:
+    """Turn what ``grows`` and ``shrinks`` along the top of a strip into that along its bottom."""
+    # For each pair and byte of a letter, a table tells which rows have each value there.
+    rows, columns = _bytes_by_place(rows), _bytes_by_place(columns)
+    starts = 256 * np.arange(rows[0].size).reshape(rows[0].shape)
+    tables = np.zeros(256 * starts.size, np.int64)
+    for bit, letters in zip(1 << np.arange(_WORD, dtype=np.int64), rows):
+        np.add.at(tables, (starts + letters).ravel(), bit)
+    falls = np.zeros(grows.shape[1], np.int64)
+    rises = ~falls
+    for letters, grown, shrunk in zip(columns, grows, shrinks):
+        found = tables.take(starts + letters)
+        equal = (found[0] if len(found) == 1 else np.bitwise_and.reduce(found)) | shrunk
+        unchanged = (((equal & rises) + rises) ^ rises) | equal | falls
+        more, less = falls | ~(unchanged | rises), rises & unchanged
+        more_above, less_above = more + more | grown, less + less | shrunk
+        grown[:], shrunk[:] = more < 0, less < 0
+        rises, falls = less_above | ~(unchanged | more_above), more_above & unchanged
+
+
+def _bytes_by_place(letters: np.ndarray) -> np.ndarray:
+    return letters[..., None].view(np.uint8).transpose(1, 2, 0).copy()
+
+
+def _sparse_within(pairs: Sequence[Pair], limits: Sequence[int]) -> np.ndarray:
+    """``within_distance`` for pairs that are long or few, so that shortcuts are worth a try."""
     within, alike = np.zeros(len(pairs), bool), defaultdict(list)
     for place, (pair, limit) in enumerate(zip(pairs, limits)):
         if _few_words_differ(*pair, limit):
@@ -44,7 +121,8 @@ def within_distance(pairs: Sequence[Pair], limits: Sequence[int]) -> np.ndarray:
         if len(longer) <= limit:
             within[place] = True
         elif len(longer) - len(shorter) <= limit:
-            size = limit.bit_length(), len(longer).bit_length()
+            # Pairs drop out as they end, so all but the far longer ones share their steps.
+            size = limit.bit_length(), max(len(longer), 8 * limit).bit_length()
             alike[size].append((place, shorter, longer, limit))
     for (bits, _), cases in alike.items():
         count = max(_BITS_AT_ONCE >> bits, 1)

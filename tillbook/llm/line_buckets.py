@@ -77,7 +77,10 @@ def sharing_buckets(lines: DataFrame, search: Search) -> DataFrame:
     count = lines.count()
     passes = math.ceil(count * search.blocks * _ENTRY_BYTES / search.room) or 1
     parts = np.array_split(np.arange(search.blocks), min(passes, search.blocks))
-    masks = [checkpointed(_shared_blocks(lines, search, part.tolist())) for part in parts]
+    # A pass takes only a part of each fingerprint, so a task can take so many more lines.
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    gathered = lines.coalesce(max(lines.rdd.getNumPartitions() // len(parts), cores))
+    masks = [checkpointed(_shared_blocks(gathered, search, part.tolist())) for part in parts]
     both = stack(lines.select("node", "length", "fingerprint"), *masks)
     return in_passes(both, "node", search.passes(count), _forms_with_masks)
 
@@ -163,9 +166,8 @@ def _packed_entries(blocks: list[int], tables: int, lines: pa.RecordBatch) -> It
     # A parcel is a table and whether the key is shared. Narrow numbers sort in linear time.
     anywhere = (2 * (nodes % tables) + 1).astype(np.min_scalar_type(2 * tables))
     for block, keys in zip(blocks, _fingerprint_rows(lines["keys"]).take(firsts, 0).T.copy()):
-        sized = _with_lengths(keys, nodes)
-        by_key = np.argsort(sized)
-        runs = run_starts(sized[by_key])
+        by_key = _by_key_and_length(keys, nodes)
+        runs = run_starts(_with_lengths(keys, nodes)[by_key])
         envoys, parcel = by_key[runs], anywhere.copy()
         parcel[envoys] = 2 * (keys[envoys] % tables) + (np.diff(runs, append=len(keys)) > 1)
         order = np.argsort(parcel, kind="stable")
@@ -179,16 +181,25 @@ def _with_lengths(keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return keys.astype(np.int64) << 16 | nodes & 255
 
 
+def _by_key_and_length(keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Numbers that end in their own place sort several times faster than places do."""
+    if len(keys) > 1 << 24:
+        return np.argsort(_with_lengths(keys, nodes))
+    packed = keys.astype(np.int64) << 32 | (nodes & 255) << 24 | np.arange(len(keys))
+    packed.view(np.uint64).sort()
+    return packed & (1 << 24) - 1
+
+
 def _in_company(reach: int, table: pa.Table) -> Columns:
     keys, bounds = text_bytes(column(table, "keys"))
     keys, nodes = keys.view(np.uint32), text_bytes(column(table, "nodes"))[0].view(np.int64)
     is_shared = np.repeat(table["is_shared"].to_numpy(), np.diff(bounds) // keys.itemsize)
-    order = np.argsort(_with_lengths(keys, nodes))
+    order = _by_key_and_length(keys, nodes)
     keys, nodes = keys[order], nodes[order]
-    starts = np.flatnonzero(np.diff(_with_lengths(keys, nodes), prepend=-256) > reach)
-    has_several = np.minimum.reduceat(nodes, starts) < np.maximum.reduceat(nodes, starts)
-    has_several |= np.logical_or.reduceat(is_shared[order], starts)
-    chosen = nodes[np.repeat(has_several, np.diff(starts, append=len(keys)))]
+    begins = np.diff(_with_lengths(keys, nodes), prepend=-256) > reach
+    run, has_several = np.cumsum(begins), np.zeros(len(keys) + 1, bool)
+    has_several[run[is_shared[order] | ~begins & (nodes != np.roll(nodes, 1))]] = True
+    chosen = nodes[has_several[run]]
     return np.full(len(chosen), table["block"][0].as_py(), np.int32), chosen
 
 

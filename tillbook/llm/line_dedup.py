@@ -32,7 +32,7 @@ from tillbook.llm.line_buckets import DESCRIPTION, candidates, described, sharin
 from tillbook.llm.similar_lines import DEFAULT_BLOCKS, plan_search, similar_forms
 from tillbook.llm.tasks import Columns, chunks, map_batches, map_texts
 from tillbook.llm.texts import owners
-from tillbook.operators.frames import lookup
+from tillbook.operators.frames import lookup, stack
 from tillbook.sources.scratch import scratch_folder, scratch_scope
 
 # Normalising takes some twenty bytes a letter, which should stay in the processor's cache.
@@ -74,7 +74,9 @@ def duplicate_lines(
             suspects = sharing_buckets(prints, search)
             lines = written(prints.select("id", "line_no", "node"), lines_folder)
         leads = written(candidates(suspects, search), leads_folder)
-    groups = similar_forms(leads, checkpointed(_forms(leads, lines, texts, blocks)), search)
+    lines = checkpointed(_in_question(lines, leads))
+    forms = checkpointed(_forms(lines.where("is_named"), texts, blocks))
+    groups = similar_forms(leads, forms, search)
 
     placed = checkpointed(to_component(lines, "node", groups))
     firsts = placed.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
@@ -127,11 +129,18 @@ def _lines(blocks: int, ids: pa.Array, texts: pa.Array) -> Columns:
     return ids.take(owner), line_nos, *described(forms.take(places), blocks)
 
 
-def _forms(leads: DataFrame, lines: DataFrame, texts: DataFrame, blocks: int) -> DataFrame:
-    """The ``described`` form of each node that the leads name, read from its first line."""
-    nodes = leads.select(F.explode(F.array("node", "other")).alias("node")).dropna().distinct()
-    firsts = lookup(lines, nodes, "node", "left_semi").groupBy("node")
-    firsts = firsts.agg(F.min(F.struct("id", "line_no")).alias("first")).select("first.*")
+def _in_question(lines: DataFrame, leads: DataFrame) -> DataFrame:
+    """The lines whose node repeats or ``is_named`` by a lead. The others are each a group alone."""
+    ends = leads.select(F.explode(F.array("node", "other")).alias("node")).dropna()
+    mentions = stack(lines.select("node"), ends.withColumn("is_named", F.lit(True))).groupBy("node")
+    nodes = mentions.agg(F.count("*").alias("count"), (F.count("is_named") > 0).alias("is_named"))
+    return lookup(lines, nodes.where("count > 1").drop("count"), "node", "inner")
+
+
+def _forms(lines: DataFrame, texts: DataFrame, blocks: int) -> DataFrame:
+    """The ``described`` form of each node, read from its first line."""
+    first = F.min(F.struct("id", "line_no")).alias("first")
+    firsts = lines.groupBy("node").agg(first).select("first.*")
     wanted = texts.join(firsts.groupBy("id").agg(F.collect_list("line_no").alias("line_nos")), "id")
     chosen = let(F.split("text", "\n"), lambda own: F.transform("line_nos", lambda at: own[at]))
     wanted = wanted.select(F.explode(chosen).alias("line"))

@@ -9,6 +9,7 @@ lots in every line. Edits then spoil some blocks and leave the others whole.
 import math
 import sys
 from functools import cache
+from itertools import pairwise, product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,9 @@ _SEATS_PER_BLOCK = 3
 # Sizes of grams, and of how many one stands for a given seat. Longer grams are seated first, so
 # they decide the bits of long lines, which share most short grams whatever they say.
 _ONE_IN = {8: 96, 6: 96, 4: 48, 2: 16, 1: 3}
-_LETTERS_AT_ONCE = 1 << 16
+_LETTERS_AT_ONCE, _LINES_AT_ONCE = 1 << 20, 1 << 11
+# Lots are drawn in pieces that stay in the processor's cache.
+_LOTS_AT_ONCE = 1 << 14
 
 
 def normal_forms(lines: pa.Array) -> pa.Array:
@@ -42,7 +45,9 @@ def fingerprints(forms: pa.Array, blocks: int) -> np.ndarray:
     """A row of ``blocks`` numbers for each normal form."""
     prints = np.empty((len(forms), blocks), np.uint32)
     seats = np.arange(_SEATS_PER_BLOCK * blocks, dtype=np.uint64)
-    for part in chunks(forms, _LETTERS_AT_ONCE):
+    starts = {part.start for part in chunks(forms, _LETTERS_AT_ONCE)}
+    bounds = sorted({*starts, *range(0, len(forms), _LINES_AT_ONCE), len(forms)})
+    for part in starmap(slice, pairwise(bounds)):
         votes = mix(_seated_grams(forms[part], len(seats)) | seats << 32).astype(np.uint32)
         one, two, three = np.split(votes, _SEATS_PER_BLOCK, axis=1)
         prints[part] = one & two | one & three | two & three
@@ -67,23 +72,25 @@ def _normal_letters(bits: int) -> np.ndarray:
 def _seated_grams(forms: pa.Array, seats: int) -> np.ndarray:
     """For each line and seat, the highest lot among the longest grams that stand for it."""
     seated, padded = np.zeros((len(forms), seats), np.uint32), _padded(forms)
+    lines = np.arange(len(forms))
     for size, one_in in _ONE_IN.items():
-        lines = np.flatnonzero(~seated.all(axis=1))
-        if not len(lines):
-            break
         # The leading bits of a lot name its seat. What runs over a line's end draws 0: no seat.
         draws = math.ceil(seats / one_in)
         factors, highest = _factors(draws), np.zeros((len(lines), draws * one_in), np.uint32)
-        open_forms = padded if len(lines) == len(forms) else padded.take(lines)
-        grams, counts = _grams(open_forms, size)
-        rows = np.repeat(np.arange(0, highest.size, highest.shape[1]), counts)
-        for start in range(0, len(grams), 2 * _LETTERS_AT_ONCE):
-            part = slice(start, start + 2 * _LETTERS_AT_ONCE)
-            lots = (grams[part] * factors[:, None]).view("<u4")[:, 1::2].copy()
+        grams, counts = _grams(padded, size)
+        place_type = np.promote_types(np.min_scalar_type(highest.size), np.uint32)
+        rows = np.repeat(np.arange(0, highest.size, highest.shape[1], place_type), counts)
+        for start, factor in product(range(0, len(grams), _LOTS_AT_ONCE), factors):
+            part = slice(start, start + _LOTS_AT_ONCE)
+            lots = (grams[part] * factor).view("<u4")[1::2].copy()
             places = rows[part] + lots // math.ceil(2**32 / highest.shape[1])
-            np.maximum.at(highest.ravel(), places.ravel(), lots.ravel())
+            np.maximum.at(highest.ravel(), places.astype(np.intp), lots)
         taken = seated[lines]
-        seated[lines] = taken | highest[:, :seats] * (taken == 0)
+        seated[lines] = taken = taken | highest[:, :seats] * (taken == 0)
+        with_room = np.flatnonzero(taken.min(axis=1) == 0)
+        if not len(with_room):
+            break
+        lines, padded = lines[with_room], padded.take(with_room)
     return seated
 
 
@@ -101,7 +108,8 @@ def _grams(padded: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         lines, letters = np.divmod(np.flatnonzero(present), 256)
         return letters.astype(np.uint64), np.bincount(lines, minlength=len(padded))
     grams = np.ndarray(len(data), "<u8", data.tobytes() + bytes(7), strides=(1,)).copy()
-    grams &= 256**size - 1
+    if size < grams.itemsize:
+        grams &= 256**size - 1
     grams[(offsets[1:, None] - np.arange(1, size)).clip(0)] = 0
     return grams, np.diff(offsets)
 

@@ -45,7 +45,9 @@ def similar_forms(leads: DataFrame, forms: DataFrame, search: Search) -> DataFra
     """The ``connected_components`` among ``candidates``, given the ``form`` of each of them."""
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return map_batches(_with_both(pairs, forms), partial(_similar_ends, percent), _PAIR)
+        # Pairs of about one length share their steps, so they should share a batch.
+        pairs = _with_both(pairs, forms).sortWithinPartitions(F.octet_length("node_form"))
+        return map_batches(pairs, partial(_similar_ends, percent), _PAIR)
 
     def compared(seats: DataFrame) -> DataFrame:
         tiles = lookup(seats, forms.drop("length"), "node", "inner")
