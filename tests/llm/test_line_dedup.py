@@ -1,4 +1,5 @@
 import cProfile
+import gc
 import random
 from collections import Counter
 from itertools import combinations, compress
@@ -14,9 +15,10 @@ from hypothesis import strategies as st
 from tests.llm.corpora import documents, edited, look_alikes, smallest_reachable, words
 from tests.support.compare import values
 from tests.support.disk import with_peak_disk
-from tillbook.llm import simhash, similar_lines
+from tillbook.llm import line_buckets, line_dedup, simhash, similar_lines
 from tillbook.llm.edit_distance import are_similar, within_distance
 from tillbook.llm.line_dedup import duplicate_lines, remove_duplicate_lines
+from tillbook.llm.tasks import map_batches
 
 
 def plain_distance(first: str, second: str) -> int:
@@ -100,6 +102,70 @@ def test_a_crowd_of_pairs_takes_few_python_calls_each():
     assert sum(entry.callcount for entry in profile.getstats()) < 10 * len(pairs)
 
 
+def test_a_crowd_of_long_pairs_takes_few_python_calls_each():
+    draw = random.Random(40)
+    lines = [words(draw, 220) for _ in range(1000)]
+    pairs = [(" ".join(line), " ".join(edited(draw, line, 62))) for line in lines]
+    with cProfile.Profile() as profile:
+        similar = are_similar(pairs, 80)
+    assert list(similar[:40]) == [are_similar([pair], 80)[0] for pair in pairs[:40]]
+    assert 0 < similar[:40].sum() < 40
+    assert sum(entry.callcount for entry in profile.getstats()) < 30 * len(pairs)
+
+
+def test_a_crowd_of_pairs_with_hundreds_of_different_letters_is_verified_exactly():
+    draw, alphabet = random.Random(41), [chr(0x4E00 + place) for place in range(512)]
+    pairs = [("".join(alphabet[:256]), "".join(alphabet[256:]))]
+    for length in (3, 64, 130, 200):
+        line = draw.choices(alphabet, k=length)
+        other = [draw.choice(alphabet) if draw.random() < 0.2 else letter for letter in line]
+        pairs.append(("".join(line), "".join(other[1:])))
+    distances = np.array([plain_distance(*pair) for pair in pairs])
+    margins = np.repeat([0, -1] * 100, len(pairs))
+    within = within_distance(pairs * 200, (np.tile(distances, 200) + margins).tolist())
+    assert (within == (margins == 0)).all()
+
+
+def test_forms_that_meet_in_many_blocks_are_screened_in_one(spark):
+    draw = random.Random(42)
+    lines = [" ".join(words(draw, 200)) for _ in range(30)]
+    forms = pa.array([*(f"{line} more" for line in lines[:20]), *lines, *lines[15:25]])
+    description = line_buckets.described(forms, 32)
+    prints = spark.createDataFrame(pa.table(list(description), ["node", "length", "fingerprint"]))
+    search = line_buckets.Search(80, 32, bucket_limit=512, tables=3, room=12_000)
+    suspects = line_buckets.sharing_buckets(prints, search)
+    found = suspects.selectExpr("node", "array_size(buckets) as buckets", "repeats")
+    expected = zip(description[0].tolist(), [1] * 40 + [None] * 5, [False] * 35 + [True] * 10)
+    assert set(values(found)) == set(expected)
+
+
+def test_a_family_that_is_common_in_one_batch_reaches_its_members_in_others(spark, monkeypatch):
+    monkeypatch.setattr(similar_lines, "_ENTRIES_PER_TABLE", 10)
+    line = " ".join(words(random.Random(43), 60))
+    texts = ["\n".join(f"{line} {number}" for number in range(50)), f"{line} x", f"{line} y"]
+    found = duplicate_lines(documents(spark, texts).repartitionByRange(3, "doc_id"))
+    assert set(values(found, "kept_id", "kept_line_no")) == {(0, 0)} and found.count() == 51
+
+
+def test_a_full_sieve_and_broken_utf8_change_no_group(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_SIEVE_WORDS", 1)
+    line = " ".join(words(random.Random(44), 30)).encode()
+    # These texts are made up and corrupted for the test.
+    texts = [b"\xe2\x82\nMe\xffnu\n" + line + b"\xc3", b"menu\n\xed\xa0\x80\n\xa9" + line + b" x"]
+    docs = documents(spark, ["", ""], raw=texts).selectExpr("doc_id", "string(raw) as text")
+    assert values(duplicate_lines(docs)) == [(1, 0, 0, 1), (1, 2, 0, 2)]
+
+
+def test_a_task_gathers_small_batches_and_spares_modules_from_collection(spark):
+    def sizes(batch):
+        yield [len(batch)], [gc.get_freeze_count()]
+
+    rows = spark.range(0, 50_000, 1, 1)
+    found = values(map_batches(rows, sizes, "rows bigint, spared bigint", gather_bytes=200_000))
+    assert [count for count, _ in found] == [20_000, 30_000]
+    assert all(spared > 10_000 for _, spared in found)
+
+
 def test_long_lines_with_edits_all_over_are_linked(spark):
     line = " ".join(words(random.Random(26), 6000))[:36_000].strip()
     # Every twentieth letter is changed, for the test.

@@ -1,8 +1,8 @@
 """Deciding whether pairs of lines are within a few edits of each other, exactly at any length.
 
 This is Myers' bit-vector algorithm (1999) on the diagonal band that so few edits can reach (Hyyrö,
-2003). A step advances many pairs at once. Lines of an ordinary length come in crowds, and take a
-machine word each, 64 rows at a time. The bands of the others lie side by side in one long integer.
+2003). A step advances many pairs at once. The bands of a crowd of pairs are cut into square tiles,
+which take a machine word each. Those of few or very long lines lie side by side in one integer.
 """
 
 from collections import defaultdict
@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from itertools import chain, product
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from tillbook.llm.texts import run_starts
 
 Pair = tuple[str, str]
 
@@ -17,9 +20,16 @@ Pair = tuple[str, str]
 _NARROWEST_BAND, _BAND_GROWTH = 1024, 16
 _BITS_AT_ONCE = 1 << 16
 _STRIDE = 31
-# A step on arrays pays only with enough pairs of about one length. Both ways give the same answers.
-_SMALLEST_CROWD, _LARGEST_CROWD, _CROWD_LENGTH_BITS = 200, 4096, 10
+# A step on arrays pays only with enough tiles. Both ways give the same answers.
+_FEWEST_TILES, _LONGEST_IN_CROWD = 256, 1 << 13
+# A crowd ends at about so many tiles across its bands, or so many letters.
+_CROWD_TILES, _CROWD_LETTERS = 1 << 14, 1 << 22
+_TABLES_AT_ONCE = 256
 _WORD = 64
+# For each count up to 64: which letters of a tile's side, and which bits, are the first so many.
+_FIRST_LETTERS = np.tri(_WORD + 1, _WORD, -1, np.uint8)
+_FIRST_BITS = np.packbits(_FIRST_LETTERS).view(">u8").astype(np.uint64)
+_ROW_BITS = np.tile(1 << np.arange(_WORD, dtype=np.uint64), _TABLES_AT_ONCE)
 # How many words of either line may be passed over to get back in step, the fewest first.
 _REACH = 3
 _SKIPS = sorted(product(range(_REACH), repeat=2), key=max)[1:]
@@ -41,15 +51,11 @@ def within_distance(pairs: Sequence[Pair], limits: Sequence[int]) -> np.ndarray:
     lengths, limits = _lengths(pairs), np.array(limits, np.int64)
     shorter, longer = lengths.min(axis=1), lengths.max(axis=1)
     within = longer <= limits
-    undecided, length_bits = ~within & (longer - shorter <= limits), np.frexp(longer)[1]
+    undecided = ~within & (longer - shorter <= limits)
     lines = np.take_along_axis(np.array(pairs, object).reshape(-1, 2), lengths.argsort(), axis=1)
-    for bits in range(1, _CROWD_LENGTH_BITS + 1):
-        places = np.flatnonzero(undecided & (length_bits == bits))
-        if len(places) >= _SMALLEST_CROWD:
-            places = places[np.argsort(limits[places])]
-            for crowd in np.array_split(places, len(places) // _LARGEST_CROWD + 1):
-                within[crowd] = _in_words(*lines[crowd].T, limits[crowd])
-            undecided[places] = False
+    for crowd in _crowds(np.flatnonzero(undecided & (longer <= _LONGEST_IN_CROWD)), longer, limits):
+        within[crowd] = _crowd_within(lines[crowd], np.sort(lengths[crowd]), limits[crowd])
+        undecided[crowd] = False
     within[undecided] = _sparse_within(lines[undecided].tolist(), limits[undecided].tolist())
     return within
 
@@ -58,56 +64,148 @@ def _lengths(pairs: Sequence[Pair]) -> np.ndarray:
     return np.fromiter(map(len, chain.from_iterable(pairs)), np.int64).reshape(-1, 2)
 
 
-def _in_words(shorter: np.ndarray, longer: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """``_in_band`` for a crowd. Each strip of rows crosses just the columns that its band meets."""
-    heights = np.array(list(map(len, shorter)))
-    surplus = np.array(list(map(len, longer))) - heights
-    slack, span = (limits - surplus) // 2, _WORD + limits.max()
-    rows = _letters(shorter, heights.max() + _WORD)
-    shifted = ["\0" * before + line for before, line in zip(slack.tolist(), longer)]
-    columns = _letters(shifted, heights.max() + span)
-    narrow = np.min_scalar_type(max(rows.max(), columns.max()))
-    rows, columns = rows.astype(narrow), columns.astype(narrow)
-    # The value above a strip's first column, and where the values to its right grow and shrink.
-    corner, steps = slack, np.arange(span)[:, None]
-    grows, shrinks = steps >= slack, steps < slack
-    within, live, done = np.zeros(len(limits), bool), np.arange(len(limits)), 0
+def _tiles(letters: np.ndarray) -> np.ndarray:
+    return -(-letters // _WORD)
+
+
+def _crowds(places: np.ndarray, lengths: np.ndarray, limits: np.ndarray) -> list[np.ndarray]:
+    """The places in crowds of about one length, without those that would go on nearly alone."""
+    places = places[np.argsort(-lengths[places])]
+    lengths, tiles = lengths[places], _tiles(limits[places]) + 1
+    enough = np.searchsorted(np.cumsum(tiles), _FEWEST_TILES)
+    if enough == len(places):
+        return []
+    fits = lengths <= 2 * lengths[enough]
+    filled = np.cumsum(np.maximum(tiles / _CROWD_TILES, 2 * lengths / _CROWD_LETTERS)[fits])
+    return np.split(places[fits], run_starts(filled.astype(int))[1:])
+
+
+def _crowd_within(lines: np.ndarray, lengths: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """``within_distance`` with the shorter line first. A common start and end add nothing."""
+    letters = _numbered_letters("".join(["\0" * _WORD, *lines.ravel(), "\0" * _WORD]))
+    ends = _WORD + np.cumsum(lengths).reshape(-1, 2).T
+    starts = ends - lengths.T
+    starts += _common_letters(letters, starts, ends[0] - starts[0])
+    ends -= _common_letters(letters[::-1], len(letters) - ends, ends[0] - starts[0])
+    within = ends[1] - starts[1] <= limits
+    rest = np.flatnonzero(~within)
+    within[rest] = _in_tiles(letters, starts[:, rest], ends[:, rest], limits[rest])
+    return within
+
 
+def _numbered_letters(text: str) -> np.ndarray:
+    """The letters as numbers of as few bytes as tell them apart."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    beyond_ascii = np.flatnonzero(points > 127)
+    occurs = np.zeros(points.max() + 1, bool)
+    occurs[:128] = occurs[points[beyond_ascii]] = True
+    numbers = np.cumsum(occurs) - 1
+    letters = points.astype(np.min_scalar_type(numbers[-1]))
+    letters[beyond_ascii] = numbers[points[beyond_ascii]]
+    return letters
+
+
+def _common_letters(letters: np.ndarray, starts: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """For how many letters, up to ``most``, the two lines of each pair agree from ``starts`` on."""
+    windows, common = sliding_window_view(letters, _WORD), np.zeros(len(most), np.int64)
+    live = np.flatnonzero(most)
     while len(live):
-        _cross(rows[live, done : done + _WORD], columns[live, done : done + span], grows, shrinks)
-        changes = grows.view(np.int8) - shrinks.view(np.int8)
-        corner, done = corner + _WORD + changes[:_WORD].sum(axis=0), done + _WORD
-        to_diagonal = changes[_WORD:] * (steps[:-_WORD] < (slack + surplus)[live])
-        within[live] = corner + to_diagonal.sum(axis=0) <= limits[live]
-        goes_on = np.flatnonzero(within[live] & (heights[live] > done))
-        grows[:_WORD], shrinks[:_WORD] = True, False
-        grows, shrinks = (np.roll(side, -_WORD, 0).take(goes_on, 1) for side in (grows, shrinks))
-        corner, live = corner[goes_on], live[goes_on]
+        differs = np.not_equal(*windows[starts[:, live] + common[live]])
+        ends_here = differs.any(axis=1)
+        common[live] += np.where(ends_here, differs.argmax(axis=1), _WORD)
+        live = live[~ends_here & (common[live] < most[live])]
+    return np.minimum(common, most)
+
+
+def _in_tiles(
+    letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """``_in_band`` for a crowd, in waves of the tiles whose left and upper neighbours are done.
+
+    Each strip of rows begins one tile further right. A pair has a slot for each tile of a strip,
+    with what it last left at its right and lower side, and one more for the border of the band.
+    """
+    (heights, widths), windows = ends - starts, sliding_window_view(letters, _WORD)
+    slack, tiles = (limits - widths + heights) // 2, _tiles(limits) + 1
+    diagonal = slack + widths - heights
+    owner = np.repeat(np.arange(len(limits)), tiles + 1)
+    place = np.arange(len(owner)) - run_starts(owner)[owner]
+    # Where values rise and fall downward, where they grow and shrink to the right, and the last.
+    downward = np.repeat(_FIRST_BITS[[_WORD, 0], None], len(owner), axis=1)
+    shrinks = _FIRST_BITS[(slack[owner] - _WORD * (place - 1)).clip(0, _WORD)]
+    across, corner = np.array([~shrinks, shrinks]), slack[owner]
+    within, is_open = np.zeros(len(limits), bool), np.ones(len(limits), bool)
+    live, wave = np.flatnonzero(place < tiles[owner]), 0
+
+    def side(line: int, pairs: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+        at = starts[line, pairs] + skipped
+        own = _FIRST_LETTERS.take((ends[line, pairs] - at).clip(0, _WORD), 0)
+        return windows[at.clip(0, len(windows) - 1)] * own
+
+    while len(live):
+        strips, waits = np.divmod(wave - place[live], 2)
+        ready = (waits == 0) & (strips >= 0) & (_WORD * strips < heights[owner[live]])
+        slots, top = live[ready], _WORD * strips[ready]
+        pairs, left = owner[slots], _WORD * place[slots]
+        equal = _equal_rows(side(0, pairs, top), side(1, pairs, top + left - slack[pairs]))
+        downward[:, slots], below = _cross(
+            equal, downward.take(slots - 1, 1), across.take(slots + 1, 1)
+        )
+        before = np.where(left > 0, corner[slots - 1], corner[slots] + _WORD)
+        across[:, slots], corner[slots] = below, before + _growth(below)
+
+        reach = diagonal[pairs] + _WORD - left
+        met = np.flatnonzero((reach > 0) & (reach <= _WORD))
+        pairs, costs = pairs[met], before[met] + _growth(below[:, met] & _FIRST_BITS[reach[met]])
+        within[pairs] = costs <= limits[pairs]
+        is_open[pairs] = within[pairs] & (top[met] + _WORD < heights[pairs])
+        live, wave = live[is_open[owner[live]]], wave + 1
     return within
 
 
-def _cross(rows: np.ndarray, columns: np.ndarray, grows: np.ndarray, shrinks: np.ndarray) -> None:
-    """Turn what ``grows`` and ``shrinks`` along the top of a strip into that along its bottom."""
-    # For each pair and byte of a letter, a table tells which rows have each value there.
-    rows, columns = _bytes_by_place(rows), _bytes_by_place(columns)
-    starts = 256 * np.arange(rows[0].size).reshape(rows[0].shape)
-    tables = np.zeros(256 * starts.size, np.int64)
-    for bit, letters in zip(1 << np.arange(_WORD, dtype=np.int64), rows):
-        np.add.at(tables, (starts + letters).ravel(), bit)
-    falls = np.zeros(grows.shape[1], np.int64)
-    rises = ~falls
-    for letters, grown, shrunk in zip(columns, grows, shrinks):
-        found = tables.take(starts + letters)
-        equal = (found[0] if len(found) == 1 else np.bitwise_and.reduce(found)) | shrunk
-        unchanged = (((equal & rises) + rises) ^ rises) | equal | falls
-        more, less = falls | ~(unchanged | rises), rises & unchanged
-        more_above, less_above = more + more | grown, less + less | shrunk
-        grown[:], shrunk[:] = more < 0, less < 0
-        rises, falls = less_above | ~(unchanged | more_above), more_above & unchanged
-
-
-def _bytes_by_place(letters: np.ndarray) -> np.ndarray:
-    return letters[..., None].view(np.uint8).transpose(1, 2, 0).copy()
+def _equal_rows(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """For each column and tile, the rows that have its letter, as bits from the lowest on."""
+    equal = np.empty(columns.shape[::-1], np.uint64)
+    rows, columns = rows[..., None].view(np.uint8), columns[..., None].view(np.uint8)
+    for start, byte in product(range(0, len(rows), _TABLES_AT_ONCE), range(rows.shape[2])):
+        # For each tile and byte of a letter, a table tells which rows have each value there.
+        part = slice(start, start + _TABLES_AT_ONCE)
+        offsets = 256 * np.arange(len(rows[part]), dtype=np.uint16)[:, None]
+        tables = np.zeros(256 * len(offsets), np.uint64)
+        entries = (offsets + rows[part, :, byte]).ravel().astype(np.intp)
+        np.add.at(tables, entries, _ROW_BITS[: len(entries)])
+        found = tables.take((offsets + columns[part, :, byte]).T)
+        equal[:, part] = equal[:, part] & found if byte else found
+    return equal
+
+
+def _cross(
+    equal: np.ndarray, downward: np.ndarray, across: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Turn the changes along the left and top of tiles into those along their right and bottom.
+
+    The bits ``across`` leave at the upper end of their words, as the new ones enter at the lower.
+    """
+    (rises, falls), sideways, carried = downward, np.empty_like(across), np.empty_like(across)
+    (more, less), shrunk, upper_end = sideways, carried[1], np.array(_WORD - 1, np.uint64)
+    for unchanged in equal:
+        np.right_shift(across, upper_end, carried)
+        unchanged |= shrunk
+        unchanged |= ((unchanged & rises) + rises) ^ rises
+        unchanged |= falls
+        np.bitwise_or(falls, ~(unchanged | rises), more)
+        np.bitwise_and(rises, unchanged, less)
+        across += across
+        across |= sideways >> upper_end
+        sideways += sideways
+        sideways |= carried
+        np.bitwise_or(less, ~(unchanged | more), rises)
+        np.bitwise_and(more, unchanged, falls)
+    return downward, across
+
+
+def _growth(across: np.ndarray) -> np.ndarray:
+    return np.subtract(*np.bitwise_count(across), dtype=np.int64)
 
 
 def _sparse_within(pairs: Sequence[Pair], limits: Sequence[int]) -> np.ndarray:

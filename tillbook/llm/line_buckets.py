@@ -15,13 +15,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import simhash
-from tillbook.llm.frames import checkpointed, dealt, in_passes
+from tillbook.llm.frames import checkpointed, dealt, in_passes, pass_of
 from tillbook.llm.tasks import Columns, column, map_batches, map_groups, map_small_groups
-from tillbook.llm.texts import as_bytes, run_starts, text_bytes
+from tillbook.llm.texts import as_bytes, mix, run_starts, text_bytes
 from tillbook.operators.frames import lookup, stack
 
 DESCRIPTION = "node bigint, length int, fingerprint binary"
@@ -31,6 +31,10 @@ DESCRIPTION = "node bigint, length int, fingerprint binary"
 _MAX_DIFFERING = 0.41
 _PAIRS_AT_ONCE = 1 << 12
 _COUNTED_PER_SLICE = 32
+# A key is common in a batch if more forms of one length than these have it.
+_FEW = 16
+# A batch is parted among all tables, and should be large enough to leave each a worthwhile parcel.
+_PACKED_AT_ONCE = 5 << 20
 # The sizes of so many crowded buckets are a broadcast of a few megabytes.
 _BROADCAST_BUCKETS = 1 << 16
 # The last byte of a node is the logarithm of its form's length, times this.
@@ -61,28 +65,36 @@ def described_bytes(rows: int, blocks: int) -> int:
     return rows * (blocks * _BLOCK_BYTES + _ROW_BYTES)
 
 
-def described(forms: pa.Array, blocks: int) -> Columns:
-    """The ``DESCRIPTION`` of forms that are not empty. A node is a digest, and roughly a length."""
+def described(forms: pa.Array, blocks: int, wanted: np.ndarray | None = None) -> Columns:
+    """The ``DESCRIPTION`` of forms that are not empty. A node is a digest, and roughly a length.
+
+    Given the places of the ``wanted`` fingerprints, the others are null.
+    """
     lengths = pc.utf8_length(forms).to_numpy()
     digests = map(xxhash.xxh3_64_intdigest, forms.cast(pa.binary()).to_numpy(False))
     nodes = np.fromiter(digests, np.uint64, len(forms)).view(np.int64) & -256
     nodes += (_LENGTH_STEPS * np.log(lengths)).astype(np.int64)
-    _, firsts, copies = np.unique(nodes, return_index=True, return_inverse=True)
-    prints = simhash.fingerprints(forms.take(firsts), blocks).take(copies, 0)
-    return nodes, lengths, as_bytes(prints.ravel(), np.arange(len(forms)) * blocks)
+    wanted, rows = np.arange(len(forms)) if wanted is None else wanted, np.full(len(forms), -1)
+    _, firsts, rows[wanted] = np.unique(nodes[wanted], return_index=True, return_inverse=True)
+    prints = simhash.fingerprints(forms.take(wanted[firsts]), blocks)
+    prints = as_bytes(prints.ravel(), np.arange(len(firsts)) * blocks)
+    return nodes, lengths, prints.take(pa.array(rows, mask=rows < 0))
 
 
 def sharing_buckets(lines: DataFrame, search: Search) -> DataFrame:
-    """The forms that share buckets, with a ``mask`` of those blocks among 64 from the ``first``."""
+    """The forms that share ``buckets``, with up to 64 of these a row, and whether each ``repeats``.
+
+    A form that shares them only with its own copies is listed without buckets or fingerprint.
+    """
     count = lines.count()
     passes = math.ceil(count * search.blocks * _ENTRY_BYTES / search.room) or 1
     parts = np.array_split(np.arange(search.blocks), min(passes, search.blocks))
     # A pass takes only a part of each fingerprint, so a task can take so many more lines.
     cores = lines.sparkSession.sparkContext.defaultParallelism
     gathered = lines.coalesce(max(lines.rdd.getNumPartitions() // len(parts), cores))
-    masks = [checkpointed(_shared_blocks(gathered, search, part.tolist())) for part in parts]
-    both = stack(lines.select("node", "length", "fingerprint"), *masks)
-    return in_passes(both, "node", search.passes(count), _forms_with_masks)
+    shared = [checkpointed(_shared_blocks(gathered, search, part.tolist())) for part in parts]
+    both = stack(lines.select("node", "length", "fingerprint"), *shared)
+    return in_passes(both, "node", search.passes(count), _forms_with_buckets)
 
 
 def candidates(suspects: DataFrame, search: Search) -> DataFrame:
@@ -91,21 +103,22 @@ def candidates(suspects: DataFrame, search: Search) -> DataFrame:
     A ``node`` with an ``other`` is close to that leader, the smallest such form of a bucket. A
     ``node`` with a ``bucket`` may be close to further ones that are listed with that bucket.
     """
-    place = F.explode(F.lit(list(range(min(search.blocks, 64))))).alias("place")
-    entries = suspects.select("*", place).where(F.getbit("mask", "place") == 1)
-    block = F.col("first").cast("bigint") + F.col("place")
-    # The checksum of four bytes is a number that no other four have.
-    key = F.crc32(F.substring("fingerprint", (block * _BLOCK_BYTES + 1).cast("int"), _BLOCK_BYTES))
-    bucket = (F.shiftleft(block, simhash.BLOCK_BITS) + key).alias("bucket")
-    entries = entries.select(bucket, "node", "length", "fingerprint")
-    count = suspects.agg(F.sum(F.bit_count("mask"))).first()[0] or 0
-    crowded = checkpointed(_crowded_buckets(entries, search.bucket_limit))
+
+    def entries(buckets: Column) -> DataFrame:
+        return suspects.select(F.explode(buckets).alias("bucket"), "node", "length", "fingerprint")
+
+    def leads(turn: int) -> DataFrame:
+        own = F.filter("buckets", lambda bucket: pass_of(bucket, passes) == turn)
+        return checkpointed(_screened(search.min_percent, crowded, entries(own)))
+
+    count = suspects.agg(F.sum(F.array_size("buckets"))).first()[0] or 0
+    crowded = checkpointed(_crowded_buckets(entries(F.col("buckets")), search.bucket_limit))
     if crowded.count() <= _BROADCAST_BUCKETS:
         crowded, passes = F.broadcast(crowded), search.passes(count)
     else:
         # An entry is then shuffled twice: to learn the size of its bucket, and to its tile.
         passes = search.passes(2 * count)
-    return in_passes(entries, "bucket", passes, partial(_screened, search.min_percent, crowded))
+    return stack(*map(leads, range(passes)))
 
 
 def close_pairs(
@@ -132,75 +145,122 @@ def close_pairs(
         yield left, right, first == block[left]
 
 
-def _forms_with_masks(both: DataFrame) -> DataFrame:
-    masks = both.where("mask is not null").repartition("node")
-    masks = masks.groupBy("node", "first").agg(F.bit_or("mask").alias("mask"))
-    forms = both.where("fingerprint is not null").drop("first", "mask").dropDuplicates(["node"])
-    return forms.join(masks, "node")
+def _forms_with_buckets(both: DataFrame) -> DataFrame:
+    def bucket(block: Column) -> Column:
+        # The checksum of four bytes is a number that no other four have.
+        key = F.crc32(F.substring("fingerprint", block * _BLOCK_BYTES + 1, _BLOCK_BYTES))
+        return F.shiftleft(block.cast("bigint"), simhash.BLOCK_BITS) + key
+
+    masks = _in_first_block(both.where("block is not null").repartition("node"))
+    masks = masks.groupBy("node", F.expr("block div 64")).agg(
+        F.expr("bit_or(shiftleft(1L, block % 64))").alias("mask"),
+        F.sequence(F.min("block"), F.max("block")).alias("span"),
+    )
+    forms = both.where("fingerprint is not null").groupBy("node")
+    forms = forms.agg(
+        F.first("length").alias("length"),
+        F.first("fingerprint").alias("fingerprint"),
+        (F.count("*") > 1).alias("repeats"),
+    )
+    blocks = F.filter("span", lambda block: F.getbit("mask", block % 64) == 1)
+    buckets = F.transform(blocks, bucket).alias("buckets")
+    fingerprint = F.when(F.isnotnull("mask"), F.col("fingerprint")).alias("fingerprint")
+    forms = forms.join(masks, "node", "left").where("repeats or mask is not null")
+    return forms.select("node", "repeats", "length", fingerprint, buckets)
+
+
+def _in_first_block(entries: DataFrame) -> DataFrame:
+    """Near copies meet in most blocks, but where just the same forms meet again no pair is due."""
+    return entries.groupBy("node", "company").agg(F.min("block").alias("block"))
 
 
 def _shared_blocks(lines: DataFrame, search: Search, blocks: list[int]) -> DataFrame:
-    """Masks of the ``blocks`` in whose bucket a ``node`` has another of a fitting length.
+    """Those of the ``blocks`` in which a ``node`` has new ``company`` of fitting lengths.
 
     Most entries are alone, so they travel packed, at twelve bytes each, to tables of a bounded
     size, and only the others become rows.
     """
     keys = F.substring("fingerprint", blocks[0] * _BLOCK_BYTES + 1, len(blocks) * _BLOCK_BYTES)
-    schema = "block int, table int, is_shared boolean, keys binary, nodes binary"
+    schema = "block int, table int, is_common boolean, keys binary, nodes binary"
     pack = partial(_packed_entries, blocks, search.tables)
-    packed = map_batches(lines.select("node", keys.alias("keys")), pack, schema)
+    packed = map_batches(lines.select("node", keys.alias("keys")), pack, schema, _PACKED_AT_ONCE)
     percent = search.min_percent
     reach = math.ceil(_LENGTH_STEPS * math.log(100 / percent)) if percent else 255
-    in_company = partial(_in_company, reach)
-    entries = map_groups(packed, ["block", "table"], in_company, "block int, node bigint")
-    by_node = entries.groupBy("node", F.expr("block - block % 64").alias("first"))
-    return by_node.agg(F.expr("bit_or(shiftleft(1L, block % 64))").alias("mask"))
+    in_company, schema = partial(_in_company, reach), "block int, node bigint, company bigint"
+    return _in_first_block(map_groups(packed, ["block", "table"], in_company, schema))
 
 
 def _packed_entries(blocks: list[int], tables: int, lines: pa.RecordBatch) -> Iterator[Columns]:
-    """Of a key that is shared within the batch, one entry tells its table, and the rest go to any.
+    """Of a key that is common within the batch, one entry tells its table, and the rest go to any.
 
-    So a table gets a key once per batch and length, however large the family that has it.
+    So a table gets a key only a few times per batch and length, however large the family.
     """
-    nodes, firsts = np.unique(lines["node"].to_numpy(), return_index=True)
-    # A parcel is a table and whether the key is shared. Narrow numbers sort in linear time.
-    anywhere = (2 * (nodes % tables) + 1).astype(np.min_scalar_type(2 * tables))
-    for block, keys in zip(blocks, _fingerprint_rows(lines["keys"]).take(firsts, 0).T.copy()):
-        by_key = _by_key_and_length(keys, nodes)
-        runs = run_starts(_with_lengths(keys, nodes)[by_key])
-        envoys, parcel = by_key[runs], anywhere.copy()
-        parcel[envoys] = 2 * (keys[envoys] % tables) + (np.diff(runs, append=len(keys)) > 1)
-        order = np.argsort(parcel, kind="stable")
-        starts = run_starts(parcel[order])
-        table, is_shared = np.divmod(parcel[order[starts]], 2)
-        packed = (as_bytes(values[order], starts) for values in (keys, nodes))
-        yield np.full(len(starts), block), table, is_shared.astype(bool), *packed
-
-
-def _with_lengths(keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    return keys.astype(np.int64) << 16 | nodes & 255
-
-
-def _by_key_and_length(keys: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Numbers that end in their own place sort several times faster than places do."""
+    distinct, firsts = np.unique(lines["node"].to_numpy(), return_index=True)
+    for block, keys in zip(blocks, _fingerprint_rows(lines["keys"]).take(firsts, 0).T):
+        ranks, order = _by_key_and_length(keys, distinct)
+        keys, nodes = (ranks >> 8).astype(np.uint32), distinct.take(order)
+        early = np.flatnonzero(ranks[_FEW:] == ranks[:-_FEW])
+        if len(early):
+            envoys, routes = early[run_starts(ranks[early])], (nodes >> 32).astype(np.uint32)
+            stops = np.searchsorted(ranks, ranks[envoys], "right")
+            common = np.concatenate(list(map(np.arange, envoys, stops)))
+            routes[envoys] = keys[envoys]
+            common = common[np.argsort(routes[common])]
+            yield _parcels(block, tables, True, routes[common], keys[common], nodes[common])
+            keys, nodes = np.delete(keys, common), np.delete(nodes, common)
+        if len(keys):
+            yield _parcels(block, tables, False, keys, keys, nodes)
+
+
+def _parcels(
+    block: int, tables: int, is_common: bool, routes: np.ndarray, *entries: np.ndarray
+) -> Columns:
+    """Each table takes an equal range of the ``routes``, which are sorted numbers of 32 bits."""
+    starts = np.searchsorted(routes, ((np.arange(tables) << 32) // tables).astype(np.uint32))
+    table = np.flatnonzero(np.diff(starts, append=len(routes)))
+    packed = (as_bytes(values, starts[table]) for values in entries)
+    return np.full(len(table), block), table, np.full(len(table), is_common), *packed
+
+
+def _by_key_and_length(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key followed by the byte of its length, in rising order, and the places of these."""
+    ranks = keys.astype(np.uint64) << 8 | nodes.view(np.uint64) & 255
     if len(keys) > 1 << 24:
-        return np.argsort(_with_lengths(keys, nodes))
-    packed = keys.astype(np.int64) << 32 | (nodes & 255) << 24 | np.arange(len(keys))
-    packed.view(np.uint64).sort()
-    return packed & (1 << 24) - 1
+        order = np.argsort(ranks)
+        return ranks[order], order
+    # Numbers that end in their own place sort several times faster than places do.
+    packed = ranks << 24 | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return packed >> 24, packed.view(np.int64) & (1 << 24) - 1
 
 
 def _in_company(reach: int, table: pa.Table) -> Columns:
+    """The forms whose key another has within ``reach`` of their length, and a digest of them all.
+
+    Not all forms with a common key are here, so their digest is one that no other block has.
+    """
     keys, bounds = text_bytes(column(table, "keys"))
     keys, nodes = keys.view(np.uint32), text_bytes(column(table, "nodes"))[0].view(np.int64)
-    is_shared = np.repeat(table["is_shared"].to_numpy(), np.diff(bounds) // keys.itemsize)
-    order = _by_key_and_length(keys, nodes)
-    keys, nodes = keys[order], nodes[order]
-    begins = np.diff(_with_lengths(keys, nodes), prepend=-256) > reach
-    run, has_several = np.cumsum(begins), np.zeros(len(keys) + 1, bool)
-    has_several[run[is_shared[order] | ~begins & (nodes != np.roll(nodes, 1))]] = True
-    chosen = nodes[has_several[run]]
-    return np.full(len(chosen), table["block"][0].as_py(), np.int32), chosen
+    is_common = np.repeat(table["is_common"].to_numpy(), np.diff(bounds) // keys.itemsize)
+    ranks, order = _by_key_and_length(keys, nodes)
+    near = np.flatnonzero(np.diff(ranks) <= reach)
+    follows = np.zeros(len(keys) + 1, bool)
+    follows[near + 1] = ranks[near] >> 8 == ranks[near + 1] >> 8
+    places = np.flatnonzero(follows[:-1] | follows[1:] | is_common.take(order))
+    runs, order = np.cumsum(~follows[places]), order[places]
+    is_partial = np.zeros(len(runs) + 1, bool)
+    is_partial[runs[is_common[order]]] = True
+
+    # Copies of a form come from several batches, and count once.
+    distinct, forms = np.unique(nodes[order], return_inverse=True)
+    members = np.sort(runs << 32 | forms)
+    members = members[run_starts(members)]
+    runs, nodes = members >> 32, distinct[members & (1 << 32) - 1]
+    block, company = table["block"][0].as_py(), np.zeros(len(is_partial), np.int64)
+    np.add.at(company, runs, mix(nodes.view(np.uint64)).view(np.int64))
+    company[is_partial] = block
+    chosen = np.flatnonzero(is_partial[runs] | (np.bincount(runs)[runs] > 1))
+    return np.full(len(chosen), block, np.int32), nodes[chosen], company[runs[chosen]]
 
 
 def _crowded_buckets(entries: DataFrame, bucket_limit: int) -> DataFrame:

@@ -19,6 +19,7 @@ from tillbook.llm.components import to_component
 from tillbook.llm.frames import (
     briefly_checkpointed,
     checkpointed,
+    dealt,
     identified_texts,
     keeping_only_result,
     let,
@@ -26,6 +27,7 @@ from tillbook.llm.frames import (
     one_row_per_id,
     unused_name,
     with_fields,
+    writing_digests,
     written,
 )
 from tillbook.llm.line_buckets import DESCRIPTION, candidates, described, sharing_buckets
@@ -37,8 +39,11 @@ from tillbook.sources.scratch import scratch_folder, scratch_scope
 
 # Normalising takes some twenty bytes a letter, which should stay in the processor's cache.
 _BYTES_AT_ONCE = 1 << 19
+# A sieve has at most so many words of 64 bits, so that it can be broadcast for any corpus.
+_SIEVE_WORDS = 1 << 19
 
 
+@writing_digests()
 @keeping_only_result
 def duplicate_lines(
     docs: DataFrame,
@@ -64,7 +69,10 @@ def duplicate_lines(
     Lines without a letter or digit are never duplicates, nor are lines of rows without an id. Of
     rows that share an id, the greatest text counts.
     """
-    spark, texts = docs.sparkSession, identified_texts(docs, id_column, text_column)
+    # Normalising drops broken UTF-8 anyway, so no text need be searched for it beforehand.
+    raw = F.coalesce(named(text_column).cast("string"), F.lit("")).alias("raw")
+    texts = identified_texts(docs, id_column, text_column, raw).selectExpr("id", "raw as text")
+    spark = docs.sparkSession
     lines_folder, leads_folder = scratch_folder(spark, "lines"), scratch_folder(spark, "leads")
     with scratch_scope(spark):
         schema = f"id bigint, line_no int, {DESCRIPTION}"
@@ -72,16 +80,15 @@ def duplicate_lines(
         with briefly_checkpointed(lines) as prints:
             search = plan_search(prints, min_percent, blocks, bucket_limit)
             suspects = sharing_buckets(prints, search)
-            lines = written(prints.select("id", "line_no", "node"), lines_folder)
+            lines = checkpointed(prints.select("id", "line_no", "node"))
         leads = written(candidates(suspects, search), leads_folder)
-    lines = checkpointed(_in_question(lines, leads))
+        lines = written(_in_question(lines, suspects.where("repeats"), leads), lines_folder)
     forms = checkpointed(_forms(lines.where("is_named"), texts, blocks))
     groups = similar_forms(leads, forms, search)
 
-    placed = checkpointed(to_component(lines, "node", groups))
-    firsts = placed.groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    firsts = placed.join(firsts.where("copies > 1"), ["node", "id"]).groupBy("node", "id")
-    firsts = firsts.min("line_no").toDF("node", "kept_id", "kept_line_no")
+    placed = checkpointed(to_component(lines.select("id", "line_no", "node"), "node", groups))
+    firsts = _first_lines(placed, "node").where("copies > 1").select("node", "first.*")
+    firsts = firsts.toDF("node", "kept_id", "kept_line_no")
     copies = lookup(placed, firsts, "node", "inner").where("id > kept_id or line_no > kept_line_no")
     return copies.select(F.col("id").alias(id_column), "line_no", "kept_id", "kept_line_no")
 
@@ -129,25 +136,46 @@ def _lines(blocks: int, ids: pa.Array, texts: pa.Array) -> Columns:
     return ids.take(owner), line_nos, *described(forms.take(places), blocks)
 
 
-def _in_question(lines: DataFrame, leads: DataFrame) -> DataFrame:
-    """The lines whose node repeats or ``is_named`` by a lead. The others are each a group alone."""
-    ends = leads.select(F.explode(F.array("node", "other")).alias("node")).dropna()
-    mentions = stack(lines.select("node"), ends.withColumn("is_named", F.lit(True))).groupBy("node")
-    nodes = mentions.agg(F.count("*").alias("count"), (F.count("is_named") > 0).alias("is_named"))
-    return lookup(lines, nodes.where("count > 1").drop("count"), "node", "inner")
+def _in_question(lines: DataFrame, repeated: DataFrame, leads: DataFrame) -> DataFrame:
+    """The lines whose node repeats or ``is_named`` by a lead. The others are each a group alone.
 
+    A node ``is_listed`` if a lead names it with a bucket.
+    """
+    ends = leads.select(F.explode(F.array("node", "other")).alias("node"), "bucket")
+    ends = ends.where("node is not null").withColumn("is_named", F.lit(True))
+    mentions = stack(repeated.select("node"), ends).groupBy("node")
+    nodes = mentions.agg(
+        (F.count("is_named") > 0).alias("is_named"), (F.count("bucket") > 0).alias("is_listed")
+    )
+    return lookup(lines, nodes, "node", "inner")
 
-def _forms(lines: DataFrame, texts: DataFrame, blocks: int) -> DataFrame:
-    """The ``described`` form of each node, read from its first line."""
+
+def _first_lines(lines: DataFrame, *keys: str) -> DataFrame:
     first = F.min(F.struct("id", "line_no")).alias("first")
-    firsts = lines.groupBy("node").agg(first).select("first.*")
-    wanted = texts.join(firsts.groupBy("id").agg(F.collect_list("line_no").alias("line_nos")), "id")
-    chosen = let(F.split("text", "\n"), lambda own: F.transform("line_nos", lambda at: own[at]))
-    wanted = wanted.select(F.explode(chosen).alias("line"))
+    return lines.groupBy(*keys).agg(first, F.count("*").alias("copies"))
+
+
+def _forms(lines: DataFrame, texts: DataFrame, blocks: int) -> DataFrame:
+    """The form of each node, read from its first line, and the fingerprint of each listed one."""
+    firsts = checkpointed(_first_lines(lines, "node", "is_listed").select("first.*", "is_listed"))
+    wanted = _with_line(firsts, texts).select("line", "is_listed")
     return map_batches(wanted, partial(_described_forms, blocks), f"form string, {DESCRIPTION}")
 
 
+def _with_line(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``line`` at each ``id`` and ``line_no``.
+
+    A sieve with a bit set for each place keeps most other lines out of the join's shuffle. With
+    tens of millions of places it fills up and lets more of them through, which changes no result.
+    """
+    word, bit = dealt(_SIEVE_WORDS, "id").alias("word"), dealt(64, "id", "line_no").cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits")
+    texts = texts.select("*", word).join(F.broadcast(places.groupBy(word).agg(bits)), "word")
+    lines = texts.select("id", "bits", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.where(F.getbit("bits", bit) == 1).drop("bits").join(places, ["id", "line_no"])
+
+
 def _described_forms(blocks: int, batch: pa.RecordBatch) -> Iterator[Columns]:
     for part in chunks(batch["line"], _BYTES_AT_ONCE):
         forms = simhash.normal_forms(batch["line"][part])
-        yield forms, *described(forms, blocks)
+        yield forms, *described(forms, blocks, np.flatnonzero(batch["is_listed"][part]))

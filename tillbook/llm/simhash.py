@@ -30,9 +30,16 @@ _LOTS_AT_ONCE = 1 << 14
 
 
 def normal_forms(lines: pa.Array) -> pa.Array:
-    """The lines in lower case, with only letters, marks and digits, and one space between words."""
+    """The lines in lower case, with only letters, marks and digits, and one space between words.
+
+    Broken UTF-8 is none of these, and goes.
+    """
     ended = pc.binary_join_element_wise(lines, "", "\n")
-    written = np.frombuffer(str(text_bytes(ended)[0], "utf-8").encode("utf-32-le"), "<u4")
+    try:
+        written = np.frombuffer(str(text_bytes(ended)[0], "utf-8").encode("utf-32-le"), "<u4")
+    except UnicodeDecodeError:
+        broken = lines.cast(pa.binary()).to_pylist()
+        return normal_forms(pa.array([line.decode(errors="replace") for line in broken]))
     letters = _normal_letters(int(written.max(initial=0)).bit_length()).take(written)
     letters[np.cumsum(pc.utf8_length(ended).to_numpy()) - 1] = ord("\n")
     letters = letters[letters > 0]

@@ -24,6 +24,8 @@ DEFAULT_BLOCKS = 32
 
 _ENTRIES_PER_TABLE = 1 << 17
 _PAIRS_AT_ONCE = 1 << 16
+# Pairs are verified faster in crowds, so tiles are taken many at a time.
+_TILE_BYTES_AT_ONCE = 12 << 20
 # A pass and the stored fingerprints share so many bytes a letter, about what the compressed corpus
 # takes. For a corpus that is small or has short lines a pass may take more, so that they stay few.
 _ROOM_PER_LETTER, _ROOM_PER_BLOCK, _LEAST_ROOM = 0.65, 3, 32 << 20
@@ -42,7 +44,10 @@ def plan_search(lines: DataFrame, min_percent: int, blocks: int, bucket_limit: i
 
 
 def similar_forms(leads: DataFrame, forms: DataFrame, search: Search) -> DataFrame:
-    """The ``connected_components`` among ``candidates``, given the ``form`` of each of them."""
+    """The ``connected_components`` among ``candidates``, given the ``form`` of each of them.
+
+    Only those that are listed with a bucket need their ``fingerprint``.
+    """
 
     def verified(pairs: DataFrame) -> DataFrame:
         # Pairs of about one length share their steps, so they should share a batch.
@@ -50,8 +55,9 @@ def similar_forms(leads: DataFrame, forms: DataFrame, search: Search) -> DataFra
         return map_batches(pairs, partial(_similar_ends, percent), _PAIR)
 
     def compared(seats: DataFrame) -> DataFrame:
-        tiles = lookup(seats, forms.drop("length"), "node", "inner")
-        return map_small_groups(tiles, ["tile"], partial(_links_in_tiles, percent), _PAIR)
+        tiles = lookup(seats, listed.drop("length"), "node", "inner")
+        link = partial(_links_in_tiles, percent)
+        return map_small_groups(tiles, ["tile"], link, _PAIR, gather_bytes=_TILE_BYTES_AT_ONCE)
 
     def passes(rows: DataFrame) -> int:
         count, letters = rows.agg(F.count("*"), F.sum("length")).first()
@@ -61,7 +67,8 @@ def similar_forms(leads: DataFrame, forms: DataFrame, search: Search) -> DataFra
     links = in_passes(led.select("node", "other"), "node", passes(led), verified)
     groups = connected_components(links)
     entries = leads.where("bucket is not null").select("bucket", "node")
-    seats = _open_seats(groups, entries, forms.drop("form"), search)
+    listed = forms.where("fingerprint is not null")
+    seats = _open_seats(groups, entries, listed.drop("form"), search)
     further = in_passes(seats, "tile", passes(seats), compared)
     return groups if further.isEmpty() else _merged(groups, further)
 
